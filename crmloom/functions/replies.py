@@ -48,7 +48,8 @@ def reply_status(body: Column, parsed: Column) -> Column:
     values = parsed["values"]
     fits = parsed[_UNFIT].isNull() & (F.array_size(values) == 2) & F.get(values, 1)[_END_MARK]
     by_records = F.when(F.get(values, 0)["records"].isNotNull(), OK).otherwise(NO_RECORDS)
-    return F.when(fits | _is_complete_json(body), by_records).otherwise(BAD_JSON)
+    unfit_body = F.when(fits, None).otherwise(body)
+    return F.when(fits | _is_complete_json(unfit_body), by_records).otherwise(BAD_JSON)
 
 
 def reply_fields(parsed: Column) -> dict[str, Column]:

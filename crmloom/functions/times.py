@@ -17,7 +17,8 @@ _TIMESTAMP_SHAPE = _DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}" + re.escape(_TIME
 def parse_timestamp(text: Column, strict: bool = False) -> Column:
     """Type text such as ``2024-03-01T10:00:00.000+0000``.
 
-    Null and empty text give null. Any other misfit gives null too, or fails the query if ``strict``.
+    Null and empty text give null. Any other misfit gives null too, or fails the query if
+    ``strict``.
     """
     clock_reading = F.substring_index(text, ".", 1).try_cast("timestamp_ntz")
     return _if_shaped(text, _TIMESTAMP_SHAPE, clock_reading, strict)

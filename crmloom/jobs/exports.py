@@ -23,7 +23,8 @@ def export_deals(crm: Crm, folder: str) -> Table:
     """
     account = F.struct(F.col("account_name").alias("Name"))
     owner = F.struct(F.col("user_name").alias("Name"), F.col("user_region").alias("UserRegion__c"))
-    deals = look_up(crm["opportunity"], "account_id", crm["crm_account"], "account_id", Account=account)
+    deals, accounts = crm["opportunity"], crm["crm_account"]
+    deals = look_up(deals, "account_id", accounts, "account_id", Account=account)
     records = look_up(deals, "owner_id", crm["crm_user"], "user_id", Owner=owner).select(
         F.col("opportunity_id").alias("Id"),
         F.col("opportunity_name").alias("Name"),

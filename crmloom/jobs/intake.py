@@ -92,7 +92,7 @@ def report_faults(faults: DataFrame, strict: bool) -> None:
         return
     message = "Faults in the saved pages: " + "; ".join(
         f"{count} x {problem}, first at "
-        + ", ".join(f"{name} {value}" for name, value in where.asDict().items() if value is not None)
+        + ", ".join(f"{name} {where[name]}" for name in where.asDict() if where[name] is not None)
         for problem, count, where in sorted(problems)
     )
     if strict:

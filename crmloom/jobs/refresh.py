@@ -1,7 +1,7 @@
 """Jobs that keep a stored table up to date by writing only what changed.
 
-Each has a ``store_`` step for the first load. The steps after it can be repeated at will, also after
-a stop: a merge becomes visible whole or not at all, and applying it again changes nothing.
+Each has a ``store_`` step for the first load. The steps after it can be repeated at will, also
+after a stop: a merge becomes visible whole or not at all, and applying it again changes nothing.
 """
 
 from collections.abc import Collection, Sequence
@@ -140,7 +140,7 @@ def store_leads(output: TableFolder, leads: DataFrame) -> None:
 
 
 def correct_lead_owners(output: TableFolder, log: DataFrame, roster: DataFrame) -> DataFrame:
-    """Set the stored leads' SDR and sales owner to what the log says, and return the corrections."""
+    """Set the stored leads' SDR and sales owner to what the log says; return the corrections."""
     to_correct = materialize(ownership.leads_to_correct(output.read(LEADS), log, roster), "leads")
     corrected = {field: F.col("corrected")[field] for field in ownership.HAND_KEPT_FIELDS}
     output.table(LEADS).merge(to_correct.withColumns(corrected), ["lead_id"])

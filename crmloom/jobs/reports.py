@@ -14,7 +14,6 @@ from crmloom.jobs.intake import Intake, report_faults
 from crmloom.plans import extracts
 from crmloom.plans.attribution import attribution_report
 from crmloom.plans.ownership import SameTeam, ownership_report
-from crmloom.sources.scratch import materialize
 from crmloom.sources.service import FORECAST, LEAD_HISTORY, OPPORTUNITY
 from crmloom.sources.tables import TableFolder
 
@@ -23,7 +22,6 @@ DEALS_TABLE = "Opportunity Data"
 FORECASTS_TABLE = "Forecast Data"
 ATTRIBUTION_TABLE = "Final_raw"
 OWNERSHIP_TABLE = "Final Output"
-ROSTER_TABLE = "Sales Members"
 ATTRIBUTION_HEADINGS = {
     "oppo_id": "Oppo Id",
     "account_id": "AccountId",
@@ -71,10 +69,9 @@ def write_attribution_report(
     ``Attribution Quarantine`` and ``Attribution Faults``.
     """
     intake = Intake.of(pages, OPPORTUNITY, FORECAST)
-    audit_tables = _audit(intake, "Attribution", strict)
     won = _main_deals(intake, year).where(extracts.is_won()).select(*extracts.WON_DEAL_COLUMNS)
     forecasts = intake.records(FORECAST).where(extracts.has_account())
-    output.write(attribution_tables(won, forecasts) | audit_tables)
+    _write_report("Attribution", attribution_tables(won, forecasts), intake, output, strict)
 
 
 def attribution_tables(won_extract: DataFrame, forecast_extract: DataFrame) -> dict[str, DataFrame]:
@@ -99,13 +96,16 @@ def write_ownership_report(
     Replaces ``Final Output``, and beside it ``Ownership Quarantine`` and ``Ownership Faults``.
     """
     intake = Intake.of(pages, LEAD_HISTORY)
-    audit_tables = _audit(intake, "Ownership", strict)
     report = ownership_report(intake.records(LEAD_HISTORY), roster, same_team)
-    output.write({OWNERSHIP_TABLE: report.withColumnsRenamed(OWNERSHIP_HEADINGS), **audit_tables})
+    tables = {OWNERSHIP_TABLE: report.withColumnsRenamed(OWNERSHIP_HEADINGS)}
+    _write_report("Ownership", tables, intake, output, strict)
 
 
 def extract_deals_and_forecasts(
-    pages: DataFrame, year: FiscalYear, excluded_accounts: Collection[str] = (), strict: bool = False
+    pages: DataFrame,
+    year: FiscalYear,
+    excluded_accounts: Collection[str] = (),
+    strict: bool = False,
 ) -> Extracts:
     """The year's main deals that are not won, and all forecasts outside the excluded accounts."""
     intake = Intake.of(pages, OPPORTUNITY, FORECAST)
@@ -122,7 +122,11 @@ def _main_deals(intake: Intake, year: FiscalYear) -> DataFrame:
     return intake.records(OPPORTUNITY).where(extracts.is_main_type() & year.contains("close_date"))
 
 
-def _audit(intake: Intake, report_name: str, strict: bool) -> dict[str, DataFrame]:
-    faults = materialize(intake.faults(), "faults")
-    report_faults(faults, strict)
-    return {f"{report_name} Quarantine": intake.quarantine(), f"{report_name} Faults": faults}
+def _write_report(
+    name: str, tables: dict[str, DataFrame], intake: Intake, output: TableFolder, strict: bool
+) -> None:
+    faults = intake.faults()
+    if strict:
+        report_faults(faults, strict)
+    output.write(tables | {f"{name} Quarantine": intake.quarantine(), f"{name} Faults": faults})
+    report_faults(output.read(f"{name} Faults"), strict)

@@ -39,7 +39,8 @@ def segment_accounts(forecasts: DataFrame, output: TableFolder, segments: int =
     profiles = materialize(accounts.withColumn("profile", profile).drop("counts"), "profiles")
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     if family_names:
-        assigned = KMeans(k=segments, predictionCol="segment", seed=0).fit(vectors).transform(vectors)
+        model = KMeans(k=segments, predictionCol="segment", seed=0).fit(vectors)
+        assigned = model.transform(vectors)
     else:
         assigned = vectors.withColumn("segment", F.lit(0))
 
@@ -47,9 +48,12 @@ def segment_accounts(forecasts: DataFrame, output: TableFolder, segments: int =
     mean = F.map_from_arrays(families, vector_to_array(Summarizer.mean(F.col("features"))))
     table = output.table(SEGMENT_PROFILES)
     table.replace(
-        assigned.groupBy("segment").agg(F.count("*").alias("account_count"), mean.alias("mean_profile"))
+        assigned.groupBy("segment").agg(
+            F.count("*").alias("account_count"), mean.alias("mean_profile")
+        )
     )
-    squares = F.zip_with("profile", F.map_values("mean_profile"), lambda own, mean: (own - mean) ** 2)
+    centre = F.map_values("mean_profile")
+    squares = F.zip_with("profile", centre, lambda share, mean_share: (share - mean_share) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(table.read(), "segment").select(
         "account_id", "forecast_count", "segment", distance.alias("distance")

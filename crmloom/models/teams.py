@@ -30,8 +30,8 @@ _PARTNER_KINDS = (*TEAMS, "other", "nobody")
 def suggest_teams(log: DataFrame, roster: DataFrame, output: TableFolder) -> DataFrame:
     """Give every owner in the log a ``predicted_team``, beside its ``roster_team`` and ``split``.
 
-    Every fifth listed owner, in order of id, is held out: its team is used neither as a label nor to
-    describe its partners. The accuracy on those goes to ``Owner Team Quality``.
+    Every fifth listed owner, in order of id, is held out: its team is used neither as a label nor
+    to describe its partners. The accuracy on those goes to ``Owner Team Quality``.
     """
     edges = materialize(handover_graph(log), "handovers")
     contacts = stack_named(
@@ -43,7 +43,8 @@ def suggest_teams(log: DataFrame, roster: DataFrame, output: TableFolder) -> Dat
     ).where(F.col("owner_id").isNotNull())
     listed = _split_listed_owners(contacts.select("owner_id").distinct(), roster)
     owners = _describe(contacts, listed.where(F.col("split") == "train"))
-    owners = materialize(owners.join(listed, "owner_id", "left").fillna({"split": "unknown"}), "owners")
+    owners = owners.join(listed, "owner_id", "left").fillna({"split": "unknown"})
+    owners = materialize(owners, "owners")
 
     teams = F.lit(TEAMS)
     examples = owners.where(F.col("split") == "train").select(
@@ -75,7 +76,7 @@ def _split_listed_owners(owners: DataFrame, roster: DataFrame) -> DataFrame:
         F.col("roster_team").isin(TEAMS)
     )
     split = F.when(F.col("number") % TEST_EVERY == 0, "test").otherwise("train")
-    numbered = Sequences.of(listed, [], ["owner_id"]).with_count("number").rows
+    numbered = Sequences.of(listed, [], ["owner_id"]).with_position("number").rows
     return numbered.select("owner_id", "roster_team", split.alias("split"))
 
 

@@ -1,8 +1,8 @@
 """Following pointers from row to row, to any depth and safely through cycles.
 
 Long paths are followed by pointer jumping: each pass joins the pointers to themselves and so
-multiplies the distance they span. The number of passes grows with the logarithm of the longest path,
-and every pass is written to shared storage.
+multiplies the distance they span. The number of passes grows with the logarithm of the longest
+path, and every pass is written to shared storage.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,8 +54,8 @@ def walk_chains(links: DataFrame, start: str, short_chain: int = SHORT_CHAIN) ->
     """Walk each chain from the node named ``start`` until the next is missing or already visited.
 
     ``links`` has ``chain``, ``node`` (unique in its chain), ``next`` and a whole-number ``weight``.
-    Each row comes back as ``chain``, ``node``, its ``position`` from 1 and the ``weight_before`` it;
-    the last two are null if the walk does not reach it.
+    Each row comes back as ``chain``, ``node``, its ``position`` from 1 and the ``weight_before``
+    it; the last two are null if the walk does not reach it.
     """
     links = materialize(links.withColumn("weight", F.col("weight").cast("bigint")), "chains")
     long_chains = links.groupBy("chain").count().where(F.col("count") > short_chain)
@@ -63,7 +63,8 @@ def walk_chains(links: DataFrame, start: str, short_chain: int = SHORT_CHAIN) ->
         return _walk_in_task(links, start)
     long_chains = materialize(long_chains, "chains")
     short = _walk_in_task(links.join(long_chains, "chain", "left_anti"), start)
-    return short.unionByName(_walk_by_doubling(links.join(long_chains, "chain", "left_semi"), start))
+    long = _walk_by_doubling(links.join(long_chains, "chain", "left_semi"), start)
+    return short.unionByName(long)
 
 
 def _extend(paths: DataFrame, shortcuts: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _walk_in_task(links: DataFrame, start: str) -> DataFrame:
 
 
 def _walk_by_doubling(links: DataFrame, start: str) -> DataFrame:
-    """Before each pass the first ``span`` nodes have a ``place``, and ``next`` is ``span`` ahead."""
+    """Before a pass, the first ``span`` nodes have a ``place`` and ``next`` is ``span`` ahead."""
 
     def place(position: Column, weight_before: Column) -> Column:
         return F.struct(

@@ -33,8 +33,9 @@ def newer_than_stored(
 ) -> DataFrame:
     """The incoming rows that are new or come after the stored row of their key.
 
-    Both sides hold each key once. The struct ``replaced`` is added: the stored row, null if there is
-    none. Late and repeated rows drop out, so merging the result is safe in any order and repeatable.
+    Both sides hold each key once. The struct ``replaced`` is added: the stored row, null if there
+    is none. Late and repeated rows drop out, so merging the result is safe in any order and
+    repeatable.
     """
     known = stored.select(
         *keys, F.struct(*order).alias("_stored_order"), F.struct("*").alias("replaced")

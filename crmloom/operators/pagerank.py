@@ -37,10 +37,13 @@ def pagerank(
     return iterate(edges, damping, tolerance, iterations)
 
 
-def _iterate_joins(edges: DataFrame, damping: float, tolerance: float, iterations: int) -> DataFrame:
+def _iterate_joins(
+    edges: DataFrame, damping: float, tolerance: float, iterations: int
+) -> DataFrame:
     outgoing = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")), "pagerank")
     share = (F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(edges.join(outgoing, "source").select("source", "target", share), "pagerank")
+    shares = edges.join(outgoing, "source").select("source", "target", share)
+    shares = materialize(shares, "pagerank")
     ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
     nodes = materialize(ends.distinct(), "pagerank")
     node_count = nodes.count()
@@ -61,7 +64,9 @@ def _iterate_joins(edges: DataFrame, damping: float, tolerance: float, iteration
     return scores
 
 
-def _iterate_arrays(edges: DataFrame, damping: float, tolerance: float, iterations: int) -> DataFrame:
+def _iterate_arrays(
+    edges: DataFrame, damping: float, tolerance: float, iterations: int
+) -> DataFrame:
     table = edges.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
     ends = pa.concat_arrays(table["source"].chunks + table["target"].chunks).dictionary_encode()
     source, target = np.split(ends.indices.to_numpy(), 2)

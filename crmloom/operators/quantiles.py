@@ -14,7 +14,7 @@ _BUCKET_BITS = 14
 def exact_quantiles(
     histogram: DataFrame, key: str, value: str, count: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:
-    """Per non-null key, one named column for each quantile q: value number ceil(qn) of the n values.
+    """Per non-null key, a named column for each quantile q: number ceil(qn) of its n sorted values.
 
     ``histogram`` holds one row per key and value; null values are ignored. Values are counted in
     buckets of 16,384 neighbours first, and only the buckets that hold a quantile are then opened.

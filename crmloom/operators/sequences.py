@@ -1,18 +1,19 @@
 """Order-dependent work per key, where one key may hold a large share of all rows.
 
 A window partitioned by key would sort such a key in a single task. Here the sort order is cut into
-*slices* of about equal size at points taken from a sample, and windows run per key and slice. For
-the few keys that span a cut, one summary row per slice carries what the next slice has to know.
+*slices* of about equal size, at points taken from a sample, and each slice goes to a task of its
+own. For the few keys that span a cut, one summary row per slice carries over what the neighbouring
+slices have to know. The rows themselves are shuffled once.
 
 The cut points are constants of the plan, so a retried task slices its rows in the same way. They
-decide only how work is divided, never what comes out.
+decide only how the work is divided, never what comes out.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -32,7 +33,10 @@ class Sequences:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    spans_a_cut: Column | None
+    # The rows as they were before the shuffle and before any column was added.
+    source: DataFrame
+    spans_a_cut: Column
+    slice_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -40,17 +44,16 @@ class Sequences:
 
         ``order`` must tell all distinct rows of a key apart. Counts and samples ``rows`` at once.
         """
-        sort_key, key_hash = nulls_last_key(*keys, *order), F.xxhash64(F.lit(0), *keys)
-        places = rows.select(sort_key.alias("place"), key_hash.alias("key_hash"))
-        cuts = _cut_points(places)
-        if not cuts:
-            return cls(rows.distinct().withColumn(_SLICE, F.lit(0)), keys, order, None)
-        bounds = F.from_json(
-            F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema["place"].dataType)
-        )
-        slice_no = _count_at_most(F.sort_array(bounds), len(cuts), sort_key)
-        sliced = rows.distinct().withColumn(_SLICE, slice_no)
-        return cls(sliced, keys, order, key_hash.isin(*set(cuts.values())))
+        place, key_hash = nulls_last_key(*keys, *order), F.xxhash64(F.lit(0), *keys)
+        cuts = _cut_points(rows, place, key_hash)
+        places = list(dict.fromkeys(cut.place for cut in cuts))
+        if len(places) < len(cuts):
+            # The copies of one row would overfill a slice, so they are thinned out where they lie.
+            rows = rows.distinct()
+        source, slice_count = _with_slice(rows, place, places), len(places) + 1
+        spans_a_cut = key_hash.isin(list({cut.key_hash for cut in cuts}))
+        sliced = _distinct_by_slice(source, slice_count)
+        return cls(sliced, keys, order, source, spans_a_cut, slice_count)
 
     @property
     def rows(self) -> DataFrame:
@@ -60,118 +63,155 @@ class Sequences:
     def with_previous(self, name: str, *values: str) -> "Sequences":
         """Add a struct of the preceding row's ``values``, null for the first row of a key."""
         value = F.struct(*values)
-        rows = self._with_carry(
-            self.keys,
-            summary=F.max_by(value, nulls_last_key(*self.order)),
-            carry=lambda summary, slices: F.lag(summary).over(slices),
-        )
+
+        def last_before(slices: GroupedData, in_order: WindowSpec) -> DataFrame:
+            last = F.max_by(value, nulls_last_key(*self.order))
+            return slices.agg(F.lag(last).over(in_order).alias("_carry"))
+
+        rows = _with_carry(self.sliced, self.source.where(self.spans_a_cut), self.keys, last_before)
         previous = F.coalesce(F.lag(value).over(self._in_slice(self.keys)), "_carry")
         return replace(self, sliced=rows.withColumn(name, previous).drop("_carry"))
 
-    def with_count(
-        self, name: str, where: Column | None = None, across_keys: bool = False
-    ) -> "Sequences":
-        """Add the number of rows of the key up to and including this one.
+    def with_position(self, name: str, across_keys: bool = False) -> "Sequences":
+        """Add the row's place, from 1, within its key or ``across_keys``."""
+
+        def rows_before(slices: GroupedData, in_order: WindowSpec) -> DataFrame:
+            return slices.agg(_sum_before(F.count("*"), in_order).alias("_carry"))
 
-        ``where`` picks the rows that count. With ``across_keys`` counting goes on from key to key.
-        """
         keys = [] if across_keys else self.keys
-        count = F.count("*") if where is None else F.count_if(where)
-        start = Window.unboundedPreceding
-        rows = self._with_carry(
-            keys,
-            summary=count,
-            carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(start, -1)),
+        needs_carry = F.lit(self.slice_count > 1) if across_keys else self.spans_a_cut
+        counted = _distinct_by_slice(self.source.where(needs_carry), self.slice_count)
+        rows = _with_carry(self.sliced, counted, keys, rows_before)
+        position = F.row_number().over(self._in_slice(keys)) + or_zero("_carry")
+        return replace(self, sliced=rows.withColumn(name, position).drop("_carry"))
+
+    def periods(self, state: Sequence[str]) -> DataFrame:
+        """Collapse consecutive rows with equal ``state`` into one period; nulls are equal.
+
+        The first ``order`` column is the time, and must not be null. Gives the keys, ``period_no``
+        from 1, the state, ``valid_from``, ``valid_to`` (the next period's start, null for the last)
+        and ``row_count``.
+        """
+        local = self._periods_within_slices(F.struct(*state))
+        rows = _with_carry(local, local.where(self.spans_a_cut), self.keys, self._join_periods)
+        is_rest_of_earlier = (F.col("number") == 1) & F.col("continues").eqNullSafe(True)
+        later_rows = F.when(F.isnull("valid_to"), F.col("ending.row_count"))
+        return rows.where(~is_rest_of_earlier).select(
+            *self.keys,
+            (F.col("number") + or_zero("offset")).alias("period_no"),
+            "state.*",
+            "valid_from",
+            F.coalesce("valid_to", "ending.valid_to").alias("valid_to"),
+            (F.col("row_count") + or_zero(later_rows)).alias("row_count"),
         )
-        so_far = count.over(self._in_slice(keys).rowsBetween(start, 0)) + or_zero("_carry")
-        return replace(self, sliced=rows.withColumn(name, so_far).drop("_carry"))
 
-    def _in_slice(self, keys: Sequence[str]) -> WindowSpec:
-        order = (name for name in (*self.keys, *self.order) if name not in keys)
-        return Window.partitionBy(_SLICE, *keys).orderBy(*map(F.asc_nulls_last, order))
-
-    def _with_carry(
-        self, keys: Sequence[str], summary: Column, carry: Callable[[str, WindowSpec], Column]
-    ) -> DataFrame:
-        """Add ``_carry``: what ``carry`` makes of the summaries of the key's earlier slices."""
-        if self.spans_a_cut is None:
-            return self.sliced.withColumn("_carry", F.lit(None))
-        cut_rows = self.sliced.where(self.spans_a_cut) if keys else self.sliced
-        piece = F.struct(_SLICE, *keys)
-        carries = (
-            cut_rows.groupBy(_SLICE, *keys)
-            .agg(summary.alias("_summary"))
+    def _periods_within_slices(self, state: Column) -> DataFrame:
+        in_slice, time = self._in_slice(self.keys), self.order[0]
+        whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows_left = F.count("*").over(whole_slice) - F.row_number().over(in_slice) + 1
+        left_at_next_start = F.lead("_rows_left", default=0).over(in_slice)
+        is_start = ~state.eqNullSafe(F.lag(state).over(in_slice))
+        return (
+            self.sliced.withColumns({"_rows_left": rows_left, "_is_start": is_start})
+            .where("_is_start")
             .select(
-                piece.alias("_piece"),
-                carry("_summary", Window.partitionBy(*keys).orderBy(_SLICE)).alias("_carry"),
+                _SLICE,
+                *self.keys,
+                F.row_number().over(in_slice).alias("number"),
+                state.alias("state"),
+                F.col(time).alias("valid_from"),
+                F.lead(time).over(in_slice).alias("valid_to"),
+                (F.col("_rows_left") - left_at_next_start).alias("row_count"),
             )
         )
-        # Each cut gives at most two summaries.
-        joined = self.sliced.join(F.broadcast(carries), piece == F.col("_piece"), "left")
-        return joined.drop("_piece")
-
 
-def periods(
-    rows: DataFrame, key: str, *, time: str, tie_breaker: str, state: Sequence[str]
-) -> DataFrame:
-    """Collapse each key's consecutive rows with equal ``state`` into one period; nulls are equal.
-
-    Gives the key, ``period_no`` from 1, the state, ``valid_from``, ``valid_to`` (the next period's
-    start, null for the last) and ``row_count``.
-    """
-    starts_period = ~F.col("previous").eqNullSafe(F.struct(*state))
-    numbered = (
-        Sequences.of(rows.select(key, time, tie_breaker, *state), [key], [time, tie_breaker])
-        .with_previous("previous", *state)
-        .with_count("period_no", where=starts_period)
-        .rows
-    )
-    # A row that starts a period also ends the one before, so it reports to both.
-    ends_period = starts_period & F.col("previous").isNotNull()
-    roles = F.when(ends_period, F.lit([False, True])).otherwise(F.lit([False]))
-    is_end = F.col("is_end")
-    return (
-        numbered.withColumn("is_end", F.explode(roles))
-        .groupBy(
-            key,
-            (F.col("period_no") - is_end.cast("int")).alias("period_no"),
-            *(
-                F.when(is_end, F.col("previous")[name]).otherwise(F.col(name)).alias(name)
-                for name in state
-            ),
+    def _join_periods(self, slices: GroupedData, in_order: WindowSpec) -> DataFrame:
+        """Per slice: whether its first period ``continues`` the one before the cut, the ``offset``
+        of its period numbers, and the ``ending`` that later slices give to its last period."""
+        first = F.min_by(F.struct("state", "valid_from", "valid_to", "row_count"), "number")
+        continues = F.col("continues")
+        begun_before = _sum_before(F.col("count") - continues.cast("int"), in_order)
+        # The slices that find the same period open at their start.
+        same_open_period = Window.partitionBy(*self.keys, "begun_before")
+        closes_at = F.when(continues, F.col("first.valid_to")).otherwise(F.col("first.valid_from"))
+        continued_rows = F.when(continues, F.col("first.row_count"))
+        rest = F.struct(
+            F.sum(continued_rows).over(same_open_period).alias("row_count"),
+            F.min(closes_at).over(same_open_period).alias("valid_to"),
         )
-        .agg(
-            F.min(time).alias("valid_from"),
-            F.max(F.when(is_end, F.col(time))).alias("valid_to"),
-            F.count_if(~is_end).alias("row_count"),
+        state_before = F.lag(F.max_by("state", "number")).over(in_order)
+        return (
+            slices.agg(
+                F.count("*").alias("count"),
+                first.alias("first"),
+                first["state"].eqNullSafe(state_before).alias("continues"),
+            )
+            .withColumn("begun_before", begun_before)
+            .withColumn("rest", rest)
+            .select(
+                _SLICE,
+                *self.keys,
+                continues,
+                (F.col("begun_before") - continues.cast("int")).alias("offset"),
+                F.lead("rest").over(in_order).alias("ending"),
+            )
         )
-    )
+
+    def _in_slice(self, keys: Sequence[str]) -> WindowSpec:
+        order = (name for name in (*self.keys, *self.order) if name not in keys)
+        return Window.partitionBy(_SLICE, *keys).orderBy(*map(F.asc_nulls_last, order))
 
 
-def _cut_points(places: DataFrame) -> dict[str, int]:
+def _cut_points(rows: DataFrame, place: Column, key_hash: Column) -> list[Row]:
     """At most ``MAX_SLICES`` evenly spaced places in the order, as JSON, with their key's hash."""
-    total = places.count()
+    total = rows.count()
     slices = min(math.ceil(total / ROWS_PER_SLICE), MAX_SLICES)
     if slices < 2:
-        return {}
+        return []
     sample_size = min(slices * _SAMPLES_PER_SLICE, total)
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    cuts = (
-        places.sample(sample_size / total, seed=0)
+    return (
+        rows.sample(sample_size / total, seed=0)
+        .select(place.alias("place"), key_hash.alias("key_hash"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "key_hash"))).alias("sample"))
         .select(F.posexplode("sample").alias("position", "row"))
         .where((F.col("position") + 1) % (sample_size // slices) == 0)
-        .select(F.to_json("row.place", exact_times), "row.key_hash")
-        .limit(MAX_SLICES)
+        .select(F.to_json("row.place", exact_times).alias("place"), "row.key_hash")
+        .take(MAX_SLICES)
     )
-    return dict(cuts.collect())
 
 
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
+def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add the number of cuts at or before each row, found by binary search, one bit per step."""
+    rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+    list_type = ArrayType(rows.schema["_place"].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = 1 << bit
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), list_type)
+        is_past = F.get(pivots, _SLICE) <= F.col("_place")
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(is_past, 1).otherwise(0))
+    return rows.drop("_place")
+
+
+def _distinct_by_slice(rows: DataFrame, slice_count: int) -> DataFrame:
+    """Copies of a row fall into the same slice, so dropping them takes no shuffle of its own."""
+    return rows.repartitionById(slice_count, _SLICE).distinct()
+
+
+def _with_carry(
+    rows: DataFrame,
+    cut_rows: DataFrame,
+    keys: Sequence[str],
+    summarize: Callable[[GroupedData, WindowSpec], DataFrame],
+) -> DataFrame:
+    """Join to ``rows`` what ``summarize`` makes of the slices of the keys that span a cut."""
+    in_order = Window.partitionBy(*keys).orderBy(_SLICE)
+    summaries = summarize(cut_rows.groupBy(_SLICE, *keys), in_order)
+    piece = F.struct(_SLICE, *keys)
+    # Each cut gives two summaries at most.
+    carries = F.broadcast(summaries.withColumn("_piece", piece).drop(_SLICE, *keys))
+    return rows.join(carries, piece == F.col("_piece"), "left").drop("_piece")
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
 
-    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _sum_before(value: Column, in_order: WindowSpec) -> Column:
+    return or_zero(F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))

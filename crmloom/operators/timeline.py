@@ -4,9 +4,9 @@
 the same key and a time. An event is *later* if it falls on the anchor's day or after it, and
 *earlier* otherwise; null keys, dates and times match nothing.
 
-The cut is always a midnight, so both sides are first reduced to one row per key and day, inside each
-task. A running aggregate along those days then answers for all anchors of a key at once. However
-hot a key is, its window holds no more rows than the calendar has days.
+The cut is always a midnight, so both sides are first reduced to one row per key and day, inside
+each task. A running aggregate along those days then answers for all anchors of a key at once.
+However hot a key is, its window holds no more rows than the calendar has days.
 """
 
 from collections.abc import Sequence
@@ -82,7 +82,8 @@ def nearest_around(
     """An as-of match both ways, for every distinct key and ``anchor_day``.
 
     ``next`` is the first later event and ``previous`` the last earlier one; ``latest`` is the last
-    one up to the end of the anchor's day. Each is a struct of time and id, which is also their order.
+    one up to the end of the anchor's day. Each is a struct of time and id, which is also their
+    order.
     """
     event = F.when(~F.col("_is_anchor"), F.struct(event_time, event_id))
     days = _daily(
@@ -112,7 +113,8 @@ def _daily(
     anchors: DataFrame, events: DataFrame, groups: Sequence[str], *measures: Column
 ) -> DataFrame:
     both = stack(
-        [anchors.withColumn("_is_anchor", F.lit(True)), events.withColumn("_is_anchor", F.lit(False))]
+        rows.withColumn("_is_anchor", F.lit(is_anchor))
+        for rows, is_anchor in ((anchors, True), (events, False))
     )
     return both.groupBy(*groups, "_day", "_is_anchor").agg(*measures)
 

@@ -29,7 +29,7 @@ _DEAL_TO_FORECAST = {"anchor_day": "close_date", "event_time": "created_date"}
 
 
 def forecast_type() -> Column:
-    """The label that ``later_count`` and ``earlier_count`` earn. Earlier forecasts alone earn none."""
+    """The label that follows from ``later_count`` and ``earlier_count``."""
     return (
         F.when(or_zero("later_count") == 0, NO_FORECAST)
         .when(F.col("earlier_count") == 0, NEW_FORECAST)
@@ -79,8 +79,8 @@ def with_paired_totals(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Add the label and the report's two totals, repeating the deal for each pairing of them.
 
     Each side has one total per currency, and the currency is not shown: a deal with later forecasts
-    in two currencies and earlier ones in three gets six rows. Forecasts without a currency count for
-    the label but for no total. ``totals_by_currency`` gives the same sums with their currency.
+    in two currencies and earlier ones in three gets six rows. Forecasts without a currency count
+    for the label but for no total. ``totals_by_currency`` gives the same sums with their currency.
     """
 
     def totals(side: str) -> Column:
@@ -105,7 +105,7 @@ def with_paired_totals(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def attribution_report(won_extract: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The attribution report: ``with_paired_totals`` over the won extract, in the report's columns."""
+    """The report: ``with_paired_totals`` over the won extract, in the report's own columns."""
     deals = won_extract.select(
         F.col("opportunity_id").alias("oppo_id"),
         "account_id",
@@ -135,7 +135,7 @@ def earlier_forecasts(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def nearest_forecasts(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Each deal's first later and last earlier forecast, and how many days from the close they lie."""
+    """Each deal's first later and last earlier forecast, and their days from the close."""
     nearest = nearest_around(
         deals, forecasts, SAME_ACCOUNT, **_DEAL_TO_FORECAST, event_id="forecast_id"
     )
@@ -174,7 +174,7 @@ def credit_to_latest_deal(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def uplift_around_close(deals: DataFrame, forecasts: DataFrame, days: int) -> DataFrame:
-    """Compare what was forecast in the deal's currency in the ``days`` after and before its close."""
+    """Compare the forecasts in the deal's currency in the ``days`` after and before its close."""
     return with_forecast_totals(deals, forecasts, SAME_ACCOUNT_AND_CURRENCY, days).select(
         "opportunity_id",
         "currency_iso_code",
@@ -233,7 +233,9 @@ def _currency_totals(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
     def null_if_empty(side: str) -> Column:
         return F.when(F.col(f"{side}_count") > 0, F.col(f"{side}_amount").cast(MONEY_TOTAL))
 
-    return totals.withColumns({f"{side}_amount": null_if_empty(side) for side in ("later", "earlier")})
+    return totals.withColumns(
+        {"later_amount": null_if_empty("later"), "earlier_amount": null_if_empty("earlier")}
+    )
 
 
 def _pairs(deals: DataFrame, forecasts: DataFrame, **bound: str) -> DataFrame:

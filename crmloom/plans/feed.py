@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmloom.functions.fiscal import fiscal_year_of
 from crmloom.functions.times import parse_date, parse_status, parse_timestamp
 from crmloom.operators.latest import latest_per_key
-from crmloom.operators.sequences import periods
+from crmloom.operators.sequences import Sequences
 from crmloom.sources.schemas import SCHEMAS
 
 STORED_DEAL_COLUMNS = SCHEMAS["opportunity"].names
@@ -31,13 +32,39 @@ def deliveries_without_id(feed: DataFrame) -> DataFrame:
 
 def stage_periods(feed: DataFrame) -> DataFrame:
     """Which stage each deal was in, or that it was deleted, from when to when."""
-    return periods(
-        _deliveries(feed).where(F.col("modified_at").isNotNull()),
-        "opportunity_id",
-        time="modified_at",
-        tie_breaker="delivery_id",
-        state=["stage_name", "is_deleted"],
-    ).withColumnRenamed("row_count", "version_count")
+    state = ["stage_name", "is_deleted"]
+    periods = _by_deal(_deliveries(feed), *state).periods(state)
+    return periods.withColumnRenamed("row_count", "version_count")
+
+
+def stage_moves(feed: DataFrame) -> DataFrame:
+    """How often, and in how many deals, a live version moved from one stage to another."""
+    from_stage, to_stage = F.col("previous.stage_name"), F.col("stage_name")
+    return (
+        _by_deal(_deliveries(feed).where("NOT is_deleted"), "stage_name")
+        .with_previous("previous", "stage_name")
+        .rows.where(F.col("previous").isNotNull() & ~from_stage.eqNullSafe(to_stage))
+        .groupBy(from_stage.alias("from_stage"), to_stage.alias("to_stage"))
+        .agg(
+            F.count("*").alias("move_count"), F.count_distinct("opportunity_id").alias("deal_count")
+        )
+    )
+
+
+def moved_close_dates(deals: DataFrame, feed: DataFrame, start_month: int) -> DataFrame:
+    """The stored deals whose close date the feed has moved, by how many days and fiscal years."""
+    delivered = latest_deliveries(feed).where("NOT is_deleted")
+    old, new = F.col("old_close_date"), F.col("new_close_date")
+    years = fiscal_year_of(new, start_month) - fiscal_year_of(old, start_month)
+    return (
+        deals.selectExpr("opportunity_id", "close_date AS old_close_date")
+        .join(
+            delivered.selectExpr("opportunity_id", "close_date AS new_close_date", "stage_name"),
+            "opportunity_id",
+        )
+        .where(old != new)
+        .withColumns({"days_moved": F.datediff(new, old), "fiscal_years_moved": years})
+    )
 
 
 def typed_times(feed: DataFrame, strict: bool = False) -> DataFrame:
@@ -59,3 +86,9 @@ def typed_times(feed: DataFrame, strict: bool = False) -> DataFrame:
 
 def _deliveries(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("opportunity_id").isNotNull()).fillna({"is_deleted": False})
+
+
+def _by_deal(deliveries: DataFrame, *values: str) -> Sequences:
+    timed = deliveries.where(F.col("modified_at").isNotNull())
+    versions = timed.select("opportunity_id", *DELIVERY_ORDER, *values)
+    return Sequences.of(versions, ["opportunity_id"], DELIVERY_ORDER)

@@ -10,6 +10,7 @@ from crmloom.operators.reshape import stack_named
 AMOUNT_QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 # A KLL sketch of this size misses a rank by under 0.04% of the group, 99 times in 100.
 _SKETCH_SIZE = 8_192
+_SKETCH_SHARDS = 512
 
 
 def by_fiscal_quarter(forecasts: DataFrame, start_month: int) -> DataFrame:
@@ -77,33 +78,69 @@ def recurring_runs(forecasts: DataFrame, min_months: int) -> DataFrame:
     )
 
 
+def repeated_entries(forecasts: DataFrame) -> DataFrame:
+    """Entries saved under several ids, and the ``excess_amount`` by which they inflate totals."""
+    entry = [name for name in forecasts.columns if name != "forecast_id"]
+    excess = or_zero("amount") * (F.col("copy_count") - 1)
+    return (
+        forecasts.groupBy(*entry)
+        .agg(F.min("forecast_id").alias("forecast_id"), F.count("*").alias("copy_count"))
+        .where(F.col("copy_count") > 1)
+        .select(*forecasts.columns, "copy_count", excess.cast(MONEY_TOTAL).alias("excess_amount"))
+    )
+
+
+def outsized_entries(forecasts: DataFrame, factor: int) -> DataFrame:
+    """Likely typing errors: a series' largest amount, if ``factor`` times the mean of the others.
+
+    A series is an account's positive amounts for one product family and currency, at least three.
+    """
+    series = ["account_id", "product_family", "currency_iso_code"]
+    others_count, others_amount = F.col("others_count"), F.col("others_amount")
+    return (
+        forecasts.where(F.col("amount") > 0)
+        .groupBy(*series)
+        .agg(
+            F.max_by("forecast_id", F.struct("amount", "forecast_id")).alias("forecast_id"),
+            F.max("amount").alias("amount"),
+            (F.count("*") - 1).alias("others_count"),
+            (F.sum("amount") - F.max("amount")).cast(MONEY_TOTAL).alias("others_amount"),
+        )
+        .where((others_count >= 2) & (F.col("amount") * others_count >= others_amount * factor))
+    )
+
+
 def amount_quantiles(forecasts: DataFrame) -> DataFrame:
     """Exact extremes and estimated quantiles of the amounts per currency and product family.
 
     The sketch holds whole cents, so every estimate is an amount that occurs. ``percentile_approx``
     would pass them through floating point, which alters the largest ones.
     """
+    group = ["currency_iso_code", "product_family"]
     cents = (F.col("amount") * 100).cast("bigint")
+    merged = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
 
     def estimate(quantile: float) -> Column:
-        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(quantile))
+        found = F.kll_sketch_get_quantile_bigint(merged, F.lit(quantile))
         return (found.cast("decimal(20,0)") / 100).cast(MONEY)
 
+    # Sketches are merged in two steps, or one task would get a common group's from all others.
+    shard = F.spark_partition_id() % _SKETCH_SHARDS
     return (
         forecasts.where(F.col("amount").isNotNull())
-        .groupBy("currency_iso_code", "product_family")
+        .select(*group, "amount", shard.alias("shard"))
+        .groupBy(*group, "shard")
         .agg(
-            F.count("*").alias("forecast_count"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
+            F.count("*").alias("count"),
+            F.min("amount").alias("min"),
+            F.max("amount").alias("max"),
             F.kll_sketch_agg_bigint(cents, _SKETCH_SIZE).alias("sketch"),
         )
-        .select(
-            "currency_iso_code",
-            "product_family",
-            "forecast_count",
-            "min_amount",
+        .groupBy(*group)
+        .agg(
+            F.sum("count").alias("forecast_count"),
+            F.min("min").alias("min_amount"),
             *(estimate(quantile).alias(name) for name, quantile in AMOUNT_QUANTILES.items()),
-            "max_amount",
+            F.max("max").alias("max_amount"),
         )
     )

@@ -9,39 +9,40 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmloom.functions.columns import or_zero
+from crmloom.functions.columns import nulls_last_key, or_zero
 from crmloom.functions.fiscal import FiscalYear, fiscal_year_of, month_number
 from crmloom.functions.times import seconds_between
+from crmloom.operators.latest import latest_per_key
 from crmloom.operators.lookup import look_up
 from crmloom.operators.pagerank import pagerank
 from crmloom.operators.quantiles import exact_quantiles
-from crmloom.operators.sequences import Sequences, periods
+from crmloom.operators.sequences import Sequences
 from crmloom.plans.extracts import is_owner_change, lead_changes, timed_lead_changes
 from crmloom.plans.roster import SALES, SDR, UNMAPPED, with_member
 from crmloom.sources.scratch import materialize
 
 CHANGE_COLUMNS = ["history_id", "lead_id", "created_date", "old_value", "new_value"]
 WAIT_QUANTILES = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
-# A HyperLogLog sketch with 2**14 buckets has a standard error of 0.8%.
-_SKETCH_BITS = 14
+# A HyperLogLog sketch with 2**13 buckets has a standard error of 1.2%.
+_SKETCH_BITS = 13
 
 
 def in_replay_order(log: DataFrame) -> DataFrame:
     """Number the owner changes by lead, time and id, nulls last: overall and within their lead."""
     return (
         _by_lead(log.where(is_owner_change()).select(*CHANGE_COLUMNS))
-        .with_count("overall_position", across_keys=True)
-        .with_count("lead_position")
+        .with_position("overall_position", across_keys=True)
+        .with_position("lead_position")
         .rows
     )
 
 
 def holding_periods(log: DataFrame) -> DataFrame:
     """Who held each lead from when to when. A change to the present holder starts no period."""
-    changes = timed_lead_changes(log).withColumnRenamed("new_value", "owner_id")
-    return periods(
-        changes, "lead_id", time="created_date", tie_breaker="history_id", state=["owner_id"]
-    ).drop("row_count")
+    changes = timed_lead_changes(log).select(
+        "lead_id", "created_date", "history_id", F.col("new_value").alias("owner_id")
+    )
+    return _by_lead(changes).periods(["owner_id"]).drop("row_count")
 
 
 def gaps_in_log(log: DataFrame) -> DataFrame:
@@ -62,6 +63,23 @@ def gaps_in_log(log: DataFrame) -> DataFrame:
     )
 
 
+def owner_drift(leads: DataFrame, log: DataFrame) -> DataFrame:
+    """The leads whose present owner is not the new owner of their last logged change."""
+    order = [nulls_last_key("created_date", "history_id")]
+    last = latest_per_key(lead_changes(log).drop("field_name", "old_value"), ["lead_id"], order)
+    return (
+        leads.join(last, "lead_id")
+        .where(~F.col("owner_id").eqNullSafe(F.col("new_value")))
+        .select(
+            "lead_id",
+            "owner_id",
+            F.col("new_value").alias("logged_owner_id"),
+            "history_id",
+            F.col("created_date").alias("logged_at"),
+        )
+    )
+
+
 def load_by_month(log: DataFrame, roster: DataFrame, year: FiscalYear) -> DataFrame:
     """How many leads each owner held at each month end of the fiscal year.
 
@@ -91,7 +109,7 @@ def load_by_month(log: DataFrame, roster: DataFrame, year: FiscalYear) -> DataFr
 
 
 def handoff_waits(log: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per lead that reached an SDR: the first such ``sdr_id`` and the seconds until sales got it."""
+    """Per lead that reached an SDR: the first ``sdr_id``, and the seconds until sales got it."""
     changes = with_member(timed_lead_changes(log), "new_value", roster, team="team")
     arrivals = changes.where(F.col("team").isin(SDR, SALES)).select(
         "lead_id", "created_date", "history_id", "new_value", (F.col("team") == SDR).alias("at_sdr")
@@ -114,7 +132,7 @@ def handoff_waits(log: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def handoff_times(log: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per SDR: leads started, leads handed to sales, and the exact median and 90th-percentile wait."""
+    """Per SDR: leads started, leads handed to sales, and the exact median and 90th percentile."""
     waits = materialize(handoff_waits(log, roster).groupBy("sdr_id", "wait").count(), "waits")
     counts = waits.groupBy("sdr_id").agg(
         F.sum("count").alias("lead_count"),
@@ -185,7 +203,8 @@ def busy_routes(log: DataFrame, min_share: Fraction) -> DataFrame:
     """The old-to-new owner routes that carry at least ``min_share`` of all hand-overs.
 
     The counts are exact. Routes are pairs of staff, so each task's partial counts are already about
-    as small as a frequent-items sketch; the real cost, removing repeated rows, is the same for both.
+    as small as a frequent-items sketch; the real cost, removing repeated rows, is the same for
+    both.
     """
     routes = (
         lead_changes(log)

@@ -2,8 +2,9 @@
 
 A change makes two *writes*: it stores its new owner under that owner's team, and its old owner
 under theirs. Changes are replayed by time (nulls last), then id, and the last write to a team
-stands, even if it is null. That write is simply the maximum of the replay order, so the log is never
-sorted: each task keeps one write per lead and team, whatever the order or the skew of its rows.
+stands, even if it is null. That write is simply the maximum of the replay order, so the log is
+never sorted: each task keeps one write per lead and team, whatever the order or the skew of its
+rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,7 +25,12 @@ SameTeam = Literal["old", "new"]
 # The hand-kept owner fields of a lead, which the log can correct.
 HAND_KEPT_FIELDS = ("sdr_owner_id", "sales_owner_id")
 
-_ID_COLUMNS = {SDR: "sdr_owner_id", SALES: "sales_owner_id", ADMIN: "admin_id", UNMAPPED: "unmapped_id"}
+_ID_COLUMNS = {
+    SDR: "sdr_owner_id",
+    SALES: "sales_owner_id",
+    ADMIN: "admin_id",
+    UNMAPPED: "unmapped_id",
+}
 _NAME_COLUMNS = {SDR: "sdr_owner_name", SALES: "sales_owner_name", ADMIN: "admin_name"}
 
 
@@ -35,7 +41,7 @@ def write_order() -> list[Column]:
 
 
 def owner_writes(changes: DataFrame, same_team: SameTeam = "old") -> DataFrame:
-    """Two rows per change, for its old and its new ``owner_id``; ``step`` 1 is the one that stays."""
+    """Two rows per change, for its old and its new ``owner_id``; ``step`` 1 is written last."""
     if same_team not in ("old", "new"):
         raise ValueError(f"same_team must be 'old' or 'new', not {same_team!r}")
     writes = (
@@ -77,8 +83,8 @@ def ownership_report(
 def owners_of_all_teams(log: DataFrame, roster: DataFrame) -> DataFrame:
     """Per lead, one last-owner column for every team that occurs in the log.
 
-    Columns are named after the teams. Spark cannot tell names apart that differ only in case, so the
-    second of ``SDR Owner`` and ``sdr owner`` becomes ``sdr owner_2``.
+    Columns are named after the teams. Spark cannot tell names apart that differ only in case, so
+    the second of ``SDR Owner`` and ``sdr owner`` becomes ``sdr owner_2``.
     """
     writes = team_writes(lead_changes(log), roster)
     teams = pivot_values(writes, "team")

@@ -86,5 +86,6 @@ def _counted_saves(decoded: DataFrame, *values: str) -> DataFrame:
     return (
         decoded.groupBy("run_id", "page_name")
         .agg(save.alias("save"), F.count("*").alias("save_count"))
-        .select("run_id", "page_name", "save_count", F.isnotnull("save").alias("is_readable"), "save.*")
+        .withColumn("is_readable", F.isnotnull("save"))
+        .select("run_id", "page_name", "save_count", "is_readable", "save.*")
     )

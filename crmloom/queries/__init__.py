@@ -1,7 +1,7 @@
 """Named queries: ``query(spark, data_dir)`` reads the tables in a folder and returns a DataFrame.
 
-Further parameters have defaults. Queries that write take an ``output`` folder, and use scratch space
-that lasts as long as the application if none is given.
+Further parameters have defaults. Queries that write take an ``output`` folder, and use scratch
+space that lasts as long as the application if none is given.
 
 Wherever SQL can state a query's result, the constant ``<QUERY>_SQL`` beside it does so for DuckDB,
 in the plainest way and with the default parameters. The tests hold the two against each other.

@@ -11,7 +11,8 @@ from crmloom.sources.stored import Crm
 
 _DESCENT = """descent AS (
     SELECT account_id, account_id AS top_account_id, account_name AS top_account_name, 0 AS depth
-    FROM crm_account a WHERE NOT EXISTS (FROM crm_account p WHERE p.account_id = a.parent_account_id)
+    FROM crm_account a
+    WHERE NOT EXISTS (FROM crm_account p WHERE p.account_id = a.parent_account_id)
     UNION ALL
     SELECT a.account_id, top_account_id, top_account_name, depth + 1
     FROM descent d JOIN crm_account a ON a.parent_account_id = d.account_id)"""
@@ -32,7 +33,7 @@ FROM crm_account LEFT JOIN descent USING (account_id)
 def account_family_attribution(
     spark: SparkSession, data_dir: str, year: FiscalYear = REPORTING_YEAR
 ) -> DataFrame:
-    """Label won deals by their whole account family, as a parent or sister may hold the forecast."""
+    """Label won deals by their account's whole family, in which any may hold the forecast."""
     crm = Crm(spark, data_dir)
     labelled = accounts.label_by_family(won_deals(crm, year), crm["forecast"], crm["crm_account"])
     return labelled.select(

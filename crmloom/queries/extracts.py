@@ -12,9 +12,9 @@ from crmloom.queries.defaults import HOUSE_ACCOUNT, REPORTING_YEAR
 from crmloom.sources.stored import Crm
 
 _DEAL_COLUMNS = """
-    opportunity_id, account_id, account_name, opportunity_name, stage_name, created_date, close_date,
-    amount, owner_id, user_name AS owner_name, user_region AS owner_region, currency_iso_code,
-    opportunity_type, ramp_up_years"""
+    opportunity_id, account_id, account_name, opportunity_name, stage_name, created_date,
+    close_date, amount, owner_id, user_name AS owner_name, user_region AS owner_region,
+    currency_iso_code, opportunity_type, ramp_up_years"""
 _DEAL_PARENTS = "LEFT JOIN crm_account USING (account_id) LEFT JOIN crm_user ON user_id = owner_id"
 
 
@@ -45,7 +45,14 @@ def union_by_name(
 ) -> DataFrame:
     """The year's won and not-won deals in one table; only the latter bring a business line."""
     crm = Crm(spark, data_dir)
-    shared = ["opportunity_id", "account_id", "stage_name", "close_date", "amount", "currency_iso_code"]
+    shared = [
+        "opportunity_id",
+        "account_id",
+        "stage_name",
+        "close_date",
+        "amount",
+        "currency_iso_code",
+    ]
     batches = {
         "won": extracts.won_deals(crm, year).select(*shared),
         "not_won": extracts.not_won_deals(crm, year).select(*shared, "business_line"),
@@ -93,7 +100,8 @@ def owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 OWNER_CHANGES_SQL = f"""
 WITH {sql.ALL_CHANGES}
 SELECT c.* EXCLUDE (landed_at), sdr_owner_id AS lead_sdr_owner_id,
-       sales_owner_id AS lead_sales_owner_id, owner_id AS lead_owner_id, user_name AS lead_owner_name
+       sales_owner_id AS lead_sales_owner_id, owner_id AS lead_owner_id,
+       user_name AS lead_owner_name
 FROM all_changes c
 LEFT JOIN crm_lead l ON l.lead_id = c.lead_id
 LEFT JOIN crm_user ON user_id = owner_id

@@ -7,7 +7,7 @@ from crmloom.functions.fiscal import FiscalYear
 from crmloom.jobs import refresh
 from crmloom.plans import feed
 from crmloom.queries import shared_sql as sql
-from crmloom.queries.defaults import REPORTING_YEAR, output_folder
+from crmloom.queries.defaults import FISCAL_START_MONTH, REPORTING_YEAR, output_folder
 from crmloom.sources.stored import Crm
 
 STAGE_PERIODS = "Stage Periods"
@@ -29,7 +29,8 @@ SELECT delivery_id, opportunity_id,
            'parent': CASE WHEN f.account_ref.parent IS NOT NULL
                           THEN {'name': f.account_ref.parent.name} END} END AS account_ref,
        CASE WHEN f.owner_ref IS NOT NULL
-            THEN {'name': f.owner_ref.name, 'user_region': f.owner_ref.user_region} END AS owner_ref,
+            THEN {'name': f.owner_ref.name, 'user_region': f.owner_ref.user_region}
+       END AS owner_ref,
        tag_list
 FROM opportunity_feed f
 """
@@ -99,6 +100,22 @@ FROM opportunity_feed
 """
 
 
+def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per deal in the feed: its latest delivery, even if that deletes it."""
+    return feed.latest_deliveries(Crm(spark, data_dir)["opportunity_feed"])
+
+
+DEDUP_KEEP_LAST_SQL = f"""
+WITH {sql.LATEST_DELIVERIES}
+SELECT opportunity_id, account_id, opportunity_name, stage_name,
+       {sql.timestamp_of("created_date")} AS created_date,
+       {sql.date_of("close_date")} AS close_date,
+       amount, owner_id, record_type_id, currency_iso_code, opportunity_type, ramp_up_years,
+       business_line, modified_at, delivery_id, is_deleted IS TRUE AS is_deleted
+FROM latest
+"""
+
+
 def opportunity_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge changed, new and deleted deals into the deal table, which the first run stores."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, output)
@@ -109,14 +126,12 @@ def opportunity_upsert(spark: SparkSession, data_dir: str, output: str | None =
 
 
 OPPORTUNITY_UPSERT_SQL = f"""
-WITH {sql.LATEST_DELIVERIES}
-SELECT *, 'kept' AS change_kind FROM opportunity ANTI JOIN latest USING (opportunity_id)
+WITH delivered AS ({DEDUP_KEEP_LAST_SQL})
+SELECT *, 'kept' AS change_kind FROM opportunity ANTI JOIN delivered USING (opportunity_id)
 UNION ALL
-SELECT opportunity_id, account_id, opportunity_name, stage_name, {sql.timestamp_of("created_date")},
-       {sql.date_of("close_date")}, amount, owner_id, record_type_id, currency_iso_code,
-       opportunity_type, ramp_up_years, business_line,
+SELECT * EXCLUDE (modified_at, delivery_id, is_deleted),
        if(opportunity_id IN (SELECT opportunity_id FROM opportunity), 'updated', 'inserted')
-FROM latest WHERE is_deleted IS NOT TRUE
+FROM delivered WHERE NOT is_deleted
 """
 
 
@@ -135,7 +150,8 @@ WITH versions AS (
            coalesce(is_deleted, false) AS is_deleted
     FROM opportunity_feed WHERE opportunity_id IS NOT NULL AND modified_at IS NOT NULL),
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY opportunity_id ORDER BY modified_at, delivery_id) AS n,
+    SELECT *,
+           row_number() OVER (PARTITION BY opportunity_id ORDER BY modified_at, delivery_id) AS n,
            row_number() OVER (PARTITION BY opportunity_id, stage_name, is_deleted
                               ORDER BY modified_at, delivery_id) AS n_in_state
     FROM versions),
@@ -149,6 +165,42 @@ FROM islands WINDOW in_order AS (PARTITION BY opportunity_id ORDER BY first_n)
 """
 
 
+def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves between stages in the feed, which shows the funnel and wins taken back."""
+    return feed.stage_moves(Crm(spark, data_dir)["opportunity_feed"])
+
+
+STAGE_TRANSITIONS_SQL = """
+WITH versions AS (
+    SELECT DISTINCT opportunity_id, modified_at, delivery_id, stage_name FROM opportunity_feed
+    WHERE opportunity_id IS NOT NULL AND modified_at IS NOT NULL AND is_deleted IS NOT TRUE),
+moves AS (
+    SELECT opportunity_id, lag(stage_name) OVER w AS from_stage, stage_name AS to_stage
+    FROM versions WINDOW w AS (PARTITION BY opportunity_id ORDER BY modified_at, delivery_id)
+    QUALIFY row_number() OVER w > 1 AND from_stage IS DISTINCT FROM to_stage)
+SELECT from_stage, to_stage, count(*) AS move_count, count(DISTINCT opportunity_id) AS deal_count
+FROM moves GROUP BY ALL
+"""
+
+
+def close_date_slippage(
+    spark: SparkSession, data_dir: str, start_month: int = FISCAL_START_MONTH
+) -> DataFrame:
+    """Deals whose close has moved since they were stored, perhaps into another year's report."""
+    crm = Crm(spark, data_dir)
+    return feed.moved_close_dates(crm["opportunity"], crm["opportunity_feed"], start_month)
+
+
+CLOSE_DATE_SLIPPAGE_SQL = f"""
+SELECT opportunity_id, o.close_date AS old_close_date, d.close_date AS new_close_date, d.stage_name,
+       CAST(d.close_date - o.close_date AS INTEGER) AS days_moved,
+       CAST(datediff('year', o.close_date - INTERVAL 3 MONTH, d.close_date - INTERVAL 3 MONTH)
+            AS INTEGER) AS fiscal_years_moved
+FROM opportunity o JOIN ({DEDUP_KEEP_LAST_SQL}) d USING (opportunity_id)
+WHERE NOT is_deleted AND d.close_date <> o.close_date
+"""
+
+
 def attribution_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, year: FiscalYear = REPORTING_YEAR
 ) -> DataFrame:

@@ -34,7 +34,8 @@ d AS (
 f AS (
     SELECT account_id, business_line, currency_iso_code, count(*) AS n,
            sum(coalesce(amount, 0)) AS total
-    FROM forecast WHERE account_id <> '{HOUSE_ACCOUNT}' AND forecast_date {sql.IN_YEAR} GROUP BY ALL)
+    FROM forecast WHERE account_id <> '{HOUSE_ACCOUNT}' AND forecast_date {sql.IN_YEAR}
+    GROUP BY ALL)
 SELECT coalesce(d.account_id, f.account_id) AS account_id,
        coalesce(d.business_line, f.business_line) AS business_line,
        coalesce(d.currency_iso_code, f.currency_iso_code) AS currency_iso_code,
@@ -77,7 +78,8 @@ FROM years y LEFT JOIN years p ON p.fiscal_year = y.fiscal_year - 1
 
 def recurring_forecast_runs(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
     """Truly recurring business: unbroken runs of months with forecasts for one product family."""
-    return forecasts.recurring_runs(Crm(spark, data_dir)["forecast"].where(has_account()), min_months)
+    on_accounts = Crm(spark, data_dir)["forecast"].where(has_account())
+    return forecasts.recurring_runs(on_accounts, min_months)
 
 
 RECURRING_FORECAST_RUNS_SQL = """
@@ -96,3 +98,33 @@ GROUP BY account_id, product_family, run HAVING count(DISTINCT due) >= 3
 def approx_forecast_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme forecast amounts per currency and family, to spot mistyped entries."""
     return forecasts.amount_quantiles(Crm(spark, data_dir)["forecast"].where(has_account()))
+
+
+def duplicate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast entries saved under several ids, which the attribution report counts each time."""
+    return forecasts.repeated_entries(Crm(spark, data_dir)["forecast"].where(has_account()))
+
+
+DUPLICATE_FORECASTS_SQL = """
+SELECT *, count(*) OVER same AS copy_count,
+       coalesce(sum(amount) OVER same - amount, 0) AS excess_amount
+FROM forecast WHERE account_id IS NOT NULL
+WINDOW same AS (PARTITION BY account_id, created_date, forecast_date, amount, created_by_id,
+                             currency_iso_code, business_line, product_family)
+QUALIFY copy_count > 1 AND forecast_id = min(forecast_id) OVER same
+"""
+
+
+def outsized_forecasts(spark: SparkSession, data_dir: str, factor: int = 100) -> DataFrame:
+    """Forecasts that dwarf the rest of their series, such as amounts typed a thousandfold."""
+    return forecasts.outsized_entries(Crm(spark, data_dir)["forecast"].where(has_account()), factor)
+
+
+OUTSIZED_FORECASTS_SQL = """
+SELECT account_id, product_family, currency_iso_code, forecast_id, amount,
+       count(*) OVER series - 1 AS others_count, sum(amount) OVER series - amount AS others_amount
+FROM forecast WHERE account_id IS NOT NULL AND amount > 0
+WINDOW series AS (PARTITION BY account_id, product_family, currency_iso_code)
+QUALIFY row_number() OVER (series ORDER BY amount DESC, forecast_id DESC) = 1
+    AND others_count >= 2 AND CAST(amount AS DECIMAL(38, 2)) * others_count >= 100 * others_amount
+"""

@@ -61,6 +61,21 @@ QUALIFY previous_history_id IS NOT NULL AND expected_owner IS DISTINCT FROM foun
 """
 
 
+def lead_owner_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads whose present owner disagrees with the log, which shows that its end is missing."""
+    crm = Crm(spark, data_dir)
+    return lead_flow.owner_drift(crm["crm_lead"], crm["lead_history"])
+
+
+LEAD_OWNER_DRIFT_SQL = f"""
+WITH {sql.CHANGES}
+SELECT lead_id, owner_id, new_value AS logged_owner_id, history_id, created_date AS logged_at
+FROM crm_lead JOIN changes USING (lead_id)
+WINDOW last_first AS (PARTITION BY lead_id ORDER BY created_date DESC NULLS FIRST, history_id DESC)
+QUALIFY row_number() OVER last_first = 1 AND owner_id IS DISTINCT FROM new_value
+"""
+
+
 def owner_load_by_month(
     spark: SparkSession, data_dir: str, year: FiscalYear = REPORTING_YEAR
 ) -> DataFrame:
@@ -71,7 +86,8 @@ def owner_load_by_month(
 
 OWNER_LOAD_BY_MONTH_SQL = f"""
 WITH {sql.TIMED_CHANGES}, {sql.MEMBERS},
-month_ends AS (SELECT last_day(DATE '2024-04-01' + INTERVAL (n) MONTH) AS month_end FROM range(12) t(n)),
+month_ends AS (
+    SELECT last_day(DATE '2024-04-01' + INTERVAL (n) MONTH) AS month_end FROM range(12) t(n)),
 holders AS (
     SELECT month_end, new_value AS owner_id
     FROM month_ends JOIN timed ON CAST(created_date AS DATE) <= month_end
@@ -99,7 +115,8 @@ starts AS (
 waits AS (
     SELECT s.new_value AS sdr_id,
            min(epoch_us(h.created_date) - epoch_us(s.created_date)) // 1000000 AS wait
-    FROM starts s LEFT JOIN moves h ON h.lead_id = s.lead_id AND h.n > s.n AND h.team = 'Sales Owner'
+    FROM starts s
+    LEFT JOIN moves h ON h.lead_id = s.lead_id AND h.n > s.n AND h.team = 'Sales Owner'
     GROUP BY s.lead_id, s.new_value)
 SELECT sdr_id, count(*) AS lead_count, count(wait) AS handoff_count,
        list(wait ORDER BY wait NULLS LAST)[(count(wait) + 1) // 2] AS median_seconds,
@@ -121,7 +138,8 @@ mentions AS (
     UNION
     SELECT history_id, lead_id, created_date, new_value FROM changes)
 SELECT owner_id, if(member_id IS NULL, 'not_listed', 'no_team') AS reason, user_name,
-       count(*) AS change_count, count(DISTINCT lead_id) AS lead_count, max(created_date) AS last_seen
+       count(*) AS change_count, count(DISTINCT lead_id) AS lead_count,
+       max(created_date) AS last_seen
 FROM mentions LEFT JOIN members ON member_id = owner_id LEFT JOIN crm_user ON user_id = owner_id
 WHERE owner_id IS NOT NULL AND team IS NULL GROUP BY ALL
 """

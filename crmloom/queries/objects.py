@@ -1,4 +1,4 @@
-"""Selections, filters and parent lookups on the stored objects: the single steps of the extracts."""
+"""Selections, filters and parent lookups on the stored objects: the steps of the extracts."""
 
 from collections.abc import Sequence
 
@@ -163,7 +163,7 @@ FROM lead_history LEFT JOIN crm_lead USING (lead_id) LEFT JOIN crm_user ON user_
 
 
 def parent_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and the broken links between the stored objects, before reports follow them."""
+    """Count null and broken links between the stored objects, before reports follow them."""
     return objects.audit_links(Crm(spark, data_dir))
 
 

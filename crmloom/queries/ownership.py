@@ -74,16 +74,6 @@ def pivot_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.owners_of_all_teams(crm["lead_history"], crm["sales_members"])
 
 
-def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One roster entry per member: the lowest in the sheet."""
-    return roster.current_members(Crm(spark, data_dir)["sales_members"])
-
-
-DEDUP_KEEP_LAST_SQL = f"""
-WITH {sql.MEMBERS} SELECT member_id, row_no, member_name, team, times_listed FROM members
-"""
-
-
 def join_roster_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner change with the teams of its old and its new owner."""
     crm = Crm(spark, data_dir)
@@ -143,14 +133,15 @@ OWNERSHIP_REFRESH_SQL = f"""
 SELECT lead_id, team, whole.owner_id, whole.history_id,
        CASE WHEN stored.history_id IS NULL THEN 'inserted'
             WHEN stored.history_id = whole.history_id THEN 'kept' ELSE 'updated' END AS change_kind
-FROM {sql.last_writes()} whole LEFT JOIN {sql.last_writes("first_load")} stored USING (lead_id, team)
+FROM {sql.last_writes()} whole
+LEFT JOIN {sql.last_writes("first_load")} stored USING (lead_id, team)
 """
 
 
 def lead_owner_writeback(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Correct the hand-kept owner fields in a stored copy of the leads, and list the corrections."""
+    """Correct the hand-kept owner fields in a stored copy of the leads; list the corrections."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, output)
     if not folder.table(refresh.LEADS).exists():
         refresh.store_leads(folder, crm["crm_lead"])

@@ -34,7 +34,8 @@ def scan_history(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 
 SCAN_HISTORY_SQL = f"""
-WITH {sql.LAST_COPIES} SELECT {sql.HISTORY_FIELDS} FROM last_copies WHERE object_name = 'LeadHistory'
+WITH {sql.LAST_COPIES}
+SELECT {sql.HISTORY_FIELDS} FROM last_copies WHERE object_name = 'LeadHistory'
 """
 
 

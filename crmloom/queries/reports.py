@@ -71,7 +71,7 @@ def deal_and_forecast_extracts(
     excluded_accounts: Collection[str] = (HOUSE_ACCOUNT,),
     strict: bool = False,
 ) -> DataFrame:
-    """The year's not-won deals and the forecasts outside some accounts, from pages, in one table."""
+    """From saved pages, the year's not-won deals and the forecasts outside some accounts."""
     pages = read_pages(spark, data_dir)
     extracts = reports.extract_deals_and_forecasts(pages, year, excluded_accounts, strict)
     deals = extracts.deals.selectExpr(
@@ -119,11 +119,12 @@ FROM forecasts WHERE account_id <> '{HOUSE_ACCOUNT}'
 
 # Spark SQL: recent changes to leads, by field and by the lead's present owner.
 CHANGES_BY_OWNER = """
-SELECT field_name, lead.owner.user_name AS owner_name, lead.owner.user_region AS owner_region,
-       count(DISTINCT history_id) AS change_count, count(DISTINCT lead_id) AS lead_count,
-       max(created_date) AS last_change
-FROM lead_history
-WHERE created_date >= :since
+SELECT field_name, owner_name, owner_region, count(*) AS change_count,
+       count(DISTINCT lead_id) AS lead_count, max(created_date) AS last_change
+FROM (SELECT DISTINCT history_id, lead_id, field_name, created_date,
+             lead.owner.user_name AS owner_name, lead.owner.user_region AS owner_region
+      FROM lead_history
+      WHERE created_date >= :since)
 GROUP BY ALL
 """
 
@@ -137,7 +138,7 @@ def adhoc_query(
 ) -> DataFrame:
     """Run query text with dotted paths to parents, save the answer as JSON and read it back."""
     parameters = {"since": REPORTING_YEAR.start} if parameters is None else parameters
-    folder = output_folder(spark, output).location.path
+    folder = output_folder(spark, output).path
     return export_answer(Crm(spark, data_dir), text, parameters, folder).read()
 
 

@@ -54,7 +54,8 @@ def date_of(text: str) -> str:
 
 def _parsed(text: str, layout: str) -> str:
     value = f"try_strptime({text}, '{layout}')"
-    return f"CASE WHEN year({value}) > 0 AND strftime({value}, '{layout}') = ({text}) THEN {value} END"
+    reads_the_same = f"strftime({value}, '{layout}') = ({text})"
+    return f"CASE WHEN year({value}) > 0 AND {reads_the_same} THEN {value} END"
 
 
 DEAL_FIELDS = f"""
@@ -64,12 +65,15 @@ DEAL_FIELDS = f"""
     {date_of("r ->> 'CloseDate'")} AS close_date, CAST(r ->> 'Amount' AS DECIMAL(18, 2)) AS amount,
     r ->> 'OwnerId' AS owner_id, r ->> '$.Owner.Name' AS owner_name,
     r ->> '$.Owner.UserRegion__c' AS owner_region, r ->> 'CurrencyIsoCode' AS currency_iso_code,
-    r ->> 'Type' AS opportunity_type, CAST(r ->> 'Ramp_up_time_years__c' AS DOUBLE) AS ramp_up_years,
+    r ->> 'Type' AS opportunity_type,
+    CAST(r ->> 'Ramp_up_time_years__c' AS DOUBLE) AS ramp_up_years,
     r ->> 'BusinessLine__c' AS business_line, r ->> '$.RecordType.Name' AS record_type_name"""
 FORECAST_FIELDS = f"""
     r ->> 'Id' AS forecast_id, r ->> 'Account__c' AS account_id,
-    r ->> '$.Account__r.Name' AS account_name, {timestamp_of("r ->> 'CreatedDate'")} AS created_date,
-    {date_of("r ->> 'Date__c'")} AS forecast_date, CAST(r ->> 'Amount__c' AS DECIMAL(18, 2)) AS amount,
+    r ->> '$.Account__r.Name' AS account_name,
+    {timestamp_of("r ->> 'CreatedDate'")} AS created_date,
+    {date_of("r ->> 'Date__c'")} AS forecast_date,
+    CAST(r ->> 'Amount__c' AS DECIMAL(18, 2)) AS amount,
     r ->> 'CreatedById' AS created_by_id, r ->> '$.CreatedBy.Name' AS created_by_name,
     r ->> '$.Account__r.Region__c' AS account_region, r ->> 'CurrencyIsoCode' AS currency_iso_code,
     r ->> 'Business_line__c' AS business_line, r ->> 'Product_Family__c' AS product_family"""

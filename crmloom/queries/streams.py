@@ -90,7 +90,8 @@ marked AS (
                PARTITION BY lead_id ORDER BY created_date) AS after_break
     FROM timed),
 numbered AS (
-    SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY lead_id ORDER BY created_date) AS burst
+    SELECT *,
+           count(*) FILTER (after_break) OVER (PARTITION BY lead_id ORDER BY created_date) AS burst
     FROM marked)
 SELECT lead_id, min(created_date) AS first_change, max(created_date) AS last_change,
        count(*) AS change_count
@@ -122,7 +123,8 @@ def stream_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_STAGE_TOTALS_SQL = f"""
 WITH {sql.LATEST_DELIVERIES}
-SELECT stage_name, currency_iso_code, count(*) AS deal_count, sum(coalesce(amount, 0)) AS total_amount
+SELECT stage_name, currency_iso_code, count(*) AS deal_count,
+       sum(coalesce(amount, 0)) AS total_amount
 FROM latest WHERE is_deleted IS NOT TRUE GROUP BY ALL
 """
 

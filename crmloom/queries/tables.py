@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from crmloom.functions.fiscal import FiscalYear
 from crmloom.jobs import reports
 from crmloom.jobs.exports import export_deals
-from crmloom.jobs.reports import ATTRIBUTION_TABLE, DEALS_TABLE, FORECASTS_TABLE, ROSTER_TABLE
+from crmloom.jobs.reports import ATTRIBUTION_TABLE, DEALS_TABLE, FORECASTS_TABLE
 from crmloom.operators.reshape import stack_named
 from crmloom.plans import extracts
 from crmloom.plans.roster import current_members
 from crmloom.queries import shared_sql as sql
 from crmloom.queries.attribution import WON_FORECAST_ATTRIBUTION_SQL
 from crmloom.queries.defaults import REPORTING_YEAR, output_folder
-from crmloom.sources.schemas import SCHEMAS
+from crmloom.sources.roster import ROSTER_TABLE, read_roster
 from crmloom.sources.stored import Crm
 
 
 def scan_named_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the roster as the CSV table ``Sales Members``, and read one entry per member from it."""
+    """Store the roster as the CSV table ``Sales Members``; read one entry per member from it."""
     folder = output_folder(spark, output, "csv")
     folder.write({ROSTER_TABLE: Crm(spark, data_dir)["sales_members"]})
-    return current_members(folder.read(ROSTER_TABLE, SCHEMAS["sales_members"]))
+    return current_members(read_roster(spark, folder.path))
 
 
 SCAN_NAMED_TABLE_SQL = f"""
@@ -94,7 +94,7 @@ FROM forecast LEFT JOIN crm_account USING (account_id) WHERE account_id IS NOT N
 
 def sink_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all deals as nested JSON lines, and return each written line beside its values."""
-    table = export_deals(Crm(spark, data_dir), output_folder(spark, output).location.path)
+    table = export_deals(Crm(spark, data_dir), output_folder(spark, output).path)
     record = F.from_json("value", table.read().schema, {"mode": "FAILFAST"})
     return (
         spark.read.text(table.paths())

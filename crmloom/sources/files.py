@@ -28,6 +28,18 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def is_local(self) -> bool:
+        """Whether this lies on a mounted file system rather than a distributed one."""
+        return self._system.getUri().getScheme() == "file"
+
+    def modified_at(self) -> int:
+        """When the file, or the list of the folder's entries, last changed."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def count_matches(self, pattern: str) -> int:
+        """How many of a folder's entries match a glob pattern."""
+        return len(self._system.globStatus((self / pattern)._path) or ())
+
     def size(self) -> int:
         """The bytes held here and below."""
         return self._system.getContentSummary(self._path).getLength()

@@ -47,7 +47,7 @@ def read_page_files(spark: SparkSession, folder: str, object_name: str | None =
     files = spark.read.text(
         str(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
-    if not files.inputFiles():
+    if files.isEmpty():
         raise FileNotFoundError(f"There are no saved pages in {folder}")
     path = F.col("_metadata.file_path")
     saved_at = F.unix_micros("_metadata.file_modification_time")
@@ -73,11 +73,11 @@ def decode_pages(pages: DataFrame, record_type: DataType = ID_ONLY) -> DataFrame
     once = F.explode(F.array(parse_reply(F.col("body"), record_type)))
     parsed = _spread(pages).select(*PAGE_COLUMNS, "body", once.alias("reply"))
     judged = parsed.select("*", reply_status(F.col("body"), F.col("reply")).alias("status"))
-    readable = F.col("status") == OK
+    readable, fields = F.col("status") == OK, reply_fields(F.col("reply"))
     return judged.select(
         *PAGE_COLUMNS,
         "status",
-        *(F.when(readable, value).alias(name) for name, value in reply_fields(F.col("reply")).items()),
+        *(F.when(readable, value).alias(name) for name, value in fields.items()),
         F.when(~readable, F.col("body")).alias("body"),
     )
 

@@ -1,0 +1,18 @@
+"""Running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+    """Start all actions at once, so that one's last tasks do not leave the cluster idle.
+
+    Waits for every one of them, and then raises the first failure if there was any.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()

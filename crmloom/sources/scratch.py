@@ -11,7 +11,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty folder that all executors can reach and that lasts as long as the application."""
+    """Make an empty folder that all executors can reach. It lasts as long as the application."""
     root = Location(spark, shared_root(spark))
     return root.create_temporary_folder(f"crmloom-{purpose}-{uuid4().hex}").path
 

@@ -1,5 +1,7 @@
 """Reading the stored CRM tables."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crmloom.sources.files import Location
@@ -33,15 +35,21 @@ class Crm:
 
 
 def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet as the columns and types declared for ``table``.
-
-    The files' own schema is checked first, since Spark would read a missing column as all nulls.
-    """
+    """Read Parquet with the schema declared for ``table``; a missing column is an error."""
     if table not in SCHEMAS:
         raise UnknownTableError(f"No CRM table '{table}'; the tables are: {', '.join(SCHEMAS)}")
-    declared = SCHEMAS[table]
-    rows = spark.read.parquet(path)
-    missing = [name for name in declared.names if name not in rows.columns]
+    location = Location(spark, path)
+    if not location.exists():
+        raise UnknownTableError(f"Table {table} is missing: there is nothing at {path}")
+    # Left to itself, Spark would read a declared column that the files lack as all nulls.
+    present = _columns_in_files(spark, location.path, location.modified_at())
+    missing = [name for name in SCHEMAS[table].names if name not in present]
     if missing:
         raise SchemaMismatchError(f"Table {table} at {path} lacks columns: {', '.join(missing)}")
-    return rows if rows.schema == declared else rows.to(declared)
+    return spark.read.schema(SCHEMAS[table]).parquet(location.path)
+
+
+@lru_cache(maxsize=256)
+def _columns_in_files(spark: SparkSession, path: str, modified_at: int) -> list[str]:
+    """Looking takes a Spark job, so it is done again only when ``modified_at`` has changed."""
+    return spark.read.parquet(path).columns

@@ -16,17 +16,17 @@ import dataclasses
 import json
 import re
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crmloom.operators.latest import latest_per_key
 from crmloom.sources.files import Location
+from crmloom.sources.parallel import run_together
 
 # An optional boolean column of the rows given to ``Table.merge``: true removes the row's key.
 REMOVED = "_removed"
@@ -111,7 +111,8 @@ class Table:
     ) -> None:
         """Store ``rows`` divided by a whole-number column.
 
-        With ``only``, just those partitions are replaced, by nothing if ``rows`` has none of theirs.
+        With ``only``, just those partitions are replaced, by nothing if ``rows`` has none of
+        theirs.
         """
         kept = []
         if only is not None:
@@ -242,6 +243,7 @@ class TableFolder:
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.location = Location(spark, path)
+        self.path = self.location.path
         self.file_format = file_format
 
     def table(self, name: str) -> Table:
@@ -269,15 +271,8 @@ class TableFolder:
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables, as concurrent Spark jobs, and leave all others as they are."""
-        targets = [self.table(name) for name in tables]
-        in_this_session = inheritable_thread_target(self.location.spark)
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(in_this_session(target.replace), rows)
-                for target, rows in zip(targets, tables.values(), strict=True)
-            ]
-        for write in writes:
-            write.result()
+        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
+        run_together(self.location.spark, writes)
 
 
 def _number(version: str) -> int:

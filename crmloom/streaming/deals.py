@@ -7,13 +7,15 @@ holds, so a batch that Spark repeats after a stop is not added twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
-from crmloom.functions.columns import money_total
+from crmloom.functions.columns import MONEY, money_total
 from crmloom.operators.latest import newer_than_stored
 from crmloom.operators.reshape import stack
 from crmloom.plans.attribution import forecast_type, with_forecast_totals
 from crmloom.plans.extracts import has_account, is_won
 from crmloom.plans.feed import DELIVERY_ORDER, latest_deliveries
+from crmloom.sources.schemas import TEXT, TIME, struct_of
 from crmloom.sources.tables import TableFolder
 from crmloom.streaming.runner import cached, start
 
@@ -24,6 +26,16 @@ WIN_FOLLOWUPS = "Win Followups"
 
 _STAGE_GROUP = ["stage_name", "currency_iso_code"]
 _DAYS_PER_SPAN = 5
+_FOLLOWUP = struct_of(
+    delivery_id=LongType(),
+    forecast_id=TEXT,
+    opportunity_id=TEXT,
+    account_id=TEXT,
+    modified_at=TIME,
+    created_date=TIME,
+    amount=MONEY,
+    currency_iso_code=TEXT,
+)
 
 
 def keep_deal_labels(
@@ -73,7 +85,7 @@ def keep_stage_totals(
         )
         moves = newer_than_stored(latest, deal_table.read_or_empty(latest), key, DELIVERY_ORDER)
         with cached(moves):
-            # The totals go first: the moves can be worked out again only until the deals are stored.
+            # Totals go first: once the deals are stored, their moves cannot be worked out again.
             if not totals_table.holds_batch(batch):
                 arrivals = _stage_shares(moves, 1)
                 departures = _stage_shares(moves.select("replaced.*"), -1)
@@ -98,7 +110,8 @@ def keep_win_followups(
     sink appends each pair exactly once; read the result with ``win_followups``.
     """
     window_end = F.col("modified_at") + F.make_dt_interval(F.lit(days))
-    is_notice = is_won() & F.col("opportunity_id").isNotNull() & ~F.col("is_deleted").eqNullSafe(True)
+    is_live = ~F.col("is_deleted").eqNullSafe(True)
+    is_notice = is_won() & is_live & F.col("opportunity_id").isNotNull()
     notices = (
         feed.where(is_notice & has_account())
         .select("delivery_id", "opportunity_id", "account_id", "modified_at")
@@ -110,16 +123,7 @@ def keep_win_followups(
     pairs = (
         notices.join(entries, ["account_id", "span"])
         .where((created >= F.col("modified_at")) & (created < window_end))
-        .select(
-            "delivery_id",
-            "forecast_id",
-            "opportunity_id",
-            "account_id",
-            "modified_at",
-            "created_date",
-            "amount",
-            "currency_iso_code",
-        )
+        .select(*_FOLLOWUP.names)
     )
     writer = pairs.writeStream.format("parquet").option("path", _followups_path(output))
     return start(writer, output, WIN_FOLLOWUPS, every)
@@ -127,7 +131,7 @@ def keep_win_followups(
 
 def win_followups(output: TableFolder) -> DataFrame:
     """The pairs that ``keep_win_followups`` has stored."""
-    return output.location.spark.read.parquet(_followups_path(output))
+    return output.location.spark.read.schema(_FOLLOWUP).parquet(_followups_path(output))
 
 
 def _followups_path(output: TableFolder) -> str:
@@ -140,13 +144,18 @@ def _span(time: Column) -> Column:
 
 def _stage_shares(deals: DataFrame, sign: int) -> DataFrame:
     return deals.where("NOT is_deleted").select(
-        *_STAGE_GROUP, F.lit(sign).alias("deal_count"), (F.col("amount") * sign).alias("total_amount")
+        *_STAGE_GROUP,
+        F.lit(sign).alias("deal_count"),
+        (F.col("amount") * sign).alias("total_amount"),
     )
 
 
 def _sum_shares(shares: DataFrame) -> DataFrame:
     return (
         shares.groupBy(*_STAGE_GROUP)
-        .agg(F.sum("deal_count").alias("deal_count"), money_total("total_amount").alias("total_amount"))
+        .agg(
+            F.sum("deal_count").alias("deal_count"),
+            money_total("total_amount").alias("total_amount"),
+        )
         .where(F.col("deal_count") > 0)
     )

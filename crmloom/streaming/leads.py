@@ -34,7 +34,7 @@ def keep_lead_owners(
 def keep_team_handovers(
     log: DataFrame, roster: DataFrame, output: TableFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily counts of hand-overs between teams in ``Team Handovers``; late rows correct them."""
+    """Keep daily counts of hand-overs between teams in ``Team Handovers``, late rows included."""
     key = ["change_day", "old_team", "new_team"]
     counts = (
         with_teams(_new_changes(log), roster)
@@ -98,14 +98,15 @@ def _keep(
     def store(changed: DataFrame, batch: int) -> None:
         output.table(name).merge(changed, key, batch)
 
-    return start(aggregate.writeStream.outputMode("update").foreachBatch(store), output, name, every)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+    return start(writer, output, name, every)
 
 
 def _bursts(slots: DataFrame, gap: timedelta, min_changes: int) -> DataFrame:
     in_time = Window.partitionBy("lead_id").orderBy("slot")
     pause = F.col("first_change") - F.lag("last_change").over(in_time)
     return (
-        slots.withColumn("after_break", pause > F.lit(gap.total_seconds()) * F.expr("INTERVAL 1 SECOND"))
+        slots.withColumn("after_break", pause > F.make_dt_interval(secs=F.lit(gap.total_seconds())))
         .withColumn("burst", F.count_if("after_break").over(in_time))
         .groupBy("lead_id", "burst")
         .agg(

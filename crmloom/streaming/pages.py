@@ -1,11 +1,14 @@
 """The stream of saved reply pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crmloom.operators.latest import newer_than_stored
 from crmloom.sources.pages import COPY_ORDER, decode_pages, latest_records, unreadable_pages
+from crmloom.sources.parallel import run_together
 from crmloom.sources.service import SERVICE_OBJECTS, ServiceObject, record_schema
 from crmloom.sources.tables import TableFolder
 from crmloom.streaming.runner import cached, start
@@ -31,8 +34,8 @@ def keep_object_tables(
     def store(new_pages: DataFrame, batch: int) -> None:
         with cached(decode_pages(new_pages, record_schema(SERVICE_OBJECTS))) as decoded:
             output.table(QUARANTINED_PAGES).merge(unreadable_pages(decoded), ["page_id"], batch)
-            for service_object in SERVICE_OBJECTS:
-                upsert(decoded, service_object, batch)
+            upserts = (partial(upsert, decoded, each, batch) for each in SERVICE_OBJECTS)
+            run_together(output.location.spark, upserts)
 
     known = pages.where(F.col("object_name").isin([each.name for each in SERVICE_OBJECTS]))
     return start(known.writeStream.foreachBatch(store), output, "Page Ingest", every)

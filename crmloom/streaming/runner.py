@@ -3,12 +3,25 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crmloom.sources.files import Location
 from crmloom.sources.tables import TableFolder
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# No row is ever too late, so state never expires and belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted file system, Spark's default starts several processes for each checkpoint file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def start(
@@ -21,7 +34,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{output.location}/_checkpoints/{name}"
-    with _state_defaults(output.location.spark):
+    with _state_defaults(output.location):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
@@ -35,15 +48,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for the moment in which a stream copies them.
-
-    No row is ever too late, so state never expires and belongs on disk rather than on the heap.
-    """
+def _state_defaults(location: Location) -> Iterator[None]:
+    """Fill in what the session leaves open, for the moment in which a stream copies it."""
+    spark = location.spark
     defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        **_STATE_ON_DISK,
+        **(_PLAIN_RENAMES if location.is_local() else {}),
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -4,10 +4,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmloom.sources.files import Location
 from crmloom.sources.schemas import SCHEMAS
 from crmloom.sources.scratch import scratch_folder
 from crmloom.sources.stored import Crm
 
+_DATA_FILES = "*.parquet"
+
 
 def landing_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -25,10 +28,10 @@ def replay(crm: Crm, table: str, batches: int = 3) -> DataFrame:
     A table of many files is streamed where it lies. A batch is at least one file, so a table of
     fewer is first copied to scratch space, cut into pieces in its stored order.
     """
-    rows, folder = crm[table], crm.path(table)
-    file_count = len(rows.inputFiles())
-    if file_count < max(batches, 2):
-        folder = f"{scratch_folder(crm.spark, 'replay')}/{table}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        file_count = len(crm.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return landing_stream(crm.spark, folder, table, math.ceil(file_count / batches))
+    rows, folder = crm[table], Location(crm.spark, crm.path(table))
+    if folder.count_matches(_DATA_FILES) < batches:
+        folder = Location(crm.spark, scratch_folder(crm.spark, "replay")) / table
+        rows_per_file = math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    files_per_batch = math.ceil(folder.count_matches(_DATA_FILES) / batches)
+    return landing_stream(crm.spark, folder.path, table, files_per_batch)
