@@ -11,9 +11,9 @@ MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(38, 2)
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name. ``F.col`` would read a dot as a step into a struct."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A name as an SQL identifier, in which dots and blanks are ordinary characters."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def distinct_names(names: Iterable[str]) -> list[str]:

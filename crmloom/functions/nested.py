@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from crmloom.functions.columns import column_named
+from crmloom.functions.columns import distinct_names
 
 # The field under which the service describes each record and each parent.
 METADATA_FIELD = "attributes"
@@ -18,40 +18,47 @@ def strip_metadata(records: DataFrame) -> DataFrame:
 
     Null structs stay null. A field that held nothing but metadata goes with it.
     """
-    return records.select(
-        *(
-            _stripped(column_named(field.name), field.dataType).alias(field.name)
-            for field in _data_fields(records.schema)
-        )
-    )
+    return records.select(*_data_members(F.struct("*"), records.schema))
 
 
-def flatten(records: DataFrame, separator: str = ".") -> DataFrame:
+def flatten(records: DataFrame, separator: str = ".", number_clashes: bool = False) -> DataFrame:
     """Replace each struct by one column per leaf field, named by its path. Lists stay whole.
 
-    Raises ``ValueError`` if two paths give the same name, instead of losing one of them.
+    If two paths give the same name, this raises ``ValueError`` rather than lose one of them. With
+    ``number_clashes`` it numbers them instead, along with names that differ only in case.
     """
-    leaves = [
-        (separator.join(path), value)
-        for field in records.schema
-        for path, value in _leaves((field.name,), column_named(field.name), field.dataType)
-    ]
-    clashes = [name for name, uses in Counter(name for name, _ in leaves).items() if uses > 1]
-    if clashes:
+    leaves = list(_leaves((), F.struct("*"), records.schema))
+    names = [separator.join(path) for path, _ in leaves]
+    if number_clashes:
+        names = distinct_names(names)
+    if clashes := [name for name, uses in Counter(names).items() if uses > 1]:
         raise ValueError(f"Several nested fields flatten to the same name: {', '.join(clashes)}")
-    return records.select(*(value.alias(name) for name, value in leaves))
+    return records.select(*(value for _, value in leaves)).toDF(*names)
 
 
-def _data_fields(struct: StructType) -> list[StructField]:
-    return [
-        field for field in struct if field.name != METADATA_FIELD and _holds_data(field.dataType)
-    ]
+def _members(value: Column, struct: StructType) -> Iterator[tuple[StructField, Column]]:
+    names = distinct_names(struct.names)
+    if names != struct.names:
+        # JSON keys may differ only in case, which Spark's field access cannot tell apart.
+        types = (field.dataType for field in struct)
+        value = value.cast(StructType(list(map(StructField, names, types))))
+    return zip(struct, map(value.getField, names), strict=True)
+
+
+def _data_members(value: Column, struct: StructType) -> Iterator[Column]:
+    for field, member in _members(value, struct):
+        if _is_data(field):
+            yield _stripped(member, field.dataType).alias(field.name)
+
+
+def _is_data(field: StructField) -> bool:
+    return field.name != METADATA_FIELD and _holds_data(field.dataType)
 
 
 def _holds_data(data_type: DataType) -> bool:
     match data_type:
         case StructType():
-            return bool(_data_fields(data_type))
+            return any(map(_is_data, data_type))
         case ArrayType():
             return _holds_data(data_type.elementType)
         case MapType():
@@ -62,11 +69,7 @@ def _holds_data(data_type: DataType) -> bool:
 def _stripped(value: Column, data_type: DataType) -> Column:
     match data_type:
         case StructType():
-            fields = (
-                _stripped(value.getField(field.name), field.dataType).alias(field.name)
-                for field in _data_fields(data_type)
-            )
-            return F.when(value.isNotNull(), F.struct(*fields))
+            return F.when(value.isNotNull(), F.struct(*_data_members(value, data_type)))
         case ArrayType() if _is_nested(data_type.elementType):
             return F.transform(value, lambda item: _stripped(item, data_type.elementType))
         case MapType() if _is_nested(data_type.valueType):
@@ -82,7 +85,7 @@ def _leaves(
     path: tuple[str, ...], value: Column, data_type: DataType
 ) -> Iterator[tuple[tuple[str, ...], Column]]:
     if isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _leaves((*path, field.name), value.getField(field.name), field.dataType)
+        for field, member in _members(value, data_type):
+            yield from _leaves((*path, field.name), member, field.dataType)
     else:
         yield path, value

@@ -14,6 +14,7 @@ from crmloom.sources.pages import (
     decode_pages,
     latest_records,
     malformed_times,
+    rows_per_record,
     typed_records,
     unreadable_pages,
 )
@@ -33,31 +34,37 @@ class PageFaultError(ValueError):
 class Intake:
     """The pages of some objects, parsed once into shared storage. Build one with ``Intake.of``."""
 
-    decoded: DataFrame
+    saves: DataFrame
+    nested: DataFrame
     objects: Sequence[ServiceObject]
 
     @classmethod
     def of(cls, pages: DataFrame, *objects: ServiceObject) -> "Intake":
-        """Decode the pages of ``objects`` with their declared schemas."""
+        """Decode the pages of ``objects`` with their declared schemas.
+
+        They are stored with one row per record, so that each later step reads only its own fields.
+        """
         wanted = pages.where(F.col("object_name").isin([each.name for each in objects]))
-        return cls(materialize(decode_pages(wanted, record_schema(objects)), "pages"), objects)
+        rows = materialize(rows_per_record(decode_pages(wanted, record_schema(objects))), "pages")
+        saves = rows.where("record_no IS NULL OR record_no = 1").drop("record_no", "record")
+        return cls(saves, rows.where("record_no IS NOT NULL"), objects)
 
     def copies(self, service_object: ServiceObject) -> DataFrame:
         """Every saved copy of the object's records, traced to its page and position."""
-        return typed_records(self.decoded, service_object)
+        return typed_records(self.nested, service_object)
 
     def records(self, service_object: ServiceObject) -> DataFrame:
         """One row per record id, from its last saved copy."""
-        return latest_records(self.decoded, service_object).drop(*COPY_ORDER)
+        return latest_records(self.nested, service_object).drop(*COPY_ORDER)
 
     def quarantine(self) -> DataFrame:
         """The unreadable saves, with their bodies."""
-        return unreadable_pages(self.decoded)
+        return unreadable_pages(self.saves)
 
     def faults(self) -> DataFrame:
         """One row per unreadable save, break in a run's chain and malformed time."""
-        breaks = chain_problems(self.decoded).where(F.col("problem") != BAD_PAGE)
-        times = stack(malformed_times(self.decoded, each) for each in self.objects).select(
+        breaks = chain_problems(self.saves).where(F.col("problem") != BAD_PAGE)
+        times = stack(malformed_times(self.nested, each) for each in self.objects).select(
             "page_id",
             "run_id",
             "page_name",
@@ -66,7 +73,7 @@ class Intake:
         )
         return stack(
             [
-                unreadable_faults(self.decoded),
+                unreadable_faults(self.saves),
                 breaks.withColumnRenamed("missing_page", "detail"),
                 times,
             ]

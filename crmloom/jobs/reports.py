@@ -4,7 +4,8 @@ By default they take what is readable and report the rest. With ``strict`` they
 ``PageFaultError`` on any unreadable page, broken chain or malformed time before writing any output.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from crmloom.jobs.intake import Intake, report_faults
 from crmloom.plans import extracts
 from crmloom.plans.attribution import attribution_report
 from crmloom.plans.ownership import SameTeam, ownership_report
+from crmloom.sources.parallel import run_together
 from crmloom.sources.service import FORECAST, LEAD_HISTORY, OPPORTUNITY
 from crmloom.sources.tables import TableFolder
 
@@ -71,17 +73,25 @@ def write_attribution_report(
     intake = Intake.of(pages, OPPORTUNITY, FORECAST)
     won = _main_deals(intake, year).where(extracts.is_won()).select(*extracts.WON_DEAL_COLUMNS)
     forecasts = intake.records(FORECAST).where(extracts.has_account())
-    _write_report("Attribution", attribution_tables(won, forecasts), intake, output, strict)
+    write = partial(write_attribution_tables, output, won, forecasts)
+    _write_audited("Attribution", write, intake, output, strict)
 
 
-def attribution_tables(won_extract: DataFrame, forecast_extract: DataFrame) -> dict[str, DataFrame]:
-    """The attribution report's three tables by name, under the report's own headings."""
-    report = attribution_report(won_extract, forecast_extract)
-    return {
-        DEALS_TABLE: won_extract.withColumnsRenamed(OPPORTUNITY.paths),
-        FORECASTS_TABLE: forecast_extract.withColumnsRenamed(FORECAST.paths),
-        ATTRIBUTION_TABLE: report.withColumnsRenamed(ATTRIBUTION_HEADINGS),
-    }
+def write_attribution_tables(
+    output: TableFolder, won_extract: DataFrame, forecast_extract: DataFrame
+) -> None:
+    """Write the two extracts, and then the report from what was written."""
+    output.write(
+        {
+            DEALS_TABLE: won_extract.withColumnsRenamed(OPPORTUNITY.paths),
+            FORECASTS_TABLE: forecast_extract.withColumnsRenamed(FORECAST.paths),
+        }
+    )
+    report = attribution_report(
+        output.read(DEALS_TABLE).toDF(*won_extract.columns),
+        output.read(FORECASTS_TABLE).toDF(*forecast_extract.columns),
+    )
+    output.write({ATTRIBUTION_TABLE: report.withColumnsRenamed(ATTRIBUTION_HEADINGS)})
 
 
 def write_ownership_report(
@@ -98,7 +108,7 @@ def write_ownership_report(
     intake = Intake.of(pages, LEAD_HISTORY)
     report = ownership_report(intake.records(LEAD_HISTORY), roster, same_team)
     tables = {OWNERSHIP_TABLE: report.withColumnsRenamed(OWNERSHIP_HEADINGS)}
-    _write_report("Ownership", tables, intake, output, strict)
+    _write_audited("Ownership", partial(output.write, tables), intake, output, strict)
 
 
 def extract_deals_and_forecasts(
@@ -122,11 +132,12 @@ def _main_deals(intake: Intake, year: FiscalYear) -> DataFrame:
     return intake.records(OPPORTUNITY).where(extracts.is_main_type() & year.contains("close_date"))
 
 
-def _write_report(
-    name: str, tables: dict[str, DataFrame], intake: Intake, output: TableFolder, strict: bool
+def _write_audited(
+    name: str, write: Callable[[], None], intake: Intake, output: TableFolder, strict: bool
 ) -> None:
     faults = intake.faults()
     if strict:
         report_faults(faults, strict)
-    output.write(tables | {f"{name} Quarantine": intake.quarantine(), f"{name} Faults": faults})
+    audit = {f"{name} Quarantine": intake.quarantine(), f"{name} Faults": faults}
+    run_together(output.spark, [write, partial(output.write, audit)])
     report_faults(output.read(f"{name} Faults"), strict)

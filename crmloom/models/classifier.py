@@ -52,7 +52,7 @@ def fit(training: DataFrame, features: Sequence[str], label: str) -> PipelineMod
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     # Without standardization the penalty pulls hardest on rare values, such as owners of few deals.
-    regression = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=15, tol=1e-4)
     # One featureless example of each outcome is the prior: even odds with nothing to learn from.
     prior = training.sparkSession.range(0, 2, numPartitions=1).toDF("label")
     examples = training.select(*features, F.col(label).cast("bigint").alias("label"))

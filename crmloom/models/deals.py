@@ -15,6 +15,9 @@ from crmloom.sources.tables import TableFolder
 WIN_MODEL = "Deal Win"
 FOLLOWUP_MODEL = "Forecast Followup"
 
+# Roughly centres the amount feature, so that fitting takes fewer passes.
+_TYPICAL_LOG_AMOUNT = 10
+
 
 def predict_wins(deals: DataFrame, year: FiscalYear, output: TableFolder) -> DataFrame:
     """Learn from the deals decided before the fiscal year how likely each of its own is to be won.
@@ -91,7 +94,7 @@ def fit_forecast_to_revenue(won: DataFrame, forecasts: DataFrame, days: int = 90
 
 def _deal_features() -> dict[str, Column]:
     # On a logarithmic scale a currency is a mere offset, which its own feature takes up.
-    log_amount = F.when(F.col("amount") > 0, F.ln("amount"))
+    log_amount = F.when(F.col("amount") > 0, F.ln("amount") - _TYPICAL_LOG_AMOUNT)
     ramp_up = F.when(F.abs("ramp_up_years") < float("inf"), F.col("ramp_up_years"))
     return {
         "type": F.col("opportunity_type"),

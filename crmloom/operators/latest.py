@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.functions.columns import column_named
+from crmloom.functions.columns import quoted
 
 
 def latest_per_key(
@@ -16,15 +16,12 @@ def latest_per_key(
     Each task reduces its rows to one per key before the shuffle, so a hot key costs no more than
     any other.
     """
-    values = F.struct(*(column_named(name) for name in rows.columns if name not in keys))
-    latest = rows.groupBy(*map(column_named, keys)).agg(
-        F.max_by(values, F.struct(*order)).alias("_latest")
+    values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    latest = rows.groupBy(*map(quoted, keys)).agg(
+        F.max_by(F.expr(f"struct({values})"), F.struct(*order)).alias("_latest")
     )
-    return latest.select(
-        *(
-            column_named(name) if name in keys else F.col("_latest").getField(name).alias(name)
-            for name in rows.columns
-        )
+    return latest.selectExpr(
+        *(quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns)
     )
 
 
@@ -44,5 +41,5 @@ def newer_than_stored(
     return (
         incoming.join(known, list(keys), "left")
         .where(stored_order.isNull() | (F.struct(*order) > stored_order))
-        .select(*incoming.columns, "replaced")
+        .selectExpr(*map(quoted, incoming.columns), "replaced")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crmloom.functions.columns import or_zero
 from crmloom.operators.lookup import having_parent, look_up
-from crmloom.operators.reshape import stack
 from crmloom.sources.schemas import Link, id_column, links_of
 from crmloom.sources.stored import Crm
 
@@ -71,27 +70,33 @@ def scan_object(
 
 
 def audit_links(crm: Crm, links: Iterable[tuple[str, str]] = REPORT_LINKS) -> DataFrame:
-    """Per link, count the child rows, those without a parent id and those whose parent is gone."""
-    return stack(_audit_link(crm, _link(table, name)) for table, name in links)
-
-
-def _audit_link(crm: Crm, link: Link) -> DataFrame:
-    # Children and parents are tallied by id in one aggregation, which needs no join.
-    uses = crm[link.child].select(F.col(link.column).alias("id"), F.lit(False).alias("is_parent"))
-    ids = crm[link.parent].select(id_column(link.parent), F.lit(True))
-    per_id = (
-        uses.union(ids)
-        .groupBy("id")
-        .agg(F.count_if(~F.col("is_parent")).alias("uses"), F.bool_or("is_parent").alias("exists"))
+    """Per link, count the child rows, those without a parent id and those whose parent is gone.
+
+    Children and parents of all links are tallied by id in one aggregation, without any join.
+    """
+    audited = [_link(table, name) for table, name in links]
+    # A blank mention of each link gives it a row even if its tables are empty.
+    mentions = crm.spark.range(len(audited), numPartitions=1).selectExpr(
+        "int(id) AS link_no", "string(NULL) AS id", "0 AS uses", "false AS found"
     )
+    for link_no, link in enumerate(audited):
+        children = crm[link.child].selectExpr(str(link_no), link.column, "1", "false")
+        parents = crm[link.parent].selectExpr(str(link_no), id_column(link.parent), "0", "true")
+        mentions = mentions.union(children).union(parents)
+
+    names = F.lit([f"{link.child}.{link.column}" for link in audited])
     is_null = F.col("id").isNull()
-    is_orphan = ~is_null & ~F.col("exists")
-    return per_id.select(
-        F.lit(f"{link.child}.{link.column}").alias("link"),
-        or_zero(F.sum("uses")).alias("row_count"),
-        or_zero(F.sum(F.when(is_null, F.col("uses")))).alias("null_count"),
-        or_zero(F.sum(F.when(is_orphan, F.col("uses")))).alias("orphan_count"),
-        F.count_if(is_orphan).alias("orphan_ids"),
+    is_orphan = ~is_null & ~F.col("found")
+    return (
+        mentions.groupBy("link_no", "id")
+        .agg(F.sum("uses").alias("uses"), F.bool_or("found").alias("found"))
+        .groupBy(F.get(names, "link_no").alias("link"))
+        .agg(
+            F.sum("uses").alias("row_count"),
+            or_zero(F.sum(F.when(is_null, F.col("uses")))).alias("null_count"),
+            or_zero(F.sum(F.when(is_orphan, F.col("uses")))).alias("orphan_count"),
+            F.count_if(is_orphan).alias("orphan_ids"),
+        )
     )
 
 

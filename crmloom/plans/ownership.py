@@ -7,13 +7,13 @@ never sorted: each task keeps one write per lead and team, whatever the order or
 rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.functions.columns import column_named, distinct_names
+from crmloom.functions.columns import distinct_names
 from crmloom.operators.latest import latest_per_key
 from crmloom.operators.reshape import pivot_values
 from crmloom.plans.extracts import lead_changes
@@ -72,11 +72,10 @@ def ownership_report(
     the team. ``log`` may be a stream.
     """
     ids = _ID_COLUMNS | {team: team for team in extra_teams if team not in _ID_COLUMNS}
-    last = _last_write_per_team(team_writes(lead_changes(log), roster, same_team), ids)
-    return last.select(
-        "lead_id",
-        *(column_named(name)["owner_id"].alias(name) for name in ids.values()),
-        *(F.col(ids[team])["owner_name"].alias(name) for team, name in _NAME_COLUMNS.items()),
+    writes = team_writes(lead_changes(log), roster, same_team)
+    return writes.groupBy("lead_id").agg(
+        *(_last_owner(team)["owner_id"].alias(name) for team, name in ids.items()),
+        *(_last_owner(team)["owner_name"].alias(name) for team, name in _NAME_COLUMNS.items()),
     )
 
 
@@ -88,10 +87,11 @@ def owners_of_all_teams(log: DataFrame, roster: DataFrame) -> DataFrame:
     """
     writes = team_writes(lead_changes(log), roster)
     teams = pivot_values(writes, "team")
-    names = dict(zip(teams, distinct_names(["lead_id", *teams])[1:], strict=True))
-    return _last_write_per_team(writes, names).select(
-        "lead_id", *(column_named(name)["owner_id"].alias(name) for name in names.values())
-    )
+    names = distinct_names(["lead_id", *teams])[1:]
+    owners = [
+        _last_owner(team)["owner_id"].alias(name) for team, name in zip(teams, names, strict=True)
+    ]
+    return writes.groupBy("lead_id").agg(*owners) if owners else writes.select("lead_id")
 
 
 def last_writes(log: DataFrame, roster: DataFrame) -> DataFrame:
@@ -144,11 +144,7 @@ def list_corrections(to_correct: DataFrame) -> DataFrame:
     )
 
 
-def _last_write_per_team(writes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Per lead, a struct column for each team. One aggregation, where ``pivot`` would take two."""
-    owner, order = F.struct("owner_id", "owner_name"), F.struct(*write_order())
-    last = [
-        F.max_by(owner, F.when(F.col("team") == team, order)).alias(name)
-        for team, name in columns.items()
-    ]
-    return writes.groupBy("lead_id").agg(*last) if last else writes.select("lead_id").distinct()
+def _last_owner(team: str) -> Column:
+    """Aggregate: the id and name last written to a team. It spares ``pivot``'s second shuffle."""
+    order = F.when(F.col("team") == team, F.struct(*write_order()))
+    return F.max_by(F.struct("owner_id", "owner_name"), order)

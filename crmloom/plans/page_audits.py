@@ -3,15 +3,13 @@
 Of a page's saves, the last readable one counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import or_zero
 from crmloom.functions.replies import OK
 from crmloom.operators.chains import walk_chains
-from crmloom.operators.reshape import stack
 from crmloom.sources.pages import FIRST_PAGE
-from crmloom.sources.scratch import materialize
 
 BAD_PAGE = "bad_page"
 DANGLING_CURSOR = "dangling_cursor"
@@ -21,50 +19,49 @@ NO_FIRST_PAGE = "no_first_page"
 def chain_problems(decoded: DataFrame) -> DataFrame:
     """Pages never readable, cursors to pages never saved, and runs without a first page.
 
-    Reads ``decoded`` several times, so pass it stored rather than have every body parsed again.
+    Every run is given a first page, saved or not, and every cursor is put beside the page that it
+    names. So no join is needed, which would have the bodies parsed twice.
     """
+    name, cursor, is_saved = F.col("page_name"), F.col("next_page"), F.col("save_count") > 0
+    as_saved = F.struct(name, "page_id")
+    as_expected = F.struct(F.lit(FIRST_PAGE).alias("page_name"), F.lit(None).alias("page_id"))
+    saves = decoded.select("run_id", "status", cursor, F.inline(F.array(as_saved, as_expected)))
 
-    def findings(rows: DataFrame, problem: str, page: Column, missing: Column) -> DataFrame:
-        return rows.select(
-            "run_id",
-            page.alias("page_name"),
-            F.lit(problem).alias("problem"),
-            missing.cast("string").alias("missing_page"),
-        )
-
-    pages = _counted_saves(decoded, "next_page")
-    name, cursor, nothing = F.col("page_name"), F.col("next_page"), F.lit(None)
-    saved = decoded.select("run_id", name.alias("next_page")).distinct()
-    dangling = pages.where(cursor.isNotNull()).join(saved, ["run_id", "next_page"], "left_anti")
-    runs = decoded.groupBy("run_id").agg(F.bool_or(name == FIRST_PAGE).alias("has_first"))
-    return stack(
-        [
-            findings(pages.where("NOT is_readable"), BAD_PAGE, name, nothing),
-            findings(dangling, DANGLING_CURSOR, name, cursor),
-            findings(runs.where("NOT has_first"), NO_FIRST_PAGE, F.lit(FIRST_PAGE), nothing),
-        ]
+    is_cursor = F.col("role") == 1
+    target_is_saved = F.bool_or(~is_cursor & is_saved).over(Window.partitionBy("run_id", "target"))
+    problem = (
+        F.when(is_cursor, F.when(~target_is_saved, DANGLING_CURSOR))
+        .when(~is_saved, NO_FIRST_PAGE)
+        .when(~F.col("is_readable"), BAD_PAGE)
+    )
+    return (
+        _counted_saves(saves, "next_page")
+        .select("*", F.posexplode(F.array(name, cursor)).alias("role", "target"))
+        .where(F.col("target").isNotNull())
+        .withColumns({"problem": problem, "missing_page": F.when(is_cursor, cursor)})
+        .where(F.col("problem").isNotNull())
+        .select("run_id", "page_name", "problem", "missing_page")
     )
 
 
 def completeness(decoded: DataFrame) -> DataFrame:
     """Per run, whether as many records arrived as the service announced."""
     ids = decoded.withColumn("ids", F.col("records.Id"))
-    pages = materialize(_counted_saves(ids, "total_size", "record_count", "ids"), "pages")
-    distinct_ids = (
-        pages.select("run_id", F.explode("ids").alias("id"))
-        .groupBy("run_id")
-        .agg(F.count_distinct("id").alias("distinct_ids"))
-    )
+
+    def once_per_page(name: str) -> Column:
+        return F.when(or_zero("position") == 0, F.col(name))
+
     return (
-        pages.groupBy("run_id")
+        _counted_saves(ids, "total_size", "record_count", "ids")
+        .select("*", F.posexplode_outer("ids").alias("position", "id"))
+        .groupBy("run_id")
         .agg(
-            F.sum("save_count").alias("save_count"),
-            F.count_if("is_readable").alias("page_count"),
+            F.sum(once_per_page("save_count")).alias("save_count"),
+            F.count_if(once_per_page("is_readable")).alias("page_count"),
             F.max("total_size").alias("declared_records"),
-            or_zero(F.sum("record_count")).alias("received_records"),
+            or_zero(F.sum(once_per_page("record_count"))).alias("received_records"),
+            F.count_distinct("id").alias("distinct_ids"),
         )
-        .join(distinct_ids, "run_id", "left")
-        .fillna({"distinct_ids": 0})
         .withColumn("is_complete", F.col("declared_records").eqNullSafe(F.col("received_records")))
     )
 
@@ -85,7 +82,7 @@ def _counted_saves(decoded: DataFrame, *values: str) -> DataFrame:
     save = F.max_by(F.struct(*values), F.when(F.col("status") == OK, F.col("page_id")))
     return (
         decoded.groupBy("run_id", "page_name")
-        .agg(save.alias("save"), F.count("*").alias("save_count"))
+        .agg(save.alias("save"), F.count("page_id").alias("save_count"))
         .withColumn("is_readable", F.isnotnull("save"))
         .select("run_id", "page_name", "save_count", "is_readable", "save.*")
     )

@@ -9,14 +9,13 @@ from crmloom.operators.json_leaves import count_leaves
 from crmloom.plans import page_audits
 from crmloom.queries import shared_sql as sql
 from crmloom.sources.pages import decode_pages, nested_records, read_pages, undeclared_records
-from crmloom.sources.scratch import materialize
 from crmloom.sources.service import FORECAST, LEAD_HISTORY, OPPORTUNITY
 
 
 def scan_pages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every forecast record of every readable save, flat, typed and traced to its page."""
     intake = Intake.of(read_pages(spark, data_dir), FORECAST)
-    report_faults(unreadable_faults(intake.decoded), strict)
+    report_faults(unreadable_faults(intake.saves), strict)
     return intake.copies(FORECAST)
 
 
@@ -29,7 +28,7 @@ SELECT page_id, record_no, {sql.FORECAST_FIELDS} FROM copies WHERE object_name =
 def scan_history(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The last saved copy of each change-log record, with its lead's and that owner's fields."""
     intake = Intake.of(read_pages(spark, data_dir), LEAD_HISTORY)
-    report_faults(unreadable_faults(intake.decoded), strict)
+    report_faults(unreadable_faults(intake.saves), strict)
     return intake.records(LEAD_HISTORY)
 
 
@@ -68,8 +67,7 @@ FROM saves WHERE NOT readable
 
 def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pages that were never readable, cursors that lead nowhere and missing first pages."""
-    envelopes = decode_pages(read_pages(spark, data_dir)).drop("records", "body")
-    return page_audits.chain_problems(materialize(envelopes, "pages"))
+    return page_audits.chain_problems(decode_pages(read_pages(spark, data_dir)))
 
 
 PAGE_CHAIN_CHECK_SQL = f"""

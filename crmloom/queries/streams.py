@@ -80,7 +80,7 @@ def stream_reassignment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect leads caught in routing loops: bursts of owner changes in quick succession."""
     crm, folder = Crm(spark, data_dir), output_folder(spark)
     leads.keep_reassignment_bursts(replay(crm, "lead_history"), folder).awaitTermination()
-    return folder.read(leads.BURSTS)
+    return leads.reassignment_bursts(folder)
 
 
 STREAM_REASSIGNMENT_BURSTS_SQL = f"""

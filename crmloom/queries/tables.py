@@ -66,7 +66,7 @@ def sink_report_bundle(
     """Write the attribution report's three tables from stored tables, and list the rows written."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, output, file_format)
     won, forecasts = extracts.won_deal_extract(crm, year), extracts.forecast_extract(crm)
-    folder.write(reports.attribution_tables(won, forecasts))
+    reports.write_attribution_tables(folder, won, forecasts)
     shown = {
         DEALS_TABLE: ["Id", "`Account.Name`", "Amount"],
         FORECASTS_TABLE: ["Id", "`Account__r.Name`", "Amount__c"],

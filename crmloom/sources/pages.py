@@ -6,12 +6,12 @@ here take rows of ``page_id, run_id, object_name, page_name, fetched_at, body``.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType, VariantType
 
-from crmloom.functions.columns import column_named
 from crmloom.functions.nested import flatten, strip_metadata
 from crmloom.functions.replies import OK, parse_reply, reply_fields, reply_status
 from crmloom.functions.times import is_malformed, parse_date, parse_timestamp
@@ -87,38 +87,45 @@ def unreadable_pages(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") != OK).select(*PAGE_COLUMNS, "status", "body")
 
 
+def rows_per_record(decoded: DataFrame) -> DataFrame:
+    """Repeat each save for every ``record`` on it; ``record_no`` counts from 1.
+
+    A save without records keeps one row, in which both are null.
+    """
+    rows = decoded.select("*", F.posexplode_outer("records").alias("record_no", "record"))
+    return rows.drop("records").withColumn("record_no", F.col("record_no") + 1)
+
+
 def nested_records(decoded: DataFrame) -> DataFrame:
-    """One row per ``record`` of every readable save; ``record_no`` counts from 1 on each."""
-    return decoded.select(
-        *PAGE_COLUMNS, F.posexplode("records").alias("record_no", "record")
-    ).withColumn("record_no", F.col("record_no") + 1)
+    """Every ``record`` of every readable save, as the functions below take them."""
+    return rows_per_record(decoded).where(F.col("record_no").isNotNull())
 
 
-def typed_records(decoded: DataFrame, service_object: ServiceObject) -> DataFrame:
+def typed_records(records: DataFrame, service_object: ServiceObject) -> DataFrame:
     """Every saved copy of the object's records, flat and typed. Malformed times become null."""
-    values = (_typed(field).alias(field.column) for field in service_object.fields)
-    return _flat_records(decoded, service_object).select(*COPY_ORDER, *values)
+    times = {field.column: _parsed(field) for field in service_object.fields if field.is_time}
+    return _flat_records(records, service_object, COPY_ORDER).withColumns(times)
 
 
-def latest_records(decoded: DataFrame, service_object: ServiceObject) -> DataFrame:
+def latest_records(records: DataFrame, service_object: ServiceObject) -> DataFrame:
     """The last saved copy of each record that has an id."""
-    copies = typed_records(decoded, service_object).dropna(subset=service_object.id_column)
+    copies = typed_records(records, service_object).dropna(subset=service_object.id_column)
     return latest_per_key(copies, [service_object.id_column], COPY_ORDER)
 
 
-def malformed_times(decoded: DataFrame, service_object: ServiceObject) -> DataFrame:
+def malformed_times(records: DataFrame, service_object: ServiceObject) -> DataFrame:
     """One row per time that does not parse: its page, ``record_no``, ``field`` and ``text``."""
     checks = (
         F.struct(
             F.lit(field.path).alias("field"),
-            column_named(field.path).alias("text"),
-            is_malformed(column_named(field.path), _typed(field)).alias("malformed"),
+            F.col(field.column).alias("text"),
+            is_malformed(F.col(field.column), _parsed(field)).alias("malformed"),
         )
         for field in service_object.fields
         if field.is_time
     )
     return (
-        _flat_records(decoded, service_object)
+        _flat_records(records, service_object, [*PAGE_COLUMNS, "record_no"])
         .select(*PAGE_COLUMNS, "record_no", F.inline(F.array(*checks)))
         .where("malformed")
         .drop("malformed")
@@ -133,7 +140,7 @@ def undeclared_records(pages: DataFrame, object_name: str) -> DataFrame:
     """
     pages = pages.where(F.col("object_name") == object_name)
     records = nested_records(decode_pages(pages, _discover_schema(pages)))
-    return flatten(strip_metadata(records.select(*COPY_ORDER, "record.*")))
+    return flatten(strip_metadata(records.select(*COPY_ORDER, "record.*")), number_clashes=True)
 
 
 def _discover_schema(pages: DataFrame) -> StructType:
@@ -156,14 +163,15 @@ def _with_concrete_types(data_type: DataType) -> DataType:
     return data_type
 
 
-def _flat_records(decoded: DataFrame, service_object: ServiceObject) -> DataFrame:
-    records = nested_records(decoded.where(F.col("object_name") == service_object.name))
-    return flatten(records.select(*PAGE_COLUMNS, "record_no", "record.*"))
+def _flat_records(
+    records: DataFrame, service_object: ServiceObject, origin: Sequence[str]
+) -> DataFrame:
+    fields = (f"record.{field.path} AS {field.column}" for field in service_object.fields)
+    return records.where(F.col("object_name") == service_object.name).selectExpr(*origin, *fields)
 
 
-def _typed(field: Field) -> Column:
-    value = column_named(field.path)
-    return _TIME_PARSERS[field.data_type](value) if field.is_time else value
+def _parsed(field: Field) -> Column:
+    return _TIME_PARSERS[field.data_type](F.col(field.column))
 
 
 def _spread(pages: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ class Table:
         if only is not None:
             rows = rows.where(F.col(column).isin(*only))
             replaced = tuple(f"/{column}={value}" for value in only)
-            if current := self._manifest():
+            if current := self._manifest_to_extend():
                 kept = [part for part in current.parts if not part.endswith(replaced)]
         version = self._write(rows, column)
         names = (self.location / version).names()
@@ -133,12 +133,12 @@ class Table:
         """
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        current = self._manifest()
+        current = self._manifest_to_extend()
         if current is None:
             self.replace(changes.where(~F.col(REMOVED)).drop(REMOVED), batch)
             return
-        if current.file_format != self.file_format or current.key not in ([], list(key)):
-            raise ValueError(f"{self.location} is stored in another format or under another key")
+        if current.key not in ([], list(key)):
+            raise ValueError(f"{self.location} is merged by {current.key}, not by {list(key)}")
         version = self._write(changes.to(_change_schema(current)))
         merged = dataclasses.replace(
             current, key=list(key), merges=[*current.merges, version], batch=batch
@@ -231,6 +231,12 @@ class Table:
             return None
         return _Manifest(**json.loads((self.location / f"{version}/{_MANIFEST}").read_text()))
 
+    def _manifest_to_extend(self) -> _Manifest | None:
+        manifest = self._manifest()
+        if manifest and manifest.file_format != self.file_format:
+            raise ValueError(f"{self.location} is {manifest.file_format}, not {self.file_format}")
+        return manifest
+
     def _required_manifest(self) -> _Manifest:
         manifest = self._manifest()
         if manifest is None:
@@ -242,6 +248,7 @@ class TableFolder:
     """A folder of named tables. It is created by the first write."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        self.spark = spark
         self.location = Location(spark, path)
         self.path = self.location.path
         self.file_format = file_format
@@ -272,7 +279,7 @@ class TableFolder:
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables, as concurrent Spark jobs, and leave all others as they are."""
         writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
-        run_together(self.location.spark, writes)
+        run_together(self.spark, writes)
 
 
 def _number(version: str) -> int:

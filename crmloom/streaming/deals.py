@@ -131,7 +131,7 @@ def keep_win_followups(
 
 def win_followups(output: TableFolder) -> DataFrame:
     """The pairs that ``keep_win_followups`` has stored."""
-    return output.location.spark.read.schema(_FOLLOWUP).parquet(_followups_path(output))
+    return output.spark.read.schema(_FOLLOWUP).parquet(_followups_path(output))
 
 
 def _followups_path(output: TableFolder) -> str:

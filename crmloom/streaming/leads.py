@@ -1,8 +1,8 @@
 """Streams over the lead change log.
 
-Each is a streaming aggregation in update mode: a batch is reduced inside its tasks before it meets
-the state, and only the rows that changed are merged into the stored table. Those rows hold final
-values, not increments, so a batch that is repeated after a stop does no harm.
+Owners and hand-overs are streaming aggregations in update mode: a batch is reduced inside its tasks
+before it meets the state, and only the rows that changed are merged into the stored table. Those
+rows hold final values, not increments, so a batch that is repeated after a stop does no harm.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crmloom.operators.reshape import stack_named
 from crmloom.plans.extracts import OWNER_ASSIGNED, timed_lead_changes
 from crmloom.plans.ownership import ownership_report
 from crmloom.plans.roster import UNMAPPED, with_teams
@@ -21,7 +22,6 @@ from crmloom.streaming.runner import cached, start
 LEAD_OWNERS = "Lead Owners"
 TEAM_HANDOVERS = "Team Handovers"
 BURSTS = "Reassignment Bursts"
-BURST_SLOTS = "Reassignment Slots"
 
 
 def keep_lead_owners(
@@ -36,8 +36,9 @@ def keep_team_handovers(
 ) -> StreamingQuery:
     """Keep daily counts of hand-overs between teams in ``Team Handovers``, late rows included."""
     key = ["change_day", "old_team", "new_team"]
+    changes = _new_changes(log, "field_name", "old_value", "new_value", "created_date")
     counts = (
-        with_teams(_new_changes(log), roster)
+        with_teams(changes, roster)
         .fillna(UNMAPPED, ["old_team", "new_team"])
         .withColumn("change_day", F.to_date("created_date"))
         .groupBy(*key)
@@ -53,43 +54,47 @@ def keep_reassignment_bursts(
     log: DataFrame,
     output: TableFolder,
     gap: timedelta = timedelta(minutes=30),
-    min_changes: int = 3,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``Reassignment Bursts``: runs of owner changes that each follow within ``gap``.
 
-    A session window would bring all changes of a looping lead to one task. Instead they are counted
-    in fixed slots one gap wide, none of which can hold a break, and the bursts of each lead that a
-    batch touches are rebuilt from its slots. A late row can so join two bursts into one.
+    A session window would bring all changes of a looping lead to one task. Instead a batch is
+    counted in fixed slots one gap wide, none of which can hold a break, and the slots are joined up
+    with their lead's stored bursts. Bursts of any size are stored, as a late row may connect them;
+    ``reassignment_bursts`` reads those that matter.
     """
-    key = ["lead_id", "first_change"]
-    slot_table, burst_table = output.table(BURST_SLOTS), output.table(BURSTS)
-    slots = (
-        _new_changes(log)
-        .groupBy("lead_id", F.window("created_date", f"{gap.total_seconds():f} seconds"))
-        .agg(
-            F.min("created_date").alias("first_change"),
-            F.max("created_date").alias("last_change"),
-            F.count("*").alias("change_count"),
+    table = output.table(BURSTS)
+
+    def add(changes: DataFrame, batch: int) -> None:
+        if table.holds_batch(batch):
+            # The rows must still pass through, for Spark to remember their ids.
+            changes.write.format("noop").mode("append").save()
+            return
+        slots = (
+            changes.groupBy("lead_id", F.window("created_date", f"{gap.total_seconds():f} seconds"))
+            .agg(
+                F.min("created_date").alias("first_change"),
+                F.max("created_date").alias("last_change"),
+                F.count("*").alias("change_count"),
+            )
+            .drop("window")
         )
-        .withColumn("slot", F.col("window.start"))
-        .drop("window")
-    )
+        with cached(slots):
+            touched = slots.select("lead_id")
+            stored = table.read_or_empty(slots).join(touched, "lead_id", "left_semi")
+            table.merge(_join_up(stored, slots, gap), ["lead_id", "first_change"], batch)
 
-    def store(changed_slots: DataFrame, batch: int) -> None:
-        with cached(changed_slots):
-            slot_table.merge(changed_slots, ["lead_id", "slot"], batch)
-            touched = changed_slots.select("lead_id").distinct()
-            lead_slots = slot_table.read().join(touched, "lead_id", "left_semi")
-            bursts = _bursts(lead_slots, gap, min_changes)
-            stored = burst_table.read_or_empty(bursts).join(touched, "lead_id", "left_semi")
-            burst_table.merge(_differences(stored, bursts, key), key, batch)
+    changes = _new_changes(log, "lead_id", "created_date")
+    return start(changes.writeStream.foreachBatch(add), output, BURSTS, every)
 
-    return start(slots.writeStream.outputMode("update").foreachBatch(store), output, BURSTS, every)
 
+def reassignment_bursts(output: TableFolder, min_changes: int = 3) -> DataFrame:
+    """The stored bursts that are long enough to point to a routing loop."""
+    return output.read(BURSTS).where(F.col("change_count") >= min_changes)
 
-def _new_changes(log: DataFrame) -> DataFrame:
-    return timed_lead_changes(log).dropDuplicates(["history_id"])
+
+def _new_changes(log: DataFrame, *columns: str) -> DataFrame:
+    return timed_lead_changes(log).select("history_id", *columns).dropDuplicates(["history_id"])
 
 
 def _keep(
@@ -102,29 +107,26 @@ def _keep(
     return start(writer, output, name, every)
 
 
-def _bursts(slots: DataFrame, gap: timedelta, min_changes: int) -> DataFrame:
-    in_time = Window.partitionBy("lead_id").orderBy("slot")
-    pause = F.col("first_change") - F.lag("last_change").over(in_time)
+def _join_up(bursts: DataFrame, slots: DataFrame, gap: timedelta) -> DataFrame:
+    """What new slots change: the bursts they start or extend, and those absorbed into others."""
+    first_change, is_new = F.col("first_change"), F.col("origin") == "new"
+    in_time = Window.partitionBy("lead_id").orderBy(first_change, "origin")
+    reached = F.max("last_change").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    longest_pause = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
+    in_burst = Window.partitionBy("lead_id", "burst")
+    is_absorbed = ~is_new & (first_change > F.min(first_change).over(in_burst))
     return (
-        slots.withColumn("after_break", pause > F.make_dt_interval(secs=F.lit(gap.total_seconds())))
-        .withColumn("burst", F.count_if("after_break").over(in_time))
-        .groupBy("lead_id", "burst")
-        .agg(
-            F.min("first_change").alias("first_change"),
-            F.max("last_change").alias("last_change"),
-            F.sum("change_count").alias("change_count"),
+        stack_named({"stored": bursts, "new": slots}, "origin")
+        .withColumn("opens", reached.isNull() | (first_change - reached > longest_pause))
+        .withColumn("burst", F.count_if("opens").over(in_time))
+        .select(
+            "lead_id",
+            first_change,
+            F.max("last_change").over(in_burst).alias("last_change"),
+            F.sum("change_count").over(in_burst).alias("change_count"),
+            is_absorbed.alias(REMOVED),
+            (F.col("opens") & F.bool_or(is_new).over(in_burst)).alias("has_grown"),
         )
-        .where(F.col("change_count") >= min_changes)
-        .drop("burst")
-    )
-
-
-def _differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What has to be merged into ``stored`` to make it ``wanted``."""
-    values = F.struct(*(name for name in wanted.columns if name not in key))
-    return (
-        stored.select(*key, values.alias("stored"))
-        .join(wanted.select(*key, values.alias("wanted")), list(key), "full")
-        .where(~F.col("stored").eqNullSafe(F.col("wanted")))
-        .select(*key, "wanted.*", F.isnull("wanted").alias(REMOVED))
+        .where(F.col(REMOVED) | F.col("has_grown"))
+        .drop("has_grown")
     )

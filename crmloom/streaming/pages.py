@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crmloom.operators.latest import newer_than_stored
-from crmloom.sources.pages import COPY_ORDER, decode_pages, latest_records, unreadable_pages
+from crmloom.sources.pages import (
+    COPY_ORDER,
+    decode_pages,
+    latest_records,
+    nested_records,
+    unreadable_pages,
+)
 from crmloom.sources.parallel import run_together
 from crmloom.sources.service import SERVICE_OBJECTS, ServiceObject, record_schema
 from crmloom.sources.tables import TableFolder
@@ -27,7 +33,7 @@ def keep_object_tables(
 
     def upsert(decoded: DataFrame, service_object: ServiceObject, batch: int) -> None:
         table, key = output.table(service_object.name), [service_object.id_column]
-        records = latest_records(decoded, service_object)
+        records = latest_records(nested_records(decoded), service_object)
         newer = newer_than_stored(records, table.read_or_empty(records), key, COPY_ORDER)
         table.merge(newer.drop("replaced"), key, batch)
 
@@ -35,7 +41,7 @@ def keep_object_tables(
         with cached(decode_pages(new_pages, record_schema(SERVICE_OBJECTS))) as decoded:
             output.table(QUARANTINED_PAGES).merge(unreadable_pages(decoded), ["page_id"], batch)
             upserts = (partial(upsert, decoded, each, batch) for each in SERVICE_OBJECTS)
-            run_together(output.location.spark, upserts)
+            run_together(output.spark, upserts)
 
     known = pages.where(F.col("object_name").isin([each.name for each in SERVICE_OBJECTS]))
     return start(known.writeStream.foreachBatch(store), output, "Page Ingest", every)

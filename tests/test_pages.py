@@ -134,6 +134,19 @@ def test_undeclared_fields_are_discovered(spark):
     )
 
 
+def test_undeclared_fields_that_are_spelled_alike_all_stay(spark):
+    record = {"a": {"B": 1, "b": 2}, "a.b": 3, "page_id": 4}
+    saved = frame(spark, "response_pages", [page(9, "first", [record], object_name="X")])
+    assert undeclared_records(saved, "X").first().asDict() == {
+        "page_id": 9,
+        "record_no": 1,
+        "a.B": 1,
+        "a.b_2": 2,
+        "a.b_3": 3,
+        "page_id_2": 4,
+    }
+
+
 def test_discovered_and_declared_schemas_read_the_same(spark, data_root):
     folder = data_root / "sf0.01"
     discovered = page_queries.scan_unknown_object(spark, folder, "Forecast__c")

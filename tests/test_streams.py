@@ -61,7 +61,7 @@ def test_bursts_resume(spark, odd_dir, output, tmp_path):
     log = Landing(spark, tmp_path, "lead_history")
     run_with_stops(log, lambda: leads.keep_reassignment_bursts(log.stream, output), leads.BURSTS)
     expected = run_sql(streams.STREAM_REASSIGNMENT_BURSTS_SQL, odd_dir)
-    assert bag(output.read(leads.BURSTS)) == bag(expected)
+    assert bag(leads.reassignment_bursts(output)) == bag(expected)
 
 
 def test_a_late_row_joins_two_bursts(spark, output, tmp_path):
@@ -73,7 +73,7 @@ def test_a_late_row_joins_two_bursts(spark, output, tmp_path):
         rows = (change | {"history_id": str(each), "created_date": at(each)} for each in minutes)
         log.land_rows(name, rows)
         leads.keep_reassignment_bursts(log.stream, output).awaitTermination()
-        return bag(output.read(leads.BURSTS))
+        return bag(leads.reassignment_bursts(output))
 
     log = Landing(spark, tmp_path, "lead_history")
     assert deliver("early", [0, 10, 40, 100, 101, 131]) == bag(
