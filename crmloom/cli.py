@@ -35,6 +35,10 @@ STREAMS = (
 )
 EXTRACT_TABLES = {"deals": "Not Won Deals", "forecasts": "Account Forecasts"}
 
+_SPARK_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _INPUT_ERRORS = (
     FileNotFoundError,
     PageFaultError,
@@ -59,22 +63,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _attribution_report(options: Namespace) -> None:
     """Label the year's won deals by their accounts' forecasts, from saved pages."""
-    saved, output = read_pages(_session(), options.pages), _output(options)
+    saved, output = read_pages(_session(options), options.pages), _output(options)
     reports.write_attribution_report(saved, output, _year(options), options.strict)
     _show_tables(output)
 
 
 def _ownership_report(options: Namespace) -> None:
     """Rebuild each lead's last SDR, sales and admin owner, from saved pages."""
-    saved, output = read_pages(_session(), options.pages), _output(options)
-    roster = read_roster(_session(), options.roster)
+    saved, output = read_pages(_session(options), options.pages), _output(options)
+    roster = read_roster(_session(options), options.roster)
     reports.write_ownership_report(saved, roster, output, options.same_team, options.strict)
     _show_tables(output)
 
 
 def _extracts(options: Namespace) -> None:
     """Extract the year's not-won deals and the accounts' forecasts, from saved pages."""
-    saved, output = read_pages(_session(), options.pages), _output(options)
+    saved, output = read_pages(_session(options), options.pages), _output(options)
     extracts = reports.extract_deals_and_forecasts(
         saved, _year(options), options.exclude_account, options.strict
     )
@@ -85,7 +89,7 @@ def _extracts(options: Namespace) -> None:
 
 def _sql(options: Namespace) -> None:
     """Run Spark SQL over the stored objects and save the answer as JSON."""
-    crm, text = Crm(_session(), options.data), options.text or sys.stdin.read()
+    crm, text = Crm(_session(options), options.data), options.text or sys.stdin.read()
     export_answer(crm, text, dict(options.param), options.output, options.service_names)
     _show_tables(TableFolder(crm.spark, options.output))
 
@@ -100,14 +104,15 @@ def _query(options: Namespace) -> None:
         "strict": options.strict,
     }
     taken = offered.keys() & inspect.signature(query).parameters.keys()
-    result = query(_session(), options.data, **{name: offered[name] for name in taken})
+    result = query(_session(options), options.data, **{name: offered[name] for name in taken})
     output.write({options.name: result})
     _show_tables(output)
 
 
 def _stream(options: Namespace) -> None:
     """Keep a table current from files that land in a folder; resumes where it stopped."""
-    crm, output = Crm(_session(), options.data), TableFolder(_session(), options.output)
+    crm = Crm(_session(options), options.data)
+    output = TableFolder(crm.spark, options.output)
     into = {"output": output, "every": options.every}
 
     def landing(table: str) -> DataFrame:
@@ -144,7 +149,7 @@ def _list(_: Namespace) -> None:
 
 def _tables(options: Namespace) -> None:
     """Show where the current files of each table in an output folder lie."""
-    _show_tables(TableFolder(_session(), options.output), options.superseded)
+    _show_tables(TableFolder(_session(options), options.output), options.superseded)
 
 
 def _parser() -> ArgumentParser:
@@ -177,6 +182,14 @@ def _parser() -> ArgumentParser:
     )
 
     parser = ArgumentParser(prog="crmloom", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        type=_binding,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting; the Spark UI is off unless it is turned on here",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
@@ -228,13 +241,13 @@ def _binding(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _session() -> SparkSession:
-    """The session that ``spark-submit`` or the Spark defaults describe."""
-    return SparkSession.builder.appName("crmloom").getOrCreate()
+def _session(options: Namespace) -> SparkSession:
+    settings = _SPARK_SETTINGS | dict(options.conf)
+    return SparkSession.builder.appName("crmloom").config(map=settings).getOrCreate()
 
 
 def _output(options: Namespace) -> TableFolder:
-    return TableFolder(_session(), options.output, options.format)
+    return TableFolder(_session(options), options.output, options.format)
 
 
 def _year(options: Namespace) -> FiscalYear:

@@ -1,83 +1,68 @@
-"""Weighted PageRank (Brin and Page, 1998) by power iteration."""
+"""Weighted PageRank (Brin and Page, 1998) by power iteration.
+
+Random jumps are routed through one extra node, the *hub*: every node sends it the part of its score
+that does not follow an edge, and it hands that on evenly. The real nodes' shares of the stationary
+distribution are then their PageRank, and an iteration is just one join and one sum, so several can
+run in a single job.
+"""
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.functions.columns import or_zero
-from crmloom.operators.lookup import look_up
+from crmloom.operators.reshape import stack
 from crmloom.sources.scratch import materialize
 
-# A graph of at most this many edges takes a few dozen megabytes. A Spark job for each of its
-# iterations would be all overhead, so it is iterated as arrays; a larger one is iterated by joins.
-SMALL_GRAPH = 500_000
+_ITERATIONS_PER_PASS = 8
+# The hub keeps part of its score, which stops scores from swinging back and forth through it.
+_HUB_KEEPS = 0.25
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph: int = SMALL_GRAPH,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """For rows of ``source``, ``target`` and positive ``weight``, give each ``node`` its ``score``.
 
     A node without outgoing edges spreads its score over all nodes, so the scores add up to 1.
-    Iteration stops when they have together moved by less than ``tolerance``.
+    Iteration stops when a pass has moved them by less than ``tolerance`` in all.
     """
     edges = materialize(edges.select("source", "target", "weight"), "pagerank")
-    # Every iteration shrinks the error by the damping factor at least.
-    iterations = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    edge_count = edges.count()
-    if edge_count == 0:
-        return edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
-    iterate = _iterate_arrays if edge_count <= small_graph else _iterate_joins
-    return iterate(edges, damping, tolerance, iterations)
-
-
-def _iterate_joins(
-    edges: DataFrame, damping: float, tolerance: float, iterations: int
-) -> DataFrame:
-    outgoing = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")), "pagerank")
-    share = (F.col("weight") / F.col("total")).alias("share")
-    shares = edges.join(outgoing, "source").select("source", "target", share)
-    shares = materialize(shares, "pagerank")
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
-    nodes = materialize(ends.distinct(), "pagerank")
-    node_count = nodes.count()
+    ends = stack([edges.selectExpr("source AS node", "weight"), edges.selectExpr("target AS node")])
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), "pagerank")
+    moves = materialize(_moves(edges, nodes, damping), "pagerank")
 
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(iterations):
-        received = (
-            look_up(shares, "source", scores, "node", score="score")
-            .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("received"))
-        )
-        step = materialize(scores.join(received, "node", "left"), "pagerank")
-        passed_on = step.agg(F.sum("received")).first()[0]
-        new_score = or_zero("received") + (1 - passed_on) / node_count
-        scores = step.select("node", new_score.alias("score"))
-        if step.agg(F.sum(F.abs(new_score - F.col("score")))).first()[0] < tolerance:
+    scores = moves.where("source IS NULL").selectExpr("target AS node", "share AS score")
+    # Each iteration shrinks the error by this factor at least, which bounds the number of passes.
+    shrink = max(damping, 1 - _HUB_KEEPS)
+    for _ in range(math.ceil(math.log(tolerance / 2, shrink) / _ITERATIONS_PER_PASS)):
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(_ITERATIONS_PER_PASS):
+            scores = (
+                moves.join(scores, F.col("source").eqNullSafe(F.col("node")))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+            )
+        both = stack([scores, before]).groupBy("node").sum("score", "before")
+        both = materialize(both.toDF("node", "score", "before"), "pagerank")
+        scores = both.drop("before")
+        if (both.selectExpr("sum(abs(score - before))").first()[0] or 0) < tolerance:
             break
-    return scores
+    real = scores.where("node IS NOT NULL")
+    return real.withColumn("score", F.col("score") / real.select(F.sum("score")).scalar())
 
 
-def _iterate_arrays(
-    edges: DataFrame, damping: float, tolerance: float, iterations: int
-) -> DataFrame:
-    table = edges.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
-    ends = pa.concat_arrays(table["source"].chunks + table["target"].chunks).dictionary_encode()
-    source, target = np.split(ends.indices.to_numpy(), 2)
-    weight = table["weight"].to_numpy()
-    share = weight / np.bincount(source, weight)[source]
-    node_count = len(ends.dictionary)
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that ``source`` passes to ``target``. The hub is named null."""
 
-    scores = np.full(node_count, 1 / node_count)
-    for _ in range(iterations):
-        received = damping * np.bincount(target, share * scores[source], node_count)
-        previous, scores = scores, received + (1 - received.sum()) / node_count
-        if np.abs(scores - previous).sum() < tolerance:
-            break
-    return edges.sparkSession.createDataFrame(pa.table({"node": ends.dictionary, "score": scores}))
+    def moves(rows: DataFrame, *values: Column | str) -> DataFrame:
+        return rows.select(*values).toDF("source", "target", "share")
+
+    hub, outgoing = F.lit(None), F.col("outgoing")
+    followed = edges.join(nodes, F.col("source") == F.col("node"))
+    return stack(
+        [
+            moves(followed, "source", "target", damping * F.col("weight") / outgoing),
+            moves(nodes, "node", hub, F.when(outgoing.isNull(), 1.0).otherwise(1 - damping)),
+            moves(nodes, hub, "node", F.lit((1 - _HUB_KEEPS) / max(nodes.count(), 1))),
+            moves(nodes.sparkSession.range(1, numPartitions=1), hub, hub, F.lit(_HUB_KEEPS)),
+        ]
+    )

@@ -22,6 +22,7 @@ from crmloom.functions.columns import nulls_last_key, or_zero
 ROWS_PER_SLICE = 100_000
 # Bounds the sample and the broadcast summaries. Larger inputs get larger slices.
 MAX_SLICES = 20_000
+_SMALLEST_SLICE = 1_000
 _SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
 
@@ -165,7 +166,8 @@ class Sequences:
 def _cut_points(rows: DataFrame, place: Column, key_hash: Column) -> list[Row]:
     """At most ``MAX_SLICES`` evenly spaced places in the order, as JSON, with their key's hash."""
     total = rows.count()
-    slices = min(math.ceil(total / ROWS_PER_SLICE), MAX_SLICES)
+    one_per_core = min(rows.sparkSession.sparkContext.defaultParallelism, total // _SMALLEST_SLICE)
+    slices = min(max(math.ceil(total / ROWS_PER_SLICE), one_per_core), MAX_SLICES)
     if slices < 2:
         return []
     sample_size = min(slices * _SAMPLES_PER_SLICE, total)

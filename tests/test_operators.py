@@ -200,17 +200,22 @@ def test_walk_chains(spark, short_chain):
     assert bag(walk_chains(table, "first", short_chain)) == bag(expected)
 
 
-@pytest.mark.parametrize("small_graph, tolerance", [(0, 1e-5), (100, 1e-12)])
-def test_pagerank_solves_the_linear_system(spark, small_graph, tolerance):
-    weights = np.array(
-        [[0, 3, 1, 1, 0], [1, 0, 2, 4, 0], [5, 1, 0, 2, 0], [0, 0, 0, 0, 0], [2, 0, 0, 0, 0]]
-    )
+@pytest.mark.parametrize(
+    "weights",
+    [
+        [[0, 3, 1, 1, 0], [1, 0, 2, 4, 0], [5, 1, 0, 2, 0], [0, 0, 0, 0, 0], [2, 0, 0, 0, 0]],
+        [[0, 1, 2, 3, 4]] + [[0, 0, 0, 0, 0]] * 4,
+    ],
+    ids=["mixed", "star"],
+)
+def test_pagerank_solves_the_linear_system(spark, weights):
+    weights = np.array(weights)
     moves = np.array([row / row.sum() if row.any() else np.full(5, 0.2) for row in weights])
     exact = np.linalg.solve(np.eye(5) - 0.85 * moves.T, np.full(5, 0.15 / 5))
     edges = [(str(a), str(b), int(weight)) for (a, b), weight in np.ndenumerate(weights) if weight]
     table = spark.createDataFrame(edges, "source string, target string, weight bigint")
-    scores = pagerank(table, tolerance=tolerance, small_graph=small_graph).orderBy("node").collect()
-    assert [row.score for row in scores] == pytest.approx(exact, abs=10 * tolerance)
+    scores = pagerank(table, tolerance=1e-12).orderBy("node").collect()
+    assert [row.score for row in scores] == pytest.approx(exact, abs=1e-11)
 
 
 def test_exact_quantiles(spark):

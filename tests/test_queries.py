@@ -7,33 +7,22 @@ from tests.support import bag, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-def check_against_sql(spark, name, data_dir):
-    result = QUERIES[name](spark, str(data_dir)).toArrow()
-    expected = run_sql(sql_of(QUERIES[name]), data_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_equals_its_sql(request, spark, data_root, odd_dir, empty_dir, name, tables):
+    folder = {"sample": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[tables]
+    if tables == "odd":
+        request.getfixturevalue("tiny_slices")
+    result = QUERIES[name](spark, folder).toArrow()
+    expected = run_sql(sql_of(QUERIES[name]), folder)
     assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
-    assert result.num_rows > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_root, name):
-    check_against_sql(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows(spark, odd_dir, name):
-    check_against_sql(spark, name, odd_dir)
+    assert result.num_rows > 0 or tables == "empty"
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        expected = run_sql(sql_of(QUERIES[name]), empty_dir)
-        assert result.columns == expected.column_names
-        assert bag(result) == bag(expected)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
