@@ -19,6 +19,7 @@ from crmloom.queries import all_queries
 from crmloom.queries.defaults import REPORTING_YEAR
 from crmloom.sources.pages import read_pages
 from crmloom.sources.roster import read_roster
+from crmloom.sources.service import LEAD_HISTORY
 from crmloom.sources.stored import Crm, SchemaMismatchError
 from crmloom.sources.tables import FORMATS, TableFolder, UnknownTableError
 from crmloom.streaming import deals, leads, pages
@@ -70,8 +71,9 @@ def _attribution_report(options: Namespace) -> None:
 
 def _ownership_report(options: Namespace) -> None:
     """Rebuild each lead's last SDR, sales and admin owner, from saved pages."""
-    saved, output = read_pages(_session(options), options.pages), _output(options)
-    roster = read_roster(_session(options), options.roster)
+    output = _output(options)
+    saved = read_pages(output.spark, options.pages, LEAD_HISTORY.name)
+    roster = read_roster(output.spark, options.roster)
     reports.write_ownership_report(saved, roster, output, options.same_team, options.strict)
     _show_tables(output)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from crmloom.functions.times import format_date, format_timestamp
 from crmloom.operators.lookup import look_up
 from crmloom.plans.adhoc import run_query
+from crmloom.session import default_settings
 from crmloom.sources.stored import Crm
 from crmloom.sources.tables import Table, TableFolder
 
@@ -45,7 +46,10 @@ def export_answer(
     service_names: bool = False,
 ) -> Table:
     """Run a caller's query (see ``crmloom.plans.adhoc``) and write its whole answer."""
-    return _export(run_query(crm, text, parameters, service_names), folder, ANSWER)
+    answer = run_query(crm, text, parameters, service_names)
+    # Otherwise Spark would leave a hot id unsplit whenever the query goes on to group by that id.
+    with default_settings(crm.spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+        return _export(answer, folder, ANSWER)
 
 
 def _export(records: DataFrame, folder: str, name: str) -> Table:

@@ -15,7 +15,7 @@ from crmloom.jobs.intake import Intake, report_faults
 from crmloom.plans import extracts
 from crmloom.plans.attribution import attribution_report
 from crmloom.plans.ownership import SameTeam, ownership_report
-from crmloom.sources.parallel import run_together
+from crmloom.session import run_together
 from crmloom.sources.service import FORECAST, LEAD_HISTORY, OPPORTUNITY
 from crmloom.sources.tables import TableFolder
 

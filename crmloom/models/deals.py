@@ -1,6 +1,6 @@
 """Models of deals: will one be won, will a forecast follow it, and how large will that be?"""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ def predict_followups(
         *(value.alias(name) for name, value in features.items()),
     )
     examples = materialize(examples, "followups")
-    past = examples.where(F.col("close_date") < _month_start(year.start - timedelta(days)))
+    past = examples.where(F.col("close_date") < (year.start - timedelta(days)).replace(day=1))
     this_year = examples.where(year.contains("close_date"))
     scored = fit_and_score(past, this_year, list(features), "was_followed", output, FOLLOWUP_MODEL)
     return scored.select(
@@ -83,8 +83,8 @@ def fit_forecast_to_revenue(won: DataFrame, forecasts: DataFrame, days: int = 90
         .groupBy("business_line", "currency_iso_code")
         .agg(
             F.count("*").alias("deal_count"),
-            F.regr_slope(F.ln(total), F.ln(revenue)).alias("exponent"),
-            F.regr_intercept(F.ln(total), F.ln(revenue)).alias("log_factor"),
+            _without_noise(F.regr_slope(F.ln(total), F.ln(revenue))).alias("exponent"),
+            _without_noise(F.regr_intercept(F.ln(total), F.ln(revenue))).alias("log_factor"),
             (F.min(revenue) < F.max(revenue)).alias("revenues_differ"),
         )
         .where((F.col("deal_count") >= 3) & F.col("revenues_differ"))
@@ -106,5 +106,5 @@ def _deal_features() -> dict[str, Column]:
     }
 
 
-def _month_start(day: date) -> date:
-    return day.replace(day=1)
+def _without_noise(coefficient: Column) -> Column:
+    return F.when(F.abs(coefficient) <= 1e-9, 0.0).otherwise(coefficient)

@@ -24,6 +24,7 @@ ROWS_PER_SLICE = 100_000
 MAX_SLICES = 20_000
 _SMALLEST_SLICE = 1_000
 _SAMPLES_PER_SLICE = 16
+_SMALLEST_SAMPLE = 2_000
 _SLICE = "_slice"
 
 
@@ -170,7 +171,7 @@ def _cut_points(rows: DataFrame, place: Column, key_hash: Column) -> list[Row]:
     slices = min(max(math.ceil(total / ROWS_PER_SLICE), one_per_core), MAX_SLICES)
     if slices < 2:
         return []
-    sample_size = min(slices * _SAMPLES_PER_SLICE, total)
+    sample_size = min(max(slices * _SAMPLES_PER_SLICE, _SMALLEST_SAMPLE), total)
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return (
         rows.sample(sample_size / total, seed=0)

@@ -1,7 +1,8 @@
-"""Running independent Spark jobs side by side."""
+"""Working within the caller's Spark session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,3 +17,16 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) ->
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in started:
         action.result()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the context, fill in those of ``defaults`` that the session leaves unset."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -18,6 +18,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def uri(self) -> str:
+        """The absolute address, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._system.exists(self._path)
@@ -30,7 +34,7 @@ class Location:
 
     def is_local(self) -> bool:
         """Whether this lies on a mounted file system rather than a distributed one."""
-        return self._system.getUri().getScheme() == "file"
+        return self.uri().startswith("file:")
 
     def modified_at(self) -> int:
         """When the file, or the list of the folder's entries, last changed."""

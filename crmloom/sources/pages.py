@@ -16,6 +16,7 @@ from crmloom.functions.nested import flatten, strip_metadata
 from crmloom.functions.replies import OK, parse_reply, reply_fields, reply_status
 from crmloom.functions.times import is_malformed, parse_date, parse_timestamp
 from crmloom.operators.latest import latest_per_key
+from crmloom.sources.files import Location
 from crmloom.sources.schemas import DAY, TEXT, TIME, struct_of
 from crmloom.sources.service import Field, ServiceObject
 from crmloom.sources.stored import Crm
@@ -29,34 +30,38 @@ ID_ONLY = struct_of(Id=TEXT)
 _TIME_PARSERS = {TIME: parse_timestamp, DAY: parse_date}
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages in a folder: its ``response_pages`` table, or else its JSON files."""
+def read_pages(spark: SparkSession, folder: str, object_name: str | None = None) -> DataFrame:
+    """The pages in a folder: its ``response_pages`` table, or else ``read_page_files``."""
     crm = Crm(spark, folder)
     if "response_pages" in crm:
         return crm["response_pages"]
-    return read_page_files(spark, folder)
+    if Location(spark, folder).exists():
+        files = read_page_files(spark, folder, object_name)
+        if not files.isEmpty():
+            return files
+    raise FileNotFoundError(f"There are no saved pages in {folder}")
 
 
 def read_page_files(spark: SparkSession, folder: str, object_name: str | None = None) -> DataFrame:
     """Read pages saved one to a file, as ``<folder>/<object name>/<run>/<page name>.json``.
 
-    With ``object_name``, all files below ``folder`` belong to that object. Ids are text here:
-    ``run_id`` is the file's folder, and ``page_id`` its modification time and path, so the newer of
-    two files counts as the later save. Spark skips files of zero bytes; they show as missing pages.
+    An object with a single run needs no run folder, and files directly in ``folder`` belong to
+    ``object_name``. Ids are text here: ``run_id`` is the file's folder, and ``page_id`` its
+    modification time and path, so the newer of two files counts as the later save. Spark skips
+    files of zero bytes; they show as missing pages.
     """
     files = spark.read.text(
         str(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
     )
-    if files.isEmpty():
-        raise FileNotFoundError(f"There are no saved pages in {folder}")
     path = F.col("_metadata.file_path")
     saved_at = F.unix_micros("_metadata.file_modification_time")
-    object_folder = F.element_at(F.split(path, "/"), -3)
+    steps, depth = F.split(path, "/+"), len(re.split("/+", Location(spark, folder).uri()))
+    of_object = F.when(F.size(steps) > depth + 1, steps[depth]).otherwise(object_name)
     since_epoch = saved_at * F.expr("INTERVAL 1 MICROSECOND")
     return files.select(
         F.format_string("%018d %s", saved_at, path).alias("page_id"),
         F.regexp_replace(path, "/[^/]*$", "").alias("run_id"),
-        (F.lit(object_name) if object_name else object_folder).alias("object_name"),
+        of_object.alias("object_name"),
         F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("page_name"),
         (F.lit("1970-01-01").cast(TIME) + since_epoch).alias("fetched_at"),
         F.col("value").alias("body"),

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crmloom.operators.latest import latest_per_key
+from crmloom.session import run_together
 from crmloom.sources.files import Location
-from crmloom.sources.parallel import run_together
 
 # An optional boolean column of the rows given to ``Table.merge``: true removes the row's key.
 REMOVED = "_removed"

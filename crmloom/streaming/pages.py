@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crmloom.operators.latest import newer_than_stored
+from crmloom.session import run_together
 from crmloom.sources.pages import (
     COPY_ORDER,
     decode_pages,
@@ -14,7 +15,6 @@ from crmloom.sources.pages import (
     nested_records,
     unreadable_pages,
 )
-from crmloom.sources.parallel import run_together
 from crmloom.sources.service import SERVICE_OBJECTS, ServiceObject, record_schema
 from crmloom.sources.tables import TableFolder
 from crmloom.streaming.runner import cached, start

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crmloom.sources.files import Location
+from crmloom.session import default_settings
 from crmloom.sources.tables import TableFolder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -34,7 +34,13 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{output.location}/_checkpoints/{name}"
-    with _state_defaults(output.location):
+    defaults = {
+        **_STATE_ON_DISK,
+        **(_PLAIN_RENAMES if output.location.is_local() else {}),
+        "spark.sql.shuffle.partitions": str(output.spark.sparkContext.defaultParallelism),
+    }
+    # A stream copies the session's settings as it starts.
+    with default_settings(output.spark, defaults):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
@@ -45,22 +51,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _state_defaults(location: Location) -> Iterator[None]:
-    """Fill in what the session leaves open, for the moment in which a stream copies it."""
-    spark = location.spark
-    defaults = {
-        **_STATE_ON_DISK,
-        **(_PLAIN_RENAMES if location.is_local() else {}),
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

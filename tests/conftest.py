@@ -10,8 +10,6 @@ from crmloom.sources.scratch import CHECKPOINT_DIR
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +17,6 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Many tiny jobs never repay the JVM's optimizing compiler.
-        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -96,6 +96,14 @@ def test_pages_saved_as_files(spark, tmp_path):
     )
     assert bag(page_queries.scan_history(spark, tmp_path).select("new_value")) == bag([("later",)])
     assert page_queries.page_chain_check(spark, tmp_path).isEmpty()
+    one_run = page_queries.scan_pages(spark, tmp_path / "Forecast__c" / "monday")
+    assert bag(one_run) == bag(forecasts)
+
+
+def test_a_folder_without_pages_is_an_error(spark, tmp_path):
+    for folder in (tmp_path, tmp_path / "missing"):
+        with pytest.raises(FileNotFoundError, match="no saved pages"):
+            page_queries.scan_pages(spark, folder)
 
 
 @pytest.mark.parametrize(
