@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.functions.times import format_date, format_timestamp
-from crmloom.operators.lookup import look_up
 from crmloom.plans.adhoc import run_query
-from crmloom.session import default_settings
+from crmloom.plans.objects import with_parents
 from crmloom.sources.stored import Crm
 from crmloom.sources.tables import Table, TableFolder
 
@@ -22,18 +21,15 @@ def export_deals(crm: Crm, folder: str) -> Table:
 
     A null or unknown parent is null as a whole.
     """
-    account = F.struct(F.col("account_name").alias("Name"))
-    owner = F.struct(F.col("user_name").alias("Name"), F.col("user_region").alias("UserRegion__c"))
-    deals, accounts = crm["opportunity"], crm["crm_account"]
-    deals = look_up(deals, "account_id", accounts, "account_id", Account=account)
-    records = look_up(deals, "owner_id", crm["crm_user"], "user_id", Owner=owner).select(
+    deals = with_parents(crm, "opportunity", crm["opportunity"], ["account", "owner"])
+    records = deals.select(
         F.col("opportunity_id").alias("Id"),
         F.col("opportunity_name").alias("Name"),
         format_timestamp(F.col("created_date")).alias("CreatedDate"),
         format_date(F.col("close_date")).alias("CloseDate"),
         F.col("amount").alias("Amount"),
-        "Account",
-        "Owner",
+        _parent("account", Name="account_name").alias("Account"),
+        _parent("owner", Name="user_name", UserRegion__c="user_region").alias("Owner"),
     )
     return _export(records, folder, DEAL_EXPORT)
 
@@ -46,10 +42,12 @@ def export_answer(
     service_names: bool = False,
 ) -> Table:
     """Run a caller's query (see ``crmloom.plans.adhoc``) and write its whole answer."""
-    answer = run_query(crm, text, parameters, service_names)
-    # Otherwise Spark would leave a hot id unsplit whenever the query goes on to group by that id.
-    with default_settings(crm.spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
-        return _export(answer, folder, ANSWER)
+    return _export(run_query(crm, text, parameters, service_names), folder, ANSWER)
+
+
+def _parent(link: str, **fields: str) -> Column:
+    values = (F.col(link)[field].alias(name) for name, field in fields.items())
+    return F.when(F.isnotnull(link), F.struct(*values))
 
 
 def _export(records: DataFrame, folder: str, name: str) -> Table:

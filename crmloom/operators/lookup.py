@@ -1,29 +1,66 @@
 """To-one lookups.
 
-These are plain equi-joins without hints. Spark broadcasts the parent if its measured size is under
-``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles both sides, and adaptive execution
-splits the partition of a hot id among tasks.
+These are equi-joins without hints. Spark broadcasts the parent if its measured size is under
+``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides beyond that. Ids known to be hot
+are then salted; adaptive execution splits whatever skew remains.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SAMPLED_SHARE = 0.01
+_HOT_SHARE = 0.02
+_SALTS_PER_PARTITION = 4
 _PARENT_ID = "_parent_id"
+_SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class HotIds:
+    """Parent ids that many rows share, and a column of those rows by which to spread them."""
+
+    ids: list
+    spread_by: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, spread_by: str) -> "HotIds":
+        """At most 50 ids, among them all that fill over 2% of a sample of ``column``."""
+        sample = rows.select(column).dropna().sample(SAMPLED_SHARE, seed=0)
+        return cls(sample.freqItems([column], _HOT_SHARE).first()[0], spread_by)
 
 
 def look_up(
-    rows: DataFrame, column: str, parent: DataFrame, parent_id: str, /, **fields: Column | str
+    rows: DataFrame,
+    column: str,
+    parent: DataFrame,
+    parent_id: str,
+    hot: HotIds | None = None,
+    /,
+    **fields: Column | str,
 ) -> DataFrame:
     """Add ``fields`` of the parent whose unique id is in ``column``.
 
-    A null or unknown id gives nulls and keeps the row.
+    A null or unknown id gives nulls and keeps the row. With ``hot``, the rows of those ids and of
+    null are spread over all tasks, each of which gets a copy of these few parents.
     """
     values = (
         (F.col(value) if isinstance(value, str) else value).alias(name)
         for name, value in fields.items()
     )
     found = parent.select(F.col(parent_id).alias(_PARENT_ID), *values)
-    return rows.join(found, F.col(column) == F.col(_PARENT_ID), "left").drop(_PARENT_ID)
+    matches = F.col(column) == F.col(_PARENT_ID)
+    if hot is not None:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        def salt_count(ids: str) -> Column:
+            is_hot = F.isnull(ids) | F.col(ids).isin(hot.ids)
+            return F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1)
+
+        found = found.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count(_PARENT_ID) - 1)))
+        matches &= F.pmod(F.hash(hot.spread_by), salt_count(column)) == F.col(_SALT)
+    return rows.join(found, matches, "left").drop(_PARENT_ID, _SALT)
 
 
 def having_parent(rows: DataFrame, column: str, parent: DataFrame, parent_id: str) -> DataFrame:

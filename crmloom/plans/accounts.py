@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.operators.chains import find_roots
-from crmloom.operators.lookup import look_up
+from crmloom.operators.lookup import HotIds, look_up
 from crmloom.plans.attribution import label_deals
 
 
@@ -30,11 +30,14 @@ def label_by_family(deals: DataFrame, forecasts: DataFrame, accounts: DataFrame)
     """
     subsidiaries = _roots(accounts).where(F.col("depth") > 0)
 
-    def with_family(rows: DataFrame) -> DataFrame:
-        found = look_up(rows, "account_id", subsidiaries, "node", family_id="root")
+    def with_family(rows: DataFrame, row_id: str) -> DataFrame:
+        hot = HotIds.of(rows, "account_id", row_id)
+        found = look_up(rows, "account_id", subsidiaries, "node", hot, family_id="root")
         return found.withColumn("family_id", F.coalesce("family_id", "account_id"))
 
-    return label_deals(with_family(deals), with_family(forecasts), match_on=["family_id"])
+    return label_deals(
+        with_family(deals, "opportunity_id"), with_family(forecasts, "forecast_id"), ["family_id"]
+    )
 
 
 def _roots(accounts: DataFrame) -> DataFrame:

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import or_zero
-from crmloom.operators.lookup import having_parent, look_up
+from crmloom.operators.lookup import HotIds, having_parent, look_up
+from crmloom.sources.files import Location
 from crmloom.sources.schemas import Link, id_column, links_of
 from crmloom.sources.stored import Crm
 
+# A parent this small on disk is sure to be broadcast, so its hot ids are not worth looking for.
+SMALL_PARENT_BYTES = 512 * 1024
+
 # The links that the reports follow.
 REPORT_LINKS = (
     ("opportunity", "account"),
@@ -27,7 +31,7 @@ class UnknownPathError(LookupError):
 
 
 def with_parents(crm: Crm, table: str, rows: DataFrame, paths: Iterable[str]) -> DataFrame:
-    """Add the parents named in ``paths`` to rows of ``table``, as struct columns.
+    """Add the parents named in ``paths`` to rows of ``table``, id included, as struct columns.
 
     A null or unknown parent is a null struct and never drops the row. Only the named parents are
     joined, and Spark reads only those of their fields that are used.
@@ -39,7 +43,8 @@ def with_parents(crm: Crm, table: str, rows: DataFrame, paths: Iterable[str]) ->
     for name, further_paths in onward.items():
         link = _link(table, name)
         parent = with_parents(crm, link.parent, crm[link.parent], further_paths)
-        rows = look_up(rows, link.column, parent, id_column(link.parent), **{name: F.struct("*")})
+        hot, record = _hot_parents(crm, link), {name: F.struct("*")}
+        rows = look_up(rows, link.column, parent, id_column(link.parent), hot, **record)
     return rows
 
 
@@ -100,6 +105,12 @@ def audit_links(crm: Crm, links: Iterable[tuple[str, str]] = REPORT_LINKS) -> Da
     )
 
 
+def _hot_parents(crm: Crm, link: Link) -> HotIds | None:
+    if Location(crm.spark, crm.path(link.parent)).size() <= SMALL_PARENT_BYTES:
+        return None
+    return HotIds.of(crm[link.child], link.column, id_column(link.child))
+
+
 def _link(table: str, name: str) -> Link:
     links = links_of(table)
     if name not in links:

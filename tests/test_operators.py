@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crmloom.operators import sequences
 from crmloom.operators.chains import find_roots, walk_chains
 from crmloom.operators.json_leaves import count_leaves
+from crmloom.operators.lookup import HotIds, look_up
 from crmloom.operators.pagerank import pagerank
 from crmloom.operators.quantiles import exact_quantiles
 from crmloom.operators.range_join import range_join
@@ -85,13 +86,26 @@ def test_a_hot_key_with_equal_times_is_spread_over_tasks(spark, monkeypatch):
     assert max(Counter(row.task for row in result).values()) < 3_000
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.usefixtures("as_if_large")
 def test_masses_of_copies_count_once(spark):
     rows = spark.range(300).select(F.lit("a").alias("key"), F.least("id", F.lit(20)).alias("id"))
     numbered = Sequences.of(rows, ["key"], ["id"]).with_position("position").rows
     assert bag(numbered) == bag([("a", number, number + 1) for number in range(21)])
 
 
+@pytest.mark.parametrize("hot_id", [7, -1, None], ids=["known", "unknown", "null"])
+def test_a_hot_parent_is_spread_over_tasks(spark, configure, hot_id):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    parent_id = F.when(F.col("id") % 2 == 0, hot_id).otherwise(F.col("id"))
+    rows = spark.range(20_000).withColumn("parent_id", parent_id)
+    hot = HotIds.of(rows, "parent_id", "id")
+    joined = look_up(rows, "parent_id", spark.range(20_000), "id", hot, found="id")
+    result = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(result) == 20_000
+    assert all(row.found == (None if row.parent_id == -1 else row.parent_id) for row in result)
+    assert max(Counter(row.task for row in result).values()) < 5_000
+
+
 keys = st.sampled_from(["a", "b", None])
 days = st.none() | st.dates(date(2024, 2, 26), date(2024, 3, 3))
 moments = st.none() | st.datetimes(datetime(2024, 2, 24), datetime(2024, 3, 5))

@@ -15,7 +15,7 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 def test_equals_its_sql(request, spark, data_root, odd_dir, empty_dir, name, tables):
     folder = {"sample": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[tables]
     if tables == "odd":
-        request.getfixturevalue("tiny_slices")
+        request.getfixturevalue("as_if_large")
     result = QUERIES[name](spark, folder).toArrow()
     expected = run_sql(sql_of(QUERIES[name]), folder)
     assert result.column_names == expected.column_names
