@@ -1,16 +1,19 @@
 """A join on a key and a range of days, for when the matches themselves are wanted.
 
-Adaptive execution splits a join by the bytes that go in, which says little about how many matches
-come out. So crowded stretches of a key are split here: each month in which a key has many events
-becomes several *cells*, and a range is sent only to the cells of the months it overlaps.
+Spark divides a join by the bytes that go in, which says little about how many matches come out. So
+hot keys are split here, on both sides. Each month in which a key has many events becomes several
+*cells*, and a range is sent only to the cells of the months it overlaps. A key with many ranges has
+them dealt into *shards*, each of which gets a copy of its events.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EVENTS_PER_CELL = 2_000
-# Bounds the broadcast. Months beyond the most crowded ones are joined unsplit, with equal results.
-MAX_SPLIT_MONTHS = 50_000
+from crmloom.functions.columns import or_zero
+
+ROWS_PER_PIECE = 256
+# Bounds the broadcasts. Groups beyond the most crowded are joined unsplit, with equal results.
+MAX_SPLIT_GROUPS = 50_000
 
 
 def range_join(
@@ -21,7 +24,7 @@ def range_join(
     event_time: str,
     from_day: str | None = None,
     before_day: str | None = None,
-    events_per_cell: int = EVENTS_PER_CELL,
+    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Inner-join each range to its key's events in ``[from_day, before_day)``.
 
@@ -33,32 +36,60 @@ def range_join(
         ends_in_time = first_day < F.col(before_day) if before_day else F.lit(True)
         return starts_in_time & ends_in_time
 
-    day, month, cells = F.to_date(event_time), F.col("_month"), F.col("_cells")
-    dated = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).withColumn(
-        "_month", F.trunc(day, "month")
-    )
-    crowded = F.broadcast(
-        dated.groupBy(key, "_month")
-        .agg(F.ceil(F.count("*") / events_per_cell).alias("_cells"))
-        .where(cells > 1)
-        .orderBy(cells.desc(), key, "_month")
-        .limit(MAX_SPLIT_MONTHS)
-    )
+    day, month = F.to_date(event_time), F.col("_month")
+    dated = events.where(F.isnotnull(key) & F.isnotnull(event_time))
+    dated = dated.withColumn("_month", F.trunc(day, "month"))
+    crowded_months = _piece_counts(dated, [key, "_month"], rows_per_piece, "_cells")
+    crowded_keys = _piece_counts(ranges, [key], rows_per_piece, "_shards")
 
-    salt = F.pmod(F.xxhash64(*events.columns), cells)
-    placed_events = dated.join(crowded, [key, "_month"], "left").select(
-        *events.columns, _cell(month, salt).alias("_cell")
+    placed_events = (
+        dated.join(crowded_months, [key, "_month"], "left")
+        .join(crowded_keys, key, "left")
+        .select(
+            *events.columns,
+            _cell(month, _one_piece(events, "_cells")).alias("_cell"),
+            _every_piece("_shards").alias("_shard"),
+        )
+    )
+    sharded = ranges.join(crowded_keys, key, "left").select(
+        *ranges.columns, or_zero(_one_piece(ranges, "_shards")).alias("_shard")
     )
     in_crowded_months = (
-        ranges.join(crowded, key)
+        sharded.join(crowded_months, key)
         .where(overlaps(month, F.last_day(month)))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), cells - 1)))
-        .select(*ranges.columns, _cell(month, F.col("_salt")).alias("_cell"))
+        .withColumn("_piece", _every_piece("_cells"))
+        .select(*sharded.columns, _cell(month, F.col("_piece")).alias("_cell"))
     )
-    placed_ranges = ranges.withColumn("_cell", F.lit("")).unionByName(in_crowded_months)
-    return placed_ranges.join(placed_events, [key, "_cell"]).where(overlaps(day, day)).drop("_cell")
+    placed_ranges = sharded.withColumn("_cell", F.lit("")).unionByName(in_crowded_months)
+
+    # A fixed number of partitions keeps adaptive execution from merging the pieces again.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = [key, "_cell", "_shard"]
+    matches = placed_events.repartition(partitions, *place).join(
+        placed_ranges.repartition(partitions, *place).hint("merge"), place
+    )
+    return matches.where(overlaps(day, day)).drop("_cell", "_shard")
+
+
+def _piece_counts(rows: DataFrame, group: list[str], rows_per_piece: int, name: str) -> DataFrame:
+    """The groups that need more than one piece, and how many."""
+    return F.broadcast(
+        rows.groupBy(*group)
+        .agg(F.ceil(F.count("*") / rows_per_piece).alias(name))
+        .where(F.col(name) > 1)
+        .orderBy(F.desc(name), *group)
+        .limit(MAX_SPLIT_GROUPS)
+    )
+
+
+def _one_piece(rows: DataFrame, count: str) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.col(count))
+
+
+def _every_piece(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), or_zero(F.col(count) - 1)))
 
 
-def _cell(month: Column, salt: Column) -> Column:
+def _cell(month: Column, piece: Column) -> Column:
     """The name of a cell. All months of a key that are not split share the empty name."""
-    return F.when(salt.isNotNull(), F.concat_ws("/", month, salt)).otherwise("")
+    return F.when(piece.isNotNull(), F.concat_ws("/", month, piece)).otherwise("")

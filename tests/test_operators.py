@@ -163,7 +163,7 @@ def test_range_join_with_crowded_months(spark, low, high):
         event_time="at",
         from_day=low,
         before_day=high,
-        events_per_cell=5,
+        rows_per_piece=5,
     )
     assert bag(joined.select("r", "e")) == bag(
         (range_id, event_id)
@@ -174,6 +174,18 @@ def test_range_join_with_crowded_months(spark, low, high):
     )
 
 
+@pytest.mark.parametrize("range_count, event_count", [(10, 2_000), (2_000, 10)])
+def test_the_matches_of_a_hot_key_are_spread_over_tasks(spark, range_count, event_count):
+    def of_one_key(count, day, *columns):
+        return spark.createDataFrame([("hot", n, day) for n in range(count)], ["k", *columns])
+
+    ranges = of_one_key(range_count, date(2024, 1, 1), "r", "low")
+    events = of_one_key(event_count, date(2024, 2, 2), "e", "at")
+    joined = range_join(ranges, events, "k", event_time="at", from_day="low", rows_per_piece=20)
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 5_000
+
+
 @pytest.mark.parametrize("depth", [3, 4, 16, 70])
 def test_find_roots(spark, depth):
     chain = {f"n{level}": f"n{level - 1}" for level in range(depth + 1)}
