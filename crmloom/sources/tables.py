@@ -18,7 +18,6 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +56,7 @@ _FORMAT_OPTIONS = {
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
+_NULL_MARKER = "<crmloom:null>"
 
 
 class UnknownTableError(LookupError):
@@ -201,13 +201,16 @@ class Table:
             return spark.createDataFrame([], schema)
         reader = spark.read.options(basePath=self.location.path, **_FORMAT_OPTIONS[file_format])
         if file_format == "csv":
-            # With a null marker that never occurs, a bare empty cell is null and "" is empty text.
-            reader = reader.option("nullValue", uuid4().hex)
+            # Only with a marker does Spark keep a bare empty cell, which is null, apart from "".
+            reader = reader.option("nullValue", _NULL_MARKER)
         return reader.load([f"{self.location}/{name}" for name in folders], file_format, schema)
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         version = f"{_VERSION}={max(map(_number, self._versions()), default=0) + 1:06d}"
         writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format]).partitionBy(*partition_by)
+        if self.file_format == "csv" and len(rows.columns) - len(partition_by) == 1:
+            # A lone empty cell would be a blank line, which readers skip.
+            writer = writer.option("nullValue", _NULL_MARKER)
         writer.save(f"{self.location}/{version}", self.file_format)
         return version
 

@@ -39,6 +39,12 @@ def test_values_come_back_unchanged(spark, tmp_path, file_format):
     assert bag(read) == bag(rows)
 
 
+def test_a_single_csv_column_keeps_its_nulls(spark, tmp_path):
+    rows, folder = [(None,), ("",), ("a",), (None,)], TableFolder(spark, tmp_path, "csv")
+    folder.write({"Narrow": spark.createDataFrame(rows, "value string")})
+    assert bag(folder.read("Narrow")) == bag(rows)
+
+
 def test_replacing_a_table_changes_no_existing_file(spark, output):
     output.write({"One": spark.range(3), "Two": spark.range(2)})
     before = files_in(output.path)
