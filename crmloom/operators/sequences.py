@@ -9,22 +9,15 @@ The cut points are constants of the plan, so a retried task slices its rows in t
 decide only how the work is divided, never what comes out.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, GroupedData, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from crmloom.functions.columns import nulls_last_key, or_zero
+from crmloom.operators.slices import cut_points, with_slice
 
-ROWS_PER_SLICE = 100_000
-# Bounds the sample and the broadcast summaries. Larger inputs get larger slices.
-MAX_SLICES = 20_000
-_SMALLEST_SLICE = 1_000
-_SAMPLES_PER_SLICE = 16
-_SMALLEST_SAMPLE = 2_000
 _SLICE = "_slice"
 
 
@@ -47,12 +40,12 @@ class Sequences:
         ``order`` must tell all distinct rows of a key apart. Counts and samples ``rows`` at once.
         """
         place, key_hash = nulls_last_key(*keys, *order), F.xxhash64(F.lit(0), *keys)
-        cuts = _cut_points(rows, place, key_hash)
+        cuts = cut_points(rows, place, key_hash)
         places = list(dict.fromkeys(cut.place for cut in cuts))
         if len(places) < len(cuts):
             # The copies of one row would overfill a slice, so they are thinned out where they lie.
             rows = rows.distinct()
-        source, slice_count = _with_slice(rows, place, places), len(places) + 1
+        source, slice_count = with_slice(rows, _SLICE, place, places), len(places) + 1
         spans_a_cut = key_hash.isin(list({cut.key_hash for cut in cuts}))
         sliced = _distinct_by_slice(source, slice_count)
         return cls(sliced, keys, order, source, spans_a_cut, slice_count)
@@ -164,38 +157,6 @@ class Sequences:
         return Window.partitionBy(_SLICE, *keys).orderBy(*map(F.asc_nulls_last, order))
 
 
-def _cut_points(rows: DataFrame, place: Column, key_hash: Column) -> list[Row]:
-    """At most ``MAX_SLICES`` evenly spaced places in the order, as JSON, with their key's hash."""
-    total = rows.count()
-    one_per_core = min(rows.sparkSession.sparkContext.defaultParallelism, total // _SMALLEST_SLICE)
-    slices = min(max(math.ceil(total / ROWS_PER_SLICE), one_per_core), MAX_SLICES)
-    if slices < 2:
-        return []
-    sample_size = min(max(slices * _SAMPLES_PER_SLICE, _SMALLEST_SAMPLE), total)
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return (
-        rows.sample(sample_size / total, seed=0)
-        .select(place.alias("place"), key_hash.alias("key_hash"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "key_hash"))).alias("sample"))
-        .select(F.posexplode("sample").alias("position", "row"))
-        .where((F.col("position") + 1) % (sample_size // slices) == 0)
-        .select(F.to_json("row.place", exact_times).alias("place"), "row.key_hash")
-        .take(MAX_SLICES)
-    )
-
-
-def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:
-    """Add the number of cuts at or before each row, found by binary search, one bit per step."""
-    rows = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
-    list_type = ArrayType(rows.schema["_place"].dataType)
-    for bit in reversed(range(len(cuts).bit_length())):
-        stride = 1 << bit
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), list_type)
-        is_past = F.get(pivots, _SLICE) <= F.col("_place")
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(is_past, 1).otherwise(0))
-    return rows.drop("_place")
-
-
 def _distinct_by_slice(rows: DataFrame, slice_count: int) -> DataFrame:
     """Copies of a row fall into the same slice, so dropping them takes no shuffle of its own."""
     return rows.repartitionById(slice_count, _SLICE).distinct()

@@ -56,12 +56,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = self._path.suffix(".draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path):

@@ -216,7 +216,7 @@ class Table:
 
     def _publish(self, version: str, manifest: _Manifest) -> None:
         text = json.dumps(dataclasses.asdict(manifest))
-        (self.location / f"{version}/{_MANIFEST}").publish_text(text)
+        (self.location / f"{version}/{_MANIFEST}").publish(text.encode())
 
     def _versions(self) -> list[str]:
         names = (name for name in self.location.names() if name.startswith(f"{_VERSION}="))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crmloom import TableFolder
-from crmloom.operators import lookup, sequences
+from crmloom.operators import lookup, slices
 from crmloom.plans import objects
 from crmloom.sources.scratch import CHECKPOINT_DIR
 from tests.odd_tables import odd_tables
@@ -58,7 +58,7 @@ def output(spark, tmp_path):
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Make even a few rows be sliced and salted as large inputs are."""
-    monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 7)
+    monkeypatch.setattr(slices, "ROWS_PER_SLICE", 7)
     monkeypatch.setattr(objects, "SMALL_PARENT_BYTES", 0)
     monkeypatch.setattr(lookup, "SAMPLED_SHARE", 0.5)
 

@@ -77,7 +77,7 @@ class Stop(Exception):
 
 def stop_at_commit(table, committed=False):
     """A context in which a write to ``table`` stops just before its commit, or just after."""
-    publish = Location.publish_text
+    publish = Location.publish
 
     def stopping(location, text):
         is_target = f"/{table}/" in location.path
@@ -86,7 +86,7 @@ def stop_at_commit(table, committed=False):
         if is_target:
             raise Stop
 
-    return mock.patch.object(Location, "publish_text", stopping)
+    return mock.patch.object(Location, "publish", stopping)
 
 
 def _comparable(value):

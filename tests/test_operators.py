@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crmloom.operators import sequences
+from crmloom.operators import slices
 from crmloom.operators.chains import find_roots, walk_chains
 from crmloom.operators.json_leaves import count_leaves
 from crmloom.operators.lookup import HotIds, look_up
@@ -38,7 +38,7 @@ few_examples = settings(
 @pytest.fixture(params=[3, 11, 100_000])
 def ordered_rows(request, spark, monkeypatch):
     """Distinct rows in order, and the same shuffled and repeated as ``Sequences``."""
-    monkeypatch.setattr(sequences, "ROWS_PER_SLICE", request.param)
+    monkeypatch.setattr(slices, "ROWS_PER_SLICE", request.param)
     draw = random.Random(request.param)
     rows = []
     for key, runs in [("a", 1), ("b", 3), ("hot", 14), ("z", 2), (None, 4)]:
@@ -78,7 +78,7 @@ def test_periods_run_across_slices(ordered_rows):
 
 
 def test_a_hot_key_with_equal_times_is_spread_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 1_000)
+    monkeypatch.setattr(slices, "ROWS_PER_SLICE", 1_000)
     rows = spark.range(20_000).select(F.lit("hot").alias("key"), F.lit(1).alias("time"), "id")
     numbered = Sequences.of(rows, ["key"], ["time", "id"]).with_position("position").rows
     result = numbered.withColumn("task", F.spark_partition_id()).collect()
