@@ -1,12 +1,13 @@
 """Finding benchmark items inside documents, by SimHash of item-sized windows.
 
-Items are sorted into window sizes by their length. At every word of a document, one window of each
-size in use is fingerprinted and looked up in a multi-index of the items' windows. The passage around
-each hit within the Hamming radius is then compared with the whole item, shingle by shingle. All of
-this happens where the document is read: no text is shuffled.
+Items are sorted into window sizes by their length. Windows of each size in use slide over a document,
+so closely that every passage of an item's length holds one, and are looked up in a multi-index of the
+items' own windows. The passage around each hit within the Hamming radius is then compared with the
+whole item, shingle by shingle. All of this happens where the document is read: no text is shuffled.
 """
 
 import math
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from crmloom.llm import simhash
 from crmloom.llm.cluster import stage
-from crmloom.llm.corpus import IDENTITY, texts_of, without
+from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of, without
 from crmloom.llm.joins import join_on
+from crmloom.llm.simhash import LONG_WINDOWS, SHORT_WINDOWS, Windows
 
 # Items are broadcast in batches of about this many words. Each further batch takes another scan.
-WORDS_PER_BATCH = 250_000
+WORDS_PER_BATCH = 100_000
+_PASSAGES = f"{IDENTITY_SCHEMA}, item_id long, first_word int, similarity double"
 
 
 def find_benchmark_passages(
@@ -41,19 +44,21 @@ def find_benchmark_passages(
     An item shorter than a shingle must match in full. Items and documents without words match
     nothing. Repeated documents or items give one row.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("item_words"))
-    items = items.withColumn("size", simhash.window_size_for(F.size("item_words")))
-    items = stage(items.where(F.col("size").isNotNull()).distinct(), "benchmark")
-    sizes, words = items.agg(F.collect_set("size"), F.sum(F.size("item_words"))).first()
-    sizes, batches = sorted(sizes) or [1], math.ceil((words or 1) / WORDS_PER_BATCH)
-
-    probes = _probes(texts_of(docs, id_col, text_col), sizes)
-    items = items.withColumn("item_key", F.xxhash64("item_id", "item_words"))
-    found = []
-    for batch in range(batches):
-        batch_items = items.where(F.pmod("item_key", batches) == batch)
-        candidates = _within_radius(probes, _index(batch_items, sizes, radius), radius)
-        found.append(_verified(candidates, batch_items, shingle_words))
+    texts, length = texts_of(docs, id_col, text_col), F.size("item_words")
+    items = benchmark.select("item_id", _words(F.col("text")).alias("item_words")).distinct()
+    items = stage(items.withColumn("item_key", F.monotonically_increasing_id()), "benchmark")
+    is_long = LONG_WINDOWS.size_for(length).isNotNull()
+
+    found = [docs.sparkSession.createDataFrame([], _PASSAGES).limit(0)]
+    for windows, is_served in ((LONG_WINDOWS, is_long), (SHORT_WINDOWS, ~is_long & (length > 0))):
+        sized = items.where(is_served).withColumn("size", windows.size_for(length))
+        sizes, words = sized.agg(F.collect_set("size"), F.sum(length)).first()
+        in_use, batches = replace(windows, sizes=sorted(sizes)), math.ceil((words or 0) / WORDS_PER_BATCH)
+        for batch in range(batches):
+            batch_items = sized.where(F.pmod(F.xxhash64("item_key"), batches) == batch)
+            index = _index(batch_items, in_use, radius)
+            candidates = _within_radius(_probes(texts, in_use), index, radius)
+            found.append(_verified(candidates, batch_items, shingle_words))
 
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     return (
@@ -93,32 +98,35 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _probes(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """One row per word, window size and block. Generated code passes the arrays by reference."""
-    keys = [key for no in range(len(sizes)) for key in simhash.probe_keys(no, f"prints[{no}]")]
-    last_word = F.greatest(F.size("words") - 1, F.lit(0))
+def _probes(texts: DataFrame, windows: Windows) -> DataFrame:
+    """One row per window and block. Generated code passes the arrays along by reference."""
+    numbers = range(len(windows.sizes))
+    keys = [key for no in numbers for key in simhash.probe_keys(no, f"prints[{no}]")]
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(windows.stride))
     return (
         texts.select(*IDENTITY, _words(F.col("text")).alias("words"))
         .withColumn("hashes", simhash.word_hashes("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_word)))
-        .withColumn("prints", simhash.fingerprints("hashes", "start", sizes))
+        .withColumn("start", F.explode(starts))
+        .withColumn("prints", simhash.fingerprints("hashes", "start", windows.sizes))
         .withColumn("key", F.expr(f"explode(array({', '.join(keys)}))"))
     )
 
 
-def _index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    """The keys of each item's windows, which start an eighth of their size apart."""
-    last = F.size("item_words") - F.col("size")
-    offsets = F.array_union(F.sequence(F.lit(0), last, F.expr("int(ceil(size / 8))")), F.array(last))
-    windows = (
-        items.withColumn("hashes", simhash.word_hashes("item_words"))
-        .withColumn("size_no", (F.array_position(F.lit(sizes), F.col("size")) - 1).cast("int"))
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("prints", simhash.fingerprints("hashes", "offset", sizes))
-        .select("item_key", "size_no", "offset", "prints")
+def _index(items: DataFrame, windows: Windows, radius: int) -> DataFrame:
+    """The keys of windows that cover each item from end to end, at every phase of the stride."""
+    last, size_no = F.size("item_words") - F.col("size"), F.array_position(F.lit(windows.sizes), F.col("size")) - 1
+    offsets = F.filter(
+        F.sequence(F.lit(0), last),
+        lambda offset: F.least(offset % F.col("size"), last - offset) < windows.stride,
+    )
+    printed = (
+        items.withColumns({"hashes": simhash.word_hashes("item_words"), "offsets": offsets})
+        .withColumn("offset", F.explode("offsets"))
+        .withColumn("prints", simhash.fingerprints("hashes", "offset", windows.sizes))
+        .select("item_key", size_no.cast("int").alias("size_no"), "offset", "prints")
     )
     return (
-        stage(windows, "item-windows")
+        stage(printed, "item-windows")
         .withColumn("item_print", F.expr("prints[size_no]"))
         .withColumn("key", F.explode(simhash.index_keys("size_no", "item_print", radius)))
         .drop("prints")

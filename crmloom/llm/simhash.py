@@ -6,28 +6,38 @@ in generated code, and windows that start at the same word share their sums.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The window sizes in words. Any length up to 96 is at most half as much again as one of them.
-WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
 _BLOCKS, _BLOCK_BITS = 4, 16
 _EVERY_NIBBLE, _EVERY_BYTE = 0x1111111111111111, 0x0101010101010101
 # Words are first counted in 4-bit lanes, in runs that are too short to reach the sign bit.
 _RUN_WORDS = 4
 
 
-def window_size_for(length: Column) -> Column:
-    """The largest window size that fits into ``length`` words; null for none."""
-    return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= length))
+@dataclass(frozen=True)
+class Windows:
+    """Windows of several ``sizes``, in words, that start at every ``stride``-th word of a text."""
+
+    sizes: Sequence[int]
+    stride: int
+
+    def size_for(self, length: Column) -> Column:
+        """The largest size of which any passage of ``length`` words holds a window; null for none."""
+        return F.array_max(F.filter(F.lit(list(self.sizes)), lambda n: n + self.stride - 1 <= length))
+
+
+# The JVM compiles no method beyond 8,000 bytes, which leaves room for six sizes in one scan.
+LONG_WINDOWS = Windows((8, 12, 20, 28, 40, 48), stride=4)
+SHORT_WINDOWS = Windows((1, 2, 3, 4, 6, 8), stride=1)
 
 
 def word_hashes(words: Column | str) -> Column:
-    """The hashes of ``words``, padded so that a window of any size can start at each of them."""
-    padding = F.array_repeat(F.lit(0).cast("long"), max(WINDOW_SIZES))
-    return F.concat(F.transform(words, lambda word: F.xxhash64(word)), padding)
+    """The hash of each of ``words``."""
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def fingerprints(hashes: str, start: str, sizes: Sequence[int]) -> Column:
@@ -62,15 +72,13 @@ def _key(size_no: int | str, block: int, fingerprint: str) -> str:
 
 
 def _fingerprint(hashes: str, start: str, size: int) -> str:
-    runs = [range(at, min(at + _RUN_WORDS, size)) for at in range(0, size, _RUN_WORDS)]
+    words = [f"coalesce(get({hashes}, {start} + {at}), 0L)" for at in range(size)]
+    runs = [words[at : at + _RUN_WORDS] for at in range(0, size, _RUN_WORDS)]
     # Added to a byte lane, this carries into its seventh bit exactly when the count is a majority.
     bias = (63 - size // 2) * _EVERY_BYTE
     lanes = []
     for bit in range(8):
-        nibbles = (
-            " + ".join(_masked(f"{hashes}[{start} + {at}]", bit % 4, _EVERY_NIBBLE) for at in run)
-            for run in runs
-        )
+        nibbles = (" + ".join(_masked(one, bit % 4, _EVERY_NIBBLE) for one in run) for run in runs)
         counts = " + ".join(_masked(run, bit // 4 * 4, 15 * _EVERY_BYTE) for run in nibbles)
         majority = _masked(f"{counts} + {bias}L", 6, _EVERY_BYTE)
         lanes.append(f"shiftleft({majority}, {bit})")
