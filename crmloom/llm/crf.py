@@ -38,14 +38,14 @@ class Crf:
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             scores, coupling = parameters[features].sum(axis=0), parameters[-1]
             forward, backward = _forward_backward(scores, follows, coupling)
-            inside = _sigmoid(forward + backward - scores)
-            both_inside = inside[1:] * _sigmoid(forward[:-1] + coupling) * follows[1:]
+            inside = sigmoid(forward + backward - scores)
+            both_inside = inside[1:] * sigmoid(forward[:-1] + coupling) * follows[1:]
             gradient = sum(np.bincount(row, inside - tags, len(parameters)) for row in features)
             gradient[-1] = both_inside.sum() - adjacent
-            surprise = _softplus(forward).sum() - scores[tags].sum() - coupling * adjacent
-            return surprise + penalty / 2 * parameters @ parameters, gradient + penalty * parameters
+            surprise = softplus(forward).sum() - scores[tags].sum() - coupling * adjacent
+            return surprise + penalty / 2 * _dot(parameters, parameters), gradient + penalty * parameters
 
-        parameters = _minimise(loss, np.zeros(len(used) + 1))
+        parameters = minimise(loss, np.zeros(len(used) + 1))
         weights = np.zeros(FEATURES, np.float32)
         weights[used] = parameters[:-1]
         return cls(weights, float(parameters[-1]))
@@ -54,7 +54,7 @@ class Crf:
         """Each token's probability of lying inside a span, given its whole chain."""
         scores = self.weights[features].sum(axis=0, dtype=float)
         forward, backward = _forward_backward(scores, follows, self.coupling)
-        return _sigmoid(forward + backward - scores)
+        return sigmoid(forward + backward - scores)
 
 
 def _forward_backward(
@@ -75,14 +75,14 @@ def _forward(scores: np.ndarray, follows: np.ndarray, coupling: float) -> np.nda
     is_followed = np.roll(follows, -1)
     while len(stale):
         before = odds[stale - 1]
-        updated = scores[stale] + _softplus(before + coupling) - _softplus(before)
+        updated = scores[stale] + softplus(before + coupling) - softplus(before)
         has_changed = np.abs(updated - odds[stale]) > _PRECISION
         odds[stale] = updated
         stale = stale[has_changed & is_followed[stale]] + 1
     return odds
 
 
-def _minimise(
+def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 80
 ) -> np.ndarray:
     """L-BFGS with a backtracking line search, for a strictly convex ``loss`` and its gradient."""
@@ -91,16 +91,17 @@ def _minimise(
     for _ in range(steps):
         direction, pulls = -gradient, []
         for move, change in reversed(history):
-            pulls.append(move @ direction / (move @ change))
+            pulls.append(_dot(move, direction) / _dot(move, change))
             direction = direction - pulls[-1] * change
         if history:
-            direction *= history[-1][0] @ history[-1][1] / (history[-1][1] @ history[-1][1])
+            move, change = history[-1]
+            direction *= _dot(move, change) / _dot(change, change)
         else:
-            direction /= 1 + np.linalg.norm(gradient)
+            direction /= 1 + _dot(gradient, gradient) ** 0.5
         for (move, change), pull in zip(history, reversed(pulls)):
-            direction += (pull - change @ direction / (move @ change)) * move
+            direction += (pull - _dot(change, direction) / _dot(move, change)) * move
 
-        while (trial := loss(point + direction))[0] > value + 1e-4 * gradient @ direction:
+        while (trial := loss(point + direction))[0] > value + 1e-4 * _dot(gradient, direction):
             direction /= 2
         history.append((direction, trial[1] - gradient))
         point, progress, (value, gradient) = point + direction, value - trial[0], trial
@@ -109,9 +110,16 @@ def _minimise(
     return point
 
 
-def _softplus(values: np.ndarray) -> np.ndarray:
+def softplus(values: np.ndarray) -> np.ndarray:
+    """``log(1 + exp(values))``, without overflow."""
     return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The probabilities that have these log odds."""
     return 0.5 + 0.5 * np.tanh(values / 2)
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Not through BLAS, whose threads would compete with Spark's."""
+    return np.einsum("i,i", left, right)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from crmloom.llm.capture_index import capture_histories
 from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import IDENTITY, texts_of
-from crmloom.llm.crf import Crf
 from crmloom.llm.decontamination import find_benchmark_passages, flag_contaminated
 from crmloom.llm.exact_dedup import find_exact_duplicates, text_sha256
 from crmloom.llm.joins import join_on
@@ -22,7 +21,7 @@ from crmloom.llm.mixing import plan_mix
 from crmloom.llm.near_dedup import find_near_duplicates
 from crmloom.llm.passage_dedup import remove_repeated_passages
 from crmloom.llm.token_counts import count_tokens
-from crmloom.llm.toxicity import fit_tagger, mark_toxic_words, score_toxicity
+from crmloom.llm.toxicity import ToxicityModel, fit_toxicity, mark_toxic_words, score_toxicity
 from crmloom.llm.url_filter import judge_urls
 from crmloom.llm.warc import read_archives, write_archives
 from crmloom.operators.sequences import Sequences
@@ -54,10 +53,10 @@ def is_held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 1
 
 
-def toxicity_tagger(spark: SparkSession, data_dir: str) -> Crf:
-    """A tagger learned from two thirds of a folder's labelled documents."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model learned from two thirds of a folder's labelled documents."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out(3))
-    return fit_tagger(mark_toxic_words(read_table(spark, data_dir, "documents"), labels))
+    return fit_toxicity(mark_toxic_words(read_table(spark, data_dir, "documents"), labels))
 
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
@@ -151,7 +150,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and its offending spans."""
     docs = read_table(spark, data_dir, "documents")
-    return score_toxicity(docs, toxicity_tagger(spark, data_dir)).select(
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
         is_held_out(3).alias("held_out"),
         "score",

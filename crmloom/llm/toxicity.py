@@ -4,15 +4,18 @@ The tagger learns from texts with marked spans. Where only whole documents are l
 ``mark_toxic_words`` derives such spans first.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmloom.functions.columns import or_zero
 from crmloom.llm.cluster import Batches, map_batches, ship_library, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, column, texts_of
-from crmloom.llm.crf import FEATURES, Crf
+from crmloom.llm.crf import FEATURES, Crf, minimise, sigmoid, softplus
 from crmloom.llm.words import (
     Words,
     as_lists,
@@ -25,16 +28,18 @@ from crmloom.llm.words import (
 )
 
 SPANS = "array<struct<start: int, end: int>>"
-_PREFIX_LENGTHS = (4, 5, 6)
-_TEMPLATES = 2 + len(_PREFIX_LENGTHS)
+_STEM_LENGTHS = (4, 5, 6, 7, 8)
 # Training texts are cut into chains of this many words; scoring takes each text as one chain.
 _CHAIN_WORDS = 16
 _PENALTY = 0.02
-# A toxic word is one whose documents are at least this often toxic, and that chance explains less
-# well than this.
-_PURITY = 0.9
-_CHANCE = 0.004
-_MAX_TOXIC_WORDS = 100_000
+# Under this scale, one certain word makes a text toxic.
+_USUAL_SCALE = np.array([-4.0, 8.0, 0.0])
+_SCALE_PENALTY = 0.1
+# At least this share of the documents with a cue must be toxic.
+_PURITY = 0.7
+# How unlikely it must be that chance alone keeps a cue to toxic documents.
+_SUSPICIOUS, _CERTAIN = 4e-3, 1e-6
+_MAX_CUES = 100_000
 
 
 def mark_toxic_words(
@@ -47,8 +52,7 @@ def mark_toxic_words(
     """Turn ``labels`` (``doc_id``, ``toxic`` 0 or 1) into training examples: ``text`` and ``spans``.
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of their id. In the toxic
-    ones, those words are marked that occur almost only in toxic documents, in too many of them for
-    chance. A word counts once per distinct neighbour, so copies of a document prove nothing.
+    ones, the words that hold a *cue* are marked: a word or stem that keeps to toxic documents.
 
     Null labels and ids are ignored. An id that is labelled both ways counts as toxic.
     """
@@ -56,57 +60,58 @@ def mark_toxic_words(
     chosen = chosen.agg((F.max("toxic") == 1).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = texts_of(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
-    labelled = stage(labelled.select("text", "toxic"), "labelled")
-    toxic_words = _toxic_words(labelled)
+    labelled = stage(labelled.select("text_hash", "text", "toxic"), "labelled")
+    cues = _toxic_cues(labelled)
 
     def mark(batches: Batches) -> Batches:
         for block in blocks(batches):
-            words = Words(block["text"].to_pylist(), letters_and_digits())
-            in_toxic_text = block["toxic"].to_numpy(zero_copy_only=False)[words.text_no]
-            is_marked = in_toxic_text & np.isin(words.hashes.view(np.int64), toxic_words)
+            words = _words(block)
+            in_toxic_text = np.asarray(block["toxic"])[words.text_no]
+            is_marked = in_toxic_text & np.isin(_forms(words), cues).any(axis=0)
             yield with_columns(block.select(["text"]), spans=_spans(words, *_runs(words, is_marked)))
 
     return map_batches(labelled, mark, f"text string, spans {SPANS}")
 
 
-def fit_tagger(examples: DataFrame, max_chains: int = 24_000) -> Crf:
-    """Fit the tagger to a ``text`` column whose toxic ``spans`` are given as character offsets.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger, and the logistic ``scale`` that turns the evidence of its marginals into a score."""
 
-    The texts are cut into short chains of words, of which at most ``max_chains`` are learned from:
-    a third with a span, a third without, and then, after a first fit to these, the third of all
-    chains that it tags worst. Without any example, the tagger finds nothing toxic.
-    """
-    chains = stage(_chains(examples), "chains")
-    share, draw = max_chains // 3, F.xxhash64("features", "tags")
-    has_span = F.array_contains("tags", True)
-    sample = pa.concat_tables(
-        chains.where(kind).orderBy(draw).limit(share).toArrow() for kind in (has_span, ~has_span)
-    )
-    if not len(sample):
-        return Crf(np.full(FEATURES, -10, np.float32), 0.0)
-    first_fit = examples.sparkSession.sparkContext.broadcast(Crf.fit(*_arrays(sample), _PENALTY))
+    tagger: Crf
+    scale: np.ndarray
 
-    def find_errors(batches: Batches) -> Batches:
-        for batch in batches:
-            features, follows, tags = _arrays(batch)
-            errors = np.abs(first_fit.value.marginals(features, follows) - tags)
-            yield with_columns(batch, error=np.maximum.reduceat(errors, np.flatnonzero(~follows)))
 
-    judged = map_batches(chains, find_errors, f"{chains.schema.toDDL()}, error double")
-    worst = judged.orderBy(F.desc("error"), draw).limit(share).drop("error").toArrow()
-    return Crf.fit(*_arrays(pa.concat_tables([sample, worst])), _PENALTY)
+def fit_toxicity(
+    examples: DataFrame, max_chains: int = 24_000, max_documents: int = 30_000
+) -> ToxicityModel:
+    """Learn from a ``text`` column whose toxic ``spans`` are given as character offsets.
+
+    The texts are cut into short chains of words, of which the tagger is fitted to at most
+    ``max_chains``: a third with a span, a third without, and then, after a first fit to these, the
+    third that it tags worst. The scale is fitted to at most ``max_documents`` whole texts.
+
+    Spans that are null or leave their text are ignored. Without examples, nothing is toxic.
+    """
+    inside = F.filter("spans", lambda span: (span.start >= 0) & (span.end <= F.length("text")))
+    examples = examples.select(
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce(inside, F.array()).cast(SPANS).alias("spans"),
+    )
+    examples = stage(examples, "examples")
+    tagger = _fit_tagger(stage(_chains(examples).distinct(), "chains"), max_chains)
+    return ToxicityModel(tagger, _fit_scale(examples, tagger, max_documents))
 
 
 def score_toxicity(
-    docs: DataFrame, tagger: Crf, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Give every row its ``doc_id``, ``text_hash``, ``score`` from 0 to 1, and offending ``spans``.
 
     A span is a run of words that are each more likely toxic than not, as character offsets. The score
-    is the chance that at least one span is toxic, taking each at its likeliest word; without a span
-    it is the highest probability of any word. A text without words, or a null one, scores 0.
+    weighs the marginals of all words against the text's length. A text without words, or a null one,
+    scores 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
         for block in blocks(batches):
@@ -117,10 +122,12 @@ def score_toxicity(
     return map_batches(texts_of(docs, id_col, text_col), score, schema)
 
 
-def drop_toxic(docs: DataFrame, tagger: Crf, threshold: float, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text"
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below ``threshold``. No shuffle."""
     ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -130,25 +137,86 @@ def drop_toxic(docs: DataFrame, tagger: Crf, threshold: float, text_col: str = "
     return docs.where(toxicity(F.coalesce(column(text_col), F.lit(""))) < threshold)
 
 
-def _judge(block: pa.RecordBatch, tagger: Crf) -> tuple[np.ndarray, pa.ListArray]:
-    words = Words(block["text"].to_pylist(), letters_and_digits())
-    marginals = tagger.marginals(_features(words), np.diff(words.text_no, prepend=-1) == 0)
-    first, last = _runs(words, marginals > 0.5)
+def _fit_tagger(chains: DataFrame, max_chains: int) -> Crf:
+    share, draw = max_chains // 3, F.xxhash64("text")
+    has_span = F.array_contains("tags", True)
+    sample = pa.concat_tables(
+        chains.where(kind).orderBy(draw).limit(share).toArrow() for kind in (has_span, ~has_span)
+    )
+    if not len(sample):
+        return Crf(np.full(FEATURES, -10, np.float32), 0.0)
+    first_fit = chains.sparkSession.sparkContext.broadcast(Crf.fit(*_arrays(sample), _PENALTY))
 
-    likeliest, all_harmless = np.zeros(len(block)), np.ones(len(block))
-    np.maximum.at(likeliest, words.text_no, marginals)
-    np.multiply.at(all_harmless, words.text_no[first], 1 - np.maximum.reduceat(marginals, first))
-    return np.maximum(likeliest, 1 - all_harmless), _spans(words, first, last)
+    def find_errors(batches: Batches) -> Batches:
+        for batch in batches:
+            features, follows, tags = _arrays(batch)
+            errors = np.abs(first_fit.value.marginals(features, follows) - tags)
+            yield with_columns(batch, error=np.maximum.reduceat(errors, np.flatnonzero(~follows)))
+
+    judged = map_batches(chains, find_errors, f"{chains.schema.toDDL()}, error double")
+    worst = judged.orderBy(F.desc("error"), draw).limit(share).drop("error").toArrow()
+    return Crf.fit(*_arrays(pa.concat_tables([sample, worst])), _PENALTY)
+
+
+def _fit_scale(examples: DataFrame, tagger: Crf, max_documents: int) -> np.ndarray:
+    """Logistic regression of whether a text has a span, drawn towards ``_USUAL_SCALE``."""
+    shared = examples.sparkSession.sparkContext.broadcast(tagger)
+
+    def weigh(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            words = _words(block)
+            evidence = _evidence(words, shared.value.marginals(_features(words), _follows(words)))
+            yield with_columns(block.drop_columns("text"), evidence=pa.array(list(evidence)))
+
+    texts = examples.select("text", F.xxhash64("text").alias("draw"), (F.size("spans") > 0).alias("toxic"))
+    weighed = map_batches(texts, weigh, "draw long, toxic boolean, evidence array<double>")
+    sample = weighed.orderBy("draw", "toxic").limit(max_documents).toArrow()
+    evidence = np.asarray(pc.list_flatten(sample["evidence"])).reshape(-1, len(_USUAL_SCALE))
+    is_toxic = np.asarray(sample["toxic"], bool)
+
+    def loss(scale: np.ndarray) -> tuple[float, np.ndarray]:
+        odds, drift = evidence @ scale, scale - _USUAL_SCALE
+        surprise = softplus(odds).sum() - odds[is_toxic].sum()
+        gradient = (sigmoid(odds) - is_toxic) @ evidence
+        return surprise + _SCALE_PENALTY / 2 * drift @ drift, gradient + _SCALE_PENALTY * drift
+
+    return minimise(loss, _USUAL_SCALE)
+
+
+def _judge(block: pa.RecordBatch, model: ToxicityModel) -> tuple[np.ndarray, pa.ListArray]:
+    words = _words(block)
+    marginals = model.tagger.marginals(_features(words), _follows(words))
+    scores = sigmoid(_evidence(words, marginals) @ model.scale) * (words.counts > 0)
+    return scores, _spans(words, *_runs(words, marginals > 0.5))
+
+
+def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """A row per text: 1, and the logarithms of its toxic words and of all its words. Marginals count
+    squared, so that many faint ones in a long text do not add up."""
+    toxic_words = np.bincount(words.text_no, marginals**2, len(words.counts))
+    return np.column_stack([np.ones(len(words.counts)), np.log1p(toxic_words), np.log1p(words.counts)])
+
+
+def _words(block: pa.RecordBatch | pa.Table) -> Words:
+    return Words(block["text"].to_pylist(), letters_and_digits())
+
+
+def _forms(words: Words) -> np.ndarray:
+    """A column per word: the hashes of itself and of its stems, which inflected forms share. A stem
+    that would leave no ending is 0."""
+    forms = np.zeros((1 + len(_STEM_LENGTHS), len(words.hashes)), np.uint64)
+    forms[0] = words.hashes
+    for row, length in enumerate(_STEM_LENGTHS, 1):
+        longer = np.flatnonzero(words.ends - words.starts > length)
+        starts = words.starts[longer]
+        forms[row, longer] = ~words.characters.of(starts, starts + length)
+    return forms.view(np.int64)
 
 
 def _features(words: Words) -> np.ndarray:
-    """Per word: a constant, the word itself, and its beginnings, which inflected forms share."""
-    stems = (
-        words.characters.of(words.starts, np.minimum(words.starts + length, words.ends)) + length
-        for length in _PREFIX_LENGTHS
-    )
-    hashed = np.array([np.zeros_like(words.hashes), words.hashes, *stems])
-    return (hashed & (FEATURES - 1)).astype(np.int32)
+    """A column per word: a constant feature, and one for each of its forms."""
+    forms = np.pad(_forms(words).astype(np.int32), ((1, 0), (0, 0)))
+    return (forms ^ np.arange(len(forms), dtype=np.int32)[:, None]) & (FEATURES - 1)
 
 
 def _runs(words: Words, is_inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,48 +233,67 @@ def _spans(words: Words, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
     return as_lists(spans, np.searchsorted(first, words.bounds))
 
 
-def _toxic_words(labelled: DataFrame) -> np.ndarray:
-    """The hashes of the words that mark toxic documents, best attested first."""
+def _toxic_cues(labelled: DataFrame) -> np.ndarray:
+    """The forms that keep to toxic documents beyond doubt, or that explain several of them best.
 
-    def list_words(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            words = Words(block["text"].to_pylist(), letters_and_digits())
-            in_toxic_text = block["toxic"].to_numpy(zero_copy_only=False)[words.text_no]
-            hashes = words.hashes.view(np.int64)
-            _, once = np.unique(words.hashes + scramble(words.text_no), return_index=True)
-            clean, clean_texts = np.unique(hashes[once[~in_toxic_text[once]]], return_counts=True)
-            nothing = pa.nulls(len(clean), pa.int64())
-            yield pa.record_batch([clean, clean_texts, nothing, nothing], names)
-
-            at = once[in_toxic_text[once]]
-            before = np.where(at > words.bounds[words.text_no[at]], np.roll(hashes, 1)[at], 0)
-            after = np.where(at + 1 < words.bounds[words.text_no[at] + 1], np.roll(hashes, -1)[at], 0)
-            yield pa.record_batch([hashes[at], np.zeros_like(at), before, after], names)
-
-    names = ["word", "clean", "before", "after"]
-    occurrences = map_batches(labelled, list_words, ", ".join(f"{name} long" for name in names))
+    A form's support is the number of different neighbours it has in toxic documents, so the copies of
+    one document prove nothing.
+    """
     toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    support = F.least(F.size(F.collect_set("before")), F.size(F.collect_set("after")))
-    attested = (
-        occurrences.groupBy("word")
-        .agg(support.alias("support"), F.sum("clean").alias("clean"))
-        .where(_marks_toxicity(F.col("support"), F.col("clean"), toxic_share))
-        .orderBy(F.desc("support"), "word")
-        .limit(_MAX_TOXIC_WORDS)
+    uses = stage(_uses_in_context(labelled.where("toxic")), "toxic-forms")
+    support, chance = F.col("support"), F.pow(toxic_share, "support")
+    neighbours = F.least(F.size(F.collect_set("before")), F.size(F.collect_set("after")))
+    suspects = (
+        uses.groupBy("form")
+        .agg(neighbours.alias("support"))
+        .where(chance <= _SUSPICIOUS)
+        .join(_document_counts(labelled.where("NOT toxic")), "form", "left")
+        .where(support >= _PURITY * (support + or_zero("documents")))
     )
-    return attested.toArrow()["word"].to_numpy()
+    suspects = stage(suspects.select("support", "form"), "suspect-forms")
+    best = uses.join(suspects, "form").groupBy("text_hash").agg(F.max(F.struct(support, "form")).alias("cue"))
+    needed = best.groupBy("cue").count().where("count > 1").select("cue.*")
+    cues = suspects.where(chance <= _CERTAIN).union(needed)
+    return cues.orderBy(support.desc(), "form").limit(_MAX_CUES).toArrow()["form"].to_numpy()
+
+
+def _first_uses(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct forms of each text, and the word at which each first occurs."""
+    forms = _forms(words)
+    row, at = np.nonzero(forms)
+    _, once = np.unique(forms[row, at] + scramble(words.text_no[at]).view(np.int64), return_index=True)
+    return forms[row[once], at[once]], at[once]
 
 
-def _marks_toxicity(support: Column, clean: Column, toxic_share: float) -> Column:
-    return (support >= _PURITY * (support + clean)) & (F.pow(toxic_share, support) <= _CHANCE)
+def _uses_in_context(texts: DataFrame) -> DataFrame:
+    def list_uses(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            words = _words(block)
+            forms, at = _first_uses(words)
+            padded = np.insert(words.hashes.view(np.int64), words.bounds, 0)
+            before, after = (padded[at + words.text_no[at] + step] for step in (0, 2))
+            holders = block.select(["text_hash"]).take(words.text_no[at])
+            yield with_columns(holders, form=forms, before=before, after=after)
+
+    return map_batches(texts, list_uses, "text_hash long, form long, before long, after long")
+
+
+def _document_counts(texts: DataFrame) -> DataFrame:
+    def count(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            counted = np.unique(_first_uses(_words(block))[0], return_counts=True)
+            yield pa.record_batch(list(counted), ["form", "documents"])
+
+    partial = map_batches(texts, count, "form long, documents long")
+    return partial.groupBy("form").agg(F.sum("documents").alias("documents"))
 
 
 def _chains(examples: DataFrame) -> DataFrame:
-    """One row per chain: the ``features`` of its words one after another, and their ``tags``."""
+    """One row per chain: its ``text``, and the ``tags`` of its words."""
 
     def cut(batches: Batches) -> Batches:
         for block in blocks(batches):
-            words = Words(block["text"].to_pylist(), letters_and_digits())
+            words, joined = _words(block), "\n".join(block["text"].to_pylist())
             starts, ends = (side.to_numpy() for side in block["spans"].flatten().flatten())
             origins = np.repeat(words.origins[:-1], block["spans"].value_lengths())
             first = np.searchsorted(words.ends, starts + origins, side="right")
@@ -215,19 +302,23 @@ def _chains(examples: DataFrame) -> DataFrame:
             tags[first[span] + place] = True
 
             bounds = np.append(np.flatnonzero(spread(words.counts)[1] % _CHAIN_WORDS == 0), len(tags))
-            features = as_lists(_features(words).T.ravel(), bounds * _TEMPLATES)
-            yield pa.record_batch({"features": features, "tags": as_lists(tags, bounds)})
+            edges = zip(words.starts[bounds[:-1]].tolist(), words.ends[bounds[1:] - 1].tolist())
+            texts = pa.array((joined[start:end] for start, end in edges), pa.string())
+            yield pa.record_batch({"text": texts, "tags": as_lists(tags, bounds)})
 
-    complete = F.filter("spans", lambda span: span.start.isNotNull() & span.end.isNotNull())
+    inside = F.filter("spans", lambda span: (span.start >= 0) & (span.end <= F.length("text")))
     filled = examples.select(
         F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(complete, F.array()).cast(SPANS).alias("spans"),
+        F.coalesce(inside, F.array()).cast(SPANS).alias("spans"),
     )
-    return map_batches(filled, cut, "features array<int>, tags array<boolean>")
+    return map_batches(filled, cut, "text string, tags array<boolean>")
 
 
 def _arrays(chains: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features, links and tags of chains, as ``Crf`` takes them."""
-    features = np.asarray(pc.list_flatten(chains["features"])).reshape(-1, _TEMPLATES).T
-    _, place = spread(np.asarray(pc.list_value_length(chains["tags"])))
-    return features, place > 0, np.asarray(pc.list_flatten(chains["tags"]))
+    words = _words(chains)
+    return _features(words), _follows(words), np.asarray(pc.list_flatten(chains["tags"]))
+
+
+def _follows(words: Words) -> np.ndarray:
+    return np.diff(words.text_no, prepend=-1) == 0
