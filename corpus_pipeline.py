@@ -11,13 +11,13 @@ from crmloom.llm.decontamination import drop_contaminated, find_benchmark_passag
 from crmloom.llm.exact_dedup import drop_exact_duplicates
 from crmloom.llm.mixing import apply_mix, plan_mix
 from crmloom.llm.near_dedup import drop_near_duplicates
-from crmloom.llm.queries import TOXIC_FROM, cyclic_weights, read_table, toxicity_tagger
+from crmloom.llm.queries import TOXIC_FROM, cyclic_weights, read_table, toxicity_model
 from crmloom.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger learned from the folder's labels finds toxic."""
-    return drop_toxic(docs, toxicity_tagger(spark, sf_dir), TOXIC_FROM)
+    """Drop the documents that a model learned from the folder's labels finds toxic."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
