@@ -1,21 +1,18 @@
 """Following pointers from row to row, to any depth and safely through cycles.
 
 Long paths are followed by pointer jumping: each pass joins the pointers to themselves and so
-multiplies the distance they span. The number of passes grows with the logarithm of the longest
-path, and every pass is written to shared storage.
+doubles the distance they span. The number of passes grows with the logarithm of the longest path.
+Every pass is written to shared storage, and leaves behind the rows that are done. The joins are
+salted, as ever more rows come to point at the same one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.operators.lookup import look_up
+from crmloom.operators.joins import salted_lookup
 from crmloom.operators.reshape import stack
 from crmloom.sources.scratch import materialize
 
-# Up to this size a chain is walked inside one task, which saves it all shuffles but one.
-SHORT_CHAIN = 2_048
-_JOINS_PER_PASS = 3
-
 
 def find_roots(nodes: DataFrame) -> DataFrame:
     """For rows of unique ``node`` and its ``parent``, give ``node``, ``root`` and ``depth``.
@@ -23,7 +20,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     A node whose parent is null or unknown is a root. Nodes on or below a cycle get nulls.
     """
     is_root = F.col("known").isNull()
-    paths = look_up(nodes, "parent", nodes, "node", known=F.lit(True)).select(
+    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
+    paths = salted_lookup(nodes, known, ["parent"], ["node"]).select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("reached"),
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("hops"),
@@ -31,18 +29,13 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
     paths = materialize(paths, "roots")
     settled, span = [], 1
-    while True:
+    # All depths below the span are settled. If the last of them is empty, no node lies deeper, and
+    # whatever still climbs is going in circles.
+    while not paths.where(F.col("at_root") & (F.col("hops") == span - 1)).isEmpty():
         settled.append(paths.where("at_root"))
         climbing = paths.where("NOT at_root")
-        shortcuts = stack([*settled, climbing])
-        for _ in range(_JOINS_PER_PASS):
-            climbing = _extend(climbing, shortcuts)
-        paths = materialize(climbing, "roots")
-        span *= _JOINS_PER_PASS + 1
-        # All depths below the span are now settled. If the last of them is empty, no node lies
-        # deeper, and whatever still climbs is going in circles.
-        if paths.where(F.col("at_root") & (F.col("hops") == span - 1)).isEmpty():
-            break
+        paths = materialize(_extend(climbing, stack([*settled, climbing])), "roots")
+        span *= 2
     return stack([*settled, paths]).select(
         "node",
         F.when(F.col("at_root"), F.col("reached")).alias("root"),
@@ -50,26 +43,28 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
-def walk_chains(links: DataFrame, start: str, short_chain: int = SHORT_CHAIN) -> DataFrame:
+def walk_chains(links: DataFrame, start: str) -> DataFrame:
     """Walk each chain from the node named ``start`` until the next is missing or already visited.
 
     ``links`` has ``chain``, ``node`` (unique in its chain), ``next`` and a whole-number ``weight``.
     Each row comes back as ``chain``, ``node``, its ``position`` from 1 and the ``weight_before``
     it; the last two are null if the walk does not reach it.
     """
-    links = materialize(links.withColumn("weight", F.col("weight").cast("bigint")), "chains")
-    long_chains = links.groupBy("chain").count().where(F.col("count") > short_chain)
-    if long_chains.isEmpty():
-        return _walk_in_task(links, start)
-    long_chains = materialize(long_chains, "chains")
-    short = _walk_in_task(links.join(long_chains, "chain", "left_anti"), start)
-    long = _walk_by_doubling(links.join(long_chains, "chain", "left_semi"), start)
-    return short.unionByName(long)
+    first_place = F.when(F.col("node") == start, _place(F.lit(1), F.lit(0)))
+    nodes = links.withColumns({"weight": F.col("weight").cast("bigint"), "place": first_place})
+    nodes, done, span = materialize(nodes, "chains"), [], 1
+    while not nodes.where(F.col("place.position") == span).isEmpty():
+        doubled = materialize(_double(nodes, span), "chains")
+        done.append(doubled.where("is_done"))
+        nodes, span = doubled.where("NOT is_done").drop("is_done"), 2 * span
+    return stack([*done, nodes]).select("chain", "node", "place.*")
 
 
 def _extend(paths: DataFrame, shortcuts: DataFrame) -> DataFrame:
-    onward = F.struct("reached", "hops", "at_root")
-    return look_up(paths, "reached", shortcuts, "node", onward=onward).select(
+    onward = shortcuts.select(
+        "node", F.struct("reached", "hops", "at_root")
+    ).toDF("reached", "onward")
+    return salted_lookup(paths, onward, ["reached"], ["node"]).select(
         "node",
         "onward.reached",
         (F.col("hops") + F.col("onward.hops")).alias("hops"),
@@ -77,67 +72,35 @@ def _extend(paths: DataFrame, shortcuts: DataFrame) -> DataFrame:
     )
 
 
-def _walk_in_task(links: DataFrame, start: str) -> DataFrame:
-    by_node = F.col("by_node")
+def _double(nodes: DataFrame, span: int) -> DataFrame:
+    """Before a pass, the first ``span`` nodes have a ``place`` and ``next`` is ``span`` ahead.
 
-    def step(path: Column, _: Column) -> Column:
-        last = F.try_element_at(path, F.lit(-1))
-        following = F.when(last.isNull(), start).otherwise(by_node[last]["next"])
-        goes_on = by_node[following].isNotNull() & ~F.array_contains(path, following)
-        return F.when(goes_on, F.concat(path, F.array(following))).otherwise(path)
-
-    entry = F.struct("node", F.struct("next", "weight"))
-    path = F.aggregate(F.map_keys(by_node), F.array().cast("array<string>"), step)
-    stops = F.transform(
-        path, lambda node: F.struct(node.alias("node"), by_node[node]["weight"].alias("weight"))
+    A node with nothing that far ahead can place no other, so it is done once it has its own place.
+    """
+    position, weight = F.col("place.position"), F.col("weight")
+    arrivals = (
+        nodes.where(position.isNotNull())
+        .groupBy("chain", F.col("next").alias("node"))
+        .agg(F.min(_place(position + span, F.col("place.weight_before") + weight)).alias("new"))
     )
-    weight_so_far = F.sum("stop.weight").over(Window.partitionBy("chain").orderBy("index"))
-    reached = (
-        links.groupBy("chain")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_node"))
-        .select("chain", F.posexplode(stops).alias("index", "stop"))
+    ahead = nodes.select("chain", "node", F.struct("next", "weight")).toDF("chain", "next", "ahead")
+    place = F.coalesce("place", "new")
+    return (
+        salted_lookup(nodes, ahead, ["chain", "next"], ["node"])
+        .join(arrivals, ["chain", "node"], "left")
         .select(
             "chain",
-            "stop.node",
-            (F.col("index") + 1).cast("bigint").alias("position"),
-            (weight_so_far - F.col("stop.weight")).alias("weight_before"),
+            "node",
+            "ahead.next",
+            (weight + F.col("ahead.weight")).alias("weight"),
+            place.alias("place"),
+            (place.isNotNull() & F.col("ahead.next").isNull()).alias("is_done"),
         )
     )
-    return links.select("chain", "node").join(reached, ["chain", "node"], "left")
-
-
-def _walk_by_doubling(links: DataFrame, start: str) -> DataFrame:
-    """Before a pass, the first ``span`` nodes have a ``place`` and ``next`` is ``span`` ahead."""
 
-    def place(position: Column, weight_before: Column) -> Column:
-        return F.struct(
-            position.cast("bigint").alias("position"),
-            weight_before.cast("bigint").alias("weight_before"),
-        )
 
-    nodes = links.withColumn("place", F.when(F.col("node") == start, place(F.lit(1), F.lit(0))))
-    position, weight = F.col("place.position"), F.col("weight")
-    span = 1
-    while not nodes.where(position == span).isEmpty():
-        arrivals = (
-            nodes.where(position.isNotNull())
-            .groupBy("chain", F.col("next").alias("node"))
-            .agg(F.min(place(position + span, F.col("place.weight_before") + weight)).alias("new"))
-        )
-        ahead = nodes.select(
-            "chain", F.col("node").alias("next"), F.struct("next", "weight").alias("ahead")
-        )
-        doubled = (
-            nodes.join(arrivals, ["chain", "node"], "left")
-            .join(ahead, ["chain", "next"], "left")
-            .select(
-                "chain",
-                "node",
-                "ahead.next",
-                (weight + F.col("ahead.weight")).alias("weight"),
-                F.coalesce("place", "new").alias("place"),
-            )
-        )
-        nodes = materialize(doubled, "chains")
-        span *= 2
-    return nodes.select("chain", "node", "place.*")
+def _place(position: Column, weight_before: Column) -> Column:
+    return F.struct(
+        position.cast("bigint").alias("position"),
+        weight_before.cast("bigint").alias("weight_before"),
+    )

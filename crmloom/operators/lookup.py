@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmloom.operators.joins import SALTS_PER_TASK, task_count
+
 SAMPLED_SHARE = 0.01
-_HOT_SHARE = 0.02
-_SALTS_PER_PARTITION = 4
 _PARENT_ID = "_parent_id"
 _SALT = "_salt"
 
@@ -26,9 +26,15 @@ class HotIds:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, spread_by: str) -> "HotIds":
-        """At most 50 ids, among them all that fill over 2% of a sample of ``column``."""
+        """The ids that fill over half a task's share of a sample of ``column``.
+
+        There are fewer than two of them per shuffle partition.
+        """
+        most = 2 * task_count(rows)
         sample = rows.select(column).dropna().sample(SAMPLED_SHARE, seed=0)
-        return cls(sample.freqItems([column], _HOT_SHARE).first()[0], spread_by)
+        counts = dict(sample.rollup(column).count().orderBy(F.desc("count")).take(most + 1))
+        total = counts.pop(None, 0)
+        return cls([value for value, count in counts.items() if count * most > total], spread_by)
 
 
 def look_up(
@@ -52,11 +58,11 @@ def look_up(
     found = parent.select(F.col(parent_id).alias(_PARENT_ID), *values)
     matches = F.col(column) == F.col(_PARENT_ID)
     if hot is not None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = SALTS_PER_TASK * task_count(rows)
 
         def salt_count(ids: str) -> Column:
             is_hot = F.isnull(ids) | F.col(ids).isin(hot.ids)
-            return F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1)
+            return F.when(is_hot, salts).otherwise(1)
 
         found = found.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count(_PARENT_ID) - 1)))
         matches &= F.pmod(F.hash(hot.spread_by), salt_count(column)) == F.col(_SALT)

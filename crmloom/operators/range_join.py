@@ -9,11 +9,10 @@ them dealt into *shards*, each of which gets a copy of its events.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.functions.columns import or_zero
+from crmloom.operators.joins import salted_lookup, split_by_membership, task_count
+from crmloom.sources.scratch import materialize
 
 ROWS_PER_PIECE = 256
-# Bounds the broadcasts. Groups beyond the most crowded are joined unsplit, with equal results.
-MAX_SPLIT_GROUPS = 50_000
 
 
 def range_join(
@@ -37,25 +36,25 @@ def range_join(
         return starts_in_time & ends_in_time
 
     day, month = F.to_date(event_time), F.col("_month")
-    dated = events.where(F.isnotnull(key) & F.isnotnull(event_time))
+    ranges = materialize(ranges.where(F.isnotnull(key)), "ranges")
+    dated, _ = split_by_membership(events.where(F.isnotnull(event_time)), ranges, key)
     dated = dated.withColumn("_month", F.trunc(day, "month"))
-    crowded_months = _piece_counts(dated, [key, "_month"], rows_per_piece, "_cells")
-    crowded_keys = _piece_counts(ranges, [key], rows_per_piece, "_shards")
+    shards = _piece_counts(ranges, [key], rows_per_piece, "_shards")
+    months = _piece_counts(dated, [key, "_month"], rows_per_piece, "_cells").join(shards, key)
+    months = materialize(months, "range-join")
 
+    cell = F.when(F.col("_cells") > 1, _one_piece(events, "_cells"))
     placed_events = (
-        dated.join(crowded_months, [key, "_month"], "left")
-        .join(crowded_keys, key, "left")
-        .select(
-            *events.columns,
-            _cell(month, _one_piece(events, "_cells")).alias("_cell"),
-            _every_piece("_shards").alias("_shard"),
-        )
+        salted_lookup(dated, months, [key, "_month"], events.columns)
+        .withColumn("_shard", _every_piece("_shards"))
+        .select(*events.columns, _cell(month, cell).alias("_cell"), "_shard")
     )
-    sharded = ranges.join(crowded_keys, key, "left").select(
-        *ranges.columns, or_zero(_one_piece(ranges, "_shards")).alias("_shard")
+    sharded = salted_lookup(ranges, shards, [key], ranges.columns).select(
+        *ranges.columns, _one_piece(ranges, "_shards").alias("_shard")
     )
+    crowded_months = months.where("_cells > 1").withColumn("_shard", _every_piece("_shards"))
     in_crowded_months = (
-        sharded.join(crowded_months, key)
+        sharded.join(crowded_months, [key, "_shard"])
         .where(overlaps(month, F.last_day(month)))
         .withColumn("_piece", _every_piece("_cells"))
         .select(*sharded.columns, _cell(month, F.col("_piece")).alias("_cell"))
@@ -63,7 +62,7 @@ def range_join(
     placed_ranges = sharded.withColumn("_cell", F.lit("")).unionByName(in_crowded_months)
 
     # A fixed number of partitions keeps adaptive execution from merging the pieces again.
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = task_count(events)
     place = [key, "_cell", "_shard"]
     matches = placed_events.repartition(partitions, *place).join(
         placed_ranges.repartition(partitions, *place).hint("merge"), place
@@ -72,14 +71,8 @@ def range_join(
 
 
 def _piece_counts(rows: DataFrame, group: list[str], rows_per_piece: int, name: str) -> DataFrame:
-    """The groups that need more than one piece, and how many."""
-    return F.broadcast(
-        rows.groupBy(*group)
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias(name))
-        .where(F.col(name) > 1)
-        .orderBy(F.desc(name), *group)
-        .limit(MAX_SPLIT_GROUPS)
-    )
+    """How many pieces each group needs."""
+    return rows.groupBy(*group).agg(F.ceil(F.count("*") / rows_per_piece).alias(name))
 
 
 def _one_piece(rows: DataFrame, count: str) -> Column:
@@ -87,7 +80,7 @@ def _one_piece(rows: DataFrame, count: str) -> Column:
 
 
 def _every_piece(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), or_zero(F.col(count) - 1)))
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _cell(month: Column, piece: Column) -> Column:

@@ -67,6 +67,20 @@ class Sequences:
         previous = F.coalesce(F.lag(value).over(self._in_slice(self.keys)), "_carry")
         return replace(self, sliced=rows.withColumn(name, previous).drop("_carry"))
 
+    def with_latest(self, name: str, value: Column) -> "Sequences":
+        """Add the last ``value`` of the key, up to and including this row, that is not null."""
+
+        def last_before(slices: GroupedData, in_order: WindowSpec) -> DataFrame:
+            last = F.max_by(value, F.when(value.isNotNull(), nulls_last_key(*self.order)))
+            earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+            return slices.agg(F.last(last, ignorenulls=True).over(earlier).alias("_carry"))
+
+        rows = _with_carry(self.sliced, self.source.where(self.spans_a_cut), self.keys, last_before)
+        latest = F.coalesce(
+            F.last(value, ignorenulls=True).over(self._in_slice(self.keys)), "_carry"
+        )
+        return replace(self, sliced=rows.withColumn(name, latest).drop("_carry"))
+
     def with_position(self, name: str, across_keys: bool = False) -> "Sequences":
         """Add the row's place, from 1, within its key or ``across_keys``."""
 

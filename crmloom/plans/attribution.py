@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import MONEY_TOTAL, or_zero
+from crmloom.operators.joins import salted_lookup
 from crmloom.operators.range_join import range_join
 from crmloom.operators.timeline import nearest_around, totals_around
 
@@ -104,24 +105,26 @@ def with_paired_totals(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def attribution_report(won_extract: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The report: ``with_paired_totals`` over the won extract, in the report's own columns."""
-    deals = won_extract.select(
+def attribution_report(won_with_totals: DataFrame) -> DataFrame:
+    """The report's own columns, from won deals with their parents' fields and paired totals."""
+    return won_with_totals.select(
         F.col("opportunity_id").alias("oppo_id"),
         "account_id",
         "account_name",
         F.col("opportunity_name").alias("oppo_name"),
         "stage_name",
         F.col("created_date").alias("oppo_created_date"),
-        "close_date",
+        F.col("close_date").alias("oppo_close_date"),
         F.col("amount").alias("oppo_revenue"),
         F.col("owner_id").alias("oppo_owner_id"),
         F.col("owner_name").alias("oppo_owner"),
         "currency_iso_code",
         F.col("opportunity_type").alias("oppo_type"),
         "ramp_up_years",
+        "forecast_type",
+        "attributable_forecasts",
+        "not_attributable_forecasts",
     )
-    return with_paired_totals(deals, forecasts).withColumnRenamed("close_date", "oppo_close_date")
 
 
 def later_forecasts(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -162,7 +165,7 @@ def credit_to_latest_deal(deals: DataFrame, forecasts: DataFrame) -> DataFrame:
         event_time="close_date",
         event_id="opportunity_id",
     )
-    return entered.join(closed, ["account_id", "entry_day"], "left").select(
+    return salted_lookup(entered, closed, ["account_id", "entry_day"], ["forecast_id"]).select(
         "forecast_id",
         "account_id",
         "amount",

@@ -72,12 +72,12 @@ def not_won_deals(crm: Crm, year: FiscalYear) -> DataFrame:
 
 def won_deal_extract(crm: Crm, year: FiscalYear) -> DataFrame:
     """``won_deals`` with their account's name and their owner's name and region."""
-    return _with_account_and_owner(crm, won_deals(crm, year)).select(*WON_DEAL_COLUMNS)
+    return with_account_and_owner(crm, won_deals(crm, year)).select(*WON_DEAL_COLUMNS)
 
 
 def not_won_deal_extract(crm: Crm, year: FiscalYear) -> DataFrame:
     """``not_won_deals`` in the columns of the won extract, plus the business line."""
-    return _with_account_and_owner(crm, not_won_deals(crm, year)).select(*DEAL_COLUMNS)
+    return with_account_and_owner(crm, not_won_deals(crm, year)).select(*DEAL_COLUMNS)
 
 
 def forecast_extract(crm: Crm, excluded_accounts: Collection[str] = ()) -> DataFrame:
@@ -126,7 +126,8 @@ def timed_lead_changes(log: DataFrame) -> DataFrame:
     return lead_changes(log).where(F.col("created_date").isNotNull())
 
 
-def _with_account_and_owner(crm: Crm, deals: DataFrame) -> DataFrame:
+def with_account_and_owner(crm: Crm, deals: DataFrame) -> DataFrame:
+    """Add the name of each deal's account, and the name and region of its owner."""
     return with_parent_fields(
         crm,
         "opportunity",

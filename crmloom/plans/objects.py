@@ -1,19 +1,20 @@
 """Stored objects together with their parents, reached by dotted paths such as ``lead.owner``."""
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import or_zero
+from crmloom.functions.query_text import dotted_paths
+from crmloom.operators.joins import task_count
 from crmloom.operators.lookup import HotIds, having_parent, look_up
 from crmloom.sources.files import Location
 from crmloom.sources.schemas import Link, id_column, links_of
 from crmloom.sources.stored import Crm
 
-# A parent this small on disk is sure to be broadcast, so its hot ids are not worth looking for.
-SMALL_PARENT_BYTES = 512 * 1024
-
 # The links that the reports follow.
 REPORT_LINKS = (
     ("opportunity", "account"),
@@ -27,7 +28,7 @@ REPORT_LINKS = (
 
 
 class UnknownPathError(LookupError):
-    """A path names a parent that the object does not have."""
+    """A path names a parent or field that the object does not have."""
 
 
 def with_parents(crm: Crm, table: str, rows: DataFrame, paths: Iterable[str]) -> DataFrame:
@@ -65,13 +66,24 @@ def scan_object(
     crm: Crm,
     table: str,
     fields: Sequence[str],
-    where: Column | str | None = None,
+    where: str | None = None,
     separator: str = ".",
 ) -> DataFrame:
-    """One object's matching rows as a flat table, with a column named after each field path."""
-    rows = crm[table] if where is None else crm[table].where(where)
-    joined = with_parents(crm, table, rows, _parent_paths(fields))
-    return joined.select(*(F.col(path).alias(path.replace(".", separator)) for path in fields))
+    """One object's matching rows as a flat table, with a column named after each field path.
+
+    The SQL condition ``where`` may name any own or parent field, selected or not. Spark moves each
+    of its parts down to the table that it is about.
+    """
+    where = where or "true"
+    joined = with_parents(crm, table, crm[table], _parent_paths([*fields, *dotted_paths(where)]))
+    try:
+        return joined.where(where).select(
+            *(F.col(path).alias(path.replace(".", separator)) for path in fields)
+        )
+    except AnalysisException as error:
+        if not error.getCondition().startswith(("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND")):
+            raise
+        raise UnknownPathError(f"{table} has no such field: {error.getMessage()}") from None
 
 
 def audit_links(crm: Crm, links: Iterable[tuple[str, str]] = REPORT_LINKS) -> DataFrame:
@@ -105,10 +117,15 @@ def audit_links(crm: Crm, links: Iterable[tuple[str, str]] = REPORT_LINKS) -> Da
     )
 
 
-def _hot_parents(crm: Crm, link: Link) -> HotIds | None:
-    if Location(crm.spark, crm.path(link.parent)).size() <= SMALL_PARENT_BYTES:
-        return None
-    return HotIds.of(crm[link.child], link.column, id_column(link.child))
+def _hot_parents(crm: Crm, link: Link) -> HotIds:
+    modified_at = Location(crm.spark, crm.path(link.child)).modified_at()
+    return _sample_hot_ids(crm.spark, crm.folder, link, modified_at, task_count(crm[link.child]))
+
+
+@lru_cache(maxsize=256)
+def _sample_hot_ids(spark: SparkSession, folder: str, link: Link, *valid_for: int) -> HotIds:
+    """Sampling takes a Spark job, so it is done again only when ``valid_for`` has changed."""
+    return HotIds.of(Crm(spark, folder)[link.child], link.column, id_column(link.child))
 
 
 def _link(table: str, name: str) -> Link:

@@ -3,13 +3,16 @@
 Of a page's saves, the last readable one counts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import or_zero
 from crmloom.functions.replies import OK
 from crmloom.operators.chains import walk_chains
+from crmloom.operators.joins import salted_lookup
+from crmloom.operators.reshape import stack_named
 from crmloom.sources.pages import FIRST_PAGE
+from crmloom.sources.scratch import materialize
 
 BAD_PAGE = "bad_page"
 DANGLING_CURSOR = "dangling_cursor"
@@ -17,31 +20,24 @@ NO_FIRST_PAGE = "no_first_page"
 
 
 def chain_problems(decoded: DataFrame) -> DataFrame:
-    """Pages never readable, cursors to pages never saved, and runs without a first page.
-
-    Every run is given a first page, saved or not, and every cursor is put beside the page that it
-    names. So no join is needed, which would have the bodies parsed twice.
-    """
-    name, cursor, is_saved = F.col("page_name"), F.col("next_page"), F.col("save_count") > 0
-    as_saved = F.struct(name, "page_id")
-    as_expected = F.struct(F.lit(FIRST_PAGE).alias("page_name"), F.lit(None).alias("page_id"))
-    saves = decoded.select("run_id", "status", cursor, F.inline(F.array(as_saved, as_expected)))
-
-    is_cursor = F.col("role") == 1
-    target_is_saved = F.bool_or(~is_cursor & is_saved).over(Window.partitionBy("run_id", "target"))
-    problem = (
-        F.when(is_cursor, F.when(~target_is_saved, DANGLING_CURSOR))
-        .when(~is_saved, NO_FIRST_PAGE)
-        .when(~F.col("is_readable"), BAD_PAGE)
+    """Pages never readable, cursors to pages never saved, and runs without a first page."""
+    pages = materialize(_counted_saves(decoded, "next_page"), "page-summaries")
+    saved = pages.select(
+        "run_id", F.col("page_name").alias("next_page"), F.lit(True).alias("is_saved")
     )
-    return (
-        _counted_saves(saves, "next_page")
-        .select("*", F.posexplode(F.array(name, cursor)).alias("role", "target"))
-        .where(F.col("target").isNotNull())
-        .withColumns({"problem": problem, "missing_page": F.when(is_cursor, cursor)})
-        .where(F.col("problem").isNotNull())
-        .select("run_id", "page_name", "problem", "missing_page")
+    cursors = pages.where(F.col("next_page").isNotNull())
+    followed = salted_lookup(cursors, saved, ["run_id", "next_page"], ["page_name"])
+    runs = pages.groupBy("run_id").agg(
+        F.bool_or(F.col("page_name") == FIRST_PAGE).alias("has_first")
     )
+    problems = {
+        BAD_PAGE: pages.where("NOT is_readable"),
+        DANGLING_CURSOR: followed.where("is_saved IS NULL").withColumnRenamed(
+            "next_page", "missing_page"
+        ),
+        NO_FIRST_PAGE: runs.where("NOT has_first").withColumn("page_name", F.lit(FIRST_PAGE)),
+    }
+    return stack_named(problems, "problem").select("run_id", "page_name", "problem", "missing_page")
 
 
 def completeness(decoded: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crmloom.functions.fiscal import FiscalYear
 from crmloom.jobs.refresh import LABELS_BY_YEAR, backfill_deal_labels
 from crmloom.plans import attribution
-from crmloom.plans.extracts import has_account, won_deal_extract, won_deals
+from crmloom.plans.extracts import has_account, with_account_and_owner, won_deals
 from crmloom.plans.objects import with_parent_fields
 from crmloom.queries import shared_sql as sql
 from crmloom.queries.defaults import FISCAL_START_MONTH, REPORTING_YEAR, output_folder
@@ -21,7 +21,8 @@ def won_forecast_attribution(
 ) -> DataFrame:
     """The attribution report: label each won deal and total the forecasts around its close."""
     crm = Crm(spark, data_dir)
-    return attribution.attribution_report(won_deal_extract(crm, year), crm["forecast"])
+    totalled = attribution.with_paired_totals(won_deals(crm, year), crm["forecast"])
+    return attribution.attribution_report(with_account_and_owner(crm, totalled))
 
 
 WON_FORECAST_ATTRIBUTION_SQL = f"""

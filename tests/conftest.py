@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from crmloom import TableFolder
 from crmloom.operators import lookup, slices
-from crmloom.plans import objects
 from crmloom.sources.scratch import CHECKPOINT_DIR
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -37,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,7 +60,6 @@ def output(spark, tmp_path):
 def as_if_large(monkeypatch):
     """Make even a few rows be sliced and salted as large inputs are."""
     monkeypatch.setattr(slices, "ROWS_PER_SLICE", 7)
-    monkeypatch.setattr(objects, "SMALL_PARENT_BYTES", 0)
     monkeypatch.setattr(lookup, "SAMPLED_SHARE", 0.5)
 
 

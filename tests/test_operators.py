@@ -199,8 +199,7 @@ def test_find_roots(spark, depth):
     )
 
 
-@pytest.mark.parametrize("short_chain", [0, 10, 1_000])
-def test_walk_chains(spark, short_chain):
+def test_walk_chains(spark):
     def line(length, end):
         return dict(itertools.pairwise(["first", *(f"p{n}" for n in range(1, length)), end]))
 
@@ -223,7 +222,7 @@ def test_walk_chains(spark, short_chain):
         links += [(chain, node, following[node], weights[node]) for node in following]
         expected += [(chain, node, *places.get(node, (None, None))) for node in following]
     table = spark.createDataFrame(links, "chain string, node string, next string, weight int")
-    assert bag(walk_chains(table, "first", short_chain)) == bag(expected)
+    assert bag(walk_chains(table, "first")) == bag(expected)
 
 
 @pytest.mark.parametrize(
