@@ -16,7 +16,7 @@ from crmloom.jobs.intake import PageFaultError
 from crmloom.plans.adhoc import QueryError
 from crmloom.plans.extracts import won_deals
 from crmloom.queries import all_queries
-from crmloom.queries.defaults import REPORTING_YEAR
+from crmloom.queries.defaults import FISCAL_START_MONTH
 from crmloom.sources.pages import read_pages
 from crmloom.sources.roster import read_roster
 from crmloom.sources.service import LEAD_HISTORY
@@ -41,6 +41,7 @@ _SPARK_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _INPUT_ERRORS = (
+    ArgumentTypeError,
     FileNotFoundError,
     PageFaultError,
     QueryError,
@@ -92,7 +93,9 @@ def _extracts(options: Namespace) -> None:
 def _sql(options: Namespace) -> None:
     """Run Spark SQL over the stored objects and save the answer as JSON."""
     crm, text = Crm(_session(options), options.data), options.text or sys.stdin.read()
-    export_answer(crm, text, dict(options.param), options.output, options.service_names)
+    naming = {"service_names": options.service_names, "separator": options.separator}
+    year = _year(options) if options.as_of else None
+    export_answer(crm, text, dict(options.param), options.output, year=year, **naming)
     _show_tables(TableFolder(crm.spark, options.output))
 
 
@@ -101,11 +104,13 @@ def _query(options: Namespace) -> None:
     query, output = all_queries()[options.name], _output(options)
     offered = {
         "output": options.output,
-        "year": _year(options),
         "start_month": options.fiscal_start_month,
         "strict": options.strict,
     }
-    taken = offered.keys() & inspect.signature(query).parameters.keys()
+    parameters = inspect.signature(query).parameters
+    if "year" in parameters:
+        offered["year"] = _year(options)
+    taken = offered.keys() & parameters.keys()
     result = query(_session(options), options.data, **{name: offered[name] for name in taken})
     output.write({options.name: result})
     _show_tables(output)
@@ -150,7 +155,7 @@ def _list(_: Namespace) -> None:
 
 
 def _tables(options: Namespace) -> None:
-    """Show where the current files of each table in an output folder lie."""
+    """Show where each table of an output folder lies."""
     _show_tables(TableFolder(_session(options), options.output), options.superseded)
 
 
@@ -171,14 +176,13 @@ def _parser() -> ArgumentParser:
     year.add_argument(
         "--as-of",
         type=date.fromisoformat,
-        default=REPORTING_YEAR.as_of,
-        help="any day of the fiscal year to report on (default: %(default)s)",
+        help="any day of the fiscal year; required wherever the result depends on one",
     )
     year.add_argument(
         "--fiscal-start-month",
         type=int,
         choices=range(1, 13),
-        default=REPORTING_YEAR.start_month,
+        default=FISCAL_START_MONTH,
         metavar="1..12",
         help="(default: %(default)s)",
     )
@@ -215,10 +219,13 @@ def _parser() -> ArgumentParser:
     command.add_argument("--exclude-account", action="append", default=[], metavar="ID")
     command.add_argument("--only", choices=EXTRACT_TABLES)
 
-    command = add("sql", _sql, data, output)
+    command = add("sql", _sql, data, output, year)
     command.add_argument("text", nargs="?", help="the query (default: read standard input)")
     command.add_argument("--param", type=_binding, action="append", default=[], help="NAME=VALUE")
     command.add_argument("--service-names", action="store_true", help="use the service's names")
+    command.add_argument(
+        "--separator", default=".", help="joins the parts of a parent field's path"
+    )
 
     command = add("query", _query, data, output, file_format, strict, year)
     command.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'crmloom list'")
@@ -253,11 +260,13 @@ def _output(options: Namespace) -> TableFolder:
 
 
 def _year(options: Namespace) -> FiscalYear:
+    if options.as_of is None:
+        raise ArgumentTypeError("this depends on a fiscal year; name any day of it with --as-of")
     return FiscalYear(options.as_of, options.fiscal_start_month)
 
 
 def _show_tables(folder: TableFolder, superseded: bool = False) -> None:
     for name in folder.names():
-        table = folder.table(name)
-        for path in table.superseded() if superseded else table.paths():
+        table = folder.stored(name)
+        for path in table.superseded() if superseded else [table.path]:
             print(f"{name}\t{path}")

@@ -35,14 +35,10 @@ def export_deals(crm: Crm, folder: str) -> Table:
 
 
 def export_answer(
-    crm: Crm,
-    text: str,
-    parameters: Mapping[str, Any] | None,
-    folder: str,
-    service_names: bool = False,
+    crm: Crm, text: str, parameters: Mapping[str, Any] | None, folder: str, **options: Any
 ) -> Table:
-    """Run a caller's query (see ``crmloom.plans.adhoc``) and write its whole answer."""
-    return _export(run_query(crm, text, parameters, service_names), folder, ANSWER)
+    """Run a caller's query, with the ``options`` of ``run_query``, and write its whole answer."""
+    return _export(run_query(crm, text, parameters, **options), folder, ANSWER)
 
 
 def _parent(link: str, **fields: str) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmloom.operators.latest import latest_per_key
 from crmloom.operators.reshape import stack
 from crmloom.plans.page_audits import BAD_PAGE, chain_problems
 from crmloom.sources.pages import (
@@ -17,6 +18,7 @@ from crmloom.sources.pages import (
     rows_per_record,
     typed_records,
     unreadable_pages,
+    with_typed_times,
 )
 from crmloom.sources.scratch import materialize
 from crmloom.sources.service import ServiceObject, record_schema
@@ -45,8 +47,11 @@ class Intake:
         They are stored with one row per record, so that each later step reads only its own fields.
         """
         wanted = pages.where(F.col("object_name").isin([each.name for each in objects]))
-        rows = materialize(rows_per_record(decode_pages(wanted, record_schema(objects))), "pages")
-        saves = rows.where("record_no IS NULL OR record_no = 1").drop("record_no", "record")
+        rows = rows_per_record(decode_pages(wanted, record_schema(objects)))
+        rows = materialize(with_typed_times(rows, objects), "pages")
+        saves = rows.where("record_no IS NULL OR record_no = 1").drop(
+            "record_no", "record", "times"
+        )
         return cls(saves, rows.where("record_no IS NOT NULL"), objects)
 
     def copies(self, service_object: ServiceObject) -> DataFrame:
@@ -57,6 +62,13 @@ class Intake:
         """One row per record id, from its last saved copy."""
         return latest_records(self.nested, service_object).drop(*COPY_ORDER)
 
+    def last_nested(self) -> DataFrame:
+        """The last saved copy of each ``record`` that has an id, still nested."""
+        named = self.nested.select(
+            "object_name", "record.Id", *COPY_ORDER, "record"
+        ).dropna(subset="Id")
+        return materialize(latest_per_key(named, ["object_name", "Id"], COPY_ORDER), "records")
+
     def quarantine(self) -> DataFrame:
         """The unreadable saves, with their bodies."""
         return unreadable_pages(self.saves)

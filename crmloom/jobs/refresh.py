@@ -23,9 +23,10 @@ from crmloom.plans.feed import (
     deliveries_without_id,
     latest_deliveries,
 )
+from crmloom.sources.keyed import REMOVED, KeyedTable
 from crmloom.sources.scratch import materialize
 from crmloom.sources.stored import Crm
-from crmloom.sources.tables import REMOVED, Table, TableFolder
+from crmloom.sources.tables import TableFolder
 
 DEALS = "Deals"
 QUARANTINED_DELIVERIES = "Quarantined Deliveries"
@@ -34,6 +35,10 @@ LABELS_BY_YEAR = "Won Deal Labels By Year"
 LAST_OWNERS = "Last Owners"
 LEADS = "Leads"
 
+_DEAL_KEY = ["opportunity_id"]
+_LEAD_KEY = ["lead_id"]
+_OWNER_KEY = ["lead_id", "team"]
+
 # The values of ``change_kind``, which tells how a row differs from the first load.
 KEPT = "kept"
 UPDATED = "updated"
@@ -48,7 +53,7 @@ def store_deals(output: TableFolder, deals: DataFrame) -> None:
         "is_deleted": F.lit(False),
         "change_kind": F.lit(KEPT),
     }
-    output.table(DEALS).replace(deals.withColumns(bookkeeping))
+    output.keyed(DEALS, _DEAL_KEY).replace(deals.withColumns(bookkeeping))
 
 
 def merge_deal_feed(output: TableFolder, feed: DataFrame) -> None:
@@ -57,8 +62,8 @@ def merge_deal_feed(output: TableFolder, feed: DataFrame) -> None:
     Each row remembers its delivery and a deleted deal stays as a marked row, so a version that
     arrives in a later feed than its successor cannot undo it. ``current_deals`` hides both.
     """
-    output.table(QUARANTINED_DELIVERIES).merge(deliveries_without_id(feed), ["delivery_id"])
-    _merge_newer(output.table(DEALS), latest_deliveries(feed), ["opportunity_id"], DELIVERY_ORDER)
+    output.keyed(QUARANTINED_DELIVERIES, ["delivery_id"]).merge(deliveries_without_id(feed))
+    _merge_newer(output.keyed(DEALS, _DEAL_KEY), latest_deliveries(feed), DELIVERY_ORDER)
 
 
 def current_deals(output: TableFolder) -> DataFrame:
@@ -69,7 +74,7 @@ def current_deals(output: TableFolder) -> DataFrame:
 def store_deal_labels(output: TableFolder, crm: Crm, year: FiscalYear) -> None:
     """Store the forecast label of each deal won in the year."""
     labelled = label_deals(extracts.won_deals(crm, year), crm["forecast"])
-    output.table(DEAL_LABELS).replace(labelled.select("opportunity_id", "forecast_type"))
+    output.keyed(DEAL_LABELS, _DEAL_KEY).replace(labelled.select("opportunity_id", "forecast_type"))
 
 
 def refresh_deal_labels(
@@ -90,9 +95,8 @@ def refresh_deal_labels(
         )
     new_type = F.col("new_type")
     changes = materialize(compared.where(~new_type.eqNullSafe(F.col("old_type"))), "labels")
-    output.table(DEAL_LABELS).merge(
-        changes.withColumns({"forecast_type": new_type, REMOVED: new_type.isNull()}),
-        ["opportunity_id"],
+    output.keyed(DEAL_LABELS, _DEAL_KEY).merge(
+        changes.withColumns({"forecast_type": new_type, REMOVED: new_type.isNull()})
     )
     return changes
 
@@ -121,7 +125,7 @@ def backfill_deal_labels(
 def store_last_owners(output: TableFolder, log: DataFrame, roster: DataFrame) -> None:
     """Store the last owner of each lead and team, with the place of its write in the replay."""
     last = ownership.last_writes(log, roster)
-    output.table(LAST_OWNERS).replace(last.withColumn("change_kind", F.lit(KEPT)))
+    output.keyed(LAST_OWNERS, _OWNER_KEY).replace(last.withColumn("change_kind", F.lit(KEPT)))
 
 
 def merge_owner_changes(output: TableFolder, new_log_rows: DataFrame, roster: DataFrame) -> None:
@@ -131,26 +135,24 @@ def merge_owner_changes(output: TableFolder, new_log_rows: DataFrame, roster: Da
     fixed when a write is stored, so call ``store_last_owners`` again once the roster has changed.
     """
     last = ownership.last_writes(new_log_rows, roster)
-    _merge_newer(output.table(LAST_OWNERS), last, ["lead_id", "team"], ownership.write_order())
+    _merge_newer(output.keyed(LAST_OWNERS, _OWNER_KEY), last, ownership.write_order())
 
 
 def store_leads(output: TableFolder, leads: DataFrame) -> None:
     """Store the copy of the leads that ``correct_lead_owners`` works on."""
-    output.table(LEADS).replace(leads)
+    output.keyed(LEADS, _LEAD_KEY).replace(leads)
 
 
 def correct_lead_owners(output: TableFolder, log: DataFrame, roster: DataFrame) -> DataFrame:
     """Set the stored leads' SDR and sales owner to what the log says; return the corrections."""
     to_correct = materialize(ownership.leads_to_correct(output.read(LEADS), log, roster), "leads")
     corrected = {field: F.col("corrected")[field] for field in ownership.HAND_KEPT_FIELDS}
-    output.table(LEADS).merge(to_correct.withColumns(corrected), ["lead_id"])
+    output.keyed(LEADS, _LEAD_KEY).merge(to_correct.withColumns(corrected))
     return ownership.list_corrections(to_correct)
 
 
-def _merge_newer(
-    table: Table, incoming: DataFrame, key: Sequence[str], order: Sequence[Column | str]
-) -> None:
+def _merge_newer(table: KeyedTable, incoming: DataFrame, order: Sequence[Column | str]) -> None:
     in_first_load = F.col("replaced.change_kind").isin(KEPT, UPDATED)
-    changes = newer_than_stored(incoming, table.read(), key, order)
+    changes = newer_than_stored(incoming, table.read(), table.key, order)
     kind = F.when(in_first_load, UPDATED).otherwise(INSERTED)
-    table.merge(changes.withColumn("change_kind", kind), key)
+    table.merge(changes.withColumn("change_kind", kind))

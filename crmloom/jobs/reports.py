@@ -9,13 +9,17 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crmloom.functions.fiscal import FiscalYear
 from crmloom.jobs.intake import Intake, report_faults
+from crmloom.operators.latest import latest_per_key
 from crmloom.plans import extracts
-from crmloom.plans.attribution import attribution_report
+from crmloom.plans.attribution import attribution_report, with_paired_totals
 from crmloom.plans.ownership import SameTeam, ownership_report
 from crmloom.session import run_together
+from crmloom.sources.pages import COPY_ORDER
+from crmloom.sources.scratch import materialize
 from crmloom.sources.service import FORECAST, LEAD_HISTORY, OPPORTUNITY
 from crmloom.sources.tables import TableFolder
 
@@ -87,11 +91,12 @@ def write_attribution_tables(
             FORECASTS_TABLE: forecast_extract.withColumnsRenamed(FORECAST.paths),
         }
     )
-    report = attribution_report(
+    totalled = with_paired_totals(
         output.read(DEALS_TABLE).toDF(*won_extract.columns),
         output.read(FORECASTS_TABLE).toDF(*forecast_extract.columns),
     )
-    output.write({ATTRIBUTION_TABLE: report.withColumnsRenamed(ATTRIBUTION_HEADINGS)})
+    report = attribution_report(totalled).withColumnsRenamed(ATTRIBUTION_HEADINGS)
+    output.write({ATTRIBUTION_TABLE: report})
 
 
 def write_ownership_report(
@@ -106,11 +111,25 @@ def write_ownership_report(
     Replaces ``Final Output``, and beside it ``Ownership Quarantine`` and ``Ownership Faults``.
     """
     intake = Intake.of(pages, LEAD_HISTORY)
-    report = ownership_report(intake.records(LEAD_HISTORY), roster, same_team)
+    report = ownership_report(owner_log(intake), roster, same_team)
     tables = {OWNERSHIP_TABLE: report.withColumnsRenamed(OWNERSHIP_HEADINGS)}
     _write_audited("Ownership", partial(output.write, tables), intake, output, strict)
 
 
+def owner_log(intake: Intake) -> DataFrame:
+    """The last copy of each log record, with no more than the ownership report reads.
+
+    A later copy may no longer be an owner change, so other rows must reach the choice of the last
+    copy. They go without their values, which can be long notes.
+    """
+    copies = intake.copies(LEAD_HISTORY).where(F.col("history_id").isNotNull())
+    needed = ("lead_id", "field_name", "data_type", "old_value", "new_value", "created_date")
+    values = (F.when(extracts.is_owner_change(), F.col(name)).alias(name) for name in needed)
+    return latest_per_key(
+        copies.select("history_id", *COPY_ORDER, *values), ["history_id"], COPY_ORDER
+    )
+
+
 def extract_deals_and_forecasts(
     pages: DataFrame,
     year: FiscalYear,
@@ -135,9 +154,12 @@ def _main_deals(intake: Intake, year: FiscalYear) -> DataFrame:
 def _write_audited(
     name: str, write: Callable[[], None], intake: Intake, output: TableFolder, strict: bool
 ) -> None:
-    faults = intake.faults()
+    def write_faults() -> None:
+        output.write({f"{name} Faults": checked if strict else intake.faults()})
+
     if strict:
-        report_faults(faults, strict)
-    audit = {f"{name} Quarantine": intake.quarantine(), f"{name} Faults": faults}
-    run_together(output.spark, [write, partial(output.write, audit)])
+        checked = materialize(intake.faults(), "faults")
+        report_faults(checked, strict)
+    write_quarantine = partial(output.write, {f"{name} Quarantine": intake.quarantine()})
+    run_together(output.spark, [write, write_quarantine, write_faults])
     report_faults(output.read(f"{name} Faults"), strict)

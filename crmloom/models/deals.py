@@ -95,7 +95,8 @@ def fit_forecast_to_revenue(won: DataFrame, forecasts: DataFrame, days: int = 90
 def _deal_features() -> dict[str, Column]:
     # On a logarithmic scale a currency is a mere offset, which its own feature takes up.
     log_amount = F.when(F.col("amount") > 0, F.ln("amount") - _TYPICAL_LOG_AMOUNT)
-    ramp_up = F.when(F.abs("ramp_up_years") < float("inf"), F.col("ramp_up_years"))
+    years = F.col("ramp_up_years")
+    ramp_up = F.when(F.abs(years) < float("inf"), F.signum(years) * F.log1p(F.abs(years)))
     return {
         "type": F.col("opportunity_type"),
         "line": F.col("business_line"),

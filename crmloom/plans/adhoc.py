@@ -12,15 +12,19 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from crmloom.functions.columns import distinct_names
+from crmloom.functions.fiscal import FiscalYear
+from crmloom.functions.query_text import bare_names
 from crmloom.plans.objects import with_parents
 from crmloom.sources.schemas import SCHEMAS, links_of
 from crmloom.sources.service import SERVICE_FIELD_NAMES, SERVICE_OBJECT_NAMES
 from crmloom.sources.stored import Crm
 
 MAX_HOPS = 2
+# Spark carries this piece of metadata from a parent's field to the column that selects it.
+_PATH = "path"
 
 
 class QueryError(ValueError):
@@ -28,17 +32,26 @@ class QueryError(ValueError):
 
 
 def run_query(
-    crm: Crm, text: str, parameters: Mapping[str, Any] | None = None, service_names: bool = False
+    crm: Crm,
+    text: str,
+    parameters: Mapping[str, Any] | None = None,
+    service_names: bool = False,
+    year: FiscalYear | None = None,
+    separator: str = ".",
 ) -> DataFrame:
     """Answer a query, binding ``parameters`` to its ``:name`` markers.
 
-    With ``service_names``, objects and fields go by the service's names, as in
-    ``SELECT Id, Account__r.Name FROM Forecast__c``. Result columns that share a name are numbered.
+    With ``service_names``, objects and fields go by the service's names, as in ``SELECT Id,
+    Account__r.Name FROM Forecast__c``. With a ``year``, ``:fy_start`` is its first day and
+    ``:fy_end`` the day after its last. A parent's field without an alias is named by its whole
+    path, joined by ``separator``, and ``*`` gives an object's own fields. Columns that still share
+    a name are numbered.
     """
-    names = _Names(service_names)
+    names, mentions = _Names(service_names), bare_names(text)
+    bounds = {"fy_start": year.start, "fy_end": year.end} if year else {}
     # Spark would keep a join to a parent that the query never uses, so only those whose name occurs
     # somewhere in the text are offered.
-    words = set(re.findall(r"\w+", text.lower()))
+    words = set(re.findall(r"\w+", mentions))
     objects = {
         names.of_table(table): _object_view(crm, table, names, words)
         for table in names.tables
@@ -52,10 +65,26 @@ def run_query(
     else:
         statement = f"({statement}\n)"
     try:
-        answer = crm.spark.sql(statement, dict(parameters or {}), **objects)
+        answer = crm.spark.sql(statement, bounds | dict(parameters or {}), **objects)
     except AnalysisException as error:
         raise QueryError(f"{error.getMessage()}\n{names.describe()}") from None
-    return answer.toDF(*distinct_names(answer.columns))
+    headings = [_heading(field, mentions, separator) for field in answer.schema]
+    shown = [f"_{number}" for number, heading in enumerate(headings) if heading is not None]
+    numbered = answer.toDF(*(f"_{number}" for number in range(len(headings))))
+    return numbered.select(*shown).toDF(*distinct_names(filter(None, headings)))
+
+
+def _heading(field: StructField, mentions: str, separator: str) -> str | None:
+    """What a column of the answer is called; nothing for a parent that only ``*`` brought in."""
+    *parents, leaf = field.metadata.get(_PATH, [""])
+    name = re.escape(leaf.lower())
+    if field.name.lower() != leaf.lower():
+        return field.name
+    if not parents:
+        return field.name if re.search(rf"\b{name}\b(?!\.)", mentions) else None
+    path = re.escape(".".join(parents).lower())
+    is_aliased = re.search(rf"\b{path}\.{name}\s+(as\s+)?{name}\b", mentions)
+    return field.name if is_aliased else separator.join([*parents, leaf])
 
 
 class _Names:
@@ -96,11 +125,14 @@ def _mentioned_paths(
                 yield f"{name}.{onward}"
 
 
-def _renamed(table: str, record: Column, schema: StructType, names: _Names) -> Iterator[Column]:
+def _renamed(
+    table: str, record: Column, schema: StructType, names: _Names, *parents: str
+) -> Iterator[Column]:
     links = links_of(table)
     for field in schema:
-        value = record[field.name]
+        value, path = record[field.name], [*parents, names.of_field(table, field.name)]
         if field.name in links:
-            fields = _renamed(links[field.name].parent, value, field.dataType, names)
+            fields = _renamed(links[field.name].parent, value, field.dataType, names, *path)
             value = F.when(value.isNotNull(), F.struct(*fields))
-        yield value.alias(names.of_field(table, field.name))
+        is_own = not parents and field.name not in links
+        yield value.alias(path[-1], metadata={} if is_own else {_PATH: path})

@@ -122,7 +122,7 @@ def ownership_refresh(
     crm, folder = Crm(spark, data_dir), output_folder(spark, output)
     log, members = crm["lead_history"], crm["sales_members"]
     is_new = F.col("landed_at") >= F.lit(landed_since).cast("timestamp_ntz")
-    if not folder.table(refresh.LAST_OWNERS).exists():
+    if not folder.keyed(refresh.LAST_OWNERS).exists():
         refresh.store_last_owners(folder, log.where(~is_new), members)
     refresh.merge_owner_changes(folder, log.where(is_new), members)
     return folder.read(refresh.LAST_OWNERS).drop("written_at", "step")
@@ -143,7 +143,7 @@ def lead_owner_writeback(
 ) -> DataFrame:
     """Correct the hand-kept owner fields in a stored copy of the leads; list the corrections."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, output)
-    if not folder.table(refresh.LEADS).exists():
+    if not folder.keyed(refresh.LEADS).exists():
         refresh.store_leads(folder, crm["crm_lead"])
     return refresh.correct_lead_owners(folder, crm["lead_history"], crm["sales_members"])
 

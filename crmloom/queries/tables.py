@@ -97,7 +97,7 @@ def sink_json(spark: SparkSession, data_dir: str, output: str | None = None) ->
     table = export_deals(Crm(spark, data_dir), output_folder(spark, output).path)
     record = F.from_json("value", table.read().schema, {"mode": "FAILFAST"})
     return (
-        spark.read.text(table.paths())
+        spark.read.text(table.path)
         .withColumn("record", record)
         .selectExpr(
             "record.Id AS opportunity_id",

@@ -1,5 +1,7 @@
 """The few file operations Spark's readers and writers lack, on any file system Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -40,9 +42,9 @@ class Location:
         """When the file, or the list of the folder's entries, last changed."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
-    def count_matches(self, pattern: str) -> int:
-        """How many of a folder's entries match a glob pattern."""
-        return len(self._system.globStatus((self / pattern)._path) or ())
+    def is_file(self) -> bool:
+        """Whether this is a single file rather than a folder."""
+        return self._system.getFileStatus(self._path).isFile()
 
     def size(self) -> int:
         """The bytes held here and below."""
@@ -58,7 +60,7 @@ class Location:
 
     def publish(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(content)
@@ -67,6 +69,12 @@ class Location:
         if not self._system.rename(draft, self._path):
             raise OSError(f"Could not create {self.path}")
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this to ``target``, at which nothing lies yet."""
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def create_temporary_folder(self, name: str) -> "Location":
         """Make a new subfolder that is removed when the Spark application exits."""
         folder = self / name

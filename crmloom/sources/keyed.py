@@ -1,0 +1,171 @@
+"""Parquet tables that refreshes and streams change by key, at a cost that follows the change.
+
+A merge writes only the changed rows, and then a numbered commit that names the folders in use. Rows
+are sorted by a hash bucket of their first key column, so Parquet's own statistics let a reader skip
+all pages but those of the keys it asks for. A table takes one writer at a time.
+"""
+
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from crmloom.operators.latest import latest_per_key
+from crmloom.sources.files import Location
+
+# An optional boolean column of the rows given to ``merge``: true removes the row's key.
+REMOVED = "_removed"
+MAX_PENDING_MERGES = 8
+KEY_BUCKETS = 4096
+_BUCKET, _COMMIT = "_bucket", "_commit"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """The table is the rows in ``base``, overridden by ``key`` with the rows in ``merges``."""
+
+    number: int
+    schema: dict
+    key: list[str]
+    base: str
+    merges: list[str]
+    batch: int | None
+
+
+class KeyedTable:
+    """One such table. Streams pass their ``batch`` number along with each write."""
+
+    def __init__(self, location: Location, key: Sequence[str]) -> None:
+        self.location = location
+        self.path = location.path
+        self.key = list(key)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._commit_file(1).exists()
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        return self._rows(self._current(), F.lit(True))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose first key column has a value found in ``rows``, and a few more.
+
+        Only their buckets are read. Before the first write, no rows in the columns of ``rows``.
+        """
+        if not self.exists():
+            return rows.limit(0)
+        buckets = rows.agg(F.collect_set(_bucket(self.key))).first()[0]
+        wanted = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+        return self._rows(self._current(), wanted)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        number = self._commit_count() + 1
+        base = self._write(rows, number)
+        self._publish(_Commit(number, rows.schema.jsonValue(), self.key, base, [], batch))
+
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Add, replace or remove (see ``REMOVED``) rows; each non-null key may occur once."""
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
+        if not self.exists():
+            self.replace(changes.where(~F.col(REMOVED)).drop(REMOVED), batch)
+            return
+        current = self._current()
+        if current.key != self.key:
+            raise ValueError(f"{self.location} is merged by {current.key}, not by {self.key}")
+        merged = replace(current, number=current.number + 1, batch=batch)
+        written = self._write(changes.to(_schema(current).add(REMOVED, "boolean")), merged.number)
+        merged = replace(merged, merges=[*current.merges, written])
+        self._publish(merged)
+        if len(merged.merges) >= MAX_PENDING_MERGES:
+            self._compact(merged)
+
+    def holds_batch(self, batch: int) -> bool:
+        """Whether a stream wrote this batch before it stopped, and so must not apply it again."""
+        last = self._current().batch if self.exists() else None
+        if last is not None and batch < last:
+            raise RuntimeError(
+                f"{self.location} holds batch {last} but the stream is at batch {batch}: "
+                "its checkpoint was lost or belongs to another table"
+            )
+        return batch == last
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier or stopped writes, which the current table no longer needs."""
+        current = self._current()
+        unused = set((self.location / "_rows").names()) - {current.base, *current.merges}
+        earlier = (name for name in sorted(unused) if int(name.partition("-")[0]) <= current.number)
+        return [self._folder(name).path for name in earlier]
+
+    def _compact(self, commit: _Commit) -> None:
+        """Fold the merges into one, or into the table once they amount to a quarter of it."""
+        if 4 * sum(
+            self._folder(name).size() for name in commit.merges
+        ) >= self._folder(commit.base).size():
+            self.replace(self.read(), commit.batch)
+        else:
+            written = self._write(self._changes(commit, F.lit(True)), commit.number + 1)
+            self._publish(replace(commit, number=commit.number + 1, merges=[written]))
+
+    def _rows(self, commit: _Commit, wanted: Column) -> DataFrame:
+        rows = self._scan(commit, [commit.base]).where(wanted).to(_schema(commit))
+        if not commit.merges:
+            return rows
+        changes = self._changes(commit, wanted)
+        untouched = rows.join(changes, commit.key, "left_anti")
+        return changes.where(~F.col(REMOVED)).to(_schema(commit)).unionByName(untouched)
+
+    def _changes(self, commit: _Commit, wanted: Column) -> DataFrame:
+        changes = self._scan(commit, commit.merges).where(wanted)
+        return latest_per_key(changes, commit.key, [_COMMIT]) if len(commit.merges) > 1 else changes
+
+    def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
+        schema = _schema(commit).add(
+            REMOVED, "boolean"
+        ).add(_BUCKET, "integer").add(_COMMIT, "long")
+        return self.location.spark.read.schema(schema).parquet(
+            *(self._folder(name).path for name in folders)
+        )
+
+    def _write(self, rows: DataFrame, number: int) -> str:
+        name = f"{number}-{uuid4().hex}"
+        marked = rows.withColumns({_BUCKET: _bucket(self.key), _COMMIT: F.lit(number).cast("long")})
+        marked.sortWithinPartitions(_BUCKET).write.parquet(self._folder(name).path)
+        return name
+
+    def _publish(self, commit: _Commit) -> None:
+        self._commit_file(commit.number).publish(json.dumps(asdict(commit)).encode())
+
+    def _current(self) -> _Commit:
+        return _Commit(**json.loads(self._commit_file(self._commit_count()).read_text()))
+
+    def _commit_count(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(
+            numbers, True, beyond // 2, key=lambda n: not self._commit_file(n).exists()
+        )
+
+    def _commit_file(self, number: int) -> Location:
+        return self.location / f"_commits/{number}"
+
+    def _folder(self, name: str) -> Location:
+        return self.location / f"_rows/{name}"
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(key[0]), KEY_BUCKETS).cast("int")
+
+
+def _schema(commit: _Commit) -> StructType:
+    return StructType.fromJson(commit.schema).toNullable()

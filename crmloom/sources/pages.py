@@ -8,10 +8,12 @@ here take rows of ``page_id, run_id, object_name, page_name, fetched_at, body``.
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType, VariantType
 
+from crmloom.functions.columns import or_zero
 from crmloom.functions.nested import flatten, strip_metadata
 from crmloom.functions.replies import OK, parse_reply, reply_fields, reply_status
 from crmloom.functions.times import is_malformed, parse_date, parse_timestamp
@@ -47,24 +49,20 @@ def read_page_files(spark: SparkSession, folder: str, object_name: str | None =
 
     An object with a single run needs no run folder, and files directly in ``folder`` belong to
     ``object_name``. Ids are text here: ``run_id`` is the file's folder, and ``page_id`` its
-    modification time and path, so the newer of two files counts as the later save. Spark skips
-    files of zero bytes; they show as missing pages.
+    modification time and path, so the newer of two files counts as the later save. A file of
+    zero bytes is a save with an empty body, which counts as the earliest.
     """
-    files = spark.read.text(
-        str(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
-    path = F.col("_metadata.file_path")
-    saved_at = F.unix_micros("_metadata.file_modification_time")
+    path, saved_at = F.col("path"), F.col("saved_at")
     steps, depth = F.split(path, "/+"), len(re.split("/+", Location(spark, folder).uri()))
     of_object = F.when(F.size(steps) > depth + 1, steps[depth]).otherwise(object_name)
     since_epoch = saved_at * F.expr("INTERVAL 1 MICROSECOND")
-    return files.select(
-        F.format_string("%018d %s", saved_at, path).alias("page_id"),
+    return _json_files(spark, str(folder)).select(
+        F.format_string("%018d %s", or_zero(saved_at), path).alias("page_id"),
         F.regexp_replace(path, "/[^/]*$", "").alias("run_id"),
         of_object.alias("object_name"),
-        F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("page_name"),
+        F.regexp_replace(path, r"^.*/|\.json$", "").alias("page_name"),
         (F.lit("1970-01-01").cast(TIME) + since_epoch).alias("fetched_at"),
-        F.col("value").alias("body"),
+        "body",
     )
 
 
@@ -102,14 +100,24 @@ def rows_per_record(decoded: DataFrame) -> DataFrame:
 
 
 def nested_records(decoded: DataFrame) -> DataFrame:
-    """Every ``record`` of every readable save, as the functions below take them."""
+    """Every ``record`` of every readable save."""
     return rows_per_record(decoded).where(F.col("record_no").isNotNull())
 
 
+def with_typed_times(records: DataFrame, objects: Sequence[ServiceObject]) -> DataFrame:
+    """Add the struct ``times`` of each record's parsed time fields, as the functions below need."""
+    fields = {field.path: field for each in objects for field in each.fields if field.is_time}
+    times = (
+        _TIME_PARSERS[field.data_type](F.col(f"record.{path}")).alias(path)
+        for path, field in fields.items()
+    )
+    return records.withColumn("times", F.struct(*times))
+
+
 def typed_records(records: DataFrame, service_object: ServiceObject) -> DataFrame:
     """Every saved copy of the object's records, flat and typed. Malformed times become null."""
     times = {field.column: _parsed(field) for field in service_object.fields if field.is_time}
-    return _flat_records(records, service_object, COPY_ORDER).withColumns(times)
+    return _flat_records(records, service_object, COPY_ORDER).withColumns(times).drop("times")
 
 
 def latest_records(records: DataFrame, service_object: ServiceObject) -> DataFrame:
@@ -148,6 +156,24 @@ def undeclared_records(pages: DataFrame, object_name: str) -> DataFrame:
     return flatten(strip_metadata(records.select(*COPY_ORDER, "record.*")), number_clashes=True)
 
 
+def _json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``path``, ``saved_at`` and ``body``. Spark lists empty files but skips them."""
+    everywhere = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+    files = spark.read.text(folder, wholetext=True, **everywhere)
+
+    def path(address: str) -> Column:
+        return F.regexp_replace(address, r"^(\w+):///", "$1:/").alias("path")
+
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    filled = spark.read.load(folder, "binaryFile", **everywhere).where("length > 0")
+    empty = listed.select(path("path")).join(
+        filled.select(path("_metadata.file_path")), "path", "left_anti"
+    )
+    saved_at = F.unix_micros("_metadata.file_modification_time").alias("saved_at")
+    read = files.select(path("_metadata.file_path"), saved_at, F.col("value").alias("body"))
+    return read.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+
+
 def _discover_schema(pages: DataFrame) -> StructType:
     records = nested_records(decode_pages(pages, VariantType()))
     shape = records.agg(F.schema_of_variant_agg("record")).first()[0]
@@ -172,11 +198,12 @@ def _flat_records(
     records: DataFrame, service_object: ServiceObject, origin: Sequence[str]
 ) -> DataFrame:
     fields = (f"record.{field.path} AS {field.column}" for field in service_object.fields)
-    return records.where(F.col("object_name") == service_object.name).selectExpr(*origin, *fields)
+    own = records.where(F.col("object_name") == service_object.name)
+    return own.selectExpr(*origin, *fields, "times")
 
 
 def _parsed(field: Field) -> Column:
-    return _TIME_PARSERS[field.data_type](F.col(field.column))
+    return F.col("times")[field.path]
 
 
 def _spread(pages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
         return read_stored(spark, path, "sales_members")
     if path.endswith(".csv"):
         return _read_sheet(spark, path)
-    return TableFolder(spark, path).read(ROSTER_TABLE, SCHEMAS["sales_members"])
+    return TableFolder(spark, path).stored(ROSTER_TABLE).read(SCHEMAS["sales_members"])
 
 
 def _read_sheet(spark: SparkSession, path: str) -> DataFrame:

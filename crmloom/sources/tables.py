@@ -1,39 +1,29 @@
 """Named output tables: a folder plays the part of a workbook, and a table that of a sheet.
 
-Every write is an ordinary Spark write into a new numbered subfolder of the table. When it has
-finished, a small manifest in that subfolder names the folders that now make up the table::
-
-    Final_raw/table_version=000001/part-*.parquet, _manifest.json
-    Final_raw/table_version=000002/part-*.parquet                   (stopped half-way: ignored)
-    Final_raw/table_version=000003/part-*.parquet, _manifest.json   (the current table)
-
-So a stop never leaves a table half written, and a table can be rebuilt from its own rows. Nothing
-is overwritten or deleted; ``Table.superseded`` tells a retention job what may go. A table takes one
-writer at a time.
+A table is a plain folder of Parquet, CSV or JSON files, which holds its current rows and nothing
+else. New rows are written beside it, and take its place by a rename once they are whole. So a table
+can be rebuilt from its own rows, and a stop never leaves one half written. What is replaced moves
+to ``_replaced``, where it stays until a retention job removes it. A table takes one writer at a
+time.
 """
 
-import dataclasses
 import json
 import re
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crmloom.operators.latest import latest_per_key
 from crmloom.session import run_together
 from crmloom.sources.files import Location
+from crmloom.sources.keyed import KeyedTable
 
-# An optional boolean column of the rows given to ``Table.merge``: true removes the row's key.
-REMOVED = "_removed"
-
-MAX_PENDING_MERGES = 8
-
-_VERSION = "table_version"
-_MANIFEST = "_manifest.json"
+_INCOMING, _REPLACED = "_incoming", "_replaced"
+# Holds a table's format, options and column types. Readers skip names that start this way.
+_LAYOUT = "_layout"
 _TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
 
 # Options under which text formats give every value back unchanged.
@@ -56,55 +46,41 @@ _FORMAT_OPTIONS = {
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
-_NULL_MARKER = "<crmloom:null>"
 
 
 class UnknownTableError(LookupError):
     """A table was asked for by a name under which nothing is stored."""
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    """A table is the rows in ``parts``, overridden by ``key`` with the rows in ``merges``."""
-
-    file_format: str
-    schema: dict
-    parts: list[str]
-    key: list[str] = field(default_factory=list)
-    merges: list[str] = field(default_factory=list)
-    batch: int | None = None
-
-
 class Table:
-    """One stored table. Streams pass their ``batch`` number along with each write."""
+    """One table of a folder, which is replaced as a whole or by partitions."""
 
-    def __init__(self, location: Location, file_format: str = "parquet") -> None:
+    def __init__(self, folder: Location, name: str, file_format: str = "parquet") -> None:
         if file_format not in FORMATS:
             raise ValueError(f"Unknown format '{file_format}'; choose from {', '.join(FORMATS)}")
-        self.location = location
+        self.location = folder / name
+        self.path = self.location.path
         self.file_format = file_format
+        self._folder, self._name = folder, name
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._manifest() is not None
+        return (self.location / _LAYOUT).exists()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows, under a declared ``schema`` or the one they were written with."""
-        manifest = self._required_manifest()
-        if schema is not None:
-            manifest = dataclasses.replace(manifest, schema=schema.jsonValue())
-        return self._rows(manifest)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The current rows; before the first write, no rows in the columns of ``like``."""
-        manifest = self._manifest()
-        return like.limit(0) if manifest is None else self._rows(manifest)
+        if not self.exists():
+            raise UnknownTableError(f"No table has been written to {self.location}")
+        layout = self._layout()
+        schema = schema or StructType.fromJson(layout["schema"])
+        rows = self.location.spark.read.load(
+            self.path, layout["format"], schema, **layout["options"]
+        )
+        return rows.to(schema.toNullable())
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version = self._write(rows)
-        manifest = _Manifest(self.file_format, rows.schema.jsonValue(), [version], batch=batch)
-        self._publish(version, manifest)
+        self._swap(self._write(rows, self._new_layout(rows)), self.location)
 
     def replace_partitions(
         self, rows: DataFrame, column: str, only: Collection[int] | None = None
@@ -114,137 +90,47 @@ class Table:
         With ``only``, just those partitions are replaced, by nothing if ``rows`` has none of
         theirs.
         """
-        kept = []
         if only is not None:
             rows = rows.where(F.col(column).isin(*only))
-            replaced = tuple(f"/{column}={value}" for value in only)
-            if current := self._manifest_to_extend():
-                kept = [part for part in current.parts if not part.endswith(replaced)]
-        version = self._write(rows, column)
-        names = (self.location / version).names()
-        parts = kept + [f"{version}/{name}" for name in names if name.startswith(f"{column}=")]
-        self._publish(version, _Manifest(self.file_format, rows.schema.jsonValue(), parts))
-
-    def merge(self, changes: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
-        """Add, replace or remove (see ``REMOVED``) rows; ``changes`` holds each non-null key once.
-
-        Only the changes are written, so the cost follows their size and not the table's. Readers
-        apply them, until there are enough to be worth folding together.
-        """
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        current = self._manifest_to_extend()
-        if current is None:
-            self.replace(changes.where(~F.col(REMOVED)).drop(REMOVED), batch)
+        if only is None or not self.exists():
+            self._swap(self._write(rows, self._new_layout(rows), column), self.location)
             return
-        if current.key not in ([], list(key)):
-            raise ValueError(f"{self.location} is merged by {current.key}, not by {list(key)}")
-        version = self._write(changes.to(_change_schema(current)))
-        merged = dataclasses.replace(
-            current, key=list(key), merges=[*current.merges, version], batch=batch
-        )
-        self._publish(version, merged)
-        if len(merged.merges) >= MAX_PENDING_MERGES:
-            self._compact(merged)
-
-    def holds_batch(self, batch: int) -> bool:
-        """Whether a stream wrote this batch before it stopped, and so must not apply it again."""
-        manifest = self._manifest()
-        last = manifest.batch if manifest else None
-        if last is not None and batch < last:
-            raise RuntimeError(
-                f"{self.location} holds batch {last} but the stream is at batch {batch}: "
-                "its checkpoint was lost or belongs to another table"
-            )
-        return batch == last
-
-    def paths(self) -> list[str]:
-        """The folders that hold the current files."""
-        manifest = self._required_manifest()
-        return [f"{self.location}/{name}" for name in manifest.parts + manifest.merges]
+        written = self._write(rows, self._layout(), column)
+        for value in set(only):
+            self._swap(written / f"{column}={value}", self.location / f"{column}={value}")
 
     def superseded(self) -> list[str]:
-        """The folders of earlier or stopped writes, which the current table no longer needs."""
-        manifest, current = self._required_manifest(), self._current_version()
-        used = {name.split("/")[0] for name in manifest.parts + manifest.merges}
-        earlier = (version for version in self._versions() if _number(version) < _number(current))
-        return [f"{self.location}/{version}" for version in earlier if version not in used]
-
-    def _compact(self, manifest: _Manifest) -> None:
-        """Fold the merges into one, or into the table once they amount to a quarter of it."""
-        merged_size = sum((self.location / name).size() for name in manifest.merges)
-        if 4 * merged_size >= sum((self.location / name).size() for name in manifest.parts):
-            self.replace(self._rows(manifest), manifest.batch)
-        else:
-            version = self._write(self._changes(manifest))
-            self._publish(version, dataclasses.replace(manifest, merges=[version]))
-
-    def _rows(self, manifest: _Manifest) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        rows = self._scan(manifest.file_format, schema, manifest.parts).to(schema.toNullable())
-        if not manifest.merges:
-            return rows
-        changes = self._changes(manifest)
-        untouched = rows.join(changes, manifest.key, "left_anti")
-        return changes.where(~F.col(REMOVED)).drop(REMOVED).unionByName(untouched)
-
-    def _changes(self, manifest: _Manifest) -> DataFrame:
-        schema = _change_schema(manifest)
-        changes = self._scan(manifest.file_format, schema, manifest.merges)
-        if len(manifest.merges) > 1:
-            changes = latest_per_key(changes, manifest.key, [_VERSION])
-        return changes.to(schema)
-
-    def _scan(self, file_format: str, schema: StructType, folders: list[str]) -> DataFrame:
-        spark = self.location.spark
-        if not folders:
-            return spark.createDataFrame([], schema)
-        reader = spark.read.options(basePath=self.location.path, **_FORMAT_OPTIONS[file_format])
-        if file_format == "csv":
+        """The folders that hold what this table held before."""
+        earlier = self._folder / f"{_REPLACED}/{self._name}"
+        return [f"{earlier}/{name}" for name in earlier.names()]
+
+    def _write(self, rows: DataFrame, layout: dict, *partition_by: str) -> Location:
+        written, options = self._aside(_INCOMING), dict(layout["options"])
+        if len(rows.columns) - len(partition_by) > 1:
+            # Null is an empty cell, unless that would be a blank line, which readers skip.
+            options.pop("nullValue", None)
+        rows.write.partitionBy(*partition_by).save(written.path, layout["format"], **options)
+        (written / _LAYOUT).publish(json.dumps(layout).encode())
+        return written
+
+    def _swap(self, new: Location, target: Location) -> None:
+        if target.exists():
+            target.move_to(self._aside(_REPLACED))
+        if new.exists():
+            new.move_to(target)
+
+    def _aside(self, area: str) -> Location:
+        return self._folder / f"{area}/{self._name}/{uuid4().hex}"
+
+    def _new_layout(self, rows: DataFrame) -> dict:
+        options = dict(_FORMAT_OPTIONS[self.file_format])
+        if self.file_format == "csv":
             # Only with a marker does Spark keep a bare empty cell, which is null, apart from "".
-            reader = reader.option("nullValue", _NULL_MARKER)
-        return reader.load([f"{self.location}/{name}" for name in folders], file_format, schema)
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        version = f"{_VERSION}={max(map(_number, self._versions()), default=0) + 1:06d}"
-        writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format]).partitionBy(*partition_by)
-        if self.file_format == "csv" and len(rows.columns) - len(partition_by) == 1:
-            # A lone empty cell would be a blank line, which readers skip.
-            writer = writer.option("nullValue", _NULL_MARKER)
-        writer.save(f"{self.location}/{version}", self.file_format)
-        return version
-
-    def _publish(self, version: str, manifest: _Manifest) -> None:
-        text = json.dumps(dataclasses.asdict(manifest))
-        (self.location / f"{version}/{_MANIFEST}").publish(text.encode())
-
-    def _versions(self) -> list[str]:
-        names = (name for name in self.location.names() if name.startswith(f"{_VERSION}="))
-        return sorted(names, key=_number)
-
-    def _current_version(self) -> str | None:
-        for version in reversed(self._versions()):
-            if (self.location / f"{version}/{_MANIFEST}").exists():
-                return version
-        return None
-
-    def _manifest(self) -> _Manifest | None:
-        version = self._current_version()
-        if version is None:
-            return None
-        return _Manifest(**json.loads((self.location / f"{version}/{_MANIFEST}").read_text()))
-
-    def _manifest_to_extend(self) -> _Manifest | None:
-        manifest = self._manifest()
-        if manifest and manifest.file_format != self.file_format:
-            raise ValueError(f"{self.location} is {manifest.file_format}, not {self.file_format}")
-        return manifest
-
-    def _required_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if manifest is None:
-            raise UnknownTableError(f"No table has been written to {self.location}")
-        return manifest
+            options["nullValue"] = f"<null {uuid4().hex}>"
+        return {"format": self.file_format, "options": options, "schema": rows.schema.jsonValue()}
+
+    def _layout(self) -> dict:
+        return json.loads((self.location / _LAYOUT).read_text())
 
 
 class TableFolder:
@@ -257,27 +143,31 @@ class TableFolder:
         self.file_format = file_format
 
     def table(self, name: str) -> Table:
-        """The table of that name, stored or not."""
-        if not _TABLE_NAME.fullmatch(name):
-            raise ValueError(
-                f"Invalid table name '{name}': start with a letter or digit and go on with "
-                "letters, digits, blanks, dots, hyphens or underscores"
-            )
-        return Table(self.location / name, self.file_format)
+        """The plain table of that name, stored or not."""
+        return Table(self.location, _checked(name), self.file_format)
+
+    def keyed(self, name: str, key: Sequence[str] = ()) -> KeyedTable:
+        """The table of that name into which changes are merged. Writing it takes its ``key``."""
+        return KeyedTable(self.location / _checked(name), key)
+
+    def stored(self, name: str) -> Table | KeyedTable:
+        """The table of either kind. An unknown name raises an error that lists the known ones."""
+        for table in (self.table(name), self.keyed(name)):
+            if table.exists():
+                return table
+        known = ", ".join(self.names()) or "none"
+        raise UnknownTableError(f"No table '{name}' in {self.location}; its tables are: {known}")
 
     def names(self) -> list[str]:
         """The names of the stored tables."""
         candidates = filter(_TABLE_NAME.fullmatch, self.location.names())
-        return [name for name in candidates if self.table(name).exists()]
+        return [
+            name for name in candidates if self.table(name).exists() or self.keyed(name).exists()
+        ]
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The rows of one table. An unknown name raises an error that lists the known ones."""
-        try:
-            return self.table(name).read(schema)
-        except UnknownTableError:
-            known = ", ".join(self.names()) or "none"
-            message = f"No table '{name}' in {self.location}; its tables are: {known}"
-            raise UnknownTableError(message) from None
+    def read(self, name: str) -> DataFrame:
+        """The rows of one table."""
+        return self.stored(name).read()
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables, as concurrent Spark jobs, and leave all others as they are."""
@@ -285,9 +175,10 @@ class TableFolder:
         run_together(self.spark, writes)
 
 
-def _number(version: str) -> int:
-    return int(version.removeprefix(f"{_VERSION}="))
-
-
-def _change_schema(manifest: _Manifest) -> StructType:
-    return StructType.fromJson(manifest.schema).toNullable().add(REMOVED, "boolean")
+def _checked(name: str) -> str:
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(
+            f"Invalid table name '{name}': start with a letter or digit and go on with "
+            "letters, digits, blanks, dots, hyphens or underscores"
+        )
+    return name

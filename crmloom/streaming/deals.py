@@ -1,7 +1,8 @@
 """Streams over forecasts and the deal feed.
 
 Two of them add each batch's increments to a stored table. That table records the last batch it
-holds, so a batch that Spark repeats after a stop is not added twice.
+holds, so a batch that Spark repeats after a stop is not added twice. A batch reads only the stored
+rows of the accounts or deals that it touches.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ DEAL_STAGES = "Deal Stages"
 WIN_FOLLOWUPS = "Win Followups"
 
 _STAGE_GROUP = ["stage_name", "currency_iso_code"]
-_DAYS_PER_SPAN = 5
+_DAYS_PER_SPAN = 30
 _FOLLOWUP = struct_of(
     delivery_id=LongType(),
     forecast_id=TEXT,
@@ -45,7 +46,7 @@ def keep_deal_labels(
 
     The deals are those given at the first start.
     """
-    table = output.table(DEAL_LABELS)
+    table = output.keyed(DEAL_LABELS, ["account_id", "opportunity_id"])
     deal = ["opportunity_id", "account_id", "close_date"]
     counts = ["later_count", "earlier_count"]
     if not table.exists():
@@ -55,14 +56,15 @@ def keep_deal_labels(
     def add(new_forecasts: DataFrame, batch: int) -> None:
         if table.holds_batch(batch):
             return
-        stored = table.read().select(*deal, F.struct(*counts).alias("stored"))
-        changed = (
-            with_forecast_totals(stored, new_forecasts)
-            .where(F.col("later_count") + F.col("earlier_count") > 0)
-            .select(*deal, *((F.col("stored")[name] + F.col(name)).alias(name) for name in counts))
-            .withColumn("forecast_type", forecast_type())
-        )
-        table.merge(changed, ["opportunity_id"], batch)
+        with cached(new_forecasts):
+            stored = table.read_near(new_forecasts).select(*deal, F.struct(*counts).alias("stored"))
+            sums = ((F.col("stored")[name] + F.col(name)).alias(name) for name in counts)
+            changed = (
+                with_forecast_totals(stored, new_forecasts)
+                .where(F.col("later_count") + F.col("earlier_count") > 0)
+                .select(*deal, *sums)
+            )
+            table.merge(changed.withColumn("forecast_type", forecast_type()), batch)
 
     entries = forecasts.select("account_id", "created_date", "amount")
     return start(entries.writeStream.foreachBatch(add), output, DEAL_LABELS, every)
@@ -76,22 +78,26 @@ def keep_stage_totals(
     ``Deal Stages`` remembers each deal's latest delivery, so that a newer one can take the deal out
     of its old stage, and an older one is ignored.
     """
-    totals_table, deal_table = output.table(STAGE_TOTALS), output.table(DEAL_STAGES)
-    key = ["opportunity_id"]
+    totals_table = output.keyed(STAGE_TOTALS, _STAGE_GROUP)
+    deal_table = output.keyed(DEAL_STAGES, ["opportunity_id"])
+
+    def add_to_totals(moves: DataFrame, batch: int) -> None:
+        shares = [_stage_shares(moves, 1), _stage_shares(moves.select("replaced.*"), -1)]
+        if totals_table.exists():
+            shares.append(totals_table.read())
+        totals_table.replace(_sum_shares(stack(shares)), batch)
 
     def apply(deliveries: DataFrame, batch: int) -> None:
         latest = latest_deliveries(deliveries).select(
-            *key, *DELIVERY_ORDER, "is_deleted", *_STAGE_GROUP, "amount"
+            *deal_table.key, *DELIVERY_ORDER, "is_deleted", *_STAGE_GROUP, "amount"
         )
-        moves = newer_than_stored(latest, deal_table.read_or_empty(latest), key, DELIVERY_ORDER)
-        with cached(moves):
-            # Totals go first: once the deals are stored, their moves cannot be worked out again.
-            if not totals_table.holds_batch(batch):
-                arrivals = _stage_shares(moves, 1)
-                departures = _stage_shares(moves.select("replaced.*"), -1)
-                shares = stack([totals_table.read_or_empty(arrivals), arrivals, departures])
-                totals_table.replace(_sum_shares(shares), batch)
-            deal_table.merge(moves.drop("replaced"), key, batch)
+        with cached(latest):
+            stored = deal_table.read_near(latest)
+            with cached(newer_than_stored(latest, stored, deal_table.key, DELIVERY_ORDER)) as moves:
+                # Totals go first: once the deals are stored, their moves cannot be worked out.
+                if not totals_table.holds_batch(batch):
+                    add_to_totals(moves, batch)
+                deal_table.merge(moves.drop("replaced"), batch)
 
     return start(feed.writeStream.foreachBatch(apply), output, STAGE_TOTALS, every)
 
@@ -102,12 +108,14 @@ def keep_win_followups(
     output: TableFolder,
     days: int = 30,
     every: str | None = None,
+    salts: int = 32,
 ) -> StreamingQuery:
     """Append each pair of a reported win and a forecast on its account within ``days`` after it.
 
-    Either may arrive first. The streams meet on the account and a span of a few days, which spreads
-    a busy account over many tasks and compares a win only with the forecasts near it. Spark's file
-    sink appends each pair exactly once; read the result with ``win_followups``.
+    Either may arrive first. The streams meet on the account, a span of days and one of ``salts``
+    values: a forecast draws one, and a win is copied to all. So even today's forecasts of one
+    account are spread over that many tasks. The number must stay the same when a stream is resumed.
+    Spark's file sink appends each pair exactly once; read the result with ``win_followups``.
     """
     window_end = F.col("modified_at") + F.make_dt_interval(F.lit(days))
     is_live = ~F.col("is_deleted").eqNullSafe(True)
@@ -117,11 +125,12 @@ def keep_win_followups(
         .select("delivery_id", "opportunity_id", "account_id", "modified_at")
         .dropDuplicates(["delivery_id"])
         .withColumn("span", F.explode(F.sequence(_span(F.col("modified_at")), _span(window_end))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    created = F.col("created_date")
-    entries = forecasts.withColumn("span", _span(created))
+    created, salt = F.col("created_date"), F.pmod(F.hash("forecast_id"), salts)
+    entries = forecasts.withColumns({"span": _span(created), "salt": salt})
     pairs = (
-        notices.join(entries, ["account_id", "span"])
+        notices.join(entries, ["account_id", "span", "salt"])
         .where((created >= F.col("modified_at")) & (created < window_end))
         .select(*_FOLLOWUP.names)
     )

@@ -16,7 +16,8 @@ from crmloom.operators.reshape import stack_named
 from crmloom.plans.extracts import OWNER_ASSIGNED, timed_lead_changes
 from crmloom.plans.ownership import ownership_report
 from crmloom.plans.roster import UNMAPPED, with_teams
-from crmloom.sources.tables import REMOVED, TableFolder
+from crmloom.sources.keyed import REMOVED
+from crmloom.sources.tables import TableFolder
 from crmloom.streaming.runner import cached, start
 
 LEAD_OWNERS = "Lead Owners"
@@ -63,7 +64,7 @@ def keep_reassignment_bursts(
     with their lead's stored bursts. Bursts of any size are stored, as a late row may connect them;
     ``reassignment_bursts`` reads those that matter.
     """
-    table = output.table(BURSTS)
+    table = output.keyed(BURSTS, ["lead_id", "first_change"])
 
     def add(changes: DataFrame, batch: int) -> None:
         if table.holds_batch(batch):
@@ -81,8 +82,8 @@ def keep_reassignment_bursts(
         )
         with cached(slots):
             touched = slots.select("lead_id")
-            stored = table.read_or_empty(slots).join(touched, "lead_id", "left_semi")
-            table.merge(_join_up(stored, slots, gap), ["lead_id", "first_change"], batch)
+            stored = table.read_near(slots).join(touched, "lead_id", "left_semi")
+            table.merge(_join_up(stored, slots, gap), batch)
 
     changes = _new_changes(log, "lead_id", "created_date")
     return start(changes.writeStream.foreachBatch(add), output, BURSTS, every)
@@ -101,7 +102,7 @@ def _keep(
     aggregate: DataFrame, key: Sequence[str], output: TableFolder, name: str, every: str | None
 ) -> StreamingQuery:
     def store(changed: DataFrame, batch: int) -> None:
-        output.table(name).merge(changed, key, batch)
+        output.keyed(name, key).merge(changed, batch)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     return start(writer, output, name, every)

@@ -14,6 +14,7 @@ from crmloom.sources.pages import (
     latest_records,
     nested_records,
     unreadable_pages,
+    with_typed_times,
 )
 from crmloom.sources.service import SERVICE_OBJECTS, ServiceObject, record_schema
 from crmloom.sources.tables import TableFolder
@@ -32,14 +33,15 @@ def keep_object_tables(
     """
 
     def upsert(decoded: DataFrame, service_object: ServiceObject, batch: int) -> None:
-        table, key = output.table(service_object.name), [service_object.id_column]
-        records = latest_records(nested_records(decoded), service_object)
-        newer = newer_than_stored(records, table.read_or_empty(records), key, COPY_ORDER)
-        table.merge(newer.drop("replaced"), key, batch)
+        table = output.keyed(service_object.name, [service_object.id_column])
+        copies = with_typed_times(nested_records(decoded), [service_object])
+        with cached(latest_records(copies, service_object)) as records:
+            newer = newer_than_stored(records, table.read_near(records), table.key, COPY_ORDER)
+            table.merge(newer.drop("replaced"), batch)
 
     def store(new_pages: DataFrame, batch: int) -> None:
         with cached(decode_pages(new_pages, record_schema(SERVICE_OBJECTS))) as decoded:
-            output.table(QUARANTINED_PAGES).merge(unreadable_pages(decoded), ["page_id"], batch)
+            output.keyed(QUARANTINED_PAGES, ["page_id"]).merge(unreadable_pages(decoded), batch)
             upserts = (partial(upsert, decoded, each, batch) for each in SERVICE_OBJECTS)
             run_together(output.spark, upserts)
 

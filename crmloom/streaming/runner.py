@@ -34,11 +34,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{output.location}/_checkpoints/{name}"
-    defaults = {
-        **_STATE_ON_DISK,
-        **(_PLAIN_RENAMES if output.location.is_local() else {}),
-        "spark.sql.shuffle.partitions": str(output.spark.sparkContext.defaultParallelism),
-    }
+    defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if output.location.is_local() else {})
     # A stream copies the session's settings as it starts.
     with default_settings(output.spark, defaults):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

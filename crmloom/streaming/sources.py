@@ -9,7 +9,7 @@ from crmloom.sources.schemas import SCHEMAS
 from crmloom.sources.scratch import scratch_folder
 from crmloom.sources.stored import Crm
 
-_DATA_FILES = "*.parquet"
+MAX_BYTES_PER_BATCH = 8 << 30
 
 
 def landing_stream(
@@ -23,15 +23,16 @@ def landing_stream(
 
 
 def replay(crm: Crm, table: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about ``batches`` batches.
+    """A whole stored table as a stream of ``batches`` batches, or more if they would be huge.
 
-    A table of many files is streamed where it lies. A batch is at least one file, so a table of
-    fewer is first copied to scratch space, cut into pieces in its stored order.
+    A folder, partitioned or not, is streamed where it lies. Spark cannot stream a table that is one
+    single file, so such a table is first cut into pieces in scratch space.
     """
     rows, folder = crm[table], Location(crm.spark, crm.path(table))
-    if folder.count_matches(_DATA_FILES) < batches:
-        folder = Location(crm.spark, scratch_folder(crm.spark, "replay")) / table
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-    files_per_batch = math.ceil(folder.count_matches(_DATA_FILES) / batches)
-    return landing_stream(crm.spark, folder.path, table, files_per_batch)
+    if folder.is_file():
+        pieces = f"{scratch_folder(crm.spark, 'replay')}/{table}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces)
+        folder = Location(crm.spark, pieces)
+    batch_bytes = min(folder.size() // batches + 1, MAX_BYTES_PER_BATCH)
+    reader = crm.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder.path)

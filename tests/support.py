@@ -3,17 +3,24 @@
 import json
 from collections import Counter
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crmloom.sources.files import Location
 from crmloom.sources.schemas import SCHEMAS
 
+# Under these settings every join is a plain shuffle, as it would be between two large tables.
+SHUFFLES_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"
+}
+
 
 def write_rows(path, table, rows):
     """Write dicts as one Parquet file with the table's schema; columns left out are null."""
@@ -71,22 +78,40 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result):
+    """Run a query that has no shuffle, and count the rows that its scans read."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 
 
 def stop_at_commit(table, committed=False):
     """A context in which a write to ``table`` stops just before its commit, or just after."""
-    publish = Location.publish
+    publish, move_to = Location.publish, Location.move_to
 
-    def stopping(location, text):
-        is_target = f"/{table}/" in location.path
+    def stopping(action, is_target):
         if committed or not is_target:
-            publish(location, text)
+            action()
         if is_target:
             raise Stop
 
-    return mock.patch.object(Location, "publish", stopping)
+    def publishing(location, content):
+        stopping(partial(publish, location, content), f"/{table}/_commits/" in location.path)
+
+    def moving(location, target):
+        stopping(partial(move_to, location, target), target.path.endswith(f"/{table}"))
+
+    return mock.patch.multiple(Location, publish=publishing, move_to=moving)
+
+
+def largest_task_share(rows):
+    """The largest part of ``rows`` that one task of the last stage yields."""
+    tasks = Counter(rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
 
 
 def _comparable(value):

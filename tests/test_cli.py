@@ -1,10 +1,14 @@
 """The command line, end to end."""
 
+from datetime import date
+
 from crmloom.cli import main
 from crmloom.queries import all_queries, reports, streams
 from tests.odd_tables import odd_tables
 from tests.support import bag, run_sql, write_rows
 
+AS_OF = "--as-of", "2025-03-31"
+
 
 def run(output, *arguments):
     return main([*map(str, arguments), "--output", output.path])
@@ -12,27 +16,38 @@ def run(output, *arguments):
 
 def test_both_reports_share_a_folder(odd_dir, output, capsys):
     roster = f"{odd_dir}/sales_members.parquet"
-    assert run(output, "attribution-report", "--pages", odd_dir, "--format", "csv") == 0
+    assert run(output, "attribution-report", "--pages", odd_dir, "--format", "csv", *AS_OF) == 0
     assert run(output, "ownership-report", "--pages", odd_dir, "--roster", roster) == 0
     assert bag(output.read("Final_raw")) == bag(run_sql(reports.WON_FORECAST_REPORT_SQL, odd_dir))
     assert bag(output.read("Final Output")) == bag(run_sql(reports.LEAD_OWNER_REPORT_SQL, odd_dir))
-    assert f"Final_raw\t{output.table('Final_raw').paths()[0]}" in capsys.readouterr().out
+    assert f"Final_raw\t{output.table('Final_raw').path}" in capsys.readouterr().out
 
 
 def test_one_extract_alone(odd_dir, output):
     options = "--only", "forecasts", "--exclude-account", "A1"
-    assert run(output, "extracts", "--pages", odd_dir, *options) == 0
+    assert run(output, "extracts", "--pages", odd_dir, *options, *AS_OF) == 0
     assert output.names() == ["Account Forecasts"]
     accounts = {row.account_id for row in output.read("Account Forecasts").collect()}
     assert "a1" in accounts and not accounts & {"A1", None}
 
 
 def test_faults_end_a_strict_run_with_a_message(odd_dir, output, capsys):
-    assert run(output, "extracts", "--pages", odd_dir, "--strict") == 1
+    assert run(output, "extracts", "--pages", odd_dir, "--strict", *AS_OF) == 1
     assert "Faults in the saved pages" in capsys.readouterr().err
     assert output.names() == []
 
 
+def test_a_report_needs_to_be_told_its_year(odd_dir, output, capsys):
+    assert run(output, "attribution-report", "--pages", odd_dir) == 1
+    assert "--as-of" in capsys.readouterr().err and output.names() == []
+
+
+def test_sql_for_a_fiscal_year(odd_dir, output):
+    text = "SELECT :fy_start AS first_day, :fy_end AS day_after"
+    assert run(output, "sql", text, "--data", odd_dir, "--as-of", "2024-02-29") == 0
+    assert bag(output.read("Answer")) == bag([(date(2023, 4, 1), date(2024, 4, 1))])
+
+
 def test_sql_with_a_parameter(odd_dir, output):
     text = "SELECT count(*) AS deals FROM opportunity WHERE close_date >= :since"
     assert run(output, "sql", text, "--data", odd_dir, "--param", "since=2025-01-01") == 0

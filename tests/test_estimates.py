@@ -1,6 +1,7 @@
 """Models and sketches: held-out quality, error bounds, and what must not leak into them."""
 
 import bisect
+import itertools
 from collections import defaultdict
 
 import numpy as np
@@ -104,6 +105,28 @@ def test_team_model(spark, tables, output):
     assert not is_large or accuracy >= 0.85
 
 
+def test_the_teams_of_test_owners_do_not_reach_the_team_model(spark, data_root, tmp_path):
+    sample = data_root / "sf0.01"
+    first = models.owner_team_model(spark, sample).toPandas().set_index("owner_id")
+    held_out = first[first.split == "test"].roster_team
+    roster = run_sql("SELECT * FROM sales_members", sample).to_pylist()
+    for row in (row for row in roster if row["member_id"] in held_out):
+        row["team"] = TEAMS[TEAMS.index(held_out[row["member_id"]]) - 1]
+    log = run_sql("SELECT * FROM lead_history", sample).to_pylist()
+    changed = write_tables(tmp_path, sales_members=roster, lead_history=log)
+    second = models.owner_team_model(spark, changed).toPandas().set_index("owner_id")
+    assert len(held_out) and (second.roster_team[held_out.index] != held_out).all()
+    assert second.predicted_team.to_dict() == first.predicted_team.to_dict()
+
+
+def test_huge_ramp_ups_do_not_upset_the_win_model(spark, tmp_path):
+    changed = odd_tables(seed=1)
+    for row, years in zip(changed["opportunity"][::3], itertools.cycle([1e300, -1e300])):
+        row["ramp_up_years"] = years
+    scored = models.deal_win_model(spark, write_tables(tmp_path, **changed)).toPandas()
+    assert len(scored) and scored.win_probability.between(0, 1).all()
+
+
 def test_segments(spark, tables, output):
     folder, is_large = tables
     result = models.account_forecast_segments(spark, folder, output.path).toPandas()

@@ -11,6 +11,7 @@ from crmloom.jobs.exports import export_answer
 from crmloom.plans.adhoc import QueryError, run_query
 from crmloom.plans.objects import UnknownPathError, scan_object
 from crmloom.queries import extracts
+from crmloom.queries.defaults import REPORTING_YEAR
 from crmloom.queries.tables import sink_json
 from tests.support import bag, run_sql
 
@@ -52,10 +53,10 @@ def test_the_answer_is_json_with_nulls_and_nested_parents(crm, tmp_path):
         WITH chosen AS (SELECT * FROM Account WHERE Id IN ('A2', 'A3'))
         SELECT Id, Parent.Id, Parent.Parent, '{}' AS braces FROM chosen ORDER BY 1 DESC -- note"""
     table = export_answer(crm, text, None, tmp_path, service_names=True)
-    files = sorted(Path(table.paths()[0]).glob("part-*.json"))
+    files = sorted(Path(table.path).glob("part-*.json"))
     assert [json.loads(line) for file in files for line in file.read_text().splitlines()] == [
-        {"Id": "A3", "Id_2": None, "Parent": None, "braces": "{}"},
-        {"Id": "A2", "Id_2": "A3", "Parent": None, "braces": "{}"},
+        {"Id": "A3", "Parent.Id": None, "Parent.Parent": None, "braces": "{}"},
+        {"Id": "A2", "Parent.Id": "A3", "Parent.Parent": None, "braces": "{}"},
     ]
 
 
@@ -80,3 +81,54 @@ def test_scan_object_names_columns_by_path(crm):
     assert scan_object(crm, "forecast", fields).columns == fields
     with pytest.raises(UnknownPathError, match="no parent 'owner'.*account, created_by"):
         scan_object(crm, "forecast", ["owner.user_name"])
+    with pytest.raises(UnknownPathError, match="colour"):
+        scan_object(crm, "forecast", ["amount"], "account.colour = 'red'")
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "opportunity_name <> 'key account owner'",
+        r'''opportunity_name NOT IN ("account", 'it\'s the owner', r'\', 'record_type')''',
+        "true /* account /* nested */ owner */ -- the account's owner",
+        "account.region <> 'x'",
+    ],
+)
+def test_a_condition_never_adds_columns(crm, condition):
+    answer = run_query(crm, f"SELECT * FROM opportunity WHERE {condition}")
+    assert answer.columns == crm["opportunity"].columns
+
+
+@pytest.mark.parametrize(
+    "text, headings",
+    [
+        (
+            "SELECT Id, Account.Name, Name, Owner.Name FROM Opportunity",
+            "Id Account/Name Name Owner/Name",
+        ),
+        (
+            "SELECT o.`account` . parent.name, count(*) n FROM Opportunity o GROUP BY 1",
+            "Account/Parent/Name n",
+        ),
+        ("SELECT Account.Name AS Name, Owner.Name boss, Owner FROM Opportunity", "Name boss Owner"),
+        ("SELECT DISTINCT * FROM (SELECT Lead.Owner.Name FROM LeadHistory)", "Lead/Owner/Name"),
+    ],
+)
+def test_parent_fields_keep_their_paths(crm, text, headings):
+    assert run_query(crm, text, service_names=True, separator="/").columns == headings.split()
+
+
+def test_query_text_and_object_scans_can_give_the_won_extract(crm, odd_dir):
+    expected = run_sql(extracts.WON_OPPORTUNITIES_SQL, odd_dir)
+    paths = {
+        "account_name": "account.account_name",
+        "owner_name": "owner.user_name",
+        "owner_region": "owner.user_region",
+    }
+    fields = [paths.get(name, name) for name in expected.column_names]
+    is_won = "record_type.record_type_name = 'Main Opportunity' AND stage_name = 'Closed Won'"
+    text = f"""SELECT {", ".join(fields)} FROM opportunity
+               WHERE {is_won} AND close_date >= :fy_start AND close_date < :fy_end"""
+    assert bag(run_query(crm, text, year=REPORTING_YEAR)) == bag(expected)
+    in_year = "close_date BETWEEN '2024-04-01' AND '2025-03-31'"
+    assert bag(scan_object(crm, "opportunity", fields, f"{is_won} AND {in_year}")) == bag(expected)

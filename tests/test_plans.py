@@ -1,12 +1,19 @@
 """The physical plans are those that hold up on large, skewed tables."""
 
 import re
+from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from crmloom.queries import attribution, extracts, lead_flow, ownership, pages
-from tests.support import final_plan
+from crmloom.jobs.intake import Intake
+from crmloom.jobs.reports import owner_log
+from crmloom.operators import chains
+from crmloom.plans.page_audits import chain_problems
+from crmloom.queries import accounts, attribution, extracts, lead_flow, ownership, pages
+from crmloom.sources.pages import read_pages
+from crmloom.sources.scratch import materialize
+from crmloom.sources.service import LEAD_HISTORY
+from tests.support import SHUFFLES_ONLY, final_plan, largest_task_share, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -58,24 +65,82 @@ def test_each_body_is_parsed_once(spark, sample):
     assert plan.count("from_json") == 1
 
 
+def test_the_report_joins_each_parent_once(spark, sample):
+    scans = re.findall(
+        r"FileScan parquet \[(.*?)\]",
+        final_plan(attribution.won_forecast_attribution(spark, sample)),
+    )
+    assert sum("account_name" in scan for scan in scans) == 1
+    assert sum("user_id" in scan for scan in scans) == 1
+    assert not any(re.fullmatch(r"account_id#\d+", scan) for scan in scans)
+
+
+def test_the_ownership_job_shuffles_only_what_it_needs(spark, sample):
+    log = owner_log(Intake.of(read_pages(spark, sample), LEAD_HISTORY))
+    assert not re.search("created_by_id|lead_(sdr_|sales_)?owner", final_plan(log))
+    assert log.where("field_name IS NULL AND new_value IS NOT NULL").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def skewed(tmp_path_factory):
+    """A third of the forecasts lie on one account and day, and a third of the accounts below it."""
+
+    def account(number):
+        return f"A{number if number % 3 else 0}"
+
+    numbers, day = range(9_000), datetime(2024, 5, 1)
+    deal = {"stage_name": "Closed Won", "record_type_id": "R", "close_date": day.date()}
+    return write_tables(
+        tmp_path_factory.mktemp("skewed"),
+        record_type=[{"record_type_id": "R", "record_type_name": "Main Opportunity"}],
+        opportunity=[deal | {"opportunity_id": "O", "account_id": "A0"}],
+        forecast=[
+            {"forecast_id": str(n), "account_id": account(n), "created_date": day} for n in numbers
+        ],
+        crm_account=[
+            {
+                "account_id": f"A{n}",
+                "parent_account_id": f"A{n // 6 * 3}" if n and n % 3 == 0 else None,
+            }
+            for n in numbers
+        ],
+    )
+
+
 @pytest.mark.parametrize(
-    "query", [extracts.account_forecasts, attribution.forecast_single_attribution]
+    "query",
+    [
+        extracts.account_forecasts,
+        attribution.forecast_single_attribution,
+        accounts.account_top_parent,
+    ],
 )
-def test_a_hot_account_is_split_when_nothing_can_be_broadcast(
-    spark, sample, tmp_path, configure, query
-):
-    for table in ("opportunity", "record_type", "crm_account", "crm_user"):
-        (tmp_path / f"{table}.parquet").symlink_to(f"{sample}/{table}.parquet")
-    forecasts = spark.read.parquet(f"{sample}/forecast.parquet")
-    on_one_day = {"account_id": F.lit("hot"), "created_date": F.expr("TIMESTAMP_NTZ '2024-05-01'")}
-    skewed = forecasts.union(forecasts.withColumns(on_one_day)).repartition(8)
-    skewed.write.parquet(str(tmp_path / "forecast.parquet"))
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
+def test_a_hot_account_is_split_when_nothing_can_be_broadcast(spark, skewed, configure, query):
+    configure(SHUFFLES_ONLY)
+    assert largest_task_share(query(spark, skewed)) < 2 / 8
+
+
+def test_a_hot_ancestor_is_split_in_every_pass(spark, configure, monkeypatch):
+    def measuring(rows, purpose):
+        if rows.count() > 1_000:
+            shares.append(largest_task_share(rows))
+        return materialize(rows, purpose)
+
+    shares = []
+    configure(SHUFFLES_ONLY)
+    monkeypatch.setattr(chains, "materialize", measuring)
+    parent = "CASE WHEN id < 3 THEN id - 1 WHEN id % 3 = 0 THEN 2 END AS parent"
+    chains.find_roots(spark.range(9_000).selectExpr("id AS node", parent))
+    assert len(shares) == 3 and max(shares) < 2 / 8
+
+
+def test_cursors_to_one_page_are_split(spark, configure):
+    configure(SHUFFLES_ONLY)
+    saves = spark.range(9_000).selectExpr(
+        "1 AS run_id",
+        "id AS page_id",
+        "string(id) AS page_name",
+        "'ok' AS status",
+        "concat('lost', if(id % 3 = 0, 0, id)) AS next_page",
     )
-    assert re.search(r"Join\(skew=true\) \[account_id", final_plan(query(spark, tmp_path)))
+    assert largest_task_share(chain_problems(saves)) < 2 / 8

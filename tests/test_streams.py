@@ -1,20 +1,23 @@
 """Streams resume after a stop without losing or doubling rows."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from crmloom import Crm
 from crmloom.plans.extracts import won_deals
 from crmloom.queries import pages as page_queries
 from crmloom.queries import streams
 from crmloom.queries.defaults import REPORTING_YEAR
+from crmloom.sources.keyed import KeyedTable
 from crmloom.streaming import deals, leads, pages
 from crmloom.streaming.sources import landing_stream, replay
 from tests.odd_tables import odd_tables
-from tests.support import bag, run_sql, stop_at_commit, write_rows
+from tests.support import bag, page, rows_scanned, run_sql, stop_at_commit, write_rows
 
 
 class Landing:
@@ -140,6 +143,77 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, odd_dir, tmp_path
     assert len(sizes) == 3 and sum(sizes) == crm["forecast"].count()
 
 
+def test_a_partitioned_folder_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+    forecasts, folder = Crm(spark, odd_dir)["forecast"], f"{tmp_path}/forecast.parquet"
+    forecasts.write.partitionBy("currency_iso_code").parquet(folder)
+    arrived = replay(Crm(spark, tmp_path), "forecast").withColumn("file", F.input_file_name())
+    batches = []
+    writer = arrived.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/at").awaitTermination()
+    rows = [row for batch in batches for row in batch]
+    assert len(batches) >= 3 and all(folder in row.file for row in rows)
+    assert bag([row[name] for name in forecasts.columns] for row in rows) == bag(forecasts)
+
+
+@pytest.mark.parametrize("stream", ["labels", "totals", "bursts", "pages"])
+def test_a_one_row_batch_reads_little_of_a_large_table(
+    spark, odd_dir, output, tmp_path, monkeypatch, stream
+):
+    won = won_deals(Crm(spark, odd_dir), REPORTING_YEAR)
+    source, table, key, keep = {
+        "labels": (
+            "forecast",
+            deals.DEAL_LABELS,
+            ["account_id", "opportunity_id"],
+            partial(deals.keep_deal_labels, won),
+        ),
+        "totals": (
+            "opportunity_feed", deals.DEAL_STAGES, ["opportunity_id"], deals.keep_stage_totals
+        ),
+        "bursts": (
+            "lead_history",
+            leads.BURSTS,
+            ["lead_id", "first_change"],
+            leads.keep_reassignment_bursts,
+        ),
+        "pages": ("response_pages", "Opportunity", ["opportunity_id"], pages.keep_object_tables),
+    }[stream]
+    landing = Landing(spark, tmp_path, source)
+    landing.land(0)
+    keep(landing.stream, output).awaitTermination()
+    many_ids = F.explode(F.sequence(F.lit(1), F.lit(200_000)).cast("array<string>"))
+    output.keyed(table, key).replace(output.read(table).limit(1).withColumn(key[0], many_ids))
+
+    rows_read, scan = [], KeyedTable._rows
+
+    def counting(*arguments):
+        rows_read.append(rows_scanned(scan(*arguments)))
+        return scan(*arguments)
+
+    monkeypatch.setattr(KeyedTable, "_rows", counting)
+    change = {"history_id": "new", "field_name": "Owner", "data_type": "EntityId"}
+    timed = {} if source == "opportunity_feed" else {"created_date": datetime(2025, 1, 1)}
+    landing.land_rows("one", [page(10**6, "first", [{"Id": "7"}]) | change | timed | {key[0]: "7"}])
+    keep(landing.stream, output).awaitTermination()
+    assert 0 < sum(rows_read) < 50_000
+
+
+def test_the_followups_of_one_account_and_day_are_spread_over_tasks(spark, output, tmp_path):
+    feed, entries = (Landing(spark, tmp_path, table) for table in ("opportunity_feed", "forecast"))
+    now, accounts = datetime(2025, 2, 3), [f"A{n if n % 3 else 0}" for n in range(1_500)]
+    win = {"stage_name": "Closed Won", "opportunity_id": "O", "modified_at": now}
+    feed.land_rows(
+        0, (win | {"delivery_id": n, "account_id": a} for n, a in enumerate(set(accounts)))
+    )
+    entry = {"created_date": now}
+    entries.land_rows(
+        0, (entry | {"forecast_id": str(n), "account_id": a} for n, a in enumerate(accounts))
+    )
+    deals.keep_win_followups(feed.stream, entries.stream, output).awaitTermination()
+    per_task = dict(deals.win_followups(output).groupBy(F.input_file_name()).count().collect())
+    assert sum(per_task.values()) == 1_500 and max(per_task.values()) < 1_500 * 2 / 8
+
+
 def test_streams_leave_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     streams.stream_lead_ownership(spark, empty_dir)

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from crmloom import Crm, TableFolder
 from crmloom.plans.roster import current_members
-from crmloom.sources import tables
+from crmloom.queries.tables import sink_json, sink_replace_table
+from crmloom.sources import keyed
+from crmloom.sources.files import Location
+from crmloom.sources.keyed import REMOVED
 from crmloom.sources.roster import read_roster
 from crmloom.sources.scratch import CHECKPOINT_DIR, materialize, shared_root
 from crmloom.sources.stored import SchemaMismatchError
-from crmloom.sources.tables import FORMATS, REMOVED, UnknownTableError
-from tests.support import bag
+from crmloom.sources.tables import FORMATS, UnknownTableError
+from tests.support import Stop, bag, stop_at_commit
 
 
 def files_in(folder):
@@ -26,7 +29,7 @@ def files_in(folder):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_values_come_back_unchanged(spark, tmp_path, file_format):
     texts = [None, "", " a ", '"', '""', "\\", '\\"', "a,b", "\r", "a\r\nb\n", "#x", "\0", "\\N"]
-    texts.append("é\U0001f600")
+    texts += ["é\U0001f600", "null", "<null>", "<crmloom:null>"]
     others = datetime(2024, 3, 10, 2, 30, 0, 123456), date(2024, 2, 29), Decimal("-0.10"), 0.1
     rows = [(text, *others, text) for text in texts] + [(None,) * 6]
     written = spark.createDataFrame(
@@ -45,13 +48,40 @@ def test_a_single_csv_column_keeps_its_nulls(spark, tmp_path):
     assert bag(folder.read("Narrow")) == bag(rows)
 
 
-def test_replacing_a_table_changes_no_existing_file(spark, output):
+def test_replacing_a_table_changes_no_file_of_another(spark, output):
     output.write({"One": spark.range(3), "Two": spark.range(2)})
-    before = files_in(output.path)
+    before = files_in(output.table("Two").path)
     output.write({"One": output.read("One").where("id > 1")})
     assert bag(output.read("One")) == bag([(2,)])
     assert output.read("Two").count() == 2
-    assert before.items() < files_in(output.path).items()
+    assert files_in(output.table("Two").path) == before
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_any_reader_finds_just_the_current_rows(spark, tmp_path, file_format):
+    folder = TableFolder(spark, tmp_path, file_format)
+
+    def plainly_read():
+        return bag(spark.read.load(f"{tmp_path}/One", file_format, "id long", header=True))
+
+    for size in (5, 3):
+        folder.write({"One": spark.range(size)})
+    assert plainly_read() == bag(spark.range(3))
+    with stop_at_commit("One"), pytest.raises(Stop):
+        folder.write({"One": spark.range(9)})
+    folder.write({"One": spark.range(2)})
+    assert plainly_read() == bag(spark.range(2))
+
+
+def test_rerun_sinks_leave_no_old_rows(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        sink_replace_table(spark, odd_dir, tmp_path)
+        sink_json(spark, odd_dir, tmp_path)
+    deals = Crm(spark, odd_dir)["opportunity"]
+    won = deals.where("stage_name = 'Closed Won'")
+    assert bag(spark.read.parquet(f"{tmp_path}/Opportunity Data")) == bag(won)
+    exported = [file.read_text().count("\n") for file in (tmp_path / "Deal Export").rglob("*.json")]
+    assert sum(exported) == spark.read.json(f"{tmp_path}/Deal Export").count() == deals.count()
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, output):
@@ -62,8 +92,8 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, output):
     assert output.read("One").count() == 3
     output.write({"One": spark.range(5)})
     assert output.read("One").count() == 5
-    assert set(output.table("One").superseded()).isdisjoint(output.table("One").paths())
-    assert output.table("One").superseded()[0].endswith("000001")
+    (replaced,) = output.table("One").superseded()
+    assert spark.read.parquet(replaced).count() == 3
 
 
 def test_unknown_names_give_clear_errors(spark, output):
@@ -80,25 +110,39 @@ def test_a_name_cannot_leave_the_folder(output, name):
 
 @pytest.mark.parametrize("size", [10, 20_000])
 def test_merges_survive_compaction(spark, output, monkeypatch, size):
-    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 3)
-    table = output.table("Counts")
+    monkeypatch.setattr(keyed, "MAX_PENDING_MERGES", 3)
+    table = output.keyed("Counts", ["id"])
     table.replace(spark.range(size).withColumn("step", F.lit(0)))
     expected = dict.fromkeys(range(size), 0)
     for step in range(1, 6):
         changes = [(0, step, False), (step, step, True), (-step, step, False), (9, step, step < 4)]
         schema = f"id bigint, step int, {REMOVED} boolean"
-        table.merge(spark.createDataFrame(changes, schema).coalesce(1), ["id"], batch=step)
+        table.merge(spark.createDataFrame(changes, schema).coalesce(1), batch=step)
         for key, value, removed in changes:
             expected[key] = value
             if removed:
                 del expected[key]
         assert bag(table.read()) == bag(expected.items())
-        assert len(table.paths()) <= 3
+        in_use = {str(Path(file).parent) for file in table.read().inputFiles()}
+        assert len(in_use) <= 3 and in_use.isdisjoint(f"file:{path}" for path in table.superseded())
     assert table.holds_batch(5) and not table.holds_batch(6)
     with pytest.raises(RuntimeError, match="checkpoint"):
         table.holds_batch(0)
 
 
+def test_the_last_commit_is_found_without_listing(spark, output, monkeypatch):
+    table = output.keyed("Counts", ["id"])
+    table.replace(spark.range(3), batch=0)
+    commits = Path(table.path, "_commits")
+    first = (commits / "1").read_text()
+    for number in range(2, 3_001):
+        (commits / str(number)).write_text(first.replace('"batch": 0', f'"batch": {number}'))
+    probes, exists = [], Location.exists
+    monkeypatch.delattr(Location, "names")
+    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
+    assert table.holds_batch(3_000) and len(probes) < 30
+
+
 def test_a_replaced_partition_may_become_empty(spark, output):
     table = output.table("Years")
     rows = spark.createDataFrame([(2, "a"), (22, "b"), (3, "c")], "year int, value string")
