@@ -1,11 +1,15 @@
-"""The account hierarchy."""
+"""The account hierarchy, and accounts that were entered twice."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.operators.chains import find_roots
+from crmloom.operators.joins import salted_lookup, with_group_totals
 from crmloom.operators.lookup import HotIds, look_up
+from crmloom.operators.reshape import stack_named
 from crmloom.plans.attribution import label_deals
+from crmloom.sources.scratch import materialize
 
 
 def top_parents(accounts: DataFrame) -> DataFrame:
@@ -13,8 +17,8 @@ def top_parents(accounts: DataFrame) -> DataFrame:
 
     An account whose parent is null or deleted is its own top.
     """
-    roots = _roots(accounts)
-    return look_up(roots, "root", accounts, "account_id", top_account_name="account_name").select(
+    names = accounts.select("account_id", "account_name").toDF("root", "top_account_name")
+    return salted_lookup(_roots(accounts), names, ["root"], ["node"]).select(
         F.col("node").alias("account_id"),
         F.col("root").alias("top_account_id"),
         "top_account_name",
@@ -40,6 +44,50 @@ def label_by_family(deals: DataFrame, forecasts: DataFrame, accounts: DataFrame)
     )
 
 
+def likely_duplicates(accounts: DataFrame, deals: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Group the accounts of one region whose names differ only in case, blanks or composed accents.
+
+    An account without a name stands alone. Beside its own deals and forecasts, each account is
+    shown the forecasts that lie on the others of its group.
+    """
+    uses = stack_named(
+        {"deal": deals.select("account_id"), "forecast": forecasts.select("account_id")}, "kind"
+    )
+    counts = uses.groupBy("account_id").agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in ("deal", "forecast"))
+    )
+    # Spark has no function for this. Names that are equal composed are so decomposed too.
+    decomposed = F.arrow_udf(lambda names: pc.utf8_normalize(names, "NFD"), "string")
+    name = F.nullif(
+        F.trim(F.regexp_replace(F.lower("account_name"), r"[ \t\r\n]+", " ")), F.lit("")
+    )
+    named = (
+        accounts.join(counts, "account_id", "left")
+        .fillna(0, ["deal_count", "forecast_count"])
+        .withColumns(
+            {"name": decomposed(name), "loner": F.when(name.isNull(), F.col("account_id"))}
+        )
+    )
+    totals = {
+        "group_id": F.min("account_id"),
+        "group_size": F.count("*"),
+        "group_forecasts": F.sum("forecast_count"),
+    }
+    grouped = with_group_totals(
+        materialize(named, "accounts"), ["name", "loner", "region"], totals, ["account_id"]
+    )
+    return grouped.select(
+        "account_id",
+        "account_name",
+        "region",
+        "group_id",
+        "group_size",
+        "deal_count",
+        "forecast_count",
+        (F.col("group_forecasts") - F.col("forecast_count")).alias("other_forecast_count"),
+    )
+
+
 def _roots(accounts: DataFrame) -> DataFrame:
     node, parent = F.col("account_id"), F.col("parent_account_id")
     return find_roots(accounts.select(node.alias("node"), parent.alias("parent")))

@@ -1,11 +1,14 @@
 """The deal feed: whole versions of deals, delivered late, repeatedly and out of order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.functions.fiscal import fiscal_year_of
 from crmloom.functions.times import parse_date, parse_status, parse_timestamp
 from crmloom.operators.latest import latest_per_key
+from crmloom.operators.reshape import stack
 from crmloom.operators.sequences import Sequences
 from crmloom.sources.schemas import SCHEMAS
 
@@ -17,12 +20,7 @@ DELIVERY_ORDER = ["modified_at", "delivery_id"]
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """Each deal's latest delivery: the typed deal, its ``DELIVERY_ORDER`` and ``is_deleted``."""
     versions = _deliveries(feed).select(*STORED_DEAL_COLUMNS, *DELIVERY_ORDER, "is_deleted")
-    return latest_per_key(versions, ["opportunity_id"], DELIVERY_ORDER).withColumns(
-        {
-            "created_date": parse_timestamp(F.col("created_date")),
-            "close_date": parse_date(F.col("close_date")),
-        }
-    )
+    return _typed(latest_per_key(versions, ["opportunity_id"], DELIVERY_ORDER))
 
 
 def deliveries_without_id(feed: DataFrame) -> DataFrame:
@@ -51,6 +49,30 @@ def stage_moves(feed: DataFrame) -> DataFrame:
     )
 
 
+def field_changes(deals: DataFrame, feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per delivery and tracked field that differs from the deal's version before, as text.
+
+    A stored deal is its own first version, and deliveries without a time come next.
+    """
+    versions = stack([deals.withColumn("is_deleted", F.lit(False)), _typed(_deliveries(feed))])
+    era = F.isnotnull("delivery_id").cast("int") + F.isnotnull("modified_at").cast("int")
+    texts = F.array(*(F.col(field).cast("string") for field in fields))
+    versions = versions.select(
+        "opportunity_id", era.alias("era"), *DELIVERY_ORDER, texts.alias("new")
+    )
+    in_order = Sequences.of(versions, ["opportunity_id"], ["era", *DELIVERY_ORDER])
+    pairs = F.inline(F.arrays_zip(F.lit(list(fields)), "previous.new", "new"))
+    return (
+        in_order.with_previous("previous", "new")
+        .rows.where(F.col("previous").isNotNull())
+        .select("*", pairs.alias("field_name", "old_value", "new_value"))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .select(
+            "delivery_id", "field_name", "opportunity_id", "modified_at", "old_value", "new_value"
+        )
+    )
+
+
 def moved_close_dates(deals: DataFrame, feed: DataFrame, start_month: int) -> DataFrame:
     """The stored deals whose close date the feed has moved, by how many days and fiscal years."""
     delivered = latest_deliveries(feed).where("NOT is_deleted")
@@ -88,6 +110,15 @@ def _deliveries(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("opportunity_id").isNotNull()).fillna({"is_deleted": False})
 
 
+def _typed(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumns(
+        {
+            "created_date": parse_timestamp(F.col("created_date")),
+            "close_date": parse_date(F.col("close_date")),
+        }
+    )
+
+
 def _by_deal(deliveries: DataFrame, *values: str) -> Sequences:
     timed = deliveries.where(F.col("modified_at").isNotNull())
     versions = timed.select("opportunity_id", *DELIVERY_ORDER, *values)

@@ -4,9 +4,10 @@ Routing rules can bounce a single lead millions of times, so nothing here sorts
 one task: order-dependent steps use ``crmloom.operators.sequences``, and the rest aggregates first.
 """
 
+from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import nulls_last_key, or_zero
@@ -17,10 +18,17 @@ from crmloom.operators.lookup import look_up
 from crmloom.operators.pagerank import pagerank
 from crmloom.operators.quantiles import exact_quantiles
 from crmloom.operators.sequences import Sequences
-from crmloom.plans.extracts import is_owner_change, lead_changes, timed_lead_changes
+from crmloom.plans.extracts import (
+    OWNER_ASSIGNED,
+    OWNER_CHANGED,
+    is_owner_change,
+    lead_changes,
+    timed_lead_changes,
+)
 from crmloom.plans.roster import SALES, SDR, UNMAPPED, with_member
 from crmloom.sources.scratch import materialize
 
+STATUS_FIELD = "Status"
 CHANGE_COLUMNS = ["history_id", "lead_id", "created_date", "old_value", "new_value"]
 WAIT_QUANTILES = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
 # A HyperLogLog sketch with 2**13 buckets has a standard error of 1.2%.
@@ -80,6 +88,62 @@ def owner_drift(leads: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def fields_as_of(log: DataFrame, instant: datetime) -> DataFrame:
+    """Each logged field of each lead that existed before ``instant``, as it stood then.
+
+    That is the new value of its last earlier change, or else the old value of its first one.
+    """
+    name = F.col("field_name")
+    key = ["lead_id", "field_name", "data_type"]
+    is_past = F.col("created_date") < F.lit(instant.isoformat()).cast("timestamp_ntz")
+
+    def reading(side: str) -> Column:
+        value = F.col(f"{side}_value").alias("field_value")
+        return F.struct("created_date", "history_id", value, F.lit(side).alias("side"))
+
+    chosen = F.coalesce(
+        F.max(F.when(is_past, reading("new"))), F.min(F.when(~is_past, reading("old")))
+    )
+    fields = (
+        log.dropna(subset=["lead_id", "created_date"])
+        .withColumn("field_name", F.when(name == OWNER_ASSIGNED, OWNER_CHANGED).otherwise(name))
+        .groupBy(*key)
+        .agg(chosen.alias("chosen"))
+        .select(*key, "chosen.*")
+    )
+    existed = F.bool_or(F.col("side") == "new").over(Window.partitionBy("lead_id"))
+    known = fields.withColumn("existed", existed).where("existed").dropna(subset=key)
+    return known.select(*key, "field_value", "side", "history_id", "created_date")
+
+
+def outcomes_by_owner(log: DataFrame, roster: DataFrame) -> DataFrame:
+    """Count the changes of status by who held the lead at that moment, and by the new status."""
+    timed = log.dropna(subset=["lead_id", "created_date"])
+    is_status = (F.col("field_name") == STATUS_FIELD).alias("is_status")
+    events = timed.where(is_owner_change() | is_status).select(
+        "lead_id", "created_date", is_status, "history_id", "new_value"
+    )
+    in_order = Sequences.of(events, ["lead_id"], ["created_date", "is_status", "history_id"])
+    handover = F.when(~F.col("is_status"), F.struct("new_value"))
+    statuses = in_order.with_latest("handover", handover).rows.where("is_status")
+    per_lead = statuses.groupBy(
+        "lead_id", "handover", F.col("new_value").alias("lead_status")
+    ).count()
+
+    first_owner = F.min_by("old_value", F.struct("created_date", "history_id")).alias("first_owner")
+    first_owners = timed_lead_changes(log).groupBy("lead_id").agg(first_owner)
+    holder = F.when(F.isnull("handover"), F.col("first_owner")).otherwise(
+        F.col("handover.new_value")
+    )
+    counts = (
+        per_lead.join(first_owners, "lead_id", "left")
+        .groupBy(holder.alias("owner_id"), "lead_status")
+        .agg(F.sum("count").alias("change_count"), F.count_distinct("lead_id").alias("lead_count"))
+    )
+    placed = with_member(counts, "owner_id", roster, team="team").fillna({"team": UNMAPPED})
+    return placed.select("owner_id", "lead_status", "team", "change_count", "lead_count")
+
+
 def load_by_month(log: DataFrame, roster: DataFrame, year: FiscalYear) -> DataFrame:
     """How many leads each owner held at each month end of the fiscal year.
 

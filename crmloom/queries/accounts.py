@@ -1,4 +1,4 @@
-"""The account hierarchy."""
+"""The account hierarchy, and accounts that were entered twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +51,23 @@ family_forecasts AS (
     FROM forecast LEFT JOIN descent USING (account_id))
 SELECT * EXCLUDE (close_date) FROM {sql.labelled("family_deals", "family_forecasts", "family_id")}
 """
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the accounts that may be one customer, whose wins and forecasts then lie apart."""
+    crm = Crm(spark, data_dir)
+    return accounts.likely_duplicates(crm["crm_account"], crm["opportunity"], crm["forecast"])
+
+
+DUPLICATE_ACCOUNTS_SQL = r"""
+WITH named AS (
+    SELECT *, trim(regexp_replace(nfc_normalize(lower(account_name)), '[ \t\r\n]+', ' ', 'g'),
+                   ' ') AS name,
+           (SELECT count(*) FROM opportunity o WHERE o.account_id = a.account_id) AS deal_count,
+           (SELECT count(*) FROM forecast f WHERE f.account_id = a.account_id) AS forecast_count
+    FROM crm_account a)
+SELECT account_id, account_name, region, min(account_id) OVER same AS group_id,
+       count(*) OVER same AS group_size, deal_count, forecast_count,
+       CAST(sum(forecast_count) OVER same - forecast_count AS BIGINT) AS other_forecast_count
+FROM named WINDOW same AS (PARTITION BY name, region, if(name <> '', NULL, account_id))
+"""

@@ -1,5 +1,7 @@
 """Cleaning the deal feed, and merging it into stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crmloom.functions import nested, times
@@ -11,6 +13,16 @@ from crmloom.queries.defaults import FISCAL_START_MONTH, REPORTING_YEAR, output_
 from crmloom.sources.stored import Crm
 
 STAGE_PERIODS = "Stage Periods"
+FIELD_HISTORY = "Deal Field History"
+TRACKED_FIELDS = (
+    "account_id",
+    "stage_name",
+    "close_date",
+    "amount",
+    "owner_id",
+    "currency_iso_code",
+    "is_deleted",
+)
 
 _NESTED_FIELDS = ["account_ref", "owner_ref", "tag_list"]
 
@@ -119,7 +131,7 @@ FROM latest
 def opportunity_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge changed, new and deleted deals into the deal table, which the first run stores."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, output)
-    if not folder.table(refresh.DEALS).exists():
+    if not folder.keyed(refresh.DEALS).exists():
         refresh.store_deals(folder, crm["opportunity"])
     refresh.merge_deal_feed(folder, crm["opportunity_feed"])
     return refresh.current_deals(folder)
@@ -206,7 +218,7 @@ def attribution_refresh(
 ) -> DataFrame:
     """Bring the stored labels of won deals up to date from the feed, and list what changed."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, output)
-    if not folder.table(refresh.DEAL_LABELS).exists():
+    if not folder.keyed(refresh.DEAL_LABELS).exists():
         refresh.store_deal_labels(folder, crm, year)
     return refresh.refresh_deal_labels(folder, crm, crm["opportunity_feed"], year)
 
@@ -217,3 +229,39 @@ SELECT opportunity_id, stored.forecast_type AS old_type, rebuilt.forecast_type A
 FROM {sql.labelled("won")} stored FULL JOIN {sql.labelled("won_now")} rebuilt USING (opportunity_id)
 WHERE stored.forecast_type IS DISTINCT FROM rebuilt.forecast_type
 """
+
+
+def opportunity_field_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fields: Sequence[str] = TRACKED_FIELDS,
+) -> DataFrame:
+    """Turn the feed's whole versions of deals into a stored log of old and new field values."""
+    crm, table = Crm(spark, data_dir), output_folder(spark, output).table(FIELD_HISTORY)
+    table.replace(feed.field_changes(crm["opportunity"], crm["opportunity_feed"], fields))
+    return table.read()
+
+
+OPPORTUNITY_FIELD_HISTORY_SQL = f"""
+WITH versions AS (
+    SELECT DISTINCT opportunity_id, delivery_id, modified_at, account_id, stage_name, amount,
+           owner_id, currency_iso_code, {sql.date_of("close_date")} AS close_date,
+           is_deleted IS TRUE AS is_deleted
+    FROM opportunity_feed WHERE opportunity_id IS NOT NULL
+    UNION ALL BY NAME
+    SELECT *, false AS is_deleted FROM opportunity),
+fields AS (
+    SELECT delivery_id, opportunity_id, modified_at, unnest({list(TRACKED_FIELDS)}) AS field_name,
+           unnest([{
+               ", ".join(f"CAST({field} AS VARCHAR)" for field in TRACKED_FIELDS)
+           }]) AS new_value
+    FROM versions)
+SELECT delivery_id, field_name, opportunity_id, modified_at,
+       lag(new_value) OVER in_order AS old_value, new_value
+FROM fields
+WINDOW in_order AS (
+    PARTITION BY opportunity_id, field_name
+    ORDER BY modified_at NULLS FIRST, delivery_id NULLS FIRST)
+QUALIFY row_number() OVER in_order > 1 AND old_value IS DISTINCT FROM new_value
+"""

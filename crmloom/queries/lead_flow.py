@@ -1,5 +1,6 @@
 """How leads move between owners over time."""
 
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,3 +172,49 @@ SELECT old_value, new_value, count(*) AS change_estimate,
 FROM changes WHERE old_value IS NOT NULL AND new_value IS NOT NULL
 GROUP BY old_value, new_value QUALIFY change_estimate >= 0.0005 * total_changes
 """
+
+
+def lead_fields_as_of(
+    spark: SparkSession, data_dir: str, instant: datetime = datetime(2024, 4, 1)
+) -> DataFrame:
+    """Every logged field of each lead, such as status, company and owner, at a past instant."""
+    return lead_flow.fields_as_of(Crm(spark, data_dir)["lead_history"], instant)
+
+
+LEAD_FIELDS_AS_OF_SQL = """
+WITH timed AS (
+    SELECT * REPLACE (if(field_name = 'ownerAssignment', 'Owner', field_name) AS field_name),
+           created_date < TIMESTAMP '2024-04-01' AS is_past,
+           dense_rank() OVER (ORDER BY created_date, history_id) AS place
+    FROM lead_history WHERE lead_id IS NOT NULL AND created_date IS NOT NULL)
+SELECT lead_id, field_name, data_type, if(is_past, new_value, old_value) AS field_value,
+       if(is_past, 'new', 'old') AS side, history_id, created_date
+FROM timed
+WHERE field_name IS NOT NULL AND data_type IS NOT NULL
+  AND lead_id IN (SELECT lead_id FROM timed WHERE is_past)
+QUALIFY row_number() OVER (
+    PARTITION BY lead_id, field_name, data_type ORDER BY if(is_past, -place, place)) = 1
+"""
+
+
+def lead_outcomes_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each change of a lead's status to whoever held the lead at that moment."""
+    crm = Crm(spark, data_dir)
+    return lead_flow.outcomes_by_owner(crm["lead_history"], crm["sales_members"])
+
+
+LEAD_OUTCOMES_BY_OWNER_SQL = f"""
+WITH {sql.TIMED_CHANGES}, {sql.MEMBERS},
+credited AS (
+    SELECT s.lead_id, s.new_value AS lead_status, coalesce(
+        (SELECT [c.new_value] FROM timed c
+         WHERE c.lead_id = s.lead_id AND c.created_date <= s.created_date
+         ORDER BY c.created_date DESC, c.history_id DESC LIMIT 1),
+        (SELECT [c.old_value] FROM timed c WHERE c.lead_id = s.lead_id
+         ORDER BY c.created_date, c.history_id LIMIT 1))[1] AS owner_id
+    FROM (SELECT DISTINCT * FROM lead_history) s
+    WHERE field_name = 'Status' AND lead_id IS NOT NULL AND created_date IS NOT NULL)
+SELECT owner_id, lead_status, coalesce(team, 'Unmapped') AS team, count(*) AS change_count,
+       count(DISTINCT lead_id) AS lead_count
+FROM credited LEFT JOIN members ON member_id = owner_id GROUP BY ALL
+"""

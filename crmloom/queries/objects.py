@@ -1,6 +1,6 @@
 """Selections, filters and parent lookups on the stored objects: the steps of the extracts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,50 @@ FROM forecast LEFT JOIN crm_account USING (account_id) WHERE amount > 0
 """
 
 
+# Spark SQL: revenue forecast for a European account or subsidiary by someone outside Europe.
+FORECAST_FROM_ABROAD = """
+amount > 0 AND 'Europe' IN (account.region, account.parent.region)
+AND created_by.user_region IS DISTINCT FROM 'Europe'
+"""
+_FORECAST_FIELDS = {
+    "forecast_id": "forecast_id",
+    "account_id": "account_id",
+    "account_name": "account.account_name",
+    "created_by_name": "created_by.user_name",
+    "forecast_date": "forecast_date",
+    "amount": "amount",
+    "currency_iso_code": "currency_iso_code",
+}
+
+
+def scan_by_parent_fields(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "forecast",
+    fields: Mapping[str, str] = _FORECAST_FIELDS,
+    where: str = FORECAST_FROM_ABROAD,
+) -> DataFrame:
+    """Any object's rows that meet a condition on own and parent fields, selected or not.
+
+    ``fields`` gives the path that each column is taken from.
+    """
+    return objects.scan_object(
+        Crm(spark, data_dir), table, list(fields.values()), where
+    ).toDF(*fields)
+
+
+SCAN_BY_PARENT_FIELDS_SQL = """
+SELECT forecast_id, f.account_id, a.account_name, user_name AS created_by_name, forecast_date,
+       amount, currency_iso_code
+FROM forecast f
+LEFT JOIN crm_account a ON a.account_id = f.account_id
+LEFT JOIN crm_account p ON p.account_id = a.parent_account_id
+LEFT JOIN crm_user ON user_id = created_by_id
+WHERE amount > 0 AND (a.region = 'Europe' OR p.region = 'Europe')
+  AND (user_region IS NULL OR user_region <> 'Europe')
+"""
+
+
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deal's amount beside fields of its record type, its owner and its account's parent."""
     fields = [

@@ -1,17 +1,26 @@
 """The whole jobs: reports and extracts from saved reply pages, and a caller's own query."""
 
 from collections.abc import Collection, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crmloom.functions.fiscal import FiscalYear
 from crmloom.jobs import reports
+from crmloom.jobs.bridge import BRIDGE, write_open_deal_bridge
 from crmloom.jobs.exports import export_answer
+from crmloom.jobs.load import NESTED_PARENTS, load_objects
 from crmloom.operators.reshape import stack_named
 from crmloom.plans.ownership import SameTeam
 from crmloom.queries import shared_sql as sql
-from crmloom.queries.defaults import HOUSE_ACCOUNT, REPORTING_YEAR, output_folder
+from crmloom.queries.defaults import (
+    FISCAL_START_MONTH,
+    HOUSE_ACCOUNT,
+    REPORTING_YEAR,
+    output_folder,
+)
 from crmloom.sources.pages import read_pages
 from crmloom.sources.stored import Crm
 
@@ -150,3 +159,129 @@ LEFT JOIN crm_lead l ON l.lead_id = h.lead_id
 LEFT JOIN crm_user u ON u.user_id = l.owner_id
 GROUP BY ALL
 """
+
+# Spark SQL: a fiscal year's main deals, with their account, its parent and their owner.
+DEALS_OF_YEAR = """
+SELECT opportunity_id, account.parent.account_id, account.parent.account_name, account_id,
+       account.account_name, opportunity_name, close_date, amount, owner.user_name
+FROM opportunity
+WHERE record_type.record_type_name = 'Main Opportunity'
+  AND close_date >= :fy_start AND close_date < :fy_end
+"""
+PREVIOUS_YEAR = FiscalYear(as_of=date(2024, 2, 29), start_month=FISCAL_START_MONTH)
+
+
+def adhoc_fiscal_extract(
+    spark: SparkSession,
+    data_dir: str,
+    text: str = DEALS_OF_YEAR,
+    year: FiscalYear = PREVIOUS_YEAR,
+    output: str | None = None,
+    separator: str = "__",
+) -> DataFrame:
+    """Run query text for a fiscal year, and save an answer whose parent fields keep their paths."""
+    crm, folder = Crm(spark, data_dir), output_folder(spark, output).path
+    return export_answer(crm, text, None, folder, year=year, separator=separator).read()
+
+
+ADHOC_FISCAL_EXTRACT_SQL = f"""
+SELECT opportunity_id, p.account_id AS account__parent__account_id,
+       p.account_name AS account__parent__account_name, o.account_id,
+       a.account_name AS account__account_name, opportunity_name, close_date, amount,
+       user_name AS owner__user_name
+FROM opportunity o
+LEFT JOIN crm_account a ON a.account_id = o.account_id
+LEFT JOIN crm_account p ON p.account_id = a.parent_account_id
+LEFT JOIN crm_user ON user_id = owner_id
+WHERE {sql.IS_MAIN} AND close_date BETWEEN DATE '2023-04-01' AND DATE '2024-03-31'
+"""
+
+
+def load_object_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Split saved pages into linked object tables, and list the accounts, users and leads found."""
+    folder = output_folder(spark, output).path
+    load_objects(read_pages(spark, data_dir), folder, strict)
+    parents = {table: Crm(spark, folder)[table] for table in NESTED_PARENTS}
+    return stack_named(parents, "table_name").select(
+        "table_name",
+        F.coalesce("account_id", "user_id", "lead_id").alias("record_id"),
+        F.coalesce("account_name", "user_name").alias("record_name"),
+        F.coalesce("region", "user_region").alias("region"),
+        "sdr_owner_id",
+        "sales_owner_id",
+        "owner_id",
+    )
+
+
+LOAD_OBJECT_TABLES_SQL = f"""
+WITH {sql.LAST_COPIES},
+sightings AS (
+    SELECT table_name, r ->> id_path AS record_id, r -> parent_path AS parent, region_field,
+           page_id, record_no
+    FROM last_copies JOIN (VALUES
+        ('Opportunity', 'crm_account', '$.Account', '$.AccountId', NULL),
+        ('Opportunity', 'crm_user', '$.Owner', '$.OwnerId', 'UserRegion__c'),
+        ('Forecast__c', 'crm_account', '$.Account__r', '$.Account__c', 'Region__c'),
+        ('Forecast__c', 'crm_user', '$.CreatedBy', '$.CreatedById', NULL),
+        ('LeadHistory', 'crm_lead', '$.Lead', '$.LeadId', NULL),
+        ('LeadHistory', 'crm_user', '$.Lead.Owner', '$.Lead.OwnerId', NULL)
+    ) places(object_name, table_name, parent_path, id_path, region_field) USING (object_name)),
+last_seen AS (
+    SELECT table_name, record_id, last(parent ORDER BY page_id, record_no) AS parent,
+           last(parent ->> region_field ORDER BY page_id, record_no)
+               FILTER (region_field IS NOT NULL) AS region
+    FROM sightings WHERE record_id IS NOT NULL AND json_type(parent) = 'OBJECT' GROUP BY ALL)
+SELECT table_name, record_id, parent ->> 'Name' AS record_name, region
+FROM last_seen WHERE table_name <> 'crm_lead'
+UNION ALL BY NAME
+SELECT table_name, record_id, parent ->> 'SDROwner__c' AS sdr_owner_id,
+       parent ->> 'SalesOwner__c' AS sales_owner_id, parent ->> 'OwnerId' AS owner_id
+FROM last_seen WHERE table_name = 'crm_lead'
+"""
+
+
+def open_deal_bridge(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_month: date = date(2025, 1, 1),
+    last_month: date = date(2025, 3, 1),
+) -> DataFrame:
+    """Per month, how open deals and their value were added, carried, won, lost or deleted."""
+    folder = output_folder(spark, output)
+    write_open_deal_bridge(Crm(spark, data_dir), folder, first_month, last_month)
+    return folder.read(BRIDGE)
+
+
+OPEN_DEAL_BRIDGE_SQL = """
+WITH versions AS (
+    SELECT opportunity_id, stage_name, amount, currency_iso_code, modified_at, delivery_id,
+           is_deleted
+    FROM opportunity_feed WHERE opportunity_id IS NOT NULL AND modified_at IS NOT NULL
+    UNION ALL BY NAME
+    SELECT opportunity_id, stage_name, amount, currency_iso_code FROM opportunity),
+instants AS (
+    SELECT make_date(2025, month, 1) AS month_start, side,
+           make_date(2025, month + side, 1) AS instant
+    FROM range(1, 4) months(month), range(2) sides(side)),
+states AS (
+    SELECT *, CASE WHEN is_deleted THEN 'deleted' WHEN stage_name = 'Closed Won' THEN 'won'
+                   WHEN stage_name = 'Closed Lost' THEN 'lost' ELSE 'open' END AS state
+    FROM instants JOIN versions ON coalesce(modified_at < instant, true)
+    QUALIFY row_number() OVER (PARTITION BY month_start, side, opportunity_id
+                               ORDER BY modified_at DESC NULLS LAST, delivery_id DESC) = 1),
+moves AS (
+    SELECT *, max(state) FILTER (side = 0) OVER deal AS earlier,
+              max(state) FILTER (side = 1) OVER deal AS later
+    FROM states WINDOW deal AS (PARTITION BY month_start, opportunity_id))
+SELECT month_start,
+       CASE WHEN later <> 'open' THEN later WHEN earlier = 'open' THEN 'carried'
+            ELSE 'added' END AS movement,
+       currency_iso_code, count(*) FILTER (side = 0) AS opening_count,
+       coalesce(sum(amount) FILTER (side = 0), 0) AS opening_amount,
+       count(*) FILTER (side = 1) AS closing_count,
+       coalesce(sum(amount) FILTER (side = 1), 0) AS closing_amount
+FROM moves WHERE state = 'open' GROUP BY ALL
+"""

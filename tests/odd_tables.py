@@ -14,6 +14,8 @@ from tests.support import page
 ACCOUNTS = ["A1", "A1", "A1", "A2", "a1", "A3", "A4", "A5", "A6", "gone", "", HOUSE_ACCOUNT, None]
 OWNERS = ["S1", "S2", "V1", "V2", "M1", "R1", "N1", "s1", "queue", "", "～", "\U0001f600", None]
 LEADS = ["hot"] * 20 + [f"L{number}" for number in range(36)] + ["l1", "", "\U0001f600", None]
+REGIONS = ["Europe", "Asia", None]
+FIELDS = ["Owner"] * 5 + ["Status"] + ["ownerAssignment"] * 3 + ["owner", None]
 TEXTS = ['say "hi", \\', " padded ", "two\r\nlines", "", "é\U0001f600", "null", None]
 AMOUNTS = ["0.00", "-5.25", "10.10", "99.99", "1200.00", "7000.50", "9999999999999999.99", None]
 CURRENCIES = ["USD", "USD", "USD", "EUR", "usd", None]
@@ -104,7 +106,7 @@ def odd_tables(seed):
             {
                 "account_id": account,
                 "account_name": pick(TEXTS),
-                "region": pick(["North", "South", None]),
+                "region": pick(REGIONS),
                 "parent_account_id": parent,
             }
             for account, parent in PARENTS.items()
@@ -115,7 +117,7 @@ def odd_tables(seed):
             for lead in dict.fromkeys(LEADS[:45])
         ],
         "crm_user": [
-            {"user_id": user, "user_name": pick(TEXTS), "user_region": pick(["East", "West", None])}
+            {"user_id": user, "user_name": pick(TEXTS), "user_region": pick(REGIONS)}
             for user in OWNERS[:7]
         ],
         "record_type": [
@@ -190,7 +192,7 @@ class _Draw(random.Random):
         return {
             "history_id": f"{self.choice('Hh')}{number}",
             "lead_id": self.choice(LEADS),
-            "field_name": self.choice(["Owner"] * 6 + ["ownerAssignment"] * 3 + ["owner", None]),
+            "field_name": self.choice(FIELDS),
             "old_value": self.choice(OWNERS),
             "new_value": self.choice(OWNERS + ["S1", "V1", None] * 2),
             "data_type": self.choice(["EntityId"] * 10 + ["Text", None]),

@@ -10,9 +10,12 @@ import pytest
 from crmloom import FiscalYear, TableFolder
 from crmloom.jobs import reports
 from crmloom.jobs.intake import PageFaultError
+from crmloom.jobs.load import LOAD_QUARANTINE
+from crmloom.queries import attribution, ownership
 from crmloom.queries import pages as page_queries
-from crmloom.sources.pages import decode_pages, undeclared_records
-from tests.support import bag, frame, page, write_tables
+from crmloom.queries import reports as jobs
+from crmloom.sources.pages import decode_pages, read_pages, undeclared_records
+from tests.support import Stop, bag, frame, page, run_sql, stop_at_commit, write_tables
 
 YEAR = FiscalYear(date(2024, 6, 1), start_month=4)
 DEAL = {
@@ -217,3 +220,80 @@ def test_strict_jobs_mind_only_their_own_objects(spark, output, roster):
     extracts = reports.extract_deals_and_forecasts(saved, YEAR, ["A1"], strict=True)
     assert bag(extracts.deals.select("opportunity_id", "account_name")) == bag([("O2", None)])
     assert extracts.forecasts.isEmpty() and len(extracts.forecasts.columns) == 12
+
+
+@pytest.fixture
+def failed_downloads(tmp_path):
+    """For each object, a first page whose cursor leads to a file of zero bytes."""
+    for name, record in (("Opportunity", DEAL), ("Forecast__c", FORECAST), ("LeadHistory", CHANGE)):
+        run = tmp_path / "saved pages" / name / "run 1"
+        run.mkdir(parents=True)
+        (run / "first.json").write_text(page(0, "", [record], "p1")["body"])
+        (run / "p1.json").touch()
+    return tmp_path / "saved pages"
+
+
+@pytest.mark.parametrize(
+    "query", [page_queries.scan_pages, page_queries.scan_history, page_queries.decode_json]
+)
+def test_an_empty_file_stops_a_strict_scan(spark, failed_downloads, query):
+    with pytest.raises(PageFaultError, match="x bad_json.*page_name p1"):
+        query(spark, failed_downloads, strict=True)
+
+
+@pytest.mark.parametrize("report, empty_files", [("Attribution", 2), ("Ownership", 1)])
+def test_reports_quarantine_empty_files(
+    spark, failed_downloads, output, roster, report, empty_files
+):
+    def write(strict):
+        saved = read_pages(spark, failed_downloads)
+        if report == "Attribution":
+            reports.write_attribution_report(saved, output, YEAR, strict)
+        else:
+            reports.write_ownership_report(saved, roster, output, strict=strict)
+
+    with pytest.raises(PageFaultError, match="bad_json"):
+        write(strict=True)
+    write(strict=False)
+    quarantined = output.read(f"{report} Quarantine").select("page_name", "status", "body")
+    assert bag(quarantined) == bag([("p1", "bad_json", "")] * empty_files)
+    assert bag(output.read(f"{report} Faults").select("problem")) == bag(
+        [("bad_json",)] * empty_files
+    )
+
+
+@pytest.mark.parametrize(
+    "job, table, expected",
+    [
+        (jobs.won_forecast_report, "Forecast Data", jobs.WON_FORECAST_REPORT_SQL),
+        (jobs.lead_owner_report, "Final Output", jobs.LEAD_OWNER_REPORT_SQL),
+        (jobs.load_object_tables, "crm_user.parquet", jobs.LOAD_OBJECT_TABLES_SQL),
+        (jobs.open_deal_bridge, "Open Deal Bridge", jobs.OPEN_DEAL_BRIDGE_SQL),
+    ],
+    ids=["attribution", "ownership", "load", "bridge"],
+)
+def test_a_job_stopped_midway_can_be_rerun(spark, odd_dir, output, job, table, expected):
+    output.write({"Notes": spark.range(2)})
+    with stop_at_commit(table), pytest.raises(Stop):
+        job(spark, odd_dir, output.path)
+    assert table not in output.names()
+    assert bag(job(spark, odd_dir, output.path)) == bag(run_sql(expected, odd_dir))
+    assert output.read("Notes").count() == 2
+
+
+def test_the_stored_table_reports_run_on_loaded_pages(spark, odd_dir, output):
+    with pytest.raises(PageFaultError):
+        jobs.load_object_tables(spark, odd_dir, output.path, strict=True)
+    assert not output.location.exists()
+    jobs.load_object_tables(spark, odd_dir, output.path)
+    os.symlink(f"{odd_dir}/sales_members.parquet", f"{output.path}/sales_members.parquet")
+    # A stored parent has the name that it was last seen with, not the one nested in each deal.
+    names = ["account_name", "oppo_owner"]
+    report = attribution.won_forecast_attribution(spark, output.path)
+    assert bag(report.drop(*names)) == bag(
+        run_sql(jobs.WON_FORECAST_REPORT_SQL, odd_dir).drop(names)
+    )
+    assert not report.dropna(subset=names).isEmpty()
+    owners = ownership.lead_ownership(spark, output.path)
+    assert bag(owners) == bag(run_sql(jobs.LEAD_OWNER_REPORT_SQL, odd_dir))
+    assert not output.read(LOAD_QUARANTINE).isEmpty()

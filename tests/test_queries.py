@@ -1,5 +1,7 @@
 """Every named query against its SQL: on the sample tables, on odd rows and on no rows."""
 
+from pathlib import Path
+
 import pytest
 
 from crmloom.queries import all_queries, sql_of
@@ -8,6 +10,18 @@ from tests.support import bag, run_sql
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+# The columns and types that the readers of these results rely on.
+RESULT_TYPES = dict(
+    line.split(": ", 1)
+    for line in Path(__file__).with_name("result_types.txt").read_text().splitlines()
+)
+
+
+def run(name, spark, folder):
+    result = QUERIES[name](spark, folder)
+    if name in RESULT_TYPES:
+        assert result.dtypes == spark.createDataFrame([], RESULT_TYPES[name]).dtypes
+    return result
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
@@ -16,7 +30,7 @@ def test_equals_its_sql(request, spark, data_root, odd_dir, empty_dir, name, tab
     folder = {"sample": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[tables]
     if tables == "odd":
         request.getfixturevalue("as_if_large")
-    result = QUERIES[name](spark, folder).toArrow()
+    result = run(name, spark, folder).toArrow()
     expected = run_sql(sql_of(QUERIES[name]), folder)
     assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
@@ -25,4 +39,4 @@ def test_equals_its_sql(request, spark, data_root, odd_dir, empty_dir, name, tab
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    assert run(name, spark, empty_dir).collect() == []

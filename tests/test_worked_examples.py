@@ -1,4 +1,4 @@
-"""The two reports on cases worked out by hand."""
+"""The reports and analyses on cases worked out by hand."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -7,7 +7,8 @@ import pytest
 
 from crmloom.plans.attribution import with_paired_totals
 from crmloom.plans.ownership import owners_of_all_teams, ownership_report
-from tests.support import bag, frame
+from crmloom.queries import accounts, feed, forecasts, lead_flow, reports
+from tests.support import bag, frame, write_tables
 
 NONE = "No Forecast Created"
 NEW = "New Forecast Created After Won Oppo"
@@ -42,9 +43,9 @@ def test_attribution(spark):
         (None, datetime(2024, 4, 1, 9), "USD", Decimal(999)),
     ]
     columns = ["account_id", "created_date", "currency_iso_code", "amount"]
-    forecasts = frame(spark, "forecast", (dict(zip(columns, row, strict=True)) for row in entries))
+    entered = frame(spark, "forecast", (dict(zip(columns, row, strict=True)) for row in entries))
 
-    assert bag(with_paired_totals(deals, forecasts).drop("account_id", "close_date")) == bag(
+    assert bag(with_paired_totals(deals, entered).drop("account_id", "close_date")) == bag(
         [
             ("midnight", NEW, 150, None),
             ("currencies", RECURRING, 10, 1),
@@ -153,3 +154,118 @@ def test_pivot_has_a_column_for_each_team_in_the_log(log, roster):
             ("other teams", None, "P1", None, None, None, "P2"),
         ]
     )
+
+
+def rows_of(columns, *rows, **shared):
+    return [dict(zip(columns.split(), row, strict=True)) | shared for row in rows]
+
+
+@pytest.fixture
+def lead_log(tmp_path):
+    columns = "history_id lead_id created_date old_value new_value"
+    owners = rows_of(
+        columns,
+        ("H1", "L1", datetime(2024, 3, 1), "Q", "U1"),
+        ("H2", "L1", datetime(2024, 6, 1), "U1", None),
+        ("H3", "L2", datetime(2025, 2, 10), "U3", "U1"),
+        ("H4", "L2", datetime(2025, 2, 28, 23, 59), "U1", "U2"),
+        field_name="Owner",
+        data_type="EntityId",
+    )
+    statuses = rows_of(
+        columns,
+        ("H0", "L1", datetime(2024, 6, 1), "Open", "Rejected"),
+        ("H5", "L1", datetime(2024, 4, 1), "New", "Open"),
+        ("H6", "L2", datetime(2025, 1, 1), "New", "Open"),
+        field_name="Status",
+        data_type="Text",
+    )
+    return write_tables(tmp_path, lead_history=owners + statuses * 2)
+
+
+def test_owner_load(spark, lead_log):
+    load = lead_flow.owner_load_by_month(spark, lead_log)
+    assert bag((row[0].month, row.owner_id, row.lead_count) for row in load.collect()) == bag(
+        [(4, "U1", 1), (5, "U1", 1), (2, "U2", 1), (3, "U2", 1)]
+    )
+
+
+def test_lead_fields_at_an_instant(spark, lead_log):
+    fields = lead_flow.lead_fields_as_of(spark, lead_log).select("lead_id", "field_value", "side")
+    assert bag(fields) == bag([("L1", "U1", "new"), ("L1", "New", "old")])
+
+
+def test_outcomes_go_to_the_holder(spark, lead_log):
+    outcomes = lead_flow.lead_outcomes_by_owner(spark, lead_log).drop("team", "lead_count")
+    assert bag(outcomes) == bag([(None, "Rejected", 1), ("U1", "Open", 1), ("U3", "Open", 1)])
+
+
+def test_recurring_runs_and_outsized_entries(spark, tmp_path):
+    entries = rows_of(
+        "forecast_id forecast_date amount",
+        ("F1", date(2023, 11, 30), Decimal(10)),
+        ("F2", date(2023, 12, 1), Decimal(20)),
+        ("F3", date(2023, 12, 31), Decimal(30)),
+        ("F4", date(2024, 1, 1), Decimal(2_000)),
+        ("F5", date(2024, 3, 1), Decimal(-5)),
+        ("F6", date(2024, 4, 1), None),
+        account_id="A1",
+    )
+    folder = write_tables(tmp_path, forecast=entries)
+    runs = forecasts.recurring_forecast_runs(spark, folder)
+    assert bag(runs) == bag([("A1", None, date(2023, 11, 1), date(2024, 1, 1), 3, 4)])
+    assert bag(forecasts.outsized_forecasts(spark, folder)) == bag(
+        [("A1", None, None, "F4", 2_000, 3, 60)]
+    )
+    assert forecasts.outsized_forecasts(spark, folder, factor=101).isEmpty()
+
+
+@pytest.fixture
+def deal_feed(tmp_path):
+    deliveries = rows_of(
+        "delivery_id opportunity_id modified_at stage_name amount is_deleted",
+        (4, "O1", datetime(2025, 1, 5), "Quote", Decimal(10), None),
+        (1, "O1", datetime(2025, 2, 1), "Closed Won", Decimal(10), None),
+        (2, "O2", datetime(2025, 1, 9), "Quote", Decimal("-0.5"), None),
+        (3, "O2", datetime(2025, 3, 9), "Quote", Decimal(7), True),
+    )
+    stored = [{"opportunity_id": "O1", "stage_name": "Quote", "amount": Decimal(8)}]
+    return write_tables(tmp_path, opportunity=stored, opportunity_feed=deliveries * 2)
+
+
+def test_stage_moves(spark, deal_feed):
+    assert bag(feed.stage_transitions(spark, deal_feed)) == bag([("Quote", "Closed Won", 1, 1)])
+
+
+def test_field_history(spark, deal_feed):
+    changes = feed.opportunity_field_history(spark, deal_feed).drop("opportunity_id", "modified_at")
+    assert bag(changes) == bag(
+        [
+            (4, "amount", "8.00", "10.00"),
+            (1, "stage_name", "Quote", "Closed Won"),
+            (3, "amount", "-0.50", "7.00"),
+            (3, "is_deleted", "false", "true"),
+        ]
+    )
+
+
+def test_bridge(spark, deal_feed):
+    assert bag(reports.open_deal_bridge(spark, deal_feed).drop("currency_iso_code")) == bag(
+        [
+            (date(2025, 1, 1), "carried", 1, 8, 1, 10),
+            (date(2025, 1, 1), "added", 0, 0, 1, Decimal("-0.5")),
+            (date(2025, 2, 1), "won", 1, 10, 0, 0),
+            (date(2025, 2, 1), "carried", 1, Decimal("-0.5"), 1, Decimal("-0.5")),
+            (date(2025, 3, 1), "deleted", 1, Decimal("-0.5"), 0, 0),
+        ]
+    )
+
+
+def test_accounts_entered_twice(spark, tmp_path):
+    names = ["Café  Nord", "\tCAFE\u0301\nnord ", "Cafe Nord", " ", " ", None]
+    stored = [{"account_id": f"A{n}", "account_name": name} for n, name in enumerate(names)]
+    folder = write_tables(tmp_path, crm_account=stored, forecast=[{"account_id": "A1"}])
+    groups = accounts.duplicate_accounts(spark, folder)
+    assert bag(groups.select("account_id", "group_id", "other_forecast_count")) == bag(
+        [("A0", "A0", 1), ("A1", "A0", 0), *((f"A{n}", f"A{n}", 0) for n in range(2, 6))]
+    )
