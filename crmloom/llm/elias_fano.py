@@ -1,7 +1,7 @@
 """Elias-Fano coding of non-decreasing integers, with many lookups answered at once.
 
-Each value's low bits are stored as they are. Its high bits, plus its position, select a bit to set in
-a second array. That takes about ``2 + log2(largest / count)`` bits per value.
+Each value's low bits are stored as they are. Its high bits, plus its position, select a bit to set
+in a second array. That takes about ``2 + log2(largest / count)`` bits per value.
 """
 
 import numpy as np

@@ -1,20 +1,20 @@
 """Training a trigram model on a corpus, and scoring texts with it.
 
-The model grows with the corpus, so no machine holds it. Trigrams are sharded by a hash of their last
-two words, which spreads even the commonest word over all shards. Each shard is one trie file. Both to
-train and to score, a task sorts the trigrams of a block of text and sends each shard one compressed
-parcel. A scoring task maps only the shard that its parcels ask for.
+The model grows with the corpus, so no machine holds it. Trigrams are sharded by a hash of their
+last two words, which spreads even the commonest word over all shards. Each shard is one trie file.
+Both to train and to score, a task sorts the trigrams of a block of text and sends each shard one
+compressed parcel. A scoring task maps only the shard that its parcels ask for.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from crmloom.llm.cluster import Batches, file_system, map_batches, map_file, sta
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
 from crmloom.llm.ngram_trie import BOUNDARY, ID_BITS, ID_MASK, Trie
 from crmloom.llm.vocabulary import Lexicon, count_tokens, tokens_of
-from crmloom.llm.words import as_lists, blocks, run_starts, scramble, with_columns
+from crmloom.llm.words import as_lists, blocks, pieces, run_starts, scramble, with_columns
 from crmloom.sources.files import Location
 from crmloom.sources.scratch import scratch_folder
 
@@ -61,8 +61,8 @@ def train_language_model(
     """Count every word, pair and triple of ``docs`` and write the model to a new ``folder``.
 
     Words are parted by ASCII white space, with A to Z in lower case, and an end token closes each
-    text. Nothing is pruned. Repeated rows count each time; a null text is just an end token. Without
-    a ``folder``, the model lasts as long as the application.
+    text. Nothing is pruned. Repeated rows count each time; a null text is just an end token.
+    Without a ``folder``, the model lasts as long as the application.
     """
     spark, texts = docs.sparkSession, texts_of(docs, id_col, text_col).select("text")
     folder = Location(spark, folder or scratch_folder(spark, "language-model")).uri()
@@ -74,13 +74,14 @@ def train_language_model(
 
     def send_counts(batches: Batches) -> Batches:
         for block in blocks(batches):
-            keys, counts = np.unique(_trigrams(block, lexicon.value)[0], return_counts=True)
+            ids, _ = lexicon.value.ids(tokens_of(block)[0])
+            keys, counts = np.unique(_trigrams(ids), return_counts=True)
             parts = dict(_by_shard(keys, shards))
             parcels = [_wrap(keys[part], counts[part]) for part in parts.values()]
             yield pa.record_batch([pa.array(list(parts), pa.int32()), parcels], ["shard", "parcel"])
 
     def build_shard(batches: Batches) -> Batches:
-        shard, keys, counts = _add_up(batches)
+        shard, keys, counts = _merge_counts(batches)
         trie = ngram_trie.build(keys, counts, lexicon.value.shares, lexicon.value.tokens)
         _publish(_trie_file(folder, shard), trie)
         yield pa.record_batch({"shard": [shard], "trigrams": [len(keys)], "bytes": [trie.nbytes]})
@@ -97,106 +98,125 @@ def train_language_model(
 def score_texts(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Give every row the model's log10 probability of its text, as ``score``, and its ``perplexity``.
+    """Give every row the log10 probability of its text, as ``score``, and its ``perplexity``.
 
     Beside them stand ``doc_id``, ``text_hash``, ``n_tokens``, ``n_known`` (tokens seen in training)
     and ``base_score``, the log10 probability under unigram counts with a half added to each. A null
     or empty text is one end token. A model trained on nothing gives every text the score 0.
     """
-    texts = texts_of(docs, id_col, text_col)
-    gains = stage(_context_gains(texts, model), "context-gains")
-    terms = _unigram_terms(texts, model).unionByName(gains, allowMissingColumns=True)
-    rows = F.sum("rows")
-    score = F.col("base_score") + F.col("gain") * _GAIN_UNIT
-    return (
-        terms.groupBy(*IDENTITY)
+    encoded = stage(_encode(texts_of(docs, id_col, text_col), model.lexicon), "encoded-texts")
+    gains = stage(_context_gains(encoded.select("row", "ids"), model), "context-gains")
+    rare = (
+        encoded.select("row", F.explode("rare").alias("token"))
+        .join(model.vocabulary, "token", "left")
+        .groupBy("row")
         .agg(
-            rows.cast("int").alias("rows"),
-            *((F.sum(name) / rows).cast("long").alias(name) for name in ("n_tokens", "n_known")),
-            *((F.sum(name) / rows).alias(name) for name in ("base_score", "gain")),
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(or_zero("count") + 0.5)).alias("rare_score"),
+        )
+    )
+    base_score = F.col("frequent_score") + or_zero("rare_score")
+    score = base_score + or_zero("gain") * _GAIN_UNIT
+    return (
+        encoded.join(gains, "row", "left")
+        .join(rare, "row", "left")
+        .select(
+            *IDENTITY,
+            "n_tokens",
+            (F.col("frequent_known") + or_zero("rare_known")).alias("n_known"),
+            base_score.alias("base_score"),
+            score.alias("score"),
+            F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
         )
-        .withColumn("rows", F.explode(F.array_repeat(F.lit(0), "rows")))
-        .withColumns({"score": score, "perplexity": F.pow(10, -score / F.col("n_tokens"))})
-        .drop("rows", "gain")
     )
 
 
-def _unigram_terms(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Parts of each text's unigram sums: frequent tokens are looked up in place, rare ones joined."""
-    lexicon = model.lexicon
+def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Per text: a ``row`` number, its token ``ids``, the unigram sums as far as the lexicon knows
+    them, and the ``rare`` tokens, which have to be looked up in the vocabulary."""
 
-    def look_up(batches: Batches) -> Batches:
+    def encode(batches: Batches) -> Batches:
         for block in blocks(batches):
             tokens, lengths = tokens_of(block)
             ids, is_rare = lexicon.value.ids(tokens)
-            counts, firsts = lexicon.value.counts[ids], np.cumsum(lengths) - lengths
-            log_counts = np.add.reduceat(np.where(is_rare, 0, np.log10(counts + 0.5)), firsts)
-            rare = np.flatnonzero(is_rare)
+            counts, bounds = lexicon.value.counts[ids], np.cumsum([0, *lengths])
+            log_counts = np.add.reduceat(np.where(is_rare, 0, np.log10(counts + 0.5)), bounds[:-1])
             yield with_columns(
                 block.select(IDENTITY),
                 n_tokens=lengths,
-                n_known=np.add.reduceat(~is_rare & (counts > 0), firsts, dtype=np.int64),
-                base_score=log_counts - lengths * math.log10(lexicon.value.smoothed_total),
-                rare=as_lists(tokens[rare], np.searchsorted(rare, np.append(firsts, len(tokens)))),
+                frequent_known=np.add.reduceat(
+                    ~is_rare & (counts > 0), bounds[:-1], dtype=np.int64
+                ),
+                frequent_score=log_counts - lengths * math.log10(lexicon.value.smoothed_total),
+                ids=as_lists(np.int32(ids), bounds),
+                rare=as_lists(tokens[is_rare], np.searchsorted(np.flatnonzero(is_rare), bounds)),
             )
 
-    schema = f"{IDENTITY_SCHEMA}, n_tokens long, n_known long, base_score double, rare array<long>"
-    local = stage(map_batches(texts, look_up, schema), "unigrams")
-    rare = local.select(*IDENTITY, F.explode("rare").alias("token"))
-    joined = rare.join(model.vocabulary, "token", "left").select(
-        *IDENTITY,
-        F.col("count").isNotNull().cast("long").alias("n_known"),
-        F.log10(or_zero("count") + 0.5).alias("base_score"),
+    sums = "n_tokens long, frequent_known long, frequent_score double"
+    encoded = map_batches(
+        texts, encode, f"{IDENTITY_SCHEMA}, {sums}, ids array<int>, rare array<long>"
     )
-    return local.drop("rare").withColumn("rows", F.lit(1)).unionByName(joined, True)
+    return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
-def _context_gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """By how much, in ``_GAIN_UNIT``, the contexts raise each text's log10 probability."""
+def _context_gains(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """By how much, in ``_GAIN_UNIT``, the contexts raise the log10 probability of each ``row``.
+
+    Requests and answers are made per block of consecutive rows, which they name by its first.
+    """
     lexicon, shards, folder = model.lexicon, model.shards, model.folder
 
     def ask(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            keys, text_no = _trigrams(block, lexicon.value)
-            order = np.argsort(keys)
-            keys, text_no = keys[order], text_no[order]
-            parts, parcels, askers = dict(_by_shard(keys, shards)), [], []
-            for part in parts.values():
-                is_asking = np.bincount(text_no[part]) > 0
-                askers.append(np.flatnonzero(is_asking))
-                parcels.append(_wrap(keys[part], (np.cumsum(is_asking) - 1)[text_no[part]]))
-            named = block.select(IDENTITY).take(np.concatenate(askers))
-            bounds = np.cumsum([0, *map(len, askers)])
-            rosters = {name: as_lists(named[name], bounds) for name in IDENTITY}
-            lookups = [len(part) for part in parts.values()]
-            yield pa.record_batch({"shard": list(parts), "lookups": lookups, "parcel": parcels} | rosters)
+        for batch in batches:
+            lengths, rows = batch["ids"].value_lengths().to_numpy(), batch["row"].to_numpy()
+            for block in pieces(batch, lengths, _LOOKUPS_AT_ONCE, rows - np.arange(len(rows))):
+                keys = _trigrams(np.int64(block["ids"].flatten()))
+                order = np.argsort(keys)
+                keys, text_no = keys[order], block["ids"].value_parent_indices().to_numpy()[order]
+                requests = [
+                    (shard, block["row"][0].as_py(), len(part), _wrap(keys[part], text_no[part]))
+                    for shard, part in _by_shard(keys, shards)
+                ]
+                yield pa.record_batch(list(zip(*requests)), ["shard", "block", "lookups", "parcel"])
 
     def answer(batches: Batches) -> Batches:
         open_trie = lru_cache(maxsize=1)(lambda shard: Trie(map_file(_trie_file(folder, shard))))
-        for shard, requests in _by_size(batches):
-            parcels = [_unwrap(parcel) for parcel in requests["parcel"].to_pylist()]
-            rosters = requests["doc_id"].value_lengths().to_numpy()
-            askers = [no + first for (_, no), first in zip(parcels, np.cumsum(rosters) - rosters)]
-            keys, asked = np.unique(np.concatenate([key for key, _ in parcels]), return_inverse=True)
-            gains = open_trie(shard).log_gains(keys, lexicon.value.shares, lexicon.value.tokens)
-            sums = np.bincount(np.concatenate(askers), np.rint(gains / _GAIN_UNIT)[asked])
-            named = {name: requests[name].flatten() for name in IDENTITY}
-            yield pa.record_batch(named | {"gain": sums.astype(np.int64)})
-
-    schema = "shard long, lookups long, parcel binary, doc_id array<long>, text_hash array<long>"
+        for batch in batches:
+            lookups, shard = batch["lookups"].to_numpy(), batch["shard"].to_numpy()
+            for requests in pieces(batch, lookups, _LOOKUPS_AT_ONCE, shard):
+                yield _answers(requests, open_trie(requests["shard"][0].as_py()), lexicon.value)
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        gains = np.bincount(pc.list_flatten(answers["text_no"]), pc.list_flatten(answers["gain"]))
+        rows = answers["block"][0].as_py() + np.arange(len(gains))
+        return pa.table({"row": rows, "gain": np.int64(gains)})
+
+    requests = map_batches(encoded, ask, "shard long, block long, lookups long, parcel binary")
     # Any task can map any shard, so adaptive execution may split the requests to a hot one.
-    requests = map_batches(texts, ask, schema).hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = map_batches(requests, answer, f"{IDENTITY_SCHEMA}, gain long")
-    return answers.groupBy(*IDENTITY).agg(F.sum("gain").alias("gain"))
+    by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
+    answers = map_batches(by_shard, answer, "block long, text_no array<int>, gain array<long>")
+    return answers.groupBy("block").applyInArrow(add_up, "row long, gain long")
+
+
+def _answers(requests: pa.RecordBatch, trie: Trie, lexicon: Lexicon) -> pa.RecordBatch:
+    """For each request to one shard, the texts that it is about and their sums of gains."""
+    keys, text_nos = zip(*map(_unwrap, requests["parcel"].to_pylist()))
+    distinct, asked = np.unique(np.concatenate(keys), return_inverse=True)
+    gains = np.rint(trie.log_gains(distinct, lexicon.shares, lexicon.tokens) / _GAIN_UNIT)[asked]
+    sums = list(map(np.bincount, text_nos, np.split(gains, np.cumsum(requests["lookups"]))))
+    texts = list(map(np.flatnonzero, sums))
+    bounds = np.cumsum([0, *map(len, texts)])
+    return with_columns(
+        requests.select(["block"]),
+        text_no=as_lists(np.int32(np.concatenate(texts)), bounds),
+        gain=as_lists(np.int64(np.concatenate(list(map(np.take, sums, texts)))), bounds),
+    )
 
 
-def _trigrams(block: pa.RecordBatch, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The packed trigram that ends at each token of a block, and the number of its text."""
-    tokens, lengths = tokens_of(block)
-    w, _ = lexicon.ids(tokens)
-    v = np.roll(w, 1)
-    u = np.where(v == BOUNDARY, BOUNDARY, np.roll(v, 1))
-    return ngram_trie.pack(u, v, w), np.repeat(np.arange(len(block)), lengths)
+def _trigrams(ids: np.ndarray) -> np.ndarray:
+    """The packed trigram that ends at each token of whole texts laid end to end."""
+    before = np.roll(ids, 1)
+    return ngram_trie.pack(np.where(before == BOUNDARY, BOUNDARY, np.roll(before, 1)), before, ids)
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -207,16 +227,7 @@ def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(shard[part[0]]), part
 
 
-def _by_size(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut requests that are sorted by shard into pieces for one shard that are answered at once."""
-    for batch in batches:
-        shard, sizes = batch["shard"].to_numpy(), batch["lookups"].to_numpy()
-        firsts = np.union1d(run_starts(shard), run_starts(np.cumsum(sizes) // _LOOKUPS_AT_ONCE))
-        for begin, end in pairwise([*firsts, len(batch)]):
-            yield int(shard[begin]), batch.slice(begin, end - begin)
-
-
-def _add_up(batches: Batches) -> tuple[int, np.ndarray, np.ndarray]:
+def _merge_counts(batches: Batches) -> tuple[int, np.ndarray, np.ndarray]:
     """A shard's number, distinct trigrams and counts. Merging as parcels come bounds the memory."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

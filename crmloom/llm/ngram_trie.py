@@ -1,9 +1,9 @@
 """One shard of a trigram model, as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
-For words ``u v w``, the first level holds the contexts ``v``, the second their successors ``w``, and
-the third the words ``u`` that came before each pair. A level is two monotone sequences: pointers to
-where each parent's children begin, and the children's ids, each added to the last label before its
-parent's range. A child is found by a successor search for that base plus its id.
+For words ``u v w``, the first level holds the contexts ``v``, the second their successors ``w``,
+and the third the words ``u`` that came before each pair. A level is two monotone sequences:
+pointers to where each parent's children begin, and the children's ids, each added to the last label
+before its parent's range. A child is found by a successor search for that base plus its id.
 
 Probabilities are smoothed with hierarchical Dirichlet priors (MacKay and Peto, 1995):
 
@@ -52,7 +52,9 @@ def build(keys: np.ndarray, counts: np.ndarray, shares: np.ndarray, tokens: int)
     prior = _bigram_prior(context_counts)
     bigram = (pair_counts + prior * shares[w]) / (context_counts + prior)
     backoff = np.where(w == BOUNDARY, 1, _TRIGRAM_PRIOR / (pair_counts + _TRIGRAM_PRIOR))
-    trigram = np.repeat(bigram, fanouts[0]) + counts / _TRIGRAM_PRIOR
+    # The first word of a text has no longer context than the boundary.
+    has_context = keys >> 2 * ID_BITS != BOUNDARY
+    trigram = np.repeat(bigram, fanouts[0]) + has_context * counts / _TRIGRAM_PRIOR
     sections += [_quantise(np.log10(values)) for values in (bigram, backoff, trigram)]
 
     directory = np.cumsum([len(sections) + 1, *map(len, sections)]).astype(np.uint64)
@@ -124,7 +126,9 @@ def _quantise(values: np.ndarray) -> np.ndarray:
     lowest, highest = values.min(initial=0), values.max(initial=0)
     codes = ((values - lowest) / (highest - lowest or 1) * (_CODES - 1)).astype(np.uint8)
     means = np.bincount(codes, values, _CODES) / np.maximum(np.bincount(codes, None, _CODES), 1)
-    return np.concatenate([means.view(np.uint64), np.pad(codes, (0, -len(codes) % 8)).view(np.uint64)])
+    return np.concatenate(
+        [means.view(np.uint64), np.pad(codes, (0, -len(codes) % 8)).view(np.uint64)]
+    )
 
 
 def _dequantise(section: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -42,8 +42,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 class Lexicon:
     """What every task knows of the vocabulary. It is under 40 MB for a corpus of any size.
 
-    A frequent token's id is its rank. Rare tokens share a million further ids, which makes them word
-    classes: contexts predict the class, and the exact counts divide it among its words.
+    A frequent token's id is its rank. Rare tokens share a million further ids, which makes them
+    word classes: contexts predict the class, and the exact counts divide it among its words.
     """
 
     frequent: pd.Index
@@ -77,7 +77,7 @@ class Lexicon:
 
     @property
     def smoothed_total(self) -> float:
-        """The denominator of a token's unigram probability, whose numerator is its count and a half."""
+        """A token's unigram probability is its count and a half, divided by this."""
         return self.tokens + 0.5 * (self.distinct_tokens + 1)
 
     def ids(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,9 +23,14 @@ def blocks(batches: Batches) -> Batches:
     """Cut batches into blocks of about ``BLOCK_BYTES`` of ``text`` and at most 2,048 rows."""
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _ROW_BYTES, dtype=np.int64)
-        firsts = run_starts((np.cumsum(sizes) - sizes) // BLOCK_BYTES)
-        for begin, end in pairwise([*firsts, len(batch)]):
-            yield batch.slice(begin, end - begin)
+        yield from pieces(batch, sizes, BLOCK_BYTES)
+
+
+def pieces(batch: pa.RecordBatch, sizes: np.ndarray, limit: int, *groups: np.ndarray) -> Batches:
+    """Cut a batch wherever its rows' ``sizes`` pass ``limit``, or one of ``groups`` changes."""
+    portions = (np.cumsum(sizes) - sizes) // limit
+    firsts = reduce(np.union1d, map(run_starts, (portions, *groups)))
+    return (batch.slice(begin, end - begin) for begin, end in pairwise([*firsts, len(batch)]))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -105,8 +110,9 @@ class RangeHashes:
 class Words:
     """The words of several texts, laid end to end with a line break after each text.
 
-    ``starts``, ``ends``, ``hashes`` and ``text_no`` have one entry per word. The words of text ``i``
-    are those from ``bounds[i]`` up to ``bounds[i + 1]``, and its characters begin at ``origins[i]``.
+    ``starts``, ``ends``, ``hashes`` and ``text_no`` have one entry per word. The words of text
+    ``i`` are those from ``bounds[i]`` up to ``bounds[i + 1]``, and its characters begin at
+    ``origins[i]``.
     """
 
     def __init__(self, texts: Sequence[str], alphabet: np.ndarray) -> None:
