@@ -3,7 +3,7 @@
 Every operator takes a DataFrame and the names of the columns it reads, and ignores all others, so
 extra columns never clash with its own. They all treat odd rows alike:
 
-- A null text counts as an empty one, and an empty table gives an empty result.
+- Ids are whole numbers. A null text counts as an empty one, and an empty table gives no rows.
 - A result has one row per input row unless its docstring says otherwise. It carries the row's
   ``doc_id`` and a ``text_hash``, which tells apart rows whose ids are null or repeated.
 - Rows equal in both are one document listed several times, and get the same result.

@@ -1,8 +1,8 @@
 """One index over many archives: an external merge of their captures by URL key and time.
 
-Each archive's captures are sorted where they are read, and written as a run. Spark cuts the key space
-into even ranges and hands every task its part of each run, which a loser tree merges. The key ends in
-a record's place, so the captures of a hot URL fill several ranges.
+Each archive's captures are sorted where they are read, and written as a run. Spark cuts the key
+space into even ranges and hands every task its part of each run, which a loser tree merges. The key
+ends in a record's place, so the captures of a hot URL fill several ranges.
 """
 
 import math
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from crmloom.functions.columns import or_zero
 from crmloom.llm.cluster import Batches, map_batches, stage
 from crmloom.llm.corpus import ascii_lower
-from crmloom.llm.joins import with_group_totals
 from crmloom.llm.words import with_columns
+from crmloom.operators.joins import with_group_totals
 
 # A merging task holds about this many captures.
 CAPTURES_PER_RANGE = 20_000
@@ -32,7 +32,8 @@ def url_key(url: Column) -> Column:
 
     The scheme, a user, a default port, a leading ``www`` and the fragment are dropped.
     """
-    parts = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?([^/?#]*?)(?::80|:443)?(?=[/?#]|$)/?([^#]*)"
+    before_host = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?"
+    parts = before_host + r"([^/?#]*?)(?::80|:443)?(?=[/?#]|$)/?([^#]*)"
     host, rest = (F.regexp_extract(ascii_lower(url), parts, group) for group in (1, 2))
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")/"), rest)
 
@@ -40,9 +41,10 @@ def url_key(url: Column) -> Column:
 def capture_histories(records: DataFrame) -> DataFrame:
     """Put the ``records`` of ``read_archives`` in order by ``url_key``, time and page id.
 
-    Gives their columns without the payload, the ``url_key``, each capture's ``position`` in the whole
-    order, its ``capture_no`` in its URL's history, both from 1, and that history's number of
-    ``captures``. A null URL, time or id sorts first; repeated records follow their place in the files.
+    Gives their columns without the payload, the ``url_key``, each capture's ``position`` in the
+    whole order, its ``capture_no`` in its URL's history, both from 1, and that history's number of
+    ``captures``. A null URL, time or id sorts first; repeated records follow their place in the
+    files.
     """
     captures = records.drop("payload").fillna("", ["url", "captured_at"]).withColumns(
         {"url_key": url_key(F.col("url")), "tie": F.coalesce("page_id", F.lit(-(1 << 63)))}
@@ -53,7 +55,9 @@ def capture_histories(records: DataFrame) -> DataFrame:
     merged = stage(merged.withColumn("range_no", F.spark_partition_id()), "capture-index")
 
     earlier = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    starts = merged.groupBy("range_no").agg(or_zero(F.sum(F.count("*")).over(earlier)).alias("before"))
+    starts = merged.groupBy("range_no").agg(
+        or_zero(F.sum(F.count("*")).over(earlier)).alias("before")
+    )
     placed = merged.join(starts, "range_no").withColumn("position", F.expr("before + in_range"))
     totals = {"first": F.min("position"), "captures": F.count("*")}
     return (
@@ -66,8 +70,8 @@ def capture_histories(records: DataFrame) -> DataFrame:
 def merge_runs(runs: Sequence[Iterator[_Item]]) -> Iterator[_Item]:
     """Merge ``k`` sorted runs with a loser tree, in ``log2(k)`` comparisons per item.
 
-    Each inner node remembers the run that lost the match played there. When the winner has given its
-    item, only the matches on its way from leaf to root are played again.
+    Each inner node remembers the run that lost the match played there. When the winner has given
+    its item, only the matches on its way from leaf to root are played again.
     """
     size = len(runs)
     heads = [next(run, None) for run in runs]

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.llm.cluster import stage
-from crmloom.llm.joins import with_group_totals
+from crmloom.operators.joins import with_group_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From undirected ``links`` (``node``, ``other``), each node's ``root``: the smallest it reaches.
+    """From ``links`` (``node``, ``other``), each node's ``root``: the smallest that it reaches.
 
     Roots and unlinked nodes get no row. The number of passes is logarithmic in a component's size,
     and a node with very many links is spread over all tasks.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import quoted
-from crmloom.llm.joins import split_by_membership
+from crmloom.operators.joins import split_by_membership
 
 IDENTITY = ("doc_id", "text_hash")
 IDENTITY_SCHEMA = "doc_id long, text_hash long"
@@ -39,7 +39,7 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> Data
 
 
 def without(docs: DataFrame, rejected: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the result rows ``rejected`` do not name."""
+    """The rows of ``docs``, with all their columns, that the result ``rejected`` does not name."""
     suspects, others = _split(docs, rejected, id_col, text_col)
     return _remove(suspects, rejected).union(others.select("row.*"))
 

@@ -43,7 +43,9 @@ class Crf:
             gradient = sum(np.bincount(row, inside - tags, len(parameters)) for row in features)
             gradient[-1] = both_inside.sum() - adjacent
             surprise = softplus(forward).sum() - scores[tags].sum() - coupling * adjacent
-            return surprise + penalty / 2 * _dot(parameters, parameters), gradient + penalty * parameters
+            return surprise + penalty / 2 * _dot(
+                parameters, parameters
+            ), gradient + penalty * parameters
 
         parameters = minimise(loss, np.zeros(len(used) + 1))
         weights = np.zeros(FEATURES, np.float32)
@@ -68,8 +70,8 @@ def _forward_backward(
 def _forward(scores: np.ndarray, follows: np.ndarray, coupling: float) -> np.ndarray:
     """The log odds of each token's tag given the chain up to it.
 
-    The recursion is applied to all tokens at once, and again to those whose predecessor has changed.
-    It contracts, so a few rounds reach its exact values however long the chain is.
+    The recursion is applied to all tokens at once, and again to those whose predecessor has
+    changed. It contracts, so a few rounds reach its exact values however long the chain is.
     """
     odds, stale = scores.copy(), np.flatnonzero(follows)
     is_followed = np.roll(follows, -1)

@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents, by SimHash of item-sized windows.
 
-Items are sorted into window sizes by their length. Windows of each size in use slide over a document,
-so closely that every passage of an item's length holds one, and are looked up in a multi-index of the
-items' own windows. The passage around each hit within the Hamming radius is then compared with the
-whole item, shingle by shingle. All of this happens where the document is read: no text is shuffled.
+Items are sorted into window sizes by their length. Windows of each size in use slide over a
+document, so closely that every passage of an item's length holds one, and are looked up in a
+multi-index of the items' own windows. The passage around each hit within the Hamming radius is then
+compared with the whole item, shingle by shingle. All of this happens where the document is read: no
+text is shuffled.
 """
 
 import math
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 
 from crmloom.llm import simhash
 from crmloom.llm.cluster import stage
-from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of, without
-from crmloom.llm.joins import join_on
+from crmloom.llm.corpus import IDENTITY, texts_of, without
 from crmloom.llm.simhash import LONG_WINDOWS, SHORT_WINDOWS, Windows
+from crmloom.operators.joins import join_on
 
 # Items are broadcast in batches of about this many words. Each further batch takes another scan.
 WORDS_PER_BATCH = 100_000
-_PASSAGES = f"{IDENTITY_SCHEMA}, item_id long, first_word int, similarity double"
 
 
 def find_benchmark_passages(
@@ -38,8 +38,8 @@ def find_benchmark_passages(
     Gives ``doc_id``, ``text_hash``, ``item_id``, the best passage's ``similarity`` and its
     ``first_word``, counted from 0. Words are runs of letters and digits, in lower case. Similarity
     is the share of the item's shingles, each weighted by how often it occurs, that a passage of the
-    item's length holds too. A verbatim copy is always found, and an edited one if one of its windows
-    is within ``radius`` bits of the item's.
+    item's length holds too. A verbatim copy is always found, and an edited one if one of its
+    windows is within ``radius`` bits of the item's.
 
     An item shorter than a shingle must match in full. Items and documents without words match
     nothing. Repeated documents or items give one row.
@@ -49,11 +49,13 @@ def find_benchmark_passages(
     items = stage(items.withColumn("item_key", F.monotonically_increasing_id()), "benchmark")
     is_long = LONG_WINDOWS.size_for(length).isNotNull()
 
-    found = [docs.sparkSession.createDataFrame([], _PASSAGES).limit(0)]
+    found = [texts.limit(0).selectExpr(*IDENTITY, "0L item_id", "0 first_word", "0D similarity")]
     for windows, is_served in ((LONG_WINDOWS, is_long), (SHORT_WINDOWS, ~is_long & (length > 0))):
         sized = items.where(is_served).withColumn("size", windows.size_for(length))
         sizes, words = sized.agg(F.collect_set("size"), F.sum(length)).first()
-        in_use, batches = replace(windows, sizes=sorted(sizes)), math.ceil((words or 0) / WORDS_PER_BATCH)
+        in_use, batches = replace(windows, sizes=sorted(sizes)), math.ceil(
+            (words or 0) / WORDS_PER_BATCH
+        )
         for batch in range(batches):
             batch_items = sized.where(F.pmod(F.xxhash64("item_key"), batches) == batch)
             index = _index(batch_items, in_use, radius)
@@ -114,7 +116,9 @@ def _probes(texts: DataFrame, windows: Windows) -> DataFrame:
 
 def _index(items: DataFrame, windows: Windows, radius: int) -> DataFrame:
     """The keys of windows that cover each item from end to end, at every phase of the stride."""
-    last, size_no = F.size("item_words") - F.col("size"), F.array_position(F.lit(windows.sizes), F.col("size")) - 1
+    last, size_no = F.size("item_words") - F.col("size"), F.array_position(
+        F.lit(windows.sizes), F.col("size")
+    ) - 1
     offsets = F.filter(
         F.sequence(F.lit(0), last),
         lambda offset: F.least(offset % F.col("size"), last - offset) < windows.stride,
@@ -156,7 +160,10 @@ def _verified(candidates: DataFrame, items: DataFrame, shingle_words: int) -> Da
         .withColumn("passage", F.slice("words", F.col("first_word") + 1, F.col("length")))
         .withColumn("shingles", _shingles(F.col("passage"), F.size("passage"), shingle_words))
         .select(
-            *IDENTITY, "item_id", "first_word", (shared / F.size("item_shingles")).alias("similarity")
+            *IDENTITY,
+            "item_id",
+            "first_word",
+            (shared / F.size("item_shingles")).alias("similarity")
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import IDENTITY, ascii_lower, one_of_each, texts_of
-from crmloom.llm.joins import join_on, split_by_membership, with_group_totals
+from crmloom.operators.joins import join_on, split_by_membership, with_group_totals
 
 
 def text_sha256(text: Column | str) -> Column:
@@ -21,7 +21,7 @@ def find_exact_duplicates(
     """Group texts that are equal once A to Z are lower-cased; the largest id of a group stays.
 
     Gives ``doc_id``, ``text_hash``, ``keep_id``, ``group_size`` and ``kept`` for every row. A text
-    is normalised and hashed in full only if another one shares its length and its first
+    is normalised and digested in full only if another one shares its length and its first
     ``prefix_chars`` characters. No text is shuffled.
 
     Null and empty texts form one group. A null id ranks lowest. Repeated rows each count towards

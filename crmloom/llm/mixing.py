@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crmloom.functions.columns import distinct_names, or_zero
 from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import IDENTITY, column, texts_of, word_count
-from crmloom.llm.joins import join_on, salted_lookup, task_count
+from crmloom.operators.joins import join_on, salted_lookup, task_count
 
 # Newton's method stops this close to a target, relative to it. Rounding then closes the gap.
 _TOLERANCE = 1e-5
@@ -135,7 +135,9 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
         "source",
         "source_size",
         "target",
-        F.when(ratio >= max_copies, everything).when(ratio > 0, 0.0).otherwise(nothing).alias("tilt"),
+        F.when(
+            ratio >= max_copies, everything
+        ).when(ratio > 0, 0.0).otherwise(nothing).alias("tilt"),
         ((F.least(F.log(ratio), F.lit(0.0)) - 1) / F.col("smallest")).alias("low"),
         everything.alias("high"),
     )

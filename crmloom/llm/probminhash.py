@@ -18,7 +18,7 @@ _COLUMNS_AT_ONCE = 4096
 
 
 class Shingles(NamedTuple):
-    """The distinct shingles of several texts, sorted by text and hash, and weighted by their count."""
+    """The distinct shingles of several texts, sorted by text and hash, weighted by count."""
 
     text_no: np.ndarray
     hashes: np.ndarray

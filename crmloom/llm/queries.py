@@ -1,7 +1,7 @@
 """Named corpus queries: ``query(spark, data_dir)`` applies one operator to the tables in a folder.
 
-The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``. Wherever SQL can state a result,
-or some of its columns, the constant ``<QUERY>_SQL`` does so for DuckDB.
+The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``. Wherever SQL can state a
+result, or some of its columns, the constant ``<QUERY>_SQL`` does so for DuckDB.
 """
 
 import os
@@ -15,7 +15,6 @@ from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import IDENTITY, texts_of
 from crmloom.llm.decontamination import find_benchmark_passages, flag_contaminated
 from crmloom.llm.exact_dedup import find_exact_duplicates, text_sha256
-from crmloom.llm.joins import join_on
 from crmloom.llm.language_model import score_texts, train_language_model
 from crmloom.llm.mixing import plan_mix
 from crmloom.llm.near_dedup import find_near_duplicates
@@ -24,6 +23,7 @@ from crmloom.llm.token_counts import count_tokens
 from crmloom.llm.toxicity import ToxicityModel, fit_toxicity, mark_toxic_words, score_toxicity
 from crmloom.llm.url_filter import judge_urls
 from crmloom.llm.warc import read_archives, write_archives
+from crmloom.operators.joins import join_on
 from crmloom.operators.sequences import Sequences
 from crmloom.sources.scratch import scratch_folder
 
@@ -177,7 +177,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's bytes and tokens. ``tokenizer_dir`` defaults to the variable TOKENIZER_DIR."""
+    """Each document's bytes and tokens. ``tokenizer_dir`` defaults to $TOKENIZER_DIR."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).resolve()
     counted = count_tokens(read_table(spark, data_dir, "documents"), f"file://{tokenizer}")
     return counted.drop("text_hash").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

@@ -26,8 +26,10 @@ class Windows:
     stride: int
 
     def size_for(self, length: Column) -> Column:
-        """The largest size of which any passage of ``length`` words holds a window; null for none."""
-        return F.array_max(F.filter(F.lit(list(self.sizes)), lambda n: n + self.stride - 1 <= length))
+        """The largest size of which any passage of ``length`` words holds a window, or null."""
+        return F.array_max(
+            F.filter(F.lit(list(self.sizes)), lambda n: n + self.stride - 1 <= length)
+        )
 
 
 # The JVM compiles no method beyond 8,000 bytes, which leaves room for six sizes in one scan.
@@ -62,7 +64,9 @@ def index_keys(size_no: str, fingerprint: str, radius: int) -> Column:
     ]
     blocks = F.array(*(F.expr(_key(size_no, block, fingerprint)) for block in range(_BLOCKS)))
     return F.flatten(
-        F.transform(blocks, lambda key: F.transform(F.lit(flips), lambda flip: key.bitwiseXOR(flip)))
+        F.transform(
+            blocks, lambda key: F.transform(F.lit(flips), lambda flip: key.bitwiseXOR(flip))
+        )
     )
 
 

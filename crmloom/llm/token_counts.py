@@ -1,8 +1,8 @@
 """Counting tokens without producing them: chunks of text step through a transducer side by side.
 
-A chunk is summed up by its *state map*: for each state in which it can be entered, the state in which
-it ends and the tokens settled on the way. A parallel scan composes these maps, so neither a long text
-nor a long word is read in sequence.
+A chunk is summed up by its *state map*: for each state in which it can be entered, the state in
+which it ends and the tokens settled on the way. A parallel scan composes these maps, so neither a
+long text nor a long word is read in sequence.
 """
 
 from functools import lru_cache
@@ -26,9 +26,9 @@ def count_tokens(
 ) -> DataFrame:
     """Give every row its ``doc_id``, ``text_hash``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
-    ``tokenizer_file`` is in the JSON format of the ``tokenizers`` library, whose counts these equal:
-    nothing is added, cut off or padded, and a special token's string in a text is one token. A null,
-    empty or blank text has no tokens.
+    ``tokenizer_file`` is in the JSON format of the ``tokenizers`` library, whose counts these
+    equal: nothing is added, cut off or padded, and a special token's string in a text is one token.
+    A null, empty or blank text has no tokens.
     """
     spark = docs.sparkSession
     content = Location(spark, tokenizer_file).read_text()
@@ -41,7 +41,9 @@ def count_tokens(
             counts = tokens_per_text(transducer, block["text"].to_pylist())
             yield with_columns(block.select([*IDENTITY, "n_bytes"]), n_tokens=counts)
 
-    texts = texts_of(docs, id_col, text_col).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    texts = texts_of(docs, id_col, text_col).withColumn(
+        "n_bytes", F.octet_length("text").cast("long")
+    )
     return map_batches(texts, count, f"{IDENTITY_SCHEMA}, n_bytes long, n_tokens long")
 
 
@@ -91,14 +93,20 @@ def _state_maps(
 
 
 def _run(
-    transducer: Transducer, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, states: np.ndarray
+    transducer: Transducer,
+    codes: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    states: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Step all chunks through their characters together; give their last states and counts."""
     order = np.argsort(starts - ends, kind="stable")
     starts, lengths, states = starts[order], (ends - starts)[order], states[order]
     counts = np.zeros(len(order), np.int64)
     for offset, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-        states[:running], settled = transducer.step(states[:running], codes[starts[:running] + offset])
+        states[:running], settled = transducer.step(
+            states[:running], codes[starts[:running] + offset]
+        )
         counts[:running] += settled
     back = np.argsort(order)
     return states[back], counts[back]

@@ -39,7 +39,6 @@ _SCALE_PENALTY = 0.1
 _PURITY = 0.7
 # How unlikely it must be that chance alone keeps a cue to toxic documents.
 _SUSPICIOUS, _CERTAIN = 4e-3, 1e-6
-_MAX_CUES = 100_000
 
 
 def mark_toxic_words(
@@ -48,11 +47,13 @@ def mark_toxic_words(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_documents: int = 30_000,
+    max_cues: int = 100_000,
 ) -> DataFrame:
-    """Turn ``labels`` (``doc_id``, ``toxic`` 0 or 1) into training examples: ``text`` and ``spans``.
+    """Turn ``labels`` (``doc_id``, ``toxic`` 0 or 1) into examples: ``text`` and ``spans``.
 
-    At most ``max_documents`` labelled documents are used, chosen by a hash of their id. In the toxic
-    ones, the words that hold a *cue* are marked: a word or stem that keeps to toxic documents.
+    At most ``max_documents`` labelled documents are used, chosen by a hash of their id. In the
+    toxic ones, the words that hold a *cue* are marked: a word or stem that keeps to toxic
+    documents. At most ``max_cues`` are used, the best attested.
 
     Null labels and ids are ignored. An id that is labelled both ways counts as toxic.
     """
@@ -61,21 +62,23 @@ def mark_toxic_words(
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = texts_of(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
     labelled = stage(labelled.select("text_hash", "text", "toxic"), "labelled")
-    cues = _toxic_cues(labelled)
+    cues = _toxic_cues(labelled, max_cues)
 
     def mark(batches: Batches) -> Batches:
         for block in blocks(batches):
             words = _words(block)
             in_toxic_text = np.asarray(block["toxic"])[words.text_no]
             is_marked = in_toxic_text & np.isin(_forms(words), cues).any(axis=0)
-            yield with_columns(block.select(["text"]), spans=_spans(words, *_runs(words, is_marked)))
+            yield with_columns(
+                block.select(["text"]), spans=_spans(words, *_runs(words, is_marked))
+            )
 
     return map_batches(labelled, mark, f"text string, spans {SPANS}")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger, and the logistic ``scale`` that turns the evidence of its marginals into a score."""
+    """A tagger, and the logistic ``scale`` that turns its marginals into a score."""
 
     tagger: Crf
     scale: np.ndarray
@@ -107,9 +110,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Give every row its ``doc_id``, ``text_hash``, ``score`` from 0 to 1, and offending ``spans``.
 
-    A span is a run of words that are each more likely toxic than not, as character offsets. The score
-    weighs the marginals of all words against the text's length. A text without words, or a null one,
-    scores 0.
+    A span is a run of words that are each more likely toxic than not, as character offsets. The
+    score weighs the marginals of all words against the text's length. A text without words, or a
+    null one, scores 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -168,7 +171,9 @@ def _fit_scale(examples: DataFrame, tagger: Crf, max_documents: int) -> np.ndarr
             evidence = _evidence(words, shared.value.marginals(_features(words), _follows(words)))
             yield with_columns(block.drop_columns("text"), evidence=pa.array(list(evidence)))
 
-    texts = examples.select("text", F.xxhash64("text").alias("draw"), (F.size("spans") > 0).alias("toxic"))
+    texts = examples.select(
+        "text", F.xxhash64("text").alias("draw"), (F.size("spans") > 0).alias("toxic")
+    )
     weighed = map_batches(texts, weigh, "draw long, toxic boolean, evidence array<double>")
     sample = weighed.orderBy("draw", "toxic").limit(max_documents).toArrow()
     evidence = np.asarray(pc.list_flatten(sample["evidence"])).reshape(-1, len(_USUAL_SCALE))
@@ -191,10 +196,12 @@ def _judge(block: pa.RecordBatch, model: ToxicityModel) -> tuple[np.ndarray, pa.
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """A row per text: 1, and the logarithms of its toxic words and of all its words. Marginals count
-    squared, so that many faint ones in a long text do not add up."""
+    """A row per text: 1, and the logarithms of its toxic words and of all its words. Marginals
+    count squared, so that many faint ones in a long text do not add up."""
     toxic_words = np.bincount(words.text_no, marginals**2, len(words.counts))
-    return np.column_stack([np.ones(len(words.counts)), np.log1p(toxic_words), np.log1p(words.counts)])
+    return np.column_stack(
+        [np.ones(len(words.counts)), np.log1p(toxic_words), np.log1p(words.counts)]
+    )
 
 
 def _words(block: pa.RecordBatch | pa.Table) -> Words:
@@ -233,11 +240,11 @@ def _spans(words: Words, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
     return as_lists(spans, np.searchsorted(first, words.bounds))
 
 
-def _toxic_cues(labelled: DataFrame) -> np.ndarray:
+def _toxic_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
     """The forms that keep to toxic documents beyond doubt, or that explain several of them best.
 
-    A form's support is the number of different neighbours it has in toxic documents, so the copies of
-    one document prove nothing.
+    A form's support is the number of different neighbours it has in toxic documents, so the copies
+    of one document prove nothing.
     """
     toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     uses = stage(_uses_in_context(labelled.where("toxic")), "toxic-forms")
@@ -251,17 +258,21 @@ def _toxic_cues(labelled: DataFrame) -> np.ndarray:
         .where(support >= _PURITY * (support + or_zero("documents")))
     )
     suspects = stage(suspects.select("support", "form"), "suspect-forms")
-    best = uses.join(suspects, "form").groupBy("text_hash").agg(F.max(F.struct(support, "form")).alias("cue"))
+    best = uses.join(suspects, "form").groupBy("text_hash").agg(
+        F.max(F.struct(support, "form")).alias("cue")
+    )
     needed = best.groupBy("cue").count().where("count > 1").select("cue.*")
     cues = suspects.where(chance <= _CERTAIN).union(needed)
-    return cues.orderBy(support.desc(), "form").limit(_MAX_CUES).toArrow()["form"].to_numpy()
+    return cues.orderBy(support.desc(), "form").limit(max_cues).toArrow()["form"].to_numpy()
 
 
 def _first_uses(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The distinct forms of each text, and the word at which each first occurs."""
     forms = _forms(words)
     row, at = np.nonzero(forms)
-    _, once = np.unique(forms[row, at] + scramble(words.text_no[at]).view(np.int64), return_index=True)
+    _, once = np.unique(
+        forms[row, at] + scramble(words.text_no[at]).view(np.int64), return_index=True
+    )
     return forms[row[once], at[once]], at[once]
 
 
@@ -297,11 +308,15 @@ def _chains(examples: DataFrame) -> DataFrame:
             starts, ends = (side.to_numpy() for side in block["spans"].flatten().flatten())
             origins = np.repeat(words.origins[:-1], block["spans"].value_lengths())
             first = np.searchsorted(words.ends, starts + origins, side="right")
-            span, place = spread(np.maximum(np.searchsorted(words.starts, ends + origins) - first, 0))
+            span, place = spread(
+                np.maximum(np.searchsorted(words.starts, ends + origins) - first, 0)
+            )
             tags = np.zeros(len(words.hashes), bool)
             tags[first[span] + place] = True
 
-            bounds = np.append(np.flatnonzero(spread(words.counts)[1] % _CHAIN_WORDS == 0), len(tags))
+            bounds = np.append(
+                np.flatnonzero(spread(words.counts)[1] % _CHAIN_WORDS == 0), len(tags)
+            )
             edges = zip(words.starts[bounds[:-1]].tolist(), words.ends[bounds[1:] - 1].tolist())
             texts = pa.array((joined[start:end] for start, end in edges), pa.string())
             yield pa.record_batch({"text": texts, "tags": as_lists(tags, bounds)})

@@ -1,9 +1,10 @@
 """Compiling a BPE tokenizer into a deterministic transducer that counts tokens.
 
 A state is the kind of piece being read, with those of its bytes whose tokens are not settled yet. A
-transition reads one character and carries the number of tokens that it settles. Tokens have a largest
-length, so there are finitely many states, but far too many to list. As in regular-expression engines,
-a transition is therefore compiled when a text first takes it, and kept in a table of bounded size.
+transition reads one character and carries the number of tokens that it settles. Tokens have a
+largest length, so there are finitely many states, but far too many to list. As in
+regular-expression engines, a transition is therefore compiled when a text first takes it, and kept
+in a table of bounded size.
 
 Settling rests on one property of BPE: cut a word at a token boundary, and each part has the tokens
 that it had within the word.
@@ -51,7 +52,9 @@ class Transducer:
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._specials = [token["content"] for token in parts["added_tokens"]]
         self._word_end = parts["model"]["end_of_word_suffix"]
-        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in parts["model"]["merges"])
+        merges = (
+            pair.split(" ") if isinstance(pair, str) else pair for pair in parts["model"]["merges"]
+        )
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         tokens = (token.removesuffix(self._word_end) for token in parts["model"]["vocab"])
         self._beginnings = {token[:size] for token in tokens for size in range(1, len(token) + 1)}
@@ -60,8 +63,8 @@ class Transducer:
         self._reset()
 
     def prepare(self, text: str) -> str:
-        """What the transducer reads: the text in composed form, a mark for each special token, and a
-        closing blank that leads back to ``START``."""
+        """What the transducer reads: the text in composed form, a mark for each special token, and
+        a closing blank that leads back to ``START``."""
         for special in self._specials:
             text = text.replace(special, _SPECIAL)
         if not unicodedata.is_normalized("NFC", text):
@@ -91,7 +94,7 @@ class Transducer:
         self._keys, self._moves = np.full(1 << bits, -1), np.zeros((1 << bits, 2), np.int32)
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's slot, or the free one where it belongs, and which keys are not in the table."""
+        """Each key's slot, or the free one where it belongs, and which keys are missing."""
         slots = (keys.view(np.uint64) * 0x9E3779B97F4A7C15 >> 64 - self._bits).view(np.int64)
         displaced = probing = np.flatnonzero(self._keys[slots] != keys)
         while len(probing := probing[self._keys[slots[probing]] >= 0]):
@@ -132,7 +135,11 @@ class Transducer:
             return [(_SPECIAL, "")]
         split, symbols = self._splitter.pre_tokenize_str, []
         for lowered in self._normalizer.normalize_str(character):
-            joins = [kind for kind, like in ((_LETTER, "a"), (_OTHER, "!")) if len(split(like + lowered)) == 1]
+            joins = [
+                kind
+                for kind, like in ((_LETTER, "a"), (_OTHER, "!"))
+                if len(split(like + lowered)) == 1
+            ]
             alone = split(lowered)
             symbols.append(((*joins, _DIGIT)[0], alone[0][0]) if alone else (_BLANK, ""))
         return symbols
@@ -159,7 +166,7 @@ class Transducer:
         return kind + (pending + spelling)[sum(map(len, settled)) :], count + len(settled)
 
     def _settled(self, pending: str) -> tuple[str, ...]:
-        """The tokens that begin the piece wherever the token of its last byte may turn out to start."""
+        """The tokens that begin the piece wherever the token of its last byte will start."""
         starts = (at for at in range(len(pending)) if pending[at:] in self._beginnings)
         return commonprefix([self._tokens(pending[:at], "") for at in starts])
 

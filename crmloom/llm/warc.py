@@ -1,7 +1,7 @@
 """Writing pages to WARC 1.1 archives (ISO 28500), each payload once, and reading them back.
 
-Every record is a gzip member of its own, so a file offset is enough to fetch it. The archives of one
-write are those that its manifest lists: a file left by a lost task is never read.
+Every record is a gzip member of its own, so a file offset is enough to fetch it. The archives of
+one write are those that its manifest lists: a file left by a lost task is never read.
 """
 
 import gzip
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crmloom.llm.cluster import Batches, file_system, map_batches, stage
 from crmloom.llm.corpus import column
-from crmloom.llm.joins import sparse_left_join, with_group_totals
+from crmloom.operators.joins import sparse_left_join, with_group_totals
 from crmloom.sources.files import Location
 
 ARCHIVE_BYTES = 1 << 28
@@ -43,6 +43,7 @@ RECORDS = pa.schema(
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _CONTROL_OR_BLANK = re.compile(r"[\x00-\x20\x7f]")
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 _BREAK = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 4
 _READ_BYTES = 1 << 15
@@ -64,13 +65,13 @@ def write_archives(
 ) -> None:
     """Write one record per row into a new ``folder``, with the HTML in UTF-8 as its payload.
 
-    Of equal payloads of at least ``min_revisit_bytes``, the page with the largest id is a response and
-    the others are revisits of it. Only pages that may be revisits are shuffled. ``date_col`` is the
-    time of capture, as a zone-less time in UTC.
+    Of equal payloads of at least ``min_revisit_bytes``, the page with the largest id is a response
+    and the others are revisits of it. Only pages that may be revisits are shuffled. ``date_col`` is
+    the time of capture, as a zone-less time in UTC.
 
-    Null HTML is an empty payload, a null URL ``about:blank`` and a missing date 1970-01-01. A null id
-    ranks lowest. Blanks and control characters in a URL are percent-encoded. Rows that are equal in
-    id, URL, date and payload give equal records.
+    Null HTML is an empty payload, a null URL ``about:blank`` and a missing date 1970-01-01. A null
+    id ranks lowest. Blanks and control characters in a URL are percent-encoded. Rows that are equal
+    in id, URL, date and payload give equal records.
     """
     folder = Location(pages.sparkSession, folder).uri()
     date = column(date_col).cast("timestamp_ntz").cast("string") if date_col else F.lit(None)
@@ -99,8 +100,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """One row, with the columns of ``RECORDS``, for each record that ``write_archives`` wrote.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32) describe the full payload also for a
-    revisit, which ``refers_to`` the id of its response and has no ``payload`` itself. Each response is
-    checked against its digest, and a damaged archive raises ``DamagedArchiveError``.
+    revisit, which ``refers_to`` the id of its response and has no ``payload`` itself. Each response
+    is checked against its digest, and a damaged archive raises ``DamagedArchiveError``.
     """
     folder = Location(spark, folder).uri()
 
@@ -109,7 +110,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
             system, path = file_system(f"{folder}/{archive['file']}")
             with system.open_input_stream(path, compression=None) as stream:
                 rows = (
-                    _parse(record, payloads) | {"file": archive["file"], "offset": at, "length": size}
+                    _parse(record, payloads) | {
+                        "file": archive["file"], "offset": at, "length": size
+                    }
                     for at, size, record in _members(stream)
                 )
                 missing = archive["records"]
@@ -135,7 +138,9 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """The captures whose payload another one stores, with that ``response``."""
     names = ["page_id", "record_id", "url", "date"]
     eligible = captures.where(F.octet_length("payload") >= min_bytes)
-    digests = stage(eligible.select(*names, F.unhex(F.sha2("payload", 256)).alias("digest")), "payloads")
+    digests = stage(
+        eligible.select(*names, F.unhex(F.sha2("payload", 256)).alias("digest")), "payloads"
+    )
     totals = {"response": F.max(F.struct(*names)), "n": F.count("*")}
     return (
         with_group_totals(digests, ["digest"], totals, ["record_id"], F.col("n") > 1)
@@ -152,7 +157,7 @@ def _parts(batch: pa.RecordBatch) -> Batches:
 def _record(
     page_id: int | None, url: str, date: str, payload: bytes, record_id: str, response: dict | None
 ) -> bytes:
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
+    http = f"{_HTTP_HEAD}\r\nContent-Length: {len(payload)}"
     block = http.encode() + _BREAK + (b"" if response else payload)
     fields = {
         "WARC-Type": "revisit" if response else "response",
@@ -180,7 +185,9 @@ def _parse(record: bytes, keep_payload: bool) -> dict:
     head, _, block = record.removesuffix(_BREAK).partition(_BREAK)
     http, _, payload = block.partition(_BREAK)
     fields = _fields(head)
-    digest, is_response = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"] == "response"
+    digest, is_response = fields[
+        "warc-payload-digest"
+    ].removeprefix("sha1:"), fields["warc-type"] == "response"
     if len(block) != int(fields["content-length"]) or is_response and _digest(payload) != digest:
         raise DamagedArchiveError(f"Record {fields['warc-record-id']} is not what its header says")
     page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")
