@@ -52,11 +52,10 @@ def walk_chains(links: DataFrame, start: str) -> DataFrame:
     """
     first_place = F.when(F.col("node") == start, _place(F.lit(1), F.lit(0)))
     nodes = links.withColumns({"weight": F.col("weight").cast("bigint"), "place": first_place})
-    nodes, done, span = materialize(nodes, "chains"), [], 1
+    nodes, done, span = materialize(nodes.withColumn("is_done", F.lit(False)), "chains"), [], 1
     while not nodes.where(F.col("place.position") == span).isEmpty():
-        doubled = materialize(_double(nodes, span), "chains")
-        done.append(doubled.where("is_done"))
-        nodes, span = doubled.where("NOT is_done").drop("is_done"), 2 * span
+        done.append(nodes.where("is_done"))
+        nodes, span = materialize(_double(nodes.where("NOT is_done"), span), "chains"), 2 * span
     return stack([*done, nodes]).select("chain", "node", "place.*")
 
 

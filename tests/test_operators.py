@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crmloom.operators import slices
 from crmloom.operators.chains import find_roots, walk_chains
+from crmloom.operators.joins import sparse_left_join, split_by_membership, with_group_totals
 from crmloom.operators.json_leaves import count_leaves
 from crmloom.operators.lookup import HotIds, look_up
 from crmloom.operators.pagerank import pagerank
@@ -24,7 +25,7 @@ from crmloom.operators.range_join import range_join
 from crmloom.operators.reshape import pivot_values, stack
 from crmloom.operators.sequences import Sequences
 from crmloom.operators.timeline import totals_around
-from tests.support import bag
+from tests.support import SHUFFLES_ONLY, bag, largest_task_share
 
 few_examples = settings(
     max_examples=8,
@@ -106,6 +107,26 @@ def test_a_hot_parent_is_spread_over_tasks(spark, configure, hot_id):
     assert max(Counter(row.task for row in result).values()) < 5_000
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_group_totals_reach_a_hot_group_in_many_tasks(spark, configure, hot_key):
+    configure(SHUFFLES_ONLY)
+    key = F.when(F.col("id") < 3_000, hot_key).otherwise(F.expr("id div 2"))
+    rows = spark.range(9_001).withColumn("key", key)
+    counted = with_group_totals(rows, ["key"], {"n": F.count("*")}, ["id"], F.col("n") > 1)
+    assert bag(counted.select("n")) == bag([(3_000,)] * 3_000 + [(2,)] * 6_000)
+    assert largest_task_share(counted) < 2 / 8
+
+
+def test_the_membership_filter_loses_no_match(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 100) AS id")
+    marks = spark.range(0, 50_000, 100).selectExpr("nullif(id, 100) AS id", "id AS mark")
+    suspects, _ = split_by_membership(rows, marks, "id")
+    assert 500 <= suspects.count() < 520
+    assert bag(sparse_left_join(rows, marks, ["id"]).select("mark")) == bag(
+        (None if number % 100 else number,) for number in range(50_000)
+    )
+
+
 keys = st.sampled_from(["a", "b", None])
 days = st.none() | st.dates(date(2024, 2, 26), date(2024, 3, 3))
 moments = st.none() | st.datetimes(datetime(2024, 2, 24), datetime(2024, 3, 5))
@@ -199,14 +220,15 @@ def test_find_roots(spark, depth):
     )
 
 
-def test_walk_chains(spark):
+@pytest.mark.parametrize("with_loop", [False, True])
+def test_walk_chains(spark, with_loop):
     def line(length, end):
         return dict(itertools.pairwise(["first", *(f"p{n}" for n in range(1, length)), end]))
 
     chains = {
         "ends": line(16, None),
         "dangles": line(5, "missing") | {"stranded": "p2"},
-        "loops": line(21, "p7") | {"x": "y", "y": "x", "before": "first"},
+        "loops": line(21, "p7" if with_loop else None) | {"x": "y", "y": "x", "before": "first"},
         "returns": line(3, "first"),
         "stands": {"first": "first"},
         "headless": {"p1": "p2", "p2": None},
