@@ -1,16 +1,16 @@
 """Near duplicates: ProbMinHash signatures, banding, exact verification and connected components.
 
 Two texts are linked if they share a band's bucket and their exact similarity reaches the threshold.
-No bucket is capped and no pairs are listed. Texts are compared inside *tiles* of bounded size, which
-give back only enough links to connect what is alike. Three steps keep the tiles few:
+No bucket is capped and no pairs are listed. Texts are compared inside *tiles* of bounded size,
+which give back only enough links to connect what is alike. Three steps keep the tiles few:
 
 1. Texts with the same shingles become one node.
 2. Every node meets the most central node of each of its buckets. That settles pairs, and gathers
    a large group of near copies into one *family* in linear time.
 3. A bucket stays open if its other nodes are of different families. Nodes that share too little
    weight with other families to reach the threshold leave it, which dissolves buckets that are due
-   to boilerplate. The rest is cut into blocks, and each two blocks meet unless both belong to the
-   bucket's main family.
+   to boilerplate. The open buckets around one family are pooled and cut into blocks, and each two
+   blocks meet unless both belong to that family.
 """
 
 from dataclasses import dataclass
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from crmloom.llm.cluster import Batches, map_batches, stage
 from crmloom.llm.components import connected_components
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, one_of_each, texts_of
-from crmloom.llm.joins import join_on, split_by_membership, with_group_totals
 from crmloom.llm.probminhash import Shingles, band_keys, similarity, similarity_bounds
 from crmloom.llm.words import as_lists, blocks, with_columns
+from crmloom.operators.joins import join_on, split_by_membership, with_group_totals
 
 # A block holds about this many texts, or fewer that are long. A tile is at most two blocks.
 TEXTS_PER_BLOCK = 128
@@ -83,7 +83,7 @@ def drop_near_duplicates(
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per row: a ``digest`` of its weighted shingles, its ``buckets`` and a unique ``row`` number."""
+    """Per row: a ``digest`` of its weighted shingles, its ``buckets`` and a ``row`` number."""
 
     def sketch(batches: Batches) -> Batches:
         for block in blocks(batches):
@@ -99,12 +99,14 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with those ``buckets``, their ``text``, the part of a block that
-    they ``load``, and a ``rank`` that is highest for the node with the most neighbours."""
+    """The nodes that share a bucket, with those ``buckets``, their ``text``, the part of a block
+    that they ``load``, and a ``rank`` that is highest for the node with the most neighbours."""
     seats = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = with_group_totals(seats, ["bucket"], {"n": F.count("*")}, ["node"], F.col("n") > 1)
     rank = F.struct(F.sum("n").alias("neighbours"), "node")
-    ranked = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), rank.alias("rank"))
+    ranked = shared.groupBy("node").agg(
+        F.collect_list("bucket").alias("buckets"), rank.alias("rank")
+    )
     named = stage(ranked.join(nodes.select("node", *IDENTITY), "node"), "ranks")
 
     suspects, _ = split_by_membership(texts, named, "doc_id")
@@ -129,7 +131,7 @@ def _star_tiles(seats: DataFrame) -> DataFrame:
 def _open_seats(
     seats: DataFrame, star_links: DataFrame, candidates: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """The seats that may still give a link between families, marked ``is_main`` in the pivot's."""
+    """The nodes that may still link two families, once per ``main`` family of their buckets."""
     families = star_links.groupBy("node").agg(F.max("leader")["node"].alias("family"))
     seats = seats.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
     is_pivot = F.col("node") == F.col("pivot.node")
@@ -137,11 +139,12 @@ def _open_seats(
         "main": F.max(F.when(is_pivot, F.col("family"))),
         "is_open": _are_mixed(F.when(~is_pivot, F.col("family"))),
     }
-    seats = with_group_totals(seats, ["bucket"], totals, ["node"], F.col("is_open")).where(~is_pivot)
-    is_main = (F.col("family") == F.col("main")).alias("is_main")
-    seats = stage(seats.select("bucket", "node", "load", "family", is_main), "open-seats")
+    seats = with_group_totals(seats, ["bucket"], totals, ["node"], F.col("is_open"))
+    pooled = seats.where(~is_pivot).select("main", "node", "load", "family").distinct()
+    seats = stage(pooled, "open-seats")
 
-    texts = seats.select("node", "family").distinct().join(candidates.select("node", "text"), "node")
+    members = seats.select("node", "family").distinct()
+    texts = members.join(candidates.select("node", "text"), "node")
     return stage(seats.join(_may_reach_others(texts, likeness), "node"), "open-seats")
 
 
@@ -152,7 +155,9 @@ def _may_reach_others(texts: DataFrame, likeness: Likeness) -> DataFrame:
         for block in blocks(batches):
             shingles = Shingles.of(block["text"].to_pylist(), likeness.shingle_words)
             owners = block.select(["node", "family"]).take(shingles.text_no)
-            yield with_columns(owners, shingle=shingles.hashes.view(np.int64), share=shingles.shares())
+            yield with_columns(
+                owners, shingle=shingles.hashes.view(np.int64), share=shingles.shares()
+            )
 
     schema = "node long, family long, shingle long, share double"
     shingles = stage(map_batches(texts, list_shingles, schema), "shingles")
@@ -163,22 +168,23 @@ def _may_reach_others(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _block_tiles(seats: DataFrame) -> DataFrame:
-    """Tiles in which each block of a bucket's outsiders meets every other block of the bucket."""
+    """Tiles in which each block of a pool's outsiders meets every other block of the pool."""
+    is_main = F.col("family") == F.col("main")
     totals = {
-        "outer": _blocks(~F.col("is_main")),
-        "inner": _blocks(F.col("is_main")),
+        "outer": _blocks(~is_main),
+        "inner": _blocks(is_main),
         "is_open": _are_mixed(F.col("family")),
     }
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    block = F.when(F.col("is_main"), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.when(F.col("is_main"), outer).otherwise(outer + inner)
+    block = F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.when(is_main, outer).otherwise(outer + inner)
     pair = F.sort_array(F.array("block", "partner")).alias("blocks")
     return (
-        with_group_totals(seats, ["bucket"], totals, ["node"], F.col("is_open"))
+        with_group_totals(seats, ["main"], totals, ["node"], F.col("is_open"))
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where((F.col("block") != F.col("partner")) | (outer + inner == 1))
-        .select(F.struct("bucket", pair).alias("tile"), "node", "family")
+        .select(F.struct("main", pair).alias("tile"), "node", "family")
     )
 
 
