@@ -71,7 +71,7 @@ def _forward(scores: np.ndarray, follows: np.ndarray, coupling: float) -> np.nda
     """The log odds of each token's tag given the chain up to it.
 
     The recursion is applied to all tokens at once, and again to those whose predecessor has
-    changed. It contracts, so a few rounds reach its exact values however long the chain is.
+    changed. It contracts, so a few sweeps reach its exact values however long the chain is.
     """
     odds, stale = scores.copy(), np.flatnonzero(follows)
     is_followed = np.roll(follows, -1)

@@ -116,9 +116,8 @@ def _probes(texts: DataFrame, windows: Windows) -> DataFrame:
 
 def _index(items: DataFrame, windows: Windows, radius: int) -> DataFrame:
     """The keys of windows that cover each item from end to end, at every phase of the stride."""
-    last, size_no = F.size("item_words") - F.col("size"), F.array_position(
-        F.lit(windows.sizes), F.col("size")
-    ) - 1
+    last = F.size("item_words") - F.col("size")
+    size_no = F.array_position(F.lit(windows.sizes), F.col("size")) - 1
     offsets = F.filter(
         F.sequence(F.lit(0), last),
         lambda offset: F.least(offset % F.col("size"), last - offset) < windows.stride,

@@ -131,13 +131,12 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
     tilt, target, expected = F.col("tilt"), F.col("target"), F.col("expected")
     ratio = target / F.col("source_size")
     nothing, everything = F.lit(-math.inf), math.log(2 * max_copies) / F.col("smallest")
+    first_guess = F.when(ratio >= max_copies, everything).when(ratio > 0, 0.0).otherwise(nothing)
     state = targets.select(
         "source",
         "source_size",
         "target",
-        F.when(
-            ratio >= max_copies, everything
-        ).when(ratio > 0, 0.0).otherwise(nothing).alias("tilt"),
+        first_guess.alias("tilt"),
         ((F.least(F.log(ratio), F.lit(0.0)) - 1) / F.col("smallest")).alias("low"),
         everything.alias("high"),
     )

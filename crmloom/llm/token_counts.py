@@ -97,7 +97,7 @@ def _run(
     codes: np.ndarray,
     starts: np.ndarray,
     ends: np.ndarray,
-    states: np.ndarray
+    states: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Step all chunks through their characters together; give their last states and counts."""
     order = np.argsort(starts - ends, kind="stable")
@@ -113,7 +113,7 @@ def _run(
 
 
 def _scan(following: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The tokens from each entry to the end. Each round composes maps over twice as many chunks."""
+    """The tokens from each entry to the end. Each pass composes maps over twice as many chunks."""
     end = len(following)
     following, counts = np.append(following, end), np.append(counts, 0)
     while following.min() < end:

@@ -185,9 +185,8 @@ def _parse(record: bytes, keep_payload: bool) -> dict:
     head, _, block = record.removesuffix(_BREAK).partition(_BREAK)
     http, _, payload = block.partition(_BREAK)
     fields = _fields(head)
-    digest, is_response = fields[
-        "warc-payload-digest"
-    ].removeprefix("sha1:"), fields["warc-type"] == "response"
+    digest = fields["warc-payload-digest"].removeprefix("sha1:")
+    is_response = fields["warc-type"] == "response"
     if len(block) != int(fields["content-length"]) or is_response and _digest(payload) != digest:
         raise DamagedArchiveError(f"Record {fields['warc-record-id']} is not what its header says")
     page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")

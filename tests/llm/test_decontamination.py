@@ -76,6 +76,5 @@ def test_the_scan_compiles_to_methods_that_the_jvm_optimises(spark, configure, c
     items = [(size, text(size, size + 3)) for size in simhash.LONG_WINDOWS.sizes]
     docs = documents(spark, [(1, "text")])
     find_benchmark_passages(docs, spark.createDataFrame(items, ITEMS)).explain("codegen")
-    assert 2_000 < max(
-        map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
-    ) < 8_000
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 2_000 < max(map(int, method_sizes)) < 8_000

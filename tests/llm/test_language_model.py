@@ -26,9 +26,8 @@ def corpus(seed, count):
     draw, words = random.Random(seed), prose("words", 300)
     for doc_id in range(count):
         steps = np.cumsum(draw.choices([1, 2, 7, 100], [20, 9, 3, 1], k=draw.randrange(200)))
-        yield seed * 1_000 + doc_id, " ".join(
-            words[step % 300] for step in steps
-        ) + f" Only{seed}.{doc_id}"
+        content = " ".join(words[step % 300] for step in steps)
+        yield seed * 1_000 + doc_id, f"{content} Only{seed}.{doc_id}"
 
 
 @settings(deadline=None, derandomize=True, database=None)

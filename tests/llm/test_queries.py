@@ -107,9 +107,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample):
 
     toxic = column_by_id(sample, "labels", "toxic")
     outcomes = Counter((label, doc_id in kept["toxicity"]) for doc_id, label in toxic.items())
-    assert outcomes[
-        1, False
-    ] > 4 * outcomes[1, True] and outcomes[0, True] > 50 * outcomes[0, False]
+    assert outcomes[1, False] > 4 * outcomes[1, True]
+    assert outcomes[0, True] > 50 * outcomes[0, False]
     last_of_text = {ascii_lower(content): n for n, content in sorted(kept["toxicity"].items())}
     assert kept["exact_dedup"].keys() == set(last_of_text.values())
     assert kept["near_dedup"].keys() < kept["exact_dedup"].keys()

@@ -92,9 +92,8 @@ def test_histories_run_across_archives_and_ranges(spark, tmp_path, monkeypatch):
         for n in range(200)
     ]
     write_archives(documents(spark, pages, SCHEMA), tmp_path, date_col="seen")
-    index = capture_index.capture_histories(
-        read_archives(spark, tmp_path)
-    ).orderBy("position").collect()
+    histories = capture_index.capture_histories(read_archives(spark, tmp_path))
+    index = histories.orderBy("position").collect()
 
     keys = {n: "com,example)/hot" if n % 3 else f"org,example,é{n % 7})/?q" for n in range(200)}
     seen, totals, expected = Counter(), Counter(keys.values()), []
