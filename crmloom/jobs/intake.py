@@ -64,9 +64,8 @@ class Intake:
 
     def last_nested(self) -> DataFrame:
         """The last saved copy of each ``record`` that has an id, still nested."""
-        named = self.nested.select(
-            "object_name", "record.Id", *COPY_ORDER, "record"
-        ).dropna(subset="Id")
+        named = self.nested.select("object_name", "record.Id", *COPY_ORDER, "record")
+        named = named.dropna(subset="Id")
         return materialize(latest_per_key(named, ["object_name", "Id"], COPY_ORDER), "records")
 
     def quarantine(self) -> DataFrame:

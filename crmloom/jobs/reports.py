@@ -154,12 +154,10 @@ def _main_deals(intake: Intake, year: FiscalYear) -> DataFrame:
 def _write_audited(
     name: str, write: Callable[[], None], intake: Intake, output: TableFolder, strict: bool
 ) -> None:
-    def write_faults() -> None:
-        output.write({f"{name} Faults": checked if strict else intake.faults()})
-
+    faults = intake.faults()
     if strict:
-        checked = materialize(intake.faults(), "faults")
-        report_faults(checked, strict)
-    write_quarantine = partial(output.write, {f"{name} Quarantine": intake.quarantine()})
-    run_together(output.spark, [write, write_quarantine, write_faults])
+        faults = materialize(faults, "faults")
+        report_faults(faults, strict)
+    audit = {f"{name} Quarantine": intake.quarantine(), f"{name} Faults": faults}
+    run_together(output.spark, [write, partial(output.write, audit)])
     report_faults(output.read(f"{name} Faults"), strict)

@@ -60,9 +60,8 @@ def walk_chains(links: DataFrame, start: str) -> DataFrame:
 
 
 def _extend(paths: DataFrame, shortcuts: DataFrame) -> DataFrame:
-    onward = shortcuts.select(
-        "node", F.struct("reached", "hops", "at_root")
-    ).toDF("reached", "onward")
+    step = F.struct("reached", "hops", "at_root")
+    onward = shortcuts.select(F.col("node").alias("reached"), step.alias("onward"))
     return salted_lookup(paths, onward, ["reached"], ["node"]).select(
         "node",
         "onward.reached",

@@ -126,9 +126,8 @@ def outcomes_by_owner(log: DataFrame, roster: DataFrame) -> DataFrame:
     in_order = Sequences.of(events, ["lead_id"], ["created_date", "is_status", "history_id"])
     handover = F.when(~F.col("is_status"), F.struct("new_value"))
     statuses = in_order.with_latest("handover", handover).rows.where("is_status")
-    per_lead = statuses.groupBy(
-        "lead_id", "handover", F.col("new_value").alias("lead_status")
-    ).count()
+    status = F.col("new_value").alias("lead_status")
+    per_lead = statuses.groupBy("lead_id", "handover", status).count()
 
     first_owner = F.min_by("old_value", F.struct("created_date", "history_id")).alias("first_owner")
     first_owners = timed_lead_changes(log).groupBy("lead_id").agg(first_owner)

@@ -22,19 +22,14 @@ NO_FIRST_PAGE = "no_first_page"
 def chain_problems(decoded: DataFrame) -> DataFrame:
     """Pages never readable, cursors to pages never saved, and runs without a first page."""
     pages = materialize(_counted_saves(decoded, "next_page"), "page-summaries")
-    saved = pages.select(
-        "run_id", F.col("page_name").alias("next_page"), F.lit(True).alias("is_saved")
-    )
-    cursors = pages.where(F.col("next_page").isNotNull())
-    followed = salted_lookup(cursors, saved, ["run_id", "next_page"], ["page_name"])
-    runs = pages.groupBy("run_id").agg(
-        F.bool_or(F.col("page_name") == FIRST_PAGE).alias("has_first")
-    )
+    name, target = F.col("page_name"), "missing_page"
+    saved = pages.select("run_id", name.alias(target), F.lit(True).alias("is_saved"))
+    cursors = pages.dropna(subset="next_page").withColumnRenamed("next_page", target)
+    followed = salted_lookup(cursors, saved, ["run_id", target], ["page_name"])
+    runs = pages.groupBy("run_id").agg(F.bool_or(name == FIRST_PAGE).alias("has_first"))
     problems = {
         BAD_PAGE: pages.where("NOT is_readable"),
-        DANGLING_CURSOR: followed.where("is_saved IS NULL").withColumnRenamed(
-            "next_page", "missing_page"
-        ),
+        DANGLING_CURSOR: followed.where("is_saved IS NULL"),
         NO_FIRST_PAGE: runs.where("NOT has_first").withColumn("page_name", F.lit(FIRST_PAGE)),
     }
     return stack_named(problems, "problem").select("run_id", "page_name", "problem", "missing_page")

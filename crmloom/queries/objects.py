@@ -56,9 +56,8 @@ def scan_by_parent_fields(
 
     ``fields`` gives the path that each column is taken from.
     """
-    return objects.scan_object(
-        Crm(spark, data_dir), table, list(fields.values()), where
-    ).toDF(*fields)
+    rows = objects.scan_object(Crm(spark, data_dir), table, list(fields.values()), where)
+    return rows.toDF(*fields)
 
 
 SCAN_BY_PARENT_FIELDS_SQL = """

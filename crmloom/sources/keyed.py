@@ -106,9 +106,8 @@ class KeyedTable:
 
     def _compact(self, commit: _Commit) -> None:
         """Fold the merges into one, or into the table once they amount to a quarter of it."""
-        if 4 * sum(
-            self._folder(name).size() for name in commit.merges
-        ) >= self._folder(commit.base).size():
+        merged_size = sum(self._folder(name).size() for name in commit.merges)
+        if 4 * merged_size >= self._folder(commit.base).size():
             self.replace(self.read(), commit.batch)
         else:
             written = self._write(self._changes(commit, F.lit(True)), commit.number + 1)
@@ -127,12 +126,10 @@ class KeyedTable:
         return latest_per_key(changes, commit.key, [_COMMIT]) if len(commit.merges) > 1 else changes
 
     def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
-        schema = _schema(commit).add(
-            REMOVED, "boolean"
-        ).add(_BUCKET, "integer").add(_COMMIT, "long")
-        return self.location.spark.read.schema(schema).parquet(
-            *(self._folder(name).path for name in folders)
-        )
+        schema = _schema(commit).add(REMOVED, "boolean")
+        schema = schema.add(_BUCKET, "integer").add(_COMMIT, "long")
+        paths = (self._folder(name).path for name in folders)
+        return self.location.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, number: int) -> str:
         name = f"{number}-{uuid4().hex}"
