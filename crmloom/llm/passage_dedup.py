@@ -13,25 +13,24 @@ from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import or_zero
 from crmloom.llm.cluster import Batches, map_batches, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
-from crmloom.llm.joins import sparse_left_join, with_group_totals
 from crmloom.llm.words import RangeHashes, Words, blocks, non_blanks, run_starts, with_columns
+from crmloom.operators.joins import sparse_left_join, with_group_totals
 
 
 @dataclass(frozen=True)
 class Units:
     """What is hashed, and how long a repeat must be to go.
 
-    Any repeated passage of ``window_words + window_gap - 1`` words is found, and all of it but fewer
-    than ``window_gap`` words at either end is removed. ``window_words=0`` hashes only whole lines or
-    paragraphs. Adjoining repeats count together towards ``min_words``; set it to 1 to remove every
-    repeated line.
+    Any repeated passage of ``window_words + window_gap - 1`` words is found, and all of it but
+    fewer than ``window_gap`` words at either end is removed. ``window_words=0`` hashes only whole
+    lines or paragraphs. Adjoining repeats count together towards ``min_words``; set it to 1 to
+    remove every repeated line.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -45,9 +44,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out of each text what a document of smaller id, or the text itself, has said before.
 
-    Gives ``doc_id``, ``text_hash``, the remaining ``text``, ``removed_words``, ``removed_chars`` and
-    ``removed_spans``, whose ``start`` and ``end`` are character offsets into the original text. Units
-    are equal if their words are, with A to Z in lower case; the white space between them is ignored.
+    Gives ``doc_id``, ``text_hash``, the remaining ``text``, ``removed_words``, ``removed_chars``
+    and ``removed_spans``, whose ``start`` and ``end`` are character offsets into the original text.
+    Units are equal if their words are, with A to Z in lower case; the white space between them is
+    ignored.
 
     Null, empty and blank texts have no units. A null id ranks last. Repeated rows are one document
     and do not remove each other's text.
@@ -55,13 +55,19 @@ def remove_repeated_passages(
     texts = texts_of(docs, id_col, text_col)
     hashed = stage(_hash_units(texts, units), "units")
     rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), *IDENTITY, "word")
-    totals = {"earliest": F.min(rank), "n": F.count("*")}
-    repeats = with_group_totals(hashed, ["digest"], totals, [*IDENTITY, "word"], F.col("n") > 1)
+    place = [*IDENTITY, "word"]
+    # Most units occur once. Counting first keeps their ranks out of the shuffle.
+    repeats = with_group_totals(hashed, ["digest"], {"n": F.count("*")}, place, F.col("n") > 1)
+    repeats = with_group_totals(
+        stage(repeats, "repeats"), ["digest"], {"earliest": F.min(rank)}, place
+    )
     spans = _merge_spans(repeats.where(rank > F.col("earliest")), units.min_words)
 
     marked = sparse_left_join(texts, stage(spans, "spans"), IDENTITY)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    removed_chars = F.aggregate("removed_spans", F.lit(0), lambda n, span: n + span.end - span.start)
+    removed_chars = F.aggregate(
+        "removed_spans", F.lit(0), lambda n, span: n + span.end - span.start
+    )
     return marked.select(
         *IDENTITY,
         _outside(F.col("text"), F.col("removed_spans")).alias("text"),
@@ -72,7 +78,7 @@ def remove_repeated_passages(
 
 
 def _hash_units(texts: DataFrame, units: Units) -> DataFrame:
-    """Per unit: its ``digest``, first ``word`` and number of ``words``, ``start`` and ``length``."""
+    """Per unit: its ``digest``, first ``word``, ``words``, ``start`` and ``length``."""
 
     def hash_units(batches: Batches) -> Batches:
         for block in blocks(batches):
