@@ -27,11 +27,14 @@ from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
 from crmloom.llm.ngram_trie import BOUNDARY, ID_BITS, ID_MASK, Trie
 from crmloom.llm.vocabulary import Lexicon, count_tokens, tokens_of
 from crmloom.llm.words import as_lists, blocks, pieces, run_starts, scramble, with_columns
+from crmloom.operators.reshape import stack
 from crmloom.sources.files import Location
 from crmloom.sources.scratch import scratch_folder
 
 # A shard is built from about this many tokens, in some 100 bytes of memory for each.
 TOKENS_PER_SHARD = 1_500_000
+# Texts are scored in this many turns, so that only a part of all requests is on disk at a time.
+WAVES = 2
 _LOOKUPS_AT_ONCE = 300_000
 # Gains are added up as whole multiples of this, so that no sum depends on the order of its terms.
 _GAIN_UNIT = 2.0**-16
@@ -105,7 +108,8 @@ def score_texts(
     or empty text is one end token. A model trained on nothing gives every text the score 0.
     """
     encoded = stage(_encode(texts_of(docs, id_col, text_col), model.lexicon), "encoded-texts")
-    gains = stage(_context_gains(encoded.select("row", "ids"), model), "context-gains")
+    waves = (encoded.where(F.col("wave") == wave).select("row", "ids") for wave in range(WAVES))
+    gains = stack(stage(_context_gains(wave, model), "context-gains") for wave in waves)
     rare = (
         encoded.select("row", F.explode("rare").alias("token"))
         .join(model.vocabulary, "token", "left")
@@ -132,8 +136,8 @@ def score_texts(
 
 
 def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """Per text: a ``row`` number, its token ``ids``, the unigram sums as far as the lexicon knows
-    them, and the ``rare`` tokens, which have to be looked up in the vocabulary."""
+    """Per text: a ``row`` number, a ``wave``, its token ``ids``, the unigram sums that the lexicon
+    can give, and the ``rare`` tokens, which have to be looked up in the vocabulary."""
 
     def encode(batches: Batches) -> Batches:
         for block in blocks(batches):
@@ -156,7 +160,8 @@ def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
     encoded = map_batches(
         texts, encode, f"{IDENTITY_SCHEMA}, {sums}, ids array<int>, rare array<long>"
     )
-    return encoded.withColumn("row", F.monotonically_increasing_id())
+    numbers = {"row": F.monotonically_increasing_id(), "wave": F.spark_partition_id() % WAVES}
+    return encoded.withColumns(numbers)
 
 
 def _context_gains(encoded: DataFrame, model: LanguageModel) -> DataFrame:
