@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import crmloom
 from crmloom.session import default_settings
@@ -28,10 +29,24 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow``, on executors that need not have this library installed."""
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    run_task.__name__ = function.__name__
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run_task, schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, which a long-lived process would otherwise hold."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)

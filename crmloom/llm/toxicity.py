@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.functions.columns import or_zero
-from crmloom.llm.cluster import Batches, map_batches, ship_library, stage
+from crmloom.functions.columns import or_zero, quoted
+from crmloom.llm.cluster import Batches, map_batches, release_memory, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, column, texts_of
 from crmloom.llm.crf import FEATURES, Crf, minimise, sigmoid, softplus
 from crmloom.llm.words import (
@@ -102,6 +102,7 @@ def fit_toxicity(
     )
     examples = stage(examples, "examples")
     tagger = _fit_tagger(stage(_chains(examples).distinct(), "chains"), max_chains)
+    release_memory()
     return ToxicityModel(tagger, _fit_scale(examples, tagger, max_documents))
 
 
@@ -129,15 +130,19 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below ``threshold``. No shuffle."""
-    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        parts = blocks([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(_judge(part, shared.value)[0] for part in parts)]))
-
-    return docs.where(toxicity(F.coalesce(column(text_col), F.lit(""))) < threshold)
+    def keep_clean(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            yield block.filter(_judge(block, shared.value)[0] < threshold)
+
+    # The text travels once; in its place, the row only remembers whether it was null.
+    text = column(text_col)
+    others = F.struct("*").withField(quoted(text_col), text.isNotNull())
+    rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), others.alias("row"))
+    row = F.col("row")
+    whole = row.withField(quoted(text_col), F.when(row[text_col], F.col("text")))
+    return map_batches(rows, keep_clean, rows.schema).select(whole.alias("row")).select("row.*")
 
 
 def _fit_tagger(chains: DataFrame, max_chains: int) -> Crf:
