@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.operators.reshape import stack
-from crmloom.sources.scratch import materialize
+from crmloom.sources.scratch import materialize, release
 
 _ITERATIONS_PER_PASS = 8
 # The hub keeps part of its score, which stops scores from swinging back and forth through it.
@@ -29,6 +29,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     ends = stack([edges.selectExpr("source AS node", "weight"), edges.selectExpr("target AS node")])
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), "pagerank")
     moves = materialize(_moves(edges, nodes, damping), "pagerank")
+    spent = [edges, nodes]
 
     scores = moves.where("source IS NULL").selectExpr("target AS node", "share AS score")
     # Each iteration shrinks the error by this factor at least, which bounds the number of passes.
@@ -43,7 +44,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             )
         both = stack([scores, before]).groupBy("node").sum("score", "before")
         both = materialize(both.toDF("node", "score", "before"), "pagerank")
-        scores = both.drop("before")
+        release(*spent)
+        scores, spent = both.drop("before"), [both]
         if (both.selectExpr("sum(abs(score - before))").first()[0] or 0) < tolerance:
             break
     real = scores.where("node IS NOT NULL")

@@ -75,11 +75,18 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def create_temporary_folder(self, name: str) -> "Location":
-        """Make a new subfolder that is removed when the Spark application exits."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(folder.path)
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new folder below ``root``, which lasts no longer than the Spark application."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str) -> None:
+        super().__init__(spark, f"{root.rstrip('/')}/{prefix}-{uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than at exit."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

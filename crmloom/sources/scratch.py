@@ -1,19 +1,26 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmloom.sources.files import Location
+from crmloom.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_Arguments, _Result = ParamSpec("_Arguments"), TypeVar("_Result")
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_written_in_call: ContextVar[list[DataFrame]] = ContextVar("written_in_call")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder that all executors can reach. It lasts as long as the application."""
-    root = Location(spark, shared_root(spark))
-    return root.create_temporary_folder(f"crmloom-{purpose}-{uuid4().hex}").path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -23,9 +30,42 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     lets later steps prune columns, and gives the planner a true size to choose joins by.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, purpose)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[table] = folder
+    _written_in_call.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` gave, once nothing will read them again.
+
+    Any other DataFrame, such as a job's input, is left alone.
+    """
+    for table in tables:
+        if table in _folder_of:
+            _folder_of.pop(table).remove()
+
+
+def frees_scratch(function: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Free the tables that ``function`` materializes when it ends, except one that it returns.
+
+    Its result must not read the others: it is a materialized table itself, or a value like a model.
+    """
+
+    @wraps(function)
+    def freeing(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        written, result = [], None
+        outer_call = _written_in_call.set(written)
+        try:
+            return (result := function(*args, **kwargs))
+        finally:
+            _written_in_call.reset(outer_call)
+            _written_in_call.get([]).extend(table for table in written if table is result)
+            release(*(table for table in written if table is not result))
+
+    return freeing
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,3 +76,7 @@ def shared_root(spark: SparkSession) -> str:
     if spark.sparkContext.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_root(spark), f"crmloom-{purpose}")

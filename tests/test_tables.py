@@ -16,7 +16,7 @@ from crmloom.sources import keyed
 from crmloom.sources.files import Location
 from crmloom.sources.keyed import REMOVED
 from crmloom.sources.roster import read_roster
-from crmloom.sources.scratch import CHECKPOINT_DIR, materialize, shared_root
+from crmloom.sources.scratch import CHECKPOINT_DIR, frees_scratch, materialize, release, shared_root
 from crmloom.sources.stored import SchemaMismatchError
 from crmloom.sources.tables import FORMATS, UnknownTableError
 from tests.support import Stop, bag, stop_at_commit
@@ -177,6 +177,37 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(root in path for path in files)
 
 
+def is_stored(table):
+    return all(Location(table.sparkSession, path).exists() for path in table.inputFiles())
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    copy = materialize(given, "test")
+    release(given, copy, copy)
+    assert is_stored(given) and not is_stored(copy)
+
+
+def test_a_call_frees_all_its_tables_but_the_result(spark):
+    tables = []
+
+    @frees_scratch
+    def add_two(rows):
+        for _ in range(2):
+            rows = materialize(rows.selectExpr("id + 1 AS id"), "test")
+            tables.append(rows)
+        return rows
+
+    given = materialize(spark.range(1), "test")
+    assert bag(frees_scratch(lambda: add_two(add_two(given)))()) == bag([(4,)])
+    assert list(map(is_stored, [given, *tables])) == [True, False, False, False, True]
+
+    with pytest.raises(PySparkException):
+        frees_scratch(lambda: add_two(given).select("missing"))()
+    assert not any(map(is_stored, tables[4:]))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///shared"}, sparkContext=context)
