@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept. ``sf_dir`` is the folder of the tables
 ``documents``, ``labels`` and ``benchmark``.
+
+Every stage judges whole texts however long they are, takes a null text as empty, and gives no rows
+for no rows. Further columns are carried along whatever their names. Rows with a null or repeated id
+are told apart by their text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +20,43 @@ from crmloom.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels finds toxic."""
+    """Drop the documents that a model learned from the folder's labels finds toxic.
+
+    Texts without words stay, and so does everything if there are no labels.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of largest id among equal texts."""
+    """Keep the document of largest id among equal texts, and one of a repeated row.
+
+    A null id ranks lowest.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each class of near copies."""
+    """Keep the document of smallest id in each class of near copies.
+
+    A null id ranks last. Texts without words form one class, and so do the copies of a row.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Texts without words stay, and items without words match nothing.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, find_benchmark_passages(docs, benchmark))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until the sources have their weights: one row per numbered copy."""
+    """Repeat or drop documents until the sources have their weights: one row per numbered copy.
+
+    Null is a source like any other. Texts without words get no copy.
+    """
     return apply_mix(docs, plan_mix(docs, cyclic_weights(docs)))
 
 

@@ -43,9 +43,8 @@ class Crf:
             gradient = sum(np.bincount(row, inside - tags, len(parameters)) for row in features)
             gradient[-1] = both_inside.sum() - adjacent
             surprise = softplus(forward).sum() - scores[tags].sum() - coupling * adjacent
-            return surprise + penalty / 2 * _dot(
-                parameters, parameters
-            ), gradient + penalty * parameters
+            shrinkage = penalty * parameters
+            return surprise + _dot(shrinkage, parameters) / 2, gradient + shrinkage
 
         parameters = minimise(loss, np.zeros(len(used) + 1))
         weights = np.zeros(FEATURES, np.float32)

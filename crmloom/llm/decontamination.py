@@ -53,9 +53,8 @@ def find_benchmark_passages(
     for windows, is_served in ((LONG_WINDOWS, is_long), (SHORT_WINDOWS, ~is_long & (length > 0))):
         sized = items.where(is_served).withColumn("size", windows.size_for(length))
         sizes, words = sized.agg(F.collect_set("size"), F.sum(length)).first()
-        in_use, batches = replace(windows, sizes=sorted(sizes)), math.ceil(
-            (words or 0) / WORDS_PER_BATCH
-        )
+        in_use = replace(windows, sizes=sorted(sizes))
+        batches = math.ceil((words or 0) / WORDS_PER_BATCH)
         for batch in range(batches):
             batch_items = sized.where(F.pmod(F.xxhash64("item_key"), batches) == batch)
             index = _index(batch_items, in_use, radius)

@@ -321,12 +321,7 @@ def _chains(examples: DataFrame) -> DataFrame:
             texts = pa.array((joined[start:end] for start, end in edges), pa.string())
             yield pa.record_batch({"text": texts, "tags": as_lists(tags, bounds)})
 
-    inside = F.filter("spans", lambda span: (span.start >= 0) & (span.end <= F.length("text")))
-    filled = examples.select(
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(inside, F.array()).cast(SPANS).alias("spans"),
-    )
-    return map_batches(filled, cut, "text string, tags array<boolean>")
+    return map_batches(examples, cut, "text string, tags array<boolean>")
 
 
 def _arrays(chains: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

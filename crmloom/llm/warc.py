@@ -107,12 +107,11 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     def read(batches: Batches) -> Batches:
         for archive in (row for batch in batches for row in batch.to_pylist()):
-            system, path = file_system(f"{folder}/{archive['file']}")
+            name = archive["file"]
+            system, path = file_system(f"{folder}/{name}")
             with system.open_input_stream(path, compression=None) as stream:
                 rows = (
-                    _parse(record, payloads) | {
-                        "file": archive["file"], "offset": at, "length": size
-                    }
+                    _parse(record, payloads) | {"file": name, "offset": at, "length": size}
                     for at, size, record in _members(stream)
                 )
                 missing = archive["records"]
