@@ -17,6 +17,10 @@ from crmloom.sources.scratch import materialize, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# A batch is held several times outside the JVM's heap, on its way to Python and there.
+BATCH_BYTES = 6 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and read them back, then free their shuffles.
@@ -29,14 +33,23 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow``, on executors that need not have this library installed."""
-    ship_library(rows.sparkSession)
+    """``mapInArrow`` in small batches, on executors that need not have this library installed."""
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the session's Python workers, and bound their batches.
+
+    The bound stays set, as results are computed later. One that the session has already is kept.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers."""
+def _ship_library(spark: SparkSession) -> None:
     package = Path(crmloom.__file__).parent
     if not package.is_dir():
         return

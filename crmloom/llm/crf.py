@@ -31,12 +31,12 @@ class Crf:
         cls, features: np.ndarray, follows: np.ndarray, tags: np.ndarray, penalty: float
     ) -> "Crf":
         """Maximise the likelihood of ``tags`` under an L2 ``penalty``."""
-        used = np.flatnonzero(np.bincount(features.ravel(), minlength=FEATURES))
-        features = np.searchsorted(used, features)
+        used = np.unique(features)
+        features = [np.searchsorted(used, row) for row in features]
         adjacent = np.count_nonzero(tags[1:] & tags[:-1] & follows[1:])
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            scores, coupling = parameters[features].sum(axis=0), parameters[-1]
+            scores, coupling = sum(parameters[row] for row in features), parameters[-1]
             forward, backward = _forward_backward(scores, follows, coupling)
             inside = sigmoid(forward + backward - scores)
             both_inside = inside[1:] * sigmoid(forward[:-1] + coupling) * follows[1:]

@@ -25,7 +25,7 @@ from crmloom.llm.cluster import Batches, map_batches, stage
 from crmloom.llm.components import connected_components
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, one_of_each, texts_of
 from crmloom.llm.probminhash import Shingles, band_keys, similarity, similarity_bounds
-from crmloom.llm.words import as_lists, blocks, with_columns
+from crmloom.llm.words import as_lists, small_blocks, with_columns
 from crmloom.operators.joins import join_on, split_by_membership, with_group_totals
 
 # A block holds about this many texts, or fewer that are long. A tile is at most two blocks.
@@ -86,7 +86,7 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Per row: a ``digest`` of its weighted shingles, its ``buckets`` and a ``row`` number."""
 
     def sketch(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             shingles = Shingles.of(block["text"].to_pylist(), likeness.shingle_words)
             contents = (b"".join(shingles.of_text(number)) for number in range(len(block)))
             digests = pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary())
@@ -152,7 +152,7 @@ def _may_reach_others(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The nodes that share enough weight with other families; no similarity exceeds that share."""
 
     def list_shingles(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             shingles = Shingles.of(block["text"].to_pylist(), likeness.shingle_words)
             owners = block.select(["node", "family"]).take(shingles.text_no)
             yield with_columns(

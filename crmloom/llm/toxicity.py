@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.functions.columns import or_zero
-from crmloom.llm.cluster import Batches, map_batches, ship_library, stage
+from crmloom.llm.cluster import Batches, map_batches, prepare_workers, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, column, texts_of
 from crmloom.llm.crf import FEATURES, Crf, minimise, sigmoid, softplus
 from crmloom.llm.words import (
     Words,
     as_lists,
-    blocks,
     letters_and_digits,
     run_starts,
     scramble,
+    small_blocks,
     spread,
     with_columns,
 )
@@ -65,7 +65,7 @@ def mark_toxic_words(
     cues = _toxic_cues(labelled, max_cues)
 
     def mark(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             words = _words(block)
             in_toxic_text = np.asarray(block["toxic"])[words.text_no]
             is_marked = in_toxic_text & np.isin(_forms(words), cues).any(axis=0)
@@ -117,7 +117,7 @@ def score_toxicity(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             scores, spans = _judge(block, shared.value)
             yield with_columns(block.select(IDENTITY), score=scores, spans=spans)
 
@@ -129,12 +129,12 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below ``threshold``. No shuffle."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        parts = blocks([pa.record_batch({"text": texts})])
+        parts = small_blocks([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *(_judge(part, shared.value)[0] for part in parts)]))
 
     return docs.where(toxicity(F.coalesce(column(text_col), F.lit(""))) < threshold)
@@ -166,7 +166,7 @@ def _fit_scale(examples: DataFrame, tagger: Crf, max_documents: int) -> np.ndarr
     shared = examples.sparkSession.sparkContext.broadcast(tagger)
 
     def weigh(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             words = _words(block)
             evidence = _evidence(words, shared.value.marginals(_features(words), _follows(words)))
             yield with_columns(block.drop_columns("text"), evidence=pa.array(list(evidence)))
@@ -204,7 +204,7 @@ def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     )
 
 
-def _words(block: pa.RecordBatch | pa.Table) -> Words:
+def _words(block: pa.RecordBatch) -> Words:
     return Words(block["text"].to_pylist(), letters_and_digits())
 
 
@@ -278,7 +278,7 @@ def _first_uses(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _uses_in_context(texts: DataFrame) -> DataFrame:
     def list_uses(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             words = _words(block)
             forms, at = _first_uses(words)
             padded = np.insert(words.hashes.view(np.int64), words.bounds, 0)
@@ -291,7 +291,7 @@ def _uses_in_context(texts: DataFrame) -> DataFrame:
 
 def _document_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             counted = np.unique(_first_uses(_words(block))[0], return_counts=True)
             yield pa.record_batch(list(counted), ["form", "documents"])
 
@@ -303,7 +303,7 @@ def _chains(examples: DataFrame) -> DataFrame:
     """One row per chain: its ``text``, and the ``tags`` of its words."""
 
     def cut(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             words, joined = _words(block), "\n".join(block["text"].to_pylist())
             starts, ends = (side.to_numpy() for side in block["spans"].flatten().flatten())
             origins = np.repeat(words.origins[:-1], block["spans"].value_lengths())
@@ -326,8 +326,9 @@ def _chains(examples: DataFrame) -> DataFrame:
 
 def _arrays(chains: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features, links and tags of chains, as ``Crf`` takes them."""
-    words = _words(chains)
-    return _features(words), _follows(words), np.asarray(pc.list_flatten(chains["tags"]))
+    parts = map(_words, small_blocks(pa.table(chains).to_batches()))
+    features, follows = zip(*((_features(words), _follows(words)) for words in parts))
+    return np.hstack(features), np.hstack(follows), np.asarray(pc.list_flatten(chains["tags"]))
 
 
 def _follows(words: Words) -> np.ndarray:

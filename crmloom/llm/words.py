@@ -19,11 +19,16 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
-def blocks(batches: Batches) -> Batches:
-    """Cut batches into blocks of about ``BLOCK_BYTES`` of ``text`` and at most 2,048 rows."""
+def blocks(batches: Batches, limit: int = BLOCK_BYTES) -> Batches:
+    """Cut batches into blocks of about ``limit`` bytes of ``text``; no row counts under 1 KiB."""
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _ROW_BYTES, dtype=np.int64)
-        yield from pieces(batch, sizes, BLOCK_BYTES)
+        yield from pieces(batch, sizes, limit)
+
+
+def small_blocks(batches: Batches) -> Batches:
+    """``blocks`` for work that keeps several arrays per word, and gains nothing from many texts."""
+    return blocks(batches, BLOCK_BYTES // 8)
 
 
 def pieces(batch: pa.RecordBatch, sizes: np.ndarray, limit: int, *groups: np.ndarray) -> Batches:
