@@ -8,6 +8,8 @@ for no rows. Further columns are carried along whatever their names. Rows with a
 are told apart by their text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crmloom.llm.cluster import stage
@@ -17,6 +19,7 @@ from crmloom.llm.mixing import apply_mix, plan_mix
 from crmloom.llm.near_dedup import drop_near_duplicates
 from crmloom.llm.queries import TOXIC_FROM, cyclic_weights, read_table, toxicity_model
 from crmloom.llm.toxicity import drop_toxic
+from crmloom.sources.scratch import frees_scratch, release
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +73,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each written as Parquet and read by the next."""
+    """Apply all stages to the folder's documents, each written as Parquet and read by the next.
+
+    A stage's own tables and its predecessor's are freed as soon as it is written, so the scratch
+    folder holds two stages' documents at most.
+    """
+
+    @frees_scratch
+    def write_stage(name: str, apply: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
+        return stage(apply(spark, docs, sf_dir), name)
+
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        kept = write_stage(name, apply, docs)
+        release(docs)
+        docs = kept
     return docs

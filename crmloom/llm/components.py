@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crmloom.llm.cluster import stage
 from crmloom.operators.joins import with_group_totals
+from crmloom.sources.scratch import release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,14 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(links):
         both_ways = links.union(links.select("other", "node"))
         larger = _with_smallest_neighbour(both_ways).where(F.col("other") > F.col("node"))
-        links = stage(_pointing_down(larger.select("other", F.least("node", "smallest"))), "links")
+        links = _replace(links, larger.select("other", F.least("node", "smallest")))
 
         moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
         smaller = _with_smallest_neighbour(links).select(moved, "smallest")
-        links = stage(_pointing_down(smaller), "links")
+        links = _replace(links, smaller)
     return links.withColumnRenamed("other", "root")
 
 
+def _replace(links: DataFrame, pairs: DataFrame) -> DataFrame:
+    following = stage(_pointing_down(pairs), "links")
+    release(links)
+    return following
+
+
 def _pointing_down(pairs: DataFrame) -> DataFrame:
     ends = ("node", "other")
     ordered = pairs.toDF(*ends).select(F.greatest(*ends), F.least(*ends)).toDF(*ends)

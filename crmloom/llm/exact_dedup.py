@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import IDENTITY, ascii_lower, one_of_each, texts_of
 from crmloom.operators.joins import join_on, split_by_membership, with_group_totals
+from crmloom.sources.scratch import release
 
 
 def text_sha256(text: Column | str) -> Column:
@@ -38,10 +39,10 @@ def find_exact_duplicates(
 
     survivors, _ = split_by_membership(texts, same_prefix, "doc_id")
     digests = survivors.select(*IDENTITY, F.unhex(text_sha256("text")).alias("digest"))
+    digests = stage(digests, "digests")
+    release(same_length, same_prefix)
     totals = {"keep_id": F.max("doc_id"), "group_size": F.count("*")}
-    copies = with_group_totals(
-        stage(digests, "digests"), ["digest"], totals, IDENTITY, having=F.col("group_size") > 1
-    )
+    copies = with_group_totals(digests, ["digest"], totals, IDENTITY, F.col("group_size") > 1)
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return join_on(outlines, copies.drop("digest").distinct(), IDENTITY, "left").select(

@@ -15,6 +15,7 @@ from crmloom.functions.columns import distinct_names, or_zero
 from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import IDENTITY, column, texts_of, word_count
 from crmloom.operators.joins import join_on, salted_lookup, task_count
+from crmloom.sources.scratch import frees_scratch
 
 # Newton's method stops this close to a target, relative to it. Rounding then closes the gap.
 _TOLERANCE = 1e-5
@@ -126,6 +127,7 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
         level, full_before = max(level, (budget * total - placed) / open_weight), full
 
 
+@frees_scratch
 def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
     """Newton's method on the logarithm of each source's expected words, kept inside a bracket."""
     tilt, target, expected = F.col("tilt"), F.col("target"), F.col("expected")

@@ -27,6 +27,7 @@ from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, one_of_each, texts_of
 from crmloom.llm.probminhash import Shingles, band_keys, similarity, similarity_bounds
 from crmloom.llm.words import as_lists, small_blocks, with_columns
 from crmloom.operators.joins import join_on, split_by_membership, with_group_totals
+from crmloom.sources.scratch import frees_scratch, release
 
 # A block holds about this many texts, or fewer that are long. A tile is at most two blocks.
 TEXTS_PER_BLOCK = 128
@@ -47,6 +48,7 @@ class Likeness:
     band_rows: int = 5
 
 
+@frees_scratch
 def find_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", likeness: Likeness = Likeness()
 ) -> DataFrame:
@@ -61,6 +63,7 @@ def find_near_duplicates(
     texts = texts_of(docs, id_col, text_col)
     sketches = stage(_sketch(texts, likeness), "sketches")
     nodes = stage(with_group_totals(sketches, ["digest"], {"node": F.min("row")}, ["row"]), "nodes")
+    release(sketches)
     candidates = stage(_candidates(nodes.where("row = node"), texts), "candidates")
 
     seats = candidates.select("node", "rank", "load", F.explode("buckets").alias("bucket"))
@@ -71,7 +74,7 @@ def find_near_duplicates(
 
     links = star_links.union(other_links).select("node", "leader.node")
     roots = connected_components(links.union(nodes.select("row", "node")))
-    return _classes(nodes.select(*IDENTITY, F.col("row").alias("node")), roots)
+    return stage(_classes(nodes.select(*IDENTITY, F.col("row").alias("node")), roots), "classes")
 
 
 def drop_near_duplicates(
@@ -79,7 +82,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs``, with all its columns and exactly one row of each class of near copies."""
     grouped = find_near_duplicates(docs, id_col, text_col, likeness).where("class_size > 1")
-    return one_of_each(docs, stage(grouped, "near-copies"), id_col, text_col)
+    return one_of_each(docs, grouped, id_col, text_col)
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:

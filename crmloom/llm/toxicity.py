@@ -26,6 +26,7 @@ from crmloom.llm.words import (
     spread,
     with_columns,
 )
+from crmloom.sources.scratch import frees_scratch
 
 SPANS = "array<struct<start: int, end: int>>"
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -84,6 +85,7 @@ class ToxicityModel:
     scale: np.ndarray
 
 
+@frees_scratch
 def fit_toxicity(
     examples: DataFrame, max_chains: int = 24_000, max_documents: int = 30_000
 ) -> ToxicityModel:
@@ -240,6 +242,7 @@ def _spans(words: Words, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
     return as_lists(spans, np.searchsorted(first, words.bounds))
 
 
+@frees_scratch
 def _toxic_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
     """The forms that keep to toxic documents beyond doubt, or that explain several of them best.
 
