@@ -24,14 +24,14 @@ from crmloom.functions.columns import or_zero
 from crmloom.llm import ngram_trie
 from crmloom.llm.cluster import Batches, file_system, map_batches, map_file, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
-from crmloom.llm.ngram_trie import BOUNDARY, ID_BITS, ID_MASK, Trie
-from crmloom.llm.vocabulary import Lexicon, count_tokens, tokens_of
+from crmloom.llm.ngram_trie import BOUNDARY, Trie, key_starts, sort_keys
+from crmloom.llm.vocabulary import Lexicon, count_tokens, number_tokens, tokens_of
 from crmloom.llm.words import as_lists, blocks, pieces, run_starts, scramble, with_columns
 from crmloom.operators.reshape import stack
 from crmloom.sources.files import Location
-from crmloom.sources.scratch import scratch_folder
+from crmloom.sources.scratch import frees_scratch, scratch_folder
 
-# A shard is built from about this many tokens, in some 100 bytes of memory for each.
+# A shard is built from about this many tokens, in some 120 bytes of memory for each.
 TOKENS_PER_SHARD = 1_500_000
 # Texts are scored in this many turns, so that only a part of all requests is on disk at a time.
 WAVES = 2
@@ -58,6 +58,7 @@ class LanguageModel:
         return cls(folder, vocabulary, lexicon, spark.read.parquet(f"{folder}/shards").count())
 
 
+@frees_scratch
 def train_language_model(
     docs: DataFrame, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> LanguageModel:
@@ -67,31 +68,33 @@ def train_language_model(
     text. Nothing is pruned. Repeated rows count each time; a null text is just an end token.
     Without a ``folder``, the model lasts as long as the application.
     """
-    spark, texts = docs.sparkSession, texts_of(docs, id_col, text_col).select("text")
+    spark, texts = docs.sparkSession, texts_of(docs, id_col, text_col)
     folder = Location(spark, folder or scratch_folder(spark, "language-model")).uri()
-    stage(count_tokens(texts), "token-counts").write.parquet(f"{folder}/vocabulary")
+    number_tokens(stage(count_tokens(texts), "token-counts")).write.parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
     summary = Lexicon.of(vocabulary)
     lexicon = spark.sparkContext.broadcast(summary)
     shards = max(math.ceil(summary.tokens / TOKENS_PER_SHARD), 1)
 
     def send_counts(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            ids, _ = lexicon.value.ids(tokens_of(block)[0])
-            keys, counts = np.unique(_trigrams(ids), return_counts=True)
+        for block in _id_blocks(batches):
+            keys = _trigrams(block["ids"].flatten().to_numpy())
+            keys, counts = _add_counts(keys, np.ones(keys.shape[1], np.int64))
             parts = dict(_by_shard(keys, shards))
-            parcels = [_wrap(keys[part], counts[part]) for part in parts.values()]
+            parcels = [_wrap(keys[:, part], counts[part]) for part in parts.values()]
             yield pa.record_batch([pa.array(list(parts), pa.int32()), parcels], ["shard", "parcel"])
 
     def build_shard(batches: Batches) -> Batches:
         shard, keys, counts = _merge_counts(batches)
         trie = ngram_trie.build(keys, counts, lexicon.value.shares, lexicon.value.tokens)
         _publish(_trie_file(folder, shard), trie)
-        yield pa.record_batch({"shard": [shard], "trigrams": [len(keys)], "bytes": [trie.nbytes]})
+        sizes = {"trigrams": [len(counts)], "bytes": [trie.nbytes]}
+        yield pa.record_batch({"shard": [shard], **sizes})
 
     # A shard that no trigram falls into still gets its file.
     every_shard = spark.range(shards).select(F.col("id").cast("int"), F.lit(b""))
-    parcels = map_batches(texts, send_counts, "shard int, parcel binary").union(every_shard)
+    encoded = _encode(texts, vocabulary, lexicon).select("row", "ids")
+    parcels = map_batches(encoded, send_counts, "shard int, parcel binary").union(every_shard)
     by_shard = parcels.repartitionById(shards, "shard")
     built = map_batches(by_shard, build_shard, "shard long, trigrams long, bytes long")
     stage(built, "shards").write.parquet(f"{folder}/shards")
@@ -107,61 +110,94 @@ def score_texts(
     and ``base_score``, the log10 probability under unigram counts with a half added to each. A null
     or empty text is one end token. A model trained on nothing gives every text the score 0.
     """
-    encoded = stage(_encode(texts_of(docs, id_col, text_col), model.lexicon), "encoded-texts")
-    waves = (encoded.where(F.col("wave") == wave).select("row", "ids") for wave in range(WAVES))
-    gains = stack(stage(_context_gains(wave, model), "context-gains") for wave in waves)
-    rare = (
-        encoded.select("row", F.explode("rare").alias("token"))
-        .join(model.vocabulary, "token", "left")
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("rare_known"),
-            F.sum(F.log10(or_zero("count") + 0.5)).alias("rare_score"),
-        )
-    )
-    base_score = F.col("frequent_score") + or_zero("rare_score")
-    score = base_score + or_zero("gain") * _GAIN_UNIT
-    return (
-        encoded.join(gains, "row", "left")
-        .join(rare, "row", "left")
-        .select(
-            *IDENTITY,
-            "n_tokens",
-            (F.col("frequent_known") + or_zero("rare_known")).alias("n_known"),
-            base_score.alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-        )
+    texts, wave = texts_of(docs, id_col, text_col), F.pmod(F.xxhash64(*IDENTITY), WAVES)
+    return stack(_score_wave(texts.where(wave == number), model) for number in range(WAVES))
+
+
+@frees_scratch
+def _score_wave(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    encoded = _encode(texts, model.vocabulary, model.lexicon)
+    gains = stage(_context_gains(encoded.select("row", "ids"), model), "context-gains")
+    score = F.col("base_score") + or_zero("gain") * _GAIN_UNIT
+    scores = encoded.join(gains, "row", "left").select(
+        *IDENTITY,
+        "n_tokens",
+        "n_known",
+        "base_score",
+        score.alias("score"),
+        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
+    return stage(scores, "scores")
 
 
-def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """Per text: a ``row`` number, a ``wave``, its token ``ids``, the unigram sums that the lexicon
-    can give, and the ``rare`` tokens, which have to be looked up in the vocabulary."""
+@frees_scratch
+def _encode(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Per text: a ``row`` number, its token ``ids``, ``n_tokens``, ``n_known`` and ``base_score``.
 
-    def encode(batches: Batches) -> Batches:
+    The lexicon gives the ids of frequent tokens, and a join with ``vocabulary`` those of the rest.
+    """
+
+    def encode_frequent(batches: Batches) -> Batches:
         for block in blocks(batches):
             tokens, lengths = tokens_of(block)
-            ids, is_rare = lexicon.value.ids(tokens)
-            counts, bounds = lexicon.value.counts[ids], np.cumsum([0, *lengths])
-            log_counts = np.add.reduceat(np.where(is_rare, 0, np.log10(counts + 0.5)), bounds[:-1])
+            ids, bounds = lexicon.value.frequent.get_indexer(tokens), np.cumsum([0, *lengths])
+            gaps = np.flatnonzero(ids < 0)
             yield with_columns(
                 block.select(IDENTITY),
-                n_tokens=lengths,
-                frequent_known=np.add.reduceat(
-                    ~is_rare & (counts > 0), bounds[:-1], dtype=np.int64
-                ),
-                frequent_score=log_counts - lengths * math.log10(lexicon.value.smoothed_total),
                 ids=as_lists(np.int32(ids), bounds),
-                rare=as_lists(tokens[is_rare], np.searchsorted(np.flatnonzero(is_rare), bounds)),
+                rare=as_lists(tokens[gaps], np.searchsorted(gaps, bounds)),
             )
 
-    sums = "n_tokens long, frequent_known long, frequent_score double"
-    encoded = map_batches(
-        texts, encode, f"{IDENTITY_SCHEMA}, {sums}, ids array<int>, rare array<long>"
+    def fill_gaps(batches: Batches) -> Batches:
+        for batch in batches:
+            for block in pieces(batch, batch["ids"].value_lengths().to_numpy(), _LOOKUPS_AT_ONCE):
+                yield _with_rare_ids(block, lexicon.value)
+
+    schema = f"{IDENTITY_SCHEMA}, ids array<int>, rare array<long>"
+    drafts = _stage_numbered(map_batches(texts, encode_frequent, schema), "frequent-ids")
+    found = (
+        drafts.select("row", F.posexplode("rare").alias("gap", "token"))
+        .join(vocabulary, "token")
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("gap", "id")).alias("found"))
+        .select("row", F.col("found.gap").alias("gaps"), F.col("found.id").alias("rare_ids"))
+    )
+    # Arrays of ids are far larger in memory than on disk, so neither side may be broadcast.
+    joined = drafts.drop("rare").join(stage(found, "rare-ids").hint("merge"), "row", "left")
+    schema = f"{IDENTITY_SCHEMA}, n_tokens long, n_known long, base_score double, ids array<long>"
+    return _stage_numbered(map_batches(joined, fill_gaps, schema), "encoded-texts")
+
+
+def _stage_numbered(rows: DataFrame, purpose: str) -> DataFrame:
+    return stage(rows.withColumn("row", F.monotonically_increasing_id()), purpose)
+
+
+def _with_rare_ids(block: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
+    """Put each text's ``rare_ids`` into its numbered ``gaps``, and add up its unigrams."""
+    ids = block["ids"].flatten().to_numpy().astype(np.int64)
+    bounds = np.cumsum([0, *block["ids"].value_lengths().to_pylist()])
+    gaps = np.flatnonzero(ids < 0)
+    first_gaps = np.repeat(
+        np.searchsorted(gaps, bounds[:-1]), block["gaps"].value_lengths().fill_null(0).to_numpy()
+    )
+    known = gaps[first_gaps + block["gaps"].flatten().to_numpy()]
+    ids[gaps] = lexicon.unseen_id
+    ids[known] = block["rare_ids"].flatten().to_numpy()
+    return with_columns(
+        block.select(IDENTITY),
+        n_tokens=np.diff(bounds),
+        n_known=np.add.reduceat(lexicon.counts(ids) > 0, bounds[:-1], dtype=np.int64),
+        base_score=np.add.reduceat(np.log10(lexicon.shares(ids)), bounds[:-1]),
+        ids=as_lists(ids, bounds),
     )
-    numbers = {"row": F.monotonically_increasing_id(), "wave": F.spark_partition_id() % WAVES}
-    return encoded.withColumns(numbers)
+
+
+def _id_blocks(batches: Batches) -> Batches:
+    """Cut encoded texts into blocks of consecutive rows."""
+    for batch in batches:
+        lengths, rows = batch["ids"].value_lengths().to_numpy(), batch["row"].to_numpy()
+        yield from pieces(batch, lengths, _LOOKUPS_AT_ONCE, rows - np.arange(len(rows)))
 
 
 def _context_gains(encoded: DataFrame, model: LanguageModel) -> DataFrame:
@@ -172,17 +208,14 @@ def _context_gains(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     lexicon, shards, folder = model.lexicon, model.shards, model.folder
 
     def ask(batches: Batches) -> Batches:
-        for batch in batches:
-            lengths, rows = batch["ids"].value_lengths().to_numpy(), batch["row"].to_numpy()
-            for block in pieces(batch, lengths, _LOOKUPS_AT_ONCE, rows - np.arange(len(rows))):
-                keys = _trigrams(np.int64(block["ids"].flatten()))
-                order = np.argsort(keys)
-                keys, text_no = keys[order], block["ids"].value_parent_indices().to_numpy()[order]
-                requests = [
-                    (shard, block["row"][0].as_py(), len(part), _wrap(keys[part], text_no[part]))
-                    for shard, part in _by_shard(keys, shards)
-                ]
-                yield pa.record_batch(list(zip(*requests)), ["shard", "block", "lookups", "parcel"])
+        for block in _id_blocks(batches):
+            keys, order = sort_keys(_trigrams(block["ids"].flatten().to_numpy()))
+            text_no = block["ids"].value_parent_indices().to_numpy()[order]
+            requests = [
+                (shard, block["row"][0].as_py(), len(part), _wrap(keys[:, part], text_no[part]))
+                for shard, part in _by_shard(keys, shards)
+            ]
+            yield pa.record_batch(list(zip(*requests)), ["shard", "block", "lookups", "parcel"])
 
     def answer(batches: Batches) -> Batches:
         open_trie = lru_cache(maxsize=1)(lambda shard: Trie(map_file(_trie_file(folder, shard))))
@@ -206,8 +239,10 @@ def _context_gains(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 def _answers(requests: pa.RecordBatch, trie: Trie, lexicon: Lexicon) -> pa.RecordBatch:
     """For each request to one shard, the texts that it is about and their sums of gains."""
     keys, text_nos = zip(*map(_unwrap, requests["parcel"].to_pylist()))
-    distinct, asked = np.unique(np.concatenate(keys), return_inverse=True)
-    gains = np.rint(trie.log_gains(distinct, lexicon.shares, lexicon.tokens) / _GAIN_UNIT)[asked]
+    keys, order = sort_keys(np.hstack(keys))
+    firsts, gains = key_starts(keys), np.empty(len(order))
+    distinct_gains = trie.log_gains(keys.take(firsts, axis=1), lexicon.shares, lexicon.tokens)
+    gains[order] = np.rint(distinct_gains / _GAIN_UNIT).repeat(np.diff(firsts, append=len(order)))
     sums = list(map(np.bincount, text_nos, np.split(gains, np.cumsum(requests["lookups"]))))
     texts = list(map(np.flatnonzero, sums))
     bounds = np.cumsum([0, *map(len, texts)])
@@ -226,41 +261,55 @@ def _trigrams(ids: np.ndarray) -> np.ndarray:
 
 def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has any of ``keys``, with their positions in ascending order."""
-    shard = (scramble(keys >> ID_BITS) % shards).astype(np.min_scalar_type(shards))
+    pairs = scramble(scramble(keys[0]).view(np.int64) + keys[1])
+    shard = (pairs % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     for part in np.split(order, run_starts(shard[order]))[1:]:
         yield int(shard[part[0]]), part
 
 
+def _add_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and the sum of each one's ``counts``."""
+    keys, order = sort_keys(keys)
+    firsts = key_starts(keys)
+    return keys.take(firsts, axis=1), np.add.reduceat(counts[order], firsts)
+
+
 def _merge_counts(batches: Batches) -> tuple[int, np.ndarray, np.ndarray]:
     """A shard's number, distinct trigrams and counts. Merging as parcels come bounds the memory."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+        keys, counts = map(np.hstack, zip(*parts))
+        parts.clear()
+        return _add_counts(keys, counts)
 
     parts, unmerged = [], 0
     for batch in batches:
         for parcel in batch["parcel"]:
             parts.append(_unwrap(parcel.as_py()))
-            unmerged += len(parts[-1][0])
+            unmerged += len(parts[-1][1])
             if unmerged > TOKENS_PER_SHARD:
                 parts, unmerged = [merged(parts)], 0
     return batch["shard"][0].as_py(), *merged(parts)
 
 
 def _wrap(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Compress sorted trigrams and a small number for each. Equal bytes of a field lie together."""
-    context_steps = np.diff(keys >> 2 * ID_BITS, prepend=0)
-    fields = np.array([context_steps, keys >> ID_BITS & ID_MASK, keys & ID_MASK, values], "<u4")
-    return zstandard.compress(fields.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress sorted trigrams and a small number for each. Equal bytes of a field lie together.
+
+    The first byte tells how many bytes the largest field needs.
+    """
+    fields = np.array([np.diff(keys[0], prepend=0), keys[1], keys[2], values], "<i8")
+    width = int(fields.max()).bit_length() // 8 + 1
+    planes = fields.view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def _unwrap(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(parcel and zstandard.decompress(parcel), np.uint8).reshape(4, -1)
-    steps, w, u, values = np.stack(planes, axis=1).view("<u4").reshape(4, -1).astype(np.int64)
+    width, content = (parcel[0], zstandard.decompress(parcel[1:])) if parcel else (1, b"")
+    fields = np.zeros((len(content) // width, 8), np.uint8)
+    for at, plane in enumerate(np.frombuffer(content, np.uint8).reshape(width, -1)):
+        fields[:, at] = plane
+    steps, w, u, values = fields.view("<i8").reshape(4, -1)
     return ngram_trie.pack(u, np.cumsum(steps), w), values.copy()
 
 

@@ -14,14 +14,16 @@ The factor ``M / (c(u v) + M)`` depends only on the pair ``u v``. It is stored w
 charged at ``v``, so everything about a word lies in the shard of its pair ``v w``.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from crmloom.llm import elias_fano
 from crmloom.llm.elias_fano import EliasFano
 from crmloom.llm.words import run_starts
 
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
+Shares = Callable[[np.ndarray], np.ndarray]
+
 # The id that ends a text, and stands twice before its first word.
 BOUNDARY = 0
 _TRIGRAM_PRIOR = 2000.0
@@ -30,30 +32,49 @@ _CODES = 256
 
 
 def pack(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Trigrams as integers that sort in the order of the trie."""
-    return (v << ID_BITS | w) << ID_BITS | u
+    """Trigrams as keys: the columns of an array that has a row of ids for each level."""
+    return np.array([v, w, u], np.int64)
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` in the order of the trie, and the position from which each came."""
+    id_count, combined = int(keys.max(initial=0)) + 1, keys[0]
+    for ids in keys[1:]:
+        # One integer sorts faster than three. Ranks keep the order where it would overflow.
+        if (int(combined.max(initial=0)) + 1) * id_count >= 1 << 63:
+            combined = np.unique(combined, return_inverse=True)[1]
+        combined = combined * id_count + ids
+    order = np.argsort(combined)
+    return keys.take(order, axis=1), order
+
+
+def key_starts(keys: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal keys begins."""
+    is_new = np.ones(keys.shape[1], bool)
+    is_new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    return np.flatnonzero(is_new)
 
 
-def build(keys: np.ndarray, counts: np.ndarray, shares: np.ndarray, tokens: int) -> np.ndarray:
+def build(keys: np.ndarray, counts: np.ndarray, shares: Shares, tokens: int) -> np.ndarray:
     """The words of a trie file, from sorted distinct trigrams and their counts.
 
-    ``shares`` is the unigram probability of each id, learned from that many ``tokens``.
+    ``shares`` gives the unigram probability of ids, learned from that many ``tokens``.
     """
     sections, nodes, fanouts = [], keys, []
     for _ in range(_LEVELS):
-        firsts = run_starts(nodes >> ID_BITS)
-        sections[:0] = _encode_level(nodes & ID_MASK, firsts)
-        fanouts.append(np.diff(firsts, append=len(nodes)))
-        nodes = nodes[firsts] >> ID_BITS
+        firsts = key_starts(nodes[:-1])
+        sections[:0] = _encode_level(nodes[-1], firsts)
+        fanouts.append(np.diff(firsts, append=nodes.shape[1]))
+        nodes = nodes[:-1].take(firsts, axis=1)
 
     firsts = np.cumsum(fanouts[0]) - fanouts[0]
-    v, w = keys[firsts] >> 2 * ID_BITS, keys[firsts] >> ID_BITS & ID_MASK
-    pair_counts, context_counts = np.add.reduceat(counts, firsts), shares[v] * np.float64(tokens)
+    v, w = keys[:2].take(firsts, axis=1)
+    pair_counts, context_counts = np.add.reduceat(counts, firsts), shares(v) * tokens
     prior = _bigram_prior(context_counts)
-    bigram = (pair_counts + prior * shares[w]) / (context_counts + prior)
+    bigram = (pair_counts + prior * shares(w)) / (context_counts + prior)
     backoff = np.where(w == BOUNDARY, 1, _TRIGRAM_PRIOR / (pair_counts + _TRIGRAM_PRIOR))
     # The first word of a text has no longer context than the boundary.
-    has_context = keys >> 2 * ID_BITS != BOUNDARY
+    has_context = keys[0] != BOUNDARY
     trigram = np.repeat(bigram, fanouts[0]) + has_context * counts / _TRIGRAM_PRIOR
     sections += [_quantise(np.log10(values)) for values in (bigram, backoff, trigram)]
 
@@ -71,25 +92,25 @@ class Trie:
         self._pointers, self._labels = sequences[0::2], sequences[1::2]
         self._bigram, self._backoff, self._trigram = sections[2 * _LEVELS :]
 
-    def log_gains(self, keys: np.ndarray, shares: np.ndarray, tokens: int) -> np.ndarray:
+    def log_gains(self, keys: np.ndarray, shares: Shares, tokens: int) -> np.ndarray:
         """For each trigram: the log10 probability of its last word over that word's unigram share,
         with the back-off weight that its last two words put on the next one."""
-        firsts = run_starts(keys >> ID_BITS)
-        v, w = keys[firsts] >> 2 * ID_BITS, keys[firsts] >> ID_BITS & ID_MASK
+        firsts = key_starts(keys[:2])
+        v, w = keys[:2].take(firsts, axis=1)
         contexts = run_starts(v)
         context = self._child(0, np.zeros(len(contexts), np.int64), v[contexts])
         pair = self._child(1, np.repeat(context, np.diff(contexts, append=len(v))), w)
 
-        context_counts, unigram = shares[v] * np.float64(tokens), np.log10(shares[w], dtype=float)
+        context_counts, unigram = shares(v) * tokens, np.log10(shares(w))
         prior = _bigram_prior(context_counts)
         log_p = np.log10(prior / (context_counts + prior)) + unigram
         seen = np.flatnonzero(pair >= 0)
         log_p[seen] = _dequantise(self._bigram, pair[seen])
         unigram[seen] -= _dequantise(self._backoff, pair[seen])
 
-        repeats = np.diff(firsts, append=len(keys))
+        repeats = np.diff(firsts, append=keys.shape[1])
         log_p = np.repeat(log_p, repeats)
-        triple = self._child(2, np.repeat(pair, repeats), keys & ID_MASK)
+        triple = self._child(2, np.repeat(pair, repeats), keys[2])
         seen = np.flatnonzero(triple >= 0)
         log_p[seen] = _dequantise(self._trigram, triple[seen])
         return log_p - np.repeat(unigram, repeats)

@@ -8,15 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.llm.cluster import Batches, map_batches
-from crmloom.llm.ngram_trie import ID_BITS
+from crmloom.llm.cluster import Batches, map_batches, stage
+from crmloom.llm.ngram_trie import BOUNDARY
 from crmloom.llm.words import Words, blocks, non_blanks
 
 # Words with at least this share of all tokens are frequent, so there are at most a million of them.
+# Their ids are broadcast, and those of the other words are found by a join.
 FREQUENT_SHARE = 2.0**-20
 _END_TOKEN = 0
-# Ids from here on are shared among the rare words by their hash.
-_FIRST_SHARED_ID = 1 << ID_BITS - 1
+# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 def tokens_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -38,50 +39,58 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def number_tokens(counts: DataFrame) -> DataFrame:
+    """Give each ``token`` its own ``id``: the end token first, then by descending ``count``."""
+    ranked = counts.orderBy(F.col("token") != _END_TOKEN, F.desc("count"), "token")
+    placed = stage(ranked.withColumn("place", F.monotonically_increasing_id()), "ranked-tokens")
+    placed = placed.withColumn("part", F.shiftright("place", _ROW_BITS))
+    sizes = dict(placed.groupBy("part").count().collect())
+    firsts = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0)))])
+    rank = F.lit(firsts)[F.col("part").cast("int")] + F.col("place") % (1 << _ROW_BITS)
+    return placed.select("token", "count", rank.alias("id"))
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task knows of the vocabulary. It is under 40 MB for a corpus of any size.
+    """What every task knows of the vocabulary: the frequent tokens' ids, and every id's count.
 
-    A frequent token's id is its rank. Rare tokens share a million further ids, which makes them
-    word classes: contexts predict the class, and the exact counts divide it among its words.
+    Tokens of equal count have consecutive ids, and ``n`` tokens have under ``sqrt(2 n)`` different
+    counts, so the counts of all ids take little room.
     """
 
     frequent: pd.Index
-    # By id: how many training tokens have it, and its smoothed unigram probability.
-    counts: np.ndarray
-    shares: np.ndarray
+    # Where each run of ids with equal count begins, and that count. The last run is ``unseen_id``.
+    first_ids: np.ndarray
+    run_counts: np.ndarray
     tokens: int
     distinct_tokens: int
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> "Lexicon":
-        """Summarise a table of ``token`` and ``count``."""
-        tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).fillna(0).first()
+        """Summarise a table of ``token``, ``count`` and ``id``."""
         is_end = F.col("token") == _END_TOKEN
-        is_frequent = is_end | (F.col("count") > tokens * FREQUENT_SHARE)
-        frequent = vocabulary.where(is_frequent).toArrow().to_pandas().set_index("token")["count"]
-        by_rank = frequent.drop(_END_TOKEN, errors="ignore").sort_index()
-        ranked = by_rank.sort_values(ascending=False, kind="stable").index.insert(0, _END_TOKEN)
-        classes = (
-            vocabulary.where(~is_frequent)
-            .groupBy((F.pmod("token", _FIRST_SHARED_ID) + _FIRST_SHARED_ID).alias("id"))
-            .agg(F.sum("count").alias("count"), F.count("*").alias("words"))
-            .toArrow()
+        totals = vocabulary.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
+        tokens, distinct, ends = (total or 0 for total in totals.first())
+        words = vocabulary.where(~is_end)
+        frequent = words.where(F.col("count") > tokens * FREQUENT_SHARE).toArrow().sort_by("id")
+        runs = words.groupBy("count").agg(F.min("id").alias("id")).toArrow().sort_by("id")
+        return cls(
+            pd.Index(np.insert(frequent["token"].to_numpy(), BOUNDARY, _END_TOKEN)),
+            np.concatenate([[BOUNDARY], runs["id"].to_numpy(), [max(distinct, 1)]]),
+            np.concatenate([[ends], runs["count"].to_numpy(), [0]]),
+            tokens,
+            distinct,
         )
 
-        counts, words = np.zeros(1 << ID_BITS, np.int64), np.ones(1 << ID_BITS)
-        counts[: len(ranked)] = frequent.reindex(ranked, fill_value=0)
-        counts[classes["id"]], words[classes["id"]] = classes["count"], classes["words"]
-        shares = (counts + 0.5 * words) / (tokens + 0.5 * (distinct + 1))
-        return cls(ranked, counts, shares.astype(np.float32), tokens, distinct)
-
     @property
-    def smoothed_total(self) -> float:
-        """A token's unigram probability is its count and a half, divided by this."""
-        return self.tokens + 0.5 * (self.distinct_tokens + 1)
-
-    def ids(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's id, and whether it is rare."""
-        ranks = self.frequent.get_indexer(tokens)
-        is_rare = ranks < 0
-        return np.where(is_rare, tokens % _FIRST_SHARED_ID + _FIRST_SHARED_ID, ranks), is_rare
+    def unseen_id(self) -> int:
+        """The id of words that training has not seen. No pair or triple of the model holds it."""
+        return int(self.first_ids[-1])
+
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """How many training tokens have each id."""
+        return self.run_counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+
+    def shares(self, ids: np.ndarray) -> np.ndarray:
+        """The unigram probability of each id, with a half added to every count."""
+        return (self.counts(ids) + 0.5) / (self.tokens + 0.5 * (self.distinct_tokens + 1))

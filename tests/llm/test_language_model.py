@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crmloom.llm import elias_fano, language_model, vocabulary
+from crmloom.llm import elias_fano, language_model, ngram_trie, vocabulary
 from crmloom.llm.language_model import LanguageModel, score_texts, train_language_model
 from tests.llm.support import documents, odd_rows, prose, words_of
 
@@ -75,6 +75,37 @@ def test_scores_equal_those_of_plain_counts(spark, monkeypatch, tmp_path):
     assert sum(row.score for row in held_out) > 0.8 * sum(row.base_score for row in held_out)
 
 
+def test_rare_words_keep_their_own_contexts(spark, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # Made-up words, so many that some would share an id if ids were drawn from a million.
+    training = [(n, f"before seen{n} after " * (n % 3 + 1)) for n in range(6_000)]
+    unseen = [(-1 - n, f"before unseen{n} after") for n in range(3_000)]
+
+    def scores(frequent_share):
+        monkeypatch.setattr(vocabulary, "FREQUENT_SHARE", frequent_share)
+        model = train_language_model(documents(spark, training))
+        scored = score_texts(documents(spark, [*training, *unseen]), model)
+        return model, dict(scored.select("doc_id", "score").collect())
+
+    model, joined = scores(0.01)
+    assert len({round(joined[doc_id], 9) for doc_id, _ in unseen}) == 1
+    assert joined == pytest.approx(scores(0)[1])
+    assert len(model.lexicon.value.frequent) == 3
+    assert sorted(row.id for row in model.vocabulary.collect()) == list(range(6_003))
+
+
+def test_ids_beyond_32_bits_stay_apart():
+    def gains(step):
+        ids = np.random.default_rng(0).integers(0, 12, (2, 3, 900)) * step
+        keys, counts = language_model._add_counts(ids[0], np.ones(900, np.int64))
+        keys, counts = language_model._unwrap(language_model._wrap(keys, counts))
+        unigrams = (lambda ids: (ids // step + 1) / 78, 900)
+        trie = ngram_trie.Trie(ngram_trie.build(keys, counts, *unigrams).data)
+        return trie.log_gains(ngram_trie.sort_keys(ids[1])[0], *unigrams).tolist()
+
+    assert gains(1 << 34) == gains(1)
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     model = train_language_model(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, "two words")]), model).collect()
