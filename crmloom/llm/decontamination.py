@@ -5,13 +5,16 @@ document, so closely that every passage of an item's length holds one, and are l
 multi-index of the items' own windows. The passage around each hit within the Hamming radius is then
 compared with the whole item, shingle by shingle. All of this happens where the document is read: no
 text is shuffled.
+
+Edits can take all of a passage's windows beyond any fixed radius. So a second scan looks up the
+shingle at every word, and the places of the shared ones give the similarity of every passage.
 """
 
 import math
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmloom.llm import simhash
@@ -38,8 +41,9 @@ def find_benchmark_passages(
     Gives ``doc_id``, ``text_hash``, ``item_id``, the best passage's ``similarity`` and its
     ``first_word``, counted from 0. Words are runs of letters and digits, in lower case. Similarity
     is the share of the item's shingles, each weighted by how often it occurs, that a passage of the
-    item's length holds too. A verbatim copy is always found, and an edited one if one of its
-    windows is within ``radius`` bits of the item's.
+    item's length holds too. Every copy that reaches ``threshold`` is found, edited or not. One with
+    a window within ``radius`` bits of the item's is aligned with the item; any other begins at its
+    first shared shingle.
 
     An item shorter than a shingle must match in full. Items and documents without words match
     nothing. Repeated documents or items give one row.
@@ -60,6 +64,7 @@ def find_benchmark_passages(
             index = _index(batch_items, in_use, radius)
             candidates = _within_radius(_probes(texts, in_use), index, radius)
             found.append(_verified(candidates, batch_items, shingle_words))
+            found.append(_swept(_shared_shingles(texts, batch_items, shingle_words)))
 
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     return (
@@ -166,6 +171,61 @@ def _verified(candidates: DataFrame, items: DataFrame, shingle_words: int) -> Da
     )
 
 
+def _placed_shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """In place of ``words``, one row for each ``shingle``'s hash and its ``start``."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
+    shingle = F.xxhash64(*(F.get("words", F.col("start") + at) for at in range(shingle_words)))
+    return rows.withColumn("start", F.explode(starts)).withColumn("shingle", shingle).drop("words")
+
+
+def _shared_shingles(texts: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Per document, item and shingle of both: its sorted ``starts`` in the document, and how many
+    ``times`` it is among the item's ``total`` shingles."""
+    total = F.size("item_words") - shingle_words + 1
+    long_enough = items.where(total > 0).select(
+        "item_key", "item_id", total.alias("total"), F.col("item_words").alias("words")
+    )
+    index = (
+        _placed_shingles(long_enough, shingle_words)
+        .groupBy("item_key", "item_id", "total", "shingle")
+        .agg(F.count("*").cast("int").alias("times"))
+    )
+    documents = texts.select(*IDENTITY, _words(F.col("text")).alias("words"))
+    return (
+        _placed_shingles(documents, shingle_words)
+        .join(F.broadcast(index), "shingle")
+        .groupBy(*IDENTITY, *index.columns)
+        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    )
+
+
+def _swept(shared: DataFrame) -> DataFrame:
+    """The similarity of each passage that begins at a shared shingle. No other one is better.
+
+    An occurrence counts for the passages that hold it, but not ``times`` earlier ones too. Their
+    first words form a range, so a running sum over the ends of all ranges gives each one's count.
+    """
+    start, total = F.col("start"), F.col("total")
+    ranges = F.transform(
+        "starts",
+        lambda own, at: F.struct(
+            own.alias("start"), F.get("starts", at - F.col("times")).alias("earlier")
+        ),
+    )
+    opening = F.greatest(start - total, F.col("earlier")) + 1
+    ends = F.stack(F.lit(2), opening, F.lit(1), start, F.lit(-1)).alias("first_word", "step")
+    in_order = Window.partitionBy(*IDENTITY, "item_key").orderBy("first_word", F.desc("step"))
+    open_ranges = F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pair = [*IDENTITY, "item_key", "item_id", "total"]
+    return (
+        shared.select(*pair, F.inline(ranges))
+        .select(*pair, ends)
+        .withColumn("similarity", open_ranges / total)
+        .where(F.col("step") < 0)
+        .select(*IDENTITY, "item_id", "first_word", "similarity")
+    )
+
+
 def _shingles(words: Column, length: Column, shingle_words: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(length - shingle_words + 1, F.lit(1)))
     return F.sort_array(

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,45 @@ def test_items_of_any_length_are_found_wherever_they_stand(spark, monkeypatch):
     assert bag(flags) == bag((doc_id, []) for doc_id, _ in clean)
 
 
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
+    def shingles(words):
+        return Counter(zip(*(words[at:] for at in range(5))))
+
+    def similarity(words, item, first):
+        shared = shingles(words[first : first + len(item)]) & shingles(item)
+        return shared.total() / (len(item) - 4)
+
+    # The items and their deliberately corrupted copies are made up for the test.
+    draw = random.Random(0)
+    items = {size: prose(f"item {size}", size) for size in range(9, 70, 2)}
+    items[1] = prose("refrain", 7) * 4 + prose("verse", 20)
+    copies = {}
+    for item_id, item in items.items():
+        for n in range(20):
+            at = draw.randrange(len(item))
+            edited = [
+                [*item[:at], "changed", *item[at + 1 :]],
+                [*item[:at], "added", *item[at:]],
+                [*item[:at], *item[at + 1 :]],
+                [*item[:at], *item[max(at - 7, 0) :]],
+                item[: -1 - at // 4],
+            ][n % 5]
+            copies[item_id * 100 + n] = [*prose(n, n), *edited, *prose(-n - 1, n % 3 * 5)]
+    best = {
+        doc_id: max(similarity(words, items[doc_id // 100], at) for at in range(len(words)))
+        for doc_id, words in copies.items()
+    }
+
+    docs = documents(spark, ((doc_id, " ".join(words)) for doc_id, words in copies.items()))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], ITEMS)
+    found = find_benchmark_passages(docs, benchmark).collect()
+    assert {row.doc_id: row.similarity for row in found} == {
+        doc_id: share for doc_id, share in best.items() if share >= 0.8
+    }
+    for row in found:
+        assert similarity(copies[row.doc_id], items[row.item_id], row.first_word) == row.similarity
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_the_scan_compiles_to_methods_that_the_jvm_optimises(spark, configure, capsys, ansi):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": ansi})
