@@ -6,13 +6,15 @@ corpus; the occurrence of the earliest document and offset stays, and the others
 A passage pasted into the middle of a line changes that line's digest. So beside lines or paragraphs
 there is a second kind of unit, the *anchored window*: a fixed number of words from a point that the
 words themselves choose (winnowing; Schleimer et al., 2003). Every copy of a long enough passage
-holds the same windows, wherever it stands.
+holds the same windows, wherever it stands. Its outermost anchors may fall short of its ends, so a
+second pass hashes the window at every word just beyond them.
 """
 
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,17 +22,26 @@ from crmloom.functions.columns import or_zero
 from crmloom.llm.cluster import Batches, map_batches, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
 from crmloom.llm.words import RangeHashes, Words, blocks, non_blanks, run_starts, with_columns
-from crmloom.operators.joins import sparse_left_join, with_group_totals
+from crmloom.operators.joins import (
+    join_on,
+    salted_lookup,
+    sparse_left_join,
+    split_by_membership,
+    with_group_totals,
+)
+from crmloom.sources.scratch import frees_scratch
+
+_PLACE = [*IDENTITY, "word"]
+_UNIT_SCHEMA = f"{IDENTITY_SCHEMA}, digest long, word int, words int, start int, length int"
 
 
 @dataclass(frozen=True)
 class Units:
     """What is hashed, and how long a repeat must be to go.
 
-    Any repeated passage of ``window_words + window_gap - 1`` words is found, and all of it but
-    fewer than ``window_gap`` words at either end is removed. ``window_words=0`` hashes only whole
-    lines or paragraphs. Adjoining repeats count together towards ``min_words``; set it to 1 to
-    remove every repeated line.
+    Any repeated passage of at least ``window_words + window_gap - 1`` words is removed from end to
+    end. ``window_words=0`` hashes only whole lines or paragraphs. Adjoining repeats count together
+    towards ``min_words``; set it to 1 to remove every repeated line.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -53,17 +64,7 @@ def remove_repeated_passages(
     and do not remove each other's text.
     """
     texts = texts_of(docs, id_col, text_col)
-    hashed = stage(_hash_units(texts, units), "units")
-    rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), *IDENTITY, "word")
-    place = [*IDENTITY, "word"]
-    # Most units occur once. Counting first keeps their ranks out of the shuffle.
-    repeats = with_group_totals(hashed, ["digest"], {"n": F.count("*")}, place, F.col("n") > 1)
-    repeats = with_group_totals(
-        stage(repeats, "repeats"), ["digest"], {"earliest": F.min(rank)}, place
-    )
-    spans = _merge_spans(repeats.where(rank > F.col("earliest")), units.min_words)
-
-    marked = sparse_left_join(texts, stage(spans, "spans"), IDENTITY)
+    marked = sparse_left_join(texts, _repeated_spans(texts, units), IDENTITY)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     removed_chars = F.aggregate(
         "removed_spans", F.lit(0), lambda n, span: n + span.end - span.start
@@ -77,6 +78,82 @@ def remove_repeated_passages(
     )
 
 
+@frees_scratch
+def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
+    """The ``removed_spans`` and ``removed_words`` of each document that has any."""
+    repeats = _repeats(_hash_units(texts, units))
+    cuts = stage(_all_but_earliest(repeats), "cuts")
+    if units.window_words and units.window_gap > 1:
+        margins = _hash_windows(texts, _margin_starts(repeats, cuts, units), units.window_words)
+        cuts = cuts.unionByName(_all_but_earliest(_repeats(margins)))
+    return stage(_merge_spans(cuts, units.min_words), "spans")
+
+
+@frees_scratch
+def _repeats(hashed: DataFrame) -> DataFrame:
+    """The units whose digest occurs more than once."""
+    # Most units occur once. Counting first keeps their ranks out of the shuffle.
+    counted = with_group_totals(
+        stage(hashed, "units"), ["digest"], {"n": F.count("*")}, _PLACE, F.col("n") > 1
+    )
+    return stage(counted.drop("n"), "repeats")
+
+
+def _all_but_earliest(repeats: DataFrame) -> DataFrame:
+    rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), *_PLACE)
+    ranked = with_group_totals(repeats, ["digest"], {"earliest": F.min(rank)}, _PLACE)
+    return ranked.where(rank > F.col("earliest")).drop("earliest")
+
+
+def _margin_starts(repeats: DataFrame, cuts: DataFrame, units: Units) -> DataFrame:
+    """Per document, the first words (``firsts``) of the windows that could lengthen a span.
+
+    A repeat ends fewer than ``window_gap`` words beyond its outermost anchor. Where the span covers
+    less than that, the windows there are needed from every occurrence of the anchor, as any of them
+    may be the one that goes on alike.
+    """
+    word, reach = F.col("word"), units.window_gap - 1
+    after, span = word + F.col("words"), Window.partitionBy(*IDENTITY, "span_no")
+    first = F.min(word).over(span)
+    covered = {
+        "before": F.when(first > 0, word - first).otherwise(reach),
+        "behind": F.max(after).over(span) - after,
+    }
+    outermost = (
+        _number_spans(cuts)
+        .withColumns(covered)
+        .where((F.col("words") == units.window_words) & (F.least(*covered) < reach))
+        .groupBy("digest")
+        .agg(*(F.min(side).alias(side) for side in covered))
+    )
+    firsts = F.filter(
+        F.sequence(F.greatest(word - reach, F.lit(0)), word + reach),
+        lambda at: ~at.between(word - F.col("before"), word + F.col("behind")),
+    )
+    starts = (
+        salted_lookup(repeats, outermost, ["digest"], _PLACE)
+        .where(F.col("before").isNotNull())
+        .groupBy(*IDENTITY)
+        .agg(F.array_distinct(F.flatten(F.collect_list(firsts))).alias("firsts"))
+    )
+    return stage(starts, "margins")
+
+
+def _hash_windows(texts: DataFrame, starts: DataFrame, size: int) -> DataFrame:
+    """As units, the windows of ``size`` words at ``starts`` that end within their text."""
+
+    def hash_windows(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            words = Words(block["text"].to_pylist(), non_blanks())
+            text_no = block["firsts"].value_parent_indices().to_numpy()
+            first = words.bounds[text_no] + block["firsts"].flatten().to_numpy()
+            first = first[first + size <= words.bounds[text_no + 1]]
+            yield _as_units(block, words, RangeHashes(words.hashes), first, first + size)
+
+    suspects, _ = split_by_membership(texts, starts, "doc_id")
+    return map_batches(join_on(suspects, starts, IDENTITY), hash_windows, _UNIT_SCHEMA)
+
+
 def _hash_units(texts: DataFrame, units: Units) -> DataFrame:
     """Per unit: its ``digest``, first ``word``, ``words``, ``start`` and ``length``."""
 
@@ -87,18 +164,23 @@ def _hash_units(texts: DataFrame, units: Units) -> DataFrame:
             lines, anchors = _line_starts(words, units.kind), _anchors(words, ranges, units)
             first = np.concatenate([lines[:-1], anchors])
             after = np.concatenate([lines[1:], anchors + units.window_words])
-            text_no = words.text_no[first]
-            yield with_columns(
-                block.select(IDENTITY).take(text_no),
-                digest=ranges.of(first, after).view(np.int64),
-                word=np.int32(first - words.bounds[text_no]),
-                words=np.int32(after - first),
-                start=np.int32(words.starts[first] - words.origins[text_no]),
-                length=np.int32(words.ends[after - 1] - words.starts[first]),
-            )
-
-    schema = f"{IDENTITY_SCHEMA}, digest long, word int, words int, start int, length int"
-    return map_batches(texts, hash_units, schema)
+            yield _as_units(block, words, ranges, first, after)
+
+    return map_batches(texts, hash_units, _UNIT_SCHEMA)
+
+
+def _as_units(
+    block: pa.RecordBatch, words: Words, ranges: RangeHashes, first: np.ndarray, after: np.ndarray
+) -> pa.RecordBatch:
+    text_no = words.text_no[first]
+    return with_columns(
+        block.select(IDENTITY).take(text_no),
+        digest=ranges.of(first, after).view(np.int64),
+        word=np.int32(first - words.bounds[text_no]),
+        words=np.int32(after - first),
+        start=np.int32(words.starts[first] - words.origins[text_no]),
+        length=np.int32(words.ends[after - 1] - words.starts[first]),
+    )
 
 
 def _line_starts(words: Words, kind: str) -> np.ndarray:
@@ -123,19 +205,26 @@ def _anchors(words: Words, ranges: RangeHashes, units: Units) -> np.ndarray:
     return chosen[run_starts(chosen)]
 
 
-def _merge_spans(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Join each document's overlapping and adjoining units, and keep the long enough spans."""
+def _number_spans(cuts: DataFrame) -> DataFrame:
+    """Give each document's overlapping and adjoining units the same ``span_no``."""
     in_order = Window.partitionBy(*IDENTITY).orderBy("word", "words")
     after = F.col("word") + F.col("words")
     reached = F.max(after).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        cuts.distinct()
+        .withColumn("opens", F.col("word") > reached)
+        .withColumn("span_no", F.count_if("opens").over(in_order))
+    )
+
+
+def _merge_spans(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Join each document's overlapping and adjoining units, and keep the long enough spans."""
+    after = F.col("word") + F.col("words")
     span = F.struct(
         F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end")
     )
     return (
-        repeats.select(*IDENTITY, "word", "words", "start", "length")
-        .distinct()
-        .withColumn("opens", F.col("word") > reached)
-        .withColumn("span_no", F.count_if("opens").over(in_order))
+        _number_spans(repeats.select(*IDENTITY, "word", "words", "start", "length"))
         .groupBy(*IDENTITY, "span_no")
         .agg(span.alias("span"), (F.max(after) - F.min("word")).alias("span_words"))
         .where(F.col("span_words") >= min_words)

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from crmloom.llm.passage_dedup import Units, remove_repeated_passages
-from tests.llm.support import documents, odd_rows, text, words_of
+from tests.llm.support import documents, odd_rows, prose, text, words_of
 from tests.support import bag
 
 
@@ -47,3 +47,25 @@ def test_passages_inside_lines_go_and_the_rest_is_left_alone(spark):
         assert original[start:end] in passages[row.doc_id % 3]
         assert row.removed_words == len(original[start:end].split())
         assert row.removed_words >= len(passages[row.doc_id % 3].split()) - 30
+
+
+def test_passages_are_removed_to_their_true_ends(spark):
+    draw, source = random.Random(0), prose("source", 400)
+    # The earliest holder of some anchors stops short, and a whole copy surrounds all the others.
+    rows = [(0, " ".join(source[100:160])), (1, " ".join(source)), (2, " ".join(source))]
+    expected = {0: [], 1: [rows[0][1]], 2: [rows[2][1]]}
+    for doc_id in [*range(3, 60), None]:
+        first = draw.randrange(300)
+        passage = " ".join(source[first : first + draw.randint(50, 100)])
+        before, behind = (text(f"{side} {doc_id}", draw.choice([0, 3, 40])) for side in "ab")
+        rows.append((doc_id, f"{before} {passage} {behind}"))
+        expected[doc_id] = [passage]
+    echo = text("echo", 55)
+    rows.append((60, f"{echo} and again {echo} at last"))
+    expected[60] = [echo]
+
+    cleaned = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {
+        row.doc_id: [dict(rows)[row.doc_id][start:end] for start, end in row.removed_spans]
+        for row in cleaned
+    } == expected
