@@ -50,14 +50,18 @@ class Location:
         """The bytes held here and below."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
     def publish(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = self._path.suffix(f".{uuid4().hex}")
