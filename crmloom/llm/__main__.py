@@ -19,6 +19,9 @@ QUERIES = (
     queries.toxicity_scores,
     queries.archived_pages,
     queries.token_counts,
+    queries.spelling_variants,
+    queries.phrase_collocations,
+    queries.piece_round_trips,
 )
 
 

@@ -24,7 +24,8 @@ from crmloom.functions.columns import or_zero
 from crmloom.llm import ngram_trie
 from crmloom.llm.cluster import Batches, file_system, map_batches, map_file, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
-from crmloom.llm.ngram_trie import BOUNDARY, Trie, key_starts, sort_keys
+from crmloom.llm.ngram_trie import BOUNDARY, Trie
+from crmloom.llm.ngrams import add_counts, key_starts, sort_keys
 from crmloom.llm.vocabulary import Lexicon, count_tokens, number_tokens, tokens_of
 from crmloom.llm.words import as_lists, blocks, pieces, run_starts, scramble, with_columns
 from crmloom.operators.reshape import stack
@@ -79,7 +80,7 @@ def train_language_model(
     def send_counts(batches: Batches) -> Batches:
         for block in _id_blocks(batches):
             keys = _trigrams(block["ids"].flatten().to_numpy())
-            keys, counts = _add_counts(keys, np.ones(keys.shape[1], np.int64))
+            keys, counts = add_counts(keys, np.ones(keys.shape[1], np.int64))
             parts = dict(_by_shard(keys, shards))
             parcels = [_wrap(keys[:, part], counts[part]) for part in parts.values()]
             yield pa.record_batch([pa.array(list(parts), pa.int32()), parcels], ["shard", "parcel"])
@@ -268,20 +269,13 @@ def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(shard[part[0]]), part
 
 
-def _add_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``keys`` in order, and the sum of each one's ``counts``."""
-    keys, order = sort_keys(keys)
-    firsts = key_starts(keys)
-    return keys.take(firsts, axis=1), np.add.reduceat(counts[order], firsts)
-
-
 def _merge_counts(batches: Batches) -> tuple[int, np.ndarray, np.ndarray]:
     """A shard's number, distinct trigrams and counts. Merging as parcels come bounds the memory."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = map(np.hstack, zip(*parts))
         parts.clear()
-        return _add_counts(keys, counts)
+        return add_counts(keys, counts)
 
     parts, unmerged = [], 0
     for batch in batches:

@@ -20,6 +20,7 @@ import numpy as np
 
 from crmloom.llm import elias_fano
 from crmloom.llm.elias_fano import EliasFano
+from crmloom.llm.ngrams import key_starts
 from crmloom.llm.words import run_starts
 
 Shares = Callable[[np.ndarray], np.ndarray]
@@ -36,25 +37,6 @@ def pack(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.array([v, w, u], np.int64)
 
 
-def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``keys`` in the order of the trie, and the position from which each came."""
-    id_count, combined = int(keys.max(initial=0)) + 1, keys[0]
-    for ids in keys[1:]:
-        # One integer sorts faster than three. Ranks keep the order where it would overflow.
-        if (int(combined.max(initial=0)) + 1) * id_count >= 1 << 63:
-            combined = np.unique(combined, return_inverse=True)[1]
-        combined = combined * id_count + ids
-    order = np.argsort(combined)
-    return keys.take(order, axis=1), order
-
-
-def key_starts(keys: np.ndarray) -> np.ndarray:
-    """The positions at which a run of equal keys begins."""
-    is_new = np.ones(keys.shape[1], bool)
-    is_new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-    return np.flatnonzero(is_new)
-
-
 def build(keys: np.ndarray, counts: np.ndarray, shares: Shares, tokens: int) -> np.ndarray:
     """The words of a trie file, from sorted distinct trigrams and their counts.
 

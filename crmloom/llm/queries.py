@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crmloom.llm.capture_index import capture_histories
 from crmloom.llm.cluster import stage
+from crmloom.llm.collocations import mine_collocations
 from crmloom.llm.corpus import IDENTITY, texts_of
 from crmloom.llm.decontamination import find_benchmark_passages, flag_contaminated
 from crmloom.llm.exact_dedup import find_exact_duplicates, text_sha256
@@ -19,6 +20,8 @@ from crmloom.llm.language_model import score_texts, train_language_model
 from crmloom.llm.mixing import plan_mix
 from crmloom.llm.near_dedup import find_near_duplicates
 from crmloom.llm.passage_dedup import remove_repeated_passages
+from crmloom.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
+from crmloom.llm.spelling import group_spelling_variants, letter_runs
 from crmloom.llm.token_counts import count_tokens
 from crmloom.llm.toxicity import ToxicityModel, fit_toxicity, mark_toxic_words, score_toxicity
 from crmloom.llm.url_filter import judge_urls
@@ -37,7 +40,9 @@ URL_RULES = (
 )
 TOXIC_FROM = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
+SHORTEST_VARIANT = 7
 
 _LOWERED_TEXT_SQL = """translate(
     coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
@@ -178,6 +183,67 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. ``tokenizer_dir`` defaults to $TOKENIZER_DIR."""
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).resolve()
-    counted = count_tokens(read_table(spark, data_dir, "documents"), f"file://{tokenizer}")
+    docs = read_table(spark, data_dir, "documents")
+    counted = count_tokens(docs, _tokenizer_file(tokenizer_dir, TOKENIZER_FILE))
     return counted.drop("text_hash").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word with the far more frequent word, one edit away, that it may stand for."""
+    runs = letter_runs(read_table(spark, data_dir, "documents"), min_length=SHORTEST_VARIANT)
+    return group_spelling_variants(runs, min_length=SHORTEST_VARIANT)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_LOWERED_TEXT_SQL}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+counts AS MATERIALIZED (
+    SELECT lang, words[start:start + size - 1] AS words, count(*) AS f
+    FROM (SELECT *, generate_subscripts(words, 1) AS start FROM pieces), range(1, 5) sizes(size)
+    WHERE start + size - 1 <= len(words) GROUP BY 1, 2 HAVING f >= 30),
+around AS (
+    SELECT lang, words[start:start + size - 1] AS words, max(f) AS longer
+    FROM counts, range(1, 4) starts(start), range(2, 4) sizes(size)
+    WHERE size < len(words) AND start + size - 1 <= len(words) GROUP BY 1, 2),
+cuts AS MATERIALIZED (
+    SELECT lang, array_to_string(words, ' ') AS phrase, f AS a, k, words[:k] AS head,
+           words[k + 1:] AS rest
+    FROM counts LEFT JOIN around USING (lang, words), range(1, 4) places(k)
+    WHERE k < len(words) AND 100 * coalesce(longer, 0) < 80 * f),
+weakest AS (
+    SELECT lang, phrase, a, l, r, 2000000 * a // (l + r) AS score
+    FROM cuts JOIN counts heads(lang, head, l) USING (lang, head)
+    JOIN counts rests(lang, rest, r) USING (lang, rest)
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest
+JOIN (SELECT lang, CAST(sum(len(words)) AS BIGINT) AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def piece_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of SentencePiece ids, their digest, and that of their decoded text."""
+    model = load_piece_model(spark, _tokenizer_file(tokenizer_dir, PIECE_MODEL_FILE))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return f"file://{Path(folder or os.environ['TOKENIZER_DIR'], name).resolve()}"

@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from crmloom.llm.cluster import Batches
 
@@ -56,6 +57,18 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_strings(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    """The text column whose rows are the UTF-8 bytes ``content[bounds[i]:bounds[i + 1]]``."""
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(content))
+
+
+def hash_strings(strings: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """``batch`` with further columns."""
     return pa.record_batch([*batch.columns, *columns.values()], [*batch.column_names, *columns])

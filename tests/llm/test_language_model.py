@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crmloom.llm import elias_fano, language_model, ngram_trie, vocabulary
+from crmloom.llm import elias_fano, language_model, ngram_trie, ngrams, vocabulary
 from crmloom.llm.language_model import LanguageModel, score_texts, train_language_model
 from tests.llm.support import documents, odd_rows, prose, words_of
 
@@ -97,11 +97,11 @@ def test_rare_words_keep_their_own_contexts(spark, monkeypatch, configure):
 def test_ids_beyond_32_bits_stay_apart():
     def gains(step):
         ids = np.random.default_rng(0).integers(0, 12, (2, 3, 900)) * step
-        keys, counts = language_model._add_counts(ids[0], np.ones(900, np.int64))
+        keys, counts = ngrams.add_counts(ids[0], np.ones(900, np.int64))
         keys, counts = language_model._unwrap(language_model._wrap(keys, counts))
         unigrams = (lambda ids: (ids // step + 1) / 78, 900)
         trie = ngram_trie.Trie(ngram_trie.build(keys, counts, *unigrams).data)
-        return trie.log_gains(ngram_trie.sort_keys(ids[1])[0], *unigrams).tolist()
+        return trie.log_gains(ngrams.sort_keys(ids[1])[0], *unigrams).tolist()
 
     assert gains(1 << 34) == gains(1)
 

@@ -42,8 +42,9 @@ def column_by_id(folder, table, name):
     [
         (queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL),
         (queries.url_verdicts, queries.URL_VERDICTS_SQL),
+        (queries.phrase_collocations, queries.PHRASE_COLLOCATIONS_SQL),
     ],
-    ids=["duplicates", "urls"],
+    ids=["duplicates", "urls", "phrases"],
 )
 def test_equals_its_sql(spark, sample, query, sql):
     with duckdb.connect() as connection:
