@@ -13,8 +13,9 @@ from crmloom.functions.fiscal import FiscalYear
 from crmloom.jobs import reports
 from crmloom.jobs.exports import export_answer
 from crmloom.jobs.intake import PageFaultError
-from crmloom.plans.adhoc import QueryError
+from crmloom.jobs.reply_pages import write_reply_pages
 from crmloom.plans.extracts import won_deals
+from crmloom.plans.query_names import QueryError
 from crmloom.queries import all_queries
 from crmloom.queries.defaults import FISCAL_START_MONTH
 from crmloom.sources.pages import read_pages
@@ -91,11 +92,19 @@ def _extracts(options: Namespace) -> None:
 
 
 def _sql(options: Namespace) -> None:
-    """Run Spark SQL over the stored objects and save the answer as JSON."""
+    """Run Spark SQL over the stored objects and save the answer as JSON or as reply pages."""
     crm, text = Crm(_session(options), options.data), options.text or sys.stdin.read()
-    naming = {"service_names": options.service_names, "separator": options.separator}
-    year = _year(options) if options.as_of else None
-    export_answer(crm, text, dict(options.param), options.output, year=year, **naming)
+    asked = {
+        "folder": options.output,
+        "parameters": dict(options.param),
+        "service_names": options.service_names,
+        "year": _year(options) if options.as_of else None,
+    }
+    if options.page_size:
+        paging = {"page_size": options.page_size, "object_name": options.object_name}
+        write_reply_pages(crm, text, **paging, **asked)
+    else:
+        export_answer(crm, text, separator=options.separator, **asked)
     _show_tables(TableFolder(crm.spark, options.output))
 
 
@@ -226,6 +235,8 @@ def _parser() -> ArgumentParser:
     command.add_argument(
         "--separator", default=".", help="joins the parts of a parent field's path"
     )
+    command.add_argument("--page-size", type=int, help="write reply pages of so many records")
+    command.add_argument("--object-name", default="Answer", help="under which the pages are filed")
 
     command = add("query", _query, data, output, file_format, strict, year)
     command.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'crmloom list'")

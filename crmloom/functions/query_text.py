@@ -1,22 +1,68 @@
-"""Finding the names that a piece of SQL mentions. Spark does the parsing."""
+"""What Spark's own parser makes of a piece of SQL, and where each part stands in the text."""
 
-import re
+from collections.abc import Iterator
+from functools import cached_property
 
-_QUOTED_OR_COMMENT = re.compile(
-    r"""`[^`]*` | \b[rR]'[^']*' | \b[rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*"
-    | --[^\n]* | /\*(?:/\*.*?\*/|.)*?\*/""",
-    re.VERBOSE | re.DOTALL,
-)
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
-def bare_names(text: str) -> str:
-    """``text`` in lower case, without literals, comments, backticks or blanks around dots."""
-    bare = _QUOTED_OR_COMMENT.sub(
-        lambda found: f" {found[0][1:-1]} " if found[0][0] == "`" else " ", text
-    )
-    return re.sub(r"\s*\.\s*", ".", bare).lower()
+class Node:
+    """An operator or expression whose names are not resolved yet. ``kind`` is its Spark class."""
 
+    def __init__(self, tree: JavaObject) -> None:
+        self.tree = tree
+        self.kind = tree.nodeName()
 
-def dotted_paths(text: str) -> list[str]:
-    """The names in ``text`` that have several parts, such as ``account.region``."""
-    return re.findall(r"(?<![\w.])[a-z_]\w*(?:\.\w+)+", bare_names(text))
+    @cached_property
+    def children(self) -> list["Node"]:
+        """An operator's inputs, or an expression's operands."""
+        return nodes(self.tree.children())
+
+    @cached_property
+    def name_parts(self) -> tuple[str, ...]:
+        """The parts of a column reference such as ``o.account.region``; none for anything else."""
+        is_reference = self.kind in ("UnresolvedAttribute", "UnresolvedNamedLambdaVariable")
+        return values(self.tree.nameParts()) if is_reference else ()
+
+    @cached_property
+    def span(self) -> slice:
+        """The characters that this was parsed from."""
+        if self.kind == "UnresolvedAlias":
+            return self.children[0].span
+        origin = self.tree.origin()
+        if origin.startIndex().isEmpty():
+            return slice(0, 0)
+        return slice(origin.startIndex().get(), origin.stopIndex().get() + 1)
+
+    def walk(self) -> Iterator["Node"]:
+        """This node and all below it."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
+
+def parse_query(spark: SparkSession, text: str) -> Node:
+    """The plan of a query. Any other statement raises ``ParseException``."""
+    return Node(_parser(spark).parseQuery(text))
+
+
+def dotted_paths(spark: SparkSession, expression: str) -> list[str]:
+    """The names in an expression that have several parts, such as ``account.region``."""
+    found = Node(_parser(spark).parseExpression(expression)).walk()
+    return [".".join(node.name_parts).lower() for node in found if len(node.name_parts) > 1]
+
+
+def values(collection: JavaObject) -> tuple:
+    """The elements of a Scala collection or option."""
+    elements = collection.toList()
+    return tuple(elements.apply(at) for at in range(elements.size()))
+
+
+def nodes(collection: JavaObject) -> list[Node]:
+    """The operators or expressions in a Scala collection."""
+    return list(map(Node, values(collection)))
+
+
+def _parser(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().sqlParser()

@@ -5,6 +5,7 @@ These are equi-joins without hints. Spark broadcasts the parent if its measured
 are then salted; adaptive execution splits whatever skew remains.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,15 +27,28 @@ class HotIds:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, spread_by: str) -> "HotIds":
-        """The ids that fill over half a task's share of a sample of ``column``.
+        """The hot ids of one column."""
+        return cls.of_each(rows, [column], spread_by)[column]
 
-        There are fewer than two of them per shuffle partition.
+    @classmethod
+    def of_each(
+        cls, rows: DataFrame, columns: Sequence[str], spread_by: str
+    ) -> dict[str, "HotIds"]:
+        """In one pass over a sample: the ids that fill over half a task's share of each column.
+
+        A column has fewer than two of them per shuffle partition.
         """
         most = 2 * task_count(rows)
-        sample = rows.select(column).dropna().sample(SAMPLED_SHARE, seed=0)
-        counts = dict(sample.rollup(column).count().orderBy(F.desc("count")).take(most + 1))
-        total = counts.pop(None, 0)
-        return cls([value for value, count in counts.items() if count * most > total], spread_by)
+        sample = rows.select(*columns).sample(SAMPLED_SHARE, seed=0)
+        # Each row also counts once under a null in place 0, which gives the sample's size.
+        mentions = sample.select(F.posexplode(F.array(F.lit(None), *columns)))
+        commonest = mentions.groupBy("pos", "col").count().orderBy(F.desc("count"))
+        counts = commonest.take(most * len(columns) + 1)
+        found = {column: cls([], spread_by) for column in columns}
+        for place, value, count in counts:
+            if value is not None and count * most > counts[0]["count"]:
+                found[columns[place - 1]].ids.append(value)
+        return found
 
 
 def look_up(

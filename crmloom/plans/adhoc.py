@@ -1,34 +1,27 @@
 """A caller's own Spark SQL over the stored objects, with dotted paths to their parents.
 
-Parents are struct columns, so Spark itself resolves ``lead.owner.user_name``. The objects are given
-to the query as common table expressions, which leaves the session's views alone and admits nothing
-but a query.
+Each object is joined to just the parents that the text reaches for. The objects are given to the
+query as common table expressions, which leaves the session's views alone.
 """
 
-import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from crmloom.functions.columns import distinct_names
+from crmloom.functions.columns import distinct_names, quoted
 from crmloom.functions.fiscal import FiscalYear
-from crmloom.functions.query_text import bare_names
+from crmloom.functions.query_text import parse_query
 from crmloom.plans.objects import with_parents
-from crmloom.sources.schemas import SCHEMAS, links_of
-from crmloom.sources.service import SERVICE_FIELD_NAMES, SERVICE_OBJECT_NAMES
+from crmloom.plans.query_names import Names, ParentPath, QueryError
+from crmloom.plans.query_paths import QueryPaths, apply_edits
+from crmloom.plans.service_conditions import service_conditions
 from crmloom.sources.stored import Crm
 
-MAX_HOPS = 2
-# Spark carries this piece of metadata from a parent's field to the column that selects it.
-_PATH = "path"
-
-
-class QueryError(ValueError):
-    """The query text is not valid, or names an object or path that does not exist."""
+# A column of the answer, and the parts of its name.
+_Field = tuple[tuple[str, ...], Column]
 
 
 def run_query(
@@ -38,101 +31,98 @@ def run_query(
     service_names: bool = False,
     year: FiscalYear | None = None,
     separator: str = ".",
+    nested: bool = False,
 ) -> DataFrame:
     """Answer a query, binding ``parameters`` to its ``:name`` markers.
 
-    With ``service_names``, objects and fields go by the service's names, as in ``SELECT Id,
-    Account__r.Name FROM Forecast__c``. With a ``year``, ``:fy_start`` is its first day and
-    ``:fy_end`` the day after its last. A parent's field without an alias is named by its whole
-    path, joined by ``separator``, and ``*`` gives an object's own fields. Columns that still share
-    a name are numbered.
+    A bare name is always the object's own field, and ``*`` gives just those. A parent's field keeps
+    its whole path as its name, in every clause and subquery, unless it has an alias. In the answer
+    the path is joined by ``separator``, and columns that still share a name are numbered.
+
+    With ``nested``, a parent's fields form a struct instead, which is null if the parent is null or
+    unknown. Grouped and distinct rows have no single parent: theirs is null if all its fields are.
+
+    With a ``year``, ``:fy_start`` is its first day and ``:fy_end`` the day after its last. With
+    ``service_names``, the text has the service's names and conditions, as in ``SELECT Id,
+    Account__r.Name FROM Forecast__c WHERE Account__c != null AND Date__c = THIS_FISCAL_YEAR``.
     """
-    names, mentions = _Names(service_names), bare_names(text)
+    names, text = Names(service_names), text.strip().removesuffix(";")
     bounds = {"fy_start": year.start, "fy_end": year.end} if year else {}
-    # Spark would keep a join to a parent that the query never uses, so only those whose name occurs
-    # somewhere in the text are offered.
-    words = set(re.findall(r"\w+", mentions))
-    objects = {
-        names.of_table(table): _object_view(crm, table, names, words)
-        for table in names.tables
-        if names.of_table(table).lower() in words and table in crm
-    }
-    statement = text.strip().removesuffix(";")
-    if objects:
-        definitions = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in objects)
-        escaped = statement.replace("{", "{{").replace("}", "}}")
-        statement = f"WITH {definitions} ({escaped}\n)"
-    else:
-        statement = f"({statement}\n)"
     try:
+        query = QueryPaths(text, parse_query(crm.spark, text), names)
+        ids = [each for path in query.answer.selected for each in names.ids_along(path) if nested]
+        id_paths = [path for parts in ids if (path := query.answer.supply(names, parts))]
+        edits = query.edits()
+        if service_names:
+            edits += service_conditions(text, query.expressions, year)
+        objects = {
+            names.of_table(table): _object_view(crm, table, names, rows.hidden)
+            for table, rows in query.objects.items()
+        }
+        statement = _with_objects(apply_edits(text, edits), list(objects))
         answer = crm.spark.sql(statement, bounds | dict(parameters or {}), **objects)
-    except AnalysisException as error:
-        raise QueryError(f"{error.getMessage()}\n{names.describe()}") from None
-    headings = [_heading(field, mentions, separator) for field in answer.schema]
-    shown = [f"_{number}" for number, heading in enumerate(headings) if heading is not None]
-    numbered = answer.toDF(*(f"_{number}" for number in range(len(headings))))
-    return numbered.select(*shown).toDF(*distinct_names(filter(None, headings)))
-
-
-def _heading(field: StructField, mentions: str, separator: str) -> str | None:
-    """What a column of the answer is called; nothing for a parent that only ``*`` brought in."""
-    *parents, leaf = field.metadata.get(_PATH, [""])
-    name = re.escape(leaf.lower())
-    if field.name.lower() != leaf.lower():
-        return field.name
-    if not parents:
-        return field.name if re.search(rf"\b{name}\b(?!\.)", mentions) else None
-    path = re.escape(".".join(parents).lower())
-    is_aliased = re.search(rf"\b{path}\.{name}\s+(as\s+)?{name}\b", mentions)
-    return field.name if is_aliased else separator.join([*parents, leaf])
-
-
-class _Names:
-    """What tables, columns and parents are called in query text."""
-
-    def __init__(self, service_names: bool) -> None:
-        self._objects = SERVICE_OBJECT_NAMES if service_names else {}
-        self._fields = SERVICE_FIELD_NAMES if service_names else {}
-        self.tables = list(self._objects or SCHEMAS)
-
-    def of_table(self, table: str) -> str:
-        return self._objects.get(table, table)
-
-    def of_field(self, table: str, name: str) -> str:
-        return self._fields.get(table, {}).get(name, name)
-
-    def describe(self) -> str:
-        lines = [f"Objects, and the parents that paths of up to {MAX_HOPS} hops can follow:"]
-        for table in self.tables:
-            parents = ", ".join(self.of_field(table, name) for name in links_of(table))
-            lines.append(f"  {self.of_table(table)}: {parents or 'none'}")
-        return "\n".join(lines)
-
-
-def _object_view(crm: Crm, table: str, names: _Names, words: Collection[str]) -> DataFrame:
-    paths = _mentioned_paths(crm, table, names, words, MAX_HOPS)
-    rows = with_parents(crm, table, crm[table], paths)
-    return rows.select(*_renamed(table, F.struct("*"), rows.schema, names))
-
-
-def _mentioned_paths(
-    crm: Crm, table: str, names: _Names, words: Collection[str], hops: int
-) -> Iterator[str]:
-    for name, link in links_of(table).items():
-        if hops and names.of_field(table, name).lower() in words and link.parent in crm:
-            yield name
-            for onward in _mentioned_paths(crm, link.parent, names, words, hops - 1):
-                yield f"{name}.{onward}"
-
-
-def _renamed(
-    table: str, record: Column, schema: StructType, names: _Names, *parents: str
-) -> Iterator[Column]:
-    links = links_of(table)
-    for field in schema:
-        value, path = record[field.name], [*parents, names.of_field(table, field.name)]
-        if field.name in links:
-            fields = _renamed(links[field.name].parent, value, field.dataType, names, *path)
-            value = F.when(value.isNotNull(), F.struct(*fields))
-        is_own = not parents and field.name not in links
-        yield value.alias(path[-1], metadata={} if is_own else {_PATH: path})
+    except (AnalysisException, QueryError) as error:
+        complaint = error.getMessage() if isinstance(error, AnalysisException) else error
+        raise QueryError(f"{complaint}\n{names.describe()}") from None
+
+    paths = {path.name: path.parts for rows in query.objects.values() for path in rows.hidden}
+    hidden = {path.parts for path in query.answer.hidden}
+    numbered = answer.toDF(*(f"_{number}" for number in range(len(answer.columns))))
+    fields = [(paths.get(name, (name,)), numbered[at]) for at, name in enumerate(answer.columns)]
+    shown = [(parts, value) for parts, value in fields if parts not in hidden]
+    if nested:
+        parent_ids = {path.parts[:-1]: dict(fields)[path.parts] for path in id_paths}
+        return numbered.select(*_nest(shown, parent_ids))
+    return numbered.select(*_named(shown, separator))
+
+
+def _object_view(crm: Crm, table: str, names: Names, paths: Iterable[ParentPath]) -> DataFrame:
+    """An object's own fields, and a column for each of ``paths``."""
+
+    def fields_of(owner: str, *way: str) -> list[Column]:
+        fields = names.own_fields(owner).items()
+        return [F.col(".".join([*way, column])).alias(name) for column, name in fields]
+
+    def value(path: ParentPath) -> Column:
+        found = F.col(".".join(path.stored))
+        if path.is_parent:
+            return F.when(found.isNotNull(), F.struct(*fields_of(path.tables[-1], *path.stored)))
+        return found
+
+    parents = [".".join(path.stored[: len(path.tables)]) for path in paths]
+    rows = with_parents(crm, table, crm[table], parents)
+    return rows.select(*fields_of(table), *(value(path).alias(path.name) for path in paths))
+
+
+def _with_objects(statement: str, objects: Sequence[str]) -> str:
+    if not objects:
+        return statement
+    definitions = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{name}}})" for name in objects)
+    escaped = statement.replace("{", "{{").replace("}", "}}")
+    return f"WITH {definitions} ({escaped}\n)"
+
+
+def _named(fields: Sequence[_Field], separator: str = "") -> list[Column]:
+    """The columns under distinct names. Own fields have the first claim to theirs."""
+    claims = sorted(range(len(fields)), key=lambda at: len(fields[at][0]) > 1)
+    headings = dict(zip(claims, distinct_names(separator.join(fields[at][0]) for at in claims)))
+    return [value.alias(headings[at]) for at, (_, value) in enumerate(fields)]
+
+
+def _nest(
+    fields: Sequence[_Field], parent_ids: Mapping[tuple[str, ...], Column], depth: int = 1
+) -> list[Column]:
+    """The fields at this ``depth``, with each parent's gathered where the first of them stands."""
+    level, gathered = [], set()
+    for parts, value in fields:
+        parent = parts[:depth]
+        if parts == parent:
+            level.append((parent[-1:], value))
+        elif parent not in gathered:
+            gathered.add(parent)
+            inside = [each for each in fields if each[0][:depth] == parent and each[0] != parent]
+            signs = [parent_ids[parent]] if parent in parent_ids else [each[1] for each in inside]
+            is_known = F.array_contains(F.array(*map(F.isnotnull, signs)), True)
+            record = F.struct(*_nest(inside, parent_ids, depth + 1))
+            level.append((parent[-1:], F.when(is_known, record)))
+    return _named(level)

@@ -12,7 +12,7 @@ from crmloom.functions.query_text import dotted_paths
 from crmloom.operators.joins import task_count
 from crmloom.operators.lookup import HotIds, having_parent, look_up
 from crmloom.sources.files import Location
-from crmloom.sources.schemas import Link, id_column, links_of
+from crmloom.sources.schemas import FIXED_SIZE_TABLES, Link, id_column, links_of
 from crmloom.sources.stored import Crm
 
 # The links that the reports follow.
@@ -75,7 +75,8 @@ def scan_object(
     of its parts down to the table that it is about.
     """
     where = where or "true"
-    joined = with_parents(crm, table, crm[table], _parent_paths([*fields, *dotted_paths(where)]))
+    parents = _parent_paths([*fields, *dotted_paths(crm.spark, where)])
+    joined = with_parents(crm, table, crm[table], parents)
     try:
         return joined.where(where).select(
             *(F.col(path).alias(path.replace(".", separator)) for path in fields)
@@ -117,15 +118,22 @@ def audit_links(crm: Crm, links: Iterable[tuple[str, str]] = REPORT_LINKS) -> Da
     )
 
 
-def _hot_parents(crm: Crm, link: Link) -> HotIds:
-    modified_at = Location(crm.spark, crm.path(link.child)).modified_at()
-    return _sample_hot_ids(crm.spark, crm.folder, link, modified_at, task_count(crm[link.child]))
+def _hot_parents(crm: Crm, link: Link) -> HotIds | None:
+    """None for a parent that does not grow: Spark broadcasts it, so no id of it can be hot."""
+    if link.parent in FIXED_SIZE_TABLES:
+        return None
+    version = Location(crm.spark, crm.path(link.child)).modified_at(), task_count(crm[link.child])
+    return _sample_hot_ids(crm.spark, crm.folder, link.child, *version)[link.column]
 
 
 @lru_cache(maxsize=256)
-def _sample_hot_ids(spark: SparkSession, folder: str, link: Link, *valid_for: int) -> HotIds:
-    """Sampling takes a Spark job, so it is done again only when ``valid_for`` has changed."""
-    return HotIds.of(Crm(spark, folder)[link.child], link.column, id_column(link.child))
+def _sample_hot_ids(
+    spark: SparkSession, folder: str, table: str, *valid_for: int
+) -> dict[str, HotIds]:
+    """One pass serves all links of a table, and is made again only when ``valid_for`` changes."""
+    growing = (link for link in links_of(table).values() if link.parent not in FIXED_SIZE_TABLES)
+    columns = [link.column for link in growing]
+    return HotIds.of_each(Crm(spark, folder)[table], columns, id_column(table))
 
 
 def _link(table: str, name: str) -> Link:

@@ -34,6 +34,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def files_like(self, pattern: str) -> dict[str, int]:
+        """The URI and modification time of each file below that matches a glob pattern."""
+        matches = self._system.globStatus((self / pattern)._path) or []
+        return {
+            match.getPath().toUri().toString(): match.getModificationTime()
+            for match in matches
+            if match.isFile()
+        }
+
     def is_local(self) -> bool:
         """Whether this lies on a mounted file system rather than a distributed one."""
         return self.uri().startswith("file:")
@@ -62,6 +71,16 @@ class Location:
         """The content of a small UTF-8 file."""
         return self.read_bytes().decode()
 
+    def parquet_columns(self) -> list[str]:
+        """The columns that a Parquet file's footer names."""
+        parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        file = parquet.open(self._system.getConf(), self._path)
+        try:
+            schema = file.getFileMetaData().getSchema()
+            return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
+        finally:
+            file.close()
+
     def publish(self, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = self._path.suffix(f".{uuid4().hex}")

@@ -100,6 +100,8 @@ SCHEMAS = {
         body=TEXT,
     ),
 }
+# The tables that describe staff and settings, and so do not grow with the business.
+FIXED_SIZE_TABLES = frozenset({"crm_user", "record_type", "sales_members"})
 
 
 def id_column(table: str) -> str:

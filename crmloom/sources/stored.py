@@ -1,6 +1,7 @@
 """Reading the stored CRM tables."""
 
-from functools import lru_cache
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,15 +42,19 @@ def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
     location = Location(spark, path)
     if not location.exists():
         raise UnknownTableError(f"Table {table} is missing: there is nothing at {path}")
+    rows = spark.read.schema(SCHEMAS[table]).parquet(location.path)
     # Left to itself, Spark would read a declared column that the files lack as all nulls.
-    present = _columns_in_files(spark, location.path, location.modified_at())
+    present = _stored_columns(rows)
     missing = [name for name in SCHEMAS[table].names if name not in present]
     if missing:
         raise SchemaMismatchError(f"Table {table} at {path} lacks columns: {', '.join(missing)}")
-    return spark.read.schema(SCHEMAS[table]).parquet(location.path)
+    return rows
 
 
-@lru_cache(maxsize=256)
-def _columns_in_files(spark: SparkSession, path: str, modified_at: int) -> list[str]:
-    """Looking takes a Spark job, so it is done again only when ``modified_at`` has changed."""
-    return spark.read.parquet(path).columns
+def _stored_columns(rows: DataFrame) -> list[str]:
+    """Those in the footer and the path of one file. Spark's own look would take a job."""
+    files = rows._jdf.inputFiles()
+    if not len(files):
+        return rows.columns
+    first = Location(rows.sparkSession, unquote(files[0]))
+    return [*first.parquet_columns(), *re.findall("/([^/=]+)=", first.path)]

@@ -2,8 +2,9 @@
 
 A table is a plain folder of Parquet, CSV or JSON files, which holds its current rows and nothing
 else. New rows are written beside it, and take its place by a rename once they are whole. So a table
-can be rebuilt from its own rows, and a stop never leaves one half written. What is replaced moves
-to ``_replaced``, where it stays until a retention job removes it. A table takes one writer at a
+can be rebuilt from its own rows, and a stop never leaves one half written. The old rows wait in
+``_outgoing`` meanwhile, and remain the table if the job stops before the new ones are in place.
+Then they move to ``_replaced``, until a retention job removes them. A table takes one writer at a
 time.
 """
 
@@ -21,7 +22,7 @@ from crmloom.session import run_together
 from crmloom.sources.files import Location
 from crmloom.sources.keyed import KeyedTable
 
-_INCOMING, _REPLACED = "_incoming", "_replaced"
+_INCOMING, _OUTGOING, _REPLACED = "_incoming", "_outgoing", "_replaced"
 # Holds a table's format, options and column types. Readers skip names that start this way.
 _LAYOUT = "_layout"
 _TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
@@ -62,10 +63,11 @@ class Table:
         self.path = self.location.path
         self.file_format = file_format
         self._folder, self._name = folder, name
+        self._outgoing = folder / f"{_OUTGOING}/{name}"
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return (self.location / _LAYOUT).exists()
+        return (self._current() / _LAYOUT).exists()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows, under a declared ``schema`` or the one they were written with."""
@@ -74,13 +76,13 @@ class Table:
         layout = self._layout()
         schema = schema or StructType.fromJson(layout["schema"])
         rows = self.location.spark.read.load(
-            self.path, layout["format"], schema, **layout["options"]
+            self._current().path, layout["format"], schema, **layout["options"]
         )
         return rows.to(schema.toNullable())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._swap(self._write(rows, self._new_layout(rows)), self.location)
+        self._swap(self._write(rows, self._new_layout(rows)))
 
     def replace_partitions(
         self, rows: DataFrame, column: str, only: Collection[int] | None = None
@@ -93,11 +95,16 @@ class Table:
         if only is not None:
             rows = rows.where(F.col(column).isin(*only))
         if only is None or not self.exists():
-            self._swap(self._write(rows, self._new_layout(rows), column), self.location)
+            self._swap(self._write(rows, self._new_layout(rows), column))
             return
         written = self._write(rows, self._layout(), column)
+        self._settle()
         for value in set(only):
-            self._swap(written / f"{column}={value}", self.location / f"{column}={value}")
+            new, target = written / f"{column}={value}", self.location / f"{column}={value}"
+            if target.exists():
+                target.move_to(self._aside(_REPLACED))
+            if new.exists():
+                new.move_to(target)
 
     def superseded(self) -> list[str]:
         """The folders that hold what this table held before."""
@@ -113,11 +120,21 @@ class Table:
         (written / _LAYOUT).publish(json.dumps(layout).encode())
         return written
 
-    def _swap(self, new: Location, target: Location) -> None:
-        if target.exists():
-            target.move_to(self._aside(_REPLACED))
-        if new.exists():
-            new.move_to(target)
+    def _swap(self, new: Location) -> None:
+        self._settle()
+        if self.location.exists():
+            self.location.move_to(self._outgoing)
+        new.move_to(self.location)
+        self._settle()
+
+    def _settle(self) -> None:
+        """Retire the outgoing rows if new ones have arrived, and otherwise take them back."""
+        if self._outgoing.exists():
+            has_arrived = self.location.exists()
+            self._outgoing.move_to(self._aside(_REPLACED) if has_arrived else self.location)
+
+    def _current(self) -> Location:
+        return self.location if self.location.exists() else self._outgoing
 
     def _aside(self, area: str) -> Location:
         return self._folder / f"{area}/{self._name}/{uuid4().hex}"
@@ -130,7 +147,7 @@ class Table:
         return {"format": self.file_format, "options": options, "schema": rows.schema.jsonValue()}
 
     def _layout(self) -> dict:
-        return json.loads((self.location / _LAYOUT).read_text())
+        return json.loads((self._current() / _LAYOUT).read_text())
 
 
 class TableFolder:

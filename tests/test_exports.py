@@ -8,8 +8,9 @@ import pytest
 
 from crmloom import Crm
 from crmloom.jobs.exports import export_answer
-from crmloom.plans.adhoc import QueryError, run_query
+from crmloom.plans.adhoc import run_query
 from crmloom.plans.objects import UnknownPathError, scan_object
+from crmloom.plans.query_names import QueryError
 from crmloom.queries import extracts
 from crmloom.queries.defaults import REPORTING_YEAR
 from crmloom.queries.tables import sink_json

@@ -96,6 +96,19 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, output):
     assert spark.read.parquet(replaced).count() == 3
 
 
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_stop_between_the_renames_loses_no_row(spark, output, committed):
+    def add_one():
+        output.write({"One": output.read("One").selectExpr("id + 1 AS id")})
+
+    output.write({"One": spark.range(1)})
+    with stop_at_commit("One", committed), pytest.raises(Stop):
+        add_one()
+    assert output.names() == ["One"] and bag(output.read("One")) == bag([(int(committed),)])
+    add_one()
+    assert bag(spark.read.parquet(output.table("One").path)) == bag([(committed + 1,)])
+
+
 def test_unknown_names_give_clear_errors(spark, output):
     output.write({"Sales Members": spark.range(1)})
     with pytest.raises(UnknownTableError, match="No table 'Sales'.*tables are: Sales Members"):
