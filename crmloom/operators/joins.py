@@ -5,8 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The membership filter has at most this many 64-bit words, which bounds its broadcast.
-_FILTER_WORDS = 1 << 20
+# A block of the membership filter has eight 64-bit words, and a key sets one bit in each of them.
+_BLOCK_WORDS = [f"_word{number}" for number in range(8)]
+KEYS_PER_BLOCK = 32
+# Bounds the filter's broadcast: its bits take 128 MB at most.
+MAX_FILTER_BLOCKS = 1 << 21
+# Blocks that hold this many keys would let two thirds of all rows through.
+_USELESS_FROM = 192
 SALTS_PER_TASK = 4
 
 
@@ -37,13 +42,29 @@ def with_group_totals(
     meet them under a salt drawn from ``spread_by``. A group's totals are copied only to the salts
     that it uses, so small groups cost no more than in a plain join. ``rows`` is read twice.
     """
-    salted = _salted(rows, spread_by)
+    groups = totals_with_salts(rows, keys, totals, spread_by)
+    return join_by_salt(rows, groups if having is None else groups.where(having), keys, spread_by)
+
+
+def totals_with_salts(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], spread_by: Sequence[str]
+) -> DataFrame:
+    """One row per group with its ``totals`` and the salts of its rows, for ``join_by_salt``."""
     named = [total.alias(name) for name, total in totals.items()]
-    groups = salted.groupBy(*keys).agg(*named, F.collect_set("_salt").alias("_salt"))
-    if having is not None:
-        groups = groups.where(having)
+    groups = _salted(rows, spread_by).groupBy(*keys)
+    return groups.agg(*named, F.collect_set("_salt").alias("_salt"))
+
+
+def join_by_salt(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to some of the ``groups`` that ``totals_with_salts`` made of them."""
     copies = groups.withColumn("_salt", F.explode("_salt"))
-    return join_on(salted, copies, [*keys, "_salt"]).drop("_salt")
+    return join_on(_salted(rows, spread_by), copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_lookup(
@@ -60,18 +81,27 @@ def split_by_membership(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may occur in ``members``, and those whose key certainly does not.
 
-    A Bloom filter of bounded size decides where the rows lie, so that only the first part has to be
-    shuffled for an exact join. Beyond some ten million members that part grows towards all rows.
+    A blocked Bloom filter decides where the rows lie, so that only the first part has to be
+    shuffled for an exact join. It is sized from a count of ``members``, which should therefore be
+    cheap to read twice. Up to 67 million members it lets about one other row in 1,000 through, and
+    at 100 million one in 100. Beyond 400 million no filter is built, and all rows may occur.
     """
-    hashed = f"xxhash64({key})"
-    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (40, 46, 52)))
-    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    may_occur = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    count = members.count()
+    blocks = min(count // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+    if count > blocks * _USELESS_FROM:
+        return rows, rows.limit(0)
+    block = F.expr(f"pmod(xxhash64({key}), {blocks})")
+    bits = {
+        word: f"shiftleft(1L, int(xxhash64({key}, 1) >> {6 * number} & 63))"
+        for number, word in enumerate(_BLOCK_WORDS)
+    }
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    filled = members.groupBy(block.alias("_block")).agg(*words)
+    probed = rows.join(F.broadcast(filled), block == F.col("_block"), "left")
+    all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
     return (
-        probed.where(may_occur).drop("_word", "_bits"),
-        probed.where(~may_occur).drop("_word", "_bits"),
+        probed.where(f"({all_set}) IS TRUE").drop("_block", *_BLOCK_WORDS),
+        probed.where(f"({all_set}) IS NOT TRUE").drop("_block", *_BLOCK_WORDS),
     )
 
 

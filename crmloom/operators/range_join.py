@@ -9,7 +9,7 @@ them dealt into *shards*, each of which gets a copy of its events.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.operators.joins import salted_lookup, split_by_membership, task_count
+from crmloom.operators.joins import join_by_salt, split_by_membership, task_count, totals_with_salts
 from crmloom.sources.scratch import materialize
 
 ROWS_PER_PIECE = 256
@@ -39,20 +39,29 @@ def range_join(
     ranges = materialize(ranges.where(F.isnotnull(key)), "ranges")
     dated, _ = split_by_membership(events.where(F.isnotnull(event_time)), ranges, key)
     dated = dated.withColumn("_month", F.trunc(day, "month"))
-    shards = _piece_counts(ranges, [key], rows_per_piece, "_shards")
-    months = _piece_counts(dated, [key, "_month"], rows_per_piece, "_cells").join(shards, key)
-    months = materialize(months, "range-join")
+    shards = _piece_counts(ranges, [key], rows_per_piece, "_shards").where("_shards > 1")
+    # Only what has to be split is looked up. Those tables are small, and mostly broadcast.
+    split_months = (
+        _piece_counts(dated, [key, "_month"], rows_per_piece, "_cells")
+        .join(shards.select(key, "_shards"), key, "left")
+        .fillna({"_shards": 1})
+        .where("_cells > 1 OR _shards > 1")
+    )
+    split_months = materialize(split_months, "range-join")
 
     cell = F.when(F.col("_cells") > 1, _one_piece(events, "_cells"))
     placed_events = (
-        salted_lookup(dated, months, [key, "_month"], events.columns)
+        join_by_salt(dated, split_months, [key, "_month"], dated.columns, "left")
+        .fillna({"_shards": 1})
         .withColumn("_shard", _every_piece("_shards"))
         .select(*events.columns, _cell(month, cell).alias("_cell"), "_shard")
     )
-    sharded = salted_lookup(ranges, shards, [key], ranges.columns).select(
-        *ranges.columns, _one_piece(ranges, "_shards").alias("_shard")
+    sharded = (
+        join_by_salt(ranges, shards, [key], ranges.columns, "left")
+        .fillna({"_shards": 1})
+        .select(*ranges.columns, _one_piece(ranges, "_shards").alias("_shard"))
     )
-    crowded_months = months.where("_cells > 1").withColumn("_shard", _every_piece("_shards"))
+    crowded_months = split_months.where("_cells > 1").withColumn("_shard", _every_piece("_shards"))
     in_crowded_months = (
         sharded.join(crowded_months, [key, "_shard"])
         .where(overlaps(month, F.last_day(month)))
@@ -72,7 +81,8 @@ def range_join(
 
 def _piece_counts(rows: DataFrame, group: list[str], rows_per_piece: int, name: str) -> DataFrame:
     """How many pieces each group needs."""
-    return rows.groupBy(*group).agg(F.ceil(F.count("*") / rows_per_piece).alias(name))
+    pieces = {name: F.ceil(F.count("*") / rows_per_piece)}
+    return totals_with_salts(rows, group, pieces, rows.columns)
 
 
 def _one_piece(rows: DataFrame, count: str) -> Column:

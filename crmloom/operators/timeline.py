@@ -7,7 +7,7 @@ the same key and a time. An event is *later* if it falls on the anchor's day or
 The cut is always a midnight, so both sides are first reduced to one row per key and day, inside
 each task. A running aggregate along those days then answers for all anchors of a key at once.
 However hot a key is, its window holds no more rows than the calendar has days. Events of keys
-without an anchor are filtered out where they are read.
+without an anchor are filtered out where they are read; for that the anchors are computed at once.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crmloom.functions.columns import or_zero
 from crmloom.operators.joins import split_by_membership
 from crmloom.operators.reshape import stack
+from crmloom.sources.scratch import materialize
 
 
 def totals_around(
@@ -114,6 +115,7 @@ def _dated(rows: DataFrame, keys: Sequence[str], time: str, *values: str) -> Dat
 def _daily(
     anchors: DataFrame, events: DataFrame, groups: Sequence[str], *measures: Column
 ) -> DataFrame:
+    anchors = materialize(anchors, "anchors")
     events, _ = split_by_membership(events, anchors, groups[0])
     both = stack(
         rows.withColumn("_is_anchor", F.lit(is_anchor))

@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crmloom.operators import slices
+from crmloom.operators import joins, slices
 from crmloom.operators.chains import find_roots, walk_chains
 from crmloom.operators.joins import sparse_left_join, split_by_membership, with_group_totals
 from crmloom.operators.json_leaves import count_leaves
@@ -127,6 +127,25 @@ def test_the_membership_filter_loses_no_match(spark):
     )
 
 
+@pytest.mark.parametrize("keys_per_block, most", [(32, 0.003), (48, 0.015), (200, 1)])
+def test_the_pass_rate_of_a_full_membership_filter(spark, monkeypatch, keys_per_block, most):
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", 1_000)
+    members = spark.range(1_000 * keys_per_block)
+    suspects, others = split_by_membership(spark.range(-100_000, 1_000), members, "id")
+    assert 1_000 <= suspects.count() <= 1_000 + 100_000 * most
+    assert suspects.count() + others.where("id < 0").count() == 101_000
+
+
+def test_one_sample_finds_the_hot_ids_of_several_columns(spark):
+    rows = spark.range(90_000).selectExpr(
+        "id", "if(id % 3 = 0, 7, id) AS a", "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN 9 END AS b"
+    )
+    found = HotIds.of_each(rows, ["id", "a", "b"], "id")
+    assert {name: sorted(hot.ids) for name, hot in found.items()} == {
+        "id": [], "a": [7], "b": [8, 9]
+    }
+
+
 keys = st.sampled_from(["a", "b", None])
 days = st.none() | st.dates(date(2024, 2, 26), date(2024, 3, 3))
 moments = st.none() | st.datetimes(datetime(2024, 2, 24), datetime(2024, 3, 5))

@@ -7,7 +7,9 @@ import pytest
 
 from crmloom.jobs.intake import Intake
 from crmloom.jobs.reports import owner_log
-from crmloom.operators import chains
+from crmloom.operators import chains, timeline
+from crmloom.operators.lookup import HotIds
+from crmloom.plans import objects
 from crmloom.plans.page_audits import chain_problems
 from crmloom.queries import accounts, attribution, extracts, lead_flow, ownership, pages
 from crmloom.sources.pages import read_pages
@@ -144,3 +146,34 @@ def test_cursors_to_one_page_are_split(spark, configure):
         "concat('lost', if(id % 3 = 0, 0, id)) AS next_page",
     )
     assert largest_task_share(chain_problems(saves)) < 2 / 8
+
+
+@pytest.mark.parametrize(
+    "query", [attribution.won_forecast_attribution, attribution.agg_sum_by_currency]
+)
+def test_the_deals_are_scanned_twice_at_most(spark, sample, monkeypatch, query):
+    def recording(rows, purpose):
+        plans.append(final_plan(rows))
+        return materialize(rows, purpose)
+
+    plans = []
+    monkeypatch.setattr(timeline, "materialize", recording)
+    plans.append(final_plan(query(spark, sample)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*stage_name", "".join(plans))) == 2
+
+
+def test_the_pairs_take_one_shuffle_of_each_side(spark, sample):
+    plan = final_plan(attribution.join_on_or_after(spark, sample))
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_an_extract_is_planned_with_one_sample(spark, skewed, monkeypatch):
+    def recording(rows, columns, spread_by):
+        sampled.append(columns)
+        return of_each(rows, columns, spread_by)
+
+    sampled, of_each = [], HotIds.of_each
+    monkeypatch.setattr(HotIds, "of_each", recording)
+    objects._sample_hot_ids.cache_clear()
+    extracts.won_opportunities(spark, skewed)
+    assert sampled == [["account_id"]]
