@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crmloom.operators.latest import latest_per_key
 from crmloom.operators.reshape import stack
-from crmloom.plans.page_audits import BAD_PAGE, chain_problems
+from crmloom.plans.page_audits import BAD_PAGE, chain_problems, walk_runs
 from crmloom.sources.pages import (
     COPY_ORDER,
     decode_pages,
@@ -42,12 +42,17 @@ class Intake:
 
     @classmethod
     def of(cls, pages: DataFrame, *objects: ServiceObject) -> "Intake":
-        """Decode the pages of ``objects`` with their declared schemas.
+        """Decode the pages of ``objects`` with their declared schemas."""
+        is_wanted = F.col("object_name").isin([each.name for each in objects])
+        return cls.of_all(pages.where(is_wanted), *objects)
+
+    @classmethod
+    def of_all(cls, pages: DataFrame, *objects: ServiceObject) -> "Intake":
+        """Decode the fields that ``objects`` declare, on the pages of any object.
 
         They are stored with one row per record, so that each later step reads only its own fields.
         """
-        wanted = pages.where(F.col("object_name").isin([each.name for each in objects]))
-        rows = rows_per_record(decode_pages(wanted, record_schema(objects)))
+        rows = rows_per_record(decode_pages(pages, record_schema(objects)))
         rows = materialize(with_typed_times(rows, objects), "pages")
         saves = rows.where("record_no IS NULL OR record_no = 1").drop(
             "record_no", "record", "times"
@@ -72,6 +77,12 @@ class Intake:
         """The unreadable saves, with their bodies."""
         return unreadable_pages(self.saves)
 
+    def check(self, strict: bool) -> None:
+        """Log the unreadable saves. If ``strict``, stop on them and on any broken run."""
+        report_faults(unreadable_faults(self.saves), strict)
+        if strict:
+            report_faults(break_faults(walk_runs(self.saves).breaks), strict)
+
     def faults(self) -> DataFrame:
         """One row per unreadable save, break in a run's chain and malformed time."""
         breaks = chain_problems(self.saves).where(F.col("problem") != BAD_PAGE)
@@ -102,6 +113,11 @@ def unreadable_faults(decoded: DataFrame) -> DataFrame:
     )
 
 
+def break_faults(breaks: DataFrame) -> DataFrame:
+    """The breaks that ``walk_runs`` found, as fault rows."""
+    return breaks.withColumns(dict.fromkeys(["page_id", "detail"], F.lit(None).cast("string")))
+
+
 def report_faults(faults: DataFrame, strict: bool) -> None:
     """Log how often each problem occurs and where first; if ``strict``, raise that instead."""
     first = F.min(F.struct("page_id", "run_id", "page_name", "detail"))

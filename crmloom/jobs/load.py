@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.jobs.intake import Intake, report_faults, unreadable_faults
+from crmloom.jobs.intake import Intake
 from crmloom.operators.reshape import stack
 from crmloom.sources.pages import COPY_ORDER, latest_records
 from crmloom.sources.schemas import SCHEMAS, id_column
@@ -35,11 +35,11 @@ def load_objects(pages: DataFrame, folder: str, strict: bool = False) -> None:
     """Replace the seven object tables of ``folder``, which ``Crm`` can then read.
 
     The last copy of each record counts. Each field of a parent comes from the last of those records
-    that carries it. Unreadable pages go to ``Load Quarantine``, or with ``strict`` stop the job
-    before it writes anything.
+    that carries it. Unreadable pages go to ``Load Quarantine``. With ``strict``, they and broken
+    runs stop the job before it writes anything.
     """
     intake = Intake.of(pages, OPPORTUNITY, FORECAST, LEAD_HISTORY)
-    report_faults(unreadable_faults(intake.saves), strict)
+    intake.check(strict)
     deals = intake.records(OPPORTUNITY).withColumn("record_type_id", F.sha1("record_type_name"))
     landings = pages.select("page_id", F.col("fetched_at").alias("landed_at"))
     counted = intake.last_nested()

@@ -144,3 +144,28 @@ def amount_quantiles(forecasts: DataFrame) -> DataFrame:
             F.max("max").alias("max_amount"),
         )
     )
+
+
+def build_up(forecasts: DataFrame, months: int) -> DataFrame:
+    """How much of each month's total had been entered 0 to ``months`` months before it began.
+
+    Forecasts are first totalled by their months of notice, so only those totals are repeated.
+    """
+    group = ["due_month", "product_family", "currency_iso_code"]
+    due, entered = month_number("forecast_date"), month_number("created_date")
+    notice = F.least(F.greatest(due - entered - 1, F.lit(-1)), F.lit(months))
+    is_known = F.col("notice") >= F.col("months_ahead")
+    return (
+        forecasts.dropna(subset=["account_id", "forecast_date"])
+        .withColumns({"due_month": F.trunc("forecast_date", "month"), "notice": notice})
+        .groupBy(*group, "notice")
+        .agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(months))))
+        .groupBy(*group, "months_ahead")
+        .agg(
+            F.sum(F.when(is_known, F.col("count")).otherwise(0)).alias("known_count"),
+            money_total(F.when(is_known, F.col("amount"))).alias("known_amount"),
+            F.sum("count").alias("final_count"),
+            money_total("amount").alias("final_amount"),
+        )
+    )

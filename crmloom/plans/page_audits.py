@@ -3,6 +3,8 @@
 Of a page's saves, the last readable one counts.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ from crmloom.sources.scratch import materialize
 BAD_PAGE = "bad_page"
 DANGLING_CURSOR = "dangling_cursor"
 NO_FIRST_PAGE = "no_first_page"
+CIRCULAR_CURSOR = "circular_cursor"
+
+
+class WalkedRuns(NamedTuple):
+    """What following the cursors of all runs has shown."""
+
+    # The ``page_id`` of each save on the way through a whole run, and the ``records_before`` it.
+    whole_pages: DataFrame
+    # For each other ``run_id``, the ``page_name`` at which the walk fails, and its ``problem``.
+    breaks: DataFrame
 
 
 def chain_problems(decoded: DataFrame) -> DataFrame:
@@ -59,13 +71,36 @@ def completeness(decoded: DataFrame) -> DataFrame:
 
 def chain_order(decoded: DataFrame) -> DataFrame:
     """Each readable page's place in its run and the records before it; nulls if it is stranded."""
-    links = (
-        _counted_saves(decoded, "next_page", "record_count")
-        .where("is_readable")
-        .select("run_id", "page_name", "next_page", "record_count")
-        .toDF("chain", "node", "next", "weight")
+    return _walk(_counted_saves(decoded, "next_page", "record_count"))
+
+
+def walk_runs(decoded: DataFrame) -> WalkedRuns:
+    """Tell the runs whose cursors lead from the first page to a last one from all others."""
+    page = ["run_id", "page_name"]
+    pages = materialize(_counted_saves(decoded, "page_id", "next_page", "record_count"), "pages")
+    placed = materialize(pages.join(_walk(pages), page, "left"), "walked-pages")
+    last = F.max_by(F.struct("next_page"), "page_no")
+    wanted = F.when(last.isNull(), FIRST_PAGE).otherwise(last["next_page"])
+    ends = placed.groupBy("run_id").agg(wanted.alias("page_name"))
+    problem = (
+        F.when(F.col("is_readable"), CIRCULAR_CURSOR)
+        .when(~F.col("is_readable"), BAD_PAGE)
+        .when(F.col("page_name") == FIRST_PAGE, NO_FIRST_PAGE)
+        .otherwise(DANGLING_CURSOR)
+    )
+    breaks = ends.dropna(subset="page_name").join(pages, page, "left")
+    is_whole = ends.select("run_id", F.isnull("page_name").alias("is_whole"))
+    walked = salted_lookup(placed.dropna(subset="page_no"), is_whole, ["run_id"], ["page_name"])
+    return WalkedRuns(
+        walked.where("is_whole").select("page_id", "records_before"),
+        breaks.select(*page, problem.alias("problem")),
     )
-    return walk_chains(links, FIRST_PAGE).toDF("run_id", "page_name", "page_no", "records_before")
+
+
+def _walk(pages: DataFrame) -> DataFrame:
+    links = pages.where("is_readable").select("run_id", "page_name", "next_page", "record_count")
+    walked = walk_chains(links.toDF("chain", "node", "next", "weight"), FIRST_PAGE)
+    return walked.toDF("run_id", "page_name", "page_no", "records_before")
 
 
 def _counted_saves(decoded: DataFrame, *values: str) -> DataFrame:

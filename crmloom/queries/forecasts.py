@@ -128,3 +128,21 @@ WINDOW series AS (PARTITION BY account_id, product_family, currency_iso_code)
 QUALIFY row_number() OVER (series ORDER BY amount DESC, forecast_id DESC) = 1
     AND others_count >= 2 AND CAST(amount AS DECIMAL(38, 2)) * others_count >= 100 * others_amount
 """
+
+
+def forecast_build_up(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Show how far ahead each month's forecast revenue had been entered."""
+    return forecasts.build_up(Crm(spark, data_dir)["forecast"], months)
+
+
+FORECAST_BUILD_UP_SQL = """
+SELECT due_month, product_family, currency_iso_code, CAST(ahead AS INTEGER) AS months_ahead,
+       count(*) FILTER (is_known) AS known_count,
+       coalesce(sum(amount) FILTER (is_known), 0) AS known_amount,
+       count(*) AS final_count, coalesce(sum(amount), 0) AS final_amount
+FROM (SELECT *, CAST(date_trunc('month', forecast_date) AS DATE) AS due_month,
+             created_date < due_month - to_months(ahead) AS is_known
+      FROM forecast, range(13) months(ahead)
+      WHERE account_id IS NOT NULL AND forecast_date IS NOT NULL)
+GROUP BY ALL
+"""

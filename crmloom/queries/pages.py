@@ -15,7 +15,7 @@ from crmloom.sources.service import FORECAST, LEAD_HISTORY, OPPORTUNITY
 def scan_pages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every forecast record of every readable save, flat, typed and traced to its page."""
     intake = Intake.of(read_pages(spark, data_dir, FORECAST.name), FORECAST)
-    report_faults(unreadable_faults(intake.saves), strict)
+    intake.check(strict)
     return intake.copies(FORECAST)
 
 
@@ -28,7 +28,7 @@ SELECT page_id, record_no, {sql.FORECAST_FIELDS} FROM copies WHERE object_name =
 def scan_history(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The last saved copy of each change-log record, with its lead's and that owner's fields."""
     intake = Intake.of(read_pages(spark, data_dir, LEAD_HISTORY.name), LEAD_HISTORY)
-    report_faults(unreadable_faults(intake.saves), strict)
+    intake.check(strict)
     return intake.records(LEAD_HISTORY)
 
 

@@ -12,7 +12,10 @@ from crmloom.jobs import reports
 from crmloom.jobs.bridge import BRIDGE, write_open_deal_bridge
 from crmloom.jobs.exports import export_answer
 from crmloom.jobs.load import NESTED_PARENTS, load_objects
-from crmloom.operators.reshape import stack_named
+from crmloom.jobs.reply_pages import PAGE_SIZE, write_reply_pages
+from crmloom.jobs.scorecard import SCORECARD, write_scorecard
+from crmloom.jobs.whole_runs import OTHER_RECORDS, write_whole_runs
+from crmloom.operators.reshape import stack, stack_named
 from crmloom.plans.ownership import SameTeam
 from crmloom.queries import shared_sql as sql
 from crmloom.queries.defaults import (
@@ -21,7 +24,9 @@ from crmloom.queries.defaults import (
     REPORTING_YEAR,
     output_folder,
 )
+from crmloom.queries.pages import PAGE_CHAIN_ORDER_SQL
 from crmloom.sources.pages import read_pages
+from crmloom.sources.service import OPPORTUNITY, SERVICE_OBJECTS
 from crmloom.sources.stored import Crm
 
 
@@ -196,6 +201,115 @@ LEFT JOIN crm_user ON user_id = owner_id
 WHERE {sql.IS_MAIN} AND close_date BETWEEN DATE '2023-04-01' AND DATE '2024-03-31'
 """
 
+# In the service's words: all deals by their own name, which is not among the fields selected.
+DEALS_BY_NAME = """
+SELECT Id, Account.Id, Account.Name, Owner.Name, Amount FROM Opportunity
+ORDER BY Name DESC NULLS LAST, Id
+"""
+
+
+def adhoc_reply_pages(
+    spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE, output: str | None = None
+) -> DataFrame:
+    """Save the deals, ordered and nested, on chained reply pages, and read their records back.
+
+    ``write_reply_pages`` does the same for any query text.
+    """
+    crm, folder = Crm(spark, data_dir), output_folder(spark, output).path
+    reply = write_reply_pages(
+        crm, DEALS_BY_NAME, folder, page_size, OPPORTUNITY.name, service_names=True
+    )
+    return reply.records().selectExpr(
+        "record.Id AS opportunity_id",
+        "page_no",
+        "record_no",
+        "CAST(record.Account AS struct<id: string, name: string>) AS account",
+        "CAST(record.Owner AS struct<name: string>) AS owner",
+        "record.Amount AS amount",
+    )
+
+
+ADHOC_REPLY_PAGES_SQL = """
+SELECT opportunity_id, place // 2000 + 1 AS page_no, CAST(place % 2000 + 1 AS INTEGER) AS record_no,
+       CASE WHEN a.account_id IS NOT NULL
+            THEN {'id': a.account_id, 'name': account_name} END AS account,
+       CASE WHEN user_id IS NOT NULL THEN {'name': user_name} END AS owner, amount
+FROM (SELECT *, row_number() OVER (
+          ORDER BY opportunity_name DESC NULLS LAST, opportunity_id) - 1 AS place
+      FROM opportunity) o
+LEFT JOIN crm_account a ON a.account_id = o.account_id
+LEFT JOIN crm_user ON user_id = owner_id
+"""
+
+
+def complete_run_extract(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Write typed tables of just the runs that are whole, and list their records in order."""
+    folder = output_folder(spark, output)
+    write_whole_runs(read_pages(spark, data_dir), folder, strict)
+    known = (
+        folder.read(each.name).withColumnRenamed(each.id_column, "record_id")
+        for each in SERVICE_OBJECTS
+    )
+    return stack([*known, folder.read(OTHER_RECORDS)]).select(
+        "run_id",
+        "record_no",
+        "page_id",
+        "object_name",
+        "record_id",
+        F.coalesce("account_id", "lead_id").alias("parent_id"),
+        "created_date",
+        "amount",
+    )
+
+
+COMPLETE_RUN_EXTRACT_SQL = f"""
+WITH {sql.COPIES},
+walked AS (
+    SELECT * FROM saves JOIN ({PAGE_CHAIN_ORDER_SQL}) USING (run_id, page_name)
+    WHERE readable AND page_no IS NOT NULL
+    QUALIFY page_id = max(page_id) OVER (PARTITION BY run_id, page_name))
+SELECT run_id, records_before + record_no AS record_no, page_id, object_name,
+       r ->> 'Id' AS record_id, r ->> parent_field AS parent_id,
+       {sql.timestamp_of("r ->> 'CreatedDate'")} AS created_date,
+       CAST(r ->> amount_field AS DECIMAL(18, 2)) AS amount
+FROM walked JOIN copies USING (page_id, object_name) LEFT JOIN {sql.KEY_FIELDS} USING (object_name)
+WHERE run_id IN (SELECT run_id FROM walked WHERE next_page IS NULL)
+"""
+
+
+def member_scorecard(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: FiscalYear = REPORTING_YEAR
+) -> DataFrame:
+    """Write one line per roster member: leads credited, deals won, and who forecast afterwards."""
+    folder = output_folder(spark, output)
+    write_scorecard(Crm(spark, data_dir), folder, year)
+    return folder.read(SCORECARD)
+
+
+MEMBER_SCORECARD_SQL = f"""
+WITH {sql.CHANGES}, {sql.MEMBERS}, {sql.WON},
+credited AS (
+    SELECT member_id
+    FROM (SELECT *, unnest([new_value, old_value]) AS member_id, unnest([1, 2]) AS step
+          FROM changes)
+    JOIN members USING (member_id) WHERE team IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY lead_id, team
+        ORDER BY created_date DESC NULLS FIRST, history_id DESC, step DESC) = 1),
+wins AS (
+    SELECT opportunity_id, owner_id AS member_id, count(forecast_id) AS later,
+           count(*) FILTER (created_by_id = owner_id) AS own
+    FROM won LEFT JOIN forecast f ON f.account_id = won.account_id AND f.created_date >= close_date
+    GROUP BY ALL)
+SELECT m.member_id, member_name, team,
+       (SELECT count(*) FROM credited c WHERE c.member_id = m.member_id) AS lead_count,
+       count(later) AS won_count, count(*) FILTER (own > 0) AS own_followup_count,
+       count(*) FILTER (later > 0 AND own = 0) AS other_followup_count,
+       count(*) FILTER (later = 0) AS no_followup_count
+FROM members m LEFT JOIN wins USING (member_id) GROUP BY m.member_id, member_name, team
+"""
+
 
 def load_object_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False

@@ -40,6 +40,9 @@ LAST_COPIES = f"""{COPIES}, last_copies AS (
     SELECT * FROM copies WHERE (r ->> 'Id') IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY object_name, r ->> 'Id' ORDER BY page_id DESC, record_no DESC) = 1)"""
+KEY_FIELDS = """(VALUES
+    ('Opportunity', 'AccountId', 'Amount'), ('Forecast__c', 'Account__c', 'Amount__c'),
+    ('LeadHistory', 'LeadId', NULL)) key_fields(object_name, parent_field, amount_field)"""
 
 
 def timestamp_of(text: str) -> str:

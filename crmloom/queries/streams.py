@@ -38,10 +38,7 @@ WITH {sql.LAST_COPIES}
 SELECT object_name, r ->> 'Id' AS record_id, page_id, r ->> parent_field AS parent_id,
        {sql.timestamp_of("r ->> 'CreatedDate'")} AS created_date,
        CAST(r ->> amount_field AS DECIMAL(18, 2)) AS amount
-FROM last_copies
-JOIN (VALUES ('Opportunity', 'AccountId', 'Amount'), ('Forecast__c', 'Account__c', 'Amount__c'),
-             ('LeadHistory', 'LeadId', NULL)) objects(object_name, parent_field, amount_field)
-USING (object_name)
+FROM last_copies JOIN {sql.KEY_FIELDS} USING (object_name)
 """
 
 

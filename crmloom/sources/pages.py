@@ -6,9 +6,11 @@ here take rows of ``page_id, run_id, object_name, page_name, fetched_at, body``.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType, VariantType
@@ -18,6 +20,7 @@ from crmloom.functions.nested import flatten, strip_metadata
 from crmloom.functions.replies import OK, parse_reply, reply_fields, reply_status
 from crmloom.functions.times import is_malformed, parse_date, parse_timestamp
 from crmloom.operators.latest import latest_per_key
+from crmloom.operators.reshape import stack
 from crmloom.sources.files import Location
 from crmloom.sources.schemas import DAY, TEXT, TIME, struct_of
 from crmloom.sources.service import Field, ServiceObject
@@ -114,10 +117,12 @@ def with_typed_times(records: DataFrame, objects: Sequence[ServiceObject]) -> Da
     return records.withColumn("times", F.struct(*times))
 
 
-def typed_records(records: DataFrame, service_object: ServiceObject) -> DataFrame:
+def typed_records(
+    records: DataFrame, service_object: ServiceObject, origin: Sequence[str] = COPY_ORDER
+) -> DataFrame:
     """Every saved copy of the object's records, flat and typed. Malformed times become null."""
     times = {field.column: _parsed(field) for field in service_object.fields if field.is_time}
-    return _flat_records(records, service_object, COPY_ORDER).withColumns(times).drop("times")
+    return _flat_records(records, service_object, origin).withColumns(times).drop("times")
 
 
 def latest_records(records: DataFrame, service_object: ServiceObject) -> DataFrame:
@@ -171,7 +176,32 @@ def _json_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     saved_at = F.unix_micros("_metadata.file_modification_time").alias("saved_at")
     read = files.select(path("_metadata.file_path"), saved_at, F.col("value").alias("body"))
-    return read.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    parts = [read, empty.withColumn("body", F.lit(""))]
+    if hidden := _hidden_files(Location(spark, folder)):
+        parts.append(_read_in_tasks(spark, hidden).withColumn("path", path("path")))
+    return stack(parts)
+
+
+def _hidden_files(folder: Location) -> dict[str, int]:
+    """The page files that Spark's readers pass over for their leading underscore."""
+    found = {}
+    for depth in range(3):
+        found |= folder.files_like("[^_.]*/" * depth + "_*.json")
+    return {uri: time for uri, time in found.items() if "=" not in uri.rpartition("/")[2]}
+
+
+def _read_in_tasks(spark: SparkSession, modified_at: dict[str, int]) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            address = quote(file["path"].replace("s3a://", "s3://", 1), safe=":/%@")
+            system, path = fs.FileSystem.from_uri(address)
+            with system.open_input_stream(path) as stream:
+                body = stream.read().decode(errors="replace")
+            yield pa.RecordBatch.from_pylist([file | {"body": body}])
+
+    files = {"path": list(modified_at), "saved_at": [1_000 * ms for ms in modified_at.values()]}
+    listed = spark.createDataFrame(pa.table(files))
+    return listed.mapInArrow(read, "path string, saved_at long, body string")
 
 
 def _discover_schema(pages: DataFrame) -> StructType:

@@ -11,6 +11,7 @@ from crmloom import FiscalYear, TableFolder
 from crmloom.jobs import reports
 from crmloom.jobs.intake import PageFaultError
 from crmloom.jobs.load import LOAD_QUARANTINE
+from crmloom.jobs.whole_runs import BROKEN_RUNS
 from crmloom.queries import attribution, ownership
 from crmloom.queries import pages as page_queries
 from crmloom.queries import reports as jobs
@@ -297,3 +298,49 @@ def test_the_stored_table_reports_run_on_loaded_pages(spark, odd_dir, output):
     owners = ownership.lead_ownership(spark, output.path)
     assert bag(owners) == bag(run_sql(jobs.LEAD_OWNER_REPORT_SQL, odd_dir))
     assert not output.read(LOAD_QUARANTINE).isEmpty()
+
+
+def test_only_whole_runs_are_extracted_and_each_break_is_named(spark, tmp_path, output):
+    runs = {
+        1: [("first", [{"Id": "a"}], "b"), ("b", [{}, {"Id": "a"}], None), ("stray", [{}], None)],
+        2: [("first", [{"Id": "x"}], "lost")],
+        3: [("first", [{"Id": "x"}], "b"), ("b", "<html>", None)],
+        4: [("first", [], "b"), ("b", [{"Id": "x"}], "first")],
+        5: [("b", [{"Id": "x"}], None)],
+        6: [("first", "", None)],
+    }
+    saved = [
+        page(10 * run + number, *each, run_id=run)
+        for run, pages in runs.items()
+        for number, each in enumerate(pages)
+    ]
+    folder = write_tables(tmp_path / "pages", response_pages=saved)
+    records = jobs.complete_run_extract(spark, folder, output.path)
+    assert bag(records.select("run_id", "record_no", "page_id", "record_id")) == bag(
+        [(1, 1, 10, "a"), (1, 2, 11, None), (1, 3, 11, "a")]
+    )
+    assert bag(output.read(BROKEN_RUNS)) == bag(
+        [
+            (2, "lost", "dangling_cursor"),
+            (3, "b", "bad_page"),
+            (4, "first", "circular_cursor"),
+            (5, "first", "no_first_page"),
+            (6, "first", "bad_page"),
+        ]
+    )
+
+
+def test_a_chain_of_files_must_be_whole_whatever_they_are_called(spark, tmp_path, output):
+    folder = tmp_path / "saved päges"
+    run = folder / "Forecast__c" / "1"
+    run.mkdir(parents=True)
+    (run / "first.json").write_text(page(1, "first", [{"Id": "a"}], "_p1")["body"])
+    with pytest.raises(PageFaultError, match="dangling_cursor.*page_name _p1"):
+        page_queries.scan_pages(spark, folder, strict=True)
+    with pytest.raises(PageFaultError, match="dangling_cursor"):
+        jobs.complete_run_extract(spark, folder, output.path, strict=True)
+    assert output.names() == []
+
+    (run / "_p1.json").write_text(page(2, "_p1", [{"Id": "b"}])["body"])
+    records = jobs.complete_run_extract(spark, folder, output.path, strict=True)
+    assert bag(records.select("record_no", "record_id")) == bag([(1, "a"), (2, "b")])
