@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _TIMESTAMP_ENDING = ".000+0000"
 _DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP_SHAPE = _DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}" + re.escape(_TIMESTAMP_ENDING)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def parse_timestamp(text: Column, strict: bool = False) -> Column:
@@ -65,6 +66,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def to_microseconds(time: Column) -> Column:
+    """The microseconds from the start of 1970 to a zone-less timestamp."""
+    return ((time - F.expr(_EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+
+
+def from_microseconds(count: Column) -> Column:
+    """The zone-less timestamp so many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + count * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def _if_shaped(text: Column, shape: str, value: Column, strict: bool) -> Column:
     # Casts check the calendar but forgive blanks and missing zeros; the pattern does the opposite.
     parsed = F.when(text.rlike(rf"\A{shape}\z"), value)

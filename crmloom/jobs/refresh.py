@@ -1,7 +1,7 @@
-"""Jobs that keep a stored table up to date by writing only what changed.
+"""Jobs that bring a plain stored table up to date, working out only what has changed.
 
 Each has a ``store_`` step for the first load. The steps after it can be repeated at will, also
-after a stop: a merge becomes visible whole or not at all, and applying it again changes nothing.
+after a stop: a merge becomes visible whole or not at all, and applying it again writes nothing.
 """
 
 from collections.abc import Collection, Sequence
@@ -23,10 +23,9 @@ from crmloom.plans.feed import (
     deliveries_without_id,
     latest_deliveries,
 )
-from crmloom.sources.keyed import REMOVED, KeyedTable
-from crmloom.sources.scratch import materialize
+from crmloom.sources.scratch import frees_scratch, materialize
 from crmloom.sources.stored import Crm
-from crmloom.sources.tables import TableFolder
+from crmloom.sources.tables import Table, TableFolder
 
 DEALS = "Deals"
 QUARANTINED_DELIVERIES = "Quarantined Deliveries"
@@ -53,7 +52,7 @@ def store_deals(output: TableFolder, deals: DataFrame) -> None:
         "is_deleted": F.lit(False),
         "change_kind": F.lit(KEPT),
     }
-    output.keyed(DEALS, _DEAL_KEY).replace(deals.withColumns(bookkeeping))
+    output.table(DEALS).replace(deals.withColumns(bookkeeping))
 
 
 def merge_deal_feed(output: TableFolder, feed: DataFrame) -> None:
@@ -62,8 +61,12 @@ def merge_deal_feed(output: TableFolder, feed: DataFrame) -> None:
     Each row remembers its delivery and a deleted deal stays as a marked row, so a version that
     arrives in a later feed than its successor cannot undo it. ``current_deals`` hides both.
     """
-    output.keyed(QUARANTINED_DELIVERIES, ["delivery_id"]).merge(deliveries_without_id(feed))
-    _merge_newer(output.keyed(DEALS, _DEAL_KEY), latest_deliveries(feed), DELIVERY_ORDER)
+    quarantine, nameless = output.table(QUARANTINED_DELIVERIES), deliveries_without_id(feed)
+    if quarantine.exists():
+        _merge(quarantine, ["delivery_id"], nameless, nameless)
+    else:
+        quarantine.replace(nameless)
+    _merge_newer(output.table(DEALS), _DEAL_KEY, latest_deliveries(feed), DELIVERY_ORDER)
 
 
 def current_deals(output: TableFolder) -> DataFrame:
@@ -74,7 +77,7 @@ def current_deals(output: TableFolder) -> DataFrame:
 def store_deal_labels(output: TableFolder, crm: Crm, year: FiscalYear) -> None:
     """Store the forecast label of each deal won in the year."""
     labelled = label_deals(extracts.won_deals(crm, year), crm["forecast"])
-    output.keyed(DEAL_LABELS, _DEAL_KEY).replace(labelled.select("opportunity_id", "forecast_type"))
+    output.table(DEAL_LABELS).replace(labelled.select("opportunity_id", "forecast_type"))
 
 
 def refresh_deal_labels(
@@ -95,9 +98,8 @@ def refresh_deal_labels(
         )
     new_type = F.col("new_type")
     changes = materialize(compared.where(~new_type.eqNullSafe(F.col("old_type"))), "labels")
-    output.keyed(DEAL_LABELS, _DEAL_KEY).merge(
-        changes.withColumns({"forecast_type": new_type, REMOVED: new_type.isNull()})
-    )
+    relabelled = changes.dropna(subset="new_type").withColumn("forecast_type", new_type)
+    _merge(output.table(DEAL_LABELS), _DEAL_KEY, changes, relabelled)
     return changes
 
 
@@ -125,7 +127,7 @@ def backfill_deal_labels(
 def store_last_owners(output: TableFolder, log: DataFrame, roster: DataFrame) -> None:
     """Store the last owner of each lead and team, with the place of its write in the replay."""
     last = ownership.last_writes(log, roster)
-    output.keyed(LAST_OWNERS, _OWNER_KEY).replace(last.withColumn("change_kind", F.lit(KEPT)))
+    output.table(LAST_OWNERS).replace(last.withColumn("change_kind", F.lit(KEPT)))
 
 
 def merge_owner_changes(output: TableFolder, new_log_rows: DataFrame, roster: DataFrame) -> None:
@@ -135,24 +137,39 @@ def merge_owner_changes(output: TableFolder, new_log_rows: DataFrame, roster: Da
     fixed when a write is stored, so call ``store_last_owners`` again once the roster has changed.
     """
     last = ownership.last_writes(new_log_rows, roster)
-    _merge_newer(output.keyed(LAST_OWNERS, _OWNER_KEY), last, ownership.write_order())
+    _merge_newer(output.table(LAST_OWNERS), _OWNER_KEY, last, ownership.write_order())
 
 
 def store_leads(output: TableFolder, leads: DataFrame) -> None:
     """Store the copy of the leads that ``correct_lead_owners`` works on."""
-    output.keyed(LEADS, _LEAD_KEY).replace(leads)
+    output.table(LEADS).replace(leads)
 
 
 def correct_lead_owners(output: TableFolder, log: DataFrame, roster: DataFrame) -> DataFrame:
     """Set the stored leads' SDR and sales owner to what the log says; return the corrections."""
     to_correct = materialize(ownership.leads_to_correct(output.read(LEADS), log, roster), "leads")
     corrected = {field: F.col("corrected")[field] for field in ownership.HAND_KEPT_FIELDS}
-    output.keyed(LEADS, _LEAD_KEY).merge(to_correct.withColumns(corrected))
+    _merge(output.table(LEADS), _LEAD_KEY, to_correct, to_correct.withColumns(corrected))
     return ownership.list_corrections(to_correct)
 
 
-def _merge_newer(table: KeyedTable, incoming: DataFrame, order: Sequence[Column | str]) -> None:
+@frees_scratch
+def _merge_newer(
+    table: Table, key: list[str], incoming: DataFrame, order: Sequence[Column | str]
+) -> None:
     in_first_load = F.col("replaced.change_kind").isin(KEPT, UPDATED)
-    changes = newer_than_stored(incoming, table.read(), table.key, order)
     kind = F.when(in_first_load, UPDATED).otherwise(INSERTED)
-    table.merge(changes.withColumn("change_kind", kind))
+    changes = newer_than_stored(incoming, table.read(), key, order).withColumn("change_kind", kind)
+    changes = materialize(changes.drop("replaced"), "changes")
+    _merge(table, key, changes, changes)
+
+
+def _merge(table: Table, key: list[str], leaving: DataFrame, entering: DataFrame) -> None:
+    """Take the keys of ``leaving`` out of a table, and put ``entering`` in their place.
+
+    While those keys are few enough for Spark to broadcast, the other rows are copied unshuffled.
+    """
+    if not leaving.isEmpty():
+        stored = table.read()
+        staying = stored.join(leaving.select(*key), key, "left_anti")
+        table.replace(entering.to(stored.schema).unionByName(staying))

@@ -24,7 +24,7 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     crm, folder = Crm(spark, data_dir), output_folder(spark)
     pages.keep_object_tables(replay(crm, "response_pages"), folder).awaitTermination()
     tables = {
-        each.name: folder.read(each.name).withColumnRenamed(each.id_column, "record_id")
+        each.name: pages.object_records(folder, each).withColumnRenamed(each.id_column, "record_id")
         for each in SERVICE_OBJECTS
     }
     parent_id = F.coalesce("account_id", "lead_id").alias("parent_id")
@@ -47,7 +47,7 @@ def stream_lead_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     crm, folder = Crm(spark, data_dir), output_folder(spark)
     log = replay(crm, "lead_history")
     leads.keep_lead_owners(log, crm["sales_members"], folder).awaitTermination()
-    return folder.read(leads.LEAD_OWNERS)
+    return leads.lead_owners(folder)
 
 
 STREAM_LEAD_OWNERSHIP_SQL = LEAD_OWNERSHIP_SQL
@@ -58,7 +58,7 @@ def stream_team_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     crm, folder = Crm(spark, data_dir), output_folder(spark)
     log = replay(crm, "lead_history")
     leads.keep_team_handovers(log, crm["sales_members"], folder).awaitTermination()
-    return folder.read(leads.TEAM_HANDOVERS)
+    return leads.team_handovers(folder)
 
 
 STREAM_TEAM_HANDOVERS_SQL = f"""
@@ -102,7 +102,7 @@ def stream_forecast_attribution(
     """Keep each won deal's forecast label current as forecasts stream in."""
     crm, folder = Crm(spark, data_dir), output_folder(spark)
     deals.keep_deal_labels(won_deals(crm, year), replay(crm, "forecast"), folder).awaitTermination()
-    return folder.read(deals.DEAL_LABELS).drop("account_id", "close_date")
+    return deals.deal_labels(folder)
 
 
 STREAM_FORECAST_ATTRIBUTION_SQL = f"""

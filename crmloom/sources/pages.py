@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, NullType, StructType, Variant
 from crmloom.functions.columns import or_zero
 from crmloom.functions.nested import flatten, strip_metadata
 from crmloom.functions.replies import OK, parse_reply, reply_fields, reply_status
-from crmloom.functions.times import is_malformed, parse_date, parse_timestamp
+from crmloom.functions.times import from_microseconds, is_malformed, parse_date, parse_timestamp
 from crmloom.operators.latest import latest_per_key
 from crmloom.operators.reshape import stack
 from crmloom.sources.files import Location
@@ -58,13 +58,12 @@ def read_page_files(spark: SparkSession, folder: str, object_name: str | None =
     path, saved_at = F.col("path"), F.col("saved_at")
     steps, depth = F.split(path, "/+"), len(re.split("/+", Location(spark, folder).uri()))
     of_object = F.when(F.size(steps) > depth + 1, steps[depth]).otherwise(object_name)
-    since_epoch = saved_at * F.expr("INTERVAL 1 MICROSECOND")
     return _json_files(spark, str(folder)).select(
         F.format_string("%018d %s", or_zero(saved_at), path).alias("page_id"),
         F.regexp_replace(path, "/[^/]*$", "").alias("run_id"),
         of_object.alias("object_name"),
         F.regexp_replace(path, r"^.*/|\.json$", "").alias("page_name"),
-        (F.lit("1970-01-01").cast(TIME) + since_epoch).alias("fetched_at"),
+        from_microseconds(saved_at).alias("fetched_at"),
         "body",
     )
 

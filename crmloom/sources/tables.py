@@ -10,7 +10,7 @@ time.
 
 import json
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from crmloom.session import run_together
 from crmloom.sources.files import Location
-from crmloom.sources.keyed import KeyedTable
 
 _INCOMING, _OUTGOING, _REPLACED = "_incoming", "_outgoing", "_replaced"
 # Holds a table's format, options and column types. Readers skip names that start this way.
@@ -160,32 +159,27 @@ class TableFolder:
         self.file_format = file_format
 
     def table(self, name: str) -> Table:
-        """The plain table of that name, stored or not."""
+        """The table of that name, stored or not."""
         return Table(self.location, _checked(name), self.file_format)
 
-    def keyed(self, name: str, key: Sequence[str] = ()) -> KeyedTable:
-        """The table of that name into which changes are merged. Writing it takes its ``key``."""
-        return KeyedTable(self.location / _checked(name), key)
-
-    def stored(self, name: str) -> Table | KeyedTable:
-        """The table of either kind. An unknown name raises an error that lists the known ones."""
-        for table in (self.table(name), self.keyed(name)):
-            if table.exists():
-                return table
-        known = ", ".join(self.names()) or "none"
-        raise UnknownTableError(f"No table '{name}' in {self.location}; its tables are: {known}")
-
     def names(self) -> list[str]:
         """The names of the stored tables."""
-        candidates = filter(_TABLE_NAME.fullmatch, self.location.names())
-        return [
-            name for name in candidates if self.table(name).exists() or self.keyed(name).exists()
-        ]
+        entries = sorted({*self.location.names(), *(self.location / _OUTGOING).names()})
+        candidates = filter(_TABLE_NAME.fullmatch, entries)
+        return [name for name in candidates if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
         return self.stored(name).read()
 
+    def stored(self, name: str) -> Table:
+        """A table that exists. An unknown name raises an error that lists the known ones."""
+        table = self.table(name)
+        if table.exists():
+            return table
+        known = ", ".join(self.names()) or "none"
+        raise UnknownTableError(f"No table '{name}' in {self.location}; its tables are: {known}")
+
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables, as concurrent Spark jobs, and leave all others as they are."""
         writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]

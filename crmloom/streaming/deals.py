@@ -1,31 +1,42 @@
 """Streams over forecasts and the deal feed.
 
-Two of them add each batch's increments to a stored table. That table records the last batch it
-holds, so a batch that Spark repeats after a stop is not added twice. A batch reads only the stored
-rows of the accounts or deals that it touches.
+What they remember of each deal lies in Spark's state store, where a batch touches only its own
+keys. None of them reads the table that it keeps.
 """
 
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from crmloom.functions.columns import MONEY, money_total
-from crmloom.operators.latest import newer_than_stored
-from crmloom.operators.reshape import stack
-from crmloom.plans.attribution import forecast_type, with_forecast_totals
+from crmloom.functions.times import to_microseconds
+from crmloom.operators.joins import with_group_totals
+from crmloom.plans.attribution import forecast_type
 from crmloom.plans.extracts import has_account, is_won
-from crmloom.plans.feed import DELIVERY_ORDER, latest_deliveries
+from crmloom.plans.feed import DELIVERY_ORDER
 from crmloom.sources.schemas import TEXT, TIME, struct_of
 from crmloom.sources.tables import TableFolder
-from crmloom.streaming.runner import cached, start
+from crmloom.streaming.batches import current_rows, keep_changes
+from crmloom.streaming.runner import start
+from crmloom.streaming.state import fold_by_key, reduce_in_tasks
 
 DEAL_LABELS = "Live Deal Labels"
+FOLLOWED_DEALS = "Followed Deals"
+SHARDED_ACCOUNTS = "Sharded Accounts"
 STAGE_TOTALS = "Stage Totals"
-DEAL_STAGES = "Deal Stages"
 WIN_FOLLOWUPS = "Win Followups"
+# An account's deals are kept in entries of the state store that hold about this many.
+DEALS_PER_SHARD = 1_000
 
 _STAGE_GROUP = ["stage_name", "currency_iso_code"]
+_STAGE_SHARE = struct_of(stage_name=TEXT, currency_iso_code=TEXT, amount=MONEY)
+_BEFORE_ALL_TIMES = -(1 << 63)
 _DAYS_PER_SPAN = 30
 _FOLLOWUP = struct_of(
     delivery_id=LongType(),
@@ -44,30 +55,35 @@ def keep_deal_labels(
 ) -> StreamingQuery:
     """Keep each won deal's forecast counts and label in ``Live Deal Labels`` as forecasts arrive.
 
-    The deals are those given at the first start.
+    The deals are those given at the first start. They enter the state with the first batch, and a
+    forecast then goes to the shards of its account. Read the result with ``deal_labels``.
     """
-    table = output.keyed(DEAL_LABELS, ["account_id", "opportunity_id"])
-    deal = ["opportunity_id", "account_id", "close_date"]
-    counts = ["later_count", "earlier_count"]
-    if not table.exists():
-        unmatched = won.select(*deal, *(F.lit(0).cast("bigint").alias(name) for name in counts))
-        table.replace(unmatched.withColumn("forecast_type", forecast_type()))
-
-    def add(new_forecasts: DataFrame, batch: int) -> None:
-        if table.holds_batch(batch):
-            return
-        with cached(new_forecasts):
-            stored = table.read_near(new_forecasts).select(*deal, F.struct(*counts).alias("stored"))
-            sums = ((F.col("stored")[name] + F.col(name)).alias(name) for name in counts)
-            changed = (
-                with_forecast_totals(stored, new_forecasts)
-                .where(F.col("later_count") + F.col("earlier_count") > 0)
-                .select(*deal, *sums)
-            )
-            table.merge(changed.withColumn("forecast_type", forecast_type()), batch)
-
-    entries = forecasts.select("account_id", "created_date", "amount")
-    return start(entries.writeStream.foreachBatch(add), output, DEAL_LABELS, every)
+    if not output.table(SHARDED_ACCOUNTS).exists():
+        _store_followed_deals(won, output)
+    followed = output.table(FOLLOWED_DEALS)
+    deals = output.spark.readStream.schema(followed.read().schema).parquet(followed.path)
+    entries = forecasts.dropna(subset=["account_id", "created_date"]).select(
+        "account_id", F.unix_date(F.to_date("created_date")).alias("day"), F.expr("1L AS entries")
+    )
+    daily = (
+        reduce_in_tasks(entries, ["account_id", "day"], {"entries": "sum"})
+        .join(output.read(SHARDED_ACCOUNTS), "account_id", "left")
+        .fillna({"shard": 0})
+    )
+    counts = fold_by_key(
+        deals.drop("shards").unionByName(daily, allowMissingColumns=True).fillna({"entries": 0}),
+        ["account_id", "shard"],
+        _count_entries,
+        "deals array<struct<id string, close_day int, later long, earlier long>>",
+        "opportunity_id string, later_count long, earlier_count long",
+    )
+    labels = counts.drop("account_id", "shard").withColumn("forecast_type", forecast_type())
+    return keep_changes(labels, "append", output, DEAL_LABELS, every)
+
+
+def deal_labels(output: TableFolder) -> DataFrame:
+    """Each won deal's counts and label as ``keep_deal_labels`` has them now."""
+    return current_rows(output, DEAL_LABELS, ["opportunity_id"])
 
 
 def keep_stage_totals(
@@ -75,31 +91,38 @@ def keep_stage_totals(
 ) -> StreamingQuery:
     """Keep the count and amount of live deals per stage and currency in ``Stage Totals``.
 
-    ``Deal Stages`` remembers each deal's latest delivery, so that a newer one can take the deal out
-    of its old stage, and an older one is ignored.
+    A deal's state is its latest delivery, so that a newer one can take the deal out of its old
+    stage, and an older one is ignored. The table is small, and is replaced after each batch.
     """
-    totals_table = output.keyed(STAGE_TOTALS, _STAGE_GROUP)
-    deal_table = output.keyed(DEAL_STAGES, ["opportunity_id"])
-
-    def add_to_totals(moves: DataFrame, batch: int) -> None:
-        shares = [_stage_shares(moves, 1), _stage_shares(moves.select("replaced.*"), -1)]
-        if totals_table.exists():
-            shares.append(totals_table.read())
-        totals_table.replace(_sum_shares(stack(shares)), batch)
-
-    def apply(deliveries: DataFrame, batch: int) -> None:
-        latest = latest_deliveries(deliveries).select(
-            *deal_table.key, *DELIVERY_ORDER, "is_deleted", *_STAGE_GROUP, "amount"
+    share = F.to_json(F.struct(*_STAGE_SHARE.names))
+    versions = feed.dropna(subset="opportunity_id").select(
+        "opportunity_id",
+        F.nvl(to_microseconds(F.col("modified_at")), F.lit(_BEFORE_ALL_TIMES)).alias("modified_at"),
+        "delivery_id",
+        F.when(F.col("is_deleted"), "").otherwise(share).alias("share"),
+    )
+    last = dict.fromkeys([*DELIVERY_ORDER, "share"], "last")
+    moves = fold_by_key(
+        reduce_in_tasks(versions, ["opportunity_id"], last, DELIVERY_ORDER),
+        ["opportunity_id"],
+        _move_deal,
+        "modified_at long, delivery_id long, share string",
+        "share string, sign int",
+    )
+    totals = (
+        moves.select(F.inline(F.array(F.from_json("share", _STAGE_SHARE))), "sign")
+        .groupBy(*_STAGE_GROUP)
+        .agg(
+            F.sum("sign").alias("deal_count"),
+            money_total(F.col("amount") * F.col("sign")).alias("total_amount"),
         )
-        with cached(latest):
-            stored = deal_table.read_near(latest)
-            with cached(newer_than_stored(latest, stored, deal_table.key, DELIVERY_ORDER)) as moves:
-                # Totals go first: once the deals are stored, their moves cannot be worked out.
-                if not totals_table.holds_batch(batch):
-                    add_to_totals(moves, batch)
-                deal_table.merge(moves.drop("replaced"), batch)
+    )
 
-    return start(feed.writeStream.foreachBatch(apply), output, STAGE_TOTALS, every)
+    def store(rows: DataFrame, _: int) -> None:
+        output.table(STAGE_TOTALS).replace(rows.where(F.col("deal_count") > 0))
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
+    return start(writer, output, STAGE_TOTALS, every)
 
 
 def keep_win_followups(
@@ -151,20 +174,42 @@ def _span(time: Column) -> Column:
     return F.floor(F.unix_date(F.to_date(time)) / _DAYS_PER_SPAN)
 
 
-def _stage_shares(deals: DataFrame, sign: int) -> DataFrame:
-    return deals.where("NOT is_deleted").select(
-        *_STAGE_GROUP,
-        F.lit(sign).alias("deal_count"),
-        (F.col("amount") * sign).alias("total_amount"),
-    )
-
-
-def _sum_shares(shares: DataFrame) -> DataFrame:
-    return (
-        shares.groupBy(*_STAGE_GROUP)
-        .agg(
-            F.sum("deal_count").alias("deal_count"),
-            money_total("total_amount").alias("total_amount"),
-        )
-        .where(F.col("deal_count") > 0)
+def _store_followed_deals(won: DataFrame, output: TableFolder) -> None:
+    """The deals with their shard, and the shards of the few accounts that have several."""
+    closes = won.select(
+        F.when(F.isnotnull("close_date"), F.col("account_id")).alias("account_id"),
+        "opportunity_id",
+        F.nvl(F.unix_date("close_date"), F.lit(0)).alias("day"),
     )
+    shards = {"shards": F.ceil(F.count("*") / DEALS_PER_SHARD)}
+    sharded = with_group_totals(closes, ["account_id"], shards, ["opportunity_id"])
+    shard = F.pmod(F.xxhash64("opportunity_id"), F.col("shards"))
+    output.write({FOLLOWED_DEALS: sharded.withColumn("shard", shard)})
+    several = output.read(FOLLOWED_DEALS).where("shards > 1").select("account_id", "shard")
+    output.write({SHARDED_ACCOUNTS: several.distinct()})
+
+
+def _count_entries(state: tuple | None, rows: Iterator[tuple]) -> tuple[tuple | None, list[tuple]]:
+    """A row is a deal and its closing day, or a number of forecasts and their day of entry."""
+    deals, entered = list(state[0]) if state else [], Counter()
+    for deal_id, day, entries in rows:
+        if entries:
+            entered[day] += entries
+        else:
+            deals.append((deal_id, day, 0, 0))
+    days = sorted(entered)
+    before, counted = [0, *accumulate(map(entered.get, days))], []
+    for deal_id, close_day, later, earlier in deals:
+        too_early = before[bisect_left(days, close_day)]
+        counted.append((deal_id, close_day, later + before[-1] - too_early, earlier + too_early))
+    results = [(deal_id, later, earlier) for deal_id, _, later, earlier in counted]
+    return (counted,) if counted else None, results
+
+
+def _move_deal(state: tuple | None, versions: Iterator[tuple]) -> tuple[tuple | None, list[tuple]]:
+    """Gives the share that leaves the totals and the one that enters. A deleted deal has none."""
+    latest = max(versions)
+    if state is not None and latest <= state:
+        return None, []
+    moves = [(state and state[-1], -1), (latest[-1], 1)]
+    return latest, [(share, sign) for share, sign in moves if share]

@@ -1,54 +1,67 @@
 """Streams over the lead change log.
 
-Owners and hand-overs are streaming aggregations in update mode: a batch is reduced inside its tasks
-before it meets the state, and only the rows that changed are merged into the stored table. Those
-rows hold final values, not increments, so a batch that is repeated after a stop does no harm.
+Each reduces a batch inside its tasks before it meets the state, and stores only the rows that have
+changed (see ``crmloom.streaming.batches``).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crmloom.operators.reshape import stack_named
+from crmloom.functions.times import from_microseconds, to_microseconds
 from crmloom.plans.extracts import OWNER_ASSIGNED, timed_lead_changes
 from crmloom.plans.ownership import ownership_report
 from crmloom.plans.roster import UNMAPPED, with_teams
-from crmloom.sources.keyed import REMOVED
 from crmloom.sources.tables import TableFolder
-from crmloom.streaming.runner import cached, start
+from crmloom.streaming.batches import current_rows, keep_changes
+from crmloom.streaming.state import fold_by_key, reduce_in_tasks
 
 LEAD_OWNERS = "Lead Owners"
 TEAM_HANDOVERS = "Team Handovers"
 BURSTS = "Reassignment Bursts"
 
+_HANDOVER_KEY = ["change_day", "old_team", "new_team"]
+_SLOTS_AT_ONCE = 100_000
+
 
 def keep_lead_owners(
     log: DataFrame, roster: DataFrame, output: TableFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep the ownership report current in ``Lead Owners``."""
-    return _keep(ownership_report(log, roster), ["lead_id"], output, LEAD_OWNERS, every)
+    return keep_changes(ownership_report(log, roster), "update", output, LEAD_OWNERS, every)
+
+
+def lead_owners(output: TableFolder) -> DataFrame:
+    """The ownership report as ``keep_lead_owners`` has it now."""
+    return current_rows(output, LEAD_OWNERS, ["lead_id"])
 
 
 def keep_team_handovers(
     log: DataFrame, roster: DataFrame, output: TableFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep daily counts of hand-overs between teams in ``Team Handovers``, late rows included."""
-    key = ["change_day", "old_team", "new_team"]
     changes = _new_changes(log, "field_name", "old_value", "new_value", "created_date")
     counts = (
         with_teams(changes, roster)
         .fillna(UNMAPPED, ["old_team", "new_team"])
         .withColumn("change_day", F.to_date("created_date"))
-        .groupBy(*key)
+        .groupBy(*_HANDOVER_KEY)
         .agg(
             F.count("*").alias("change_count"),
             F.count_if(F.col("field_name") == OWNER_ASSIGNED).alias("assigned_count"),
         )
     )
-    return _keep(counts, key, output, TEAM_HANDOVERS, every)
+    return keep_changes(counts, "update", output, TEAM_HANDOVERS, every)
+
+
+def team_handovers(output: TableFolder) -> DataFrame:
+    """The counts as ``keep_team_handovers`` has them now."""
+    return current_rows(output, TEAM_HANDOVERS, _HANDOVER_KEY)
 
 
 def keep_reassignment_bursts(
@@ -59,75 +72,48 @@ def keep_reassignment_bursts(
 ) -> StreamingQuery:
     """Keep ``Reassignment Bursts``: runs of owner changes that each follow within ``gap``.
 
-    A session window would bring all changes of a looping lead to one task. Instead a batch is
-    counted in fixed slots one gap wide, none of which can hold a break, and the slots are joined up
-    with their lead's stored bursts. Bursts of any size are stored, as a late row may connect them;
-    ``reassignment_bursts`` reads those that matter.
+    A session window would bring all changes of a looping lead to one task. Instead a batch is first
+    counted in fixed slots one gap wide, none of which can hold a break. A lead's state is its
+    bursts, of which the calendar has room for only so many. Bursts of any size are stored, as a
+    late row may connect them; ``reassignment_bursts`` reads those that matter.
     """
-    table = output.keyed(BURSTS, ["lead_id", "first_change"])
-
-    def add(changes: DataFrame, batch: int) -> None:
-        if table.holds_batch(batch):
-            # The rows must still pass through, for Spark to remember their ids.
-            changes.write.format("noop").mode("append").save()
-            return
-        slots = (
-            changes.groupBy("lead_id", F.window("created_date", f"{gap.total_seconds():f} seconds"))
-            .agg(
-                F.min("created_date").alias("first_change"),
-                F.max("created_date").alias("last_change"),
-                F.count("*").alias("change_count"),
-            )
-            .drop("window")
-        )
-        with cached(slots):
-            touched = slots.select("lead_id")
-            stored = table.read_near(slots).join(touched, "lead_id", "left_semi")
-            table.merge(_join_up(stored, slots, gap), batch)
-
-    changes = _new_changes(log, "lead_id", "created_date")
-    return start(changes.writeStream.foreachBatch(add), output, BURSTS, every)
+    pause, time = gap // timedelta(microseconds=1), to_microseconds(F.col("created_date"))
+    changes = _new_changes(log, "lead_id", "created_date").select(
+        "lead_id",
+        (time - F.pmod(time, pause)).alias("slot"),
+        time.alias("first_change"),
+        time.alias("last_change"),
+        F.lit(1).cast("long").alias("change_count"),
+    )
+    totals = {"first_change": "min", "last_change": "max", "change_count": "sum"}
+    slots = reduce_in_tasks(changes, ["lead_id", "slot"], totals).drop("slot")
+    burst = "first_change long, last_change long, change_count long"
+    state = f"bursts array<struct<{burst}>>"
+    changed = fold_by_key(slots, ["lead_id"], partial(_join_up, pause), state, burst)
+    times = {name: from_microseconds(F.col(name)) for name in ("first_change", "last_change")}
+    return keep_changes(changed.withColumns(times), "append", output, BURSTS, every)
 
 
 def reassignment_bursts(output: TableFolder, min_changes: int = 3) -> DataFrame:
     """The stored bursts that are long enough to point to a routing loop."""
-    return output.read(BURSTS).where(F.col("change_count") >= min_changes)
+    bursts = current_rows(output, BURSTS, ["lead_id", "first_change"])
+    return bursts.where(F.col("change_count") >= max(min_changes, 1))
 
 
 def _new_changes(log: DataFrame, *columns: str) -> DataFrame:
     return timed_lead_changes(log).select("history_id", *columns).dropDuplicates(["history_id"])
 
 
-def _keep(
-    aggregate: DataFrame, key: Sequence[str], output: TableFolder, name: str, every: str | None
-) -> StreamingQuery:
-    def store(changed: DataFrame, batch: int) -> None:
-        output.keyed(name, key).merge(changed, batch)
-
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, output, name, every)
-
-
-def _join_up(bursts: DataFrame, slots: DataFrame, gap: timedelta) -> DataFrame:
-    """What new slots change: the bursts they start or extend, and those absorbed into others."""
-    first_change, is_new = F.col("first_change"), F.col("origin") == "new"
-    in_time = Window.partitionBy("lead_id").orderBy(first_change, "origin")
-    reached = F.max("last_change").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    longest_pause = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
-    in_burst = Window.partitionBy("lead_id", "burst")
-    is_absorbed = ~is_new & (first_change > F.min(first_change).over(in_burst))
-    return (
-        stack_named({"stored": bursts, "new": slots}, "origin")
-        .withColumn("opens", reached.isNull() | (first_change - reached > longest_pause))
-        .withColumn("burst", F.count_if("opens").over(in_time))
-        .select(
-            "lead_id",
-            first_change,
-            F.max("last_change").over(in_burst).alias("last_change"),
-            F.sum("change_count").over(in_burst).alias("change_count"),
-            is_absorbed.alias(REMOVED),
-            (F.col("opens") & F.bool_or(is_new).over(in_burst)).alias("has_grown"),
-        )
-        .where(F.col(REMOVED) | F.col("has_grown"))
-        .drop("has_grown")
-    )
+def _join_up(pause: int, state: tuple | None, slots: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
+    """Gives the bursts that new slots start or extend, and with a count of 0 those absorbed."""
+    bursts = stored = list(map(tuple, state[0])) if state else []
+    while arrived := list(islice(slots, _SLOTS_AT_ONCE)):
+        in_time, bursts = sorted([*bursts, *arrived]), []
+        for first, last, count in in_time:
+            if bursts and first - bursts[-1][1] <= pause:
+                first, reached, earlier = bursts.pop()
+                last, count = max(last, reached), count + earlier
+            bursts.append((first, last, count))
+    starts = {first for first, _, _ in bursts}
+    absorbed = [(first, last, 0) for first, last, _ in stored if first not in starts]
+    return (bursts,), [*(set(bursts) - set(stored)), *absorbed]

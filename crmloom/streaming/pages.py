@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crmloom.operators.latest import newer_than_stored
 from crmloom.session import run_together
 from crmloom.sources.pages import (
     COPY_ORDER,
@@ -18,6 +17,7 @@ from crmloom.sources.pages import (
 )
 from crmloom.sources.service import SERVICE_OBJECTS, ServiceObject, record_schema
 from crmloom.sources.tables import TableFolder
+from crmloom.streaming.batches import add_batch, current_rows
 from crmloom.streaming.runner import cached, start
 
 QUARANTINED_PAGES = "Quarantined Pages"
@@ -26,24 +26,31 @@ QUARANTINED_PAGES = "Quarantined Pages"
 def keep_object_tables(
     pages: DataFrame, output: TableFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one flat typed table per object, named after it, with the last copy of each record.
+    """Add the flat typed records of each object to a table named after it; see ``object_records``.
 
-    Rows remember their page and position, so pages may land in any order or twice. Unreadable pages
-    go to ``Quarantined Pages``, each once. Pages of other objects are ignored.
+    Pages may land in any order or twice. Unreadable pages go to ``Quarantined Pages``. Pages of
+    other objects are ignored.
     """
 
-    def upsert(decoded: DataFrame, service_object: ServiceObject, batch: int) -> None:
-        table = output.keyed(service_object.name, [service_object.id_column])
-        copies = with_typed_times(nested_records(decoded), [service_object])
-        with cached(latest_records(copies, service_object)) as records:
-            newer = newer_than_stored(records, table.read_near(records), table.key, COPY_ORDER)
-            table.merge(newer.drop("replaced"), batch)
-
     def store(new_pages: DataFrame, batch: int) -> None:
         with cached(decode_pages(new_pages, record_schema(SERVICE_OBJECTS))) as decoded:
-            output.keyed(QUARANTINED_PAGES, ["page_id"]).merge(unreadable_pages(decoded), batch)
-            upserts = (partial(upsert, decoded, each, batch) for each in SERVICE_OBJECTS)
-            run_together(output.spark, upserts)
+            add_batch(output.table(QUARANTINED_PAGES), unreadable_pages(decoded), batch)
+            copies = with_typed_times(nested_records(decoded), SERVICE_OBJECTS)
+            writes = (
+                partial(add_batch, output.table(each.name), latest_records(copies, each), batch)
+                for each in SERVICE_OBJECTS
+            )
+            run_together(output.spark, writes)
 
     known = pages.where(F.col("object_name").isin([each.name for each in SERVICE_OBJECTS]))
     return start(known.writeStream.foreachBatch(store), output, "Page Ingest", every)
+
+
+def object_records(output: TableFolder, service_object: ServiceObject) -> DataFrame:
+    """The last saved copy of each record that has landed, with its page and position."""
+    return current_rows(output, service_object.name, [service_object.id_column], COPY_ORDER)
+
+
+def quarantined_pages(output: TableFolder) -> DataFrame:
+    """Each unreadable page once, however often it has landed."""
+    return current_rows(output, QUARANTINED_PAGES, ["page_id"])

@@ -16,6 +16,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark refuses a chain of stateful operators for fear of watermarks, of which there are none here.
+_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 # On a mounted file system, Spark's default starts several processes for each checkpoint file.
 _PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -34,9 +36,9 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{output.location}/_checkpoints/{name}"
-    defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if output.location.is_local() else {})
+    renames = _PLAIN_RENAMES if output.location.is_local() else {}
     # A stream copies the session's settings as it starts.
-    with default_settings(output.spark, defaults):
+    with default_settings(output.spark, _STATE_ON_DISK | _CHAINED_STATE | renames):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 

@@ -3,7 +3,6 @@
 import json
 from collections import Counter
 from datetime import datetime
-from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -78,34 +77,22 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_scanned(result):
-    """Run a query that has no shuffle, and count the rows that its scans read."""
-    result.collect()
-    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
-
-
 class Stop(Exception):
     """Stands for a job being killed."""
 
 
 def stop_at_commit(table, committed=False):
     """A context in which a write to ``table`` stops just before its commit, or just after."""
-    publish, move_to = Location.publish, Location.move_to
-
-    def stopping(action, is_target):
-        if committed or not is_target:
-            action()
-        if is_target:
-            raise Stop
-
-    def publishing(location, content):
-        stopping(partial(publish, location, content), f"/{table}/_commits/" in location.path)
+    move_to = Location.move_to
 
     def moving(location, target):
-        stopping(partial(move_to, location, target), target.path.endswith(f"/{table}"))
+        is_commit = f"/_incoming/{table}/" in location.path
+        if committed or not is_commit:
+            move_to(location, target)
+        if is_commit:
+            raise Stop
 
-    return mock.patch.multiple(Location, publish=publishing, move_to=moving)
+    return mock.patch.object(Location, "move_to", moving)
 
 
 def largest_task_share(rows):

@@ -13,11 +13,12 @@ from crmloom.plans.extracts import won_deals
 from crmloom.queries import pages as page_queries
 from crmloom.queries import streams
 from crmloom.queries.defaults import REPORTING_YEAR
-from crmloom.sources.keyed import KeyedTable
+from crmloom.sources.service import LEAD_HISTORY
 from crmloom.streaming import deals, leads, pages
+from crmloom.streaming.batches import add_batch
 from crmloom.streaming.sources import landing_stream, replay
 from tests.odd_tables import odd_tables
-from tests.support import bag, page, rows_scanned, run_sql, stop_at_commit, write_rows
+from tests.support import bag, page, run_sql, stop_at_commit, write_rows
 
 
 class Landing:
@@ -47,17 +48,17 @@ def run_with_stops(landing, start, table):
 
 
 @pytest.mark.parametrize(
-    "keep, table, sql",
+    "keep, table, read, query",
     [
-        (leads.keep_lead_owners, leads.LEAD_OWNERS, streams.STREAM_LEAD_OWNERSHIP_SQL),
-        (leads.keep_team_handovers, leads.TEAM_HANDOVERS, streams.STREAM_TEAM_HANDOVERS_SQL),
+        (leads.keep_lead_owners, leads.LEAD_OWNERS, leads.lead_owners, "LEAD_OWNERSHIP"),
+        (leads.keep_team_handovers, leads.TEAM_HANDOVERS, leads.team_handovers, "TEAM_HANDOVERS"),
     ],
     ids=["owners", "handovers"],
 )
-def test_lead_aggregates_resume(spark, odd_dir, output, tmp_path, keep, table, sql):
+def test_lead_aggregates_resume(spark, odd_dir, output, tmp_path, keep, table, read, query):
     log, roster = Landing(spark, tmp_path, "lead_history"), Crm(spark, odd_dir)["sales_members"]
     run_with_stops(log, lambda: keep(log.stream, roster, output), table)
-    assert bag(output.read(table)) == bag(run_sql(sql, odd_dir))
+    assert bag(read(output)) == bag(run_sql(getattr(streams, f"STREAM_{query}_SQL"), odd_dir))
 
 
 def test_bursts_resume(spark, odd_dir, output, tmp_path):
@@ -85,19 +86,20 @@ def test_a_late_row_joins_two_bursts(spark, output, tmp_path):
     assert deliver("late", [70, 10]) == bag([("L1", at(0), at(131), 7)])
 
 
-def test_deal_labels_resume(spark, odd_dir, output, tmp_path):
+def test_deal_labels_resume(spark, odd_dir, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(deals, "DEALS_PER_SHARD", 2)
     entries = Landing(spark, tmp_path, "forecast")
     won = won_deals(Crm(spark, odd_dir), REPORTING_YEAR)
     run_with_stops(
         entries, lambda: deals.keep_deal_labels(won, entries.stream, output), deals.DEAL_LABELS
     )
-    labels = output.read(deals.DEAL_LABELS).drop("account_id", "close_date")
+    labels = deals.deal_labels(output)
     assert bag(labels) == bag(run_sql(streams.STREAM_FORECAST_ATTRIBUTION_SQL, odd_dir))
 
 
 def test_stage_totals_resume(spark, odd_dir, output, tmp_path):
     feed = Landing(spark, tmp_path, "opportunity_feed")
-    run_with_stops(feed, lambda: deals.keep_stage_totals(feed.stream, output), deals.DEAL_STAGES)
+    run_with_stops(feed, lambda: deals.keep_stage_totals(feed.stream, output), deals.STAGE_TOTALS)
     expected = run_sql(streams.STREAM_STAGE_TOTALS_SQL, odd_dir)
     assert bag(output.read(deals.STAGE_TOTALS)) == bag(expected)
 
@@ -105,13 +107,13 @@ def test_stage_totals_resume(spark, odd_dir, output, tmp_path):
 def test_page_ingest_resumes(spark, odd_dir, output, tmp_path):
     saved = Landing(spark, tmp_path, "response_pages")
     run_with_stops(saved, lambda: pages.keep_object_tables(saved.stream, output), "LeadHistory")
-    history = output.read("LeadHistory").drop("page_id", "record_no")
+    history = pages.object_records(output, LEAD_HISTORY).drop("page_id", "record_no")
     assert bag(history) == bag(run_sql(page_queries.SCAN_HISTORY_SQL, odd_dir))
     unreadable = f"""
         SELECT page_id, body
         FROM response_pages JOIN ({page_queries.DECODE_JSON_SQL}) USING (page_id)
         WHERE status <> 'ok' AND object_name <> 'Contact'"""
-    quarantined = output.read(pages.QUARANTINED_PAGES).select("page_id", "body")
+    quarantined = pages.quarantined_pages(output).select("page_id", "body")
     assert bag(quarantined) == bag(run_sql(unreadable, odd_dir))
 
 
@@ -156,46 +158,42 @@ def test_a_partitioned_folder_is_replayed_where_it_lies(spark, odd_dir, tmp_path
 
 
 @pytest.mark.parametrize("stream", ["labels", "totals", "bursts", "pages"])
-def test_a_one_row_batch_reads_little_of_a_large_table(
-    spark, odd_dir, output, tmp_path, monkeypatch, stream
-):
+def test_a_batch_of_many_keys_reads_no_stored_row(spark, odd_dir, output, tmp_path, stream):
     won = won_deals(Crm(spark, odd_dir), REPORTING_YEAR)
-    source, table, key, keep = {
-        "labels": (
-            "forecast",
-            deals.DEAL_LABELS,
-            ["account_id", "opportunity_id"],
-            partial(deals.keep_deal_labels, won),
-        ),
-        "totals": (
-            "opportunity_feed", deals.DEAL_STAGES, ["opportunity_id"], deals.keep_stage_totals
-        ),
-        "bursts": (
-            "lead_history",
-            leads.BURSTS,
-            ["lead_id", "first_change"],
-            leads.keep_reassignment_bursts,
-        ),
-        "pages": ("response_pages", "Opportunity", ["opportunity_id"], pages.keep_object_tables),
+    source, table, keep = {
+        "labels": ("forecast", deals.DEAL_LABELS, partial(deals.keep_deal_labels, won)),
+        "totals": ("opportunity_feed", deals.STAGE_TOTALS, deals.keep_stage_totals),
+        "bursts": ("lead_history", leads.BURSTS, leads.keep_reassignment_bursts),
+        "pages": ("response_pages", "Opportunity", pages.keep_object_tables),
     }[stream]
     landing = Landing(spark, tmp_path, source)
     landing.land(0)
     keep(landing.stream, output).awaitTermination()
-    many_ids = F.explode(F.sequence(F.lit(1), F.lit(200_000)).cast("array<string>"))
-    output.keyed(table, key).replace(output.read(table).limit(1).withColumn(key[0], many_ids))
-
-    rows_read, scan = [], KeyedTable._rows
-
-    def counting(*arguments):
-        rows_read.append(rows_scanned(scan(*arguments)))
-        return scan(*arguments)
-
-    monkeypatch.setattr(KeyedTable, "_rows", counting)
-    change = {"history_id": "new", "field_name": "Owner", "data_type": "EntityId"}
-    timed = {} if source == "opportunity_feed" else {"created_date": datetime(2025, 1, 1)}
-    landing.land_rows("one", [page(10**6, "first", [{"Id": "7"}]) | change | timed | {key[0]: "7"}])
-    keep(landing.stream, output).awaitTermination()
-    assert 0 < sum(rows_read) < 50_000
+    # The stored files are deliberately corrupted, so that any attempt to read them would fail.
+    stored = set(Path(output.table(table).path).rglob("*.parquet"))
+    for file in stored:
+        file.write_bytes(b"not Parquet")
+
+    def row(number):
+        ids = ["history_id", "lead_id", "account_id", "opportunity_id"]
+        values = {"field_name": "Owner", "data_type": "EntityId", "delivery_id": 10**6 + number}
+        timed = {} if source == "opportunity_feed" else {"created_date": datetime(2025, 1, 1)}
+        saved = page(10**6 + number, "first", [{"Id": str(number)}])
+        return saved | values | timed | dict.fromkeys(ids, f"A{number}")
+
+    landing.land_rows("many", map(row, range(10_000)))
+    resumed = keep(landing.stream, output)
+    resumed.awaitTermination()
+    assert resumed.lastProgress.numInputRows == 10_000
+    assert stored and set(Path(output.table(table).path).rglob("*.parquet")) - stored
+
+
+def test_a_stream_without_its_checkpoint_does_not_write_over_its_table(spark, output):
+    for batch in (0, 0, 1, 1):
+        add_batch(output.table("Counts"), spark.range(2), batch)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        add_batch(output.table("Counts"), spark.range(2), 0)
+    assert bag(output.read("Counts")) == bag([(0, 0), (1, 0), (0, 1), (1, 1)])
 
 
 def test_the_followups_of_one_account_and_day_are_spread_over_tasks(spark, output, tmp_path):

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from crmloom import Crm, TableFolder
 from crmloom.plans.roster import current_members
 from crmloom.queries.tables import sink_json, sink_replace_table
-from crmloom.sources import keyed
 from crmloom.sources.files import Location
-from crmloom.sources.keyed import REMOVED
 from crmloom.sources.roster import read_roster
 from crmloom.sources.scratch import CHECKPOINT_DIR, frees_scratch, materialize, release, shared_root
 from crmloom.sources.stored import SchemaMismatchError
@@ -121,41 +119,6 @@ def test_a_name_cannot_leave_the_folder(output, name):
         output.table(name)
 
 
-@pytest.mark.parametrize("size", [10, 20_000])
-def test_merges_survive_compaction(spark, output, monkeypatch, size):
-    monkeypatch.setattr(keyed, "MAX_PENDING_MERGES", 3)
-    table = output.keyed("Counts", ["id"])
-    table.replace(spark.range(size).withColumn("step", F.lit(0)))
-    expected = dict.fromkeys(range(size), 0)
-    for step in range(1, 6):
-        changes = [(0, step, False), (step, step, True), (-step, step, False), (9, step, step < 4)]
-        schema = f"id bigint, step int, {REMOVED} boolean"
-        table.merge(spark.createDataFrame(changes, schema).coalesce(1), batch=step)
-        for key, value, removed in changes:
-            expected[key] = value
-            if removed:
-                del expected[key]
-        assert bag(table.read()) == bag(expected.items())
-        in_use = {str(Path(file).parent) for file in table.read().inputFiles()}
-        assert len(in_use) <= 3 and in_use.isdisjoint(f"file:{path}" for path in table.superseded())
-    assert table.holds_batch(5) and not table.holds_batch(6)
-    with pytest.raises(RuntimeError, match="checkpoint"):
-        table.holds_batch(0)
-
-
-def test_the_last_commit_is_found_without_listing(spark, output, monkeypatch):
-    table = output.keyed("Counts", ["id"])
-    table.replace(spark.range(3), batch=0)
-    commits = Path(table.path, "_commits")
-    first = (commits / "1").read_text()
-    for number in range(2, 3_001):
-        (commits / str(number)).write_text(first.replace('"batch": 0', f'"batch": {number}'))
-    probes, exists = [], Location.exists
-    monkeypatch.delattr(Location, "names")
-    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
-    assert table.holds_batch(3_000) and len(probes) < 30
-
-
 def test_a_replaced_partition_may_become_empty(spark, output):
     table = output.table("Years")
     rows = spark.createDataFrame([(2, "a"), (22, "b"), (3, "c")], "year int, value string")
