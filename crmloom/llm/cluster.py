@@ -1,19 +1,14 @@
 """What the operators need from a cluster: durable intermediate tables, shared files, their code."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-import crmloom
 from crmloom.session import default_settings
-from crmloom.sources.files import Location
-from crmloom.sources.scratch import materialize, scratch_folder
+from crmloom.sources.scratch import materialize
+from crmloom.workers import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,26 +38,11 @@ def prepare_workers(spark: SparkSession) -> None:
 
     The bound stays set, as results are computed later. One that the session has already is kept.
     """
-    _ship_library(spark)
+    ship_library(spark)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
 
 
-@lru_cache(maxsize=1)
-def _ship_library(spark: SparkSession) -> None:
-    package = Path(crmloom.__file__).parent
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in sorted(package.rglob("*.py")):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Location(spark, scratch_folder(spark, "library"))
-    target = folder / f"{Path(folder.path).name}.zip"
-    target.publish(archive.getvalue())
-    spark.sparkContext.addPyFile(target.uri())
-
-
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path by which a task reaches an absolute address as Spark spells it."""
     if uri.startswith("file:"):
