@@ -48,13 +48,12 @@ def mark_toxic_words(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_documents: int = 30_000,
-    max_cues: int = 100_000,
 ) -> DataFrame:
     """Turn ``labels`` (``doc_id``, ``toxic`` 0 or 1) into examples: ``text`` and ``spans``.
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of their id. In the
     toxic ones, the words that hold a *cue* are marked: a word or stem that keeps to toxic
-    documents. At most ``max_cues`` are used, the best attested.
+    documents. Every cue in that sample counts.
 
     Null labels and ids are ignored. An id that is labelled both ways counts as toxic.
     """
@@ -63,7 +62,7 @@ def mark_toxic_words(
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = texts_of(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
     labelled = stage(labelled.select("text_hash", "text", "toxic"), "labelled")
-    cues = _toxic_cues(labelled, max_cues)
+    cues = _toxic_cues(labelled)
 
     def mark(batches: Batches) -> Batches:
         for block in small_blocks(batches):
@@ -114,7 +113,7 @@ def score_toxicity(
 
     A span is a run of words that are each more likely toxic than not, as character offsets. The
     score weighs the marginals of all words against the text's length. A text without words, or a
-    null one, scores 0.
+    null one, scores 0. A text is one chain however long it is, held in some 60 bytes per character.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -243,7 +242,7 @@ def _spans(words: Words, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
 
 
 @frees_scratch
-def _toxic_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
+def _toxic_cues(labelled: DataFrame) -> np.ndarray:
     """The forms that keep to toxic documents beyond doubt, or that explain several of them best.
 
     A form's support is the number of different neighbours it has in toxic documents, so the copies
@@ -266,7 +265,7 @@ def _toxic_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
     )
     needed = best.groupBy("cue").count().where("count > 1").select("cue.*")
     cues = suspects.where(chance <= _CERTAIN).union(needed)
-    return cues.orderBy(support.desc(), "form").limit(max_cues).toArrow()["form"].to_numpy()
+    return cues.select("form").toArrow()["form"].to_numpy()
 
 
 def _first_uses(words: Words) -> tuple[np.ndarray, np.ndarray]:
