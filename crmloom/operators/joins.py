@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A block of the membership filter has eight 64-bit words, and a key sets one bit in each of them.
 _BLOCK_WORDS = [f"_word{number}" for number in range(8)]
 KEYS_PER_BLOCK = 32
+# These cost little, and make a filter of few keys all but exact.
+_SPARE_BLOCKS = 1 << 10
 # Bounds the filter's broadcast: its bits take 128 MB at most.
 MAX_FILTER_BLOCKS = 1 << 21
 # Blocks that hold this many keys would let two thirds of all rows through.
@@ -87,7 +89,7 @@ def split_by_membership(
     at 100 million one in 100. Beyond 400 million no filter is built, and all rows may occur.
     """
     count = members.count()
-    blocks = min(count // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+    blocks = min(count // KEYS_PER_BLOCK + _SPARE_BLOCKS, MAX_FILTER_BLOCKS)
     if count > blocks * _USELESS_FROM:
         return rows, rows.limit(0)
     block = F.expr(f"pmod(xxhash64({key}), {blocks})")
