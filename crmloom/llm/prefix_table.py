@@ -3,82 +3,154 @@
 Two tokens are *compatible* if the merges, run on their joined text, give just those two. A sequence
 of tokens is the encoding of its text exactly when all neighbours are compatible (Berglund and van
 der Merwe, 2023). So of the tokens that end a prefix, only one is compatible with the last token of
-the shorter prefix before it. An Aho-Corasick automaton lists those tokens.
+the shorter prefix before it. An Aho-Corasick automaton lists those tokens, longest first.
+
+Many segments of UTF-8 text step through the automaton side by side.
 """
 
-import math
 from collections.abc import Iterator, Mapping
-from functools import cache, lru_cache
-from itertools import pairwise
-from typing import NamedTuple
+from functools import cache
+from itertools import groupby, pairwise
 
-import ahocorasick
+import numpy as np
 
-_REMEMBERED_PAIRS = 1 << 17
+# Tokens are numbered from 1. This stands for a byte of a character that is no token.
+NO_TOKEN = 0
+_VERDICT_BITS = 20
+# Fewer segments than this are quicker one by one.
+_FEWEST_SIDE_BY_SIDE = 32
 
 
-class _Step(NamedTuple):
-    """A token on its way to being merged: its outermost parts, and its next merge's score."""
+class PrefixTable:
+    """Splits text as repeated merging would: the pair of highest score first, leftmost on ties.
 
-    first: str
-    last: str
-    next_score: float
+    Every character of a token must be a token itself.
+    """
 
+    def __init__(self, scores: Mapping[str, float]) -> None:
+        numbers = {token: number for number, token in enumerate(scores, 1)}
+        self._lengths = np.array([1, *(len(token.encode()) for token in scores)])
+        merges = {
+            numbers[token[:at]] << 32 | numbers[token[at:]]: score
+            for token, score in scores.items()
+            for at in range(1, len(token))
+            if token[:at] in numbers and token[at:] in numbers
+        }
+        self._merges, self._merge_scores = map(np.array, zip(*sorted(merges.items())))
+        self._verdicts = np.full(1 << _VERDICT_BITS, -1)
 
-class PrefixTable:
-    """Splits text as repeated merging would: the pair of highest score first, leftmost on ties."""
+        # Each step of a token's making has its outermost parts, and the score of its next merge.
+        steps, first_steps, reachable = [(NO_TOKEN, NO_TOKEN, -np.inf)], [0], {}
+        for token, number in numbers.items():
+            first_steps.append(len(steps))
+            steps += ((numbers[a], numbers[z], score) for a, z, score in _making(token, scores))
+            if steps[-1][0] == number:
+                reachable[token.encode()] = number
+        self._first_steps = np.array(first_steps)
+        self._heads, self._tails, self._next_scores = map(np.array, zip(*steps))
+        self._moves, self._longest, self._shorter = _automaton(reachable, len(self._lengths))
+        self._is_cut = np.ones(1 << 16, bool)
+        self._is_cut[[a << 8 | b for token in scores for a, b in pairwise(token.encode())]] = False
 
-    def __init__(self, scores: Mapping[str, float]) -> None:
-        self._scores = scores
-        self._automaton = ahocorasick.Automaton()
-        for token in scores:
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
-        self._steps = cache(self._merge_alone)
-        self._is_compatible = lru_cache(_REMEMBERED_PAIRS)(self._stays_apart)
-
-    def tokens_backwards(self, text: str) -> Iterator[str]:
-        """The tokens of ``text`` from last to first. An unknown character stands alone."""
-        last_tokens, end = self._last_tokens(text), len(text)
-        while end:
-            token = last_tokens[end] or text[end - 1]
-            end -= len(token)
-            yield token
-
-    def _last_tokens(self, text: str) -> list[str | None]:
-        """For each length of prefix its last token; none if it ends in an unknown character."""
-        table, is_compatible = [None] * (len(text) + 1), self._is_compatible
-        for last_char, token in self._automaton.iter(text):
-            end = last_char + 1
-            if table[end] is None and is_compatible(table[end - len(token)], token):
-                table[end] = token
+    def can_cut(self, content: np.ndarray) -> np.ndarray:
+        """Between each two bytes: whether no token holds them side by side."""
+        return self._is_cut[content[:-1].astype(np.uint16) << 8 | content[1:]]
+
+    def tokens(self, content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the segments between ``bounds``, and the position of each one's last byte.
+
+        They are recovered backwards from the end of each segment.
+        """
+        table, is_end = self._last_tokens(content, bounds), np.zeros(len(content), bool)
+        starts, ends = bounds[:-1], bounds[1:] - 1
+        while len(ends):
+            is_end[ends] = True
+            ends = ends - self._lengths[table[ends]]
+            goes_on = np.flatnonzero(ends >= starts)
+            starts, ends = starts[goes_on], ends[goes_on]
+        ends = np.flatnonzero(is_end)
+        return table[ends], ends
+
+    def _last_tokens(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """At each byte, the last token of its segment's prefix up to there."""
+        table, starts, ends = np.zeros(len(content), np.int64), bounds[:-1], bounds[1:]
+        states, offset = np.zeros(len(starts), np.int64), 0
+        while len(starts) >= _FEWEST_SIDE_BY_SIDE:
+            at = starts + offset
+            states = self._moves[states << 8 | content[at]]
+            candidates = self._longest[states]
+            while len(at):
+                table[at], lengths = candidates, self._lengths[candidates]
+                before = table[at - lengths] * (lengths <= offset)
+                failed = np.flatnonzero(~self._are_compatible(before, candidates))
+                at, candidates = at[failed], self._shorter[candidates[failed]]
+            offset += 1
+            goes_on = np.flatnonzero(starts + offset < ends)
+            starts, ends, states = starts[goes_on], ends[goes_on], states[goes_on]
+        for start, end, state in zip(starts, ends, states):
+            self._finish_alone(content[start:end], table[start:end], offset, state)
         return table
 
-    def _stays_apart(self, left: str | None, right: str) -> bool:
+    def _finish_alone(self, segment: np.ndarray, table: np.ndarray, done: int, state: int) -> None:
+        fits = cache(lambda *pair: self._are_compatible(*np.array([pair]).T)[0])
+        arrays = self._moves, self._longest, self._shorter, self._lengths, table
+        moves, longest, shorter, lengths, last_tokens = map(memoryview, arrays)
+        for at, byte in enumerate(segment[done:].tobytes(), done):
+            state = moves[state << 8 | byte]
+            token = longest[state]
+            while lengths[token] <= at and not fits(last_tokens[at - lengths[token]], token):
+                token = shorter[token]
+            last_tokens[at] = token
+
+    def _are_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A pair is tested when it is first met, and remembered until another takes its slot."""
+        pairs, slots = left << 32 | right, (left * 0x9E377 + right) & (len(self._verdicts) - 1)
+        verdicts = self._verdicts[slots]
+        new = np.flatnonzero(verdicts >> 1 != pairs)
+        tested = pairs[new] << 1 | self._stay_apart(left[new], right[new])
+        verdicts[new] = self._verdicts[slots[new]] = tested
+        return verdicts & 1 == 1
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Replay the merges of both tokens in order, and see that none would join their edges."""
-        if not self._steps(right) or left is None:
-            return bool(self._steps(right))
-        left_steps, right_steps = iter(self._steps(left)), iter(self._steps(right))
-        before, behind = next(left_steps), next(right_steps)
-        while True:
-            across = self._scores.get(before.last + behind.first, -math.inf)
-            if across > before.next_score and across >= behind.next_score:
-                return False
-            if before.next_score == behind.next_score == -math.inf:
-                return True
-            if before.next_score >= behind.next_score:
-                before = next(left_steps)
-            else:
-                behind = next(right_steps)
-
-    def _merge_alone(self, token: str) -> list[_Step]:
-        """The steps from a token's characters to itself; none if the merges never get there."""
-        parts, steps = list(token), []
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (best := max(scores)) == -math.inf:
-                return []
-            steps.append(_Step(parts[0], parts[-1], best))
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*steps, _Step(token, token, -math.inf)]
+        apart, unsettled = np.ones(len(left), bool), np.arange(len(left))
+        left, right = self._first_steps[left], self._first_steps[right]
+        while len(unsettled):
+            edges = self._tails[left] << 32 | self._heads[right]
+            merge = self._merges.searchsorted(edges, side="right") - 1
+            across = np.where(self._merges[merge] == edges, self._merge_scores[merge], -np.inf)
+            before, behind = self._next_scores[left], self._next_scores[right]
+            apart[unsettled] = (across <= before) | (across < behind)
+            goes_on = apart[unsettled] & (np.maximum(before, behind) > -np.inf)
+            left, right = (left + (before >= behind))[goes_on], (right + (before < behind))[goes_on]
+            unsettled = unsettled[goes_on]
+        return apart
+
+
+def _making(token: str, scores: Mapping[str, float]) -> Iterator[tuple[str, str, float]]:
+    """Merge a token's characters as far as they go. Before each merge and at the end, give the
+    first and last part and the score of the next merge."""
+    parts, best = list(token), 0.0
+    while best > -np.inf:
+        joins = [scores.get(left + right, -np.inf) for left, right in pairwise(parts)] or [-np.inf]
+        best = max(joins)
+        yield parts[0], parts[-1], best
+        at = joins.index(best)
+        parts[at : at + 2] = ["".join(parts[at : at + 2])]
+
+
+def _automaton(tokens: Mapping[bytes, int], size: int) -> tuple[np.ndarray, ...]:
+    """The moves by state and byte, each state's longest token, and each token's longest suffix."""
+    prefixes = {token[:end] for token in tokens for end in range(len(token) + 1)}
+    states = {prefix: state for state, prefix in enumerate(sorted(sorted(prefixes), key=len))}
+    moves, fallback = np.zeros((len(states), 256), np.int32), np.zeros(len(states), np.int32)
+    longest, shorter = np.full(len(states), NO_TOKEN), np.full(size, NO_TOKEN)
+    for _, level in groupby(filter(None, states), len):
+        links = [(states[p[:-1]], p[-1], states[p], tokens.get(p, NO_TOKEN)) for p in level]
+        parent, byte, state, own = np.array(links).T
+        fallback[state] = moves[parent, byte]
+        moves[parent, byte] = state
+        moves[state] = moves[fallback[state]]
+        shorter[own] = longest[fallback[state]]
+        longest[state] = np.where(own == NO_TOKEN, longest[fallback[state]], own)
+    return moves.ravel(), longest, shorter

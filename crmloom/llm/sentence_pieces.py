@@ -1,11 +1,10 @@
 """Encoding texts into the ids of a SentencePiece BPE model, and decoding them again.
 
-No piece reaches from a word into the blanks after it. So a task cuts a block of texts there, fills
-one prefix table per distinct segment, and gathers the ids with Arrow. Nothing is shuffled, and only
-the model is broadcast.
+A task cuts a block of texts wherever no piece could reach across, fills one prefix table per
+distinct segment, and gathers the ids with Arrow. Nothing is shuffled, and only the model is
+broadcast.
 """
 
-from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -20,20 +19,19 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from crmloom.functions.columns import distinct_names
 from crmloom.llm.cluster import Batches, map_batches, prepare_workers
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, column, texts_of
-from crmloom.llm.prefix_table import PrefixTable
+from crmloom.llm.prefix_table import NO_TOKEN, PrefixTable
 from crmloom.llm.words import as_lists, as_strings, blocks, with_columns
 from crmloom.sources.files import Location
 
 _Kind = ModelProto.SentencePiece
 # The character by which pieces spell a blank.
 _BLANK_MARK = "▁"
-_REMEMBERED_SEGMENTS, _REMEMBERED_LENGTH = 1 << 17, 32
 
 
 def load_piece_model(spark: SparkSession, model_file: str) -> Broadcast:
     """Send a ``.model`` file to the executors.
 
-    It must be a BPE model with byte fallback that splits at blanks and does not normalise.
+    It must be a BPE model with byte fallback that does not normalise text.
     """
     content = Location(spark, model_file).read_bytes()
     _check_supported(ModelProto.FromString(content))
@@ -46,7 +44,7 @@ def encode_pieces(
     """Give every row its ``doc_id``, ``text_hash`` and the ``ids`` that sentencepiece gives it.
 
     No begin or end id is added. A null or empty text has no ids, and repeated rows are encoded
-    alike. A text is encoded whole however long it is, in some 30 bytes of memory per character.
+    alike. A text is encoded whole however long it is, in some 15 bytes of memory per character.
     """
 
     def encode(batches: Batches) -> Batches:
@@ -76,15 +74,16 @@ def decode_pieces(rows: DataFrame, model: Broadcast, ids_col: str = "ids") -> Da
 
 
 class _Codec:
-    """One model's tables, and the ids of the segments that were met last."""
+    """One model's tables, which a worker builds once."""
 
     def __init__(self, model: ModelProto) -> None:
         self._adds_blank = model.normalizer_spec.add_dummy_prefix
-        self._ids, self._byte_ids, scores, surfaces = {}, {}, {}, []
+        self._byte_ids, token_ids, scores, surfaces = np.zeros(256, np.int32), [NO_TOKEN], {}, []
         for number, entry in enumerate(model.pieces):
             token, surface = entry.piece.replace(_BLANK_MARK, " "), b""
             if entry.type == _Kind.NORMAL:
-                self._ids[token], scores[token], surface = number, entry.score, token.encode()
+                scores[token], surface = entry.score, token.encode()
+                token_ids.append(number)
             elif entry.type == _Kind.BYTE:
                 surface = bytes([int(token.strip("<>"), 16)])
                 self._byte_ids[surface[0]] = number
@@ -99,21 +98,18 @@ class _Codec:
         self._surfaces = pa.array([*surfaces, *openings, "�".encode()])
         self._is_visible = np.array(list(map(bool, surfaces)))
         self._byte_of = np.zeros(len(surfaces), np.uint8)
-        self._byte_of[list(self._byte_ids.values())] = list(self._byte_ids)
-        self._table = PrefixTable(scores)
-        self._remembered_ids = lru_cache(_REMEMBERED_SEGMENTS)(self._segment_ids)
+        self._byte_of[self._byte_ids] = np.arange(256)
+        self._table, self._token_ids = PrefixTable(scores), np.int32(token_ids)
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text."""
         segments, text_bounds = self._segments(texts)
         distinct = segments.dictionary_encode()
-        coded = [
-            self._remembered_ids(one) if len(one) <= _REMEMBERED_LENGTH else self._segment_ids(one)
-            for one in distinct.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids = np.frombuffer(b"".join(coded), np.intc)
-        by_segment = as_lists(ids, np.cumsum([0, *map(len, coded)]) // ids.itemsize)
-        by_segment = by_segment.take(distinct.indices)
+        bounds = np.append(0, np.cumsum(pc.binary_length(distinct.dictionary)))
+        content = np.frombuffer(distinct.dictionary.buffers()[-1], np.uint8, bounds[-1])
+        tokens, ends = self._table.tokens(content, bounds)
+        ids = np.where(tokens == NO_TOKEN, self._byte_ids[content[ends]], self._token_ids[tokens])
+        by_segment = as_lists(ids, np.searchsorted(ends, bounds)).take(distinct.indices)
         return as_lists(by_segment.values, by_segment.offsets.to_numpy()[text_bounds])
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
@@ -128,26 +124,16 @@ class _Codec:
         return pc.binary_join(as_lists(self._surfaces.take(ids), bounds), b"").cast(pa.string())
 
     def _segments(self, texts: Sequence[str]) -> tuple[pa.StringArray, np.ndarray]:
-        """The words of ``texts``, each with the blanks before it, and where each text's begin."""
+        """The segments of ``texts``, and the number of each text's first."""
         opening = " " * self._adds_blank
         spelled = [(text and opening + text.replace(_BLANK_MARK, " ")).encode() for text in texts]
         origins, content = np.cumsum([0, *map(len, spelled)]), b"".join(spelled)
-        is_blank = np.frombuffer(content, np.uint8) == ord(" ")
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = is_blank[1:] & ~is_blank[:-1]
+        is_cut[1:-1] = self._table.can_cut(np.frombuffer(content, np.uint8))
         is_cut[origins] = True
         cuts = np.flatnonzero(is_cut)
         return as_strings(content, cuts), np.searchsorted(cuts, origins)
 
-    def _segment_ids(self, segment: str) -> bytes:
-        ids = array("i")
-        for token in self._table.tokens_backwards(segment):
-            if token in self._ids:
-                ids.append(self._ids[token])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in reversed(token.encode()))
-        return ids[::-1].tobytes()
-
     def _stray_bytes(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Which ids are bytes that form no character with the bytes around them in their text."""
         raw = np.insert(self._byte_of[ids], bounds, 0)
@@ -162,13 +148,12 @@ def _codec(content: bytes) -> _Codec:
 
 def _check_supported(model: ModelProto) -> None:
     normalizer, kinds = model.normalizer_spec, {entry.type for entry in model.pieces}
+    pieces = {entry.piece for entry in model.pieces if entry.type == _Kind.NORMAL}
     faults = {
         "is not BPE": model.trainer_spec.model_type != TrainerSpec.BPE,
         "has no byte fallback": not model.trainer_spec.byte_fallback,
         "has user-defined or unused pieces": kinds & {_Kind.USER_DEFINED, _Kind.UNUSED},
-        "has pieces that span words": any(
-            _BLANK_MARK in entry.piece.lstrip(_BLANK_MARK) for entry in model.pieces
-        ),
+        "lacks characters of its own pieces": set("".join(pieces)) - pieces,
         "normalises text": normalizer.precompiled_charsmap
         or normalizer.remove_extra_whitespaces
         or not normalizer.escape_whitespaces

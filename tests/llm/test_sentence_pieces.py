@@ -5,6 +5,7 @@ import random
 from itertools import pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
@@ -41,10 +42,11 @@ def test_the_table_equals_merging_for_any_scores(seed):
     draw = random.Random(seed)
     longer = ["".join(letters) for size in (2, 3, 4, 5) for letters in product("ab", repeat=size)]
     scores = {token: draw.randrange(6) for token in ["a", "b", *draw.sample(longer, 35)]}
-    table = PrefixTable(scores)
-    for _ in range(300):
-        content = "".join(draw.choices("ab?", [9, 9, 1], k=draw.randrange(30)))
-        assert list(table.tokens_backwards(content))[::-1] == merged(list(content))
+    segments = ["".join(draw.choices("ab?", [9, 9, 1], k=draw.randint(1, 40))) for _ in range(300)]
+    content = np.frombuffer("".join(segments).encode(), np.uint8)
+    tokens, _ = PrefixTable(scores).tokens(content, np.cumsum([0, *map(len, segments)]))
+    expected = [token for segment in segments for token in merged(list(segment))]
+    assert np.array(["?", *scores])[tokens].tolist() == expected
 
 
 def test_ids_and_round_trips_equal_the_librarys(spark, model_file, library):
