@@ -18,6 +18,8 @@ BLOCK_BYTES = 1 << 21
 _ROW_BYTES = 1 << 10
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+# Modulo 2**64, long Thue-Morse patterns collide under every base. Longer ranges go to xxHash.
+_LONGEST_POLYNOMIAL = 64
 
 
 def blocks(batches: Batches, limit: int = BLOCK_BYTES) -> Batches:
@@ -108,10 +110,10 @@ def letters_and_digits() -> np.ndarray:
 
 
 class RangeHashes:
-    """Polynomial prefix sums, which give a 64-bit hash of any range of values in constant time."""
+    """Polynomial prefix sums, which give a 64-bit hash of any short range in constant time."""
 
     def __init__(self, values: np.ndarray) -> None:
-        size = len(values)
+        self._values, size = values, len(values)
         coarse, fine = _power_tables(_BASE, size)
         self._sums = np.outer(coarse, fine).ravel()[: size + 1]
         self._sums[0] = 0
@@ -122,7 +124,11 @@ class RangeHashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hash of ``values[start:end]`` for each pair, whatever the position of the range."""
         to_origin = self._coarse[starts >> 8] * self._fine[starts & 255]
-        return scramble((self._sums[ends] - self._sums[starts]) * to_origin)
+        hashes = scramble((self._sums[ends] - self._sums[starts]) * to_origin)
+        long = np.flatnonzero(ends - starts > _LONGEST_POLYNOMIAL)
+        ranges = (self._values[start:end] for start, end in zip(starts[long], ends[long]))
+        hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, ranges), np.uint64)
+        return hashes
 
 
 class Words:

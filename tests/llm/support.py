@@ -28,6 +28,11 @@ def text(seed, count):
     return " ".join(prose(seed, count))
 
 
+def thue_morse(*pair):
+    """A pattern of two values that has the same polynomial hash as its mirror image."""
+    return [pair[at.bit_count() % 2] for at in range(2_048)]
+
+
 def odd_rows():
     """Null, empty, blank and very long texts, null ids, an id used twice and a repeated row."""
     return [
