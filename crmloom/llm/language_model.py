@@ -2,8 +2,8 @@
 
 The model grows with the corpus, so no machine holds it. Trigrams are sharded by a hash of their
 last two words, which spreads even the commonest word over all shards. Each shard is one trie file.
-Both to train and to score, a task sorts the trigrams of a block of text and sends each shard one
-compressed parcel. A scoring task maps only the shard that its parcels ask for.
+Both to train and to score, trigrams travel to their shard in parcels (see ``crmloom.llm.parcels``).
+A scoring task maps only the shard that its parcels ask for.
 """
 
 import math
@@ -14,31 +14,29 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmloom.functions.columns import or_zero
 from crmloom.llm import ngram_trie
-from crmloom.llm.cluster import Batches, file_system, map_batches, map_file, stage
+from crmloom.llm.cluster import BATCH_BYTES, Batches, file_system, map_batches, map_file, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
 from crmloom.llm.ngram_trie import BOUNDARY, Trie
 from crmloom.llm.ngrams import add_counts, key_starts, sort_keys
+from crmloom.llm.parcels import FAN_OUT, PARCELS, RECORDS_AT_ONCE, Route, by_address
 from crmloom.llm.vocabulary import Lexicon, count_tokens, number_tokens, tokens_of
-from crmloom.llm.words import as_lists, blocks, pieces, run_starts, scramble, with_columns
+from crmloom.llm.words import as_lists, blocks, pieces, scramble, with_columns
 from crmloom.operators.reshape import stack
 from crmloom.sources.files import Location
-from crmloom.sources.scratch import frees_scratch, scratch_folder
+from crmloom.sources.scratch import frees_scratch, release, scratch_folder
 
 # A shard is built from about this many tokens, in some 120 bytes of memory for each.
 TOKENS_PER_SHARD = 1_500_000
 # Texts are scored in this many turns, so that only a part of all requests is on disk at a time.
 WAVES = 2
-_LOOKUPS_AT_ONCE = 300_000
 # Gains are added up as whole multiples of this, so that no sum depends on the order of its terms.
 _GAIN_UNIT = 2.0**-16
+_TEXT, _TEXT_SCHEMA = [*IDENTITY, "trains"], f"{IDENTITY_SCHEMA}, trains boolean"
 
 
 @dataclass(frozen=True)
@@ -69,58 +67,86 @@ def train_language_model(
     text. Nothing is pruned. Repeated rows count each time; a null text is just an end token.
     Without a ``folder``, the model lasts as long as the application.
     """
-    spark, texts = docs.sparkSession, texts_of(docs, id_col, text_col)
+    texts = texts_of(docs, id_col, text_col, F.lit(True).alias("trains"))
+    model = _write_vocabulary(texts, folder)
+    _write_tries(_encode(texts, model), model)
+    return model
+
+
+@frees_scratch
+def score_texts(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Give every row the log10 probability of its text, as ``score``, and its ``perplexity``.
+
+    Beside them stand ``doc_id``, ``text_hash``, ``n_tokens``, ``n_known`` (tokens seen in training)
+    and ``base_score``, the log10 probability under unigram counts with a half added to each. A null
+    or empty text is one end token. A model trained on nothing gives every text the score 0. A text
+    is scored whole however long it is, in some 15 bytes of memory per character.
+    """
+    texts = texts_of(docs, id_col, text_col, F.lit(False).alias("trains"))
+    return _score(_encode(texts, model), model)
+
+
+def train_and_score(
+    docs: DataFrame,
+    trains: Column,
+    folder: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[LanguageModel, DataFrame]:
+    """Train on the rows for which ``trains`` holds and score all rows, encoding each text once."""
+    texts = texts_of(docs, id_col, text_col, trains.alias("trains"))
+    model = _write_vocabulary(texts.where("trains"), folder)
+    encoded = _encode(texts, model)
+    _write_tries(encoded.where("trains"), model)
+    scores = _score(encoded, model)
+    release(encoded)
+    return model, scores
+
+
+@frees_scratch
+def _write_vocabulary(texts: DataFrame, folder: str | None) -> LanguageModel:
+    spark = texts.sparkSession
     folder = Location(spark, folder or scratch_folder(spark, "language-model")).uri()
     number_tokens(stage(count_tokens(texts), "token-counts")).write.parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    summary = Lexicon.of(vocabulary)
-    lexicon = spark.sparkContext.broadcast(summary)
-    shards = max(math.ceil(summary.tokens / TOKENS_PER_SHARD), 1)
+    lexicon = Lexicon.of(vocabulary)
+    shards = max(math.ceil(lexicon.tokens / TOKENS_PER_SHARD), 1)
+    return LanguageModel(folder, vocabulary, spark.sparkContext.broadcast(lexicon), shards)
+
+
+@frees_scratch
+def _write_tries(encoded: DataFrame, model: LanguageModel) -> None:
+    lexicon, folder = model.lexicon, model.folder
+    route = Route(4, model.shards, _pair_hash, _added_up, FAN_OUT)
 
     def send_counts(batches: Batches) -> Batches:
-        for block in _id_blocks(batches):
-            keys = _trigrams(block["ids"].flatten().to_numpy())
-            keys, counts = add_counts(keys, np.ones(keys.shape[1], np.int64))
-            parts = dict(_by_shard(keys, shards))
-            parcels = [_wrap(keys[:, part], counts[part]) for part in parts.values()]
-            yield pa.record_batch([pa.array(list(parts), pa.int32()), parcels], ["shard", "parcel"])
+        for keys, rows in _trigram_blocks(batches):
+            yield route.send(np.vstack([keys, np.ones_like(rows)]))
 
     def build_shard(batches: Batches) -> Batches:
-        shard, keys, counts = _merge_counts(batches)
-        trie = ngram_trie.build(keys, counts, lexicon.value.shares, lexicon.value.tokens)
+        shard, counted = _merge_counts(route.receive(batches))
+        unigrams = lexicon.value
+        trie = ngram_trie.build(counted[:-1], counted[-1], unigrams.shares, unigrams.tokens)
         _publish(_trie_file(folder, shard), trie)
-        sizes = {"trigrams": [len(counts)], "bytes": [trie.nbytes]}
+        sizes = {"trigrams": [counted.shape[1]], "bytes": [trie.nbytes]}
         yield pa.record_batch({"shard": [shard], **sizes})
 
+    parcels = route.relay(map_batches(encoded.select("row", "ids"), send_counts, PARCELS))
     # A shard that no trigram falls into still gets its file.
-    every_shard = spark.range(shards).select(F.col("id").cast("int"), F.lit(b""))
-    encoded = _encode(texts, vocabulary, lexicon).select("row", "ids")
-    parcels = map_batches(encoded, send_counts, "shard int, parcel binary").union(every_shard)
-    by_shard = parcels.repartitionById(shards, "shard")
+    every_shard = encoded.sparkSession.range(model.shards).selectExpr("int(id)", "0", "X''")
+    by_shard = parcels.union(every_shard).repartitionById(model.shards, "address")
     built = map_batches(by_shard, build_shard, "shard long, trigrams long, bytes long")
     stage(built, "shards").write.parquet(f"{folder}/shards")
-    return LanguageModel(folder, vocabulary, lexicon, shards)
-
-
-def score_texts(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Give every row the log10 probability of its text, as ``score``, and its ``perplexity``.
-
-    Beside them stand ``doc_id``, ``text_hash``, ``n_tokens``, ``n_known`` (tokens seen in training)
-    and ``base_score``, the log10 probability under unigram counts with a half added to each. A null
-    or empty text is one end token. A model trained on nothing gives every text the score 0.
-    """
-    texts, wave = texts_of(docs, id_col, text_col), F.pmod(F.xxhash64(*IDENTITY), WAVES)
-    return stack(_score_wave(texts.where(wave == number), model) for number in range(WAVES))
 
 
 @frees_scratch
-def _score_wave(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    encoded = _encode(texts, model.vocabulary, model.lexicon)
-    gains = stage(_context_gains(encoded.select("row", "ids"), model), "context-gains")
-    score = F.col("base_score") + or_zero("gain") * _GAIN_UNIT
-    scores = encoded.join(gains, "row", "left").select(
+def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    waves = (encoded.where(F.pmod(F.hash("row"), WAVES) == number) for number in range(WAVES))
+    gains = stack(stage(_context_gains(wave, model), "context-gains") for wave in waves)
+    score = F.col("base_score") + F.col("gain") * _GAIN_UNIT
+    scores = encoded.join(gains, "row").select(
         *IDENTITY,
         "n_tokens",
         "n_known",
@@ -132,33 +158,32 @@ def _score_wave(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 @frees_scratch
-def _encode(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> DataFrame:
+def _encode(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Per text: a ``row`` number, its token ``ids``, ``n_tokens``, ``n_known`` and ``base_score``.
 
-    The lexicon gives the ids of frequent tokens, and a join with ``vocabulary`` those of the rest.
+    The lexicon gives the ids of frequent tokens, and a join with the vocabulary those of the rest.
     """
+    lexicon = model.lexicon
 
     def encode_frequent(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            tokens, lengths = tokens_of(block)
-            ids, bounds = lexicon.value.frequent.get_indexer(tokens), np.cumsum([0, *lengths])
+        for block in blocks(batches, BATCH_BYTES):
+            distinct, codes, bounds = tokens_of(block)
+            ids = np.int32(lexicon.value.frequent.get_indexer(distinct))[codes]
             gaps = np.flatnonzero(ids < 0)
             yield with_columns(
-                block.select(IDENTITY),
-                ids=as_lists(np.int32(ids), bounds),
-                rare=as_lists(tokens[gaps], np.searchsorted(gaps, bounds)),
+                block.select(_TEXT),
+                ids=as_lists(ids, bounds),
+                rare=as_lists(distinct[codes[gaps]], np.searchsorted(gaps, bounds)),
             )
 
     def fill_gaps(batches: Batches) -> Batches:
-        for batch in batches:
-            for block in pieces(batch, batch["ids"].value_lengths().to_numpy(), _LOOKUPS_AT_ONCE):
-                yield _with_rare_ids(block, lexicon.value)
+        return (_with_rare_ids(block, lexicon.value) for block in _id_blocks(batches))
 
-    schema = f"{IDENTITY_SCHEMA}, ids array<int>, rare array<long>"
+    schema = f"{_TEXT_SCHEMA}, ids array<int>, rare array<long>"
     drafts = _stage_numbered(map_batches(texts, encode_frequent, schema), "frequent-ids")
     found = (
         drafts.select("row", F.posexplode("rare").alias("gap", "token"))
-        .join(vocabulary, "token")
+        .join(model.vocabulary, "token")
         .repartition("row")
         .groupBy("row")
         .agg(F.collect_list(F.struct("gap", "id")).alias("found"))
@@ -166,7 +191,7 @@ def _encode(texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast) -> Data
     )
     # Arrays of ids are far larger in memory than on disk, so neither side may be broadcast.
     joined = drafts.drop("rare").join(stage(found, "rare-ids").hint("merge"), "row", "left")
-    schema = f"{IDENTITY_SCHEMA}, n_tokens long, n_known long, base_score double, ids array<long>"
+    schema = f"{_TEXT_SCHEMA}, n_tokens long, n_known long, base_score double, ids array<long>"
     return _stage_numbered(map_batches(joined, fill_gaps, schema), "encoded-texts")
 
 
@@ -186,7 +211,7 @@ def _with_rare_ids(block: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
     ids[gaps] = lexicon.unseen_id
     ids[known] = block["rare_ids"].flatten().to_numpy()
     return with_columns(
-        block.select(IDENTITY),
+        block.select(_TEXT),
         n_tokens=np.diff(bounds),
         n_known=np.add.reduceat(lexicon.counts(ids) > 0, bounds[:-1], dtype=np.int64),
         base_score=np.add.reduceat(np.log10(lexicon.shares(ids)), bounds[:-1]),
@@ -194,117 +219,89 @@ def _with_rare_ids(block: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
     )
 
 
-def _id_blocks(batches: Batches) -> Batches:
-    """Cut encoded texts into blocks of consecutive rows."""
-    for batch in batches:
-        lengths, rows = batch["ids"].value_lengths().to_numpy(), batch["row"].to_numpy()
-        yield from pieces(batch, lengths, _LOOKUPS_AT_ONCE, rows - np.arange(len(rows)))
-
-
 def _context_gains(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    """By how much, in ``_GAIN_UNIT``, the contexts raise the log10 probability of each ``row``.
-
-    Requests and answers are made per block of consecutive rows, which they name by its first.
-    """
-    lexicon, shards, folder = model.lexicon, model.shards, model.folder
+    """By how much, in ``_GAIN_UNIT``, the contexts raise the log10 probability of each ``row``."""
+    lexicon, folder = model.lexicon, model.folder
+    to_shards = Route(4, model.shards, _pair_hash, _in_order, FAN_OUT)
+    to_texts = Route(2, math.ceil(model.shards / 4), _row_hash, _added_up, FAN_OUT)
 
     def ask(batches: Batches) -> Batches:
-        for block in _id_blocks(batches):
-            keys, order = sort_keys(_trigrams(block["ids"].flatten().to_numpy()))
-            text_no = block["ids"].value_parent_indices().to_numpy()[order]
-            requests = [
-                (shard, block["row"][0].as_py(), len(part), _wrap(keys[:, part], text_no[part]))
-                for shard, part in _by_shard(keys, shards)
-            ]
-            yield pa.record_batch(list(zip(*requests)), ["shard", "block", "lookups", "parcel"])
+        return (to_shards.send(np.vstack(block)) for block in _trigram_blocks(batches))
 
     def answer(batches: Batches) -> Batches:
         open_trie = lru_cache(maxsize=1)(lambda shard: Trie(map_file(_trie_file(folder, shard))))
-        for batch in batches:
-            lookups, shard = batch["lookups"].to_numpy(), batch["shard"].to_numpy()
-            for requests in pieces(batch, lookups, _LOOKUPS_AT_ONCE, shard):
-                yield _answers(requests, open_trie(requests["shard"][0].as_py()), lexicon.value)
-
-    def add_up(answers: pa.Table) -> pa.Table:
-        gains = np.bincount(pc.list_flatten(answers["text_no"]), pc.list_flatten(answers["gain"]))
-        rows = answers["block"][0].as_py() + np.arange(len(gains))
-        return pa.table({"row": rows, "gain": np.int64(gains)})
-
-    requests = map_batches(encoded, ask, "shard long, block long, lookups long, parcel binary")
-    # Any task can map any shard, so adaptive execution may split the requests to a hot one.
-    by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = map_batches(by_shard, answer, "block long, text_no array<int>, gain array<long>")
-    return answers.groupBy("block").applyInArrow(add_up, "row long, gain long")
-
-
-def _answers(requests: pa.RecordBatch, trie: Trie, lexicon: Lexicon) -> pa.RecordBatch:
-    """For each request to one shard, the texts that it is about and their sums of gains."""
-    keys, text_nos = zip(*map(_unwrap, requests["parcel"].to_pylist()))
-    keys, order = sort_keys(np.hstack(keys))
-    firsts, gains = key_starts(keys), np.empty(len(order))
-    distinct_gains = trie.log_gains(keys.take(firsts, axis=1), lexicon.shares, lexicon.tokens)
-    gains[order] = np.rint(distinct_gains / _GAIN_UNIT).repeat(np.diff(firsts, append=len(order)))
-    sums = list(map(np.bincount, text_nos, np.split(gains, np.cumsum(requests["lookups"]))))
-    texts = list(map(np.flatnonzero, sums))
-    bounds = np.cumsum([0, *map(len, texts)])
-    return with_columns(
-        requests.select(["block"]),
-        text_no=as_lists(np.int32(np.concatenate(texts)), bounds),
-        gain=as_lists(np.int64(np.concatenate(list(map(np.take, sums, texts)))), bounds),
-    )
+        for shard, requests in to_shards.receive(batches):
+            yield to_texts.send(_answers(requests, open_trie(shard), lexicon.value))
 
+    def add_up(batches: Batches) -> Batches:
+        for _, answers in to_texts.receive(batches):
+            yield pa.record_batch(list(_added_up(answers)), ["row", "gain"])
 
-def _trigrams(ids: np.ndarray) -> np.ndarray:
-    """The packed trigram that ends at each token of whole texts laid end to end."""
-    before = np.roll(ids, 1)
-    return ngram_trie.pack(np.where(before == BOUNDARY, BOUNDARY, np.roll(before, 1)), before, ids)
+    requests = to_shards.relay(map_batches(encoded.select("row", "ids"), ask, PARCELS))
+    answers = to_texts.relay(map_batches(by_address(requests), answer, PARCELS))
+    gains = map_batches(by_address(answers), add_up, "row long, gain long")
+    return gains.groupBy("row").agg(F.sum("gain").alias("gain"))
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has any of ``keys``, with their positions in ascending order."""
-    pairs = scramble(scramble(keys[0]).view(np.int64) + keys[1])
-    shard = (pairs % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    for part in np.split(order, run_starts(shard[order]))[1:]:
-        yield int(shard[part[0]]), part
+def _answers(requests: np.ndarray, trie: Trie, lexicon: Lexicon) -> np.ndarray:
+    """For requests of a trigram and a row: that row and the trigram's gain."""
+    keys, order = sort_keys(requests[:-1])
+    firsts = key_starts(keys)
+    gains = trie.log_gains(keys.take(firsts, axis=1), lexicon.shares, lexicon.tokens)
+    units = np.rint(gains / _GAIN_UNIT).astype(np.int64)
+    return np.array([requests[-1][order], units.repeat(np.diff(firsts, append=len(order)))])
 
 
-def _merge_counts(batches: Batches) -> tuple[int, np.ndarray, np.ndarray]:
-    """A shard's number, distinct trigrams and counts. Merging as parcels come bounds the memory."""
+def _id_blocks(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from pieces(batch, batch["ids"].value_lengths().to_numpy(), RECORDS_AT_ONCE)
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.hstack, zip(*parts))
-        parts.clear()
-        return add_counts(keys, counts)
 
-    parts, unmerged = [], 0
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            parts.append(_unwrap(parcel.as_py()))
-            unmerged += len(parts[-1][1])
-            if unmerged > TOKENS_PER_SHARD:
-                parts, unmerged = [merged(parts)], 0
-    return batch["shard"][0].as_py(), *merged(parts)
+def _trigram_blocks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the packed trigram that ends at each token, and the row of its text."""
+    for block in _id_blocks(batches):
+        ids = block["ids"].flatten().to_numpy()
+        rows = block["row"].to_numpy().repeat(block["ids"].value_lengths().to_numpy())
+        before = np.roll(ids, 1)
+        first = np.where(before == BOUNDARY, BOUNDARY, np.roll(before, 1))
+        # Only a very long text is cut further.
+        parts = max(len(ids) // RECORDS_AT_ONCE, 1)
+        for *words, row in zip(*(np.array_split(one, parts) for one in (first, before, ids, rows))):
+            yield ngram_trie.pack(*words), row
 
 
-def _wrap(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Compress sorted trigrams and a small number for each. Equal bytes of a field lie together.
+def _pair_hash(records: np.ndarray) -> np.ndarray:
+    return scramble(scramble(records[0]).view(np.int64) + records[1])
 
-    The first byte tells how many bytes the largest field needs.
-    """
-    fields = np.array([np.diff(keys[0], prepend=0), keys[1], keys[2], values], "<i8")
-    width = int(fields.max()).bit_length() // 8 + 1
-    planes = fields.view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unwrap(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
-    width, content = (parcel[0], zstandard.decompress(parcel[1:])) if parcel else (1, b"")
-    fields = np.zeros((len(content) // width, 8), np.uint8)
-    for at, plane in enumerate(np.frombuffer(content, np.uint8).reshape(width, -1)):
-        fields[:, at] = plane
-    steps, w, u, values = fields.view("<i8").reshape(4, -1)
-    return ngram_trie.pack(u, np.cumsum(steps), w), values.copy()
+
+def _row_hash(records: np.ndarray) -> np.ndarray:
+    return scramble(records[0])
+
+
+def _in_order(records: np.ndarray) -> np.ndarray:
+    keys, order = sort_keys(records[:-1])
+    return np.vstack([keys, records[-1][order]])
+
+
+def _added_up(records: np.ndarray) -> np.ndarray:
+    return np.vstack(add_counts(records[:-1], records[-1]))
+
+
+def _merge_counts(arrivals: Iterator[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
+    """A shard's number and its counted trigrams. Merging as they come bounds the memory."""
+
+    def merged() -> np.ndarray:
+        records = np.hstack(parts)
+        parts.clear()
+        return _added_up(records)
+
+    parts, unmerged = [], 0
+    for shard, records in arrivals:
+        parts.append(records)
+        unmerged += records.shape[1]
+        if unmerged > TOKENS_PER_SHARD:
+            parts, unmerged = [merged()], 0
+    return shard, merged()
 
 
 def _trie_file(folder: str, shard: int) -> str:

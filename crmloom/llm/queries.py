@@ -16,7 +16,7 @@ from crmloom.llm.collocations import mine_collocations
 from crmloom.llm.corpus import IDENTITY, texts_of
 from crmloom.llm.decontamination import find_benchmark_passages, flag_contaminated
 from crmloom.llm.exact_dedup import find_exact_duplicates, text_sha256
-from crmloom.llm.language_model import score_texts, train_language_model
+from crmloom.llm.language_model import train_and_score
 from crmloom.llm.mixing import plan_mix
 from crmloom.llm.near_dedup import find_near_duplicates
 from crmloom.llm.passage_dedup import remove_repeated_passages
@@ -123,9 +123,8 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of four fifths of the corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    model = train_language_model(docs.where(~is_held_out(5)))
-    return score_texts(docs, model).select(
+    model, scores = train_and_score(read_table(spark, data_dir, "documents"), ~is_held_out(5))
+    return scores.select(
         "doc_id",
         is_held_out(5).alias("held_out"),
         "n_tokens",

@@ -5,35 +5,39 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmloom.llm.cluster import Batches, map_batches, stage
+from crmloom.llm.cluster import BATCH_BYTES, Batches, map_batches
 from crmloom.llm.ngram_trie import BOUNDARY
-from crmloom.llm.words import Words, blocks, non_blanks
+from crmloom.llm.words import blocks, hash_strings
+from crmloom.operators.positions import with_positions
 
 # Words with at least this share of all tokens are frequent, so there are at most a million of them.
 # Their ids are broadcast, and those of the other words are found by a join.
 FREQUENT_SHARE = 2.0**-20
-_END_TOKEN = 0
-# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
+# The token that ends a text is the empty word.
+_END_TOKEN = int(hash_strings(pa.array([""])).view(np.int64)[0])
 
 
-def tokens_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of the words of a block's texts, each text closed by an end token, and the
-    number of tokens per text."""
-    words = Words(block["text"].to_pylist(), non_blanks())
-    return np.insert(words.hashes.view(np.int64), words.bounds[1:], _END_TOKEN), words.counts + 1
+def tokens_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 64-bit hashes of a block's distinct tokens, which of them stands at each position, and
+    the positions at which its texts begin and end."""
+    closed = pc.binary_join_element_wise(pc.ascii_lower(block["text"]), "", " ")
+    texts = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+    tokens = texts.flatten().dictionary_encode()
+    hashes = hash_strings(tokens.dictionary).view(np.int64)
+    return hashes, tokens.indices.to_numpy(), texts.offsets.to_numpy()
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """Every distinct ``token`` with its ``count``."""
 
     def count(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            counted = np.unique(tokens_of(block)[0], return_counts=True)
-            yield pa.record_batch(list(counted), ["token", "count"])
+        for block in blocks(batches, BATCH_BYTES):
+            distinct, codes, _ = tokens_of(block)
+            yield pa.record_batch({"token": distinct, "count": np.bincount(codes)})
 
     partial = map_batches(texts.select("text"), count, "token long, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
@@ -42,12 +46,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 def number_tokens(counts: DataFrame) -> DataFrame:
     """Give each ``token`` its own ``id``: the end token first, then by descending ``count``."""
     ranked = counts.orderBy(F.col("token") != _END_TOKEN, F.desc("count"), "token")
-    placed = stage(ranked.withColumn("place", F.monotonically_increasing_id()), "ranked-tokens")
-    placed = placed.withColumn("part", F.shiftright("place", _ROW_BITS))
-    sizes = dict(placed.groupBy("part").count().collect())
-    firsts = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0)))])
-    rank = F.lit(firsts)[F.col("part").cast("int")] + F.col("place") % (1 << _ROW_BITS)
-    return placed.select("token", "count", rank.alias("id"))
+    return with_positions(ranked, "id")[0]
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,8 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crmloom.llm import elias_fano, language_model, ngram_trie, ngrams, vocabulary
-from crmloom.llm.language_model import LanguageModel, score_texts, train_language_model
-from tests.llm.support import documents, odd_rows, prose, words_of
+from crmloom.llm.language_model import (
+    LanguageModel,
+    score_texts,
+    train_and_score,
+    train_language_model,
+)
+from crmloom.llm.parcels import FAN_OUT, RECORDS_AT_ONCE, Route
+from tests.llm.support import documents, odd_rows, prose, thue_morse, words_of
+from tests.support import bag
 
 END = ""
 
@@ -41,8 +49,10 @@ def test_elias_fano_gives_back_and_finds_its_values(values, others):
     assert coded.find(np.array(targets)).tolist() == expected
 
 
-def test_scores_equal_those_of_plain_counts(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 9_000)
+@pytest.mark.parametrize("tokens, fan_out", [(9_000, 512), (3_000, 3)], ids=["direct", "relayed"])
+def test_scores_equal_those_of_plain_counts(spark, monkeypatch, tmp_path, tokens, fan_out):
+    monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", tokens)
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
     monkeypatch.setattr(vocabulary, "FREQUENT_SHARE", 0.003)
     training, unseen = [*corpus(1, 400), (1, None)], list(corpus(2, 30))
     triples = Counter(triple for _, content in training for triple in trigrams_of(content))
@@ -94,11 +104,40 @@ def test_rare_words_keep_their_own_contexts(spark, monkeypatch, configure):
     assert sorted(row.id for row in model.vocabulary.collect()) == list(range(6_003))
 
 
+def test_training_and_scoring_at_once_gives_the_same_scores(spark):
+    known, mirrored = ("".join(thue_morse(*pair)) for pair in ("ab", "ba"))
+    docs = documents(spark, [*corpus(1, 50), (2, f"\t{known} \n"), (3, mirrored), (None, "x")])
+    trains = docs.doc_id % 2 == 0
+    _, scores = train_and_score(docs, trains)
+    assert bag(scores) == bag(score_texts(docs, train_language_model(docs.where(trains))))
+    assert bag(scores.where("doc_id < 9").select("doc_id", "n_known")) == bag([(2, 2), (3, 1)])
+
+
+def trigram_route(shards):
+    return Route(4, shards, language_model._pair_hash, language_model._in_order)
+
+
+@pytest.mark.parametrize("shards, legs", [(45, 1), (2_700, 2), (90_000, 2), (9_000_000, 3)])
+def test_parcels_stay_large_however_many_shards_there_are(shards, legs):
+    route = replace(trigram_route(shards), hash_of=lambda records: records[0])
+    assert len(route.ranges) == legs
+    for leg, in_reach in enumerate([shards, *route.ranges[:-1]]):
+        block = np.random.default_rng(0).integers(0, in_reach, (4, RECORDS_AT_ONCE))
+        sent = route.send(block, leg)
+        assert len(sent) <= FAN_OUT
+        arrived = list(route.receive([sent]))
+        assert all((part[0] // route.ranges[leg] == address).all() for address, part in arrived)
+        whole = np.hstack([part for _, part in arrived])
+        assert (whole[:, np.lexsort(whole)] == block[:, np.lexsort(block)]).all()
+
+
 def test_ids_beyond_32_bits_stay_apart():
     def gains(step):
         ids = np.random.default_rng(0).integers(0, 12, (2, 3, 900)) * step
         keys, counts = ngrams.add_counts(ids[0], np.ones(900, np.int64))
-        keys, counts = language_model._unwrap(language_model._wrap(keys, counts))
+        route = trigram_route(1)
+        ((_, arrived),) = route.receive([route.send(np.vstack([keys, counts]))])
+        keys, counts = arrived[:-1], arrived[-1]
         unigrams = (lambda ids: (ids // step + 1) / 78, 900)
         trie = ngram_trie.Trie(ngram_trie.build(keys, counts, *unigrams).data)
         return trie.log_gains(ngrams.sort_keys(ids[1])[0], *unigrams).tolist()
