@@ -3,11 +3,12 @@
 Texts are cut into units, which are normalised and hashed. Equal digests are grouped over the whole
 corpus; the occurrence of the earliest document and offset stays, and the others are cut out.
 
-A passage pasted into the middle of a line changes that line's digest. So beside lines or paragraphs
-there is a second kind of unit, the *anchored window*: a fixed number of words from a point that the
-words themselves choose (winnowing; Schleimer et al., 2003). Every copy of a long enough passage
-holds the same windows, wherever it stands. Its outermost anchors may fall short of its ends, so a
-second pass hashes the window at every word just beyond them.
+A passage pasted into the middle of a line changes that line's digest. So the *window* of the
+shortest length that counts as a repeat is a unit too, at every word. To spare a row for each, a
+window chooses its *anchor*, the stretch of least hash inside it (winnowing; Schleimer et al.,
+2003), and consecutive windows with one anchor are hashed together as a *run*. Equal windows have
+equal anchors. So they either lie in equal runs, or in different runs of one anchor, and only the
+latter are compared window by window.
 """
 
 from dataclasses import dataclass
@@ -21,17 +22,25 @@ from pyspark.sql import functions as F
 from crmloom.functions.columns import or_zero
 from crmloom.llm.cluster import Batches, map_batches, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
-from crmloom.llm.words import RangeHashes, Words, blocks, non_blanks, run_starts, with_columns
+from crmloom.llm.words import (
+    RangeHashes,
+    Words,
+    non_blanks,
+    run_starts,
+    small_blocks,
+    spread,
+    with_columns,
+)
 from crmloom.operators.joins import (
     join_on,
-    salted_lookup,
     sparse_left_join,
     split_by_membership,
     with_group_totals,
 )
-from crmloom.sources.scratch import frees_scratch
+from crmloom.sources.scratch import frees_scratch, release
 
 _PLACE = [*IDENTITY, "word"]
+_EXTENT = [*_PLACE, "words", "start", "length"]
 _UNIT_SCHEMA = f"{IDENTITY_SCHEMA}, digest long, word int, words int, start int, length int"
 
 
@@ -39,15 +48,14 @@ _UNIT_SCHEMA = f"{IDENTITY_SCHEMA}, digest long, word int, words int, start int,
 class Units:
     """What is hashed, and how long a repeat must be to go.
 
-    Any repeated passage of at least ``window_words + window_gap - 1`` words is removed from end to
-    end. ``window_words=0`` hashes only whole lines or paragraphs. Adjoining repeats count together
-    towards ``min_words``; set it to 1 to remove every repeated line.
+    Adjoining repeats count together towards ``min_words``. With ``inside_lines``, every repeated
+    passage of that many words is removed from end to end, wherever it stands. Without, and with
+    ``min_words=1``, just every repeated line or paragraph is.
     """
 
     kind: Literal["line", "paragraph"] = "line"
-    window_words: int = 35
-    window_gap: int = 16
     min_words: int = 35
+    inside_lines: bool = True
 
 
 def remove_repeated_passages(
@@ -61,7 +69,8 @@ def remove_repeated_passages(
     ignored.
 
     Null, empty and blank texts have no units. A null id ranks last. Repeated rows are one document
-    and do not remove each other's text.
+    and do not remove each other's text. A text is hashed whole however long it is, in some 40 bytes
+    of memory per character.
     """
     texts = texts_of(docs, id_col, text_col)
     marked = sparse_left_join(texts, _repeated_spans(texts, units), IDENTITY)
@@ -81,92 +90,66 @@ def remove_repeated_passages(
 @frees_scratch
 def _repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
     """The ``removed_spans`` and ``removed_words`` of each document that has any."""
-    repeats = _repeats(_hash_units(texts, units))
-    cuts = stage(_all_but_earliest(repeats), "cuts")
-    if units.window_words and units.window_gap > 1:
-        margins = _hash_windows(texts, _margin_starts(repeats, cuts, units), units.window_words)
-        cuts = cuts.unionByName(_all_but_earliest(_repeats(margins)))
+    suspects = _suspects(_hash_units(texts, units), "anchor")
+    ranked = stage(_with_is_repeat(suspects, "is_run", "digest"), "ranked-units")
+    release(suspects)
+    cuts = ranked.where("is_repeat").select(*_EXTENT)
+    if units.inside_lines:
+        runs = ranked.where("is_run AND NOT is_repeat")
+        contested = with_group_totals(runs, ["anchor"], {"n": F.count("*")}, _PLACE, F.col("n") > 1)
+        windows = _suspects(_hash_windows(texts, contested, units.min_words), "digest")
+        cuts = cuts.union(_with_is_repeat(windows, "digest").where("is_repeat").select(*_EXTENT))
     return stage(_merge_spans(cuts, units.min_words), "spans")
 
 
 @frees_scratch
-def _repeats(hashed: DataFrame) -> DataFrame:
-    """The units whose digest occurs more than once."""
-    # Most units occur once. Counting first keeps their ranks out of the shuffle.
-    counted = with_group_totals(
-        stage(hashed, "units"), ["digest"], {"n": F.count("*")}, _PLACE, F.col("n") > 1
-    )
-    return stage(counted.drop("n"), "repeats")
+def _suspects(hashed: DataFrame, key: str) -> DataFrame:
+    """The units whose ``key`` occurs twice, and a few more. Only the bare keys are shuffled."""
+    hashed = stage(hashed, "units")
+    repeated = stage(hashed.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+    return stage(split_by_membership(hashed, repeated, key)[0], "suspect-units")
 
 
-def _all_but_earliest(repeats: DataFrame) -> DataFrame:
+def _with_is_repeat(hashed: DataFrame, *keys: str) -> DataFrame:
     rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), *_PLACE)
-    ranked = with_group_totals(repeats, ["digest"], {"earliest": F.min(rank)}, _PLACE)
-    return ranked.where(rank > F.col("earliest")).drop("earliest")
-
-
-def _margin_starts(repeats: DataFrame, cuts: DataFrame, units: Units) -> DataFrame:
-    """Per document, the first words (``firsts``) of the windows that could lengthen a span.
-
-    A repeat ends fewer than ``window_gap`` words beyond its outermost anchor. Where the span covers
-    less than that, the windows there are needed from every occurrence of the anchor, as any of them
-    may be the one that goes on alike.
-    """
-    word, reach = F.col("word"), units.window_gap - 1
-    after, span = word + F.col("words"), Window.partitionBy(*IDENTITY, "span_no")
-    first = F.min(word).over(span)
-    covered = {
-        "before": F.when(first > 0, word - first).otherwise(reach),
-        "behind": F.max(after).over(span) - after,
-    }
-    outermost = (
-        _number_spans(cuts)
-        .withColumns(covered)
-        .where((F.col("words") == units.window_words) & (F.least(*covered) < reach))
-        .groupBy("digest")
-        .agg(*(F.min(side).alias(side) for side in covered))
-    )
-    firsts = F.filter(
-        F.sequence(F.greatest(word - reach, F.lit(0)), word + reach),
-        lambda at: ~at.between(word - F.col("before"), word + F.col("behind")),
-    )
-    starts = (
-        salted_lookup(repeats, outermost, ["digest"], _PLACE)
-        .where(F.col("before").isNotNull())
-        .groupBy(*IDENTITY)
-        .agg(F.array_distinct(F.flatten(F.collect_list(firsts))).alias("firsts"))
-    )
-    return stage(starts, "margins")
+    ranked = with_group_totals(hashed, keys, {"earliest": F.min(rank)}, _PLACE)
+    return ranked.withColumn("is_repeat", rank > F.col("earliest")).drop("earliest")
 
 
-def _hash_windows(texts: DataFrame, starts: DataFrame, size: int) -> DataFrame:
-    """As units, the windows of ``size`` words at ``starts`` that end within their text."""
+def _hash_windows(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
+    """As units, the windows of ``size`` words that make up ``runs``."""
 
     def hash_windows(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             words = Words(block["text"].to_pylist(), non_blanks())
-            text_no = block["firsts"].value_parent_indices().to_numpy()
-            first = words.bounds[text_no] + block["firsts"].flatten().to_numpy()
-            first = first[first + size <= words.bounds[text_no + 1]]
+            starts, lengths = (field.to_numpy() for field in block["runs"].flatten().flatten())
+            starts = starts + words.bounds[:-1].repeat(block["runs"].value_lengths().to_numpy())
+            run, place = spread(lengths - size + 1)
+            first = starts[run] + place
             yield _as_units(block, words, RangeHashes(words.hashes), first, first + size)
 
-    suspects, _ = split_by_membership(texts, starts, "doc_id")
-    return map_batches(join_on(suspects, starts, IDENTITY), hash_windows, _UNIT_SCHEMA)
+    by_text = runs.groupBy(*IDENTITY).agg(F.collect_set(F.struct("word", "words")).alias("runs"))
+    by_text = stage(by_text, "contested-runs")
+    holders, _ = split_by_membership(texts, by_text, "doc_id")
+    return map_batches(join_on(holders, by_text, IDENTITY), hash_windows, _UNIT_SCHEMA)
 
 
 def _hash_units(texts: DataFrame, units: Units) -> DataFrame:
-    """Per unit: its ``digest``, first ``word``, ``words``, ``start`` and ``length``."""
+    """Per line or run: its ``digest``, first ``word``, ``words``, ``start`` and ``length``, and
+    the hash of its ``anchor``. A line is its own anchor."""
 
     def hash_units(batches: Batches) -> Batches:
-        for block in blocks(batches):
+        for block in small_blocks(batches):
             words = Words(block["text"].to_pylist(), non_blanks())
-            ranges = RangeHashes(words.hashes)
-            lines, anchors = _line_starts(words, units.kind), _anchors(words, ranges, units)
-            first = np.concatenate([lines[:-1], anchors])
-            after = np.concatenate([lines[1:], anchors + units.window_words])
-            yield _as_units(block, words, ranges, first, after)
+            ranges, starts = RangeHashes(words.hashes), _line_starts(words, units.kind)
+            lines = _as_units(block, words, ranges, starts[:-1], starts[1:])
+            yield with_columns(lines, anchor=lines["digest"], is_run=np.zeros(len(lines), bool))
+            if units.inside_lines and words.counts.max() >= units.min_words:
+                first, after, anchors = _runs(words, ranges, units.min_words)
+                runs = _as_units(block, words, ranges, first, after)
+                yield with_columns(runs, anchor=anchors, is_run=np.ones(len(runs), bool))
 
-    return map_batches(texts, hash_units, _UNIT_SCHEMA)
+    return map_batches(texts, hash_units, f"{_UNIT_SCHEMA}, anchor long, is_run boolean")
 
 
 def _as_units(
@@ -190,19 +173,19 @@ def _line_starts(words: Words, kind: str) -> np.ndarray:
     return np.union1d(np.flatnonzero(np.diff(line_no) >= breaks_needed) + 1, words.bounds)
 
 
-def _anchors(words: Words, ranges: RangeHashes, units: Units) -> np.ndarray:
-    """Of every ``window_gap`` consecutive windows in a text, the start of the one of least hash."""
-    reach = units.window_words + units.window_gap - 1
-    if not units.window_words or len(words.hashes) < reach:
-        return np.empty(0, np.int64)
-    starts = np.arange(len(words.hashes) - units.window_words + 1)
-    hashes = ranges.of(starts, starts + units.window_words).view(np.int64)
-    keyed = hashes >> 32 << 32 | starts
-    least = keyed[: len(keyed) - units.window_gap + 1].copy()
-    for shift in range(1, units.window_gap):
-        np.minimum(least, keyed[shift : shift + len(least)], out=least)
-    chosen = least[words.text_no[: len(least)] == words.text_no[reach - 1 :]] & 0xFFFFFFFF
-    return chosen[run_starts(chosen)]
+def _runs(words: Words, ranges: RangeHashes, size: int) -> tuple[np.ndarray, ...]:
+    """For each run of windows of ``size`` words: its first word, its end and its anchor's hash."""
+    choices = size // 2 + 1
+    starts = np.arange(len(words.hashes) - size + choices)
+    hashes = ranges.of(starts, starts + size - choices + 1).view(np.int64)
+    placed = hashes >> 32 << 32 | starts
+    least = placed[: len(placed) - choices + 1].copy()
+    for shift in range(1, choices):
+        np.minimum(least, placed[shift : shift + len(least)], out=least)
+    windows = np.flatnonzero(words.text_no[: len(least)] == words.text_no[size - 1 :])
+    anchors = least[windows] & 0xFFFFFFFF
+    firsts = run_starts(anchors)
+    return windows[firsts], windows[np.roll(firsts, -1) - 1] + size, hashes[anchors[firsts]]
 
 
 def _number_spans(cuts: DataFrame) -> DataFrame:
@@ -210,11 +193,8 @@ def _number_spans(cuts: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*IDENTITY).orderBy("word", "words")
     after = F.col("word") + F.col("words")
     reached = F.max(after).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        cuts.distinct()
-        .withColumn("opens", F.col("word") > reached)
-        .withColumn("span_no", F.count_if("opens").over(in_order))
-    )
+    opened = cuts.withColumn("opens", F.col("word") > reached)
+    return opened.withColumn("span_no", F.count_if("opens").over(in_order))
 
 
 def _merge_spans(repeats: DataFrame, min_words: int) -> DataFrame:
@@ -224,7 +204,7 @@ def _merge_spans(repeats: DataFrame, min_words: int) -> DataFrame:
         F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end")
     )
     return (
-        _number_spans(repeats.select(*IDENTITY, "word", "words", "start", "length"))
+        _number_spans(repeats)
         .groupBy(*IDENTITY, "span_no")
         .agg(span.alias("span"), (F.max(after) - F.min("word")).alias("span_words"))
         .where(F.col("span_words") >= min_words)

@@ -2,11 +2,12 @@
 
 import random
 import re
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 
 from crmloom.llm.passage_dedup import Units, remove_repeated_passages
-from tests.llm.support import documents, odd_rows, prose, text, words_of
+from tests.llm.support import documents, odd_rows, prose, text, thue_morse, words_of
 from tests.support import bag
 
 
@@ -21,7 +22,7 @@ def test_only_the_first_of_equal_units_stays(spark, kind, boundary):
         for unit in map(tuple, map(words_of, re.split(boundary, content))):
             expected[doc_id] += () if unit in seen else unit
             seen.add(unit)
-    units = Units(kind, window_words=0, min_words=1)
+    units = Units(kind, min_words=1, inside_lines=False)
     cleaned = remove_repeated_passages(documents(spark, reversed(rows)), units=units).collect()
     assert {row.doc_id: words_of(row.text) for row in cleaned} == expected
 
@@ -69,3 +70,45 @@ def test_passages_are_removed_to_their_true_ends(spark):
         row.doc_id: [dict(rows)[row.doc_id][start:end] for start, end in row.removed_spans]
         for row in cleaned
     } == expected
+
+
+def sequentially_cleaned(rows, size):
+    seen_lines, seen_windows = set(), set()
+    for doc_id, content in rows:
+        words = words_of(content)
+        lines = pairwise([0, *accumulate(len(words_of(line)) for line in content.split("\n"))])
+        windows = ((at, at + size) for at in range(len(words) - size + 1))
+        repeated = set()
+        for extents, seen in ((lines, seen_lines), (windows, seen_windows)):
+            for start, end in extents:
+                repeated.update(range(start, end) if tuple(words[start:end]) in seen else ())
+                seen.add(tuple(words[start:end]))
+        stretches = (list(same) for _, same in groupby(range(len(words)), repeated.__contains__))
+        kept = (at for same in stretches for at in same if at not in repeated or len(same) < size)
+        yield doc_id, [words[at] for at in kept]
+
+
+@pytest.mark.parametrize("units", [Units(), Units(min_words=6)], ids=["default", "short"])
+def test_equals_a_sequential_pass_over_every_window(spark, units):
+    draw, source = random.Random(1), prose("source", 20_000)
+
+    def part():
+        first, size = draw.randrange(len(source)), draw.choice([5, 20, 34, 35, 36, 40, 49, 120])
+        return " ".join(draw.choice([source[first : first + size]] * 9 + [["la", "li"] * size]))
+
+    rows = [(n, draw.choice([" ", "\n"]).join(part() for _ in range(3))) for n in range(150)]
+    for size in range(30, 121):
+        for doc_id in (1_000 + size, 2_000 + size):
+            rows.append((doc_id, f"{text(doc_id, 9)} {text(f'twice {size}', size)} end{doc_id}"))
+    rows += [(3_000, text(1, 20)), (3_001, text(2, 20)), (3_002, f"{text(2, 20)}\n{text(1, 20)}")]
+    cleaned = remove_repeated_passages(documents(spark, rows), units=units).collect()
+    expected = dict(sequentially_cleaned(sorted(rows), units.min_words))
+    assert {row.doc_id: words_of(row.text) for row in cleaned} == expected
+    assert all(len(expected[2_000 + size]) == 10 for size in range(35, 121))
+
+
+def test_mirrored_patterns_are_not_repeats(spark):
+    lines = [separator.join(thue_morse(*pair)) for separator in ("", " ") for pair in ("ab", "ba")]
+    units = Units(min_words=1, inside_lines=False)
+    cleaned = remove_repeated_passages(documents(spark, enumerate(lines)), units=units)
+    assert bag(cleaned.select("doc_id", "text")) == bag(enumerate(lines))
