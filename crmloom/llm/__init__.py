@@ -6,5 +6,7 @@ extra columns never clash with its own. They all treat odd rows alike:
 - Ids are whole numbers. A null text counts as an empty one, and an empty table gives no rows.
 - A result has one row per input row unless its docstring says otherwise. It carries the row's
   ``doc_id`` and a ``text_hash``, which tells apart rows whose ids are null or repeated.
-- Rows equal in both are one document listed several times, and get the same result.
+- Rows equal in both are one document listed several times, and get the same result, except that a
+  mix rounds each one's copies by itself. Where just one of them stays and they differ in other
+  columns, it may be any of them.
 """

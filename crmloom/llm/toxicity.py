@@ -113,7 +113,7 @@ def score_toxicity(
 
     A span is a run of words that are each more likely toxic than not, as character offsets. The
     score weighs the marginals of all words against the text's length. A text without words, or a
-    null one, scores 0. A text is one chain however long it is, held in some 60 bytes per character.
+    null one, scores 0. A text is one chain however long it is, held in some 45 bytes per character.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

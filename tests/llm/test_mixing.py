@@ -68,3 +68,33 @@ def test_the_mix_holds_each_copy_once(mix):
     assert bag(mixed.select("doc_id")) == bag(
         (row.doc_id,) for row in plan.collect() for _ in range(row.copies)
     )
+
+
+def test_targets_and_rates_equal_resharing_in_turns_and_bisection(spark):
+    draw = random.Random(1)
+    counts, weights = {"a": 4, "b": 25, "c": 90, "d": 200}, {"a": 4, "b": 2, "c": 3, "d": 1}
+    sizes = {source: [draw.randint(20, 200) for _ in range(n)] for source, n in counts.items()}
+    caps, targets, turns = {source: 3 * sum(own) for source, own in sizes.items()}, {}, 0
+    while remaining := sizes.keys() - targets.keys():
+        unit = (sum(caps.values()) / 3 - sum(targets.values())) / sum(map(weights.get, remaining))
+        full = {name: caps[name] for name in remaining if unit * weights[name] > caps[name]}
+        targets |= full or {name: unit * weights[name] for name in remaining}
+        turns += 1
+
+    def rates(source):
+        low, high = -1.0, 1.0
+        for _ in range(60):
+            tilt = (low + high) / 2
+            found = {size: min(3, math.exp(tilt * size)) for size in sizes[source]}
+            is_short = sum(found[size] * size for size in sizes[source]) < targets[source]
+            low, high = (tilt, high) if is_short else (low, tilt)
+        return found
+
+    texts = [("w " * size, source) for source, own in sizes.items() for size in own]
+    docs = documents(spark, ((n, *row) for n, row in enumerate(texts)), SCHEMA)
+    plan = plan_mix(docs, spark.createDataFrame(weights.items(), "source string, weight int"))
+    expected = {source: rates(source) for source in sizes}
+    assert turns == 3
+    for row in plan.collect():
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.rate == pytest.approx(expected[row.source][row.size], rel=1e-3)

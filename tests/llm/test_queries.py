@@ -1,11 +1,15 @@
 """The named corpus queries and the pipeline, on the sample tables and on empty ones."""
 
+import hashlib
+import os
 import zlib
 from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crmloom.llm import queries
@@ -89,6 +93,59 @@ def test_toxicity_is_recognised_in_held_out_texts(spark, sample):
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.75
 
 
+def test_token_counts_equal_the_librarys(spark, sample):
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    texts = column_by_id(sample, "documents", "text")
+    counts = map(len, library.encode_batch(list(texts.values()), add_special_tokens=False))
+    result = queries.token_counts(spark, sample)
+    assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
+    assert bag(result) == bag(
+        (n, len(texts[n].encode()), count, count > 2048) for n, count in zip(texts, counts)
+    )
+
+
+def test_piece_digests_equal_the_librarys(spark, sample):
+    def digest(content):
+        return hashlib.sha256(content.encode()).hexdigest()
+
+    library = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{queries.PIECE_MODEL_FILE}")
+    texts = column_by_id(sample, "documents", "text")
+    result = queries.piece_round_trips(spark, sample)
+    assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "string", "string"]
+    assert bag(result) == bag(
+        (n, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+        for n, ids in zip(texts, library.encode(list(texts.values())))
+    )
+
+
+def test_the_mix_takes_each_source_near_its_target(spark, sample):
+    mix = queries.source_mix(spark, sample).toPandas().set_index("doc_id")
+    texts = column_by_id(sample, "documents", "text")
+    assert mix["size"].to_dict() == {n: len(words_of(content)) for n, content in texts.items()}
+    assert mix.taken.dtype == "int64" and (mix.taken <= 3 * mix["size"]).all()
+    for _, own in mix.groupby("source", dropna=False):
+        assert abs(own.taken.sum() - own.target.max()) <= own["size"].max() / 2
+
+
+def test_copies_share_a_class_and_lose_their_text(spark, sample):
+    texts = column_by_id(sample, "documents", "text")
+    first = {content: n for n, content in sorted(texts.items(), reverse=True)}
+    classes = dict(queries.near_duplicates(spark, sample).select("doc_id", "class_id").collect())
+    assert all(classes[n] == classes[first[content]] <= n for n, content in texts.items())
+    left = dict(queries.repeated_passages(spark, sample).select("doc_id", "text").collect())
+    copies = [n for n, own in texts.items() if n != first[own] and len(words_of(own)) >= 35]
+    assert left.keys() == texts.keys() and copies and not any(words_of(left[n]) for n in copies)
+
+
+def test_just_the_documents_with_an_item_are_contaminated(spark, sample):
+    items = sorted(column_by_id(sample, "benchmark", "text").items())
+    flagged = queries.benchmark_contamination(spark, sample).select("doc_id", "item_ids")
+    assert dict(flagged.collect()) == {
+        n: [item_id for item_id, item in items if item in content]
+        for n, content in column_by_id(sample, "documents", "text").items()
+    }
+
+
 def test_sources_are_weighted_in_turn(spark):
     sources = spark.createDataFrame(
         [("b",), (None,), ("é",), ("B",), ("a",), ("a",)], "source string"

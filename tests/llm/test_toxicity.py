@@ -6,8 +6,10 @@ import random
 import numpy as np
 import pytest
 
+from crmloom.llm import crf, toxicity
 from crmloom.llm.crf import Crf
 from crmloom.llm.toxicity import drop_toxic, fit_toxicity, mark_toxic_words, score_toxicity
+from crmloom.llm.words import Words, letters_and_digits
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import bag
 
@@ -26,6 +28,39 @@ def test_marginals_equal_those_of_all_taggings(coupling):
     assert marginals == pytest.approx(weights @ taggings / weights.sum(), abs=1e-7)
 
 
+def test_the_gradient_equals_that_over_all_taggings(monkeypatch):
+    def surprise(point):
+        scores = taggings @ point[features[0]] + point[-1] * adjacent
+        return np.log(np.exp(scores).sum()) - scores[0b011001] + 0.05 * point @ point
+
+    features, follows = np.array([[0, 1, 2, 1, 0, 2]]), np.array([0, 1, 1, 1, 0, 1], bool)
+    taggings, losses = np.array(list(itertools.product([False, True], repeat=6))), []
+    adjacent = (taggings[:, 1:] & taggings[:, :-1] & follows[1:]).sum(axis=1)
+    monkeypatch.setattr(crf, "minimise", lambda loss, start: losses.append(loss) or start)
+    Crf.fit(features, follows, taggings[0b011001], penalty=0.1)
+    point = np.array([0.3, -1.0, 0.8, 1.5])
+    slopes = [(surprise(point + step) - surprise(point - step)) / 2e-5 for step in np.eye(4) * 1e-5]
+    value, gradient = losses[0](point)
+    assert [value, *gradient] == pytest.approx([surprise(point), *slopes], abs=1e-6)
+
+
+def test_scores_equal_those_of_all_taggings(spark):
+    def score(content):
+        features = toxicity._features(Words([content], letters_and_digits()))
+        taggings = np.array(list(itertools.product([0, 1], repeat=features.shape[1])))
+        adjacent = (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+        odds = np.exp(taggings @ weights[features].sum(axis=0) + 1.5 * adjacent)
+        marginals = odds @ taggings / odds.sum()
+        evidence = [1, np.log1p(marginals @ marginals), np.log1p(len(marginals))]
+        return 1 / (1 + np.exp(-scale @ evidence))
+
+    weights, scale = np.random.default_rng(0).normal(0, 1, crf.FEATURES), np.array([-2, 3, -0.5])
+    contents = [" ".join(prose(size, size)) for size in range(1, 11)]
+    model = toxicity.ToxicityModel(Crf(weights, 1.5), scale)
+    scored = score_toxicity(documents(spark, enumerate(contents)), model).select("doc_id", "score")
+    assert dict(scored.collect()) == pytest.approx(dict(enumerate(map(score, contents))))
+
+
 def test_the_coupling_is_learned_from_runs_of_tags():
     tags = np.repeat(np.random.default_rng(0).random(400) < 0.3, 5)
     fitted = Crf.fit(np.zeros((1, len(tags)), int), np.arange(len(tags)) > 0, tags, penalty=0.01)
