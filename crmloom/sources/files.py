@@ -74,7 +74,7 @@ class Location:
     def parquet_columns(self) -> list[str]:
         """The columns that a Parquet file's footer names."""
         parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        file = parquet.open(self._system.getConf(), self._path)
+        file = parquet.open(self.spark._jsc.hadoopConfiguration(), self._path)
         try:
             schema = file.getFileMetaData().getSchema()
             return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
