@@ -118,10 +118,10 @@ def audit_links(crm: Crm, links: Iterable[tuple[str, str]] = REPORT_LINKS) -> Da
     )
 
 
-def _hot_parents(crm: Crm, link: Link) -> HotIds | None:
-    """None for a parent that does not grow: Spark broadcasts it, so no id of it can be hot."""
+def _hot_parents(crm: Crm, link: Link) -> HotIds:
+    """A parent that does not grow needs no sample, as Spark broadcasts it unless told not to."""
     if link.parent in FIXED_SIZE_TABLES:
-        return None
+        return HotIds([], id_column(link.child))
     version = Location(crm.spark, crm.path(link.child)).modified_at(), task_count(crm[link.child])
     return _sample_hot_ids(crm.spark, crm.folder, link.child, *version)[link.column]
 

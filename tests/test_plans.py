@@ -67,14 +67,10 @@ def test_each_body_is_parsed_once(spark, sample):
     assert plan.count("from_json") == 1
 
 
-def test_the_report_joins_each_parent_once(spark, sample):
-    scans = re.findall(
-        r"FileScan parquet \[(.*?)\]",
-        final_plan(attribution.won_forecast_attribution(spark, sample)),
-    )
-    assert sum("account_name" in scan for scan in scans) == 1
-    assert sum("user_id" in scan for scan in scans) == 1
-    assert not any(re.fullmatch(r"account_id#\d+", scan) for scan in scans)
+def test_the_report_joins_each_parent_once(spark, sample, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(attribution.won_forecast_attribution(spark, sample))
+    assert plan.count("/crm_account.parquet") == plan.count("/crm_user.parquet") == 1
 
 
 def test_the_ownership_job_shuffles_only_what_it_needs(spark, sample):
