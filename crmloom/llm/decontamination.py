@@ -3,28 +3,29 @@
 Items are sorted into window sizes by their length. Windows of each size in use slide over a
 document, so closely that every passage of an item's length holds one, and are looked up in a
 multi-index of the items' own windows. The passage around each hit within the Hamming radius is then
-compared with the whole item, shingle by shingle. All of this happens where the document is read: no
-text is shuffled.
+compared with the whole item, shingle by shingle.
 
-Edits can take all of a passage's windows beyond any fixed radius. So a second scan looks up the
-shingle at every word, and the places of the shared ones give the similarity of every passage.
+A benchmark whose measured size allows it is broadcast, and all of this happens where the document
+is read. A larger one is joined by shuffle, with the same result. Either way the corpus is
+fingerprinted once, or twice if there are items of under eleven words beside longer ones.
 """
 
-import math
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmloom.llm import simhash
 from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import IDENTITY, texts_of, without
 from crmloom.llm.simhash import LONG_WINDOWS, SHORT_WINDOWS, Windows
-from crmloom.operators.joins import join_on
+from crmloom.operators.joins import join_on, salted_lookup, split_by_membership, with_group_totals
 
-# Items are broadcast in batches of about this many words. Each further batch takes another scan.
-WORDS_PER_BATCH = 100_000
+# Beyond either of these, the benchmark is not broadcast.
+BROADCAST_KEYS, BROADCAST_TEXT_BYTES = 1_500_000, 4 << 20
+# A shingle that more items hold is taken for a template, such as the stem of a question.
+TEMPLATE_ITEMS = 8
 
 
 def find_benchmark_passages(
@@ -41,9 +42,8 @@ def find_benchmark_passages(
     Gives ``doc_id``, ``text_hash``, ``item_id``, the best passage's ``similarity`` and its
     ``first_word``, counted from 0. Words are runs of letters and digits, in lower case. Similarity
     is the share of the item's shingles, each weighted by how often it occurs, that a passage of the
-    item's length holds too. Every copy that reaches ``threshold`` is found, edited or not. One with
-    a window within ``radius`` bits of the item's is aligned with the item; any other begins at its
-    first shared shingle.
+    item's length holds too. A verbatim copy is always found. An edited one that reaches
+    ``threshold`` is found if one of its windows stays within ``radius`` bits of the item's.
 
     An item shorter than a shingle must match in full. Items and documents without words match
     nothing. Repeated documents or items give one row.
@@ -51,27 +51,27 @@ def find_benchmark_passages(
     texts, length = texts_of(docs, id_col, text_col), F.size("item_words")
     items = benchmark.select("item_id", _words(F.col("text")).alias("item_words")).distinct()
     items = stage(items.withColumn("item_key", F.monotonically_increasing_id()), "benchmark")
+    items = stage(_with_templates(items, shingle_words, threshold), "benchmark-templates")
     is_long = LONG_WINDOWS.size_for(length).isNotNull()
 
     found = [texts.limit(0).selectExpr(*IDENTITY, "0L item_id", "0 first_word", "0D similarity")]
     for windows, is_served in ((LONG_WINDOWS, is_long), (SHORT_WINDOWS, ~is_long & (length > 0))):
         sized = items.where(is_served).withColumn("size", windows.size_for(length))
-        sizes, words = sized.agg(F.collect_set("size"), F.sum(length)).first()
-        in_use = replace(windows, sizes=sorted(sizes))
-        batches = math.ceil((words or 0) / WORDS_PER_BATCH)
-        for batch in range(batches):
-            batch_items = sized.where(F.pmod(F.xxhash64("item_key"), batches) == batch)
-            index = _index(batch_items, in_use, radius)
-            candidates = _within_radius(_probes(texts, in_use), index, radius)
-            found.append(_verified(candidates, batch_items, shingle_words))
-            found.append(_swept(_shared_shingles(texts, batch_items, shingle_words)))
+        spelled = F.array_join("item_words", " ")
+        sizes, text_bytes = sized.agg(F.collect_set("size"), F.sum(F.octet_length(spelled))).first()
+        if sizes:
+            in_use = replace(windows, sizes=sorted(sizes))
+            index = _index(sized, in_use, radius)
+            fits = index.count() <= BROADCAST_KEYS and text_bytes <= BROADCAST_TEXT_BYTES
+            search = _search_in_place if fits else _search_by_shuffle
+            candidates = search(texts, in_use, index, _shingled(sized, shingle_words), radius)
+            found.append(_verified(candidates, shingle_words, threshold))
 
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     return (
         reduce(DataFrame.union, found)
         .groupBy(*IDENTITY, "item_id")
         .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("first_word"))
-        .where(F.col("similarity") >= threshold)
     )
 
 
@@ -118,16 +118,54 @@ def _probes(texts: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
+def _with_templates(items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Add the starts of each item's ``template`` shingles, unless they alone make a copy of it."""
+    count = F.size("item_words") - shingle_words + 1
+    shingle = F.xxhash64(F.slice("item_words", F.col("start") + 1, shingle_words)).alias("shingle")
+    uses = (
+        items.where(count > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), count - 1)))
+        .groupBy("item_key", shingle)
+        .agg(F.collect_list("start").alias("starts"))
+    )
+    is_common = F.col("holders") > TEMPLATE_ITEMS
+    templates = (
+        with_group_totals(uses, ["shingle"], {"holders": F.count("*")}, ["item_key"], is_common)
+        .groupBy("item_key")
+        .agg(F.flatten(F.collect_list("starts")).alias("template"))
+    )
+    template = F.when(F.size("template") < threshold * count, F.col("template"))
+    return items.join(templates, "item_key", "left").withColumn("template", template)
+
+
+def _indexed_offsets(items: DataFrame, stride: int) -> DataFrame:
+    """Add the ``offsets`` of the windows to index, which include every phase of the stride.
+
+    An item of up to two windows has them all, and a longer one is tiled. Of an item with a template
+    only the windows that hold least of it are taken, as the others would meet all its documents.
+    """
+    size, last = F.col("size"), F.size("item_words") - F.col("size")
+    every = F.sequence(F.lit(0), last)
+    tiled = F.filter(every, lambda at: (last <= size) | (F.least(at % size, last - at) < stride))
+
+    def template_words(offset: Column) -> Column:
+        return F.size(F.filter("template", lambda start: start.between(offset, offset + size - 1)))
+
+    # Behind a generator, these are worked out once per item rather than once per offset.
+    shares = F.explode(F.array(F.transform(every, template_words)))
+    most = F.explode(F.array(F.array_min("shares") + stride - 1))
+    distinctive = F.filter(every, lambda at: F.get("shares", at) <= F.col("most"))
+    offsets = F.when(F.isnull("template"), tiled).otherwise(distinctive)
+    weighed = items.withColumn("shares", shares).withColumn("most", most)
+    return weighed.withColumn("offsets", offsets)
+
+
 def _index(items: DataFrame, windows: Windows, radius: int) -> DataFrame:
-    """The keys of windows that cover each item from end to end, at every phase of the stride."""
-    last = F.size("item_words") - F.col("size")
+    """One row per indexed window and ``key`` under which a near fingerprint may probe."""
     size_no = F.array_position(F.lit(windows.sizes), F.col("size")) - 1
-    offsets = F.filter(
-        F.sequence(F.lit(0), last),
-        lambda offset: F.least(offset % F.col("size"), last - offset) < windows.stride,
-    )
     printed = (
-        items.withColumns({"hashes": simhash.word_hashes("item_words"), "offsets": offsets})
+        _indexed_offsets(items, windows.stride)
+        .withColumn("hashes", simhash.word_hashes("item_words"))
         .withColumn("offset", F.explode("offsets"))
         .withColumn("prints", simhash.fingerprints("hashes", "offset", windows.sizes))
         .select("item_key", size_no.cast("int").alias("size_no"), "offset", "prints")
@@ -140,89 +178,58 @@ def _index(items: DataFrame, windows: Windows, radius: int) -> DataFrame:
     )
 
 
+def _search_in_place(
+    texts: DataFrame, windows: Windows, index: DataFrame, items: DataFrame, radius: int
+) -> DataFrame:
+    hits = _within_radius(_probes(texts, windows), F.broadcast(index), radius)
+    return hits.join(F.broadcast(items), "item_key").withColumn("passage", _passage())
+
+
+def _search_by_shuffle(
+    texts: DataFrame, windows: Windows, index: DataFrame, items: DataFrame, radius: int
+) -> DataFrame:
+    """Fingerprints travel to the index, and only the documents with a hit are read again."""
+    hits = _within_radius(_probes(texts, windows), index.hint("merge"), radius)
+    hits = stage(hits.select(*IDENTITY, "item_key", "first_word").distinct(), "benchmark-hits")
+    holders, _ = split_by_membership(texts, hits, "doc_id")
+    measured = salted_lookup(hits, items.select("item_key", "length"), ["item_key"], IDENTITY)
+    passages = join_on(holders.withColumn("words", _words(F.col("text"))), measured, IDENTITY)
+    passages = passages.select(*hits.columns, _passage().alias("passage"))
+    return salted_lookup(stage(passages, "benchmark-passages"), items, ["item_key"], IDENTITY)
+
+
 def _within_radius(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     return (
-        probes.join(F.broadcast(index), "key")
+        probes.join(index, "key")
         .where(F.expr("bit_count(prints[size_no] ^ item_print)") <= radius)
         .withColumn("first_word", F.greatest(F.col("start") - F.col("offset"), F.lit(0)))
         .select(*IDENTITY, "words", "item_key", "first_word")
     )
 
 
-def _verified(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+def _passage() -> Column:
+    return F.slice("words", F.col("first_word") + 1, F.col("length"))
+
+
+def _shingled(items: DataFrame, shingle_words: int) -> DataFrame:
     length = F.size("item_words")
-    shingled = items.select(
+    return items.select(
         "item_key",
         "item_id",
         length.alias("length"),
         _shingles(F.col("item_words"), length, shingle_words).alias("item_shingles"),
     ).withColumn("item_shingles", _numbered("item_shingles"))
-    shared = F.size(F.array_intersect("item_shingles", _numbered("shingles")))
-    return (
-        candidates.join(F.broadcast(shingled), "item_key")
-        .withColumn("passage", F.slice("words", F.col("first_word") + 1, F.col("length")))
-        .withColumn("shingles", _shingles(F.col("passage"), F.size("passage"), shingle_words))
-        .select(
-            *IDENTITY,
-            "item_id",
-            "first_word",
-            (shared / F.size("item_shingles")).alias("similarity")
-        )
-    )
 
 
-def _placed_shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """In place of ``words``, one row for each ``shingle``'s hash and its ``start``."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    shingle = F.xxhash64(*(F.get("words", F.col("start") + at) for at in range(shingle_words)))
-    return rows.withColumn("start", F.explode(starts)).withColumn("shingle", shingle).drop("words")
-
-
-def _shared_shingles(texts: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document, item and shingle of both: its sorted ``starts`` in the document, and how many
-    ``times`` it is among the item's ``total`` shingles."""
-    total = F.size("item_words") - shingle_words + 1
-    long_enough = items.where(total > 0).select(
-        "item_key", "item_id", total.alias("total"), F.col("item_words").alias("words")
-    )
-    index = (
-        _placed_shingles(long_enough, shingle_words)
-        .groupBy("item_key", "item_id", "total", "shingle")
-        .agg(F.count("*").cast("int").alias("times"))
-    )
-    documents = texts.select(*IDENTITY, _words(F.col("text")).alias("words"))
-    return (
-        _placed_shingles(documents, shingle_words)
-        .join(F.broadcast(index), "shingle")
-        .groupBy(*IDENTITY, *index.columns)
-        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    )
-
-
-def _swept(shared: DataFrame) -> DataFrame:
-    """The similarity of each passage that begins at a shared shingle. No other one is better.
-
-    An occurrence counts for the passages that hold it, but not ``times`` earlier ones too. Their
-    first words form a range, so a running sum over the ends of all ranges gives each one's count.
-    """
-    start, total = F.col("start"), F.col("total")
-    ranges = F.transform(
-        "starts",
-        lambda own, at: F.struct(
-            own.alias("start"), F.get("starts", at - F.col("times")).alias("earlier")
-        ),
-    )
-    opening = F.greatest(start - total, F.col("earlier")) + 1
-    ends = F.stack(F.lit(2), opening, F.lit(1), start, F.lit(-1)).alias("first_word", "step")
-    in_order = Window.partitionBy(*IDENTITY, "item_key").orderBy("first_word", F.desc("step"))
-    open_ranges = F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pair = [*IDENTITY, "item_key", "item_id", "total"]
+def _verified(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    shingles = _shingles(F.col("passage"), F.size("passage"), shingle_words)
+    shared = F.size(F.array_intersect("item_shingles", _numbered("shingles")))
+    # A plain filter would be moved into the join, and work the shingles out again for each of them.
+    enough = F.filter(F.array(shared / F.size("item_shingles")), lambda share: share >= threshold)
     return (
-        shared.select(*pair, F.inline(ranges))
-        .select(*pair, ends)
-        .withColumn("similarity", open_ranges / total)
-        .where(F.col("step") < 0)
-        .select(*IDENTITY, "item_id", "first_word", "similarity")
+        candidates.withColumn("shingles", shingles)
+        .select(*IDENTITY, "item_id", "first_word", F.explode_outer(enough).alias("similarity"))
+        .dropna(subset="similarity")
     )
 
 

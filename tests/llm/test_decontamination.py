@@ -43,8 +43,9 @@ def test_every_fingerprint_within_the_radius_shares_a_key(spark):
     assert pairs.where(~F.arrays_overlap(simhash.index_keys("2", "a", 7), probes)).isEmpty()
 
 
-def test_items_of_any_length_are_found_wherever_they_stand(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "WORDS_PER_BATCH", 200)
+@pytest.mark.parametrize("keys", [10**6, 0], ids=["broadcast", "shuffle"])
+def test_items_of_any_length_are_found_wherever_they_stand(spark, monkeypatch, keys):
+    monkeypatch.setattr(decontamination, "BROADCAST_KEYS", keys)
     items = {size: text(f"item {size}", size) for size in (2, 10, 11, 14, 23, 50, 130)}
     planted = {
         size * 10 + at: (f"{text(at, at)}\n“{item.upper()}”, {text(size, at % 2 * 20)}", size, at)
@@ -71,7 +72,8 @@ def test_items_of_any_length_are_found_wherever_they_stand(spark, monkeypatch):
     assert bag(flags) == bag((doc_id, []) for doc_id, _ in clean)
 
 
-def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
+@pytest.mark.parametrize("radius, recall", [(7, 0.95), (15, 1)], ids=["most", "all"])
+def test_edited_copies_that_reach_the_threshold_are_found(spark, radius, recall):
     def shingles(words):
         return Counter(zip(*(words[at:] for at in range(5))))
 
@@ -102,14 +104,31 @@ def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
 
     docs = documents(spark, ((doc_id, " ".join(words)) for doc_id, words in copies.items()))
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], ITEMS)
-    found = find_benchmark_passages(docs, benchmark).collect()
-    assert {row.doc_id: row.similarity for row in found} == {
-        doc_id: share for doc_id, share in best.items() if share >= 0.8
-    }
+    found = find_benchmark_passages(docs, benchmark, radius=radius).collect()
+    expected = {doc_id: share for doc_id, share in best.items() if share >= 0.8}
+    similarities = {row.doc_id: row.similarity for row in found}
+    assert similarities.keys() <= expected.keys()
+    assert len(similarities.items() & expected.items()) >= recall * len(expected)
     for row in found:
         assert similarity(copies[row.doc_id], items[row.item_id], row.first_word) == row.similarity
 
 
+def test_a_shared_stem_makes_no_candidates(spark, monkeypatch):
+    def counting(candidates, *settings):
+        counts.append(candidates.count())
+        return verified(candidates, *settings)
+
+    counts, verified = [], decontamination._verified
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    stems = [text("question", 8), text("instructions", 70)]
+    items = [(n, f"{stems[n % 2]} {text(f'item {n}', 30)}") for n in range(200)]
+    rows = [(n, f"{text(n, n % 7)} {stems[n % 2]} {text(f'other {n}', 40)}") for n in range(100)]
+    docs = documents(spark, [*rows, (100, f"so {items[4][1]}"), (101, f"and so {items[5][1]}")])
+    found = find_benchmark_passages(docs, spark.createDataFrame(items, ITEMS))
+    assert bag(found.select("doc_id", "item_id")) == bag([(100, 4), (101, 5)])
+    assert sum(counts) < 100
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_the_scan_compiles_to_methods_that_the_jvm_optimises(spark, configure, capsys, ansi):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": ansi})
