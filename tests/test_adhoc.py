@@ -78,9 +78,10 @@ CASES = {
     ),
     "column alias like a parent": (
         """SELECT owner.user_name AS owner, count(*) AS n FROM opportunity GROUP BY owner
-           HAVING count(account.region) > 0""",
+           HAVING count(account.region) > 0 AND owner > ''""",
         "owner n",
-        f"SELECT user_name, count(*) FROM {JOINED} GROUP BY 1 HAVING count(region) > 0",
+        f"""SELECT user_name, count(*) FROM {JOINED} GROUP BY 1
+            HAVING count(region) > 0 AND user_name > ''""",
     ),
     "lambda and window": (
         """SELECT transform(array(named_struct('region', '-')), owner -> owner.region ||
@@ -89,6 +90,17 @@ CASES = {
         "x n",
         f"SELECT '-' || region, count(*) OVER (PARTITION BY user_region) FROM {JOINED}",
     ),
+    "parent under an alias": (
+        """SELECT p.account_id FROM (SELECT parent AS p, account_id FROM crm_account)
+           ORDER BY account_id LIMIT 3""",
+        "p.account_id",
+        f"SELECT p.account_id FROM {FAMILY} ORDER BY a.account_id LIMIT 3",
+    ),
+    "pipe syntax": (
+        "FROM opportunity |> WHERE account.region > '' |> EXTEND owner.user_name AS boss",
+        f"{DEAL} boss",
+        f"SELECT o.*, user_name FROM {JOINED} WHERE region > ''",
+    ),
     "join of two objects": (
         """SELECT o.*, a.parent.region FROM opportunity o JOIN crm_account a
            ON a.account_id = o.account.account_id""",
