@@ -1,11 +1,13 @@
 """Mining collocations: frequent phrases whose parts seldom occur without each other."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import column
 from crmloom.llm.word_graph import count_phrases
-from crmloom.operators.joins import salted_lookup, task_count
+from crmloom.operators.joins import salted_lookup
+from crmloom.operators.sequences import Sequences
 
 UNKNOWN_LANGUAGE = "und"
 _FULL_SCORE = 1_000_000
@@ -30,7 +32,7 @@ def mine_collocations(
     of its occurrences. Equal scores rank by descending ``a``, and then by phrase.
 
     A null language is ``und``, and a null text is empty. Repeated rows count each time. A text is
-    read whole however long it is, in some 50 bytes of memory per character.
+    read whole however long it is, in some 30 bytes of memory per character.
     """
     if max_words < 2:
         raise ValueError("max_words must be at least 2")
@@ -47,10 +49,10 @@ def rank_collocations(counts: DataFrame, absorbed_percent: int, top: int) -> Dat
     candidates = counts.select(
         "lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("words")
     ).where(F.size("words") > 1)
-    scored = _with_weakest_cut(_unabsorbed(candidates, absorbed_percent), counts)
-    # Each language is first narrowed down in many tasks, so that none has to sort all of it.
-    portion = F.pmod(F.xxhash64("phrase"), task_count(counts))
-    ranked = _first(_first(scored, top, F.col("lang"), portion), top, F.col("lang"))
+    scored = stage(_with_weakest_cut(_unabsorbed(candidates, absorbed_percent), counts), "scores")
+    descending = scored.withColumns({"weakness": -F.col("score"), "rarity": -F.col("a")})
+    best_first = Sequences.of(descending, ["lang"], ["weakness", "rarity", "phrase"])
+    ranked = best_first.with_position("rank").rows.where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -88,12 +90,6 @@ def _with_weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _first(scored: DataFrame, top: int, *group: Column) -> DataFrame:
-    best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best_first).cast("long"))
-    return ranked.where(F.col("rank") <= top)
-
-
 def _part(first: Column, size: Column) -> Column:
     return F.array_join(F.slice("words", first, size), " ")
 

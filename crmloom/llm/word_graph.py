@@ -7,7 +7,7 @@ as often as the flow out of it, and the nodes are the edges of the graph one ord
 is corrected for the ends of pieces.
 
 A task aggregates the edges of a block of text and compacts unary paths, whose edges then share
-their words in one row. Paths are sorted by the longest word of their nodes, a *minimizer* that
+their words. Paths are sorted by the longest word of their nodes, a *minimizer* that
 neighbours tend to share (Chikhi et al., 2016). That brings all edges out of a node together, and
 the rare ones, which are nearly all, go no further. The paths of a common minimizer are spread over
 many tasks, whose partial counts Spark adds up.
@@ -39,7 +39,10 @@ _IS_BREAK = np.isin(np.arange(256), list(_PIECE_BREAKS))
 _IS_IN_WORD = ~np.isin(np.arange(256), list(_PIECE_BREAKS + _BLANKS))
 # Within a block, words are numbered from 1.
 _END_MARK = 0
-_PATH_SCHEMA = "minimizer int, lang string, words string, edges int, weight int"
+# A path is spelled as its words and then one of these, which no word can be.
+_GOES_ON, _CLOSES = ",", "."
+_PATHS_PER_ROW = 8
+_PATH_SCHEMA = "minimizer int, lang string, weight int, words string"
 
 
 @frees_scratch
@@ -69,34 +72,39 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
 
 
 def _unary_paths(block: pa.RecordBatch, order: int) -> pa.RecordBatch:
-    """The graph of a block: each path's ``words``, its number of ``edges`` and their ``weight``."""
+    """The graph of a block. A row holds the ``words`` of a few paths whose edges have the same
+    ``minimizer``, ``lang`` and ``weight``."""
     words, text_no, piece_sizes = _split(block["text"].to_pylist())
     coded, langs = words.dictionary_encode(), block["lang"].dictionary_encode()
-    edges_per_piece = np.maximum(piece_sizes - order + 2, 1)
-    starts, edges = _edges(coded.indices.to_numpy(), piece_sizes, edges_per_piece, order)
-    keys, occurrence = sort_keys(np.vstack([langs.indices.to_numpy()[text_no[starts]], edges]))
+    codes, lang_no = coded.indices.to_numpy(), langs.indices.to_numpy()[text_no]
+    _, starts, edges = _edges(codes, piece_sizes, True, order)
+    keys, occurrence = sort_keys(np.vstack([lang_no[starts], edges]))
     firsts, weights = key_starts(keys), np.zeros(len(starts), np.int32)
     weights[np.minimum.reduceat(occurrence, firsts)] = np.diff(firsts, append=len(starts))
     starts, edges, weights = starts[weights > 0], edges[:, weights > 0], weights[weights > 0]
 
     # The two edges at a unary node always occur together, so their first occurrences adjoin.
-    minimizers = _minimizers(coded.dictionary, edges[:-1])
-    heads = key_starts(
-        np.array([starts - np.arange(len(starts)), weights, minimizers, _closed_before(edges)])
-    )
-    lengths = np.diff(heads, append=len(starts))
-    sizes = lengths - 1 + np.count_nonzero(edges[:, heads + lengths - 1], axis=0)
+    labels = np.array([_minimizers(coded.dictionary, edges[:-1]), lang_no[starts], weights])
+    closes, skipped = edges[-1] == _END_MARK, starts - np.arange(len(starts))
+    heads = key_starts(np.vstack([labels, skipped, np.cumsum(closes) - closes]))
+    heads, tails = np.array([heads, np.roll(heads, -1) - 1])[:, np.lexsort(labels[:, heads])]
+    sizes = starts[tails] - starts[heads] + np.count_nonzero(edges[:, tails], axis=0)
     path_no, place = spread(sizes)
-    spelled = as_lists(words.take(starts[heads][path_no] + place), np.append(0, np.cumsum(sizes)))
-    return pa.record_batch(
-        {
-            "minimizer": minimizers[heads],
-            "lang": block["lang"].take(text_no[starts[heads]]),
-            "words": pc.binary_join(spelled, " "),
-            "edges": np.int32(lengths),
-            "weight": weights[heads],
-        }
-    )
+    marks = len(coded.dictionary) + closes[tails]
+    spelled = np.insert(codes[starts[heads][path_no] + place], np.cumsum(sizes), marks)
+    spelled = pa.concat_arrays([coded.dictionary, pa.array([_GOES_ON, _CLOSES])]).take(spelled)
+    return _rows_of_paths(labels[:, heads], spelled, sizes + 1, langs.dictionary)
+
+
+def _rows_of_paths(
+    labels: np.ndarray, words: pa.StringArray, sizes: np.ndarray, langs: pa.StringArray
+) -> pa.RecordBatch:
+    _, place = spread(np.diff(key_starts(labels), append=len(sizes)))
+    firsts = np.flatnonzero(place % _PATHS_PER_ROW == 0)
+    minimizer, lang_no, weight = labels.take(firsts, axis=1)
+    bounds = np.append((np.cumsum(sizes) - sizes)[firsts], len(words))
+    columns = [minimizer, langs.take(lang_no), weight, pc.binary_join(as_lists(words, bounds), " ")]
+    return pa.record_batch(columns, ["minimizer", "lang", "weight", "words"])
 
 
 def _split(texts: Sequence[str]) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
@@ -114,14 +122,14 @@ def _split(texts: Sequence[str]) -> tuple[pa.StringArray, np.ndarray, np.ndarray
 
 
 def _edges(
-    codes: np.ndarray, sizes: np.ndarray, counts: np.ndarray, order: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``counts`` edges along runs of ``sizes`` words: where each starts, and a column of
-    its words, with end marks beyond the run."""
-    run, place = spread(counts)
-    starts, room = (np.cumsum(sizes) - sizes)[run] + place, sizes[run] - place
+    codes: np.ndarray, sizes: np.ndarray, closes: np.ndarray | bool, order: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The edges along paths of ``sizes`` words: each one's path, its start, and a column of its
+    words. A path that ``closes`` a piece ends in an edge with end marks."""
+    path, place = spread(np.maximum(sizes - order + 1 + closes, 1))
+    starts, room = (np.cumsum(sizes) - sizes)[path] + place, sizes[path] - place
     numbers = np.pad(codes.astype(np.int64) + 1, (0, order))
-    return starts, np.array([numbers[starts + at] * (at < room) for at in range(order)])
+    return path, starts, np.array([numbers[starts + at] * (at < room) for at in range(order)])
 
 
 def _minimizers(dictionary: pa.StringArray, nodes: np.ndarray) -> np.ndarray:
@@ -131,11 +139,6 @@ def _minimizers(dictionary: pa.StringArray, nodes: np.ndarray) -> np.ndarray:
     return ranks[nodes].max(axis=0).astype(np.int32)
 
 
-def _closed_before(edges: np.ndarray) -> np.ndarray:
-    is_closing = edges[-1] == _END_MARK
-    return np.cumsum(is_closing) - is_closing
-
-
 def _evened_out(batches: Batches) -> Batches:
     """Recut batches of paths so that each holds about a block of text."""
     waiting = []
@@ -156,10 +159,14 @@ def _phrase_counts(paths: pa.RecordBatch, order: int, min_count: int) -> Batches
     are counted in full here.
     """
     spelled, langs = pc.split_pattern(paths["words"], " "), paths["lang"].dictionary_encode()
-    coded, lengths = spelled.flatten().dictionary_encode(), paths["edges"].to_numpy()
-    _, edges = _edges(coded.indices.to_numpy(), spelled.value_lengths().to_numpy(), lengths, order)
-    keys = np.vstack([langs.indices.to_numpy().repeat(lengths), edges])
-    weights = paths["weight"].to_numpy().astype(np.int64).repeat(lengths)
+    coded = spelled.flatten().dictionary_encode()
+    codes, row = coded.indices.to_numpy(), spelled.value_parent_indices().to_numpy()
+    goes_on, closes = (codes == coded.dictionary.index(one).as_py() for one in (_GOES_ON, _CLOSES))
+    marks = np.flatnonzero(goes_on | closes)
+    sizes = np.diff(marks, prepend=-1) - 1
+    path, _, edges = _edges(np.delete(codes, marks), sizes, closes[marks], order)
+    keys = np.vstack([langs.indices.to_numpy()[row[marks]][path], edges])
+    weights = paths["weight"].to_numpy().astype(np.int64)[row[marks]][path]
     hashes = _minimizers(coded.dictionary, np.arange(len(coded.dictionary) + 1)[None])
     may_go_on = np.isin(hashes, paths["minimizer"].to_numpy()[[0, -1]])
     for phrases, counts in _flows(keys, weights):

@@ -50,11 +50,13 @@ def test_flows_equal_plain_counts(spark, configure, max_words, min_count):
     )
 
 
-def test_copies_are_aggregated_and_unary_paths_share_a_row():
+def test_copies_are_aggregated_and_unary_paths_compacted():
     block = pa.record_batch({"lang": ["en"] * 50, "text": [text(0, 1_000)] * 50})
     paths = word_graph._unary_paths(block, 4).to_pydict()
-    assert set(paths["weight"]) == {50} and sum(paths["edges"]) == 998
-    assert len(paths["edges"]) < 550
+    words = " ".join(paths["words"]).split()
+    assert set(paths["weight"]) == {50} and words.count(".") == 1
+    # The 998 edges lie on about half as many paths.
+    assert len(words) - 4 * (words.count(",") + 1) + 1 == 998 and words.count(",") < 550
 
 
 def test_the_ranking_equals_a_plain_one(spark):
