@@ -31,6 +31,13 @@ class FiscalYear:
         """The first day of the next year."""
         return self.start.replace(year=self.start.year + 1)
 
+    def period(self, months: int, ahead: int = 0) -> tuple[date, date]:
+        """With years cut into periods of ``months``: the first day of the period that lies so many
+        ``ahead`` of the as-of date's, and the first day of the next one."""
+        passed = (self.as_of.month - self.start_month) % months
+        first = self.as_of.year * 12 + self.as_of.month - 1 - passed + ahead * months
+        return tuple(date(month // 12, month % 12 + 1, 1) for month in (first, first + months))
+
     def contains(self, day: str) -> Column:
         """Whether a date column lies in the year. The bounds are literals, so they reach a scan."""
         return (F.col(day) >= self.start) & (F.col(day) < self.end)

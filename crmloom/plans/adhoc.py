@@ -1,7 +1,7 @@
 """A caller's own Spark SQL over the stored objects, with dotted paths to their parents.
 
-Each object is joined to just the parents that the text reaches for. The objects are given to the
-query as common table expressions, which leaves the session's views alone.
+Each use of an object is joined to just the parents that the text reaches for there. The objects are
+given to the query as common table expressions, which leaves the session's views alone.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -52,14 +52,12 @@ def run_query(
         query = QueryPaths(text, parse_query(crm.spark, text), names)
         ids = [each for path in query.answer.selected for each in names.ids_along(path) if nested]
         id_paths = [path for parts in ids if (path := query.answer.supply(names, parts))]
-        edits = query.edits()
-        if service_names:
-            edits += service_conditions(text, query.expressions, year)
+        conditions = service_conditions(text, query.expressions, year) if service_names else []
         objects = {
-            names.of_table(table): _object_view(crm, table, names, rows.hidden)
-            for table, rows in query.objects.items()
+            name: _object_view(crm, rows.table, names, rows.hidden)
+            for name, rows in query.objects.items()
         }
-        statement = _with_objects(apply_edits(text, edits), list(objects))
+        statement = _with_objects(apply_edits(text, conditions + query.edits()), list(objects))
         answer = crm.spark.sql(statement, bounds | dict(parameters or {}), **objects)
     except (AnalysisException, QueryError) as error:
         complaint = error.getMessage() if isinstance(error, AnalysisException) else error

@@ -1,10 +1,12 @@
-"""The comparisons that the query service reads differently from SQL.
+"""The conditions that the query service reads differently from SQL.
 
-``= null`` and ``!= null`` test for a missing value, ``!=`` keeps the rows without one, and a date
-can be compared with a whole fiscal year.
+It knows no unknown truth value: a negation, such as ``!=`` or ``NOT IN``, keeps exactly the rows
+that its condition leaves out. ``null`` is a value to compare with, also in a list, and a date can
+be compared with a whole fiscal year or quarter. Conditions are recognised in Spark's parsed plan,
+so brackets, comments and the order of the two sides make no difference.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import timedelta
 
 from crmloom.functions.fiscal import FiscalYear
@@ -12,10 +14,22 @@ from crmloom.functions.query_text import Node
 from crmloom.plans.query_names import QueryError
 from crmloom.plans.query_paths import Edit
 
-# The service's names for fiscal years, and how many years each lies ahead.
-_FISCAL_YEARS = {"LAST_FISCAL_YEAR": -1, "THIS_FISCAL_YEAR": 0, "NEXT_FISCAL_YEAR": 1}
+# The service's names for periods: the months in one, and how many periods it lies ahead.
+_PERIODS = {
+    f"{which}_FISCAL_{unit}": (months, ahead)
+    for unit, months in {"YEAR": 12, "QUARTER": 3}.items()
+    for which, ahead in {"LAST": -1, "THIS": 0, "NEXT": 1}.items()
+}
+_OPERATORS = {
+    "EqualTo": "=",
+    "LessThan": "<",
+    "LessThanOrEqual": "<=",
+    "GreaterThan": ">",
+    "GreaterThanOrEqual": ">=",
+}
+_MIRRORED = str.maketrans("<>", "><")
 _WITH_NULL = {"=": "IS NULL", "!=": "IS NOT NULL"}
-_WITH_YEAR = {
+_WITH_PERIOD = {
     "=": "BETWEEN {first} AND {last})",
     "!=": "BETWEEN {first} AND {last}) IS NOT TRUE",
     "<": "< {first})",
@@ -24,28 +38,81 @@ _WITH_YEAR = {
     ">=": ">= {first})",
 }
 
+# What changes before a part of the text, and what changes behind it.
+_Frame = tuple[Edit, Edit]
+
 
 def service_conditions(
     text: str, expressions: Iterable[Node], year: FiscalYear | None
-) -> Iterator[Edit]:
-    """The edits that turn each such comparison of a field with a value into Spark SQL."""
-    for field, value in (each.children for each in expressions if len(each.children) == 2):
-        between = slice(field.span.stop, value.span.start)
-        operator, rest = text[between].strip().replace("<>", "!="), text[value.span].upper()
-        if not field.name_parts or operator not in _WITH_YEAR:
-            continue
-        if rest in _FISCAL_YEARS:
-            test = _WITH_YEAR[operator].format(**_bounds(rest, year))
-            yield slice(field.span.start, field.span.start), "(CAST("
-            yield slice(between.start, value.span.stop), f"AS DATE) {test}"
-        elif rest == "NULL" and operator in _WITH_NULL:
-            yield slice(between.start, value.span.stop), _WITH_NULL[operator]
-        elif operator == "!=" and value.kind in ("Literal", "NamedParameter"):
-            yield between, "IS DISTINCT FROM"
-
-
-def _bounds(name: str, year: FiscalYear | None) -> dict[str, str]:
+) -> list[Edit]:
+    """The edits that turn such conditions into Spark SQL. Expressions precede their operands."""
+    conditions: dict[tuple[int, int], Node] = {}
+    for each in expressions:
+        if each.kind in ("Not", "In", *_OPERATORS):
+            # ``!=`` and ``NOT IN`` each give two nodes of one span, of which the outer one counts.
+            conditions.setdefault((each.span.start, each.span.stop), each)
+    frames = [frame for each in conditions.values() for frame in _frames(text, each, year)]
+    return [before for before, _ in frames] + [behind for _, behind in reversed(frames)]
+
+
+def _frames(text: str, condition: Node, year: FiscalYear | None) -> list[_Frame]:
+    is_negated = condition.kind == "Not"
+    is_one_operator = is_negated and condition.children[0].span == condition.span
+    test = condition.children[0] if is_one_operator else condition
+    if test.kind in _OPERATORS:
+        operator = "!=" if is_negated else _OPERATORS[test.kind]
+        if frame := _comparison(text, test, operator, year):
+            return [frame]
+    if test.kind == "In" and any(_spelling(text, each) == "NULL" for each in test.children):
+        # Inside arrays, nulls equal each other.
+        return [_around(each.span, "array(", ")") for each in test.children]
+    return _negation(text, condition) if is_negated else []
+
+
+def _comparison(text: str, test: Node, operator: str, year: FiscalYear | None) -> _Frame | None:
+    """Rewrite all of a comparison but its field, if the value calls for that."""
+    field, value = test.children
+    if _spelling(text, field) in ("NULL", *_PERIODS):
+        field, value, operator = value, field, operator.translate(_MIRRORED)
+    spelling = _spelling(text, value)
+    if spelling in _PERIODS:
+        bounded = _WITH_PERIOD[operator].format(**_bounds(spelling, year))
+        before, behind = "((CAST(", f"AS DATE) {bounded})"
+    elif spelling == "NULL" and operator in _WITH_NULL:
+        before, behind = "((", f") {_WITH_NULL[operator]})"
+    elif operator == "!=" and field.name_parts and value.kind in ("Literal", "NamedParameter"):
+        # Unlike the general form of a negation, this one reaches the scan.
+        before, behind = "(", f"IS DISTINCT FROM {text[value.span]})"
+    else:
+        return None
+    return (
+        (slice(test.span.start, field.span.start), before),
+        (slice(field.span.stop, test.span.stop), behind),
+    )
+
+
+def _negation(text: str, negation: Node) -> list[_Frame]:
+    """Make a negation hold where its condition is unknown."""
+    start = min(node.span.start for node in negation.walk() if node.span.stop)
+    keyword, stop = negation.span.start, negation.span.stop
+    if negation.children[0].kind != "InSubquery":
+        return [_around(slice(start, stop), "((", ") IS NOT FALSE)")]
+    # For ``NOT IN``, Spark would broadcast the subquery whatever its size. ``IN`` is an equi-join.
+    dropped = slice(keyword, keyword + len("!" if text[keyword] == "!" else "NOT"))
+    inverted = (dropped, ""), (slice(stop, stop), ") IS NOT TRUE")
+    return [_around(slice(start, stop), "((", ")"), inverted]
+
+
+def _around(span: slice, before: str, behind: str) -> _Frame:
+    return (slice(span.start, span.start), before), (slice(span.stop, span.stop), behind)
+
+
+def _spelling(text: str, node: Node) -> str:
+    return text[node.span].upper()
+
+
+def _bounds(period: str, year: FiscalYear | None) -> dict[str, str]:
     if year is None:
-        raise QueryError(f"{name} needs an as-of date")
-    first, end = (day.replace(day.year + _FISCAL_YEARS[name]) for day in (year.start, year.end))
+        raise QueryError(f"{period} needs an as-of date")
+    first, end = year.period(*_PERIODS[period])
     return {"first": f"DATE '{first}'", "last": f"DATE '{end - timedelta(days=1)}'"}

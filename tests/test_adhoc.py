@@ -51,6 +51,23 @@ CASES = {
         f"""SELECT o.* FROM {JOINED} WHERE user_name IS NULL
             UNION ALL SELECT o.* EXCLUDE (business_line), region FROM {JOINED}""",
     ),
+    "object read with and without paths": (
+        "SELECT * FROM opportunity WHERE account.region IS NULL UNION ALL TABLE opportunity",
+        DEAL,
+        f"SELECT o.* FROM {JOINED} WHERE region IS NULL UNION ALL FROM opportunity",
+    ),
+    "column aliases beside a use with paths": (
+        """SELECT id FROM crm_account AS a(id, name, region, above) WHERE id IN (
+               SELECT crm_account.parent.account_id FROM crm_account TABLESAMPLE (100 PERCENT))""",
+        "id",
+        f"SELECT DISTINCT p.account_id FROM {FAMILY} WHERE p.account_id IS NOT NULL",
+    ),
+    "self-join with other paths on each side": (
+        """SELECT l.account.region, r.owner.user_name
+           FROM opportunity l JOIN opportunity AS r USING (opportunity_id)""",
+        "account.region owner.user_name",
+        f"SELECT region, user_name FROM {JOINED}",
+    ),
     "position after a star": (
         """SELECT opportunity_id, owner.user_name
            FROM (SELECT *, (reverse(opportunity_id)) FROM opportunity ORDER BY 14 LIMIT 5)""",
@@ -135,6 +152,12 @@ def test_only_the_parents_in_use_are_joined(crm):
     assert final_plan(run_query(crm, text)).count("FileScan") == 2
 
 
+def test_a_parent_is_joined_only_where_it_is_used(crm):
+    text = """SELECT amount FROM opportunity WHERE amount > 0
+              UNION ALL SELECT amount FROM opportunity WHERE account.region IS NULL"""
+    assert final_plan(run_query(crm, text)).count("Join") == 1
+
+
 @pytest.mark.parametrize(
     "text, complaint",
     [
