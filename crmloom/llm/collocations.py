@@ -31,8 +31,9 @@ def mine_collocations(
     first counts. A phrase is left out if a longer one of ``min_count`` holds ``absorbed_percent``
     of its occurrences. Equal scores rank by descending ``a``, and then by phrase.
 
-    A null language is ``und``, and a null text is empty. Repeated rows count each time. A text is
-    read whole however long it is, in some 30 bytes of memory per character.
+    A null language is ``und``, and a null text is empty. Repeated rows count each time. A very
+    long text is counted in overlapping parts of a million characters, so that its graph takes no
+    more memory than that of any other block.
     """
     if max_words < 2:
         raise ValueError("max_words must be at least 2")

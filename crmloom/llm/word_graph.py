@@ -13,6 +13,7 @@ the rare ones, which are nearly all, go no further. The paths of a common minimi
 many tasks, whose partial counts Spark adds up.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,6 +32,7 @@ from crmloom.llm.words import (
     hash_strings,
     pieces,
     spread,
+    text_parts,
 )
 from crmloom.sources.scratch import frees_scratch
 
@@ -53,7 +55,7 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
     """
 
     def compact(batches: Batches) -> Batches:
-        return (_unary_paths(block, max_words) for block in blocks(batches))
+        return _compacted(batches, max_words)
 
     def add_flows(batches: Batches) -> Batches:
         for paths in _evened_out(batches):
@@ -71,13 +73,33 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
     return stage(counts.where(F.col("count") >= min_count), "phrase-counts")
 
 
-def _unary_paths(block: pa.RecordBatch, order: int) -> pa.RecordBatch:
-    """The graph of a block. A row holds the ``words`` of a few paths whose edges have the same
-    ``minimizer``, ``lang`` and ``weight``."""
-    words, text_no, piece_sizes = _split(block["text"].to_pylist())
-    coded, langs = words.dictionary_encode(), block["lang"].dictionary_encode()
+def _compacted(batches: Batches, order: int) -> Batches:
+    """The graph of each block. Only its last text can be very long, and is then taken in parts."""
+    seam = _seam(order)
+    for block in blocks(batches):
+        languages, (*texts, last) = block["lang"], block["text"].to_pylist()
+        for part, goes_on in text_parts(last, seam):
+            yield _unary_paths(languages, [*texts, part], order, goes_on)
+            languages, texts = languages[-1:], []
+
+
+def _seam(order: int) -> re.Pattern:
+    """A text is cut behind a piece, or else behind an edge, whose last node both parts get."""
+    breaks, blanks = _PIECE_BREAKS.decode(), _BLANKS.decode()
+    word = f"[^{breaks}{blanks}]++"
+    return re.compile(f"[{breaks}]|[{blanks}]{word}((?:[{blanks}]++{word}){{{order - 1}}})")
+
+
+def _unary_paths(
+    languages: pa.StringArray, texts: Sequence[str], order: int, goes_on: bool
+) -> pa.RecordBatch:
+    """The graph of some texts, whose last piece is left open if it ``goes_on``. A row holds the
+    ``words`` of a few paths whose edges have the same ``minimizer``, ``lang`` and ``weight``."""
+    words, text_no, piece_sizes = _split(texts)
+    coded, langs = words.dictionary_encode(), languages.dictionary_encode()
     codes, lang_no = coded.indices.to_numpy(), langs.indices.to_numpy()[text_no]
-    _, starts, edges = _edges(codes, piece_sizes, True, order)
+    is_whole = np.arange(len(piece_sizes)) < len(piece_sizes) - goes_on
+    _, starts, edges = _edges(codes, piece_sizes, is_whole, order)
     keys, occurrence = sort_keys(np.vstack([lang_no[starts], edges]))
     firsts, weights = key_starts(keys), np.zeros(len(starts), np.int32)
     weights[np.minimum.reduceat(occurrence, firsts)] = np.diff(firsts, append=len(starts))
@@ -122,7 +144,7 @@ def _split(texts: Sequence[str]) -> tuple[pa.StringArray, np.ndarray, np.ndarray
 
 
 def _edges(
-    codes: np.ndarray, sizes: np.ndarray, closes: np.ndarray | bool, order: int
+    codes: np.ndarray, sizes: np.ndarray, closes: np.ndarray, order: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The edges along paths of ``sizes`` words: each one's path, its start, and a column of its
     words. A path that ``closes`` a piece ends in an edge with end marks."""

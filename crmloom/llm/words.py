@@ -1,8 +1,9 @@
 """Splitting many texts into hashed words at once, for the operators that work on Arrow batches."""
 
+import re
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, reduce
 from itertools import pairwise
 
@@ -15,6 +16,8 @@ from crmloom.llm.cluster import Batches
 
 # A task works on this much text at a time, or on one longer text. That bounds its memory.
 BLOCK_BYTES = 1 << 21
+# Work that needs many bytes per character takes a longer text in parts of about this length.
+PART_CHARS = 1 << 20
 _ROW_BYTES = 1 << 10
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -41,6 +44,24 @@ def pieces(batch: pa.RecordBatch, sizes: np.ndarray, limit: int, *groups: np.nda
     return (batch.slice(begin, end - begin) for begin, end in pairwise([*firsts, len(batch)]))
 
 
+def text_parts(text: str, seam: re.Pattern) -> Iterator[tuple[str, bool]]:
+    """A text in parts of about ``PART_CHARS``, each with whether it overlaps the next.
+
+    A part ends with a match of ``seam``, whose first group is also the beginning of the next part.
+    """
+    start = 0
+    while found := seam.search(text, start + PART_CHARS):
+        shared = found[1] or ""
+        yield text[start : found.end()], bool(shared)
+        start = found.end() - len(shared)
+    yield text[start:], False
+
+
+def word_seam(shared_words: int) -> re.Pattern:
+    """The seam at which parts share so many words, and each has one more of its own at least."""
+    return re.compile(rf"\s\S++((?:\s++\S++){{{shared_words}}})(?=\s++\S)", re.ASCII)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     is_new = np.ones(len(values), bool)

@@ -52,13 +52,27 @@ def test_flows_equal_plain_counts(spark, configure, max_words, min_count):
 
 def test_copies_are_aggregated_and_unary_paths_compacted():
     block = pa.record_batch({"lang": ["en"] * 50, "text": [text(0, 1_000)] * 50})
-    paths = word_graph._unary_paths(block, 4).to_pydict()
+    (graph,) = word_graph._compacted([block], 4)
+    paths = graph.to_pydict()
     words = " ".join(paths["words"]).split()
     assert set(paths["weight"]) == {50} and words.count(".") == 1
     # The 998 edges lie on about half as many paths.
     assert len(words) - 4 * (words.count(",") + 1) + 1 == 998 and words.count(",") < 550
 
 
+@pytest.mark.parametrize("order, part_chars", [(2, 1), (4, 1), (4, 23), (5, 200)])
+def test_a_text_in_parts_has_the_same_phrases(monkeypatch, order, part_chars):
+    monkeypatch.setattr("crmloom.llm.words.PART_CHARS", part_chars)
+    long = " ".join([text(1, 40), "...  ", *(content for _, content in corpus()[:8]), text(2, 40)])
+    rows, found = [("de", text(3, 9)), ("en", long)], Counter()
+    block = pa.record_batch(list(zip(*rows)), ["lang", "text"])
+    graphs = list(word_graph._compacted([block], order))
+    for counts in word_graph._phrase_counts(pa.concat_batches(graphs), order, 1):
+        for row in counts.to_pylist():
+            found[row["lang"], *filter(None, row["phrase"].split(" "))] += row["count"]
+    assert len(graphs) > 4 and found == phrase_counts(rows, order)
+
+
 def test_the_ranking_equals_a_plain_one(spark):
     counts, expected = phrase_counts(corpus()), []
     candidates = {key: a for key, a in counts.items() if len(key) > 2 and a >= 5}
