@@ -63,11 +63,16 @@ class PrefixTable:
         """
         table, is_end = self._last_tokens(content, bounds), np.zeros(len(content), bool)
         starts, ends = bounds[:-1], bounds[1:] - 1
-        while len(ends):
+        while len(ends) >= _FEWEST_SIDE_BY_SIDE:
             is_end[ends] = True
             ends = ends - self._lengths[table[ends]]
             goes_on = np.flatnonzero(ends >= starts)
             starts, ends = starts[goes_on], ends[goes_on]
+        last_tokens, lengths, marks = map(memoryview, (table, self._lengths, is_end))
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            while end >= start:
+                marks[end] = True
+                end -= lengths[last_tokens[end]]
         ends = np.flatnonzero(is_end)
         return table[ends], ends
 

@@ -5,7 +5,7 @@ distinct segment, and gathers the ids with Arrow. Nothing is shuffled, and only
 broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +20,15 @@ from crmloom.functions.columns import distinct_names
 from crmloom.llm.cluster import Batches, map_batches, prepare_workers
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, column, texts_of
 from crmloom.llm.prefix_table import NO_TOKEN, PrefixTable
-from crmloom.llm.words import as_lists, as_strings, blocks, with_columns
+from crmloom.llm.words import BLOCK_BYTES, as_lists, as_strings, blocks, with_columns
 from crmloom.sources.files import Location
 
 _Kind = ModelProto.SentencePiece
 # The character by which pieces spell a blank.
 _BLANK_MARK = "▁"
+# An ordinary block is encoded at once, and one with a very long text in stretches of this size.
+STRETCH_BYTES = BLOCK_BYTES * 3 // 2
+_SEARCHED_BYTES = 1 << 12
 
 
 def load_piece_model(spark: SparkSession, model_file: str) -> Broadcast:
@@ -44,7 +47,8 @@ def encode_pieces(
     """Give every row its ``doc_id``, ``text_hash`` and the ``ids`` that sentencepiece gives it.
 
     No begin or end id is added. A null or empty text has no ids, and repeated rows are encoded
-    alike. A text is encoded whole however long it is, in some 15 bytes of memory per character.
+    alike. A very long text is encoded in stretches of 3 MB that no piece reaches across, so only
+    the text itself and its ids are held whole.
     """
 
     def encode(batches: Batches) -> Batches:
@@ -103,14 +107,13 @@ class _Codec:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text."""
-        segments, text_bounds = self._segments(texts)
-        distinct = segments.dictionary_encode()
-        bounds = np.append(0, np.cumsum(pc.binary_length(distinct.dictionary)))
-        content = np.frombuffer(distinct.dictionary.buffers()[-1], np.uint8, bounds[-1])
-        tokens, ends = self._table.tokens(content, bounds)
-        ids = np.where(tokens == NO_TOKEN, self._byte_ids[content[ends]], self._token_ids[tokens])
-        by_segment = as_lists(ids, np.searchsorted(ends, bounds)).take(distinct.indices)
-        return as_lists(by_segment.values, by_segment.offsets.to_numpy()[text_bounds])
+        content, origins = self._spelled(texts)
+        parts, bounds = [np.zeros(0, np.int32)], np.zeros(len(origins), np.int64)
+        for start, end in self._stretches(content):
+            ids, before = self._encode_stretch(content[start:end], origins.clip(start, end) - start)
+            parts.append(ids)
+            bounds += before
+        return as_lists(np.concatenate(parts), bounds)
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
@@ -123,16 +126,39 @@ class _Codec:
         ids[is_stray] = 2 * size
         return pc.binary_join(as_lists(self._surfaces.take(ids), bounds), b"").cast(pa.string())
 
-    def _segments(self, texts: Sequence[str]) -> tuple[pa.StringArray, np.ndarray]:
-        """The segments of ``texts``, and the number of each text's first."""
+    def _spelled(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that pieces have to cover, and where each text begins and ends in them."""
         opening = " " * self._adds_blank
         spelled = [(text and opening + text.replace(_BLANK_MARK, " ")).encode() for text in texts]
-        origins, content = np.cumsum([0, *map(len, spelled)]), b"".join(spelled)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._table.can_cut(np.frombuffer(content, np.uint8))
+        return np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])
+
+    def _stretches(self, content: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Ranges of ``STRETCH_BYTES``, each drawn out to the next place that no piece covers."""
+        end = 0
+        while (start := end) < len(content):
+            end = min(start + STRETCH_BYTES, len(content))
+            while len(cuts := self._table.can_cut(content[end - 1 : end + _SEARCHED_BYTES])):
+                if cuts.any():
+                    end += cuts.argmax()
+                    break
+                end += len(cuts)
+            yield start, end
+
+    def _encode_stretch(
+        self, stretch: np.ndarray, origins: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a stretch, and how many of them come before each of ``origins``."""
+        is_cut = np.pad(self._table.can_cut(stretch), 1, constant_values=True)
         is_cut[origins] = True
         cuts = np.flatnonzero(is_cut)
-        return as_strings(content, cuts), np.searchsorted(cuts, origins)
+        distinct = as_strings(stretch, cuts).dictionary_encode()
+        bounds = np.append(0, np.cumsum(pc.binary_length(distinct.dictionary)))
+        content = np.frombuffer(distinct.dictionary.buffers()[-1], np.uint8, bounds[-1])
+        tokens, ends = self._table.tokens(content, bounds)
+        ids = np.where(tokens == NO_TOKEN, self._byte_ids[content[ends]], self._token_ids[tokens])
+        by_segment = as_lists(ids, np.searchsorted(ends, bounds)).take(distinct.indices)
+        before = by_segment.offsets.to_numpy()[np.searchsorted(cuts, origins)]
+        return by_segment.values.to_numpy(), before
 
     def _stray_bytes(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Which ids are bytes that form no character with the bytes around them in their text."""

@@ -10,10 +10,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+from crmloom.llm import sentence_pieces
 from crmloom.llm.prefix_table import PrefixTable
 from crmloom.llm.queries import PIECE_MODEL_FILE
 from crmloom.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
-from tests.llm.support import documents, odd_rows
+from tests.llm.support import documents, odd_rows, text
 from tests.support import bag
 
 
@@ -63,6 +64,15 @@ def test_ids_and_round_trips_equal_the_librarys(spark, model_file, library):
     assert bag(result.drop("text_hash")) == bag((n, ids, library.decode(ids)) for n, ids in encoded)
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 50, 1_000])
+def test_stretches_give_the_same_ids(monkeypatch, model_file, library, stretch_bytes):
+    monkeypatch.setattr(sentence_pieces, "STRETCH_BYTES", stretch_bytes)
+    unbroken = "".join(random.Random(0).choices("at", k=9_000))
+    contents = ["", text(0, 60), "", "é😀𒀀  x" * 9, unbroken, f"{text(1, 9)}{' ' * 70}", ""]
+    codec = sentence_pieces._codec(Path(model_file).read_bytes())
+    assert codec.encode(contents).to_pylist() == library.encode(contents)
+
+
 def test_any_ids_decode_as_in_the_library(spark, model_file, library):
     draw = random.Random(0)
     names = ["<unk>", "<s>", "</s>", "▁", "▁▁", "▁the", "x"]
