@@ -59,7 +59,7 @@ def find_near_duplicates(
 
     A text shorter than a shingle is alike only to texts of the same words, so null, empty and blank
     texts form one class. A null id ranks last. Repeated rows each count towards the class's size.
-    A text is sketched whole however long it is, in some 40 bytes of memory per character.
+    A very long text is hashed in overlapping parts, and its shingles take some 40 bytes per word.
     """
     texts = texts_of(docs, id_col, text_col)
     sketches = stage(_sketch(texts, likeness), "sketches")

@@ -5,16 +5,26 @@ that both have, of ``1 / sum(max(x / x[i], y / y[i]))``. If no shingle repeats,
 Jaccard similarity. Two signatures agree in a register with just that probability (Ertl, 2020).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from crmloom.llm.words import RangeHashes, Words, non_blanks, run_starts, scramble, spread
+from crmloom.llm.words import (
+    RangeHashes,
+    Words,
+    non_blanks,
+    run_starts,
+    scramble,
+    spread,
+    text_parts,
+    word_seam,
+)
 
 # A shingle's hash shares one integer with the number of its text, so that one sort orders both.
 _HASH_BITS = 50
 _COLUMNS_AT_ONCE = 4096
+SHINGLES_AT_ONCE = 1 << 18
 
 
 class Shingles(NamedTuple):
@@ -28,19 +38,13 @@ class Shingles(NamedTuple):
     @classmethod
     def of(cls, texts: Sequence[str], size: int) -> "Shingles":
         """A text of fewer than ``size`` words, even of none, is a single shingle."""
-        words = Words(texts, non_blanks())
-        text_no, place = spread(np.maximum(words.counts - size + 1, 1))
-        starts = words.bounds[text_no] + place
-        ends = np.minimum(starts + size, words.bounds[text_no + 1])
-        hashes = RangeHashes(words.hashes).of(starts, ends) >> (64 - _HASH_BITS)
-        keys = np.sort(text_no.astype(np.uint64) << _HASH_BITS | hashes)
+        keys = np.concatenate(list(_shingle_keys(texts, size)))
+        keys.sort()
         firsts = run_starts(keys)
-        return cls(
-            text_no[firsts],
-            keys[firsts] & ((1 << _HASH_BITS) - 1),
-            np.diff(firsts, append=len(keys)),
-            np.searchsorted(text_no[firsts], np.arange(len(texts) + 1)),
-        )
+        keys, weights = keys[firsts], np.diff(firsts, append=len(keys))
+        text_no = (keys >> _HASH_BITS).view(np.int64)
+        keys &= (1 << _HASH_BITS) - 1
+        return cls(text_no, keys, weights, np.searchsorted(text_no, np.arange(len(texts) + 1)))
 
     def shares(self) -> np.ndarray:
         """Each shingle's part of its text's total weight."""
@@ -52,6 +56,25 @@ class Shingles(NamedTuple):
         return self.hashes[span], self.weights[span]
 
 
+def _shingle_keys(texts: Sequence[str], size: int) -> Iterator[np.ndarray]:
+    """The text number and hash of every shingle. A very long text is hashed part by part."""
+    seam, openings = word_seam(size - 1), []
+    for number, text in enumerate(texts):
+        parts = (part for part, _ in text_parts(text, seam))
+        openings.append(next(parts))
+        yield from (_keys_of([part], size) | number << _HASH_BITS for part in parts)
+    yield _keys_of(openings, size)
+
+
+def _keys_of(texts: Sequence[str], size: int) -> np.ndarray:
+    words = Words(texts, non_blanks())
+    text_no, place = spread(np.maximum(words.counts - size + 1, 1))
+    starts = words.bounds[text_no] + place
+    ends = np.minimum(starts + size, words.bounds[text_no + 1])
+    hashes = RangeHashes(words.hashes).of(starts, ends) >> (64 - _HASH_BITS)
+    return text_no.astype(np.uint64) << _HASH_BITS | hashes
+
+
 def signatures(shingles: Shingles, registers: int) -> np.ndarray:
     """For each text and register, the shingle that arrives there first.
 
@@ -59,10 +82,18 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
     is its weight. It stops once it is later than the latest register of its text, which in a long
     text is after its first arrival.
     """
-    texts = len(shingles.bounds) - 1
-    earliest = np.full(texts * registers, np.inf)
-    winners = np.zeros(texts * registers, np.uint64)
-    text_no, hashes, weights = shingles.text_no, shingles.hashes, shingles.weights
+    size = (len(shingles.bounds) - 1) * registers
+    earliest, winners = np.full(size, np.inf), np.zeros(size, np.uint64)
+    for at in range(0, len(shingles.hashes), SHINGLES_AT_ONCE):
+        _race(shingles, slice(at, at + SHINGLES_AT_ONCE), registers, earliest, winners)
+    return winners.reshape(-1, registers)
+
+
+def _race(
+    shingles: Shingles, span: slice, registers: int, earliest: np.ndarray, winners: np.ndarray
+) -> None:
+    """Let a ``span`` of the shingles take each register at which one beats the ``earliest``."""
+    text_no, hashes, weights = shingles.text_no[span], shingles.hashes[span], shingles.weights[span]
     clock, drawn = np.zeros(len(hashes)), 0
     while len(hashes):
         arrivals = np.arange(drawn, drawn + 1 + drawn // 3)
@@ -75,9 +106,8 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
         winners[slots[won]] = np.broadcast_to(hashes, won.shape)[won]
 
         clock, drawn = times[-1], drawn + len(arrivals)
-        live = np.flatnonzero(clock < earliest.reshape(texts, registers).max(axis=1)[text_no])
+        live = np.flatnonzero(clock < earliest.reshape(-1, registers).max(axis=1)[text_no])
         text_no, hashes, weights, clock = text_no[live], hashes[live], weights[live], clock[live]
-    return winners.reshape(texts, registers)
 
 
 def band_keys(shingles: Shingles, bands: int, band_rows: int) -> np.ndarray:

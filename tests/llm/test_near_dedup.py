@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from crmloom.llm import near_dedup
@@ -41,6 +42,17 @@ def test_signatures_estimate_the_weighted_similarity():
     assert (signatures(Shingles.of(texts[:1], 5), 4_000) == first).all()
 
 
+@pytest.mark.parametrize("part_chars", [1, 17, 300])
+def test_a_text_in_parts_has_the_same_shingles_and_signature(monkeypatch, part_chars):
+    texts = [f" {text(1, 90)}\n\n{text(1, 70)}  ", "", *(text(2, count) for count in range(4, 9))]
+    whole = Shingles.of(texts, 5)
+    expected = signatures(whole, 160)
+    monkeypatch.setattr("crmloom.llm.words.PART_CHARS", part_chars)
+    monkeypatch.setattr("crmloom.llm.probminhash.SHINGLES_AT_ONCE", 16)
+    assert all(map(np.array_equal, Shingles.of(texts, 5), whole))
+    assert np.array_equal(signatures(whole, 160), expected)
+
+
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "TEXTS_PER_BLOCK", 4)
     draw, family = random.Random(0), [prose("base", 70)]
