@@ -10,7 +10,7 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crmloom.llm.cluster import Batches, file_system, map_batches, stage
+from crmloom.llm.cluster import BATCH_BYTES, Batches, file_system, map_batches, stage
 from crmloom.llm.corpus import column
 from crmloom.operators.joins import sparse_left_join, with_group_totals
 from crmloom.sources.files import Location
@@ -101,7 +101,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32) describe the full payload also for a
     revisit, which ``refers_to`` the id of its response and has no ``payload`` itself. Each response
-    is checked against its digest, and a damaged archive raises ``DamagedArchiveError``.
+    is checked against its digest, and a damaged archive raises ``DamagedArchiveError``. A task
+    holds about 6 MB of payloads at a time, or one that is larger.
     """
     folder = Location(spark, folder).uri()
 
@@ -115,7 +116,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                     for at, size, record in _members(stream)
                 )
                 missing = archive["records"]
-                while part := list(islice(rows, _RECORDS_PER_BATCH)):
+                while part := _next_batch(rows):
                     missing -= len(part)
                     yield pa.RecordBatch.from_pylist(part, RECORDS)
             if missing:
@@ -153,6 +154,17 @@ def _parts(batch: pa.RecordBatch) -> Batches:
     return (batch.slice(at, _RECORDS_PER_BATCH) for at in range(0, len(batch), _RECORDS_PER_BATCH))
 
 
+def _next_batch(rows: Iterator[dict]) -> list[dict]:
+    """Take records until their number or the size of their payloads fills a batch."""
+    taken, size = [], 0
+    for row in rows:
+        taken.append(row)
+        size += len(row["payload"] or b"")
+        if len(taken) == _RECORDS_PER_BATCH or size >= BATCH_BYTES:
+            break
+    return taken
+
+
 def _record(
     page_id: int | None, url: str, date: str, payload: bytes, record_id: str, response: dict | None
 ) -> bytes:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from crmloom.llm import capture_index
+from crmloom.llm import capture_index, warc
 from crmloom.llm.warc import read_archives, write_archives
 from tests.llm.support import documents, text
 from tests.support import bag
@@ -72,6 +72,12 @@ def test_damage_is_noticed(spark, tmp_path, damage):
         read_archives(spark, tmp_path).collect()
 
 
+def test_large_payloads_are_read_in_short_batches():
+    large = {"payload": bytes(warc.BATCH_BYTES // 2)}
+    records = iter([large] * 4 + [{"payload": None}] * 600)
+    assert [len(warc._next_batch(records)) for _ in range(5)] == [2, 2, 512, 88, 0]
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(0, 30))))
 def test_the_loser_tree_merges_any_runs(runs):
