@@ -157,6 +157,14 @@ def _stream(options: Namespace) -> None:
     _show_tables(output)
 
 
+def _fold(options: Namespace) -> None:
+    """Drop outdated rows from the tables that streams keep; run it while they are stopped."""
+    output = TableFolder(_session(options), options.output)
+    for table in (*pages.BATCH_TABLES, *leads.BATCH_TABLES, *deals.BATCH_TABLES):
+        table.fold(output)
+    _show_tables(output)
+
+
 def _list(_: Namespace) -> None:
     """List the named queries."""
     for name, query in all_queries().items():
@@ -247,6 +255,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--every", help="such as '5 minutes' (default: catch up, then end)")
     command.add_argument("--files-per-batch", type=int)
 
+    add("fold", _fold, output)
     add("list", _list)
 
     command = add("tables", _tables, output)

@@ -105,6 +105,11 @@ class Table:
             if new.exists():
                 new.move_to(target)
 
+    def partitions(self, column: str) -> list[int]:
+        """In ascending order, the values of ``column`` that the table has partitions for."""
+        found = (re.fullmatch(rf"{column}=(-?\d+)", name) for name in self._current().names())
+        return sorted(int(partition[1]) for partition in found if partition)
+
     def superseded(self) -> list[str]:
         """The folders that hold what this table held before."""
         earlier = self._folder / f"{_REPLACED}/{self._name}"

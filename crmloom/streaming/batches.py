@@ -1,11 +1,12 @@
 """Plain Parquet tables to which a stream adds the rows that each batch has changed.
 
 Each batch is one partition, so a batch that Spark repeats after a stop replaces its own rows. The
-stream never reads such a table. A reader takes each key's row of the greatest ``batch``.
+stream never reads such a table. A reader takes each key's row of the greatest ``batch``. Folding
+the table now and then keeps the cost of that in proportion to its keys rather than to its history.
 """
 
-import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def keep_changes(
 
 def add_batch(table: Table, rows: DataFrame, batch: int) -> None:
     """Store the rows of one batch, whole or not at all."""
-    if batch == 0 and any(re.match(f"{BATCH}=[1-9]", name) for name in table.location.names()):
+    if batch == 0 and max(table.partitions(BATCH), default=0) > 0:
         raise RuntimeError(
             f"{table.path} holds later batches than the stream has reached: "
             "its checkpoint was lost or belongs to another table"
@@ -37,8 +38,29 @@ def add_batch(table: Table, rows: DataFrame, batch: int) -> None:
     table.replace_partitions(rows.withColumn(BATCH, F.lit(batch).cast("long")), BATCH, [batch])
 
 
-def current_rows(
-    output: TableFolder, name: str, key: Sequence[str], order: Sequence[str] = (BATCH,)
-) -> DataFrame:
-    """The last stored row of each key."""
-    return latest_per_key(output.read(name), key, order).drop(BATCH)
+@dataclass(frozen=True)
+class BatchTable:
+    """How such a table is read: of the rows of one ``key``, the last in ``order`` is current."""
+
+    name: str
+    key: Sequence[str]
+    order: Sequence[str] = (BATCH,)
+
+    def current_rows(self, output: TableFolder) -> DataFrame:
+        """The last stored row of each key."""
+        return latest_per_key(output.read(self.name), self.key, self.order).drop(BATCH)
+
+    def fold(self, output: TableFolder) -> None:
+        """Rewrite all batches but the last as one, which holds each key once.
+
+        The current rows stay the same, also after a stop. The last batch is kept apart because
+        Spark may still repeat it. The table's stream must not be running meanwhile.
+        """
+        table = output.table(self.name)
+        batches = table.partitions(BATCH)
+        if len(batches) <= 2:
+            return
+        rows, is_last = table.read(), F.col(BATCH) == batches[-1]
+        earlier = latest_per_key(rows.where(~is_last), self.key, self.order)
+        folded = earlier.withColumn(BATCH, F.lit(batches[-2]).cast("long"))
+        table.replace_partitions(folded.unionByName(rows.where(is_last)), BATCH)

@@ -22,7 +22,7 @@ from crmloom.plans.extracts import has_account, is_won
 from crmloom.plans.feed import DELIVERY_ORDER
 from crmloom.sources.schemas import TEXT, TIME, struct_of
 from crmloom.sources.tables import TableFolder
-from crmloom.streaming.batches import current_rows, keep_changes
+from crmloom.streaming.batches import BatchTable, keep_changes
 from crmloom.streaming.runner import start
 from crmloom.streaming.state import fold_by_key, reduce_in_tasks
 
@@ -34,6 +34,9 @@ WIN_FOLLOWUPS = "Win Followups"
 # An account's deals are kept in entries of the state store that hold about this many.
 DEALS_PER_SHARD = 1_000
 
+_LABEL_ROWS = BatchTable(DEAL_LABELS, ["opportunity_id"])
+BATCH_TABLES = (_LABEL_ROWS,)
+
 _STAGE_GROUP = ["stage_name", "currency_iso_code"]
 _STAGE_SHARE = struct_of(stage_name=TEXT, currency_iso_code=TEXT, amount=MONEY)
 _BEFORE_ALL_TIMES = -(1 << 63)
@@ -83,7 +86,7 @@ def keep_deal_labels(
 
 def deal_labels(output: TableFolder) -> DataFrame:
     """Each won deal's counts and label as ``keep_deal_labels`` has them now."""
-    return current_rows(output, DEAL_LABELS, ["opportunity_id"])
+    return _LABEL_ROWS.current_rows(output)
 
 
 def keep_stage_totals(

@@ -18,7 +18,7 @@ from crmloom.plans.extracts import OWNER_ASSIGNED, timed_lead_changes
 from crmloom.plans.ownership import ownership_report
 from crmloom.plans.roster import UNMAPPED, with_teams
 from crmloom.sources.tables import TableFolder
-from crmloom.streaming.batches import current_rows, keep_changes
+from crmloom.streaming.batches import BatchTable, keep_changes
 from crmloom.streaming.state import fold_by_key, reduce_in_tasks
 
 LEAD_OWNERS = "Lead Owners"
@@ -28,6 +28,11 @@ BURSTS = "Reassignment Bursts"
 _HANDOVER_KEY = ["change_day", "old_team", "new_team"]
 _SLOTS_AT_ONCE = 100_000
 
+_OWNER_ROWS = BatchTable(LEAD_OWNERS, ["lead_id"])
+_HANDOVER_ROWS = BatchTable(TEAM_HANDOVERS, _HANDOVER_KEY)
+_BURST_ROWS = BatchTable(BURSTS, ["lead_id", "first_change"])
+BATCH_TABLES = (_OWNER_ROWS, _HANDOVER_ROWS, _BURST_ROWS)
+
 
 def keep_lead_owners(
     log: DataFrame, roster: DataFrame, output: TableFolder, every: str | None = None
@@ -38,7 +43,7 @@ def keep_lead_owners(
 
 def lead_owners(output: TableFolder) -> DataFrame:
     """The ownership report as ``keep_lead_owners`` has it now."""
-    return current_rows(output, LEAD_OWNERS, ["lead_id"])
+    return _OWNER_ROWS.current_rows(output)
 
 
 def keep_team_handovers(
@@ -61,7 +66,7 @@ def keep_team_handovers(
 
 def team_handovers(output: TableFolder) -> DataFrame:
     """The counts as ``keep_team_handovers`` has them now."""
-    return current_rows(output, TEAM_HANDOVERS, _HANDOVER_KEY)
+    return _HANDOVER_ROWS.current_rows(output)
 
 
 def keep_reassignment_bursts(
@@ -96,7 +101,7 @@ def keep_reassignment_bursts(
 
 def reassignment_bursts(output: TableFolder, min_changes: int = 3) -> DataFrame:
     """The stored bursts that are long enough to point to a routing loop."""
-    bursts = current_rows(output, BURSTS, ["lead_id", "first_change"])
+    bursts = _BURST_ROWS.current_rows(output)
     return bursts.where(F.col("change_count") >= max(min_changes, 1))
 
 

@@ -17,11 +17,17 @@ from crmloom.sources.pages import (
 )
 from crmloom.sources.service import SERVICE_OBJECTS, ServiceObject, record_schema
 from crmloom.sources.tables import TableFolder
-from crmloom.streaming.batches import add_batch, current_rows
+from crmloom.streaming.batches import BatchTable, add_batch
 from crmloom.streaming.runner import cached, start
 
 QUARANTINED_PAGES = "Quarantined Pages"
 
+_PAGE_ROWS = BatchTable(QUARANTINED_PAGES, ["page_id"])
+_RECORD_ROWS = {
+    each.name: BatchTable(each.name, [each.id_column], COPY_ORDER) for each in SERVICE_OBJECTS
+}
+BATCH_TABLES = (_PAGE_ROWS, *_RECORD_ROWS.values())
+
 
 def keep_object_tables(
     pages: DataFrame, output: TableFolder, every: str | None = None
@@ -48,9 +54,9 @@ def keep_object_tables(
 
 def object_records(output: TableFolder, service_object: ServiceObject) -> DataFrame:
     """The last saved copy of each record that has landed, with its page and position."""
-    return current_rows(output, service_object.name, [service_object.id_column], COPY_ORDER)
+    return _RECORD_ROWS[service_object.name].current_rows(output)
 
 
 def quarantined_pages(output: TableFolder) -> DataFrame:
     """Each unreadable page once, however often it has landed."""
-    return current_rows(output, QUARANTINED_PAGES, ["page_id"])
+    return _PAGE_ROWS.current_rows(output)

@@ -8,17 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from crmloom import Crm
+from crmloom import Crm, cli
 from crmloom.plans.extracts import won_deals
 from crmloom.queries import pages as page_queries
 from crmloom.queries import streams
 from crmloom.queries.defaults import REPORTING_YEAR
 from crmloom.sources.service import LEAD_HISTORY
 from crmloom.streaming import deals, leads, pages
-from crmloom.streaming.batches import add_batch
+from crmloom.streaming.batches import BatchTable, add_batch
 from crmloom.streaming.sources import landing_stream, replay
 from tests.odd_tables import odd_tables
-from tests.support import bag, page, run_sql, stop_at_commit, write_rows
+from tests.support import Stop, bag, page, run_sql, stop_at_commit, write_rows
 
 
 class Landing:
@@ -61,6 +61,33 @@ def test_lead_aggregates_resume(spark, odd_dir, output, tmp_path, keep, table, r
     assert bag(read(output)) == bag(run_sql(getattr(streams, f"STREAM_{query}_SQL"), odd_dir))
 
 
+def test_a_stream_resumes_on_a_folded_table(spark, odd_dir, output, tmp_path):
+    log, rows = Landing(spark, tmp_path, "lead_history"), odd_tables(seed=1)["lead_history"]
+    for quarter in range(4):
+        cli.main(["fold", "--output", str(output.path)])
+        log.land_rows(quarter, rows[quarter::4])
+        leads.keep_reassignment_bursts(log.stream, output).awaitTermination()
+    assert {row.batch for row in output.read(leads.BURSTS).collect()} == {1, 2, 3}
+    expected = run_sql(streams.STREAM_REASSIGNMENT_BURSTS_SQL, odd_dir)
+    assert bag(leads.reassignment_bursts(output)) == bag(expected)
+
+
+def test_folding_survives_a_stop_and_a_repeated_batch(spark, output):
+    def add(batch, keys):
+        add_batch(output.table("T"), spark.range(keys).withColumn("value", F.lit(batch)), batch)
+
+    table = BatchTable("T", ["id"])
+    for batch, keys in {8: 3, 9: 2, 10: 1}.items():
+        add(batch, keys)
+    with stop_at_commit("T"), pytest.raises(Stop):
+        table.fold(output)
+    assert bag(table.current_rows(output)) == bag([(0, 10), (1, 9), (2, 8)])
+    table.fold(output)
+    assert output.read("T").count() == 4
+    add(10, 1)
+    assert bag(table.current_rows(output)) == bag([(0, 10), (1, 9), (2, 8)])
+
+
 def test_bursts_resume(spark, odd_dir, output, tmp_path):
     log = Landing(spark, tmp_path, "lead_history")
     run_with_stops(log, lambda: leads.keep_reassignment_bursts(log.stream, output), leads.BURSTS)
