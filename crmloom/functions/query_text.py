@@ -25,6 +25,12 @@ class Node:
         is_reference = self.kind in ("UnresolvedAttribute", "UnresolvedNamedLambdaVariable")
         return values(self.tree.nameParts()) if is_reference else ()
 
+    @cached_property
+    def function(self) -> str:
+        """The name, in upper case, of the function that this calls; empty for anything else."""
+        is_call = self.kind == "UnresolvedFunction"
+        return ".".join(values(self.tree.nameParts())).upper() if is_call else ""
+
     @cached_property
     def span(self) -> slice:
         """The characters that this was parsed from."""

@@ -2,24 +2,17 @@
 
 It knows no unknown truth value: a negation, such as ``!=`` or ``NOT IN``, keeps exactly the rows
 that its condition leaves out. ``null`` is a value to compare with, also in a list, and a date can
-be compared with a whole fiscal year or quarter. Conditions are recognised in Spark's parsed plan,
-so brackets, comments and the order of the two sides make no difference.
+be compared with a whole period. Conditions, and the service's dates and functions, are recognised
+in Spark's parsed plan, so brackets, comments and the order of the two sides make no difference.
 """
 
 from collections.abc import Iterable
-from datetime import timedelta
 
 from crmloom.functions.fiscal import FiscalYear
 from crmloom.functions.query_text import Node
-from crmloom.plans.query_names import QueryError
 from crmloom.plans.query_paths import Edit
+from crmloom.plans.service_terms import BARE_DATE, PERIODS, call_in_sql, period_days
 
-# The service's names for periods: the months in one, and how many periods it lies ahead.
-_PERIODS = {
-    f"{which}_FISCAL_{unit}": (months, ahead)
-    for unit, months in {"YEAR": 12, "QUARTER": 3}.items()
-    for which, ahead in {"LAST": -1, "THIS": 0, "NEXT": 1}.items()
-}
 _OPERATORS = {
     "EqualTo": "=",
     "LessThan": "<",
@@ -27,6 +20,8 @@ _OPERATORS = {
     "GreaterThan": ">",
     "GreaterThanOrEqual": ">=",
 }
+# To Spark, a date without quotes is a subtraction.
+_TERMS = ("Subtract", "UnresolvedFunction")
 _MIRRORED = str.maketrans("<>", "><")
 _WITH_NULL = {"=": "IS NULL", "!=": "IS NOT NULL"}
 _WITH_PERIOD = {
@@ -48,7 +43,7 @@ def service_conditions(
     """The edits that turn such conditions into Spark SQL. Expressions precede their operands."""
     conditions: dict[tuple[int, int], Node] = {}
     for each in expressions:
-        if each.kind in ("Not", "In", *_OPERATORS):
+        if each.kind in ("Not", "In", *_OPERATORS, *_TERMS):
             # ``!=`` and ``NOT IN`` each give two nodes of one span, of which the outer one counts.
             conditions.setdefault((each.span.start, each.span.stop), each)
     frames = [frame for each in conditions.values() for frame in _frames(text, each, year)]
@@ -56,6 +51,8 @@ def service_conditions(
 
 
 def _frames(text: str, condition: Node, year: FiscalYear | None) -> list[_Frame]:
+    if condition.kind in _TERMS:
+        return _term(text, condition, year)
     is_negated = condition.kind == "Not"
     is_one_operator = is_negated and condition.children[0].span == condition.span
     test = condition.children[0] if is_one_operator else condition
@@ -72,11 +69,12 @@ def _frames(text: str, condition: Node, year: FiscalYear | None) -> list[_Frame]
 def _comparison(text: str, test: Node, operator: str, year: FiscalYear | None) -> _Frame | None:
     """Rewrite all of a comparison but its field, if the value calls for that."""
     field, value = test.children
-    if _spelling(text, field) in ("NULL", *_PERIODS):
+    if _spelling(text, field) in ("NULL", *PERIODS):
         field, value, operator = value, field, operator.translate(_MIRRORED)
     spelling = _spelling(text, value)
-    if spelling in _PERIODS:
-        bounded = _WITH_PERIOD[operator].format(**_bounds(spelling, year))
+    if spelling in PERIODS:
+        first, last = (f"DATE '{day}'" for day in period_days(spelling, year))
+        bounded = _WITH_PERIOD[operator].format(first=first, last=last)
         before, behind = "((CAST(", f"AS DATE) {bounded})"
     elif spelling == "NULL" and operator in _WITH_NULL:
         before, behind = "((", f") {_WITH_NULL[operator]})"
@@ -103,16 +101,26 @@ def _negation(text: str, negation: Node) -> list[_Frame]:
     return [_around(slice(start, stop), "((", ")"), inverted]
 
 
+def _term(text: str, term: Node, year: FiscalYear | None) -> list[_Frame]:
+    """Rewrite a date without quotes, or all of a call to a service function but its argument."""
+    start, stop = term.span.start, term.span.stop
+    if BARE_DATE.fullmatch(text[term.span]):
+        return [_instead(term.span, f"DATE '{text[term.span]}'")]
+    if term.function == "COUNT" and not term.children:
+        return [_instead(term.span, "count(*)")]
+    if len(term.children) == 1 and (call := call_in_sql(term.function, year)):
+        argument, (before, behind) = term.children[0].span, call
+        return [((slice(start, argument.start), before), (slice(argument.stop, stop), behind))]
+    return []
+
+
+def _instead(span: slice, replacement: str) -> _Frame:
+    return (span, replacement), (slice(span.stop, span.stop), "")
+
+
 def _around(span: slice, before: str, behind: str) -> _Frame:
     return (slice(span.start, span.start), before), (slice(span.stop, span.stop), behind)
 
 
 def _spelling(text: str, node: Node) -> str:
     return text[node.span].upper()
-
-
-def _bounds(period: str, year: FiscalYear | None) -> dict[str, str]:
-    if year is None:
-        raise QueryError(f"{period} needs an as-of date")
-    first, end = year.period(*_PERIODS[period])
-    return {"first": f"DATE '{first}'", "last": f"DATE '{end - timedelta(days=1)}'"}

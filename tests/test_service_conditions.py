@@ -6,6 +6,8 @@ import pytest
 
 from crmloom import Crm, FiscalYear
 from crmloom.plans.adhoc import run_query
+from crmloom.plans.query_names import QueryError
+from crmloom.plans.service_terms import period_days
 from tests.support import bag, final_plan, run_sql
 
 YEAR = FiscalYear(date(2024, 8, 15), start_month=4)
@@ -36,6 +38,31 @@ CONDITIONS = {
     "(CloseDate) = LAST_FISCAL_QUARTER": "close_date BETWEEN '2024-04-01' AND '2024-06-30'",
     "THIS_FISCAL_YEAR > CloseDate": "close_date < '2024-04-01'",
     "NOT CloseDate >= THIS_FISCAL_YEAR": "close_date IS NULL OR close_date < '2024-04-01'",
+    "CloseDate > TODAY": "close_date > '2024-08-15'",
+    "CloseDate = THIS_YEAR": "year(close_date) = 2024",
+    "CloseDate != NEXT_90_DAYS": "(close_date BETWEEN '2024-08-16' AND '2024-11-13') IS NOT TRUE",
+    "CloseDate >= 2024-05-01 AND Amount > 5-7": "close_date >= '2024-05-01' AND amount > -2",
+    "CloseDate != 2024-04-01": "close_date IS DISTINCT FROM DATE '2024-04-01'",
+    "CloseDate IN (2024-04-01, null)": "close_date IS NULL OR close_date = '2024-04-01'",
+    "fiscal_year(CloseDate) = 2024": "close_date BETWEEN '2024-04-01' AND '2025-03-31'",
+    "CALENDAR_YEAR(DAY_ONLY((CloseDate))) != 2024": "year(close_date) IS DISTINCT FROM 2024",
+}
+
+SUMMARIES = {
+    "SELECT COUNT() FROM Opportunity WHERE Account.Name != null": (
+        f"SELECT count(account_name) FROM {DEALS}"
+    ),
+    """SELECT FISCAL_QUARTER(CloseDate), FISCAL_MONTH(CloseDate), COUNT_DISTINCT(Account.Name)
+    FROM Opportunity GROUP BY FISCAL_QUARTER(CloseDate), FISCAL_MONTH(CloseDate)
+    HAVING COUNT() > 1""": (
+        f"""SELECT (month(close_date) + 8) % 12 // 3 + 1, (month(close_date) + 8) % 12 + 1,
+        count(DISTINCT account_name) FROM {DEALS} GROUP BY 1, 2 HAVING count(*) > 1"""
+    ),
+    "SELECT DAY_ONLY(CreatedDate), HOUR_IN_DAY(CreatedDate), DAY_IN_WEEK(Date__c), 'TODAY' "
+    "FROM Forecast__c": (
+        "SELECT created_date::DATE, hour(created_date), dayofweek(forecast_date) + 1, 'TODAY' "
+        "FROM forecast"
+    ),
 }
 
 
@@ -50,6 +77,26 @@ def test_a_condition_keeps_the_rows_that_the_service_would(spark, odd_dir, condi
     assert expected.num_rows and bag(deals_where(spark, odd_dir, condition)) == bag(expected)
 
 
+@pytest.mark.parametrize("text", SUMMARIES)
+def test_the_services_functions_work_in_every_clause(spark, odd_dir, text):
+    answer = run_query(Crm(spark, odd_dir), text, service_names=True, year=YEAR)
+    expected = run_sql(SUMMARIES[text], odd_dir)
+    assert expected.num_rows and bag(answer) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    "condition, complaint",
+    [
+        ("CloseDate = TODAY", "TODAY needs an as-of date"),
+        ("FISCAL_MONTH(CloseDate) = 1", "FISCAL_MONTH needs an as-of date"),
+        ("CloseDate = 2024-02-30", "2024-02-30"),
+    ],
+)
+def test_a_date_that_cannot_be_known_is_refused(spark, odd_dir, condition, complaint):
+    with pytest.raises(QueryError, match=complaint):
+        run_query(Crm(spark, odd_dir), f"SELECT Id FROM Opportunity WHERE {condition}", {}, True)
+
+
 def test_an_excluding_subquery_needs_no_broadcast(spark, odd_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = final_plan(deals_where(spark, odd_dir, f"AccountId NOT IN {FORECAST_ACCOUNTS}"))
@@ -66,3 +113,21 @@ def test_an_excluding_subquery_needs_no_broadcast(spark, odd_dir, configure):
 )
 def test_periods_follow_the_fiscal_calendar(months, ahead, first, end):
     assert FiscalYear(date(2024, 2, 29), start_month=3).period(months, ahead) == (first, end)
+
+
+@pytest.mark.parametrize(
+    "period, first, last",
+    [
+        ("YESTERDAY", "2024-02-29", "2024-02-29"),
+        ("LAST_90_DAYS", "2023-12-02", "2024-03-01"),
+        ("THIS_WEEK", "2024-02-26", "2024-03-03"),
+        ("NEXT_WEEK", "2024-03-04", "2024-03-10"),
+        ("LAST_MONTH", "2024-02-01", "2024-02-29"),
+        ("THIS_QUARTER", "2024-01-01", "2024-03-31"),
+        ("THIS_FISCAL_QUARTER", "2024-02-01", "2024-04-30"),
+        ("LAST_YEAR", "2023-01-01", "2023-12-31"),
+    ],
+)
+def test_named_periods_count_from_the_as_of_date(period, first, last):
+    days = period_days(period, FiscalYear(date(2024, 3, 1), start_month=2))
+    assert tuple(map(str, days)) == (first, last)
