@@ -53,7 +53,14 @@ class Crf:
 
     def marginals(self, features: np.ndarray, follows: np.ndarray) -> np.ndarray:
         """Each token's probability of lying inside a span, given its whole chain."""
-        scores = self.weights[features].sum(axis=0, dtype=float)
+        return self.marginals_from(self.scores(features), follows)
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """What each token adds to a tagging in which it is inside, whatever its neighbours are."""
+        return self.weights[features].sum(axis=0, dtype=float)
+
+    def marginals_from(self, scores: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """``marginals`` for tokens whose ``scores`` are known."""
         forward, backward = _forward_backward(scores, follows, self.coupling)
         return sigmoid(forward + backward - scores)
 

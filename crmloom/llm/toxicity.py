@@ -4,6 +4,7 @@ The tagger learns from texts with marked spans. Where only whole documents are l
 ``mark_toxic_words`` derives such spans first.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ from crmloom.llm.cluster import Batches, map_batches, prepare_workers, stage
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, column, texts_of
 from crmloom.llm.crf import FEATURES, Crf, minimise, sigmoid, softplus
 from crmloom.llm.words import (
+    WordPlaces,
     Words,
     as_lists,
     letters_and_digits,
@@ -24,11 +26,14 @@ from crmloom.llm.words import (
     scramble,
     small_blocks,
     spread,
+    text_parts,
     with_columns,
 )
 from crmloom.sources.scratch import frees_scratch
 
 SPANS = "array<struct<start: int, end: int>>"
+# Blanks and punctuation, behind which a very long text is cut. Its parts share nothing.
+_SEAM = re.compile(r"[\s!-/:-@、。]()")
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 # Training texts are cut into chains of this many words; scoring takes each text as one chain.
 _CHAIN_WORDS = 16
@@ -113,7 +118,8 @@ def score_toxicity(
 
     A span is a run of words that are each more likely toxic than not, as character offsets. The
     score weighs the marginals of all words against the text's length. A text without words, or a
-    null one, scores 0. A text is one chain however long it is, held in some 45 bytes per character.
+    null one, scores 0. A text is one chain however long it is. Its features are found in parts of a
+    million characters, so beside the text itself only a few numbers per word are held whole.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -168,8 +174,7 @@ def _fit_scale(examples: DataFrame, tagger: Crf, max_documents: int) -> np.ndarr
 
     def weigh(batches: Batches) -> Batches:
         for block in small_blocks(batches):
-            words = _words(block)
-            evidence = _evidence(words, shared.value.marginals(_features(words), _follows(words)))
+            evidence = _evidence(*_tag(block, shared.value))
             yield with_columns(block.drop_columns("text"), evidence=pa.array(list(evidence)))
 
     texts = examples.select(
@@ -190,13 +195,25 @@ def _fit_scale(examples: DataFrame, tagger: Crf, max_documents: int) -> np.ndarr
 
 
 def _judge(block: pa.RecordBatch, model: ToxicityModel) -> tuple[np.ndarray, pa.ListArray]:
-    words = _words(block)
-    marginals = model.tagger.marginals(_features(words), _follows(words))
+    words, marginals = _tag(block, model.tagger)
     scores = sigmoid(_evidence(words, marginals) @ model.scale) * (words.counts > 0)
     return scores, _spans(words, *_runs(words, marginals > 0.5))
 
 
-def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
+def _tag(block: pa.RecordBatch, tagger: Crf) -> tuple[WordPlaces, np.ndarray]:
+    """The words of a block and their marginals. They are scored in parts, and tagged together."""
+    texts, scored, offset = block["text"].to_pylist(), [], 0
+    for part, _ in text_parts("\n".join(texts), _SEAM):
+        words = Words([part], letters_and_digits())
+        scored.append((words.starts + offset, words.ends + offset, tagger.scores(_features(words))))
+        offset += len(part)
+    starts, ends, scores = map(np.concatenate, zip(*scored))
+    scored.clear()
+    places = WordPlaces(texts, starts, ends)
+    return places, tagger.marginals_from(scores, _follows(places))
+
+
+def _evidence(words: WordPlaces, marginals: np.ndarray) -> np.ndarray:
     """A row per text: 1, and the logarithms of its toxic words and of all its words. Marginals
     count squared, so that many faint ones in a long text do not add up."""
     toxic_words = np.bincount(words.text_no, marginals**2, len(words.counts))
@@ -227,14 +244,14 @@ def _features(words: Words) -> np.ndarray:
     return (forms ^ np.arange(len(forms), dtype=np.int32)[:, None]) & (FEATURES - 1)
 
 
-def _runs(words: Words, is_inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _runs(words: WordPlaces, is_inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and the last word of each run of inside words within one text."""
     inside = np.flatnonzero(is_inside)
     firsts = run_starts(inside - np.arange(len(inside)) + words.text_no[inside])
     return inside[firsts], inside[np.roll(firsts, -1) - 1]
 
 
-def _spans(words: Words, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
+def _spans(words: WordPlaces, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
     origins = words.origins[words.text_no[first]]
     offsets = [np.int32(words.starts[first] - origins), np.int32(words.ends[last] - origins)]
     spans = pa.StructArray.from_arrays(offsets, ["start", "end"])
@@ -333,5 +350,5 @@ def _arrays(chains: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
     return np.hstack(features), np.hstack(follows), np.asarray(pc.list_flatten(chains["tags"]))
 
 
-def _follows(words: Words) -> np.ndarray:
+def _follows(words: WordPlaces) -> np.ndarray:
     return np.diff(words.text_no, prepend=-1) == 0

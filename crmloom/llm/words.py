@@ -152,25 +152,31 @@ class RangeHashes:
         return hashes
 
 
-class Words:
-    """The words of several texts, laid end to end with a line break after each text.
+class WordPlaces:
+    """Where the words of several texts lie, laid end to end with a line break after each text.
 
-    ``starts``, ``ends``, ``hashes`` and ``text_no`` have one entry per word. The words of text
-    ``i`` are those from ``bounds[i]`` up to ``bounds[i + 1]``, and its characters begin at
-    ``origins[i]``.
+    ``starts``, ``ends`` and ``text_no`` have one entry per word. The words of text ``i`` are those
+    from ``bounds[i]`` up to ``bounds[i + 1]``, and its characters begin at ``origins[i]``.
     """
 
+    def __init__(self, texts: Sequence[str], starts: np.ndarray, ends: np.ndarray) -> None:
+        self.starts, self.ends = starts, ends
+        self.origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self.bounds = np.searchsorted(starts, self.origins)
+        self.counts = np.diff(self.bounds)
+        self.text_no = np.repeat(np.arange(len(texts)), self.counts)
+
+
+class Words(WordPlaces):
+    """The words that an alphabet finds in several texts, with one of the ``hashes`` for each."""
+
     def __init__(self, texts: Sequence[str], alphabet: np.ndarray) -> None:
         self.codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-        self.origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
         values = alphabet[self.codes]
         edges = np.flatnonzero(np.diff(values != 0, prepend=False))
-        self.starts, self.ends = edges[0::2], edges[1::2]
+        super().__init__(texts, edges[0::2], edges[1::2])
         self.characters = RangeHashes(values)
         self.hashes = self.characters.of(self.starts, self.ends)
-        self.bounds = np.searchsorted(self.starts, self.origins)
-        self.counts = np.diff(self.bounds)
-        self.text_no = np.repeat(np.arange(len(texts)), self.counts)
 
 
 def _power_tables(base: int, highest: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crmloom.llm import crf, toxicity
@@ -61,6 +62,19 @@ def test_scores_equal_those_of_all_taggings(spark):
     assert dict(scored.collect()) == pytest.approx(dict(enumerate(map(score, contents))))
 
 
+@pytest.mark.parametrize("part_chars", [1, 7, 200])
+def test_texts_taken_in_parts_get_the_same_scores_and_spans(monkeypatch, part_chars):
+    weights = np.random.default_rng(0).normal(0, 1, crf.FEATURES)
+    model = toxicity.ToxicityModel(Crf(weights, 1.5), np.array([-2, 1, -0.5]))
+    texts = [joint.join(prose(joint, 150)) for joint in (" ", "。", "’", ", 😀")] + ["", " ", "a"]
+    block = pa.record_batch({"text": texts})
+    scores, spans = toxicity._judge(block, model)
+    monkeypatch.setattr("crmloom.llm.words.PART_CHARS", part_chars)
+    scores_in_parts, spans_in_parts = toxicity._judge(block, model)
+    assert len(spans.flatten()) and spans_in_parts.equals(spans)
+    assert scores_in_parts.tolist() == scores.tolist()
+
+
 def test_the_coupling_is_learned_from_runs_of_tags():
     tags = np.repeat(np.random.default_rng(0).random(400) < 0.3, 5)
     fitted = Crf.fit(np.zeros((1, len(tags)), int), np.arange(len(tags)) > 0, tags, penalty=0.01)
