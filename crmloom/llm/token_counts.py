@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from crmloom.llm.cluster import Batches, map_batches
 from crmloom.llm.corpus import IDENTITY, IDENTITY_SCHEMA, texts_of
 from crmloom.llm.transducer import START, Transducer, check_supported
-from crmloom.llm.words import blocks, with_columns
+from crmloom.llm.words import BLOCK_BYTES, blocks, with_columns
 from crmloom.sources.files import Location
 
 CHUNK_CHARS = 64
+# An ordinary block is scanned at once, and one with a very long text in stretches of this length.
+STRETCH_CHARS = BLOCK_BYTES * 3 // 2
 _STATE_BITS = 32
 
 
@@ -28,7 +30,8 @@ def count_tokens(
 
     ``tokenizer_file`` is in the JSON format of the ``tokenizers`` library, whose counts these
     equal: nothing is added, cut off or padded, and a special token's string in a text is one token.
-    A null, empty or blank text has no tokens.
+    A null, empty or blank text has no tokens. A very long text, even one without blanks, is scanned
+    in stretches of three million characters, so only the text itself is held whole.
     """
     spark = docs.sparkSession
     content = Location(spark, tokenizer_file).read_text()
@@ -49,21 +52,34 @@ def count_tokens(
 
 def tokens_per_text(transducer: Transducer, texts: list[str]) -> np.ndarray:
     """The number of tokens in each of ``texts``."""
-    transducer.trim()
     prepared = [transducer.prepare(text) for text in texts]
-    codes = np.frombuffer("".join(prepared).encode("utf-32-le", "surrogatepass"), np.uint32)
-    origins = np.cumsum([0, *map(len, prepared)])
+    content, origins = "".join(prepared), np.cumsum([0, *map(len, prepared)])
+    counts, state = np.zeros(len(texts), np.int64), START
+    for start in range(0, len(content), STRETCH_CHARS):
+        stretch = content[start : start + STRETCH_CHARS]
+        bounds = (origins - start).clip(0, len(stretch))
+        settled, state = _count_stretch(transducer, stretch, bounds, transducer.trim(state))
+        counts += settled
+    return counts
+
+
+def _count_stretch(
+    transducer: Transducer, stretch: str, bounds: np.ndarray, state: int
+) -> tuple[np.ndarray, int]:
+    """Read on from ``state``: the tokens settled between the texts' ``bounds``, and the state at
+    the end."""
+    codes = np.frombuffer(stretch.encode("utf-32-le", "surrogatepass"), np.uint32)
 
     # A blank leads to START from any state, so cuts move back to just after one where they can.
     is_fresh = np.append(True, codes == ord(" "))
     grid, fresh = np.arange(0, len(codes), CHUNK_CHARS), np.flatnonzero(is_fresh)
     nearest = fresh[np.searchsorted(fresh, grid, side="right") - 1]
-    cuts = np.union1d(np.where(grid - nearest < CHUNK_CHARS // 2, nearest, grid), origins)
+    cuts = np.union1d(np.where(grid - nearest < CHUNK_CHARS // 2, nearest, grid), bounds)
 
-    entries, exits, counts = _state_maps(transducer, codes, cuts)
-    to_the_end = _scan(np.searchsorted(entries, exits), counts)
-    firsts = np.searchsorted(entries, np.searchsorted(cuts, origins) << _STATE_BITS | START)
-    return -np.diff(to_the_end[firsts])
+    entries, exits, counts = _state_maps(transducer, codes, cuts, state)
+    last, to_the_end = _scan(np.searchsorted(entries, exits), counts)
+    firsts = np.searchsorted(entries, np.searchsorted(cuts, bounds) << _STATE_BITS | START)
+    return -np.diff(to_the_end[firsts]), entries[last[0]] % (1 << _STATE_BITS)
 
 
 @lru_cache(maxsize=1)
@@ -73,15 +89,17 @@ def _compiled(definition: str) -> Transducer:
 
 
 def _state_maps(
-    transducer: Transducer, codes: np.ndarray, cuts: np.ndarray
+    transducer: Transducer, codes: np.ndarray, cuts: np.ndarray, first_state: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted entries (chunk and state), the entry to the next chunk from each, and its count.
 
-    Every chunk is run from ``START``, and then from each further state that its predecessor can end
-    in. The transducer soon forgets where it began, so a map has few entries.
+    Every chunk but the first is run from ``START``, and then from each further state that its
+    predecessor can end in. The transducer soon forgets where it began, so a map has few entries.
+    The entries behind the last chunk lead to themselves.
     """
     chunks = len(cuts) - 1
     untried = np.arange(chunks) << _STATE_BITS | START
+    untried[0] = first_state
     maps = np.empty((3, 0), np.int64)
     while len(untried):
         chunk, state = np.divmod(untried, 1 << _STATE_BITS)
@@ -89,6 +107,8 @@ def _state_maps(
         exits = chunk + 1 << _STATE_BITS | state
         maps = np.hstack([maps, [untried, exits, count]])
         untried = np.setdiff1d(exits[chunk + 1 < chunks], maps[0])
+    ends = np.unique(maps[1, maps[1] >> _STATE_BITS == chunks])
+    maps = np.hstack([maps, [ends, ends, np.zeros_like(ends)]])
     return tuple(maps[:, np.argsort(maps[0])])
 
 
@@ -112,10 +132,9 @@ def _run(
     return states[back], counts[back]
 
 
-def _scan(following: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The tokens from each entry to the end. Each pass composes maps over twice as many chunks."""
-    end = len(following)
-    following, counts = np.append(following, end), np.append(counts, 0)
-    while following.min() < end:
-        following, counts = following[following], counts + counts[following]
-    return counts
+def _scan(following: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each entry leads in the end, and the tokens on the way. Each pass composes maps over
+    twice as many chunks."""
+    while not np.array_equal(further := following[following], following):
+        following, counts = further, counts + counts[following]
+    return following, counts

@@ -71,10 +71,16 @@ class Transducer:
             text = _SPECIAL.join(map(normalizers.NFC().normalize_str, text.split(_SPECIAL)))
         return text + " "
 
-    def trim(self) -> None:
-        """Forget all states and transitions if they have outgrown their share of memory."""
+    def trim(self, current: int) -> int:
+        """Forget all transitions, and all states but the ``current`` one, if they have outgrown
+        their share of memory. Gives the number that this state has from then on."""
+        state = self._states[current]
         if self._size > 1 << _SLOT_BITS - 1:
             self._reset()
+            if current != START:
+                self._numbers[state] = len(self._states)
+                self._states.append(state)
+        return self._numbers[state]
 
     def step(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each state goes on a code point, and how many tokens that settles."""

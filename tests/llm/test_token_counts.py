@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from crmloom.llm import transducer
+from crmloom.llm import token_counts, transducer
 from crmloom.llm.token_counts import count_tokens, tokens_per_text
 from tests.llm.support import documents, odd_rows
 from tests.support import bag
@@ -73,6 +73,16 @@ def test_words_that_span_many_chunks(file, expected, monkeypatch):
         assert tokens_per_text(small, texts).tolist() == list(map(expected, texts))
 
 
+@pytest.mark.parametrize("stretch_chars", [1, 37, 500])
+def test_stretches_may_end_inside_words(file, expected, monkeypatch, stretch_chars):
+    monkeypatch.setattr(transducer, "_SLOT_BITS", 8)
+    monkeypatch.setattr(token_counts, "STRETCH_CHARS", stretch_chars)
+    small, draw = transducer.Transducer(file.read_text()), random.Random(0)
+    texts = ["".join(draw.choices(pieces, k=700)) for pieces in ("etaoinshr", "日本語é", PIECES)]
+    texts += ["", "a" * 1_001, "", "the end"]
+    assert tokens_per_text(small, texts).tolist() == list(map(expected, texts))
+
+
 def test_every_row_is_counted(spark, file, expected):
     counted = count_tokens(documents(spark, odd_rows()), str(file)).drop("text_hash")
     assert bag(counted) == bag((n, len((t or "").encode()), expected(t)) for n, t in odd_rows())
