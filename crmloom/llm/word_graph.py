@@ -9,8 +9,9 @@ is corrected for the ends of pieces.
 A task aggregates the edges of a block of text and compacts unary paths, whose edges then share
 their words. Paths are sorted by the longest word of their nodes, a *minimizer* that
 neighbours tend to share (Chikhi et al., 2016). That brings all edges out of a node together, and
-the rare ones, which are nearly all, go no further. The paths of a common minimizer are spread over
-many tasks, whose partial counts Spark adds up.
+the rare ones, which are nearly all, go no further. The paths of a minimizer that is common in a
+sample are spread over many tasks, whose partial counts Spark adds up. The sample only divides the
+work: the counts are exact whatever it holds.
 """
 
 import re
@@ -34,8 +35,10 @@ from crmloom.llm.words import (
     spread,
     text_parts,
 )
+from crmloom.operators.joins import task_count
 from crmloom.sources.scratch import frees_scratch
 
+SAMPLED_SHARE = 0.01
 _PIECE_BREAKS, _BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _IS_BREAK = np.isin(np.arange(256), list(_PIECE_BREAKS))
 _IS_IN_WORD = ~np.isin(np.arange(256), list(_PIECE_BREAKS + _BLANKS))
@@ -57,22 +60,30 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
     def compact(batches: Batches) -> Batches:
         return _compacted(batches, max_words)
 
+    texts = texts.select("lang", "text")
+    sample = map_batches(texts.sample(SAMPLED_SHARE, seed=0), compact, _PATH_SCHEMA)
+    common = _common_minimizers(sample)
+
     def add_flows(batches: Batches) -> Batches:
         for paths in _evened_out(batches):
-            yield from _phrase_counts(paths, max_words, min_count)
-
-    paths = map_batches(texts.select("lang", "text"), compact, _PATH_SCHEMA)
-    ordered = (
-        paths.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange("minimizer", "origin")
-        .drop("origin")
-        .sortWithinPartitions("minimizer")
-    )
+            yield from _phrase_counts(paths, max_words, min_count, common)
+
+    salt = F.when(F.col("minimizer").isin(common), F.hash("words"))
+    paths = map_batches(texts, compact, _PATH_SCHEMA)
+    ordered = paths.repartition("minimizer", salt).sortWithinPartitions("minimizer")
     flows = map_batches(ordered, add_flows, "lang string, phrase string, count long")
     counts = stage(flows, "flows").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return stage(counts.where(F.col("count") >= min_count), "phrase-counts")
 
 
+def _common_minimizers(paths: DataFrame) -> list[int]:
+    """Those that fill over half a task's share of ``paths``: fewer than two per task."""
+    most = 2 * task_count(paths)
+    counts = dict(paths.rollup("minimizer").count().orderBy(F.desc("count")).take(most + 1))
+    total = counts.pop(None, 0)
+    return [minimizer for minimizer, count in counts.items() if count * most > total]
+
+
 def _compacted(batches: Batches, order: int) -> Batches:
     """The graph of each block. Only its last text can be very long, and is then taken in parts."""
     seam = _seam(order)
@@ -106,7 +117,8 @@ def _unary_paths(
     starts, edges, weights = starts[weights > 0], edges[:, weights > 0], weights[weights > 0]
 
     # The two edges at a unary node always occur together, so their first occurrences adjoin.
-    labels = np.array([_minimizers(coded.dictionary, edges[:-1]), lang_no[starts], weights])
+    minimizers = _minimizers(_ranks(coded.dictionary), edges[:-1])
+    labels = np.array([minimizers, lang_no[starts], weights])
     closes, skipped = edges[-1] == _END_MARK, starts - np.arange(len(starts))
     heads = key_starts(np.vstack([labels, skipped, np.cumsum(closes) - closes]))
     heads, tails = np.array([heads, np.roll(heads, -1) - 1])[:, np.lexsort(labels[:, heads])]
@@ -154,10 +166,14 @@ def _edges(
     return path, starts, np.array([numbers[starts + at] * (at < room) for at in range(order)])
 
 
-def _minimizers(dictionary: pa.StringArray, nodes: np.ndarray) -> np.ndarray:
-    """A hash of each node's longest word, which is likely its rarest."""
+def _ranks(dictionary: pa.StringArray) -> np.ndarray:
+    """For each word's number, its length and below that its hash."""
     lengths = pc.binary_length(dictionary).to_numpy().astype(np.uint64)
-    ranks = np.insert(lengths << 32 | hash_strings(dictionary) >> 32, _END_MARK, 0)
+    return np.insert(lengths << 32 | hash_strings(dictionary) >> 32, _END_MARK, 0)
+
+
+def _minimizers(ranks: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """A hash of each node's longest word, which is likely its rarest."""
     return ranks[nodes].max(axis=0).astype(np.int32)
 
 
@@ -174,11 +190,13 @@ def _evened_out(batches: Batches) -> Batches:
         yield pa.concat_batches(waiting)
 
 
-def _phrase_counts(paths: pa.RecordBatch, order: int, min_count: int) -> Batches:
+def _phrase_counts(
+    paths: pa.RecordBatch, order: int, min_count: int, common: Sequence[int] = ()
+) -> Batches:
     """What consecutive sorted paths add to the counts of phrases that may be frequent.
 
-    Only their first and last minimizer can have paths elsewhere. The edges and nodes of all others
-    are counted in full here.
+    Only their first and last minimizer and the ``common`` ones can have paths elsewhere. The edges
+    and nodes of all others are counted in full here.
     """
     spelled, langs = pc.split_pattern(paths["words"], " "), paths["lang"].dictionary_encode()
     coded = spelled.flatten().dictionary_encode()
@@ -189,11 +207,11 @@ def _phrase_counts(paths: pa.RecordBatch, order: int, min_count: int) -> Batches
     path, _, edges = _edges(np.delete(codes, marks), sizes, closes[marks], order)
     keys = np.vstack([langs.indices.to_numpy()[row[marks]][path], edges])
     weights = paths["weight"].to_numpy().astype(np.int64)[row[marks]][path]
-    hashes = _minimizers(coded.dictionary, np.arange(len(coded.dictionary) + 1)[None])
-    may_go_on = np.isin(hashes, paths["minimizer"].to_numpy()[[0, -1]])
+    ranks, unfinished = _ranks(coded.dictionary), [*paths["minimizer"].to_numpy()[[0, -1]], *common]
     for phrases, counts in _flows(keys, weights):
         if len(phrases) >= order:
-            wanted = (counts >= min_count) | may_go_on[phrases[1:order]].any(axis=0)
+            may_go_on = np.isin(_minimizers(ranks, phrases[1:order]), unfinished)
+            wanted = (counts >= min_count) | may_go_on
             phrases, counts = phrases[:, wanted], counts[wanted]
         words = coded.dictionary.take(phrases[1:].T.ravel() - 1)
         joined = pc.binary_join(as_lists(words, np.arange(len(counts) + 1) * len(phrases[1:])), " ")

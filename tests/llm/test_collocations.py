@@ -39,8 +39,10 @@ def corpus():
     return [*rows, *rows[:20], ("mute", " . "), *(("odd", content) for _, content in odd_rows())]
 
 
+@pytest.mark.parametrize("sampled", [0.0, 0.01, 1.0])
 @pytest.mark.parametrize("max_words, min_count", [(2, 3), (4, 1), (4, 4), (5, 2)])
-def test_flows_equal_plain_counts(spark, configure, max_words, min_count):
+def test_flows_equal_plain_counts(spark, configure, monkeypatch, max_words, min_count, sampled):
+    monkeypatch.setattr(word_graph, "SAMPLED_SHARE", sampled)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = spark.createDataFrame(corpus(), TEXTS).fillna({"lang": "und", "text": ""})
     assert bag(word_graph.count_phrases(texts, max_words, min_count)) == bag(
