@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crmloom.functions.columns import distinct_names, or_zero
 from crmloom.llm.cluster import stage
 from crmloom.llm.corpus import IDENTITY, column, texts_of, word_count
-from crmloom.operators.joins import join_on, salted_lookup, task_count
+from crmloom.operators.joins import join_on, salted_lookup, split_by_membership, task_count
 from crmloom.sources.scratch import frees_scratch
 
 # Newton's method stops this close to a target, relative to it. Rounding then closes the gap.
@@ -91,15 +91,18 @@ def apply_mix(
 ) -> DataFrame:
     """Each row of ``docs`` as often as ``plan`` takes it, with the number of the ``copy`` from 1.
 
-    If ``docs`` has a column of that name already, the new one is ``copy_2``.
+    If ``docs`` has a column of that name already, the new one is ``copy_2``. Rows that get no copy
+    are filtered out where they are read, so their texts are not shuffled.
     """
     identity = F.struct(*IDENTITY, "source").alias("identity")
     more = (column(source_col).alias("source"), F.struct("*").alias("row"))
-    rows = texts_of(docs, id_col, text_col, *more).select(identity, "row")
-    taken = plan.where("copies > 0").groupBy(identity).agg(F.sum("copies").alias("copies"))
+    taken = plan.where("copies > 0").groupBy(*IDENTITY, "source")
+    taken = stage(taken.agg(F.sum("copies").alias("copies")), "copies")
+    rows, _ = split_by_membership(texts_of(docs, id_col, text_col, *more), taken, "doc_id")
     copy = F.explode(F.sequence(F.lit(1), "copies"))
     return (
-        rows.join(taken, "identity")
+        rows.select(identity, "row")
+        .join(taken.select(identity, "copies"), "identity")
         .dropDuplicates(["identity"])
         .select("row.*", copy.alias(distinct_names([*docs.columns, "copy"])[-1]))
     )
