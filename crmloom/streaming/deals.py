@@ -1,12 +1,11 @@
 """Streams over forecasts and the deal feed.
 
-What they remember of each deal lies in Spark's state store, where a batch touches only its own
-keys. None of them reads the table that it keeps.
+What they remember of each deal lies in Spark's state store, where a batch touches only the buckets
+of its own keys. None of them reads the table that it keeps.
 """
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,7 @@ FOLLOWED_DEALS = "Followed Deals"
 SHARDED_ACCOUNTS = "Sharded Accounts"
 STAGE_TOTALS = "Stage Totals"
 WIN_FOLLOWUPS = "Win Followups"
-# An account's deals are kept in entries of the state store that hold about this many.
+# An account's deals are kept under keys of the state that hold about this many.
 DEALS_PER_SHARD = 1_000
 
 _LABEL_ROWS = BatchTable(DEAL_LABELS, ["opportunity_id"])
@@ -77,7 +76,7 @@ def keep_deal_labels(
         deals.drop("shards").unionByName(daily, allowMissingColumns=True).fillna({"entries": 0}),
         ["account_id", "shard"],
         _count_entries,
-        "deals array<struct<id string, close_day int, later long, earlier long>>",
+        _sum_entries,
         "opportunity_id string, later_count long, earlier_count long",
     )
     labels = counts.drop("account_id", "shard").withColumn("forecast_type", forecast_type())
@@ -109,7 +108,7 @@ def keep_stage_totals(
         reduce_in_tasks(versions, ["opportunity_id"], last, DELIVERY_ORDER),
         ["opportunity_id"],
         _move_deal,
-        "modified_at long, delivery_id long, share string",
+        lambda deliveries: [max(deliveries)],
         "share string, sign int",
     )
     totals = (
@@ -192,7 +191,7 @@ def _store_followed_deals(won: DataFrame, output: TableFolder) -> None:
     output.write({SHARDED_ACCOUNTS: several.distinct()})
 
 
-def _count_entries(state: tuple | None, rows: Iterator[tuple]) -> tuple[tuple | None, list[tuple]]:
+def _count_entries(state: tuple | None, rows: list[tuple]) -> tuple[tuple | None, list[tuple]]:
     """A row is a deal and its closing day, or a number of forecasts and their day of entry."""
     deals, entered = list(state[0]) if state else [], Counter()
     for deal_id, day, entries in rows:
@@ -209,7 +208,18 @@ def _count_entries(state: tuple | None, rows: Iterator[tuple]) -> tuple[tuple |
     return (counted,) if counted else None, results
 
 
-def _move_deal(state: tuple | None, versions: Iterator[tuple]) -> tuple[tuple | None, list[tuple]]:
+def _sum_entries(rows: list[tuple]) -> list[tuple]:
+    """Of such rows, the deals as they are and the forecasts as one row per day."""
+    deals, entered = [], Counter()
+    for deal_id, day, entries in rows:
+        if entries:
+            entered[day] += entries
+        else:
+            deals.append((deal_id, day, 0))
+    return deals + [(None, day, entries) for day, entries in entered.items()]
+
+
+def _move_deal(state: tuple | None, versions: list[tuple]) -> tuple[tuple | None, list[tuple]]:
     """Gives the share that leaves the totals and the one that enters. A deleted deal has none."""
     latest = max(versions)
     if state is not None and latest <= state:

@@ -4,10 +4,8 @@ Each reduces a batch inside its tasks before it meets the state, and stores only
 changed (see ``crmloom.streaming.batches``).
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +24,6 @@ TEAM_HANDOVERS = "Team Handovers"
 BURSTS = "Reassignment Bursts"
 
 _HANDOVER_KEY = ["change_day", "old_team", "new_team"]
-_SLOTS_AT_ONCE = 100_000
 
 _OWNER_ROWS = BatchTable(LEAD_OWNERS, ["lead_id"])
 _HANDOVER_ROWS = BatchTable(TEAM_HANDOVERS, _HANDOVER_KEY)
@@ -93,8 +90,8 @@ def keep_reassignment_bursts(
     totals = {"first_change": "min", "last_change": "max", "change_count": "sum"}
     slots = reduce_in_tasks(changes, ["lead_id", "slot"], totals).drop("slot")
     burst = "first_change long, last_change long, change_count long"
-    state = f"bursts array<struct<{burst}>>"
-    changed = fold_by_key(slots, ["lead_id"], partial(_join_up, pause), state, burst)
+    step, shorten = partial(_join_up, pause), partial(_as_bursts, pause)
+    changed = fold_by_key(slots, ["lead_id"], step, shorten, burst)
     times = {name: from_microseconds(F.col(name)) for name in ("first_change", "last_change")}
     return keep_changes(changed.withColumns(times), "append", output, BURSTS, every)
 
@@ -109,16 +106,20 @@ def _new_changes(log: DataFrame, *columns: str) -> DataFrame:
     return timed_lead_changes(log).select("history_id", *columns).dropDuplicates(["history_id"])
 
 
-def _join_up(pause: int, state: tuple | None, slots: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
+def _join_up(pause: int, state: tuple | None, slots: list[tuple]) -> tuple[tuple, list[tuple]]:
     """Gives the bursts that new slots start or extend, and with a count of 0 those absorbed."""
-    bursts = stored = list(map(tuple, state[0])) if state else []
-    while arrived := list(islice(slots, _SLOTS_AT_ONCE)):
-        in_time, bursts = sorted([*bursts, *arrived]), []
-        for first, last, count in in_time:
-            if bursts and first - bursts[-1][1] <= pause:
-                first, reached, earlier = bursts.pop()
-                last, count = max(last, reached), count + earlier
-            bursts.append((first, last, count))
+    stored = list(map(tuple, state[0])) if state else []
+    bursts = _as_bursts(pause, stored + slots)
     starts = {first for first, _, _ in bursts}
     absorbed = [(first, last, 0) for first, last, _ in stored if first not in starts]
     return (bursts,), [*(set(bursts) - set(stored)), *absorbed]
+
+
+def _as_bursts(pause: int, runs: list[tuple]) -> list[tuple]:
+    bursts = []
+    for first, last, count in sorted(runs):
+        if bursts and first - bursts[-1][1] <= pause:
+            first, reached, earlier = bursts.pop()
+            last, count = max(last, reached), count + earlier
+        bursts.append((first, last, count))
+    return bursts

@@ -1,17 +1,28 @@
 """State per key that an aggregate cannot hold, kept in Spark's state store."""
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DataType
 
 from crmloom.workers import ship_library
 
+# Checkpoints depend on this number, as it decides in which entry a key's state is looked for.
+STATE_BUCKETS = 4_096
+ROWS_AT_ONCE = 100_000
+_BUCKET = "_bucket"
+
 # From a key's state, if any, and its new rows: the new state, if it changes, and the rows to give.
-Step = Callable[[tuple | None, Iterator[tuple]], tuple[tuple | None, Sequence[tuple]]]
+Step = Callable[[tuple | None, list[tuple]], tuple[tuple | None, Sequence[tuple]]]
+# From some of a key's new rows: as few as have the same effect on its step.
+Shorten = Callable[[list[tuple]], list[tuple]]
 _Frames = Iterator[pd.DataFrame]
 
 
@@ -34,24 +45,58 @@ def reduce_in_tasks(
 
 
 def fold_by_key(
-    rows: DataFrame, keys: Sequence[str], step: Step, state_schema: str, result_schema: str
+    rows: DataFrame, keys: Sequence[str], step: Step, shorten: Shorten, result_schema: str
 ) -> DataFrame:
     """Apply ``step`` to each key that a batch touches, and give its rows behind their ``keys``.
 
-    It gets the values of all other columns. Only the state of those keys is read or written.
+    It gets the values of all other columns, of which whole numbers must not be null. States are
+    stored as JSON, so the tuples inside one come back as lists.
+
+    Handing a group to Python costs Spark far more than a step takes. So keys are hashed into
+    buckets, each of which is one group and one entry of the state store. A batch reads and writes
+    only the buckets of its keys, and ``shorten`` keeps a hot key's rows from filling the memory.
     """
     ship_library(rows.sparkSession)
-    schema = DataType.fromDDL(f"{rows.select(*keys).schema.toNullable().toDDL()}, {result_schema}")
+    # Keys travel as text, as pandas would make floats of whole numbers that stand beside a null.
+    keyed = rows.withColumns({name: F.col(name).cast("string") for name in keys})
+    schema = DataType.fromDDL(f"{keyed.select(*keys).schema.toNullable().toDDL()}, {result_schema}")
     values, columns = [name for name in rows.columns if name not in keys], schema.names
+    gather = partial(_rows_by_key, keys, values, shorten, ROWS_AT_ONCE)
 
-    def fold(key: tuple, parts: _Frames, state: GroupState) -> _Frames:
-        arrivals = (row for part in parts for row in zip(*(part[name].tolist() for name in values)))
-        new_state, results = step(state.getOption, arrivals)
-        if new_state is not None:
-            state.update(new_state)
+    def fold(_: tuple, parts: _Frames, bucket: GroupState) -> _Frames:
+        stored = json.loads(bucket.get[0]) if bucket.exists else []
+        states, changed, results = {tuple(key): tuple(state) for key, state in stored}, {}, []
+        for key, arrivals in gather(parts).items():
+            new_state, given = step(states.get(key), arrivals)
+            if new_state is not None:
+                changed[key] = new_state
+            results += [key + row for row in given]
+        if changed:
+            bucket.update((json.dumps([*(states | changed).items()], separators=(",", ":")),))
         if results:
-            yield pd.DataFrame([(*key, *row) for row in results], columns=columns, dtype=object)
+            yield pd.DataFrame(results, columns=columns, dtype=object)
 
-    return rows.groupBy(*keys).applyInPandasWithState(
-        fold, schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    buckets = keyed.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), STATE_BUCKETS)).groupBy(_BUCKET)
+    folded = buckets.applyInPandasWithState(
+        fold, schema, "states string", "append", GroupStateTimeout.NoTimeout
     )
+    return folded.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
+
+
+def _rows_by_key(
+    keys: Sequence[str], values: Sequence[str], shorten: Shorten, at_once: int, parts: _Frames
+) -> dict[tuple, list[tuple]]:
+    """The rows of each key of a bucket, shortened whenever ``at_once`` more have come."""
+    gathered, waiting = defaultdict(list), 0
+    for part in parts:
+        for key, row in zip(_tuples(part, keys), _tuples(part, values), strict=True):
+            gathered[key].append(row)
+        waiting += len(part)
+        if waiting >= at_once:
+            gathered.update({key: shorten(rows) for key, rows in gathered.items()})
+            waiting = 0
+    return gathered
+
+
+def _tuples(part: pd.DataFrame, names: Sequence[str]) -> Iterator[tuple]:
+    return zip(*(part[name].tolist() for name in names), strict=True)

@@ -14,8 +14,8 @@ from crmloom.queries import pages as page_queries
 from crmloom.queries import streams
 from crmloom.queries.defaults import REPORTING_YEAR
 from crmloom.sources.service import LEAD_HISTORY
-from crmloom.streaming import deals, leads, pages
-from crmloom.streaming.batches import BatchTable, add_batch
+from crmloom.streaming import deals, leads, pages, state
+from crmloom.streaming.batches import BatchTable, add_batch, keep_changes
 from crmloom.streaming.sources import landing_stream, replay
 from tests.odd_tables import odd_tables
 from tests.support import Stop, bag, page, run_sql, stop_at_commit, write_rows
@@ -131,6 +131,58 @@ def test_stage_totals_resume(spark, odd_dir, output, tmp_path):
     assert bag(output.read(deals.STAGE_TOTALS)) == bag(expected)
 
 
+@pytest.mark.parametrize("query", ["REASSIGNMENT_BURSTS", "FORECAST_ATTRIBUTION", "STAGE_TOTALS"])
+def test_many_keys_are_folded_in_few_groups(
+    spark, odd_dir, output, tmp_path, monkeypatch, configure, query
+):
+    monkeypatch.setitem(vars(state), "STATE_BUCKETS", 2)
+    monkeypatch.setitem(vars(state), "ROWS_AT_ONCE", 10)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    keep_labels = partial(deals.keep_deal_labels, won_deals(Crm(spark, odd_dir), REPORTING_YEAR))
+    source, keep, read = {
+        "REASSIGNMENT_BURSTS": (
+            "lead_history", leads.keep_reassignment_bursts, leads.reassignment_bursts
+        ),
+        "FORECAST_ATTRIBUTION": ("forecast", keep_labels, deals.deal_labels),
+        "STAGE_TOTALS": (
+            "opportunity_feed", deals.keep_stage_totals, lambda out: out.read(deals.STAGE_TOTALS)
+        ),
+    }[query]
+    landing = Landing(spark, tmp_path, source)
+    for half in (0, 1):
+        landing.land(half)
+        stream = keep(landing.stream, output)
+        stream.awaitTermination()
+        updated = {op.operatorName: op.numRowsUpdated for op in stream.lastProgress.stateOperators}
+        assert updated["applyInPandasWithState"] == 2
+    assert bag(read(output)) == bag(run_sql(getattr(streams, f"STREAM_{query}_SQL"), odd_dir))
+
+
+def test_a_bucket_keeps_its_keys_apart_and_shortens_hot_ones(
+    spark, output, tmp_path, monkeypatch, configure
+):
+    def shorten(rows):
+        return [(sum(amount for (amount,) in rows),)]
+
+    def add_up(total, rows):
+        [total] = shorten([total or (0,), *rows])
+        return total, [(*total, len(rows))]
+
+    monkeypatch.setattr(state, "STATE_BUCKETS", 1)
+    monkeypatch.setattr(state, "ROWS_AT_ONCE", 50)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    keys = [(name, shard) for name in (None, "", "é") for shard in (None, 0, 2**60, 2**60 + 1)]
+    rows = spark.createDataFrame([(*key, 1) for key in keys] * 200, "a string, b long, n long")
+    for _ in range(2):
+        rows.write.parquet(f"{tmp_path}/landing", "append")
+        arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing")
+        totals = state.fold_by_key(arriving, ["a", "b"], add_up, shorten, "total long, held long")
+        keep_changes(totals, "append", output, "Totals", None).awaitTermination()
+    current = BatchTable("Totals", ["a", "b"]).current_rows(output)
+    assert bag(current.drop("held")) == bag((*key, 400) for key in keys)
+    assert max(row.held for row in current.collect()) <= 50
+
+
 def test_page_ingest_resumes(spark, odd_dir, output, tmp_path):
     saved = Landing(spark, tmp_path, "response_pages")
     run_with_stops(saved, lambda: pages.keep_object_tables(saved.stream, output), "LeadHistory")
