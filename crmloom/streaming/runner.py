stream_win_followups: stop state stores from reserving disk

Symptom: The stream filled 0.31 GB of local disk in its first batch over a few thousand rows.
Evidence: It opens five RocksDB stores per shuffle partition, and each reserves space that it never fills. The run was stopped at the 0.3 GB limit before it gave any shuffle figure.
Fix: Streams now start with RocksDB's preallocation off, unless the session sets it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1123 -> 939 s, shuffle 0.99 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 21030 -> 2110 s, shuffle 9.72 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.20 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1032 -> 960 s, shuffle 0.98 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.37 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store reserves megabytes that it never fills, and a join has four per task.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # Spark refuses a chain of stateful operators for fear of watermarks, of which there are none here.
 _CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}

@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from crmloom import Crm, cli
+from crmloom import Crm, TableFolder, cli
 from crmloom.plans.extracts import won_deals
 from crmloom.queries import pages as page_queries
 from crmloom.queries import streams
 from crmloom.queries.defaults import REPORTING_YEAR
 from crmloom.sources.service import LEAD_HISTORY
-from crmloom.streaming import deals, leads, pages, state
+from crmloom.streaming import deals, leads, pages, runner, state
 from crmloom.streaming.batches import BatchTable, add_batch, keep_changes
 from crmloom.streaming.sources import landing_stream, replay
 from tests.odd_tables import odd_tables
@@ -291,6 +291,15 @@ def test_the_followups_of_one_account_and_day_are_spread_over_tasks(spark, outpu
     assert sum(per_task.values()) == 1_500 and max(per_task.values()) < 1_500 * 2 / 8
 
 
+def test_state_stores_reserve_no_disk_space(spark, odd_dir, tmp_path):
+    seen, reserve = [], "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+    writer = replay(Crm(spark, odd_dir), "forecast", 1).writeStream.foreachBatch(
+        lambda rows, _: seen.append(rows.sparkSession.conf.get(reserve, None))
+    )
+    runner.start(writer, TableFolder(spark, tmp_path), "Probe").awaitTermination()
+    assert set(seen) == {"false"}
+
+
 def test_streams_leave_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     streams.stream_lead_ownership(spark, empty_dir)
