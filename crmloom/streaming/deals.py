stream_win_followups: copy wins only for busy accounts

Symptom: The join shuffled 59 MB for 26 MB of input.
Evidence: Every win was copied to 32 salts in two spans, which made 1.6 million rows and 24 MB. The salts also scattered each account's forecasts, which took 35 MB.
Fix: The first start samples the waiting forecasts and keeps their few busy accounts in the checkpoint. Up to the last span seen, only those are salted. Later spans, and streams started earlier, still salt every account.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1123 -> 939 s, shuffle 0.99 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 21030 -> 2110 s, shuffle 9.72 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.20 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1032 -> 960 s, shuffle 0.98 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.37 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,7 @@ from crmloom.sources.schemas import TEXT, TIME, struct_of
 from crmloom.sources.tables import TableFolder
 from crmloom.streaming.batches import BatchTable, keep_changes
 from crmloom.streaming.runner import start
+from crmloom.streaming.skew import needs_salt
 from crmloom.streaming.state import fold_by_key, reduce_in_tasks
 
 DEAL_LABELS = "Live Deal Labels"
@@ -138,10 +139,15 @@ def keep_win_followups(
     """Append each pair of a reported win and a forecast on its account within ``days`` after it.
 
     Either may arrive first. The streams meet on the account, a span of days and one of ``salts``
-    values: a forecast draws one, and a win is copied to all. So even today's forecasts of one
+    values: a forecast draws one, and a win is copied to all. So even one day's forecasts of one
     account are spread over that many tasks. The number must stay the same when a stream is resumed.
-    Spark's file sink appends each pair exactly once; read the result with ``win_followups``.
+    In the spans that the forecasts have reached by the first start, only the busy accounts are
+    salted. Spark's file sink appends each pair exactly once; read them with ``win_followups``.
     """
+    created = F.col("created_date")
+    entries = forecasts.withColumn("span", _span(created))
+    is_salted = needs_salt(entries, "account_id", "span", output, WIN_FOLLOWUPS)
+    salt_count = F.when(is_salted, salts).otherwise(1)
     window_end = F.col("modified_at") + F.make_dt_interval(F.lit(days))
     is_live = ~F.col("is_deleted").eqNullSafe(True)
     is_notice = is_won() & is_live & F.col("opportunity_id").isNotNull()
@@ -150,12 +156,11 @@ def keep_win_followups(
         .select("delivery_id", "opportunity_id", "account_id", "modified_at")
         .dropDuplicates(["delivery_id"])
         .withColumn("span", F.explode(F.sequence(_span(F.col("modified_at")), _span(window_end))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     )
-    created, salt = F.col("created_date"), F.pmod(F.hash("forecast_id"), salts)
-    entries = forecasts.withColumns({"span": _span(created), "salt": salt})
+    salted = entries.withColumn("salt", F.pmod(F.hash("forecast_id"), salt_count))
     pairs = (
-        notices.join(entries, ["account_id", "span", "salt"])
+        notices.join(salted, ["account_id", "span", "salt"])
         .where((created >= F.col("modified_at")) & (created < window_end))
         .select(*_FOLLOWUP.names)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crmloom.session import default_settings
+from crmloom.sources.files import Location
 from crmloom.sources.tables import TableFolder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -37,13 +38,18 @@ def start(
     input that is there and ends, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{output.location}/_checkpoints/{name}"
+    checkpoint = checkpoint_of(output, name).path
     renames = _PLAIN_RENAMES if output.location.is_local() else {}
     # A stream copies the session's settings as it starts.
     with default_settings(output.spark, _STATE_ON_DISK | _CHAINED_STATE | renames):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+def checkpoint_of(output: TableFolder, name: str) -> Location:
+    """The folder from which the stream ``name`` resumes."""
+    return output.location / f"_checkpoints/{name}"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows on the executors while they are written to several tables."""

@@ -291,6 +291,52 @@ def test_the_followups_of_one_account_and_day_are_spread_over_tasks(spark, outpu
     assert sum(per_task.values()) == 1_500 and max(per_task.values()) < 1_500 * 2 / 8
 
 
+def land_wins_and_forecasts(feed, entries, name, time, won_on, entered_on):
+    win = {"stage_name": "Closed Won", "opportunity_id": "O", "modified_at": time}
+    entry, first = {"created_date": time}, 10**6 * name
+    feed.land_rows(
+        name, (win | {"delivery_id": n, "account_id": a} for n, a in enumerate(won_on, first))
+    )
+    numbered = enumerate(entered_on, first)
+    entries.land_rows(name, (entry | {"forecast_id": str(n), "account_id": a} for n, a in numbered))
+
+
+def test_wins_are_copied_only_where_an_account_may_be_busy(spark, output, tmp_path):
+    feed, entries = (Landing(spark, tmp_path, table) for table in ("opportunity_feed", "forecast"))
+
+    def run(*batch):
+        land_wins_and_forecasts(feed, entries, *batch)
+        stream = deals.keep_win_followups(feed.stream, entries.stream, output)
+        stream.awaitTermination()
+        return max(op.numRowsUpdated for op in stream.lastProgress.stateOperators)
+
+    quiet = [f"A{n}" for n in range(100)]
+    spring, autumn = datetime(2024, 4, 3), datetime(2024, 9, 3)
+    assert run(0, autumn, [], [*quiet, None] * 50 + ["House"] * 5_000) == 10_000
+    assert run(1, spring, [*quiet, "House", None], []) == 2 * (100 + 32)
+    # A resumed stream keeps its salts, whichever accounts its later rows make busy.
+    run(2, spring, [], ["A1"] * 30_000 + ["House", None])
+    assert deals.win_followups(output).count() == 30_001
+    run(3, datetime(2025, 2, 3), ["A2"], ["A2"] * 800)
+    latest = deals.win_followups(output).where("account_id = 'A2'")
+    per_task = dict(latest.groupBy(F.input_file_name()).count().collect())
+    assert sum(per_task.values()) == 800 and max(per_task.values()) < 800 / 3
+
+
+def test_followups_resume_from_a_checkpoint_that_salts_every_account(
+    spark, output, tmp_path, monkeypatch
+):
+    feed, entries = (Landing(spark, tmp_path, table) for table in ("opportunity_feed", "forecast"))
+    accounts, now = [f"A{n}" for n in range(100)], datetime(2025, 2, 3)
+    land_wins_and_forecasts(feed, entries, 0, now, [], accounts * 50)
+    with monkeypatch.context() as patch:
+        patch.setattr(deals, "needs_salt", lambda *_: F.lit(True))
+        deals.keep_win_followups(feed.stream, entries.stream, output).awaitTermination()
+    land_wins_and_forecasts(feed, entries, 1, now, accounts, [])
+    deals.keep_win_followups(feed.stream, entries.stream, output).awaitTermination()
+    assert deals.win_followups(output).count() == 5_000
+
+
 def test_state_stores_reserve_no_disk_space(spark, odd_dir, tmp_path):
     seen, reserve = [], "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
     writer = replay(Crm(spark, odd_dir), "forecast", 1).writeStream.foreachBatch(
