@@ -8,7 +8,7 @@ the table now and then keeps the cost of that in proportion to its keys rather t
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,9 +46,12 @@ class BatchTable:
     key: Sequence[str]
     order: Sequence[str] = (BATCH,)
 
-    def current_rows(self, output: TableFolder) -> DataFrame:
-        """The last stored row of each key."""
-        return latest_per_key(output.read(self.name), self.key, self.order).drop(BATCH)
+    def current_rows(self, output: TableFolder, among: Column | None = None) -> DataFrame:
+        """The last stored row of each key, out of all rows or of those ``among`` picks."""
+        rows = output.read(self.name)
+        if among is not None:
+            rows = rows.where(among)
+        return latest_per_key(rows, self.key, self.order).drop(BATCH)
 
     def fold(self, output: TableFolder) -> None:
         """Rewrite all batches but the last as one, which holds each key once.

@@ -98,8 +98,10 @@ def keep_reassignment_bursts(
 
 def reassignment_bursts(output: TableFolder, min_changes: int = 3) -> DataFrame:
     """The stored bursts that are long enough to point to a routing loop."""
-    bursts = _BURST_ROWS.current_rows(output)
-    return bursts.where(F.col("change_count") >= max(min_changes, 1))
+    count = F.col("change_count")
+    is_long = count >= max(min_changes, 1)
+    # A burst only grows until it is absorbed, so a short row never supersedes a long one.
+    return _BURST_ROWS.current_rows(output, among=is_long | (count == 0)).where(is_long)
 
 
 def _new_changes(log: DataFrame, *columns: str) -> DataFrame:

@@ -36,6 +36,11 @@ class Landing:
         write_rows(self.folder / f"{name}.parquet", self.table, rows)
 
 
+def scan_of(rows, detail):
+    """One detail of how the only table behind ``rows`` is read."""
+    return rows._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply(detail)
+
+
 def run_with_stops(landing, start, table):
     """Run the second batch three times: stopped before ``table`` takes it, stopped after, whole."""
     landing.land(0)
@@ -346,6 +351,21 @@ def test_state_stores_reserve_no_disk_space(spark, odd_dir, tmp_path):
     assert set(seen) == {"false"}
 
 
+def test_short_bursts_are_left_out_as_they_are_read(spark, output):
+    batches = [
+        [("short", 1, 1), ("grown", 1, 2), ("absorbed", 1, 5), ("long", 1, 3), (None, None, 4)],
+        [("short", 1, 2), ("grown", 1, 3), ("absorbed", 1, 0), (None, None, 6)],
+    ]
+    for batch, rows in enumerate(batches):
+        stored = spark.createDataFrame(rows, "lead_id string, first_change long, change_count long")
+        add_batch(output.table(leads.BURSTS), stored, batch)
+    bursts, long = leads.reassignment_bursts(output), [("grown", 1, 3), ("long", 1, 3)]
+    assert bag(bursts) == bag([*long, (None, None, 6)])
+    assert "GreaterThanOrEqual(change_count,3)" in scan_of(bursts, "PushedFilters")
+    everything = leads.reassignment_bursts(output, min_changes=0)
+    assert bag(everything) == bag([*long, (None, None, 6), ("short", 1, 2)])
+
+
 def test_streams_leave_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     streams.stream_lead_ownership(spark, empty_dir)
