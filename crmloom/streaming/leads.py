@@ -4,8 +4,10 @@ Each reduces a batch inside its tasks before it meets the state, and stores only
 changed (see ``crmloom.streaming.batches``).
 """
 
+from bisect import bisect_left
 from datetime import timedelta
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,11 +112,17 @@ def _new_changes(log: DataFrame, *columns: str) -> DataFrame:
 
 def _join_up(pause: int, state: tuple | None, slots: list[tuple]) -> tuple[tuple, list[tuple]]:
     """Gives the bursts that new slots start or extend, and with a count of 0 those absorbed."""
-    stored = list(map(tuple, state[0])) if state else []
-    bursts = _as_bursts(pause, stored + slots)
+    stored = state[0] if state else []
+    # Stored bursts are in order, and those that end over a pause before the new slots stay as is.
+    settled = bisect_left(stored, min(slots)[0] - pause, key=itemgetter(1))
+    if settled == len(stored):
+        bursts = _as_bursts(pause, slots)
+        return (stored + bursts,), bursts
+    recent = list(map(tuple, stored[settled:]))
+    bursts = _as_bursts(pause, recent + slots)
     starts = {first for first, _, _ in bursts}
-    absorbed = [(first, last, 0) for first, last, _ in stored if first not in starts]
-    return (bursts,), [*(set(bursts) - set(stored)), *absorbed]
+    absorbed = [(first, last, 0) for first, last, _ in recent if first not in starts]
+    return (stored[:settled] + bursts,), [*(set(bursts) - set(recent)), *absorbed]
 
 
 def _as_bursts(pause: int, runs: list[tuple]) -> list[tuple]:

@@ -60,23 +60,25 @@ def fold_by_key(
     # Keys travel as text, as pandas would make floats of whole numbers that stand beside a null.
     keyed = rows.withColumns({name: F.col(name).cast("string") for name in keys})
     schema = DataType.fromDDL(f"{keyed.select(*keys).schema.toNullable().toDDL()}, {result_schema}")
-    values, columns = [name for name in rows.columns if name not in keys], schema.names
-    gather = partial(_rows_by_key, keys, values, shorten, ROWS_AT_ONCE)
+    values, columns = [name for name in rows.columns if name not in keys], pd.Index(schema.names)
+    gather = partial(_rows_by_key, len(keys), shorten, ROWS_AT_ONCE)
 
     def fold(_: tuple, parts: _Frames, bucket: GroupState) -> _Frames:
         stored = json.loads(bucket.get[0]) if bucket.exists else []
-        states, changed, results = {tuple(key): tuple(state) for key, state in stored}, {}, []
+        states, changed, results = {tuple(key): state for key, state in stored}, False, []
         for key, arrivals in gather(parts).items():
-            new_state, given = step(states.get(key), arrivals)
+            new_state, given = step(tuple(states[key]) if key in states else None, arrivals)
             if new_state is not None:
-                changed[key] = new_state
+                states[key], changed = new_state, True
             results += [key + row for row in given]
         if changed:
-            bucket.update((json.dumps([*(states | changed).items()], separators=(",", ":")),))
+            text = json.dumps([*states.items()], separators=(",", ":"), check_circular=False)
+            bucket.update((text,))
         if results:
             yield pd.DataFrame(results, columns=columns, dtype=object)
 
-    buckets = keyed.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), STATE_BUCKETS)).groupBy(_BUCKET)
+    bucket_no = F.pmod(F.xxhash64(*keys), STATE_BUCKETS).alias(_BUCKET)
+    buckets = keyed.select(*keys, *values, bucket_no).groupBy(_BUCKET)
     folded = buckets.applyInPandasWithState(
         fold, schema, "states string", "append", GroupStateTimeout.NoTimeout
     )
@@ -84,19 +86,22 @@ def fold_by_key(
 
 
 def _rows_by_key(
-    keys: Sequence[str], values: Sequence[str], shorten: Shorten, at_once: int, parts: _Frames
+    key_count: int, shorten: Shorten, at_once: int, parts: _Frames
 ) -> dict[tuple, list[tuple]]:
-    """The rows of each key of a bucket, shortened whenever ``at_once`` more have come."""
+    """The rows of each key of a bucket, shortened whenever ``at_once`` more have come.
+
+    Each part has the key's columns, then the values, and last the bucket.
+    """
     gathered, waiting = defaultdict(list), 0
     for part in parts:
-        for key, row in zip(_tuples(part, keys), _tuples(part, values), strict=True):
+        # Taking a small frame apart column by column costs pandas several times as much.
+        *columns, _ = part.to_numpy(dtype=object).T.tolist()
+        keys = zip(*columns[:key_count], strict=True)
+        values = zip(*columns[key_count:], strict=True)
+        for key, row in zip(keys, values, strict=True):
             gathered[key].append(row)
         waiting += len(part)
         if waiting >= at_once:
             gathered.update({key: shorten(rows) for key, rows in gathered.items()})
             waiting = 0
     return gathered
-
-
-def _tuples(part: pd.DataFrame, names: Sequence[str]) -> Iterator[tuple]:
-    return zip(*(part[name].tolist() for name in names), strict=True)

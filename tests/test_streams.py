@@ -1,5 +1,7 @@
 """Streams resume after a stop without losing or doubling rows."""
 
+import json
+import random
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -366,6 +368,27 @@ def test_short_bursts_are_left_out_as_they_are_read(spark, output):
     assert bag(everything) == bag([*long, (None, None, 6), ("short", 1, 2)])
 
 
+def test_settled_bursts_are_not_merged_again(monkeypatch):
+    merged, as_bursts = [], leads._as_bursts
+    monkeypatch.setattr(
+        leads, "_as_bursts", lambda pause, runs: merged.append(len(runs)) or as_bursts(pause, runs)
+    )
+    stored = [[time, time, 1] for time in range(0, 100_000, 100)]
+    (bursts,), given = leads._join_up(30, (stored,), [(99_930, 99_930, 1)])
+    assert given == [(99_900, 99_930, 2)] and len(bursts) == 1_000 and merged == [2]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_bursts_do_not_depend_on_the_order_of_arrival(seed):
+    changes = [(time, time, 1) for time in random.Random(seed).choices(range(-300, 300), k=90)]
+    known, current = None, {}
+    for first in range(0, 90, 3):
+        known, given = leads._join_up(5, known, changes[first : first + 3])
+        known = json.loads(json.dumps(known))
+        current |= {burst[0]: burst for burst in given}
+    assert sorted(burst for burst in current.values() if burst[2]) == leads._as_bursts(5, changes)
+
+
 def test_streams_leave_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     streams.stream_lead_ownership(spark, empty_dir)
