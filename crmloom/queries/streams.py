@@ -23,8 +23,11 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one typed table per object current as reply pages land, and list the records held."""
     crm, folder = Crm(spark, data_dir), output_folder(spark)
     pages.keep_object_tables(replay(crm, "response_pages"), folder).awaitTermination()
+    listed = ["account_id", "lead_id", "created_date", "amount"]
     tables = {
-        each.name: pages.object_records(folder, each).withColumnRenamed(each.id_column, "record_id")
+        each.name: pages.object_records(folder, each, listed).withColumnRenamed(
+            each.id_column, "record_id"
+        )
         for each in SERVICE_OBJECTS
     }
     parent_id = F.coalesce("account_id", "lead_id").alias("parent_id")

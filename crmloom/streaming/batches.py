@@ -5,7 +5,7 @@ stream never reads such a table. A reader takes each key's row of the greatest `
 the table now and then keeps the cost of that in proportion to its keys rather than to its history.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +46,22 @@ class BatchTable:
     key: Sequence[str]
     order: Sequence[str] = (BATCH,)
 
-    def current_rows(self, output: TableFolder, among: Column | None = None) -> DataFrame:
-        """The last stored row of each key, out of all rows or of those ``among`` picks."""
+    def current_rows(
+        self,
+        output: TableFolder,
+        among: Column | None = None,
+        columns: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The last stored row of each key, out of all rows or of those ``among`` picks.
+
+        With ``columns``, only those of them that the table has are read beside the key and the
+        order. A later ``select`` would not do that, as the last row is chosen as a whole.
+        """
         rows = output.read(self.name)
         if among is not None:
             rows = rows.where(among)
+        if columns is not None:
+            rows = rows.drop(*set(rows.columns).difference(self.key, self.order, columns))
         return latest_per_key(rows, self.key, self.order).drop(BATCH)
 
     def fold(self, output: TableFolder) -> None:

@@ -1,5 +1,6 @@
 """The stream of saved reply pages."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -52,9 +53,14 @@ def keep_object_tables(
     return start(known.writeStream.foreachBatch(store), output, "Page Ingest", every)
 
 
-def object_records(output: TableFolder, service_object: ServiceObject) -> DataFrame:
-    """The last saved copy of each record that has landed, with its page and position."""
-    return _RECORD_ROWS[service_object.name].current_rows(output)
+def object_records(
+    output: TableFolder, service_object: ServiceObject, columns: Collection[str] | None = None
+) -> DataFrame:
+    """The last saved copy of each record that has landed, with its page and position.
+
+    With ``columns``, fields other than those and the id are not read.
+    """
+    return _RECORD_ROWS[service_object.name].current_rows(output, columns=columns)
 
 
 def quarantined_pages(output: TableFolder) -> DataFrame:

@@ -389,6 +389,20 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(seed):
     assert sorted(burst for burst in current.values() if burst[2]) == leads._as_bursts(5, changes)
 
 
+def test_records_are_read_with_only_the_fields_asked_for(spark, output):
+    schema = "page_id long, record_no int, history_id string, lead_id string, new_value string"
+    batches = [
+        [(9, 1, "H1", None, "new"), (1, 1, "H2", "L2", "old"), (1, 2, None, "L3", None)],
+        [(2, 1, "H1", "L1", "old"), (2, 2, "H2", "L4", "new"), (1, 2, None, "L3", None)],
+    ]
+    for batch, rows in enumerate(batches):
+        add_batch(output.table(LEAD_HISTORY.name), spark.createDataFrame(rows, schema), batch)
+    records = pages.object_records(output, LEAD_HISTORY, ["lead_id", "amount"])
+    assert "new_value" not in scan_of(records, "ReadSchema")
+    assert bag(records) == bag([(9, 1, "H1", None), (2, 2, "H2", "L4"), (1, 2, None, "L3")])
+    assert bag(records) == bag(pages.object_records(output, LEAD_HISTORY).drop("new_value"))
+
+
 def test_streams_leave_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     streams.stream_lead_ownership(spark, empty_dir)
